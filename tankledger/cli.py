@@ -62,7 +62,9 @@ def build_parser() -> argparse.ArgumentParser:
             _add_option(command, parameter)
         command.add_argument("--local", type=int, metavar="CORES", help="run on this machine, not as spark-submit says")
         command.add_argument("--save", metavar="PATH", help="write the result to this new path as Parquet")
-        command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print (default: %(default)s)")
+        command.add_argument(
+            "--show", type=int, default=20, metavar="ROWS", help="rows to print (default: %(default)s)"
+        )
     return parser
 
 

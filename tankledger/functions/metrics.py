@@ -67,4 +67,6 @@ def whole_mean(value: str, weight: str | None = None) -> Column:
 
 def two_places(value: str, scale: int = 1) -> Column:
     """`value * scale` rounded to two places, halves upwards."""
-    return F.expr(f"floor({value} * {100 * scale} + 0.5D) / 100")
+    hundredths = f"{value} * {100 * scale} + 0.5D"
+    # `floor` returns a bigint. A double too large for that is a whole number already.
+    return F.expr(f"if(abs({hundredths}) < 1E18, floor({hundredths}), {hundredths}) / 100")

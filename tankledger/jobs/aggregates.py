@@ -3,6 +3,8 @@
 Aggregates are upserted: rows of other days stay, and so does a row whose key is missing from a rerun of its day.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from tankledger.functions.days import Period
@@ -11,6 +13,7 @@ from tankledger.operators.periods import player_period_deltas
 from tankledger.operators.profile import player_tank_features, tank_profile
 from tankledger.operators.snapshots import distinct_days, exclude_blacklist, latest_partition
 from tankledger.operators.totals import tank_period_totals, tank_period_totals_by_day, tank_totals, tank_totals_by_day
+from tankledger.parallel import together
 from tankledger.schemas import (
     BLACKLIST,
     PAIR_FEATURES,
@@ -24,34 +27,37 @@ from tankledger.schemas import (
     TANKS,
     Table,
 )
-from tankledger.sources.scratch import checkpoint
+from tankledger.sources.scratch import checkpoint_with
 from tankledger.sources.warehouse import Warehouse
 
 
 def store_tank_lifetime_stats(warehouse: Warehouse, as_of: int) -> StepCounts:
     """Store each tank's lifetime totals for the day."""
-    totals = checkpoint(tank_totals(warehouse.read(TANK_HISTORY), warehouse.read(BLACKLIST), as_of))
+    totals = tank_totals(warehouse.read(TANK_HISTORY), warehouse.read(BLACKLIST), as_of)
+    totals, saved = checkpoint_with(totals, "count(*)")
     warehouse.upsert(TANK_LIFETIME_STATS, totals, [as_of])
-    return StepCounts(saved=totals.count())
+    return StepCounts(saved)
 
 
 def store_tank_period_stats(warehouse: Warehouse, as_of: int) -> StepCounts:
     """Store each tank's results for every kept period, from one pass over the history."""
     periods = [Period(as_of, days) for days in TANK_PERIOD_STATS]
-    return _store_by_period(warehouse, TANK_PERIOD_STATS, tank_period_totals(warehouse.read(TANK_HISTORY), periods), as_of)
+    results = tank_period_totals(warehouse.read(TANK_HISTORY), periods)
+    return _store_by_period(warehouse, TANK_PERIOD_STATS, results, as_of)
 
 
 def store_player_period_stats(warehouse: Warehouse, as_of: int) -> StepCounts:
     """Store each player's results for every kept period, from one pass over the history."""
     periods = [Period(as_of, days) for days in PLAYER_PERIOD_STATS]
-    return _store_by_period(warehouse, PLAYER_PERIOD_STATS, player_period_deltas(warehouse.read(PLAYERS), periods), as_of)
+    results = player_period_deltas(warehouse.read(PLAYERS), periods)
+    return _store_by_period(warehouse, PLAYER_PERIOD_STATS, results, as_of)
 
 
 def _store_by_period(warehouse: Warehouse, tables: dict[int, Table], results: DataFrame, as_of: int) -> StepCounts:
-    results = checkpoint(results)
-    for days, table in tables.items():
-        warehouse.upsert(table, results.where(f"period_days = {days}"), [as_of])
-    return StepCounts(saved=results.count())
+    results, saved = checkpoint_with(results, "count(*)")
+    writes = [partial(warehouse.upsert, tables[n], results.where(f"period_days = {n}"), [as_of]) for n in tables]
+    together(warehouse.spark, *writes)
+    return StepCounts(saved)
 
 
 def restate_without_blacklist(warehouse: Warehouse, period: Period) -> None:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from tankledger.schemas import ERROR_LOG, LONG, Table
 from tankledger.sources.exports import export_listing
 from tankledger.sources.responses import failed_responses, failures_and_rejections, from_endpoints
-from tankledger.sources.scratch import checkpoint
+from tankledger.sources.scratch import checkpoint_with
 from tankledger.sources.warehouse import Warehouse
 
 # Appended rows also record the response they came from, which is how each is logged only once however often a step
@@ -15,8 +15,7 @@ _TRACED_LOG = Table(ERROR_LOG.name, {**ERROR_LOG.types, "response_id": LONG}, ke
 
 def _append_new(warehouse: Warehouse, problems: DataFrame) -> tuple[DataFrame, int]:
     logged = warehouse.read(_TRACED_LOG).where("response_id IS NOT NULL")
-    new_rows = checkpoint(problems.join(logged, ["response_id", "ids"], "left_anti"))
-    count = new_rows.count()
+    new_rows, count = checkpoint_with(problems.join(logged, ["response_id", "ids"], "left_anti"), "count(*)")
     warehouse.load(_TRACED_LOG)
     if count:
         warehouse.append(_TRACED_LOG, new_rows)

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame
 
-from tankledger.functions.days import day_literal
 from tankledger.jobs.counts import StepCounts
 from tankledger.jobs.errors import log_problems
 from tankledger.operators.changes import incoming_players, incoming_tanks
@@ -10,25 +9,26 @@ from tankledger.operators.crawl import missing_run_days
 from tankledger.operators.joins import broadcast_if_small
 from tankledger.operators.membership import reconcile_members, refreshed_clans
 from tankledger.operators.snapshots import repeated_snapshots
+from tankledger.parallel import together
 from tankledger.schemas import CLAN_MEMBERS, CLANS, PLAYERS, RESPONSES, RUN_DAYS, TANK_HISTORY, Table
 from tankledger.sources.responses import ACCOUNT_INFO, CLAN_INFO, CLAN_LOOKUP, TANK_STATS, fetched_on
-from tankledger.sources.scratch import checkpoint
+from tankledger.sources.scratch import checkpoint, checkpoint_with
 from tankledger.sources.warehouse import Warehouse
 
+_CHANGED_AND_NOT = ("count_if(changed)", "count_if(NOT changed)")
+
 
 def _responses(warehouse: Warehouse, as_of: int) -> DataFrame:
     return fetched_on(warehouse.read(RESPONSES), as_of)
 
 
-def _changed_and_not(rows: DataFrame) -> tuple[int, int]:
-    return tuple(rows.selectExpr("count_if(changed)", "count_if(NOT changed)").first())
-
-
 def register_days(warehouse: Warehouse, days: DataFrame) -> StepCounts:
     """Add those `date_int` values to the calendar of runs that it lacks."""
-    missing = checkpoint(missing_run_days(warehouse.read(RUN_DAYS), days))
-    warehouse.load(RUN_DAYS)
-    count = missing.count()
+    (missing, count), _ = together(
+        warehouse.spark,
+        lambda: checkpoint_with(missing_run_days(warehouse.read(RUN_DAYS), days), "count(*)"),
+        lambda: warehouse.load(RUN_DAYS),
+    )
     if count:
         warehouse.append(RUN_DAYS, missing)
     return StepCounts(saved=count)
@@ -36,23 +36,32 @@ def register_days(warehouse: Warehouse, days: DataFrame) -> StepCounts:
 
 def register_day(warehouse: Warehouse, as_of: int) -> StepCounts:
     """Add the run day to the calendar of runs if it is not there."""
-    return register_days(warehouse, warehouse.spark.range(1, numPartitions=1).withColumn("date_int", day_literal(as_of)))
+    return register_days(warehouse, warehouse.spark.range(as_of, as_of + 1, numPartitions=1).toDF("date_int"))
 
 
 def update_clans(warehouse: Warehouse, as_of: int) -> StepCounts:
     """Replace known clans, and add new ones, from the day's clan documents."""
     responses = _responses(warehouse, as_of)
-    refreshed = checkpoint(refreshed_clans(responses, as_of))
+    (refreshed, saved), failed, _ = together(
+        warehouse.spark,
+        lambda: checkpoint_with(refreshed_clans(responses, as_of), "count(*)"),
+        lambda: log_problems(warehouse, responses, CLAN_INFO),
+        lambda: warehouse.load(CLANS),
+    )
     warehouse.upsert(CLANS, refreshed)
-    return StepCounts(saved=refreshed.count(), failed=log_problems(warehouse, responses, CLAN_INFO))
+    return StepCounts(saved=saved, failed=failed)
 
 
 def reconcile_clan_members(warehouse: Warehouse, as_of: int) -> StepCounts:
     """Bring membership in line with the day's rosters."""
-    refreshed = checkpoint(refreshed_clans(_responses(warehouse, as_of), as_of))
-    members = checkpoint(reconcile_members(warehouse.read(CLAN_MEMBERS), refreshed))
+    refreshed, _ = together(
+        warehouse.spark,
+        lambda: checkpoint(refreshed_clans(_responses(warehouse, as_of), as_of)),
+        lambda: warehouse.load(CLAN_MEMBERS),
+    )
+    members, *counts = checkpoint_with(reconcile_members(warehouse.read(CLAN_MEMBERS), refreshed), *_CHANGED_AND_NOT)
     warehouse.replace(CLAN_MEMBERS, members)
-    return StepCounts(*_changed_and_not(members))
+    return StepCounts(*counts)
 
 
 def apply_player_membership(warehouse: Warehouse, incoming: DataFrame) -> None:
@@ -62,21 +71,32 @@ def apply_player_membership(warehouse: Warehouse, incoming: DataFrame) -> None:
 
 def update_players(warehouse: Warehouse, as_of: int, with_membership: bool = True) -> StepCounts:
     """Store the day's snapshot of each player who has played since their last, and their membership."""
-    responses = _responses(warehouse, as_of)
-    incoming = checkpoint(incoming_players(responses, warehouse.read(PLAYERS), as_of))
+    responses, players = _responses(warehouse, as_of), warehouse.read(PLAYERS)
+    (incoming, saved, unchanged), failed, _ = together(
+        warehouse.spark,
+        lambda: checkpoint_with(incoming_players(responses, players, as_of), *_CHANGED_AND_NOT),
+        lambda: log_problems(warehouse, responses, ACCOUNT_INFO, CLAN_LOOKUP),
+        lambda: warehouse.load(PLAYERS),
+    )
     # Membership goes first. Once the snapshots are stored, a restarted step finds these players unchanged.
     if with_membership:
         apply_player_membership(warehouse, incoming)
     warehouse.upsert(PLAYERS, incoming.where("changed"), [as_of])
-    return StepCounts(*_changed_and_not(incoming), failed=log_problems(warehouse, responses, ACCOUNT_INFO, CLAN_LOOKUP))
+    return StepCounts(saved, unchanged, failed)
 
 
 def update_player_tanks(warehouse: Warehouse, as_of: int) -> StepCounts:
     """Store the changed tanks of the day's active players, skipping players who already have a row for the day."""
     responses = _responses(warehouse, as_of)
-    incoming = checkpoint(incoming_tanks(responses, warehouse.read(PLAYERS, [as_of]), warehouse.read(TANK_HISTORY), as_of))
+    active, history = warehouse.read(PLAYERS, [as_of]), warehouse.read(TANK_HISTORY)
+    (incoming, saved, unchanged), failed, _ = together(
+        warehouse.spark,
+        lambda: checkpoint_with(incoming_tanks(responses, active, history, as_of), *_CHANGED_AND_NOT),
+        lambda: log_problems(warehouse, responses, TANK_STATS),
+        lambda: warehouse.load(TANK_HISTORY),
+    )
     warehouse.upsert(TANK_HISTORY, incoming.where("changed"), [as_of])
-    return StepCounts(*_changed_and_not(incoming), failed=log_problems(warehouse, responses, TANK_STATS))
+    return StepCounts(saved, unchanged, failed)
 
 
 def clean_history(warehouse: Warehouse, table: Table) -> StepCounts:
@@ -84,11 +104,12 @@ def clean_history(warehouse: Warehouse, table: Table) -> StepCounts:
 
     They are found from the key and time columns alone, and only the days that hold one are rewritten.
     """
-    ids = [name for name in table.key if name != "collected_date"]
-    repeats = checkpoint(repeated_snapshots(warehouse.read(table), ids))
-    per_day = dict(repeats.groupBy("collected_date").count().collect())
-    removed = sum(per_day.values())
-    warehouse.load(table)
+    repeats = repeated_snapshots(warehouse.read(table), [name for name in table.key if name != "collected_date"])
+    (repeats, removed, days), _ = together(
+        warehouse.spark,
+        lambda: checkpoint_with(repeats, "count(*)", "collect_set(collected_date)"),
+        lambda: warehouse.load(table),
+    )
     if removed:
-        warehouse.splice(table, broadcast_if_small(repeats, removed), partitions=list(per_day))
+        warehouse.splice(table, broadcast_if_small(repeats, removed), partitions=days)
     return StepCounts(removed=removed)

@@ -2,17 +2,26 @@
 
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tankledger.functions.days import DAY, Period
 from tankledger.functions.metrics import METRICS, two_places
-from tankledger.operators import comparison
+from tankledger.operators.comparison import (
+    account_results,
+    compare_by_tank,
+    compare_by_tier,
+    compare_overall,
+    pair_results,
+    period_labels,
+)
 from tankledger.operators.periods import player_period_deltas
+from tankledger.parallel import together
 from tankledger.schemas import PLAYER_PERIOD_STATS, PLAYERS, REPORT_COUNTERS, TANK_HISTORY, TANKS
 from tankledger.sources.exports import export_dataset, report_folder
-from tankledger.sources.scratch import checkpoint
+from tankledger.sources.scratch import checkpoint, checkpoint_with
 from tankledger.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -32,12 +41,12 @@ def past_period_results(tables: Warehouse, period: Period) -> DataFrame:
 
 def prepared_accounts(tables: Warehouse, period: Period) -> DataFrame:
     """The input of the overall comparison."""
-    return comparison.account_results(tables.read(PLAYERS), past_period_results(tables, period), period)
+    return account_results(tables.read(PLAYERS), past_period_results(tables, period), period)
 
 
 def prepared_pairs(tables: Warehouse, period: Period, tiers: Sequence[int]) -> DataFrame:
     """The input of the comparisons by tier and by tank."""
-    return comparison.pair_results(tables.read(TANK_HISTORY), tables.read(TANKS), period, tiers)
+    return pair_results(tables.read(TANK_HISTORY), tables.read(TANKS), period, tiers)
 
 
 def export_player_report(
@@ -49,26 +58,34 @@ def export_player_report(
     group columns, label, counters and rates, followed by `has_data` and `row_order`. Metrics are rounded to two
     places only here, after the differences are taken.
     """
-    labels = comparison.period_labels(period.days)
-    inputs = {"accounts": prepared_accounts(tables, period), "pairs": prepared_pairs(tables, period, tiers)}
-    accounts, pairs = prepared = [checkpoint(rows) for rows in inputs.values()]
-    for name, rows in zip(inputs, prepared):
-        sizes = dict(rows.groupBy("period").count().collect())
-        for label in labels:
-            log.info("prepared %s, %s: %d rows", name, label, sizes.get(label, 0))
-
-    comparisons = [
-        ("overall", [], comparison.compare_overall(accounts, player_id, labels)),
-        ("by_tier", ["tier"], comparison.compare_by_tier(pairs, player_id, labels, tiers)),
-        ("by_tank", ["tank_name", "tier"], comparison.compare_by_tank(pairs, tables.read(TANKS), player_id, labels)),
-    ]
-    rounded = [two_places(name).alias(name) for name in METRICS]
+    labels, tanks = period_labels(period.days), tables.read(TANKS)
     folder = report_folder(tables.spark, out_dir, f"player_comparison_{player_id}")
-    sections = []
-    for name, group_columns, rows in comparisons:
+    rounded = [two_places(name).alias(name) for name in METRICS]
+
+    def prepare(name: str, rows: DataFrame) -> DataFrame:
+        rows, *sizes = checkpoint_with(rows, *[f"count_if(period = '{label}')" for label in labels])
+        for label, size in zip(labels, sizes):
+            log.info("prepared %s, %s: %d rows", name, label, size)
+        return rows
+
+    def export(first_number: int, name: str, group_columns: list[str], rows: DataFrame) -> list[DataFrame]:
         rows = checkpoint(rows.select("period", *group_columns, "label", *rounded, "has_data", "row_order"))
-        for label in labels:
-            # A section has at most two rows per catalogue tank, so it is written as one ordered file.
-            section = rows.where(F.col("period") == label).drop("period").coalesce(1).sortWithinPartitions("row_order")
-            sections.append(export_dataset(section, f"{folder}/{len(sections) + 1}_{name}_{label}", file_format))
-    return sections
+        # A section has at most two rows per catalogue tank, so it is written as one ordered file.
+        ordered = rows.coalesce(1).sortWithinPartitions("row_order")
+        sections = {label: ordered.where(F.col("period") == label).drop("period") for label in labels}
+        return [
+            export_dataset(sections[label], f"{folder}/{number}_{name}_{label}", file_format)
+            for number, label in enumerate(labels, first_number)
+        ]
+
+    accounts, pairs = together(
+        tables.spark,
+        lambda: prepare("accounts", prepared_accounts(tables, period)),
+        lambda: prepare("pairs", prepared_pairs(tables, period, tiers)),
+    )
+    exports = [
+        partial(export, 1, "overall", [], compare_overall(accounts, player_id, labels)),
+        partial(export, 3, "by_tier", ["tier"], compare_by_tier(pairs, player_id, labels, tiers)),
+        partial(export, 5, "by_tank", ["tank_name", "tier"], compare_by_tank(pairs, tanks, player_id, labels)),
+    ]
+    return [section for both_periods in together(tables.spark, *exports) for section in both_periods]

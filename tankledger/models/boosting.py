@@ -11,7 +11,7 @@ from tankledger.functions.days import utc_date
 from tankledger.functions.metrics import sums
 from tankledger.operators.joins import lookup_side
 from tankledger.operators.ranking import top_rows_per_group
-from tankledger.operators.snapshots import gains
+from tankledger.operators.snapshots import gains, latest_snapshot
 from tankledger.schemas import PAIR, PLAYER
 from tankledger.sources.scratch import checkpoint
 
@@ -29,9 +29,8 @@ _SUMMED = ["weeks", "battles", "wins", "extra_wins", "form_sum"]
 
 def weekly_form(history: DataFrame) -> DataFrame:
     """Per player and week: battles, wins, `extra_wins` over the tanks' norm, and `form`, the log of relative damage."""
-    played = checkpoint(
-        gains(history, PAIR, ["battles", "wins", "damage_dealt"]).where("wins BETWEEN 0 AND battles AND damage_dealt >= 0")
-    )
+    played = gains(history, PAIR, ["battles", "wins", "damage_dealt"])
+    played = checkpoint(played.where("wins BETWEEN 0 AND battles AND damage_dealt >= 0"))
     norms = played.groupBy("tank_id").agg(
         F.expr("sum(wins) / sum(battles) AS win_norm"), F.expr("sum(damage_dealt) / sum(battles) AS damage_norm")
     )
@@ -68,45 +67,59 @@ def _stretches(weekly: DataFrame) -> DataFrame:
     )
 
 
-def detect_boosted_accounts(history: DataFrame, min_score: float = 5.0) -> DataFrame:
+def _common_noise(weekly: DataFrame) -> float:
+    """The variance of weekly form around a player's own mean, scaled to one battle and pooled over all players."""
+    scatter = "sum(battles * form * form) - pow(sum(battles * form), 2) / sum(battles)"
+    per_player = weekly.groupBy(PLAYER).agg(F.expr(f"{scatter} AS scatter"), F.expr("count(*) - 1 AS freedom"))
+    return max(per_player.selectExpr("try_divide(sum(scatter), sum(freedom))").first()[0] or 0.0, 1e-6)
+
+
+def detect_boosted_accounts(history: DataFrame, players: DataFrame, min_score: float = 4.5) -> DataFrame:
     """Each suspicious player's strongest stretch, with the evidence for someone to check before blacklisting.
 
-    A stretch needs clearly more damage in every week and more wins than the player usually gets from the same tanks.
-    `score` is the rise in damage in standard errors, and `win_z` that in wins, which takes far more battles to show.
+    A stretch needs clearly more damage in every week, and more wins, than the player usually gets from the same tanks.
+    `damage_z` and `win_z` are these rises in standard errors. `score` combines them, counting damage double because
+    it shows in far fewer battles. `ongoing` marks a stretch that reaches the player's last week, which may also be
+    real improvement.
     """
     weekly = checkpoint(weekly_form(history))
-    scatter = "sum(battles * form * form) - pow(sum(battles * form), 2) / sum(battles)"
-    per_player = weekly.groupBy(PLAYER).agg(F.expr(f"{scatter} AS scatter"), F.expr("count(*) - 1 AS freedom"))
-    common_noise = max(per_player.selectExpr("try_divide(sum(scatter), sum(freedom))").first()[0] or 0.0, 1e-6)
-
     outside = ", ".join(f"overall.{name} - inside.{name} AS {name}" for name in _SUMMED)
     explained = " + ".join(f"pow({side}.form_sum, 2) / {side}.battles" for side in ("inside", "outside"))
-    tested = (
+    scatter = f"overall.form_squares - ({explained}) + {PRIOR_WEEKS * _common_noise(weekly)}D"
+    suspicious = (
         _stretches(weekly)
         .withColumn("outside", F.expr(f"struct({outside})"))
         .where(f"least(inside.battles, outside.battles) >= {MIN_BATTLES} AND outside.weeks >= inside.weeks")
         .selectExpr(
             "*",
             "outside.form_sum / outside.battles AS usual_form",
-            "inside.form_sum / inside.battles - usual_form AS rise",
+            "inside.form_sum / inside.battles - usual_form AS form_rise",
+            "inside.extra_wins / inside.battles - outside.extra_wins / outside.battles AS win_rise",
             "1 / inside.battles + 1 / outside.battles AS scarcity",
-            f"(overall.form_squares - ({explained}) + {PRIOR_WEEKS * common_noise}D) / (overall.weeks - 2 + {PRIOR_WEEKS}) noise",
-            "rise / sqrt(noise * scarcity) AS score",
-            "(inside.extra_wins / inside.battles - outside.extra_wins / outside.battles) / sqrt(scarcity / 4) AS win_z",
+            f"({scatter}) / (overall.weeks - 2 + {PRIOR_WEEKS}) AS noise",
+            "form_rise / sqrt(noise * scarcity) AS damage_z",
+            "win_rise / sqrt(scarcity / 4) AS win_z",
+            "(2 * damage_z + win_z) / sqrt(5) AS score",
         )
-        .where(f"exp(rise) >= {MIN_LIFT} AND exp(inside.weakest - usual_form) >= {MIN_WEEKLY_LIFT}")
+        .where(f"exp(form_rise) >= {MIN_LIFT} AND exp(inside.weakest - usual_form) >= {MIN_WEEKLY_LIFT}")
         .where(f"score >= {min_score} AND win_z > 0")
     )
     order = [F.desc("score"), F.col("first_week"), F.col("inside.last_week")]
-    return top_rows_per_group(tested, "player_id", order, 1).selectExpr(
-        "player_id",
-        "first_week",
-        "inside.last_week",
-        "inside.battles",
-        "inside.wins / inside.battles * 100 AS winrate",
-        "outside.wins / outside.battles * 100 AS usual_winrate",
-        "exp(rise) AS damage_lift",
-        "win_z",
-        "score",
-        "inside.last_week = overall.last_week AS ongoing",
+    return (
+        top_rows_per_group(suspicious, "player_id", order, 1)
+        .join(latest_snapshot(players, PLAYER), PLAYER, "left")
+        .selectExpr(
+            "player_id",
+            "nickname",
+            "first_week",
+            "inside.last_week",
+            "inside.battles",
+            "inside.wins / inside.battles * 100 AS winrate",
+            "outside.wins / outside.battles * 100 AS usual_winrate",
+            "exp(form_rise) AS damage_lift",
+            "damage_z",
+            "win_z",
+            "score",
+            "inside.last_week = overall.last_week AS ongoing",
+        )
     )

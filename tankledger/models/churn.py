@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tankledger.functions.days import DAY
 from tankledger.models.linear import fit_linear
-from tankledger.sources.scratch import checkpoint
+from tankledger.sources.scratch import checkpoint_with
 
 HORIZON = 30 * DAY
 # Examples are taken as of this many days before the split day. Each leaves room for a whole horizon, and for its
@@ -33,7 +33,8 @@ def _cases(players: DataFrame, split: int) -> DataFrame:
     """
     cuts = [split, *[split - lead * DAY for lead in TRAINING_LEADS]]
     seen = "collected_date < cut"
-    returned = f"last_battle_time >= cut AND last_battle_time < cut + {HORIZON} AND (cut = {split} OR collected_date < {split})"
+    may_be_known = f"(cut = {split} OR collected_date < {split})"
+    returned = f"{may_be_known} AND last_battle_time >= cut AND last_battle_time < cut + {HORIZON}"
     summaries = [
         f"max(last_battle_time) FILTER (WHERE {seen}) AS last_battle",
         f"(cut - min(collected_date)) / {DAY} AS known_days",
@@ -59,9 +60,10 @@ def predict_churn(players: DataFrame, split: int) -> DataFrame:
     A logistic regression learns it from the same question asked on earlier days. `churned` is what really happened,
     as far as the history knows; it plays no part in the estimate.
     """
-    cases = checkpoint(_cases(players, split))
-    examples = cases.where(f"cut < {split}").selectExpr(*FEATURES, "double(churned) AS label", "1D AS weight")
-    total, churned = examples.selectExpr("count(*)", "count_if(label = 1)").first()
+    training = f"cut < {split}"
+    tallies = [f"count_if({training})", f"count_if({training} AND churned)"]
+    cases, total, churned = checkpoint_with(_cases(players, split), *tallies)
+    examples = cases.where(training).selectExpr(*FEATURES, "double(churned) AS label", "1D AS weight")
     if 0 < churned < total:
         probability = 1 / (1 + F.exp(-fit_linear(examples, FEATURES, "binomial")))
     else:

@@ -1,6 +1,6 @@
 """Playing styles: groups of players who shoot, scout and survive alike."""
 
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tankledger.functions.metrics import derived_metrics, ratio
 from tankledger.operators.snapshots import latest_snapshot, mode_counters
+from tankledger.parallel import together
 from tankledger.schemas import PLAYER
-from tankledger.sources.scratch import checkpoint
+from tankledger.sources.scratch import checkpoint_with
 
 FEATURES = ["accuracy", "avg_survived", "avg_spotted", "avg_shots"]
 # K-means can settle on a poor split, so the best of several starts is kept.
@@ -19,27 +20,30 @@ STARTS = 4
 
 def playstyle_clusters(players: DataFrame, styles: int = 4, min_battles: int = 100) -> DataFrame:
     """Each experienced player's four features and `style_id`, from k-means on the standardised features."""
-    features = checkpoint(
+    features = (
         latest_snapshot(mode_counters(players), PLAYER)
         .where(f"battles >= {min_battles} AND shots > 0")
         .dropna(subset=["hits", "survived_battles", "spotted"])
         .withColumns({**derived_metrics(), "avg_shots": ratio("shots", "battles")})
         .select("player_id", *FEATURES)
     )
-    moments = features.selectExpr(*[f"struct(avg({f}), if(min({f}) < max({f}), stddev_pop({f}), 0))" for f in FEATURES]).first()
-    if not any(spread for _, spread in moments):
+    spreads = [f"if(min({name}) < max({name}), stddev_pop({name}), 0)" for name in FEATURES]
+    features, *spreads = checkpoint_with(features, *spreads)
+    styles = features.select(FEATURES).distinct().limit(styles).count()
+    if styles < 2:
         return features.withColumn("style_id", F.lit(0))
-    scaled = [(F.col(name) - mean) / spread if spread else F.lit(0.0) for name, (mean, spread) in zip(FEATURES, moments)]
+    # Distances do not depend on the origin, so dividing by the spread is all the standardising that is needed.
+    scaled = [F.col(name) / spread if spread else F.lit(0.0) for name, spread in zip(FEATURES, spreads)]
     points = features.withColumn("features", array_to_vector(F.array(*scaled))).persist()
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=styles, seed=seed, initSteps=3, maxIter=100, tol=0.01, predictionCol="style_id").fit(points)
+        return KMeans(k=styles, seed=seed, initSteps=3, maxIter=100, tol=0.001, predictionCol="style_id").fit(points)
 
     try:
-        with ThreadPoolExecutor(STARTS) as pool:
-            best = min(pool.map(fit, range(STARTS)), key=lambda model: model.summary.trainingCost)
+        fits = together(players.sparkSession, *[partial(fit, seed) for seed in range(STARTS)])
     finally:
         points.unpersist()
+    best = min(fits, key=lambda model: model.summary.trainingCost)
     return best.transform(points).drop("features")
 
 

@@ -1,7 +1,7 @@
 """Which tanks each player is likely to take up next.
 
-A tank's score adds two things on a log scale: how often players took it up lately, and how much more often than
-chance it shares a garage with the tanks that the player already owns.
+The model is naive Bayes. A tank's score adds, on a log scale, how often players took it up lately, and how much more
+often than by chance it shares a garage with each of the tanks that the player already owns.
 """
 
 from dataclasses import dataclass
@@ -21,8 +21,8 @@ from tankledger.sources.scratch import checkpoint
 RECENT_DAYS = 30
 # Recent uptake is blended with overall ownership as if that were this many more cases.
 UPTAKE_PRIOR = 400
-# A tank's companions are blended with the average garage as if that were this many more cases.
-COMPANION_PRIOR = 2_000
+# Added to both the seen and the expected number of shared garages, so that a few chance meetings mean little.
+COMPANION_PRIOR = 10
 # The model has a cell for each pair of catalogue tanks. Should that exceed this bound (64 MB), only the most-owned
 # tanks serve as evidence of taste; all tanks can still be recommended.
 MODEL_CELLS = 8_000_000
@@ -30,7 +30,7 @@ MODEL_CELLS = 8_000_000
 
 @dataclass(frozen=True)
 class TankModel:
-    """Scores for the sorted `tank_ids`: a `base` for everyone, plus a row of `affinity` for each owned `evidence` tank."""
+    """Scores for the sorted `tank_ids`: a common `base`, plus a row of `affinity` per owned `evidence` tank."""
 
     tank_ids: np.ndarray
     owners: np.ndarray
@@ -83,10 +83,10 @@ def fit_tank_model(garages: DataFrame, tanks: DataFrame) -> TankModel:
     together = np.zeros((len(evidence), len(tank_ids)))
     together[np.searchsorted(tank_ids[evidence], rows), np.searchsorted(tank_ids, columns)] = weights
 
-    ownership = (owners + 1) / (owners + 1).sum()
-    companions = (together + COMPANION_PRIOR * ownership) / (together.sum(axis=1, keepdims=True) + COMPANION_PRIOR)
-    base = np.log(takers + UPTAKE_PRIOR * ownership)
-    return TankModel(tank_ids, owners.astype(float), base, evidence, np.log(companions / ownership))
+    by_chance = np.outer(together.sum(axis=1), together.sum(axis=0)) / max(together.sum(), 1)
+    affinity = np.log((together + COMPANION_PRIOR) / (by_chance + COMPANION_PRIOR))
+    base = np.log(takers + UPTAKE_PRIOR * (owners + 1) / (owners + 1).sum())
+    return TankModel(tank_ids, owners.astype(float), base, evidence, affinity)
 
 
 def recommend(garages: DataFrame, model: TankModel, count: int = 5) -> DataFrame:
@@ -105,14 +105,14 @@ def recommend(garages: DataFrame, model: TankModel, count: int = 5) -> DataFrame
                 players, sizes = np.arange(chunk.num_rows), chunk["tanks"].value_lengths().to_numpy()
                 owned = np.zeros((chunk.num_rows, len(tank_ids)))
                 owned[np.repeat(players, sizes), np.searchsorted(tank_ids, chunk["tanks"].flatten().to_numpy())] = 1
-                # The tanks of one garage tell much the same story, so their evidence grows more slowly than their number.
-                scores = np.round(base + owned[:, evidence] @ affinity / np.sqrt(sizes)[:, None], 9)
+                scores = np.round(base + owned[:, evidence] @ affinity, 9)
                 scores[owned > 0] = -np.inf
                 for position in range(1, count + 1):
                     best = scores.argmax(axis=1)
                     score, scores[players, best] = scores[players, best], -np.inf
-                    picks = {"position": np.full(len(best), position, np.int32), "tank_id": tank_ids[best], "score": score}
-                    rows = pa.record_batch({"player_id": chunk["player_id"], **picks, "later": chunk["later"]})
+                    positions = np.full(chunk.num_rows, position, np.int32)
+                    columns = [chunk["player_id"], positions, tank_ids[best], score, chunk["later"]]
+                    rows = pa.record_batch(columns, ["player_id", "position", "tank_id", "score", "later"])
                     yield rows.filter(np.isfinite(score))
 
     return (

@@ -29,11 +29,8 @@ def clan_leaderboard(
         .withColumn("ranked_winrate", F.expr(f"if(battles >= {min_battles}, winrate, NULL)"))
         .join(clans.select("clan_id", "tag"), "clan_id", "left")
     )
-    return (
-        with_standing(totals, "ranked_winrate", [])
-        .withColumn("clan_rank", F.expr("above + 1"))
-        .select("clan_id", "tag", "members", "active_members", "battles", "wins", "winrate", "avg_damage_dealt", "clan_rank")
-    )
+    shown = ["clan_id", "tag", "members", "active_members", "battles", "wins", "winrate", "avg_damage_dealt"]
+    return with_standing(totals, "ranked_winrate", []).selectExpr(*shown, "above + 1 AS clan_rank")
 
 
 def membership_spells(players: DataFrame) -> DataFrame:
@@ -106,12 +103,11 @@ def discovery_rounds(players: DataFrame, members: DataFrame, clans: DataFrame) -
 
 
 def clan_families(players: DataFrame) -> DataFrame:
-    """Families of clans, where two clans are tied once two players have been in both. The smallest id names a family."""
+    """Chains of clans, where two are tied once two players have been in both. The smallest id names the family."""
     links = checkpoint(players.where("clan_id IS NOT NULL").select("clan_id", "player_id").distinct())
     nodes = links.selectExpr("clan_id AS node").distinct()
-    components = graph.connected_components(nodes, graph.doubly_linked(_links_of_movers(links)))
-    components = components.selectExpr("node AS clan_id", "component")
-    components = checkpoint(components)
+    ties = graph.doubly_linked(_links_of_movers(links))
+    components = checkpoint(graph.connected_components(nodes, ties).withColumnRenamed("node", "clan_id"))
     families = (
         links.join(components, "clan_id")
         .groupBy("component")
@@ -133,6 +129,6 @@ def clan_prestige(players: DataFrame, iterations: int = 20) -> DataFrame:
         .groupBy("node")
         .agg(*sums(["moves_in", "moves_out"]))
     )
-    edges = transfers.join(traffic.withColumnRenamed("node", "src"), "src").withColumn("share", F.expr("moves / moves_out"))
+    edges = transfers.join(traffic, F.expr("src = node")).withColumn("share", F.expr("moves / moves_out"))
     scores = graph.pagerank(traffic.select("node"), edges, iterations)
     return traffic.join(scores, "node").selectExpr("node AS clan_id", "moves_in", "moves_out", "score AS prestige")

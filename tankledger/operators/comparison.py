@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from tankledger.functions.days import Period
 from tankledger.functions.metrics import METRICS, derived_metrics, metric_delta, sums
-from tankledger.operators.periods import latest_period_result, pair_deltas_from_zero
-from tankledger.operators.snapshots import latest_snapshot, mode_counters, with_tier
+from tankledger.operators.joins import union_all
+from tankledger.operators.periods import counted_from_zero, latest_period_result
+from tankledger.operators.snapshots import latest_snapshot, latest_where, mode_counters, with_tier
 from tankledger.schemas import PAIR, PLAYER, REPORT_COUNTERS
 
 LIFETIME = "lifetime"
@@ -23,25 +24,26 @@ def period_labels(days: int) -> list[str]:
     return [LIFETIME, f"{days}d"]
 
 
-def _label_periods(lifetime: DataFrame, recent: DataFrame, period: Period, keys: list[str]) -> DataFrame:
-    first, second = [
-        rows.selectExpr(f"'{label}' AS period", *keys, *REPORT_COUNTERS)
-        for rows, label in zip([lifetime, recent], period_labels(period.days))
-    ]
-    return first.unionByName(second)
-
-
 def account_results(players: DataFrame, period_stats: DataFrame, period: Period) -> DataFrame:
     """Per period and player, the regular-battle counters: the newest snapshot, and the latest stored period result."""
-    lifetime = latest_snapshot(mode_counters(players).select("player_id", "collected_date", *REPORT_COUNTERS), PLAYER)
-    return _label_periods(lifetime, latest_period_result(period_stats), period, PLAYER)
+    halves = [latest_snapshot(mode_counters(players), PLAYER), latest_period_result(period_stats)]
+    return union_all(
+        rows.selectExpr(f"'{label}' AS period", "player_id", *REPORT_COUNTERS)
+        for label, rows in zip(period_labels(period.days), halves)
+    )
 
 
 def pair_results(history: DataFrame, tanks: DataFrame, period: Period, tiers: Sequence[int]) -> DataFrame:
-    """Per period and pair of the given tiers, the counters: the newest snapshot, and the period's gain."""
-    keys = [*PAIR, "tier"]
-    lifetime = latest_snapshot(with_tier(history, tanks, tiers).select(*keys, "collected_date", *REPORT_COUNTERS), keys)
-    return _label_periods(lifetime, pair_deltas_from_zero(history, tanks, period, tiers), period, keys)
+    """Per period and pair of the given tiers: the newest snapshot, and `pair_deltas_from_zero`, from one pass."""
+    keys, (lifetime, recent) = [*PAIR, "tier"], period_labels(period.days)
+    sides = {"newest": F.lit(True), "end_row": period.inside, "baseline": period.before}
+    results = f"map('{lifetime}', newest, '{recent}', struct({', '.join(counted_from_zero())}))"
+    return (
+        latest_where(with_tier(history, tanks, tiers), keys, REPORT_COUNTERS, **sides)
+        .selectExpr(*keys, f"explode({results}) AS (period, counters)")
+        .where(f"period = '{lifetime}' OR counters.battles > 0")
+        .select("period", *keys, "counters.*")
+    )
 
 
 def _means(rows: DataFrame, groups: list[str]) -> DataFrame:
@@ -116,7 +118,9 @@ def _unpack(groups: DataFrame, columns: list[str], lines: dict[str, str]) -> Dat
     )
 
 
-def _three_rows(wanted: DataFrame, population: DataFrame, target: DataFrame, columns: list[str], player_id: int) -> DataFrame:
+def _three_rows(
+    wanted: DataFrame, population: DataFrame, target: DataFrame, columns: list[str], player_id: int
+) -> DataFrame:
     """For each wanted group, even an empty one: the average player, the target, and their difference."""
     key = ["period", *columns]
     groups = (

@@ -53,7 +53,11 @@ def retry_worklist(responses: DataFrame) -> DataFrame:
     return (
         mentions.unionByName(answers.select(mentions.columns))
         .groupBy("endpoint", utc_date("fetched_at").alias("fetch_date"), "entity_id")
-        .agg(F.expr("any(answered) AS answered"), F.expr("count(*) AS attempts"), F.expr("max(fetched_at) last_attempt_at"))
+        .agg(
+            F.expr("any(answered) AS answered"),
+            F.expr("count(*) AS attempts"),
+            F.expr("max(fetched_at) AS last_attempt_at"),
+        )
         .where("NOT answered")
         .drop("answered")
     )
@@ -61,7 +65,7 @@ def retry_worklist(responses: DataFrame) -> DataFrame:
 
 def id_outcomes(responses: DataFrame) -> DataFrame:
     """The best `outcome` of each id that an endpoint was asked for or spoke of: answered, null or failed."""
-    outcome = "CASE WHEN any(verdict = 'usable') THEN 'answered' WHEN any(verdict = 'empty') THEN 'null' ELSE 'failed' END"
+    outcome = "if(any(verdict = 'usable'), 'answered', if(any(verdict = 'empty'), 'null', 'failed'))"
     return (
         entry_verdicts(responses)
         .where("entity_id IS NOT NULL")

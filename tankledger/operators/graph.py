@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tankledger.operators.joins import broadcast_if_small, lookup_side, union_all
-from tankledger.sources.scratch import checkpoint
+from tankledger.sources.scratch import checkpoint, checkpoint_with
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -18,8 +18,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """
     labelled = nodes.withColumn("component", F.col("node"))
     for step in itertools.count():
-        edges = checkpoint(edges.where("src != dst").selectExpr("stack(2, src, dst, dst, src) AS (src, dst)").distinct())
-        edge_count = edges.count()
+        both_ways = edges.where("src != dst").selectExpr("stack(2, src, dst, dst, src) AS (src, dst)")
+        edges, edge_count = checkpoint_with(both_ways.distinct(), "count(*)")
         if not edge_count:
             return labelled
         first = f"if(min(xxhash64(dst, {step})) < xxhash64(src, {step}), min_by(dst, xxhash64(dst, {step})), src)"
@@ -41,9 +41,9 @@ def hop_distances(links: DataFrame, seeds: DataFrame) -> DataFrame:
 
     The search goes breadth first from nodes to their links and back, so neighbouring pairs are never listed.
     """
-    frontier = previous = checkpoint(seeds.select("node"))
-    levels = [frontier.selectExpr("node", "0 AS distance")]
-    while frontier_size := frontier.count():
+    frontier, frontier_size = checkpoint_with(seeds.select("node"), "count(*)")
+    previous, levels = frontier, [frontier.selectExpr("node", "0 AS distance")]
+    while frontier_size:
         crossed = links.join(broadcast_if_small(frontier, frontier_size), "node", "left_semi").select("via")
         # A level's neighbours lie in itself, the level before or the one after, so older levels need no check.
         reached = (
@@ -52,7 +52,7 @@ def hop_distances(links: DataFrame, seeds: DataFrame) -> DataFrame:
             .distinct()
             .join(frontier.union(previous), "node", "left_anti")
         )
-        previous, frontier = frontier, checkpoint(reached)
+        previous, (frontier, frontier_size) = frontier, checkpoint_with(reached, "count(*)")
         levels.append(frontier.selectExpr("node", f"{len(levels)} AS distance"))
     return union_all(levels)
 
@@ -95,7 +95,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float
     scores = nodes.selectExpr("node", f"1D / {max(node_count, 1)} AS score")
     for _ in range(iterations if node_count else 0):
         passed = edges.join(broadcast_if_small(scores.withColumnRenamed("node", "src"), node_count), "src")
-        received = checkpoint(passed.groupBy("dst").agg(F.expr(f"{damping}D * sum(score * share) AS score")))
-        spread = (1 - received.agg(F.sum("score")).first()[0]) / node_count
-        scores = received.select(F.col("dst").alias("node"), (F.col("score") + spread).alias("score"))
+        received = passed.groupBy("dst").agg(F.expr(f"{damping}D * sum(score * share) AS score"))
+        received, total = checkpoint_with(received, "sum(score)")
+        scores = received.selectExpr("dst AS node", f"score + {(1 - total) / node_count}D AS score")
     return scores

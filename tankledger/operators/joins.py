@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tankledger.sources.scratch import checkpoint
+from tankledger.sources.scratch import checkpoint_with
 
 # Lookup sides have a handful of numeric columns, so this many rows take some tens of megabytes.
 BROADCAST_ROWS = 500_000
@@ -23,15 +23,15 @@ def lookup_side(rows: DataFrame) -> DataFrame:
     It is computed, counted and broadcast if small. If not, having been computed it enters the join through a plain
     shuffle, which adaptive execution needs in order to split the hot keys of the other side.
     """
-    rows = checkpoint(rows)
-    return broadcast_if_small(rows, rows.count())
+    return broadcast_if_small(*checkpoint_with(rows, "count(*)"))
 
 
 def upsert(current: DataFrame, incoming: DataFrame, key: list[str]) -> DataFrame:
     """Each incoming row wholly replaces the current row of its key, or is added. Keys are unique on both sides."""
     values = [name for name in current.columns if name not in key]
     merged = [name if name in key else f"if(new IS NULL, {name}, new.{name}) AS {name}" for name in current.columns]
-    return current.join(incoming.selectExpr(*key, f"struct({', '.join(values)}) AS new"), key, "full").selectExpr(*merged)
+    packed = incoming.selectExpr(*key, f"struct({', '.join(values)}) AS new")
+    return current.join(packed, key, "full").selectExpr(*merged)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

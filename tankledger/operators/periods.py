@@ -25,7 +25,9 @@ def latest_before_period(history: DataFrame, keys: list[str], period: Period) ->
     return latest_snapshot(history.where(period.before), keys)
 
 
-def period_endpoints(history: DataFrame, keys: list[str], columns: Sequence[str], periods: Sequence[Period]) -> DataFrame:
+def period_endpoints(
+    history: DataFrame, keys: list[str], columns: Sequence[str], periods: Sequence[Period]
+) -> DataFrame:
     """One row per key and period with an end row, holding `columns` of `end_row` and of `baseline` as structs."""
     sides, rows = {}, []
     for number, period in enumerate(periods):
@@ -58,11 +60,16 @@ def pair_deltas_strict(history: DataFrame, periods: Sequence[Period], counters:
     )
 
 
+def counted_from_zero() -> list[str]:
+    """The report counters of `end_row` less those of `baseline`, where what the baseline lacks is 0, as SQL."""
+    return [f"end_row.{name} - coalesce(baseline.{name}, 0) AS {name}" for name in REPORT_COUNTERS]
+
+
 def pair_deltas_from_zero(history: DataFrame, tanks: DataFrame, period: Period, tiers: Sequence[int]) -> DataFrame:
     """Each pair's results on the given tiers. A missing baseline is 0, so a first sighting counts a whole lifetime."""
     return (
         period_endpoints(with_tier(history, tanks, tiers), [*PAIR, "tier"], REPORT_COUNTERS, [period])
-        .selectExpr(*PAIR, "tier", *[f"end_row.{c} - coalesce(baseline.{c}, 0) AS {c}" for c in REPORT_COUNTERS])
+        .selectExpr(*PAIR, "tier", *counted_from_zero())
         .where("battles > 0")
     )
 

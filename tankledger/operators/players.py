@@ -82,15 +82,11 @@ def performance_index(history: DataFrame, blacklist: DataFrame) -> DataFrame:
     rated = ["wins", "damage_dealt", "frags", "spotted"]
     pairs = checkpoint(current_pairs(history, blacklist).select(*PAIR, "battles", *rated).dropna().where("battles > 0"))
     norms = pairs.groupBy("tank_id").agg(*[F.expr(f"sum({name}) / sum(battles) AS {name}_norm") for name in rated])
-    expected = {name: f"sum(battles * {name}_norm)" for name in rated}
+    ratios = [F.expr(f"try_divide(sum({c}), greatest(sum(battles * {c}_norm), 0)) AS {c}_ratio") for c in rated]
     return (
         pairs.join(lookup_side(norms), "tank_id")
         .groupBy(PLAYER)
-        .agg(
-            F.expr("count(*) AS tanks_count"),
-            *sums(["battles"]),
-            *[F.expr(f"if({expected[name]} > 0, sum({name}) / {expected[name]}, NULL) AS {name}_ratio") for name in rated],
-        )
+        .agg(F.expr("count(*) AS tanks_count"), *sums(["battles"]), *ratios)
     )
 
 
@@ -147,11 +143,12 @@ def active_players_by_local_day(players: DataFrame, zone: str, period_days: Sequ
         .agg(F.expr("min(last_battle_time) AS some_time"), F.expr("count(DISTINCT player_id) AS players_count"))
     )
     cutoffs = [f"cutoff_{days}d" for days in period_days]
-    return period_bounds(dates, "some_time", period_days, zone).select("local_date", "day_start", *cutoffs, "players_count")
+    bounds = period_bounds(dates, "some_time", period_days, zone)
+    return bounds.select("local_date", "day_start", *cutoffs, "players_count")
 
 
 def retention_cohorts(players: DataFrame) -> DataFrame:
-    """By the week of their first snapshot, the share of players who fought in each week since. Weeks start on Monday."""
+    """By the week of their first snapshot, the share of players who fought in each week since, Monday to Sunday."""
     per_player = players.groupBy(PLAYER).agg(
         F.min(F.trunc(utc_date("collected_date"), "week")).alias("cohort_week"),
         F.collect_set(F.trunc(utc_date("last_battle_time"), "week")).alias("weeks"),

@@ -52,7 +52,9 @@ def top_duplicate_groups(history: DataFrame, keys: list[str], count: int = 10) -
 
 def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """Each named table's exact number of rows, and a last row `total`."""
-    counts = union_all(rows.selectExpr(f"'{name}' AS table_name", "count(*) AS row_count") for name, rows in tables.items())
+    counts = union_all(
+        rows.selectExpr(f"'{name}' AS table_name", "count(*) AS row_count") for name, rows in tables.items()
+    )
     return counts.rollup("table_name").agg(F.expr("sum(row_count) AS row_count")).fillna({"table_name": "total"})
 
 
@@ -102,8 +104,11 @@ def counter_anomalies(history: DataFrame) -> DataFrame:
 
 def account_tank_reconciliation(players: DataFrame, history: DataFrame) -> DataFrame:
     """Set each account's battles against the sum over its tanks; `tanks_behind` means tank data is missing."""
-    accounts = latest_snapshot(players, PLAYER).selectExpr("player_id", "stat_all_battles AS account_battles", "true AS known")
-    garages = current_pairs(history).groupBy(PLAYER).agg(F.expr("count(*) AS tanks"), F.expr("sum(battles) AS tank_battles"))
+    accounts = latest_snapshot(players, PLAYER).selectExpr(
+        "player_id", "stat_all_battles AS account_battles", "true AS known"
+    )
+    pairs = current_pairs(history)
+    garages = pairs.groupBy(PLAYER).agg(F.expr("count(*) AS tanks"), F.expr("sum(battles) AS tank_battles"))
     status = """CASE
         WHEN known IS NULL THEN 'no_account'
         WHEN tanks IS NULL THEN 'no_tanks'
@@ -140,5 +145,5 @@ def roster_consistency(clans: DataFrame, members: DataFrame) -> DataFrame:
         clans.select("clan_id", "members_count")
         .join(counts, "clan_id", "full")
         .fillna(0, list(tallies))
-        .withColumn("consistent", F.expr("only_on_roster = 0 AND only_in_members = 0 AND members_count <=> roster_size"))
+        .withColumn("consistent", F.expr("only_on_roster + only_in_members = 0 AND members_count <=> roster_size"))
     )

@@ -39,7 +39,8 @@ def with_standing(rows: DataFrame, value: str, groups: list[str]) -> DataFrame:
     bands = (
         levels.groupBy(*groups, "band")
         .agg(F.expr("sum(ties) AS size"))
-        .withColumns({"offset": F.sum("size").over(across_bands) - F.col("size"), "peers": F.sum("size").over(whole_group)})
+        .withColumn("offset", F.sum("size").over(across_bands) - F.col("size"))
+        .withColumn("peers", F.sum("size").over(whole_group))
     )
     within_band = Window.partitionBy(*groups, "band").orderBy(F.desc(value))
     above = F.col("offset") + F.sum("ties").over(within_band) - F.col("ties")

@@ -4,7 +4,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tankledger.operators.joins import lookup_side
@@ -33,7 +33,8 @@ def co_occurrence(owned: DataFrame, weights: str = "array_repeat(1D, size(tanks)
     def multiply(batches):
         def cells(ids, totals):
             rows, columns = np.nonzero(totals)
-            return pa.record_batch([ids[rows], ids[columns], totals[rows, columns]], ["tank_id", "other_tank_id", "weight"])
+            cell_values = {"tank_id": ids[rows], "other_tank_id": ids[columns], "weight": totals[rows, columns]}
+            return pa.record_batch(cell_values)
 
         ids, totals = np.empty(0, np.int64), np.zeros((0, 0))
         for batch in batches:
@@ -74,7 +75,9 @@ def tank_co_play(history: DataFrame, count: int = 10) -> DataFrame:
     return closest.select("tank_id", "position", "other_tank_id", "shared_players", "jaccard")
 
 
-def similar_players(history: DataFrame, min_tanks: int = 10, threshold: float = 0.7, recall: float = 0.995) -> DataFrame:
+def similar_players(
+    history: DataFrame, min_tanks: int = 10, threshold: float = 0.7, recall: float = 0.995
+) -> DataFrame:
     """Pairs of players whose garages have a Jaccard index of at least `threshold`, lower id first.
 
     Identical garages are merged first and always match. Distinct ones are compared only if they share a MinHash
@@ -83,66 +86,74 @@ def similar_players(history: DataFrame, min_tanks: int = 10, threshold: float =
     """
     owners = checkpoint(garages(history).where(f"size(tanks) >= {min_tanks}"))
     distinct = checkpoint(owners.groupBy("tanks").agg(F.expr("min(player_id) AS garage"), F.expr("count(*) AS owners")))
-    close = (
+    identical = distinct.where("owners > 1").selectExpr("garage", "garage AS other_garage")
+    matches = (
         _minhash_candidates(distinct, threshold, recall)
+        .unionByName(identical)
         .join(distinct, "garage")
-        .join(distinct.toDF("other_tanks", "other_garage", "other_owners"), "other_garage")
-    )
-    identical = distinct.where("owners > 1").selectExpr("*", "tanks other_tanks", "garage other_garage", "owners other_owners")
-    matches = (
-        close.unionByName(identical)
+        .join(_as_other(distinct), "other_garage")
         .withColumn("shared_tanks", F.expr("bigint(size(array_intersect(tanks, other_tanks)))"))
         .withColumn("jaccard", F.expr("shared_tanks / (size(tanks) + size(other_tanks) - shared_tanks)"))
         .where(F.col("jaccard") >= threshold)
     )
-    # A garage with many owners has quadratically many matches. Their tiles are spread over the cluster.
-    tiled_owners = owners.join(distinct, "tanks").selectExpr("garage", f"{_tile_of('player_id', 'owners')} tile", "player_id")
-    tiles = matches.selectExpr("*", f"{_all_tiles('owners')} tile").selectExpr(
-        "garage", "tile", "other_garage", f"{_all_tiles('other_owners')} other_tile", "shared_tanks", "jaccard"
+    # A garage with many owners has quadratically many matches, so they are written tile by tile across the cluster.
+    tiled_owners = (
+        owners.join(distinct, "tanks")
+        .withColumn("tile", _tile_of("player_id", "owners"))
+        .select("garage", "tile", "player_id")
     )
     return (
-        _spread(tiles, "garage", "tile")
+        matches.withColumn("tile", _all_tiles("owners"))
+        .withColumn("other_tile", _all_tiles("other_owners"))
+        .transform(_spread, "garage", "tile")
         .join(tiled_owners, ["garage", "tile"])
         .transform(_spread, "other_garage", "other_tile")
-        .join(tiled_owners.toDF("other_garage", "other_tile", "other_id"), ["other_garage", "other_tile"])
-        .where("garage != other_garage OR player_id < other_id")
-        .selectExpr(
-            "least(player_id, other_id) AS player_id",
-            "greatest(player_id, other_id) AS other_player_id",
-            "shared_tanks",
-            "jaccard",
-        )
+        .join(_as_other(tiled_owners), ["other_garage", "other_tile"])
+        .where("garage != other_garage OR player_id < other_player_id")
+        .withColumn("ids", F.expr("sort_array(array(player_id, other_player_id))"))
+        .selectExpr("ids[0] AS player_id", "ids[1] AS other_player_id", "shared_tanks", "jaccard")
     )
 
 
+def _minhash_buckets(threshold: float, recall: float) -> Column:
+    """A garage's bucket in each band. Two garages agree on a band with probability `jaccard ** width`."""
+    # A band is as wide as it can be while a pair at the threshold still agrees on one band in ten.
+    width = max([width for width in range(1, 9) if threshold**width >= 0.1], default=1)
+    bands = math.ceil(math.log(1 - recall) / math.log(1 - min(threshold**width, recall)))
+    minima = f"transform(sequence(1, {width}), slot -> array_min(transform(tanks, tank -> xxhash64(tank, band, slot))))"
+    return F.expr(f"transform(sequence(1, {bands}), band -> xxhash64({minima}))")
+
+
 def _minhash_candidates(distinct: DataFrame, threshold: float, recall: float) -> DataFrame:
     """Pairs of garages of compatible size that share a bucket. Crowded buckets are compared tile by tile."""
-    # A band is as selective as it can be while a pair at the threshold still agrees on one band in ten.
-    band_width = max([width for width in range(1, 9) if threshold**width >= 0.1], default=1)
-    bands = math.ceil(math.log(1 - recall) / math.log(1 - min(threshold**band_width, recall)))
-    minimum = "array_min(transform(tanks, tank -> xxhash64(tank, band, slot)))"
-    buckets = f"transform(sequence(1, {bands}), band -> xxhash64(transform(sequence(1, {band_width}), slot -> {minimum})))"
-    members = checkpoint(distinct.selectExpr("garage", "size(tanks) AS size", f"explode({buckets}) AS bucket"))
-    crowds = lookup_side(members.groupBy("bucket").agg(F.expr("count(*) AS crowd")).where("crowd > 1"))
-    crowded, own_tile, all_tiles = members.join(crowds, "bucket"), _tile_of("garage", "crowd"), _all_tiles("crowd")
-    left = crowded.selectExpr("bucket", f"{own_tile} tile", f"{all_tiles} other_tile", "garage", "size")
-    right = crowded.selectExpr("bucket", f"{all_tiles} tile", f"{own_tile} other_tile", "garage other_garage", "size other_size")
-    key = ["bucket", "tile", "other_tile"]
+    bucket = F.explode(_minhash_buckets(threshold, recall)).alias("bucket")
+    members = checkpoint(distinct.select("garage", F.size("tanks").alias("size"), bucket))
+    crowds = members.groupBy("bucket").agg(F.expr("count(*) AS crowd")).where("crowd > 1")
+    tiled = (
+        members.join(lookup_side(crowds), "bucket")
+        .withColumn("tile", _tile_of("garage", "crowd"))
+        .withColumn("facing", _all_tiles("crowd"))
+    )
+    meeting = F.expr("bucket = other_bucket AND tile = other_facing AND facing = other_tile")
     return (
-        _spread(left, *key)
-        .join(right.hint("shuffle_hash"), key)
+        _spread(tiled, "bucket", "tile", "facing")
+        .join(_as_other(tiled).hint("shuffle_hash"), meeting)
         .where(f"garage < other_garage AND least(size, other_size) / greatest(size, other_size) >= {threshold}D")
         .select("garage", "other_garage")
         .distinct()
     )
 
 
-def _tile_of(member: str, group_size: str) -> str:
-    return f"pmod(xxhash64({member}), ceil({group_size} / {TILE_ROWS}))"
+def _as_other(rows: DataFrame) -> DataFrame:
+    return rows.toDF(*[f"other_{name}" for name in rows.columns])
+
+
+def _tile_of(member: str, group_size: str) -> Column:
+    return F.expr(f"pmod(xxhash64({member}), ceil({group_size} / {TILE_ROWS}))")
 
 
-def _all_tiles(group_size: str) -> str:
-    return f"explode(sequence(0, ceil({group_size} / {TILE_ROWS}) - 1))"
+def _all_tiles(group_size: str) -> Column:
+    return F.expr(f"explode(sequence(0, ceil({group_size} / {TILE_ROWS}) - 1))")
 
 
 def _spread(rows: DataFrame, *key: str) -> DataFrame:

@@ -87,7 +87,7 @@ def repeated_snapshots(history: DataFrame, keys: list[str]) -> DataFrame:
 
 def exclude_blacklist(pairs: DataFrame, blacklist: DataFrame) -> DataFrame:
     """Leave out the listed pairs; a listed player's other tanks stay."""
-    return pairs.join(blacklist, PAIR, "left_anti")
+    return pairs.join(blacklist.distinct(), PAIR, "left_anti")
 
 
 def current_pairs(history: DataFrame, blacklist: DataFrame | None = None) -> DataFrame:

@@ -17,7 +17,7 @@ from tankledger.operators.similarity import co_occurrence
 from tankledger.operators.snapshots import current_pairs, gains, latest_snapshot, with_tier
 from tankledger.operators.totals import tank_period_totals
 from tankledger.schemas import PAIR, PLAYER
-from tankledger.sources.scratch import checkpoint
+from tankledger.sources.scratch import checkpoint, checkpoint_with
 
 # 2^13 registers: a sketch of about 4 KB with a standard error near 1%.
 SKETCH_PRECISION = 13
@@ -35,23 +35,38 @@ def daily_tank_activity(history: DataFrame) -> DataFrame:
     )
 
 
+def _with_blank_row(rows: DataFrame) -> DataFrame:
+    """Add a row of nulls, without which a roll-up of no rows would lack its overall total."""
+    return rows.unionByName(rows.sparkSession.range(1, numPartitions=1).select(), allowMissingColumns=True)
+
+
 def tier_rollup(history: DataFrame, tanks: DataFrame, blacklist: DataFrame) -> DataFrame:
     """Lifetime players and results per tank, per tier and overall; `grain` tells which. Unknown tanks have no tier."""
-    pairs = current_pairs(history, blacklist).join(tanks, "tank_id", "left")
-    # A blank row makes sure of the overall row when there are no pairs.
-    blank = pairs.sparkSession.range(1, numPartitions=1).select()
-    # With each player in one partition, the distinct counts of all three grains need no further large shuffle.
+    counters, by_tier = ["battles", "wins", "damage_dealt"], "OVER (PARTITION BY player_id ORDER BY tier)"
+    # Marking one pair per player, and one per player and tier, turns the distinct counts into sums that roll up.
+    per_tank = (
+        current_pairs(history.repartition("player_id"), blacklist)
+        .join(tanks, "tank_id", "left")
+        .selectExpr("*", f"row_number() {by_tier} = 1 AS is_first", f"lag(tier) {by_tier} AS previous_tier")
+        .groupBy("tier", "tank_id")
+        .agg(
+            F.expr("count(*) AS tank_players"),
+            F.expr("count_if(is_first OR tier IS DISTINCT FROM previous_tier) AS tier_players"),
+            F.expr("count_if(is_first) AS all_players"),
+            *sums(counters),
+        )
+    )
+    players = "CASE grouping_id() WHEN 0 THEN sum(tank_players) WHEN 1 THEN sum(tier_players) ELSE sum(all_players) END"
     return (
-        pairs.unionByName(blank, allowMissingColumns=True)
-        .repartition("player_id")
+        _with_blank_row(per_tank)
         .rollup("tier", "tank_id")
         .agg(
             F.expr("CASE grouping_id() WHEN 0 THEN 'tank' WHEN 1 THEN 'tier' ELSE 'all' END AS grain"),
-            F.expr("count(DISTINCT player_id) AS players_count"),
-            *sums_or_zero(["battles", "wins", "damage_dealt"]),
+            F.expr(f"coalesce({players}, 0) AS players_count"),
+            *sums_or_zero(counters),
         )
         .where("players_count > 0 OR grain = 'all'")
-        .select("grain", "tier", "tank_id", "players_count", "battles", "wins", "damage_dealt")
+        .select("grain", "tier", "tank_id", "players_count", *counters)
         .withColumns(derived_metrics(["winrate"]))
     )
 
@@ -67,7 +82,8 @@ def tank_trends(history: DataFrame, tanks: DataFrame, as_of: int) -> DataFrame:
             for days in (30, 90)
         ]
     )
-    shares = {f"share_{d}d": ratio(f"battles_{d}d", f"sum(battles_{d}d) OVER (PARTITION BY tier)", 100) for d in (30, 90)}
+    tier_battles = {days: f"sum(battles_{days}d) OVER (PARTITION BY tier)" for days in (30, 90)}
+    shares = {f"share_{days}d": ratio(f"battles_{days}d", total, 100) for days, total in tier_battles.items()}
     return (
         with_tier(side_by_side, tanks)
         .withColumns(shares)
@@ -129,7 +145,10 @@ def mastery_profile(history: DataFrame) -> DataFrame:
         .agg(F.expr("count(*) AS players"))
     )
     holders = Window.partitionBy(*badge)
-    running = {"so_far": F.sum("players").over(holders.orderBy("battles")), "players_count": F.sum("players").over(holders)}
+    running = {
+        "so_far": F.sum("players").over(holders.orderBy("battles")),
+        "players_count": F.sum("players").over(holders),
+    }
     lower, upper = [f"min(battles) FILTER (WHERE 2 * so_far {reaches} players_count)" for reaches in (">=", ">")]
     return (
         histogram.withColumns(running)
@@ -157,7 +176,9 @@ def tank_leaderboards(
     )
 
 
-def blacklist_candidates(history: DataFrame, blacklist: DataFrame, min_battles: int = 50, limit: float = 3.0) -> DataFrame:
+def blacklist_candidates(
+    history: DataFrame, blacklist: DataFrame, min_battles: int = 50, limit: float = 3.0
+) -> DataFrame:
     """Unlisted pairs whose win rate lies more than `limit` standard deviations from that of the tank's players."""
     pairs = checkpoint(
         current_pairs(history, blacklist)
@@ -203,8 +224,8 @@ def balance_changes(history: DataFrame, min_battles: int = 100) -> DataFrame:
     )
     standard_error = "sqrt(pooled * (1 - pooled) * (1 / battles_before + 1 / battles_after))"
     tested = splits.withColumn("z_score", F.expr(f"(winrate_after - winrate_before) / {standard_error}"))
-    strongest = top_rows_per_group(tested, "tank_id", [F.expr("round(abs(z_score), 9)").desc(), F.col("change_date")], 1)
-    return strongest.select(
+    strongest_first = [F.expr("round(abs(z_score), 9)").desc(), F.col("change_date")]
+    return top_rows_per_group(tested, "tank_id", strongest_first, 1).select(
         "tank_id", "change_date", "battles_before", "battles_after", "winrate_before", "winrate_after", "z_score"
     )
 
@@ -221,10 +242,8 @@ def audience_sketches(history: DataFrame) -> DataFrame:
 def audience_rollup(sketches: DataFrame) -> DataFrame:
     """Estimated distinct players per tank and month, per tank, per month and overall, from the sketches alone."""
     grain = "element_at(array('tank_month', 'tank', 'month', 'all'), int(grouping_id()) + 1)"
-    # A blank row makes sure of the overall row when there are no sketches.
-    blank = sketches.sparkSession.range(1, numPartitions=1).select()
     return (
-        sketches.unionByName(blank, allowMissingColumns=True)
+        _with_blank_row(sketches)
         .cube("tank_id", "month_start")
         .agg(
             F.expr(grain).alias("grain"),
@@ -252,7 +271,9 @@ def damage_quantiles(history: DataFrame, blacklist: DataFrame, percentiles: Sequ
     )
 
 
-def skill_adjusted_strength(history: DataFrame, blacklist: DataFrame, iterations: int = 10, prior_battles: int = 100) -> DataFrame:
+def skill_adjusted_strength(
+    history: DataFrame, blacklist: DataFrame, iterations: int = 10, prior_battles: int = 100
+) -> DataFrame:
     """Each tank's win rate with the skill of the players who choose it taken out.
 
     A pair's win rate is modelled as the overall mean plus the player's skill plus the tank's effect. Skills and
@@ -262,8 +283,8 @@ def skill_adjusted_strength(history: DataFrame, blacklist: DataFrame, iterations
     `coupling` says how strongly two tanks are tied through shared players. That matrix takes one pass over the
     players, and the iterations then touch nothing that grows with them.
     """
-    players = checkpoint(
-        current_pairs(history, blacklist)
+    players = (
+        current_pairs(history.repartition("player_id"), blacklist)
         .where("battles > 0 AND wins BETWEEN 0 AND battles")
         .groupBy(PLAYER)
         .agg(
@@ -272,19 +293,21 @@ def skill_adjusted_strength(history: DataFrame, blacklist: DataFrame, iterations
             F.expr("sum(wins) AS all_wins"),
         )
     )
-    mean = players.selectExpr("sum(all_wins) / sum(all_battles)").first()[0] or 0.0
+    players, mean = checkpoint_with(players, "coalesce(sum(all_wins) / sum(all_battles), 0)")
     first_skill = f"(all_wins - all_battles * {mean}D) / (all_battles + {prior_battles})"
-    tanks = checkpoint(
+    surplus = F.expr("sum(wins - battles * expected) AS surplus")
+    tanks, tank_count = checkpoint_with(
         players.selectExpr(f"{mean}D + {first_skill} AS expected", "inline(garage)")
         .groupBy("tank_id")
-        .agg(F.expr("count(*) AS players_count"), *sums(["battles", "wins"]), F.expr("sum(wins - battles * expected) surplus"))
+        .agg(F.expr("count(*) AS players_count"), *sums(["battles", "wins"]), surplus),
+        "count(*)",
     )
-    tank_count = tanks.count()
     weights = f"transform(garage, pair -> pair.battles / sqrt(all_battles + {prior_battles}))"
     coupling = checkpoint(
         co_occurrence(players.withColumn("tanks", F.col("garage.tank_id")), weights)
         .join(broadcast_if_small(tanks, tank_count), "tank_id")
-        .selectExpr("tank_id", "other_tank_id", *[f"{c} / (battles + {prior_battles}) AS {c}" for c in ("weight", "surplus")])
+        .withColumns({name: F.expr(f"{name} / (battles + {prior_battles})") for name in ("weight", "surplus")})
+        .select("tank_id", "other_tank_id", "weight", "surplus")
     )
     effects = tanks.selectExpr("tank_id", "0D AS effect")
     for _ in range(iterations):

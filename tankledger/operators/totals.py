@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tankledger.functions.days import DAY, Period, among_days, day_literal, day_of
@@ -16,9 +16,10 @@ from tankledger.schemas import COUNTERS, PAIR
 RUNNING_TOTALS = ["players_count", *COUNTERS, *[f"{name}_values" for name in COUNTERS]]
 
 
-def as_running_totals() -> list[str]:
-    """One pair's share of each of `RUNNING_TOTALS`, as SQL expressions that are never null."""
-    return ["1L", *[f"coalesce({name}, 0)" for name in COUNTERS], *[f"bigint({name} IS NOT NULL)" for name in COUNTERS]]
+def signed_sums() -> list[Column]:
+    """Aggregates: `RUNNING_TOTALS` over pairs that are added or taken away, as their `sign` of 1 or -1 says."""
+    shares = ["1", *[f"coalesce({name}, 0)" for name in COUNTERS], *[f"int({name} IS NOT NULL)" for name in COUNTERS]]
+    return [F.expr(f"sum(sign * {share}) AS {name}") for name, share in zip(RUNNING_TOTALS, shares)]
 
 
 def from_running_totals() -> list[str]:
@@ -92,13 +93,14 @@ def _sum_spans(spans: DataFrame, run_days: Sequence[int]) -> DataFrame:
         spans.selectExpr("*", "stack(2, valid_from, 1, valid_to, -1) AS (day, sign)")
         .where(f"day <= {last}")
         .groupBy("tank_id", F.expr(f"greatest(day, {first}) AS day"))
-        .agg(*[F.expr(f"sum(sign * {share}) AS {name}") for name, share in zip(RUNNING_TOTALS, as_running_totals())])
+        .agg(*signed_sums())
     )
-    next_change = F.lead("day", default=last + DAY).over(Window.partitionBy("tank_id").orderBy("day"))
-    running = [f"sum({name}) OVER (PARTITION BY tank_id ORDER BY day ROWS UNBOUNDED PRECEDING) {name}" for name in RUNNING_TOTALS]
+    by_day = "PARTITION BY tank_id ORDER BY day"
+    running = [f"sum({name}) OVER ({by_day} ROWS UNBOUNDED PRECEDING) AS {name}" for name in RUNNING_TOTALS]
     return (
-        changes.withColumn("next_change", next_change)
-        .selectExpr("tank_id", "day", "next_change", *running)
-        .selectExpr("tank_id", f"explode(sequence(day, next_change - 1, {DAY})) calculated_date", *from_running_totals())
+        changes.selectExpr("tank_id", "day", f"lead(day, 1, {last + DAY}) OVER ({by_day}) AS next_change", *running)
+        .where("players_count > 0")
+        .withColumn("calculated_date", F.expr(f"explode(sequence(day, next_change - 1, {DAY}))"))
         .where(among_days("calculated_date", run_days))
+        .selectExpr("tank_id", "calculated_date", *from_running_totals())
     )

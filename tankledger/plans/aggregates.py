@@ -40,7 +40,9 @@ def tank_lifetime_stats(
     return warehouse.read(TANK_LIFETIME_STATS)
 
 
-def tank_period_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None, run_day: date = RUN_DAY) -> DataFrame:
+def tank_period_stats(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_day: date = RUN_DAY
+) -> DataFrame:
     """Store how many players used each tank in the last 30 and 90 days, and with what results."""
     warehouse = Warehouse(spark, out_dir, data_dir)
     aggregates.store_tank_period_stats(warehouse, midnight(run_day))

@@ -18,7 +18,9 @@ _RUN_PAIR = f"date_int, {PAIR}"
 
 TANK_LIFETIME_STATS = f"SELECT * FROM {tank_sums(unlisted(newest('player_tanks_stats', PAIR, _SEEN)))}"
 
-TANK_PERIOD_STATS = " UNION ALL ".join(f"SELECT {n} AS period_days, * FROM {tank_sums(pair_deltas(n))}" for n in (30, 90))
+TANK_PERIOD_STATS = " UNION ALL ".join(
+    f"SELECT {n} AS period_days, * FROM {tank_sums(pair_deltas(n))}" for n in (30, 90)
+)
 
 PLAYER_PERIOD_STATS = f"SELECT * FROM {player_deltas(30)} UNION ALL SELECT * FROM {player_deltas(90)}"
 

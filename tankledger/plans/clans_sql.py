@@ -58,7 +58,8 @@ DISCOVERY_ROUNDS = """
 CLAN_FAMILIES = """
     WITH RECURSIVE links AS (SELECT DISTINCT clan_id, player_id FROM players WHERE clan_id IS NOT NULL),
     ties AS (
-        SELECT a.clan_id, b.clan_id AS other FROM links a JOIN links b USING (player_id) GROUP BY ALL HAVING count(*) >= 2),
+        SELECT a.clan_id, b.clan_id AS other FROM links a JOIN links b USING (player_id) GROUP BY ALL
+        HAVING count(*) >= 2),
     relatives(origin, clan_id) AS (
         SELECT clan_id, clan_id FROM links UNION SELECT origin, other FROM relatives JOIN ties USING (clan_id)),
     families AS (SELECT clan_id, min(origin) AS family_id FROM relatives GROUP BY ALL)

@@ -22,7 +22,9 @@ def _publish(summary: DataFrame, out_dir: str | None, name: str) -> None:
         log.info("%s: %s", name, row.asDict())
 
 
-def predict_churn(spark: SparkSession, data_dir: str, out_dir: str | None = None, split_day: date = SPLIT_DAY) -> DataFrame:
+def predict_churn(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, split_day: date = SPLIT_DAY
+) -> DataFrame:
     """The chance that each active player will not play in the next 30 days."""
     predictions = churn.predict_churn(read_table(spark, data_dir, PLAYERS), midnight(split_day))
     _publish(churn.churn_quality(predictions), out_dir, "churn_quality")
@@ -58,6 +60,6 @@ def recommend_tanks(
     return chosen.drop("hit")
 
 
-def detect_boosted_accounts(spark: SparkSession, data_dir: str, min_score: float = 5.0) -> DataFrame:
+def detect_boosted_accounts(spark: SparkSession, data_dir: str, min_score: float = 4.5) -> DataFrame:
     """Accounts whose results jump for some weeks as if someone else were playing."""
-    return boosting.detect_boosted_accounts(read_table(spark, data_dir, TANK_HISTORY), min_score)
+    return boosting.detect_boosted_accounts(*read_tables(spark, data_dir, TANK_HISTORY, PLAYERS), min_score)

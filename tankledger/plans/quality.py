@@ -12,6 +12,10 @@ from tankledger.sources.tables import read_table, read_tables, table_path
 DUPLICATE_KEY = [*PAIR, "battles"]
 
 
+def _by_table(listings: dict[str, DataFrame]) -> DataFrame:
+    return union_all(rows.selectExpr(f"'{name}' AS table_name", "*") for name, rows in listings.items())
+
+
 def duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many tank snapshots repeat a battle count already stored for the pair."""
     return quality.duplicate_summary(read_table(spark, data_dir, TANK_HISTORY), DUPLICATE_KEY)
@@ -30,26 +34,27 @@ def table_row_counts(
     return export_listing(counts, out_dir, "table_row_counts", file_format)
 
 
-def column_profile(spark: SparkSession, data_dir: str, out_dir: str | None = None, file_format: str = "parquet") -> DataFrame:
+def column_profile(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, file_format: str = "parquet"
+) -> DataFrame:
     """Export every column's position, type, null count and longest text, as found in the files, not as declared."""
-    profiles = [
-        quality.column_profile(spark.read.parquet(table_path(data_dir, table))).selectExpr(f"'{table.name}' table_name", "*")
-        for table in INPUT_TABLES
-    ]
-    return export_listing(union_all(profiles), out_dir, "column_profile", file_format)
+    stored = {table.name: spark.read.parquet(table_path(data_dir, table)) for table in INPUT_TABLES}
+    profiles = {name: quality.column_profile(rows) for name, rows in stored.items()}
+    return export_listing(_by_table(profiles), out_dir, "column_profile", file_format)
 
 
-def key_violations(spark: SparkSession, data_dir: str, out_dir: str | None = None, file_format: str = "parquet") -> DataFrame:
+def key_violations(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, file_format: str = "parquet"
+) -> DataFrame:
     """Export the repeated and null keys of every table that is meant to have a key."""
-    violations = [
-        quality.key_violations(read_table(spark, data_dir, table), table.key).selectExpr(f"'{table.name}' table_name", "*")
-        for table in INPUT_TABLES
-        if table.key
-    ]
-    return export_listing(union_all(violations), out_dir, "key_violations", file_format)
+    keyed = [table for table in INPUT_TABLES if table.key]
+    violations = {table.name: quality.key_violations(read_table(spark, data_dir, table), table.key) for table in keyed}
+    return export_listing(_by_table(violations), out_dir, "key_violations", file_format)
 
 
-def orphan_keys(spark: SparkSession, data_dir: str, out_dir: str | None = None, file_format: str = "parquet") -> DataFrame:
+def orphan_keys(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, file_format: str = "parquet"
+) -> DataFrame:
     """Export the ids that name no known player, tank or clan, with the number of rows affected."""
     orphans = [
         quality.orphan_keys(*read_tables(spark, data_dir, child, parent), column).selectExpr(

@@ -16,7 +16,9 @@ TOP_DUPLICATE_GROUPS = f"""
     SELECT row_number() OVER (ORDER BY row_count DESC, {PAIR}, battles NULLS LAST)::INT AS position, *
     FROM {_DUPLICATE_GROUPS} QUALIFY position <= 10"""
 
-_COUNTS = " UNION ALL ".join(f"SELECT '{t.name}' AS table_name, count(*) AS row_count FROM {t.name}" for t in INPUT_TABLES)
+_COUNTS = " UNION ALL ".join(
+    f"SELECT '{t.name}' AS table_name, count(*) AS row_count FROM {t.name}" for t in INPUT_TABLES
+)
 
 TABLE_ROW_COUNTS = f"{_COUNTS} UNION ALL SELECT 'total', sum(row_count)::BIGINT FROM ({_COUNTS})"
 

@@ -93,11 +93,14 @@ def apply_player_membership(
     """Apply the day's rosters to clan membership, and then the own clan lookups of the players who have played."""
     warehouse, as_of = Warehouse(spark, out_dir, data_dir), midnight(run_day)
     log.info("members: %s", ingest.reconcile_clan_members(warehouse, as_of))
-    ingest.apply_player_membership(warehouse, incoming_players(warehouse.read(RESPONSES), warehouse.read(PLAYERS), as_of))
+    incoming = incoming_players(warehouse.read(RESPONSES), warehouse.read(PLAYERS), as_of)
+    ingest.apply_player_membership(warehouse, incoming)
     return warehouse.read(CLAN_MEMBERS)
 
 
-def update_players(spark: SparkSession, data_dir: str, out_dir: str | None = None, run_day: date = RUN_DAY) -> DataFrame:
+def update_players(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_day: date = RUN_DAY
+) -> DataFrame:
     """Add the day's snapshot of each player who has played since their last."""
     warehouse = Warehouse(spark, out_dir, data_dir)
     log.info("players: %s", ingest.update_players(warehouse, midnight(run_day), with_membership=False))
@@ -128,7 +131,9 @@ def clean_tank_history(spark: SparkSession, data_dir: str, out_dir: str | None =
     return _clean(Warehouse(spark, out_dir, data_dir), TANK_HISTORY)
 
 
-def append_error_log(spark: SparkSession, data_dir: str, out_dir: str | None = None, file_format: str = "csv") -> DataFrame:
+def append_error_log(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, file_format: str = "csv"
+) -> DataFrame:
     """Append all failed responses to the error log, and export the new rows."""
     warehouse = Warehouse(spark, out_dir, data_dir)
     log.info("%d failures logged", errors.log_and_export_failures(warehouse, warehouse.read(RESPONSES), file_format))
@@ -141,4 +146,5 @@ def load_and_scan_history(
     """Store the tank history by day, and read one day of it for the players who are in a clan."""
     warehouse = Warehouse(spark, out_dir, data_dir)
     warehouse.load(TANK_HISTORY)
-    return warehouse.scan_snapshots(TANK_HISTORY, midnight(day), warehouse.read(CLAN_MEMBERS).where("clan_id IS NOT NULL"))
+    in_a_clan = warehouse.read(CLAN_MEMBERS).where("clan_id IS NOT NULL")
+    return warehouse.scan_snapshots(TANK_HISTORY, midnight(day), in_a_clan)

@@ -1,6 +1,16 @@
 """What the jobs of `refresh` return, in DuckDB SQL."""
 
-from tankledger.plans.common_sql import AS_OF, PAIR, day, newest, pair_deltas, player_deltas, tank_sums, unlisted, utc_date
+from tankledger.plans.common_sql import (
+    AS_OF,
+    PAIR,
+    day,
+    newest,
+    pair_deltas,
+    player_deltas,
+    tank_sums,
+    unlisted,
+    utc_date,
+)
 from tankledger.plans.responses_sql import RESPONSES, judged_players, judged_tanks, placements, refreshed_clans
 
 
@@ -17,7 +27,8 @@ def _updated_clans(clans: str, refreshed: str) -> str:
 
 
 def _reconciled(members: str, refreshed: str) -> str:
-    emptied = f"(SELECT player_id, if(clan_id IN (SELECT clan_id FROM {refreshed}), NULL, clan_id) AS clan_id FROM {members})"
+    unless_refreshed = f"if(clan_id IN (SELECT clan_id FROM {refreshed}), NULL, clan_id)"
+    emptied = f"(SELECT player_id, {unless_refreshed} AS clan_id FROM {members})"
     return _overwritten(emptied, placements(refreshed))
 
 
@@ -80,7 +91,8 @@ REGISTER_RUN_DAYS = f"""
     WHERE {day("fetched_at")} NOT IN (SELECT date_int FROM date_reference)"""
 
 UPDATE_CLANS = f"""
-    SELECT * REPLACE (to_json(members_ids)::VARCHAR AS members_ids) FROM {_updated_clans("clans", refreshed_clans(AS_OF))}"""
+    SELECT * REPLACE (to_json(members_ids)::VARCHAR AS members_ids)
+    FROM {_updated_clans("clans", refreshed_clans(AS_OF))}"""
 
 RECONCILE_CLAN_MEMBERS = f"SELECT * FROM {_reconciled('clan_members', refreshed_clans(AS_OF))}"
 
@@ -107,4 +119,5 @@ APPEND_ERROR_LOG = f"""
 
 LOAD_AND_SCAN_HISTORY = f"""
     SELECT * FROM player_tanks_stats
-    WHERE collected_date = {AS_OF - 86400} AND player_id IN (SELECT player_id FROM clan_members WHERE clan_id IS NOT NULL)"""
+    WHERE collected_date = {AS_OF - 86400}
+        AND player_id IN (SELECT player_id FROM clan_members WHERE clan_id IS NOT NULL)"""

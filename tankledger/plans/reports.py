@@ -50,7 +50,8 @@ def compare_overall(
     spark: SparkSession, data_dir: str, player_id: int = TARGET_PLAYER, run_day: date = RUN_DAY, days: int = REPORT_DAYS
 ) -> DataFrame:
     """A player's account totals and rates beside the average player's, for lifetime and the period."""
-    return comparison.compare_overall(_accounts(spark, data_dir, run_day, days), player_id, comparison.period_labels(days))
+    accounts = _accounts(spark, data_dir, run_day, days)
+    return comparison.compare_overall(accounts, player_id, comparison.period_labels(days))
 
 
 def compare_by_tier(
@@ -79,7 +80,9 @@ def compare_by_tank(
     return comparison.compare_by_tank(pairs, tanks, player_id, comparison.period_labels(days))
 
 
-def latest_period_results(spark: SparkSession, data_dir: str, run_day: date = RUN_DAY, days: int = REPORT_DAYS) -> DataFrame:
+def latest_period_results(
+    spark: SparkSession, data_dir: str, run_day: date = RUN_DAY, days: int = REPORT_DAYS
+) -> DataFrame:
     """Each player's own most recent period result, however stale, as the overall comparison uses it."""
     return latest_period_result(report.past_period_results(Warehouse(spark, data_dir), Period(midnight(run_day), days)))
 
@@ -110,7 +113,8 @@ def target_tank_listing(
     spark: SparkSession, data_dir: str, player_id: int = TARGET_PLAYER, run_day: date = RUN_DAY
 ) -> DataFrame:
     """A player's high-tier tanks by tier and battles, for lifetime and 30 days."""
-    return comparison.target_tank_listing(_pairs(spark, data_dir, run_day), read_table(spark, data_dir, TANKS), player_id)
+    pairs, tanks = _pairs(spark, data_dir, run_day), read_table(spark, data_dir, TANKS)
+    return comparison.target_tank_listing(pairs, tanks, player_id)
 
 
 def target_tank_peers(

@@ -48,12 +48,14 @@ TANK_POPULATION_TOTALS = f"SELECT period, tank_id, {_NINE_SUMS} FROM {_PAIRS} GR
 
 TARGET_TANK_LISTING = f"""
     SELECT period,
-        row_number() OVER (PARTITION BY period ORDER BY p.tier DESC, coalesce(battles, 0) DESC, tank_id)::INT AS position,
+        row_number() OVER (PARTITION BY period ORDER BY p.tier DESC, coalesce(battles, 0) DESC, tank_id)::INT
+            AS position,
         tank_id, if(coalesce(tank_name, '') = '', 'tank_' || tank_id, tank_name) AS tank_name, p.tier, {_NINE}
     FROM {_PAIRS} p JOIN tanks USING (tank_id) WHERE player_id = {_TARGET}"""
 
 TARGET_TANK_PEERS = f"""
-    SELECT period, tank_id, player_id, tier, {_NINE} FROM {_PAIRS} SEMI JOIN ({TARGET_TANK_LISTING}) USING (period, tank_id)"""
+    SELECT period, tank_id, player_id, tier, {_NINE} FROM {_PAIRS}
+    SEMI JOIN ({TARGET_TANK_LISTING}) USING (period, tank_id)"""
 
 
 def _with_rates(rows: str, where: str = "battles IS NOT NULL") -> str:
@@ -71,7 +73,9 @@ def _three_rows(groups: str, keys: str, offset: str, population: str, target: st
     )
 
 
-COMPARE_OVERALL = _three_rows(_PERIODS, "period", "0", POPULATION_AVERAGE, f"FROM {_ACCOUNTS} WHERE player_id = {_TARGET}")
+COMPARE_OVERALL = _three_rows(
+    _PERIODS, "period", "0", POPULATION_AVERAGE, f"FROM {_ACCOUNTS} WHERE player_id = {_TARGET}"
+)
 
 COMPARE_BY_TIER = _three_rows(
     f"(SELECT period, unnest([7, 8, 9, 10]) AS tier FROM {_PERIODS})",

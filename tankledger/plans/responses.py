@@ -63,8 +63,8 @@ def changed_players(spark: SparkSession, data_dir: str, run_day: date = RUN_DAY)
 
 def changed_tank_stats(spark: SparkSession, data_dir: str, run_day: date = RUN_DAY) -> DataFrame:
     """A preview of the tank snapshots that the day's update would store."""
-    incoming = changes.incoming_tanks(*read_tables(spark, data_dir, RESPONSES, PLAYERS, TANK_HISTORY), midnight(run_day))
-    return incoming.where("changed").drop("changed")
+    tables = read_tables(spark, data_dir, RESPONSES, PLAYERS, TANK_HISTORY)
+    return changes.incoming_tanks(*tables, midnight(run_day)).where("changed").drop("changed")
 
 
 def departed_members(spark: SparkSession, data_dir: str, run_day: date = RUN_DAY) -> DataFrame:

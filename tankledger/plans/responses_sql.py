@@ -5,7 +5,8 @@ from tankledger.plans.common_sql import AS_OF, PAIR, day, each, newest, utc_date
 LATEST = "fetched_at DESC, response_id DESC"
 
 RESPONSES = """(
-    SELECT *, CASE WHEN doc IS NULL THEN 'malformed' WHEN (doc->>'status') = 'ok' THEN 'ok' ELSE 'api_error' END AS status
+    SELECT *, CASE WHEN doc IS NULL THEN 'malformed' WHEN (doc->>'status') = 'ok' THEN 'ok' ELSE 'api_error' END
+        AS status
     FROM (
         SELECT * EXCLUDE (body),
             CASE WHEN json_valid(body) THEN CASE WHEN json_type(body) = 'OBJECT' THEN body::JSON END END AS doc
@@ -13,20 +14,23 @@ RESPONSES = """(
 
 ENTRIES = f"""(
     SELECT response_id, endpoint, fetched_at, {day("fetched_at")} AS collected_date,
-        TRY_CAST(entry.key AS BIGINT) AS entity_id, entry.value AS payload, coalesce(json_type(entry.value), 'NULL') AS kind
+        TRY_CAST(entry.key AS BIGINT) AS entity_id, entry.value AS payload,
+        coalesce(json_type(entry.value), 'NULL') AS kind
     FROM (
         SELECT *, unnest(map_entries(TRY_CAST(doc->'data' AS MAP(VARCHAR, JSON)))) AS entry
         FROM {RESPONSES} WHERE status = 'ok' AND json_type(doc, '$.data') = 'OBJECT')
     WHERE regexp_full_match(entry.key, '-?[0-9]+'))"""
 
 REQUESTS = f"""(
-    SELECT DISTINCT * FROM (SELECT response_id, endpoint, fetched_at, unnest(requested_ids) AS entity_id FROM {RESPONSES})
+    SELECT DISTINCT *
+    FROM (SELECT response_id, endpoint, fetched_at, unnest(requested_ids) AS entity_id FROM {RESPONSES})
     WHERE entity_id IS NOT NULL)"""
 
 _USABLE_ROSTER = "coalesce(json_type(payload, '$.members_ids'), 'ARRAY') = 'ARRAY'"
 
 CLAN_DOCUMENTS = f"""(
-    SELECT response_id, entity_id AS clan_id, fetched_at, collected_date, payload->>'name' AS name, payload->>'tag' AS tag,
+    SELECT response_id, entity_id AS clan_id, fetched_at, collected_date, payload->>'name' AS name,
+        payload->>'tag' AS tag,
         TRY_CAST(payload->>'members_count' AS INT) AS members_count, payload->>'leader_name' AS leader_name,
         TRY_CAST(payload->>'$.members_ids[*]' AS BIGINT[]) AS members_ids
     FROM {ENTRIES} WHERE endpoint = 'clans/info/' AND kind = 'OBJECT' AND {_USABLE_ROSTER})"""
@@ -97,9 +101,12 @@ def judged_players(as_of: int, players: str = "players") -> str:
 
 
 def judged_tanks(as_of: int, players: str = "players", history: str = "player_tanks_stats") -> str:
-    lists = newest(ENTRIES, "entity_id", f"endpoint = 'tanks/stats/' AND kind = 'ARRAY' AND collected_date = {as_of}", LATEST)
+    lists = newest(
+        ENTRIES, "entity_id", f"endpoint = 'tanks/stats/' AND kind = 'ARRAY' AND collected_date = {as_of}", LATEST
+    )
     elements = f"""(
-        SELECT t.* FROM ({DECODE_TANK_STATS}) t JOIN {lists} l ON l.response_id = t.response_id AND l.entity_id = t.player_id
+        SELECT t.* FROM ({DECODE_TANK_STATS}) t JOIN {lists} l
+            ON l.response_id = t.response_id AND l.entity_id = t.player_id
         WHERE player_id IN (SELECT player_id FROM {players} WHERE collected_date = {as_of})
             AND player_id NOT IN (SELECT player_id FROM {history} WHERE collected_date = {as_of}))"""
     return f"""(
@@ -130,7 +137,8 @@ def _stage(stage: str, endpoint: str, usable: str, judged: str, repeats: str) ->
             ({repeats})::BIGINT AS duplicates_removed
         FROM (
             SELECT min(class) AS best FROM (
-                SELECT entity_id, CASE WHEN {usable} THEN 1 WHEN kind = 'NULL' AND '{stage}' != 'tanks' THEN 2 ELSE 3 END AS class
+                SELECT entity_id, CASE WHEN {usable} THEN 1 WHEN kind = 'NULL' AND '{stage}' != 'tanks' THEN 2
+                    ELSE 3 END AS class
                 FROM {ENTRIES} WHERE {wanted}
                 UNION ALL SELECT entity_id, 3 FROM {REQUESTS} WHERE {wanted})
             GROUP BY entity_id)"""
@@ -142,8 +150,16 @@ _ALL_SAVED = f"(SELECT true AS saved FROM {refreshed_clans(AS_OF)})"
 INGEST_SUMMARY = " UNION ALL ".join(
     [
         _stage("clans", "clans/info/", f"kind = 'OBJECT' AND {_USABLE_ROSTER}", _ALL_SAVED, "0"),
-        _stage("players", "account/info/", "kind = 'OBJECT'", judged_players(AS_OF), _REPEATS.format("players", "player_id")),
-        _stage("tanks", "tanks/stats/", "kind = 'ARRAY'", judged_tanks(AS_OF), _REPEATS.format("player_tanks_stats", PAIR)),
+        _stage(
+            "players",
+            "account/info/",
+            "kind = 'OBJECT'",
+            judged_players(AS_OF),
+            _REPEATS.format("players", "player_id"),
+        ),
+        _stage(
+            "tanks", "tanks/stats/", "kind = 'ARRAY'", judged_tanks(AS_OF), _REPEATS.format("player_tanks_stats", PAIR)
+        ),
     ]
 )
 

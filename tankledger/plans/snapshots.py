@@ -33,12 +33,16 @@ def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_in_period(spark: SparkSession, data_dir: str, run_day: date = RUN_DAY, days: int = REPORT_DAYS) -> DataFrame:
     """The tank snapshot that each pair's period result ends with."""
-    return periods.latest_in_period(read_table(spark, data_dir, TANK_HISTORY), PAIR, Period(midnight(run_day), days))
+    history = read_table(spark, data_dir, TANK_HISTORY)
+    return periods.latest_in_period(history, PAIR, Period(midnight(run_day), days))
 
 
-def latest_before_period(spark: SparkSession, data_dir: str, run_day: date = RUN_DAY, days: int = REPORT_DAYS) -> DataFrame:
+def latest_before_period(
+    spark: SparkSession, data_dir: str, run_day: date = RUN_DAY, days: int = REPORT_DAYS
+) -> DataFrame:
     """The tank snapshot that each pair's period result is counted from."""
-    return periods.latest_before_period(read_table(spark, data_dir, TANK_HISTORY), PAIR, Period(midnight(run_day), days))
+    history = read_table(spark, data_dir, TANK_HISTORY)
+    return periods.latest_before_period(history, PAIR, Period(midnight(run_day), days))
 
 
 def latest_partition(spark: SparkSession, data_dir: str) -> DataFrame:

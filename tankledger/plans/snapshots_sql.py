@@ -1,6 +1,15 @@
 """What the queries of `snapshots` return, in DuckDB SQL."""
 
-from tankledger.plans.common_sql import NEWEST_PAIRS, NEWEST_PLAYERS, PAIR, SEVEN_RATES, baselines, each, end_rows, unlisted
+from tankledger.plans.common_sql import (
+    NEWEST_PAIRS,
+    NEWEST_PLAYERS,
+    PAIR,
+    SEVEN_RATES,
+    baselines,
+    each,
+    end_rows,
+    unlisted,
+)
 from tankledger.schemas import REPORT_COUNTERS
 
 CURRENT_PLAYERS = f"""

@@ -15,9 +15,11 @@ _ALL_BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 STREAM_TANK_INGEST = f"""
     WITH judged AS (
         SELECT *, greatest(stored, max(last_battle_time) OVER earlier) AS known
-        FROM ({DECODE_TANK_STATS}) LEFT JOIN (SELECT {PAIR}, last_battle_time AS stored FROM {NEWEST_PAIRS}) USING ({PAIR})
+        FROM ({DECODE_TANK_STATS})
+        LEFT JOIN (SELECT {PAIR}, last_battle_time AS stored FROM {NEWEST_PAIRS}) USING ({PAIR})
         WINDOW earlier AS (PARTITION BY {PAIR} ORDER BY fetched_at, response_id, position {_ALL_BEFORE})),
-    saved AS {newest("judged", f"{PAIR}, collected_date", "known IS NULL OR last_battle_time > known", f"{LATEST}, position DESC")}
+    changed AS (SELECT * FROM judged WHERE known IS NULL OR last_battle_time > known),
+    saved AS {newest("changed", f"{PAIR}, collected_date", order=f"{LATEST}, position DESC")}
     SELECT * FROM player_tanks_stats ANTI JOIN saved USING ({PAIR}, collected_date)
     UNION ALL BY NAME SELECT * EXCLUDE (response_id, position, fetched_at, stored, known) FROM saved"""
 
@@ -43,7 +45,8 @@ STREAM_ROSTER_CHANGES = f"""
         FROM {CLAN_DOCUMENTS}
         LEFT JOIN (SELECT clan_id, list(player_id) AS stored FROM clan_members GROUP BY ALL) USING (clan_id)
         WINDOW clan AS (PARTITION BY clan_id ORDER BY fetched_at, response_id))
-    SELECT response_id, clan_id, player_id, fetched_at, if(list_contains(roster, player_id), 'joined', 'left') AS movement
+    SELECT response_id, clan_id, player_id, fetched_at,
+        if(list_contains(roster, player_id), 'joined', 'left') AS movement
     FROM (SELECT *, unnest(roster || previous) AS player_id FROM rosters)
     WHERE list_contains(roster, player_id) != list_contains(previous, player_id)"""
 

@@ -30,7 +30,5 @@ def local_session(cores: int, memory: str = "8g") -> SparkSession:
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": memory,
         "spark.sql.shuffle.partitions": str(cores),
-        # On a local disk, listing a table's days directly beats starting a job for it.
-        "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
     }
     return SparkSession.builder.appName("tankledger").config(map=_SETTINGS | settings).getOrCreate()

@@ -1,18 +1,19 @@
 """Decode landed API responses into typed rows.
 
 A body is `{"status": "ok", "data": {"<id>": payload}}` or an error. Each member of `data` named by a whole number
-is an *entry*. Bodies are parsed as variants, which tell an absent field from a null one and confine a value of the
-wrong shape to itself, so one bad element never costs its neighbours.
+is an *entry*. A value that cannot be read as its declared type becomes null, and never costs its neighbours.
 
 The decoders are narrow maps, so a redelivered response is decoded again. That is harmless where the latest row
 per id is taken next; elsewhere, apply `once_each` first.
 """
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tankledger.functions.days import DAY, day_of
-from tankledger.schemas import COUNTERS, MODES, PLAYERS
+from tankledger.schemas import COUNTERS, MODES
 
 CLAN_INFO = "clans/info/"
 ACCOUNT_INFO = "account/info/"
@@ -37,6 +38,28 @@ def from_endpoints(responses: DataFrame, *endpoints: str) -> DataFrame:
     return responses.where(F.col("endpoint").isin(*endpoints))
 
 
+def _read_bodies(responses: DataFrame, shape: str) -> DataFrame:
+    """Add `envelope`: the body read as the struct `shape`, or null if it is not a JSON object.
+
+    Nearly all bodies fit the shape and go through the typed parser, which is about twice as fast. It gives up on a
+    whole body over one misfit, so those are read again as variants. Their numbers go by way of text, because a variant
+    would turn `true` and 1.5 into 1. Both parsers ignore text after the first value; a marker after the body shows it.
+    """
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "misfit"}
+    marked = F.expr("""concat('{"body":', body, ',"marker":true}')""")
+    as_text = re.sub(r"\b(bigint|int|double)\b", "string", shape)
+    tolerant = f"try_cast(try_variant_get(variant, '$.body', '{as_text}') AS {shape})"
+    envelope = f"""CASE
+        WHEN typed.misfit IS NULL AND typed.marker THEN typed.body
+        WHEN try_variant_get(variant, '$.marker', 'boolean') THEN {tolerant} END"""
+    return (
+        responses.withColumn("typed", F.from_json(marked, f"body {shape}, marker boolean, misfit string", strict))
+        .withColumn("variant", F.expr("try_parse_json(typed.misfit)"))
+        # Filters cannot be pushed below a generator. Below a projection, each would parse the body once more.
+        .withColumn("envelope", F.expr(f"explode(array({envelope}))"))
+    )
+
+
 def envelopes(responses: DataFrame, payload_type: str | None = None) -> DataFrame:
     """Replace `body` by its `status` (ok, api_error or malformed), its `error` and, given their type, its payloads."""
     fields = "status: string, error: struct<code: string, field: string, message: string>"
@@ -47,12 +70,7 @@ def envelopes(responses: DataFrame, payload_type: str | None = None) -> DataFram
     if payload_type:
         fields += f", data: map<string, {payload_type}>"
         columns.append("if(envelope.status = 'ok', envelope.data, NULL) AS data")
-    # The parser ignores whatever follows the first value. Putting a marker after the body exposes such text.
-    parsed = responses.withColumn("json", F.expr("""try_parse_json(concat('[', body, ',"end"]'))"""))
-    envelope = f"if(variant_get(json, '$[1]', 'string') = 'end', try_variant_get(json, '$[0]', 'struct<{fields}>'), NULL)"
-    # Filters cannot be pushed below a generator. Below a projection, each would parse the body once more.
-    parsed = parsed.withColumn("envelope", F.expr(f"explode(array({envelope}))"))
-    return parsed.selectExpr("response_id", "endpoint", "requested_ids", "fetched_at", *columns)
+    return _read_bodies(responses, f"struct<{fields}>").selectExpr(*FETCH_ORDER, "endpoint", "requested_ids", *columns)
 
 
 def _entry_id() -> Column:
@@ -69,15 +87,11 @@ def _entries(responses: DataFrame, endpoint: str, payload_type: str) -> DataFram
     )
 
 
-def _texts(*names: str) -> str:
-    """Declare scalar fields as text. Casting that to a number refuses `true` and 1.5, which a variant would coerce."""
-    return ", ".join(f"{name}: string" for name in names)
-
-
 def decode_clans(responses: DataFrame) -> DataFrame:
     """One row per clan document. An absent roster is empty; one that is not a list rejects the document."""
-    shape = f"struct<{_texts('name', 'tag', 'members_count', 'leader_name')}, members_ids: variant>"
-    roster = "transform(try_cast(payload.members_ids AS array<string>), id -> try_cast(id AS bigint))"
+    # Only a variant tells an absent roster from a null one.
+    shape = "struct<name: string, tag: string, members_count: int, leader_name: string, members_ids: variant>"
+    roster = "try_cast(try_cast(payload.members_ids AS array<string>) AS array<bigint>)"
     return (
         _entries(responses, CLAN_INFO, shape)
         .where("payload IS NOT NULL")
@@ -88,7 +102,7 @@ def decode_clans(responses: DataFrame) -> DataFrame:
             "collected_date",
             "payload.name",
             "payload.tag",
-            "try_cast(payload.members_count AS int) AS members_count",
+            "payload.members_count",
             "payload.leader_name",
             f"if(payload.members_ids IS NULL, array(), {roster}) AS members_ids",
         )
@@ -98,12 +112,12 @@ def decode_clans(responses: DataFrame) -> DataFrame:
 
 def decode_players(responses: DataFrame) -> DataFrame:
     """One row per account document, with the statistics of both modes. Whatever is absent is null, never 0."""
-    fields = {"all": COUNTERS, "rating": [*COUNTERS, "capture_points", "mm_rating"]}
-    modes = ", ".join(f"{mode}: struct<{_texts(*fields[mode])}>" for mode in MODES)
-    paths = {"last_battle_time": "last_battle_time"}
-    paths |= {f"stat_{mode}_{name}": f"statistics.{mode}.{name}" for mode in MODES for name in fields[mode]}
+    counters = dict.fromkeys(COUNTERS, "bigint")
+    fields = {"all": counters, "rating": counters | {"capture_points": "bigint", "mm_rating": "double"}}
+    modes = [f"{mode}: struct<{', '.join(map(': '.join, fields[mode].items()))}>" for mode in MODES]
+    shape = f"struct<nickname: string, last_battle_time: bigint, statistics: struct<{', '.join(modes)}>>"
     return (
-        _entries(responses, ACCOUNT_INFO, f"struct<{_texts('nickname', 'last_battle_time')}, statistics: struct<{modes}>>")
+        _entries(responses, ACCOUNT_INFO, shape)
         .where("payload IS NOT NULL")
         .selectExpr(
             "response_id",
@@ -111,19 +125,20 @@ def decode_players(responses: DataFrame) -> DataFrame:
             "fetched_at",
             "collected_date",
             "payload.nickname",
-            *[f"try_cast(payload.{path} AS {PLAYERS.types[name].simpleString()}) {name}" for name, path in paths.items()],
+            "payload.last_battle_time",
+            *[f"payload.statistics.{mode}.{name} AS stat_{mode}_{name}" for mode in MODES for name in fields[mode]],
         )
     )
 
 
 def decode_player_clans(responses: DataFrame) -> DataFrame:
     """One row per answered clan lookup. A null payload is an answer too: the player has no clan."""
-    shape = f"struct<{_texts('clan_id')}, clan: struct<{_texts('name', 'tag')}>>"
+    shape = "struct<clan_id: bigint, clan: struct<name: string, tag: string>>"
     return _entries(responses, CLAN_LOOKUP, shape).selectExpr(
         "response_id",
         "entity_id AS player_id",
         "fetched_at",
-        "try_cast(payload.clan_id AS bigint) AS clan_id",
+        "payload.clan_id",
         "payload.clan.name AS clan_name",
         "payload.clan.tag AS clan_tag",
     )
@@ -131,7 +146,7 @@ def decode_player_clans(responses: DataFrame) -> DataFrame:
 
 def decode_tank_lists(responses: DataFrame) -> DataFrame:
     """One row per player answered with a list of tanks, still packed in `tanks` for `played_tanks`."""
-    shape = f"array<struct<{_texts('tank_id', 'last_battle_time', 'mark_of_mastery')}, all: map<string, string>>>"
+    shape = "array<struct<tank_id: bigint, last_battle_time: bigint, mark_of_mastery: int, all: map<string, bigint>>>"
     return (
         _entries(responses, TANK_STATS, shape)
         .where("payload IS NOT NULL")
@@ -144,7 +159,7 @@ def played_tanks(tank_lists: DataFrame) -> DataFrame:
 
     An absent counter is 0 while a null one stays null, so null battles count as played. A battle time of 0 is null.
     """
-    counters = [f"if(map_contains_key(tank.all, '{c}'), try_cast(tank.all.{c} AS bigint), 0) AS {c}" for c in COUNTERS]
+    counters = [f"coalesce(tank.all.{c}, if(map_contains_key(tank.all, '{c}'), NULL, 0)) AS {c}" for c in COUNTERS]
     return (
         tank_lists.selectExpr("*", "posexplode(tanks) AS (position, tank)")
         .selectExpr(
@@ -152,10 +167,10 @@ def played_tanks(tank_lists: DataFrame) -> DataFrame:
             "player_id",
             "position",
             "fetched_at",
-            "try_cast(tank.tank_id AS bigint) AS tank_id",
+            "tank.tank_id",
             "collected_date",
-            "nullif(try_cast(tank.last_battle_time AS bigint), 0) AS last_battle_time",
-            "try_cast(tank.mark_of_mastery AS int) AS mark_of_mastery",
+            "nullif(tank.last_battle_time, 0) AS last_battle_time",
+            "tank.mark_of_mastery",
             *counters,
         )
         .where("tank_id IS NOT NULL AND battles IS DISTINCT FROM 0")
@@ -218,7 +233,9 @@ def rejected_entries(responses: DataFrame) -> DataFrame:
     return (
         entry_verdicts(responses)
         .where("verdict NOT IN ('usable', 'empty')")
-        .selectExpr("response_id", "entity_id", "endpoint", "fetched_at", "verdict AS reason", "to_json(payload) payload")
+        .selectExpr(
+            "response_id", "entity_id", "endpoint", "fetched_at", "verdict AS reason", "to_json(payload) AS payload"
+        )
         .distinct()
     )
 

@@ -3,7 +3,8 @@
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -27,3 +28,10 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and cut their lineage, for results that are read repeatedly or built up in a loop."""
     _shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def checkpoint_with(rows: DataFrame, *aggregates: str) -> tuple:
+    """Checkpoint `rows`, and return them followed by SQL aggregates over them, which are taken in the same pass."""
+    observation = Observation()
+    rows = checkpoint(rows.observe(observation, *[F.expr(f"{sql} AS value_{n}") for n, sql in enumerate(aggregates)]))
+    return rows, *(observation.get[f"value_{n}"] for n in range(len(aggregates)))

@@ -4,18 +4,40 @@ A table lies at `<folder>/<name>.parquet`: one file, a folder of files, or a par
 writes it. So every query runs on a warehouse as well as on plain exports.
 """
 
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tankledger.schemas import Table
+from tankledger.sources.files import Files
 
 
 def table_path(folder: str, table: Table) -> str:
     return f"{str(folder).rstrip('/')}/{table.name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    return spark.read.schema(table.schema).parquet(table_path(folder, table)).selectExpr(*table.columns)
+@contextmanager
+def _quick_listing(spark: SparkSession) -> Iterator[None]:
+    """Spark lists many folders in a job of its own, which only pays off when there are other machines to do it."""
+    setting = "spark.sql.sources.parallelPartitionDiscovery.threshold"
+    if not spark.sparkContext.master.startswith("local") or spark.conf.get(setting, None):
+        yield
+        return
+    spark.conf.set(setting, "10000")
+    try:
+        yield
+    finally:
+        spark.conf.unset(setting)
+
+
+def read_table(spark: SparkSession, folder: str, table: Table, parts: Sequence[str] = ()) -> DataFrame:
+    """The whole table, or only the given partition folders of it."""
+    path, reader = table_path(folder, table), spark.read.schema(table.schema)
+    with _quick_listing(spark):
+        rows = reader.option("basePath", path).parquet(*parts) if parts else reader.parquet(path)
+    return rows.selectExpr(*table.columns)
 
 
 def read_tables(spark: SparkSession, folder: str, *tables: Table) -> list[DataFrame]:
@@ -35,8 +57,11 @@ def stream_table(spark: SparkSession, folder: str, table: Table, files_per_batch
     reader = reader.option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # A plain path has to be a folder, whereas a pattern may also match a single file.
-    return reader.parquet(f"{str(folder).rstrip('/')}/{{{table.name}.parquet}}").selectExpr(*table.columns)
+    path = table_path(folder, table)
+    if Files(spark).is_file(path):
+        # A stream's path has to be a folder or a pattern, so name the single file by a pattern.
+        path = f"{path[:-1]}[{path[-1]}]"
+    return reader.parquet(path).selectExpr(*table.columns)
 
 
 def literal_row(spark: SparkSession, table: Table, **values: object) -> DataFrame:

@@ -44,10 +44,7 @@ class Warehouse:
         if partitions is None:
             return read_table(self.spark, self.root, table)
         folders = self._folders(table, partitions)
-        if not folders:
-            return empty_table(self.spark, table)
-        reader = self.spark.read.schema(table.schema).option("basePath", table_path(self.root, table))
-        return reader.parquet(*folders).selectExpr(*table.columns)
+        return read_table(self.spark, self.root, table, folders) if folders else empty_table(self.spark, table)
 
     def scan_snapshots(self, table: Table, day: int | None = None, players: DataFrame | None = None) -> DataFrame:
         """A history's rows, optionally only those of one day and of a set of players of any size."""
@@ -66,11 +63,11 @@ class Warehouse:
                 raise ValueError(f"{path} is not laid out like a warehouse table; write to another folder.")
         elif self._holds(self.source, table):
             draft = f"{self.root}/_draft-{uuid.uuid4().hex}"
-            _writer(table, self.read(table)).parquet(draft)
+            _writer(table, _balanced(table, self.read(table))).parquet(draft)
             self._files.rename(draft, path)
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows in new files."""
+        """Add rows in new files, one per partition of `rows`."""
         self.load(table)
         _writer(table, rows).mode("append").parquet(table_path(self.root, table))
 
@@ -96,7 +93,7 @@ class Warehouse:
             folder: next(self._files.glob(f"{folder}/*.parquet"), None)
             for folder in self._folders(table, partitions)
         }
-        writer = _writer(table, rows).mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer = _writer(table, _balanced(table, rows)).mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.parquet(table_path(self.root, table))
         # Dynamic overwrite passes over a partition that gets no rows, which shows in its old files being left.
         for folder, old_file in old_files.items():
@@ -114,11 +111,14 @@ class Warehouse:
         return [folder for value in partitions if self._files.exists(folder := f"{prefix}{value}")]
 
 
+def _balanced(table: Table, rows: DataFrame) -> DataFrame:
+    """Even out file sizes: a heavy day is split over many tasks, and light ones share a task."""
+    return rows.hint("rebalance", table.partition) if table.partition else rows.hint("rebalance")
+
+
 def _writer(table: Table, rows: DataFrame) -> DataFrameWriter:
-    """Rebalancing splits a heavy day over many tasks and merges light ones. Key order lets readers skip pages."""
-    rows = rows.to(table.schema)
+    """Write the table's own columns in key order, which lets readers skip pages."""
+    rows, partition = rows.to(table.schema), table.partition or _PART
     if table.partition is None:
-        rows = rows.hint("rebalance").sortWithinPartitions(table.key or table.columns[0])
-        return rows.withColumn(_PART, F.lit(_ALL)).write.partitionBy(_PART)
-    rows = rows.hint("rebalance", table.partition).sortWithinPartitions(table.partition, *table.key)
-    return rows.write.partitionBy(table.partition)
+        rows = rows.withColumn(_PART, F.lit(_ALL))
+    return rows.sortWithinPartitions(partition, *table.key).write.partitionBy(partition)

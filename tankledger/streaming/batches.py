@@ -32,10 +32,6 @@ class Journal:
         self.store.replace(table, rows.withColumn("batch_id", F.lit(self.batch_id)), [self.batch_id])
         return self.store.read(table, [self.batch_id]).drop("batch_id")
 
-    def previous(self, table: Table) -> DataFrame:
-        """What the batch before this one wrote."""
-        return self.store.read(table, [self.batch_id - 1]).drop("batch_id")
-
     def earlier(self, table: Table) -> DataFrame:
         """What all batches before this one wrote."""
         return self.store.read(table).where(f"batch_id < {self.batch_id}").drop("batch_id")

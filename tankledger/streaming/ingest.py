@@ -5,16 +5,25 @@ a row saved for a later day was no change after all. So saved answers are journa
 the keys it touches, starting from the history in the source folder, which has to stay as it was.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tankledger.functions.days import DAY, among_days, day_of
 from tankledger.jobs.errors import log_problems
-from tankledger.operators.changes import ACCOUNT_CHANGED, CLAN_COLUMNS, TANK_CHANGED, pair_known_times, player_high_water
-from tankledger.operators.joins import upsert
-from tankledger.operators.snapshots import distinct_days, latest_fetched
+from tankledger.operators.changes import (
+    ACCOUNT_CHANGED,
+    CLAN_COLUMNS,
+    TANK_CHANGED,
+    pair_known_times,
+    player_high_water,
+)
+from tankledger.operators.joins import broadcast_if_small, lookup_side, upsert
+from tankledger.operators.snapshots import latest_fetched
+from tankledger.parallel import together
 from tankledger.schemas import INT, PAIR, PLAYER, PLAYERS, TANK_HISTORY, Table, longs
 from tankledger.sources.responses import (
     ACCOUNT_INFO,
@@ -25,7 +34,7 @@ from tankledger.sources.responses import (
     decode_players,
     decode_tank_stats,
 )
-from tankledger.sources.scratch import checkpoint
+from tankledger.sources.scratch import checkpoint, checkpoint_with
 from tankledger.sources.tables import read_table
 from tankledger.sources.warehouse import Warehouse
 from tankledger.streaming.batches import Journal, journal_table, run_until_caught_up
@@ -45,6 +54,14 @@ class _History:
     saved: Table
 
 
+class _Revision(NamedTuple):
+    """What a batch does to a history: on these `days`, the `slots` (key and day) now have just these saved `rows`."""
+
+    days: list[int]
+    slots: DataFrame
+    rows: DataFrame
+
+
 _ORIGIN = longs([*FETCH_ORDER, "opening_time"])
 _ACCOUNT = {name: kind for name, kind in PLAYERS.types.items() if name not in CLAN_COLUMNS}
 _CLAN = {name: PLAYERS.types[name] for name in CLAN_COLUMNS}
@@ -56,21 +73,20 @@ _TANKS = _History(
     TANK_CHANGED,
     journal_table("saved_tanks", {**TANK_HISTORY.types, **_ORIGIN, "position": INT}, PAIR),
 )
-_PLAYERS = _History(PLAYERS, PLAYER, FETCH_ORDER, ACCOUNT_CHANGED, journal_table("saved_accounts", _ACCOUNT | _ORIGIN, PLAYER))
+_PLAYERS = _History(
+    PLAYERS, PLAYER, FETCH_ORDER, ACCOUNT_CHANGED, journal_table("saved_accounts", _ACCOUNT | _ORIGIN, PLAYER)
+)
 _LOOKUPS = journal_table("clan_lookups", longs(["player_id", *FETCH_ORDER]) | _CLAN, ["fetched_at"])
 
 
 def ingest_tanks(responses: DataFrame, warehouse: Warehouse) -> None:
     """Apply a stream of responses to the tank history, for all players, and log what fails."""
-    opening = _opening_history(warehouse, TANK_HISTORY)
 
-    def handle(batch: DataFrame, journal: Journal) -> None:
+    def revise(batch: DataFrame, opening: DataFrame, journal: Journal) -> _Revision:
         saved = _journal_changes(_TANKS, decode_tank_stats(batch), pair_known_times(opening), journal)
-        replayed = _replay_from(_TANKS, saved, journal)
-        _rewrite(_TANKS, warehouse, opening, replayed, _last_saved(_TANKS, replayed))
-        log_problems(warehouse, batch, TANK_STATS)
+        return _revision(_TANKS, saved, journal)
 
-    run_until_caught_up(responses, warehouse, "tank_ingest", handle)
+    _ingest(responses, warehouse, TANK_HISTORY, revise, [TANK_STATS])
 
 
 def ingest_players(responses: DataFrame, warehouse: Warehouse) -> None:
@@ -78,25 +94,44 @@ def ingest_players(responses: DataFrame, warehouse: Warehouse) -> None:
 
     Lookups are journalled too, so that a document and its lookup find each other whichever lands first.
     """
-    opening = _opening_history(warehouse, PLAYERS)
 
-    def handle(batch: DataFrame, journal: Journal) -> None:
-        saved = _journal_changes(_PLAYERS, decode_players(batch), player_high_water(opening), journal)
-        lookups = journal.write(_LOOKUPS, decode_player_clans(batch))
+    def revise(batch: DataFrame, opening: DataFrame, journal: Journal) -> _Revision:
+        saved, lookups = together(
+            warehouse.spark,
+            lambda: _journal_changes(_PLAYERS, decode_players(batch), player_high_water(opening), journal),
+            lambda: journal.write(_LOOKUPS, decode_player_clans(batch)),
+        )
         reach = lookups.select("player_id", day_of(f"fetched_at - {LOOKUP_WINDOW}").alias("collected_date"))
-        replayed = _replay_from(_PLAYERS, saved.select(reach.columns).union(reach), journal)
-        rows = _with_nearby_clan(_last_saved(_PLAYERS, replayed), journal.so_far(_LOOKUPS), distinct_days(replayed))
-        _rewrite(_PLAYERS, warehouse, opening, replayed, rows)
-        log_problems(warehouse, batch, ACCOUNT_INFO, CLAN_LOOKUP)
+        revision = _revision(_PLAYERS, saved.select(reach.columns).union(reach), journal)
+        return revision._replace(rows=_with_nearby_clan(revision.rows, journal.so_far(_LOOKUPS), revision.days))
 
-    run_until_caught_up(responses, warehouse, "player_ingest", handle)
+    _ingest(responses, warehouse, PLAYERS, revise, [ACCOUNT_INFO, CLAN_LOOKUP])
 
 
-def _opening_history(warehouse: Warehouse, table: Table) -> DataFrame:
+def _ingest(
+    responses: DataFrame,
+    warehouse: Warehouse,
+    table: Table,
+    revise: Callable[[DataFrame, DataFrame, Journal], _Revision],
+    endpoints: list[str],
+) -> None:
     if warehouse.source in (None, warehouse.root):
         raise ValueError("Streaming ingest needs its opening history in a folder other than the one it writes to.")
-    warehouse.load(table)
-    return read_table(warehouse.spark, warehouse.source, table)
+    opening = read_table(warehouse.spark, warehouse.source, table)
+
+    def handle(batch: DataFrame, journal: Journal) -> None:
+        (days, slots, rows), *_ = together(
+            warehouse.spark,
+            lambda: revise(batch, opening, journal),
+            lambda: log_problems(warehouse, batch, *endpoints),
+            lambda: warehouse.load(table),
+        )
+        if days:
+            # A slot whose answers have all been withdrawn gets its opening row back, if it had one.
+            displaced = opening.where(among_days("collected_date", days)).join(slots, table.key, "left_semi")
+            warehouse.splice(table, slots, upsert(displaced, rows, table.key), days)
+
+    run_until_caught_up(responses, warehouse, f"ingest_{table.name}", handle)
 
 
 def _contenders(history: _History, answers: DataFrame) -> DataFrame:
@@ -113,7 +148,8 @@ def _contenders(history: _History, answers: DataFrame) -> DataFrame:
 
 def _replay(history: _History, answers: DataFrame, *tie_break: str) -> DataFrame:
     """Add `saved`: whether the change rule keeps the answer, given the opening time and all answers before it."""
-    before = Window.partitionBy(history.ids).orderBy(*history.order, *tie_break).rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy(history.ids).orderBy(*history.order, *tie_break)
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
     known_time = F.greatest("opening_time", F.max("last_battle_time").over(before))
     return answers.withColumn("known_time", known_time).withColumn("saved", F.expr(history.changed))
 
@@ -128,18 +164,17 @@ def _journal_changes(history: _History, answers: DataFrame, opening_times: DataF
         .withColumn("is_new", F.lit(True))
     )
     rivals = journal.earlier(history.saved).join(arrived, history.ids, "left_semi").withColumn("is_new", F.lit(False))
-    return journal.write(history.saved, _replay(history, arrived.unionByName(rivals), "is_new").where("is_new AND saved"))
+    judged = _replay(history, arrived.unionByName(rivals), "is_new")
+    return journal.write(history.saved, judged.where("is_new AND saved"))
 
 
-def _replay_from(history: _History, touched: DataFrame, journal: Journal) -> DataFrame:
-    """The journalled answers of the touched keys, from each key's first touched day on, judged anew."""
+def _revision(history: _History, touched: DataFrame, journal: Journal) -> _Revision:
+    """Judge anew the journalled answers of the touched keys, from each key's first touched day on."""
     since = touched.groupBy(history.ids).agg(F.min("collected_date").alias("since"))
-    replayed = _replay(history, journal.so_far(history.saved).join(since, history.ids))
-    return checkpoint(replayed.where("collected_date >= since"))
-
-
-def _last_saved(history: _History, replayed: DataFrame) -> DataFrame:
-    return latest_fetched(replayed.where("saved"), history.table.key, history.order)
+    replayed = _replay(history, journal.so_far(history.saved).join(since, history.ids)).where("collected_date >= since")
+    replayed, days, count = checkpoint_with(replayed, "collect_set(collected_date)", "count(*)")
+    slots = broadcast_if_small(replayed.select(history.table.key), count)
+    return _Revision(days, slots, latest_fetched(replayed.where("saved"), history.table.key, history.order))
 
 
 def _with_nearby_clan(documents: DataFrame, lookups: DataFrame, days: list[int]) -> DataFrame:
@@ -148,16 +183,7 @@ def _with_nearby_clan(documents: DataFrame, lookups: DataFrame, days: list[int])
     nearby = (
         lookups.where(f"fetched_at >= {min(days, default=0) - LOOKUP_WINDOW}")
         .withColumn("collected_date", F.explode(reach))
-        .join(documents.selectExpr(*PLAYERS.key, "fetched_at AS document_at"), PLAYERS.key)
+        .join(lookup_side(documents.selectExpr(*PLAYERS.key, "fetched_at AS document_at")), PLAYERS.key)
         .where(f"abs(fetched_at - document_at) <= {LOOKUP_WINDOW}")
     )
     return documents.join(latest_fetched(nearby, PLAYERS.key).select(*PLAYERS.key, *CLAN_COLUMNS), PLAYERS.key, "left")
-
-
-def _rewrite(history: _History, warehouse: Warehouse, opening: DataFrame, replayed: DataFrame, rows: DataFrame) -> None:
-    """Give each replayed key and day its new row, or else its opening row, or else none."""
-    key, days = history.table.key, distinct_days(replayed)
-    if days:
-        slots = replayed.select(key)
-        displaced = opening.where(among_days("collected_date", days)).join(slots, key, "left_semi")
-        warehouse.splice(history.table, slots, upsert(displaced, rows, key), days)

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tankledger.functions.days import day_of, floor_to
-from tankledger.operators.joins import union_all
-from tankledger.operators.snapshots import distinct_days, latest_fetched
+from tankledger.operators.joins import lookup_side, union_all
+from tankledger.operators.snapshots import latest_fetched
 from tankledger.schemas import CLAN_MEMBERS, CLANS, LONG, STRING, Table, longs
 from tankledger.sources.responses import FETCH_ORDER, decode_clans
-from tankledger.sources.scratch import checkpoint
+from tankledger.sources.scratch import checkpoint_with
 from tankledger.sources.warehouse import Warehouse
 from tankledger.streaming.batches import Journal, journal_table, run_until_caught_up
 
@@ -18,7 +18,9 @@ ROSTER_CHANGES = Table(
     key=["response_id", "clan_id", "player_id"],
     partition="fetch_day",
 )
-_ROSTERS = journal_table("rosters", {**longs(["clan_id", *FETCH_ORDER]), "roster": CLANS.types["members_ids"]}, ["clan_id"])
+_ROSTERS = journal_table(
+    "rosters", {**longs(["clan_id", *FETCH_ORDER]), "roster": CLANS.types["members_ids"]}, ["clan_id"]
+)
 _OPENING_MEMBERS = journal_table("opening_members", CLAN_MEMBERS.types, ["clan_id"])
 # A clan's rosters are ordered in slices of this many seconds, so that a clan fetched very often is shared out.
 _SLICE = 600
@@ -36,8 +38,9 @@ def track_rosters(responses: DataFrame, warehouse: Warehouse) -> None:
             journal.write(_OPENING_MEMBERS, warehouse.read(CLAN_MEMBERS).where("clan_id IS NOT NULL"))
         arrived = decode_clans(batch).withColumn("roster", F.expr("array_distinct(array_compact(members_ids))"))
         since = journal.write(_ROSTERS, arrived).groupBy("clan_id").agg(F.min("fetched_at").alias("since"))
-        rosters = checkpoint(_with_previous(journal.so_far(_ROSTERS).join(since, "clan_id")))
-        if days := distinct_days(rosters, "fetch_day"):
+        rosters = _with_previous(journal.so_far(_ROSTERS).join(lookup_side(since), "clan_id"))
+        rosters, days = checkpoint_with(rosters, "collect_set(fetch_day)")
+        if days:
             redone = rosters.select("fetch_day", "response_id", "clan_id")
             warehouse.splice(ROSTER_CHANGES, redone, _movements(rosters, journal.so_far(_OPENING_MEMBERS)), days)
 

@@ -1,70 +1,67 @@
-"""Each tank's lifetime totals, kept current from snapshots as they arrive."""
+"""Each tank's lifetime totals, kept current from snapshots as they arrive.
+
+A batch journals its pairs' newest rows, looks up what those pairs contributed before, and adds the difference to the
+running totals. Every so often a batch instead folds the journal into one row per pair and sums that, so lookups go
+through little more than the current pairs however long the history grows.
+"""
+
+from dataclasses import replace
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tankledger.functions.metrics import sums
-from tankledger.operators.snapshots import exclude_blacklist
-from tankledger.operators.totals import RUNNING_TOTALS, as_running_totals, from_running_totals
-from tankledger.schemas import BLACKLIST, COUNTERS, PLAYER, Table, longs
+from tankledger.operators.joins import broadcast_if_small
+from tankledger.operators.snapshots import exclude_blacklist, latest_snapshot, latest_where
+from tankledger.operators.totals import RUNNING_TOTALS, from_running_totals, signed_sums
+from tankledger.schemas import BLACKLIST, COUNTERS, PAIR, Table, longs
 from tankledger.sources.warehouse import Warehouse
 from tankledger.streaming.batches import Journal, journal_table, run_until_caught_up
 
+# Part of the journal's layout: it cannot change for a job that has started.
+FOLD_EVERY = 16
+
 LIVE_TANK_TOTALS = Table(
     "tanks_stats_live", longs(["tank_id", "last_collected_date", "players_count", *COUNTERS]), key=["tank_id"]
 )
-_VECTOR = ["tank_id", "last_collected_date", *RUNNING_TOTALS]
-_RUNNING = journal_table("running_totals", longs(_VECTOR), ["tank_id"])
+_STATE = ["collected_date", *COUNTERS]
+_PAIRS = journal_table("pairs", longs([*PAIR, *_STATE]), PAIR)
+_RUNNING = journal_table("running_totals", longs(["tank_id", "collected_date", *RUNNING_TOTALS]), ["tank_id"])
 
 
-def contribution_changes(snapshots: DataFrame) -> DataFrame:
-    """For each pair that gets a newer snapshot, the amounts by which its tank's running totals change.
+def track_tank_totals(snapshots: DataFrame, warehouse: Warehouse) -> None:
+    """Keep `LIVE_TANK_TOTALS` current from a stream of tank snapshots, leaving out blacklisted pairs."""
 
-    The state store holds each player's newest row per tank, so a batch costs its own size, not the history's.
-    Rows travel as integer vectors, because pandas would turn a nullable integer column into rounded floats.
-    """
-    width = len(_VECTOR)
+    def handle(batch: DataFrame, journal: Journal) -> None:
+        # Batches take turns in a fixed number of partitions, so that the journal does not grow on disk either.
+        last_fold = max(journal.batch_id - 1, 0) // FOLD_EVERY * FOLD_EVERY
+        *earlier, own = (number % (2 * FOLD_EVERY) for number in range(last_fold, journal.batch_id + 1))
+        journal, held = replace(journal, batch_id=own), journal.store.read(_PAIRS, earlier).drop("batch_id")
+        if own % FOLD_EVERY == 0:
+            pairs = journal.write(_PAIRS, latest_snapshot(held.unionByName(batch), PAIR))
+            running = _per_tank(pairs.withColumn("sign", F.lit(1)), signed_sums())
+        else:
+            changes = _per_tank(_replacements(held, journal.write(_PAIRS, latest_snapshot(batch, PAIR))), signed_sums())
+            before = journal.store.read(_RUNNING, earlier[-1:]).drop("batch_id")
+            running = _per_tank(before.unionByName(changes), sums(RUNNING_TOTALS))
+        columns = ["tank_id", "collected_date AS last_collected_date", *from_running_totals()]
+        warehouse.replace(LIVE_TANK_TOTALS, journal.write(_RUNNING, running).selectExpr(*columns))
 
-    def advance(_, chunks, state):
-        held = np.frombuffer(state.get[0] if state.exists else b"", "<i8").reshape(-1, width)
-        newest = held
-        for chunk in chunks:
-            rows = np.concatenate([newest.ravel(), *chunk["vector"].to_numpy()]).reshape(-1, width)
-            # Within a tank, the newest day comes first, and the row already held before a copy of it.
-            rows = rows[np.lexsort((-rows[:, 1], rows[:, 0]))]
-            newest = rows[np.unique(rows[:, 0], return_index=True)[1]]
-        state.update((newest.astype("<i8").tobytes(),))
-        places = np.searchsorted(newest[:, 0], held[:, 0])
-        newest[places, 2:] -= held[:, 2:]
-        changes = np.delete(newest, places[newest[places, 1] == held[:, 1]], axis=0)
-        if len(changes):
-            yield pd.DataFrame({"vector": list(changes)})
+    unlisted = exclude_blacklist(snapshots, warehouse.read(BLACKLIST)).select(*PAIR, *_STATE)
+    run_until_caught_up(unlisted, warehouse, "tank_totals", handle)
 
-    return (
-        snapshots.selectExpr("player_id", f"array(tank_id, collected_date, {', '.join(as_running_totals())}) AS vector")
-        .groupBy(PLAYER)
-        .applyInPandasWithState(advance, "vector array<bigint>", "newest binary", "update", GroupStateTimeout.NoTimeout)
-        .selectExpr(*[f"vector[{place}] AS {name}" for place, name in enumerate(_VECTOR)])
-    )
 
+def _per_tank(rows: DataFrame, totals: list) -> DataFrame:
+    return rows.groupBy("tank_id").agg(F.expr("max(collected_date) AS collected_date"), *totals)
 
-def track_tank_totals(snapshots: DataFrame, warehouse: Warehouse) -> None:
-    """Keep `LIVE_TANK_TOTALS` current from a stream of tank snapshots, leaving out blacklisted pairs.
-
-    Each batch adds its changes to the running totals that the batch before it journalled.
-    """
-
-    def handle(changes: DataFrame, journal: Journal) -> None:
-        running = (
-            changes.unionByName(journal.previous(_RUNNING))
-            .groupBy("tank_id")
-            .agg(F.expr("max(last_collected_date) AS last_collected_date"), *sums(RUNNING_TOTALS))
-        )
-        totals = journal.write(_RUNNING, running).selectExpr("tank_id", "last_collected_date", *from_running_totals())
-        warehouse.replace(LIVE_TANK_TOTALS, totals)
 
-    changes = contribution_changes(exclude_blacklist(snapshots, warehouse.read(BLACKLIST)))
-    run_until_caught_up(changes, warehouse, "tank_totals", handle, "update")
+def _replacements(held: DataFrame, arrived: DataFrame) -> DataFrame:
+    """For each arrived pair, its newest row with `sign` 1 and its newest so far with -1. A late row cancels out."""
+    touched = held.join(broadcast_if_small(arrived.select(PAIR), arrived.count()), PAIR, "left_semi")
+    rows = touched.withColumn("was_held", F.lit(True)).unionByName(arrived, allowMissingColumns=True)
+    return (
+        latest_where(rows, PAIR, _STATE, now=F.lit(True), so_far=F.col("was_held"))
+        .selectExpr("tank_id", "stack(2, 1, now, -1, so_far) AS (sign, state)")
+        .where("state IS NOT NULL")
+        .select("tank_id", "sign", "state.*")
+    )

@@ -79,7 +79,9 @@ class _Maker(random.Random):
             clan = self.document(name=self.choice(TEXTS), tag=self.choice(TEXTS))
             return self.document(clan_id=self.number(self.choice(CLAN_IDS)), clan=clan)
         if endpoint == ACCOUNT_INFO:
-            rating = self.document(**self.counters([*COUNTERS, "capture_points"]), mm_rating=self.choice([30, 41.7, 1e-7]))
+            rating = self.document(
+                **self.counters([*COUNTERS, "capture_points"]), mm_rating=self.choice([30, 41.7, 1e-7])
+            )
             statistics = self.document(all=self.document(**self.counters(COUNTERS)), rating=rating)
             return self.document(nickname=self.choice(TEXTS), last_battle_time=self.number(time), statistics=statistics)
         return [self.tank_element(time + self.choice([0, 0, DAY])) for _ in range(self.randint(0, 9))]
@@ -92,7 +94,8 @@ class _Maker(random.Random):
 
     def response(self, number):
         endpoint = self.choice([CLAN_INFO, ACCOUNT_INFO, CLAN_LOOKUP, TANK_STATS] * 6 + ["Account/info/"])
-        fetched_at = day(self.choice([-1, 0, 0, 0, 1, 1, 2])) + self.choice([0, 300, 600, 601, 1200, DAY - 300, DAY - 1])
+        second = self.choice([0, 300, 600, 601, 1200, DAY - 300, DAY - 1])
+        fetched_at = day(self.choice([-1, 0, 0, 0, 1, 1, 2])) + second
         ids = self.sample(CLAN_IDS if endpoint == CLAN_INFO else [*PLAYER_IDS, 7, 8], self.randint(1, 6))
         data = {key: self.payload(endpoint, fetched_at) for key in [*ids, "None", "1.5"] if self.random() < 0.9}
         body = json.dumps({"data": data, "status": "ok"}, ensure_ascii=self.random() < 0.5)
@@ -167,7 +170,8 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             for clan_id in [*CLAN_IDS[:30:3], 900, 901]
         ],
         "clan_members": [
-            {"player_id": player_id, "clan_id": make.maybe(make.choice(CLAN_IDS), 0.3)} for player_id in [*PLAYER_IDS[5:], 9]
+            {"player_id": player_id, "clan_id": make.maybe(make.choice(CLAN_IDS), 0.3)}
+            for player_id in [*PLAYER_IDS[5:], 9]
         ],
         "error_log": [
             {
