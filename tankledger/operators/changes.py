@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tankledger.operators.crawl import id_outcomes, pending_players
-from tankledger.operators.joins import union_all
+from tankledger.operators.joins import lookup_side, union_all
 from tankledger.operators.membership import refreshed_clans
 from tankledger.operators.snapshots import latest_fetched, latest_snapshot, repeated_snapshots
 from tankledger.schemas import PAIR, PLAYER, PLAYERS, TANK_HISTORY
@@ -68,10 +68,11 @@ def incoming_tanks(responses: DataFrame, players: DataFrame, history: DataFrame,
     Of a tank listed twice, the last mention counts.
     """
     today = f"collected_date = {as_of}"
-    pending = pending_players(players.where(today), history.where(today))
+    pending = lookup_side(pending_players(players.where(today), history.where(today)).select(PLAYER))
     tank_lists = latest_fetched(decode_tank_lists(fetched_on(responses, as_of)), PLAYER)
     tanks = latest_snapshot(played_tanks(tank_lists.join(pending, PLAYER, "left_semi")), PAIR, "position")
-    return flag_changed_tanks(tanks, history).selectExpr(*TANK_HISTORY.columns, "changed")
+    flagged = flag_changed_tanks(tanks, history.join(pending, PLAYER, "left_semi"))
+    return flagged.selectExpr(*TANK_HISTORY.columns, "changed")
 
 
 def ingest_summary(responses: DataFrame, players: DataFrame, history: DataFrame, as_of: int) -> DataFrame:

@@ -47,7 +47,7 @@ def hop_distances(links: DataFrame, seeds: DataFrame) -> DataFrame:
         crossed = links.join(broadcast_if_small(frontier, frontier_size), "node", "left_semi").select("via")
         # A level's neighbours lie in itself, the level before or the one after, so older levels need no check.
         reached = (
-            links.join(crossed, "via", "left_semi")
+            links.join(lookup_side(crossed), "via", "left_semi")
             .select("node")
             .distinct()
             .join(frontier.union(previous), "node", "left_anti")

@@ -6,15 +6,17 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from tankledger.functions.days import day_of, midnight
-from tankledger.jobs import errors, ingest, refresh
+from tankledger.jobs import errors, importing, ingest, refresh
 from tankledger.operators.changes import incoming_players
 from tankledger.operators.joins import union_all
 from tankledger.operators.membership import roster_as_json
+from tankledger.operators.quality import table_row_counts
 from tankledger.plans.defaults import LAST_RUN_DAY, REPORT_DAYS, RUN_DAY
 from tankledger.schemas import (
     CLAN_MEMBERS,
     CLANS,
     ERROR_LOG,
+    INPUT_TABLES,
     PLAYER_PERIOD_STATS,
     PLAYERS,
     RESPONSES,
@@ -38,6 +40,15 @@ CONTROL_TOTALS = {
 }
 
 
+def import_tables(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, file_format: str = "parquet", time_zone: str = "UTC"
+) -> DataFrame:
+    """Set up a warehouse from a dump of the input tables whose days start in `time_zone`. Returns its row counts."""
+    warehouse = Warehouse(spark, out_dir)
+    importing.import_dump(spark, data_dir, warehouse, file_format, time_zone)
+    return table_row_counts({table.name: warehouse.read(table) for table in INPUT_TABLES})
+
+
 def daily_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None, run_day: date = RUN_DAY) -> DataFrame:
     """Run, or resume, the whole cycle for one day. Returns each written table's row count and control total."""
     warehouse = Warehouse(spark, out_dir, data_dir)

@@ -11,6 +11,7 @@ from tankledger.plans.common_sql import (
     unlisted,
     utc_date,
 )
+from tankledger.plans.quality_sql import TABLE_ROW_COUNTS
 from tankledger.plans.responses_sql import RESPONSES, judged_players, judged_tanks, placements, refreshed_clans
 
 
@@ -74,6 +75,8 @@ _WRITTEN = {
     **{f"players_stats_{n}d": (player_deltas(n, players="players_1"), "sum(stat_all_battles)") for n in (30, 90)},
 }
 
+IMPORT_TABLES = TABLE_ROW_COUNTS
+
 DAILY_REFRESH = _cycles(1) + " UNION ALL ".join(
     f"SELECT '{name}' AS table_name, count(*) AS row_count, coalesce({total}, 0)::BIGINT AS control_total FROM {rows}"
     for name, (rows, total) in _WRITTEN.items()

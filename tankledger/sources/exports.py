@@ -3,7 +3,7 @@
 import logging
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from tankledger.sources.scratch import scratch_folder
 
@@ -29,14 +29,23 @@ def report_folder(spark: SparkSession, out_dir: str | None, name: str) -> str:
     return f"{str(out_dir or scratch_folder(spark)).rstrip('/')}/{name}_{stamp}"
 
 
-def export_dataset(rows: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:
-    """Write `rows` to a new path with their columns in order, and return them as read back."""
+def _options(file_format: str) -> dict:
     if file_format not in FORMATS:
         raise ValueError(f"Unknown format {file_format!r}; choose one of {', '.join(FORMATS)}.")
-    options = FORMATS[file_format]
-    rows.write.format(file_format).options(**options).save(path)
+    return FORMATS[file_format]
+
+
+def dataset_reader(spark: SparkSession, file_format: str) -> DataFrameReader:
+    """A reader for what `export_dataset` writes, which for CSV is also the usual dialect of database dumps."""
+    # An empty CSV field is null whatever this option says. Moving it away lets a quoted "" be empty text.
+    return spark.read.format(file_format).options(**_options(file_format), nullValue="\0")
+
+
+def export_dataset(rows: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:
+    """Write `rows` to a new path with their columns in order, and return them as read back."""
+    rows.write.format(file_format).options(**_options(file_format)).save(path)
     log.info("exported %s", path)
-    return rows.sparkSession.read.format(file_format).options(**options).schema(rows.schema).load(path)
+    return dataset_reader(rows.sparkSession, file_format).schema(rows.schema).load(path)
 
 
 def export_listing(rows: DataFrame, out_dir: str | None, name: str, file_format: str = "parquet") -> DataFrame:

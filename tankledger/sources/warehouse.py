@@ -55,16 +55,20 @@ class Warehouse:
         """Whether the table is stored, here or in the source."""
         return self._holds(self.root, table) or self._holds(self.source, table)
 
+    def create(self, table: Table, rows: DataFrame, partitioned: bool = True) -> None:
+        """Write a new table. It gets its name only once it is complete, so half a copy is never taken for it."""
+        draft = f"{self.root}/_draft-{uuid.uuid4().hex}"
+        (_writer(table, _balanced(table, rows)) if partitioned else rows.write).parquet(draft)
+        self._files.rename(draft, table_path(self.root, table))
+
     def load(self, table: Table) -> None:
-        """Copy the table in from the source, unless it is here already. It gets its name only once it is complete."""
+        """Copy the table in from the source, unless it is here already."""
         path = table_path(self.root, table)
         if self._holds(self.root, table):
             if self._files.is_file(path) or any(self._files.glob(f"{path}/*.parquet")):
                 raise ValueError(f"{path} is not laid out like a warehouse table; write to another folder.")
         elif self._holds(self.source, table):
-            draft = f"{self.root}/_draft-{uuid.uuid4().hex}"
-            _writer(table, _balanced(table, self.read(table))).parquet(draft)
-            self._files.rename(draft, path)
+            self.create(table, self.read(table))
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows in new files, one per partition of `rows`."""

@@ -34,7 +34,7 @@ from tankledger.sources.responses import (
     decode_players,
     decode_tank_stats,
 )
-from tankledger.sources.scratch import checkpoint, checkpoint_with
+from tankledger.sources.scratch import checkpoint_with
 from tankledger.sources.tables import read_table
 from tankledger.sources.warehouse import Warehouse
 from tankledger.streaming.batches import Journal, journal_table, run_until_caught_up
@@ -50,6 +50,7 @@ class _History:
     table: Table
     ids: list[str]
     order: list[str]
+    known_times: Callable[[DataFrame], DataFrame]
     changed: str
     saved: Table
 
@@ -67,14 +68,20 @@ _ACCOUNT = {name: kind for name, kind in PLAYERS.types.items() if name not in CL
 _CLAN = {name: PLAYERS.types[name] for name in CLAN_COLUMNS}
 
 _TANKS = _History(
-    TANK_HISTORY,
-    PAIR,
-    [*FETCH_ORDER, "position"],
-    TANK_CHANGED,
-    journal_table("saved_tanks", {**TANK_HISTORY.types, **_ORIGIN, "position": INT}, PAIR),
+    table=TANK_HISTORY,
+    ids=PAIR,
+    order=[*FETCH_ORDER, "position"],
+    known_times=pair_known_times,
+    changed=TANK_CHANGED,
+    saved=journal_table("saved_tanks", {**TANK_HISTORY.types, **_ORIGIN, "position": INT}, PAIR),
 )
 _PLAYERS = _History(
-    PLAYERS, PLAYER, FETCH_ORDER, ACCOUNT_CHANGED, journal_table("saved_accounts", _ACCOUNT | _ORIGIN, PLAYER)
+    table=PLAYERS,
+    ids=PLAYER,
+    order=FETCH_ORDER,
+    known_times=player_high_water,
+    changed=ACCOUNT_CHANGED,
+    saved=journal_table("saved_accounts", _ACCOUNT | _ORIGIN, PLAYER),
 )
 _LOOKUPS = journal_table("clan_lookups", longs(["player_id", *FETCH_ORDER]) | _CLAN, ["fetched_at"])
 
@@ -83,7 +90,7 @@ def ingest_tanks(responses: DataFrame, warehouse: Warehouse) -> None:
     """Apply a stream of responses to the tank history, for all players, and log what fails."""
 
     def revise(batch: DataFrame, opening: DataFrame, journal: Journal) -> _Revision:
-        saved = _journal_changes(_TANKS, decode_tank_stats(batch), pair_known_times(opening), journal)
+        saved = _journal_changes(_TANKS, decode_tank_stats(batch), opening, journal)
         return _revision(_TANKS, saved, journal)
 
     _ingest(responses, warehouse, TANK_HISTORY, revise, [TANK_STATS])
@@ -98,7 +105,7 @@ def ingest_players(responses: DataFrame, warehouse: Warehouse) -> None:
     def revise(batch: DataFrame, opening: DataFrame, journal: Journal) -> _Revision:
         saved, lookups = together(
             warehouse.spark,
-            lambda: _journal_changes(_PLAYERS, decode_players(batch), player_high_water(opening), journal),
+            lambda: _journal_changes(_PLAYERS, decode_players(batch), opening, journal),
             lambda: journal.write(_LOOKUPS, decode_player_clans(batch)),
         )
         reach = lookups.select("player_id", day_of(f"fetched_at - {LOOKUP_WINDOW}").alias("collected_date"))
@@ -154,16 +161,17 @@ def _replay(history: _History, answers: DataFrame, *tie_break: str) -> DataFrame
     return answers.withColumn("known_time", known_time).withColumn("saved", F.expr(history.changed))
 
 
-def _journal_changes(history: _History, answers: DataFrame, opening_times: DataFrame, journal: Journal) -> DataFrame:
+def _journal_changes(history: _History, answers: DataFrame, opening: DataFrame, journal: Journal) -> DataFrame:
     """Journal the batch's answers that are changes. More answers can only raise the bar, so the rest never will be."""
-    arrived = checkpoint(
-        _contenders(history, answers)
-        .join(opening_times, history.ids, "left")
+    contenders, count = checkpoint_with(_contenders(history, answers), "count(*)")
+    touched = broadcast_if_small(contenders.select(history.ids), count)
+    arrived = (
+        contenders.join(history.known_times(opening.join(touched, history.ids, "left_semi")), history.ids, "left")
         .where(history.changed)
         .withColumnRenamed("known_time", "opening_time")
         .withColumn("is_new", F.lit(True))
     )
-    rivals = journal.earlier(history.saved).join(arrived, history.ids, "left_semi").withColumn("is_new", F.lit(False))
+    rivals = journal.earlier(history.saved).join(touched, history.ids, "left_semi").withColumn("is_new", F.lit(False))
     judged = _replay(history, arrived.unionByName(rivals), "is_new")
     return journal.write(history.saved, judged.where("is_new AND saved"))
 

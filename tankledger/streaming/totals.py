@@ -7,7 +7,7 @@ through little more than the current pairs however long the history grows.
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tankledger.functions.metrics import sums
@@ -51,7 +51,7 @@ def track_tank_totals(snapshots: DataFrame, warehouse: Warehouse) -> None:
     run_until_caught_up(unlisted, warehouse, "tank_totals", handle)
 
 
-def _per_tank(rows: DataFrame, totals: list) -> DataFrame:
+def _per_tank(rows: DataFrame, totals: list[Column]) -> DataFrame:
     return rows.groupBy("tank_id").agg(F.expr("max(collected_date) AS collected_date"), *totals)
 
 

@@ -2,6 +2,7 @@
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -12,13 +13,29 @@ from tests.support import assert_matches_sql
 TOLERANCES = {"player_report": 0.0100001, "top_tanks": 0.0100001}
 
 
-def statements():
-    for name, query in commands().items():
-        module = f"{query.__module__}_sql"
-        if importlib.util.find_spec(module) and (sql := getattr(importlib.import_module(module), name.upper(), None)):
-            yield pytest.param(query, sql, id=name)
+def statements() -> dict[str, str]:
+    """The SQL that stands beside each query, by the query's name."""
+    modules = {name: f"{query.__module__}_sql" for name, query in commands().items()}
+    return {
+        name: sql
+        for name, module in modules.items()
+        if importlib.util.find_spec(module) and (sql := getattr(importlib.import_module(module), name.upper(), None))
+    }
 
 
-@pytest.mark.parametrize(("query", "sql"), list(statements()))
-def test_query_matches_sql(spark, data_dir, query, sql):
-    assert_matches_sql(query(spark, data_dir), data_dir, sql, TOLERANCES.get(query.__name__, 1e-9))
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir):
+    """Runs the selected comparisons several at a time, since on small tables one query leaves most cores idle."""
+
+    def compare(name):
+        assert_matches_sql(commands()[name](spark, data_dir), data_dir, statements()[name], TOLERANCES.get(name, 1e-9))
+
+    names = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(compare, name) for name in dict.fromkeys(names)}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", statements())
+def test_query_matches_sql(comparisons, name):
+    comparisons[name].result()

@@ -14,7 +14,7 @@ from tankledger.plans import aggregates as aggregate_plans
 from tankledger.plans import aggregates_sql, refresh_sql, reports, reports_sql
 from tankledger.plans import refresh as refresh_plans
 from tankledger.plans.defaults import RUN_DAY
-from tankledger.schemas import CLAN_MEMBERS, ERROR_LOG, PAIR_FEATURES, TANK_PROFILE
+from tankledger.schemas import CLAN_MEMBERS, CLANS, ERROR_LOG, PAIR_FEATURES, PLAYER_PERIOD_STATS, PLAYERS, TANK_PROFILE
 from tankledger.sources.responses import ACCOUNT_INFO, CLAN_INFO, CLAN_LOOKUP, TANK_STATS
 from tankledger.sources.warehouse import Warehouse
 from tests.support import TODAY, assert_matches_sql, data_files, day, frame, response, values, write_tables
@@ -158,7 +158,7 @@ def test_the_profile_is_replaced_from_the_latest_features_only(spark, tmp_path):
 def test_the_report_uses_stored_period_results_when_there_are_any(spark, one_day):
     aggregate_plans.player_period_stats(spark, one_day, one_day)
     stale = dict(player_id=9, calculated_date=day(-200), stat_all_battles=4)
-    table = aggregates.PLAYER_PERIOD_STATS[30]
+    table = PLAYER_PERIOD_STATS[30]
     Warehouse(spark, one_day).append(table, frame(spark, table, [stale, stale | {"calculated_date": day(1)}]))
     assert values(reports.latest_period_results(spark, one_day), "player_id", "calculated_date") == [(9, day(-200))]
 
@@ -178,3 +178,29 @@ def test_an_unknown_player_still_gets_six_sections(spark, awkward_dir, tmp_path,
     (section,) = tmp_path.glob("player_comparison_404_*/6_by_tank_90d/*.csv")
     header = next(csv.reader(section.read_text().splitlines()))
     assert header == ["tank_name", "tier", "label", *METRICS, "has_data", "row_order"]
+
+
+def test_a_csv_dump_with_local_days_becomes_a_warehouse(spark, tmp_path):
+    local_midnight = TODAY - 3 * 3600
+    (tmp_path / "clans.csv").write_text(
+        "tag,clan_id,name,members_count,leader_name,members_ids,collected_date\n"
+        f'"",7," a ""b"",\nc",2,,"[5, null]",{local_midnight}\n'
+    )
+    (tmp_path / "error_log.csv").write_text(
+        "id,timestamp,endpoint,error_field,error_code,error_message,ids\n1,9,e,f,c,m,i"
+    )
+    counts = refresh_plans.import_tables(spark, tmp_path, tmp_path / "ledger", "csv", "Europe/Istanbul")
+    assert values(counts.where("row_count > 0")) == [("clans", 1), ("error_log", 1), ("total", 2)]
+    warehouse = Warehouse(spark, tmp_path / "ledger")
+    assert values(warehouse.read(CLANS)) == [(7, ' a "b",\nc', "", 2, None, [5, None], TODAY)]
+    assert values(warehouse.read(ERROR_LOG)) == [(9, "e", "f", "c", "m", "i")]
+
+
+def test_jobs_run_in_place_on_an_imported_warehouse(spark, awkward_dir, tmp_path):
+    refresh_plans.import_tables(spark, awkward_dir, tmp_path)
+    assert_matches_sql(
+        aggregate_plans.tank_profile(spark, tmp_path, tmp_path), awkward_dir, aggregates_sql.TANK_PROFILE
+    )
+    refresh_plans.update_players(spark, tmp_path, tmp_path)
+    refresh_plans.import_tables(spark, awkward_dir, tmp_path)
+    assert_matches_sql(Warehouse(spark, tmp_path).read(PLAYERS), awkward_dir, refresh_sql.UPDATE_PLAYERS)
