@@ -125,10 +125,11 @@ def recommend(garages: DataFrame, model: TankModel, count: int = 5) -> DataFrame
 
 def recommendation_quality(garages: DataFrame, chosen: DataFrame, most_owned: DataFrame) -> DataFrame:
     """One row: how many tanks the players took up later, and how many of them each list had named."""
-    tallies = [
-        garages.selectExpr("size(later) AS later_pairs", "0 AS model_hits", "0 AS most_owned_hits"),
-        chosen.selectExpr("0", "int(hit)", "0"),
-        most_owned.selectExpr("0", "0", "int(hit)"),
-    ]
-    names = tallies[0].columns
-    return union_all(tally.toDF(*names) for tally in tallies).agg(*sums_or_zero(names))
+    tallies = union_all(
+        [
+            garages.selectExpr("size(later) AS later_pairs"),
+            chosen.selectExpr("int(hit) AS model_hits"),
+            most_owned.selectExpr("int(hit) AS most_owned_hits"),
+        ]
+    )
+    return tallies.agg(*sums_or_zero(tallies.columns))

@@ -3,9 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tankledger.functions.days import utc_date
+from tankledger.functions.days import DAY, utc_date
+from tankledger.operators.joins import union_all
+from tankledger.operators.snapshots import collected_by
 from tankledger.sources.responses import entry_verdicts, once_each
 
+# Days between requests for a player who has been idle for more than so many days, longest first. Others are daily.
+CRAWL_INTERVALS = {180: 29, 30: 7}
+
 
 def _worklist(known: DataFrame, members: DataFrame, id_column: str) -> DataFrame:
     ids = known.selectExpr(id_column, "false AS is_new").unionByName(members.selectExpr(id_column, "true AS is_new"))
@@ -26,6 +31,24 @@ def player_worklist(players: DataFrame, members: DataFrame) -> DataFrame:
     return _worklist(players, members, "player_id")
 
 
+def crawl_schedule(players: DataFrame, members: DataFrame, as_of: int) -> DataFrame:
+    """For every known player, how often to request them, and on which day after `as_of` to do so next.
+
+    Requests are the scarce resource, and most accounts have been idle for long. Players of a slower interval are
+    spread evenly over its days, so that each day costs about the same. Someone never requested is due at once.
+    """
+    seen = collected_by(players, as_of).selectExpr("player_id", "coalesce(last_battle_time, collected_date) AS seen_at")
+    tomorrow = as_of // DAY + 1
+    slower = " ".join(f"WHEN idle_days > {idle} THEN {interval}" for idle, interval in CRAWL_INTERVALS.items())
+    return (
+        union_all([seen, members.select("player_id")])
+        .groupBy("player_id")
+        .agg(F.expr(f"greatest(({as_of} - max(seen_at)) DIV {DAY}, 0) AS idle_days"))
+        .withColumn("interval_days", F.expr(f"CASE {slower} ELSE 1 END"))
+        .withColumn("next_request", utc_date(f"({tomorrow} + pmod(player_id - {tomorrow}, interval_days)) * {DAY}"))
+    )
+
+
 def active_players(players: DataFrame) -> DataFrame:
     """Who was active on which day. A snapshot is only stored after play, so having one on that day is enough."""
     return players.select("collected_date", "player_id")

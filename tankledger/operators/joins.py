@@ -21,7 +21,7 @@ def lookup_side(rows: DataFrame) -> DataFrame:
     """Prepare the narrow, one-row-per-key side of a join whose other side may have hot keys.
 
     It is computed, counted and broadcast if small. If not, having been computed it enters the join through a plain
-    shuffle, which adaptive execution needs in order to split the hot keys of the other side.
+    shuffle, which lets adaptive execution split the other side's hot keys, unless what follows groups by that key.
     """
     return broadcast_if_small(*checkpoint_with(rows, "count(*)"))
 
@@ -35,5 +35,5 @@ def upsert(current: DataFrame, incoming: DataFrame, key: list[str]) -> DataFrame
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """Stack frames that have the same columns."""
-    return reduce(DataFrame.unionByName, frames)
+    """Stack frames by column name. A column is null in the rows of a frame that lacks it."""
+    return reduce(lambda stacked, frame: stacked.unionByName(frame, allowMissingColumns=True), frames)

@@ -76,7 +76,8 @@ def gains(history: DataFrame, keys: list[str], counters: Sequence[str]) -> DataF
     """
     window = timeline(keys)
     gained = [(F.col(name) - F.lag(name).over(window)).alias(name) for name in counters]
-    return history.select(*keys, "collected_date", "last_battle_time", *gained).where("battles > 0")
+    lifetime = F.col("battles").alias("lifetime_battles")
+    return history.select(*keys, "collected_date", "last_battle_time", lifetime, *gained).where("battles > 0")
 
 
 def repeated_snapshots(history: DataFrame, keys: list[str]) -> DataFrame:

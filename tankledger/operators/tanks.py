@@ -23,6 +23,8 @@ from tankledger.sources.scratch import checkpoint, checkpoint_with
 SKETCH_PRECISION = 13
 # A percentile is off by at most one part in this many of its tank's players.
 QUANTILE_ACCURACY = 2_000
+# The numbers of battles at which the bands of experience start.
+EXPERIENCE_BANDS = (0, 10, 25, 50, 100, 250, 500, 1_000)
 
 
 def daily_tank_activity(history: DataFrame) -> DataFrame:
@@ -132,6 +134,23 @@ def tank_winrate_curves(history: DataFrame, players: DataFrame) -> DataFrame:
     )
 
 
+def learning_curves(history: DataFrame) -> DataFrame:
+    """Each tank's results by `experience`, the band of battles that a player already had on it when playing them.
+
+    Lifetime rates mix a player's first battles with their thousandth. This shows how long a tank takes to learn.
+    """
+    counters, earlier = ["battles", "wins", "damage_dealt"], "lifetime_battles - battles"
+    band = " ".join(f"WHEN {earlier} >= {start} THEN {start}" for start in reversed(EXPERIENCE_BANDS))
+    return (
+        gains(history, PAIR, counters)
+        .where(f"{earlier} >= 0 AND wins BETWEEN 0 AND battles AND damage_dealt >= 0")
+        .groupBy("tank_id", F.expr(f"CASE {band} END AS experience"))
+        .agg(F.expr("count(DISTINCT player_id) AS players_count"), *sums(counters))
+        .withColumns(derived_metrics(["winrate", "avg_damage_dealt"]))
+        .drop("wins", "damage_dealt")
+    )
+
+
 def mastery_profile(history: DataFrame) -> DataFrame:
     """Per tank and mastery badge: its holders, their share of the tank's players, and their exact median battles.
 

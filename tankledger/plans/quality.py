@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tankledger.operators import quality
+from tankledger.operators import monitoring, quality
 from tankledger.operators.joins import union_all
-from tankledger.schemas import CLAN_MEMBERS, CLANS, FOREIGN_KEYS, INPUT_TABLES, PAIR, PLAYERS, TANK_HISTORY
+from tankledger.schemas import CLAN_MEMBERS, CLANS, FOREIGN_KEYS, INPUT_TABLES, PAIR, PLAYERS, RUN_DAYS, TANK_HISTORY
 from tankledger.sources.exports import export_listing
 from tankledger.sources.tables import read_table, read_tables, table_path
 
@@ -82,3 +82,13 @@ def account_tank_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
 def roster_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each clan's declared size, stored roster and membership rows agree."""
     return quality.roster_consistency(*read_tables(spark, data_dir, CLANS, CLAN_MEMBERS))
+
+
+def run_calendar_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which days had no run, an incomplete one, or a wrong entry in the calendar of runs."""
+    return monitoring.run_calendar_audit(*read_tables(spark, data_dir, RUN_DAYS, PLAYERS, TANK_HISTORY))
+
+
+def collection_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days pass between playing a tank and collecting the result."""
+    return monitoring.collection_lag(read_table(spark, data_dir, TANK_HISTORY))

@@ -1,6 +1,6 @@
 """What the queries of `quality` return, in DuckDB SQL."""
 
-from tankledger.plans.common_sql import NEWEST_PAIRS, NEWEST_PLAYERS, PAIR, each
+from tankledger.plans.common_sql import GAINS, NEWEST_PAIRS, NEWEST_PLAYERS, PAIR, each, utc_date
 from tankledger.schemas import COUNTERS, FOREIGN_KEYS, INPUT_TABLES, STRING
 
 _DUPLICATE_GROUPS = f"""(
@@ -80,3 +80,27 @@ ROSTER_CONSISTENCY = """
         SELECT clan_id, members_count, coalesce(list_distinct(members_ids), []) AS roster, coalesce(ids, []) AS members
         FROM clans FULL JOIN (SELECT clan_id, list(player_id) AS ids FROM clan_members GROUP BY ALL) USING (clan_id)
         WHERE clan_id IS NOT NULL)"""
+
+RUN_CALENDAR_AUDIT = f"""
+    WITH known AS (
+        SELECT date_int, date_readable, coalesce(p.n, 0) AS player_rows, coalesce(t.n, 0) AS tank_rows
+        FROM date_reference
+        FULL JOIN (SELECT collected_date AS date_int, count(*) AS n FROM players GROUP BY 1) p USING (date_int)
+        FULL JOIN (SELECT collected_date AS date_int, count(*) AS n FROM player_tanks_stats GROUP BY 1) t
+            USING (date_int)),
+    usual AS (
+        SELECT k.date_int, -quantile_disc(-e.player_rows, 0.5) AS players, -quantile_disc(-e.tank_rows, 0.5) AS tanks
+        FROM known k JOIN known e ON k.date_int - e.date_int BETWEEN 1 AND 7 * 86400 GROUP BY 1 HAVING count(*) >= 4)
+    SELECT {utc_date("date_int")} AS run_date, coalesce(player_rows, 0) AS player_rows,
+        coalesce(tank_rows, 0) AS tank_rows,
+        CASE WHEN known.tank_rows IS NULL THEN 'no_run' WHEN date_readable IS NULL THEN 'unregistered'
+            WHEN player_rows < players / 2 OR tank_rows < tanks / 2 THEN 'incomplete'
+            WHEN date_readable != run_date THEN 'wrong_date' ELSE 'ok' END AS status
+    FROM (SELECT unnest(generate_series(min(date_int), max(date_int), 86400)) AS date_int FROM known)
+    LEFT JOIN known USING (date_int) LEFT JOIN usual USING (date_int)"""
+
+COLLECTION_LAG = f"""
+    SELECT greatest({utc_date("collected_date")} - {utc_date("last_battle_time")}, 0) AS lag_days,
+        count(*) AS snapshots, sum(battles)::BIGINT AS battles,
+        sum(sum(battles)) OVER (ORDER BY lag_days) / sum(sum(battles)) OVER () AS share_known
+    FROM {GAINS} WHERE last_battle_time IS NOT NULL GROUP BY lag_days"""

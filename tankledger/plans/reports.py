@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +10,7 @@ from tankledger.functions.days import Period, midnight
 from tankledger.functions.metrics import METRICS
 from tankledger.jobs import report
 from tankledger.operators import comparison
+from tankledger.operators.joins import union_all
 from tankledger.operators.periods import latest_period_result
 from tankledger.plans.defaults import REPORT_DAYS, REPORT_TIERS, RUN_DAY, TARGET_PLAYER
 from tankledger.schemas import TANKS
@@ -41,8 +41,7 @@ def player_report(
     """Export a player's six-section report as Parquet, CSV or JSON. Returns all sections as read back."""
     period = Period(midnight(run_day), days)
     sections = report.export_player_report(Warehouse(spark, data_dir), player_id, period, tiers, out_dir, file_format)
-    numbered = [rows.withColumn("section", F.lit(number)) for number, rows in enumerate(sections, 1)]
-    whole = reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), numbered)
+    whole = union_all(rows.withColumn("section", F.lit(number)) for number, rows in enumerate(sections, 1))
     return whole.select("section", "row_order", "tank_name", "tier", "label", "has_data", *METRICS)
 
 

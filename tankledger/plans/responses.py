@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tankledger.functions.days import midnight
-from tankledger.operators import changes, crawl, membership
+from tankledger.operators import changes, crawl, membership, monitoring
 from tankledger.plans.defaults import RUN_DAY
 from tankledger.schemas import CLAN_MEMBERS, CLANS, ERROR_LOG, PLAYERS, RESPONSES, TANK_HISTORY
 from tankledger.sources import responses as decoders
@@ -55,6 +55,11 @@ def rejected_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     return decoders.rejected_entries(read_table(spark, data_dir, RESPONSES)).drop("payload")
 
 
+def payload_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields and kinds of value that each endpoint really sends, to notice when the API changes."""
+    return monitoring.payload_fields(read_table(spark, data_dir, RESPONSES))
+
+
 def changed_players(spark: SparkSession, data_dir: str, run_day: date = RUN_DAY) -> DataFrame:
     """A preview of the player snapshots that the day's update would store."""
     incoming = changes.incoming_players(*read_tables(spark, data_dir, RESPONSES, PLAYERS), midnight(run_day))
@@ -85,6 +90,11 @@ def crawl_worklists(spark: SparkSession, data_dir: str) -> DataFrame:
     return clan_ids.union(crawl.player_worklist(players, members).selectExpr("'player' AS kind", "*"))
 
 
+def crawl_schedule(spark: SparkSession, data_dir: str, run_day: date = RUN_DAY) -> DataFrame:
+    """When to request each player next: daily while they play, and more rarely the longer they are idle."""
+    return crawl.crawl_schedule(*read_tables(spark, data_dir, PLAYERS, CLAN_MEMBERS), midnight(run_day))
+
+
 def active_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every day, the players whose tanks are due for collection because they have a snapshot of that day."""
     return crawl.active_players(read_table(spark, data_dir, PLAYERS))

@@ -80,6 +80,13 @@ REJECTED_ENTRIES = f"""SELECT * FROM (
     FROM {ENTRIES}
 ) WHERE reason IS NOT NULL"""
 
+PAYLOAD_FIELDS = rf"""
+    SELECT endpoint, regexp_replace(replace(node.fullkey, '"', ''), '\[\d+\]', '[]', 'g') AS path,
+        CASE WHEN node.type = 'ARRAY' THEN 'list' WHEN node.type = 'VARCHAR' THEN 'text'
+            WHEN node.type IN ('OBJECT', 'NULL', 'BOOLEAN') THEN lower(node.type) ELSE 'number' END AS kind,
+        count(*) AS occurrences, min(fetched_at) AS first_seen_at, max(fetched_at) AS last_seen_at
+    FROM {ENTRIES} e, json_tree(coalesce(e.payload, 'null')) node GROUP BY 1, 2, 3"""
+
 
 def refreshed_clans(as_of: int) -> str:
     return newest(CLAN_DOCUMENTS, "clan_id", f"collected_date = {as_of}", LATEST)
@@ -170,6 +177,16 @@ CRAWL_WORKLISTS = """
     SELECT 'player', player_id, player_id NOT IN (SELECT player_id FROM players)
     FROM (SELECT player_id FROM players UNION SELECT player_id FROM clan_members)"""
 
+CRAWL_SCHEDULE = f"""
+    SELECT *, (
+        SELECT DATE '1970-01-01' + min(n)::INT FROM range({AS_OF // 86400 + 1}, {AS_OF // 86400 + 30}) days(n)
+        WHERE (n - player_id) % interval_days = 0) AS next_request
+    FROM (
+        SELECT player_id, greatest(({AS_OF} - max(coalesce(last_battle_time, collected_date))) // 86400, 0)
+            AS idle_days,
+            CASE WHEN idle_days <= 30 THEN 1 WHEN idle_days <= 180 THEN 7 ELSE 29 END AS interval_days
+        FROM (FROM players WHERE collected_date <= {AS_OF}) FULL JOIN clan_members USING (player_id) GROUP BY 1)"""
+
 ACTIVE_PLAYERS = "SELECT DISTINCT collected_date, player_id FROM players"
 
 PENDING_PLAYERS = f"{ACTIVE_PLAYERS} EXCEPT SELECT collected_date, player_id FROM player_tanks_stats"

@@ -33,6 +33,11 @@ def tank_winrate_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     return tanks.tank_winrate_curves(*read_tables(spark, data_dir, TANK_HISTORY, PLAYERS))
 
 
+def tank_learning_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each tank's results by how many battles its players already had on it."""
+    return tanks.learning_curves(read_table(spark, data_dir, TANK_HISTORY))
+
+
 def mastery_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each tank's players hold each mastery badge, and their median number of battles."""
     return tanks.mastery_profile(read_table(spark, data_dir, TANK_HISTORY))

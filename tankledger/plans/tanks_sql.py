@@ -43,6 +43,15 @@ TANK_WINRATE_CURVES = f"""
     FROM {NEWEST_PAIRS} JOIN {NEWEST_PLAYERS} USING (player_id)
     WHERE battles > 0 AND stat_all_battles > 0 AND wins IS NOT NULL AND stat_all_wins IS NOT NULL GROUP BY ALL"""
 
+TANK_LEARNING_CURVES = f"""
+    SELECT tank_id, experience, count(DISTINCT player_id) AS players_count, sum(battles)::BIGINT AS battles,
+        100 * sum(wins) / sum(battles) AS winrate, sum(damage_dealt) / sum(battles) AS avg_damage_dealt
+    FROM (
+        SELECT g.*, h.battles - g.battles AS earlier
+        FROM {GAINS} g JOIN player_tanks_stats h USING ({PAIR}, collected_date))
+    ASOF JOIN (SELECT unnest([0, 10, 25, 50, 100, 250, 500, 1000]) AS experience) ON earlier >= experience
+    WHERE wins BETWEEN 0 AND battles AND damage_dealt >= 0 GROUP BY tank_id, experience"""
+
 MASTERY_PROFILE = f"""
     SELECT tank_id, mark_of_mastery, count(*) AS players_count,
         count(*) / sum(count(*)) OVER (PARTITION BY tank_id) AS share, median(battles)::DOUBLE AS median_battles

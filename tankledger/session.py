@@ -11,7 +11,10 @@ _SETTINGS = {
     # The daily steps repeat the same plans, whose generated code outgrows the default cache.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
-_CLUSTER_SETTINGS = {
+_CLUSTER_DEFAULTS = {
+    # Adaptive execution merges partitions that turn out small, but cannot make up for too few.
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Stream state has an entry per player, which is too much to keep on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -21,7 +24,11 @@ _CLUSTER_SETTINGS = {
 
 def cluster_session() -> SparkSession:
     """A session whose master, resources and `spark.checkpoint.dir` come from `spark-submit`."""
-    return SparkSession.builder.appName("tankledger").config(map=_SETTINGS | _CLUSTER_SETTINGS).getOrCreate()
+    spark = SparkSession.builder.appName("tankledger").config(map=_SETTINGS).getOrCreate()
+    for name, value in _CLUSTER_DEFAULTS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def local_session(cores: int, memory: str = "8g") -> SparkSession:

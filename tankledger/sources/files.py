@@ -28,6 +28,10 @@ class Files:
         system, path = self._locate(pattern)
         return (status.getPath().toString() for status in system.globStatus(path) or [])
 
+    def modified_at(self, location: str) -> int:
+        system, path = self._locate(location)
+        return system.getFileStatus(path).getModificationTime()
+
     def rename(self, location: str, target: str) -> None:
         """Give a folder a name that is still free."""
         system, path = self._locate(location)

@@ -8,6 +8,7 @@ rows, and untouched days cost nothing. A table without a partition column is kep
 
 import uuid
 from collections.abc import Sequence
+from posixpath import basename, dirname
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +35,7 @@ class Warehouse:
         self.root = str(root or scratch_folder(spark)).rstrip("/")
         self.source = source and str(source).rstrip("/")
         self._files = Files(spark)
+        self._recover()
 
     def read(self, table: Table, partitions: Sequence[int] | None = None) -> DataFrame:
         """The table, or some of its partitions without listing the others."""
@@ -104,6 +106,19 @@ class Warehouse:
             if old_file and self._files.exists(old_file):
                 empty_table(self.spark, table).drop(table.partition or _PART).write.mode("overwrite").parquet(folder)
 
+    def _recover(self) -> None:
+        """Put in place any partition that a killed job had written in full, but that is missing from its table.
+
+        Spark exchanges a partition in two moves. A job that dies between them leaves the rows only in its staging
+        folder, and a restart would take the day for empty. Partitions that the job never reached are simply redone.
+        """
+        complete = self._files.glob(f"{self.root}/*.parquet/.spark-staging-*/_SUCCESS")
+        for marker in sorted(complete, key=self._files.modified_at, reverse=True):
+            staging = dirname(marker)
+            for staged in self._files.glob(f"{staging}/*=*"):
+                if not self._files.exists(target := f"{dirname(staging)}/{basename(staged)}"):
+                    self._files.rename(staged, target)
+
     def _holds(self, folder: str | None, table: Table) -> bool:
         return folder is not None and self._files.exists(table_path(folder, table))
 

@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tankledger.functions.days import DAY, among_days, day_of
+from tankledger.functions.days import among_days, day_of, floor_to
 from tankledger.jobs.errors import log_problems
 from tankledger.operators.changes import (
     ACCOUNT_CHANGED,
@@ -21,7 +21,7 @@ from tankledger.operators.changes import (
     pair_known_times,
     player_high_water,
 )
-from tankledger.operators.joins import broadcast_if_small, lookup_side, upsert
+from tankledger.operators.joins import broadcast_if_small, upsert
 from tankledger.operators.snapshots import latest_fetched
 from tankledger.parallel import together
 from tankledger.schemas import INT, PAIR, PLAYER, PLAYERS, TANK_HISTORY, Table, longs
@@ -186,12 +186,17 @@ def _revision(history: _History, touched: DataFrame, journal: Journal) -> _Revis
 
 
 def _with_nearby_clan(documents: DataFrame, lookups: DataFrame, days: list[int]) -> DataFrame:
-    """Add the clan of the latest lookup within the window of each document; there is one per player and day."""
-    reach = F.sequence(day_of(f"fetched_at - {LOOKUP_WINDOW}"), day_of(f"fetched_at + {LOOKUP_WINDOW}"), F.lit(DAY))
+    """Add the clan of the latest lookup within the window of each document, of which there is one per player and day.
+
+    Time is cut into slices as long as the window, so that a lookup meets only documents that can be near it.
+    """
+    own_slice = floor_to("fetched_at", LOOKUP_WINDOW)
+    near_slices = F.explode(F.sequence(own_slice - LOOKUP_WINDOW, own_slice + LOOKUP_WINDOW, F.lit(LOOKUP_WINDOW)))
+    times = documents.select(*PLAYERS.key, F.col("fetched_at").alias("document_at"), near_slices.alias("slice"))
     nearby = (
         lookups.where(f"fetched_at >= {min(days, default=0) - LOOKUP_WINDOW}")
-        .withColumn("collected_date", F.explode(reach))
-        .join(lookup_side(documents.selectExpr(*PLAYERS.key, "fetched_at AS document_at")), PLAYERS.key)
+        .withColumn("slice", own_slice)
+        .join(times, ["player_id", "slice"])
         .where(f"abs(fetched_at - document_at) <= {LOOKUP_WINDOW}")
     )
     return documents.join(latest_fetched(nearby, PLAYERS.key).select(*PLAYERS.key, *CLAN_COLUMNS), PLAYERS.key, "left")

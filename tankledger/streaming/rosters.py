@@ -38,7 +38,8 @@ def track_rosters(responses: DataFrame, warehouse: Warehouse) -> None:
             journal.write(_OPENING_MEMBERS, warehouse.read(CLAN_MEMBERS).where("clan_id IS NOT NULL"))
         arrived = decode_clans(batch).withColumn("roster", F.expr("array_distinct(array_compact(members_ids))"))
         since = journal.write(_ROSTERS, arrived).groupBy("clan_id").agg(F.min("fetched_at").alias("since"))
-        rosters = _with_previous(journal.so_far(_ROSTERS).join(lookup_side(since), "clan_id"))
+        # Rebalancing keeps the steps that follow from inheriting the join's one task per clan.
+        rosters = _with_previous(journal.so_far(_ROSTERS).join(lookup_side(since), "clan_id").hint("rebalance"))
         rosters, days = checkpoint_with(rosters, "collect_set(fetch_day)")
         if days:
             redone = rosters.select("fetch_day", "response_id", "clan_id")

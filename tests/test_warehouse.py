@@ -67,6 +67,17 @@ def test_a_failed_replacement_keeps_the_old_rows(warehouse):
     assert values(warehouse.read(CLAN_MEMBERS)) == [(1, 5)]
 
 
+def test_a_partition_lost_between_the_two_moves_of_a_killed_job_comes_back(spark, warehouse, tmp_path):
+    warehouse.load(PLAYERS)
+    rows, table = values(warehouse.read(PLAYERS)), tmp_path / "out" / "players.parquet"
+    # What a kill leaves: one day only in the staging folder, and one that was still waiting its turn.
+    lost, waiting = (f"collected_date={day(offset)}" for offset in (0, -1))
+    (table / ".spark-staging-1" / waiting).mkdir(parents=True)
+    (table / ".spark-staging-1" / "_SUCCESS").touch()
+    (table / lost).rename(table / ".spark-staging-1" / lost)
+    assert values(Warehouse(spark, tmp_path / "out").read(PLAYERS)) == rows
+
+
 def test_a_scan_opens_only_the_requested_day(spark, warehouse):
     warehouse.load(PLAYERS)
     today = warehouse.scan_snapshots(PLAYERS, day(0))
