@@ -39,9 +39,12 @@ def commands() -> dict[str, Callable[..., DataFrame]]:
 
 
 def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    kind = (get_args(parameter.annotation) or [parameter.annotation])[0]
+    flag, kind = f"--{parameter.name.replace('_', '-')}", (get_args(parameter.annotation) or [parameter.annotation])[0]
+    if kind is bool:
+        parser.add_argument(flag, action="store_true")
+        return
     parser.add_argument(
-        f"--{parameter.name.replace('_', '-')}",
+        flag,
         type=date.fromisoformat if kind is date else kind,
         nargs="+" if get_origin(parameter.annotation) is Sequence else None,
         choices=FORMATS if parameter.name == "file_format" else None,

@@ -66,9 +66,11 @@ class Period:
         return self.as_of - self.days * DAY
 
     @property
-    def inside(self) -> Column:
-        return F.expr(f"collected_date <= {self.as_of} AND last_battle_time >= {self.cutoff}")
+    def inside(self) -> str:
+        """The SQL condition for snapshots whose last battle lies in the period."""
+        return f"collected_date <= {self.as_of} AND last_battle_time >= {self.cutoff}"
 
     @property
-    def before(self) -> Column:
-        return F.expr(f"collected_date <= {self.as_of} AND last_battle_time < {self.cutoff}")
+    def before(self) -> str:
+        """The SQL condition for snapshots whose last battle lies before the period."""
+        return f"collected_date <= {self.as_of} AND last_battle_time < {self.cutoff}"

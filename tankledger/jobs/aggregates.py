@@ -12,11 +12,18 @@ from tankledger.jobs.counts import StepCounts
 from tankledger.operators.periods import player_period_deltas
 from tankledger.operators.profile import player_tank_features, tank_profile
 from tankledger.operators.snapshots import distinct_days, exclude_blacklist, latest_partition
-from tankledger.operators.totals import tank_period_totals, tank_period_totals_by_day, tank_totals, tank_totals_by_day
+from tankledger.operators.totals import (
+    tank_period_totals,
+    tank_period_totals_by_day,
+    tank_totals,
+    tank_totals_and_periods,
+    tank_totals_by_day,
+)
 from tankledger.parallel import together
 from tankledger.schemas import (
     BLACKLIST,
     PAIR_FEATURES,
+    PERIOD_DAYS,
     PLAYER_PERIOD_STATS,
     PLAYERS,
     RUN_DAYS,
@@ -27,37 +34,42 @@ from tankledger.schemas import (
     TANKS,
     Table,
 )
-from tankledger.sources.scratch import checkpoint_with
+from tankledger.sources.scratch import checkpoint, checkpoint_with
 from tankledger.sources.warehouse import Warehouse
 
 
-def store_tank_lifetime_stats(warehouse: Warehouse, as_of: int) -> StepCounts:
+def store_tank_lifetime_stats(warehouse: Warehouse, as_of: int) -> None:
     """Store each tank's lifetime totals for the day."""
     totals = tank_totals(warehouse.read(TANK_HISTORY), warehouse.read(BLACKLIST), as_of)
-    totals, saved = checkpoint_with(totals, "count(*)")
     warehouse.upsert(TANK_LIFETIME_STATS, totals, [as_of])
-    return StepCounts(saved)
 
 
-def store_tank_period_stats(warehouse: Warehouse, as_of: int) -> StepCounts:
+def store_tank_period_stats(warehouse: Warehouse, as_of: int) -> None:
     """Store each tank's results for every kept period, from one pass over the history."""
-    periods = [Period(as_of, days) for days in TANK_PERIOD_STATS]
-    results = tank_period_totals(warehouse.read(TANK_HISTORY), periods)
-    return _store_by_period(warehouse, TANK_PERIOD_STATS, results, as_of)
+    results = tank_period_totals(warehouse.read(TANK_HISTORY), [Period(as_of, days) for days in PERIOD_DAYS])
+    _store_by_period(warehouse, TANK_PERIOD_STATS, checkpoint(results), as_of)
+
+
+def store_tank_stats(warehouse: Warehouse, as_of: int) -> StepCounts:
+    """Store each tank's lifetime totals and then its period results, from one pass over the history."""
+    results = tank_totals_and_periods(warehouse.read(TANK_HISTORY), warehouse.read(BLACKLIST), as_of, PERIOD_DAYS)
+    results, saved = checkpoint_with(results, "count(*)")
+    warehouse.upsert(TANK_LIFETIME_STATS, results.where("period_days IS NULL"), [as_of])
+    _store_by_period(warehouse, TANK_PERIOD_STATS, results, as_of)
+    return StepCounts(saved)
 
 
 def store_player_period_stats(warehouse: Warehouse, as_of: int) -> StepCounts:
     """Store each player's results for every kept period, from one pass over the history."""
-    periods = [Period(as_of, days) for days in PLAYER_PERIOD_STATS]
-    results = player_period_deltas(warehouse.read(PLAYERS), periods)
-    return _store_by_period(warehouse, PLAYER_PERIOD_STATS, results, as_of)
+    results = player_period_deltas(warehouse.read(PLAYERS), [Period(as_of, days) for days in PERIOD_DAYS])
+    results, saved = checkpoint_with(results, "count(*)")
+    _store_by_period(warehouse, PLAYER_PERIOD_STATS, results, as_of)
+    return StepCounts(saved)
 
 
-def _store_by_period(warehouse: Warehouse, tables: dict[int, Table], results: DataFrame, as_of: int) -> StepCounts:
-    results, saved = checkpoint_with(results, "count(*)")
+def _store_by_period(warehouse: Warehouse, tables: dict[int, Table], results: DataFrame, as_of: int) -> None:
     writes = [partial(warehouse.upsert, tables[n], results.where(f"period_days = {n}"), [as_of]) for n in tables]
     together(warehouse.spark, *writes)
-    return StepCounts(saved)
 
 
 def restate_without_blacklist(warehouse: Warehouse, period: Period) -> None:

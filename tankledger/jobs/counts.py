@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True)
 class StepCounts:
-    """Rows written, answers skipped as unchanged, problems added to the error log, and rows taken out."""
+    """Rows written, answers skipped as unchanged, failed responses and rejected entries, and rows taken out."""
 
     saved: int = 0
     unchanged: int = 0

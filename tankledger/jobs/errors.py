@@ -13,23 +13,27 @@ from tankledger.sources.warehouse import Warehouse
 _TRACED_LOG = Table(ERROR_LOG.name, {**ERROR_LOG.types, "response_id": LONG}, key=[])
 
 
-def _append_new(warehouse: Warehouse, problems: DataFrame) -> tuple[DataFrame, int]:
-    logged = warehouse.read(_TRACED_LOG).where("response_id IS NOT NULL")
-    new_rows, count = checkpoint_with(problems.join(logged, ["response_id", "ids"], "left_anti"), "count(*)")
+def _append_new(warehouse: Warehouse, problems: DataFrame) -> tuple[int, DataFrame | None]:
+    """Append the problems that are not logged yet. Returns the number of all, and the new rows if there are any."""
+    logged = warehouse.read(_TRACED_LOG).selectExpr("response_id", "ids", "true AS logged")
+    flagged = problems.join(logged, ["response_id", "ids"], "left")
+    flagged, count, any_new = checkpoint_with(flagged, "count(*)", "count(logged) < count(*)")
     warehouse.load(_TRACED_LOG)
-    if count:
-        warehouse.append(_TRACED_LOG, new_rows)
-    return new_rows.select(ERROR_LOG.columns), count
+    if not any_new:
+        return count, None
+    new_rows = flagged.where("logged IS NULL")
+    warehouse.append(_TRACED_LOG, new_rows)
+    return count, new_rows.select(ERROR_LOG.columns)
 
 
 def log_problems(warehouse: Warehouse, responses: DataFrame, *endpoints: str) -> int:
-    """Log the endpoints' failed responses and rejected entries that are not logged yet, and count them."""
-    return _append_new(warehouse, failures_and_rejections(from_endpoints(responses, *endpoints)))[1]
+    """See to it that the endpoints' failed responses and rejected entries are in the log, and count them."""
+    return _append_new(warehouse, failures_and_rejections(from_endpoints(responses, *endpoints)))[0]
 
 
 def log_and_export_failures(warehouse: Warehouse, responses: DataFrame, file_format: str = "csv") -> int:
-    """Log all failed responses that are not logged yet, and count them. If there are any, export them too."""
-    new_rows, count = _append_new(warehouse, failed_responses(responses))
-    if count:
+    """See to it that all failed responses are in the log, and count them. Those that are new are exported too."""
+    count, new_rows = _append_new(warehouse, failed_responses(responses))
+    if new_rows is not None:
         export_listing(new_rows, f"{warehouse.root}/reports", "new_errors", file_format)
     return count

@@ -1,12 +1,14 @@
 """Set up a warehouse from a dump of an existing collector's tables."""
 
 import logging
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tankledger.functions.days import DAY, to_wall_clock
+from tankledger.parallel import together
 from tankledger.schemas import BLACKLIST, INPUT_TABLES, RESPONSES, STRING, TANKS, Table
 from tankledger.sources.exports import dataset_reader
 from tankledger.sources.files import Files
@@ -37,16 +39,20 @@ def conform(dump: DataFrame, table: Table, time_zone: str) -> DataFrame:
     return dump.select(columns)
 
 
-def import_dump(spark: SparkSession, dump_dir: str, warehouse: Warehouse, file_format: str, time_zone: str) -> None:
+def import_dump(dump_dir: str, warehouse: Warehouse, file_format: str, time_zone: str) -> None:
     """Create every input table that the warehouse lacks from `<dump_dir>/<name>.<format>`, or else empty."""
-    for table in INPUT_TABLES:
-        if warehouse.has(table):
-            log.info("%s: already there", table.name)
-            continue
-        path = f"{dump_dir}/{table.name}.{file_format}"
-        if Files(spark).exists(path):
-            rows = conform(dataset_reader(spark, file_format).load(path), table, time_zone)
+    spark = warehouse.spark
+    paths = {table: f"{dump_dir}/{table.name}.{file_format}" for table in INPUT_TABLES}
+    dumped = [table for table, path in paths.items() if Files(spark).exists(path)]
+    if not dumped:
+        raise FileNotFoundError(f"{dump_dir} holds none of the tables as <name>.{file_format}.")
+
+    def create(table: Table) -> None:
+        if table in dumped:
+            rows = conform(dataset_reader(spark, file_format).load(paths[table]), table, time_zone)
         else:
-            log.warning("%s: not in the dump, so it starts empty", table.name)
+            log.warning("%s is not in the dump, so it starts empty", table.name)
             rows = empty_table(spark, table)
         warehouse.create(table, rows, partitioned=table not in SUPPLIED_TABLES)
+
+    together(spark, *[partial(create, table) for table in INPUT_TABLES if not warehouse.has(table)])

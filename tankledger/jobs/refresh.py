@@ -9,7 +9,7 @@ from tankledger.functions.days import midnight
 from tankledger.jobs import aggregates, ingest
 from tankledger.jobs.counts import StepCounts
 from tankledger.schemas import LONG, PLAYERS, STRING, TANK_HISTORY, Table, longs
-from tankledger.sources.tables import literal_row
+from tankledger.sources.tables import empty_table, literal_row
 from tankledger.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -23,8 +23,7 @@ STEPS: dict[str, Callable[[Warehouse, int], StepCounts]] = {
     "update_player_tanks": ingest.update_player_tanks,
     "clean_player_history": lambda warehouse, _: ingest.clean_history(warehouse, PLAYERS),
     "clean_tank_history": lambda warehouse, _: ingest.clean_history(warehouse, TANK_HISTORY),
-    "tank_lifetime_stats": aggregates.store_tank_lifetime_stats,
-    "tank_period_stats": aggregates.store_tank_period_stats,
+    "tank_lifetime_and_period_stats": aggregates.store_tank_stats,
     "player_period_stats": aggregates.store_player_period_stats,
 }
 
@@ -56,6 +55,11 @@ def refresh_day(warehouse: Warehouse, run_day: date) -> dict[str, StepCounts]:
     return done
 
 
+def forget_day(warehouse: Warehouse, run_day: date) -> None:
+    """Mark all the day's steps as unfinished, so that its next run takes in responses that landed after the last."""
+    warehouse.replace(FINISHED_STEPS, empty_table(warehouse.spark, FINISHED_STEPS), [midnight(run_day)])
+
+
 def refresh_days(warehouse: Warehouse, first_day: date, last_day: date) -> None:
     """Run the cycle for each day of the range in turn, also for days without responses. Finished days are skipped."""
     if last_day < first_day:

@@ -26,9 +26,9 @@ FEATURES = {
 def _records(history: DataFrame, split: int) -> DataFrame:
     """Each pair's `past` counters and the battles and wins that followed: once for training, once at the split."""
     states = {
-        "earlier": F.col("collected_date") < split - TRAINING_DAYS * DAY,
-        "at_split": F.col("collected_date") < split,
-        "newest": F.lit(True),
+        "earlier": f"collected_date < {split - TRAINING_DAYS * DAY}",
+        "at_split": f"collected_date < {split}",
+        "newest": "true",
     }
     return (
         latest_where(history, PAIR, ["battles", "wins", "damage_dealt"], **states)

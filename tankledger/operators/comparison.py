@@ -36,7 +36,7 @@ def account_results(players: DataFrame, period_stats: DataFrame, period: Period)
 def pair_results(history: DataFrame, tanks: DataFrame, period: Period, tiers: Sequence[int]) -> DataFrame:
     """Per period and pair of the given tiers: the newest snapshot, and `pair_deltas_from_zero`, from one pass."""
     keys, (lifetime, recent) = [*PAIR, "tier"], period_labels(period.days)
-    sides = {"newest": F.lit(True), "end_row": period.inside, "baseline": period.before}
+    sides = {"newest": "true", "end_row": period.inside, "baseline": period.before}
     results = f"map('{lifetime}', newest, '{recent}', struct({', '.join(counted_from_zero())}))"
     return (
         latest_where(with_tier(history, tanks, tiers), keys, REPORT_COUNTERS, **sides)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tankledger.operators.joins import broadcast_if_small, lookup_side, union_all
-from tankledger.sources.scratch import checkpoint, checkpoint_with
+from tankledger.sources.scratch import checkpoint, checkpoint_with, written_out
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -23,7 +23,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         if not edge_count:
             return labelled
         first = f"if(min(xxhash64(dst, {step})) < xxhash64(src, {step}), min_by(dst, xxhash64(dst, {step})), src)"
-        merges = broadcast_if_small(checkpoint(edges.groupBy("src").agg(F.expr(first))), edge_count)
+        merges = broadcast_if_small(written_out(edges.groupBy("src").agg(F.expr(f"{first} AS merged"))), edge_count)
         labelled = (
             labelled.join(merges.toDF("component", "merged"), "component", "left")
             .withColumn("component", F.coalesce("merged", "component"))

@@ -44,6 +44,12 @@ def period_endpoints(
     )
 
 
+def strict_gain(counters: Sequence[str], end_row: str = "end_row", baseline: str = "baseline") -> str:
+    """A struct of one snapshot's counters less another's, as SQL. It is null unless both exist and battles rose."""
+    differences = ", ".join(f"{end_row}.{name} - {baseline}.{name} AS {name}" for name in counters)
+    return f"if({end_row}.battles > {baseline}.battles, struct({differences}), NULL)"
+
+
 def pair_deltas_strict(history: DataFrame, periods: Sequence[Period], counters: Sequence[str] = COUNTERS) -> DataFrame:
     """Each pair's results per period. A pair without a baseline is left out, and a null on either side gives null."""
     return (

@@ -93,9 +93,9 @@ def performance_index(history: DataFrame, blacklist: DataFrame) -> DataFrame:
 def rating_ladder(players: DataFrame, as_of: int, days_back: int = 30) -> DataFrame:
     """All rating-mode players ranked by matchmaking rating, with their rank `days_back` earlier. Ties share a rank."""
     columns = ["nickname", "stat_rating_battles", "stat_rating_mm_rating"]
-    earlier = F.col("collected_date") <= as_of - days_back * DAY
+    earlier = f"collected_date <= {as_of - days_back * DAY}"
     entrants = checkpoint(
-        latest_where(collected_by(players, as_of), PLAYER, columns, now=F.lit(True), earlier=earlier)
+        latest_where(collected_by(players, as_of), PLAYER, columns, now="true", earlier=earlier)
         .selectExpr("player_id", "stack(2, true, now, false, earlier) AS (is_current, state)")
         .where("state.stat_rating_battles > 0 AND NOT isnan(state.stat_rating_mm_rating)")
         .selectExpr("player_id", "is_current", "state.nickname", "state.stat_rating_mm_rating AS mm_rating")

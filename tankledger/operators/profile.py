@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tankledger.functions.days import Period, day_literal
 from tankledger.functions.metrics import two_places, weighted_mean, whole_mean
+from tankledger.operators.periods import strict_gain
 from tankledger.operators.ranking import top_rows
 from tankledger.operators.snapshots import collected_by, latest_snapshot, latest_where, with_tier
 from tankledger.schemas import PAIR, PAIR_FEATURES, PLAYER
@@ -23,11 +24,10 @@ def player_tank_features(players: DataFrame, history: DataFrame, as_of: int) ->
         "stat_all_damage_dealt AS player_damage_dealt",
     )
     counters = ["battles", "wins", "damage_dealt"]
-    gained = ", ".join(f"end_row.{name} - baseline.{name} AS {name}" for name in counters)
-    sides = {"newest": F.lit(True), "end_row": period.inside, "baseline": period.before}
+    sides = {"newest": "true", "end_row": period.inside, "baseline": period.before}
     pairs = (
         latest_where(collected_by(history, as_of), PAIR, counters, **sides)
-        .withColumn("recent", F.expr(f"if(end_row.battles > baseline.battles, struct({gained}), NULL)"))
+        .withColumn("recent", F.expr(strict_gain(counters)))
         .selectExpr(
             *PAIR,
             "try_divide(newest.wins, newest.battles) AS player_tank_winrate",

@@ -6,7 +6,7 @@ or a pair cannot become hot however the rows are spread over tanks and clans.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tankledger.schemas import PAIR, REPORT_COUNTERS
@@ -38,18 +38,15 @@ def latest_snapshot(history: DataFrame, keys: list[str], day: str = "collected_d
     return history.groupBy(*keys).agg(*picks)
 
 
-def latest_where(history: DataFrame, keys: list[str], columns: Sequence[str], **conditions: Column) -> DataFrame:
-    """One row per key with a struct for each named condition: the newest row that meets it, or null if none does.
+def latest_where(history: DataFrame, keys: list[str], columns: Sequence[str], **conditions: str) -> DataFrame:
+    """One row per key with a struct for each named SQL condition: the newest row that meets it, if any.
 
     Any number of conditions share one scan and one shuffle. The rows are shuffled as they are, because a day's file
     holds each key once and a partial result, with a row per condition, would only be wider.
     """
-    picks = [
-        F.max_by("snapshot", F.when(condition, F.col("collected_date"))).alias(name)
-        for name, condition in conditions.items()
-    ]
-    packed = history.repartition(*keys).withColumn("snapshot", F.expr(f"struct({', '.join(columns)})"))
-    return packed.groupBy(*keys).agg(*picks)
+    picks = [f"max_by(snapshot, collected_date) FILTER (WHERE {sql}) AS {name}" for name, sql in conditions.items()]
+    packed = history.withColumn("snapshot", F.expr(f"struct({', '.join(columns)})"))
+    return packed.repartition(*keys).groupBy(*keys).agg(*map(F.expr, picks))
 
 
 def latest_fetched(decoded: DataFrame, keys: list[str], order: Sequence[str] = tuple(FETCH_ORDER)) -> DataFrame:

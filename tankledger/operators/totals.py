@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tankledger.functions.days import DAY, Period, among_days, day_literal, day_of
 from tankledger.functions.metrics import sums
-from tankledger.operators.periods import pair_deltas_strict
-from tankledger.operators.snapshots import collected_by, current_pairs, exclude_blacklist, timeline
+from tankledger.operators.periods import pair_deltas_strict, strict_gain
+from tankledger.operators.snapshots import collected_by, current_pairs, exclude_blacklist, latest_where, timeline
 from tankledger.schemas import COUNTERS, PAIR
 
 # Totals in a form that can be added to and subtracted from. Counting each counter's non-null values tells a sum
@@ -45,6 +45,27 @@ def tank_period_totals(history: DataFrame, periods: Sequence[Period], counters:
     )
 
 
+def tank_totals_and_periods(history: DataFrame, blacklist: DataFrame, as_of: int, lengths: Sequence[int]) -> DataFrame:
+    """The rows of `tank_totals`, with a null `period_days`, and those of `tank_period_totals`, from one pass.
+
+    Shuffling the whole history is most of the daily cycle's cost, so the cycle does it once for all three tables.
+    """
+    sides, results = {"newest": "true"}, ["struct(NULL AS period_days, if(listed, NULL, newest) AS counters)"]
+    for days in lengths:
+        period, end, baseline = Period(as_of, days), f"end_{days}", f"baseline_{days}"
+        sides |= {end: period.inside, baseline: period.before}
+        results.append(f"struct({days} AS period_days, {strict_gain(COUNTERS, end, baseline)} AS counters)")
+    return (
+        latest_where(collected_by(history, as_of), PAIR, COUNTERS, **sides)
+        .join(blacklist.distinct().withColumn("listed", F.lit(True)), PAIR, "left")
+        .selectExpr("tank_id", f"inline(array({', '.join(results)}))")
+        .where("counters IS NOT NULL")
+        .select("period_days", "tank_id", "counters.*")
+        .groupBy("period_days", "tank_id", day_literal(as_of).alias("calculated_date"))
+        .agg(F.expr("count(*) AS players_count"), *sums(COUNTERS))
+    )
+
+
 def tank_totals_by_day(history: DataFrame, blacklist: DataFrame, run_days: Sequence[int]) -> DataFrame:
     """`tank_totals` for all the run days, from one pass: a snapshot counts until its pair's next one."""
     spans = exclude_blacklist(history, blacklist).withColumns(

@@ -45,13 +45,21 @@ def import_tables(
 ) -> DataFrame:
     """Set up a warehouse from a dump of the input tables whose days start in `time_zone`. Returns its row counts."""
     warehouse = Warehouse(spark, out_dir)
-    importing.import_dump(spark, data_dir, warehouse, file_format, time_zone)
+    importing.import_dump(data_dir, warehouse, file_format, time_zone)
     return table_row_counts({table.name: warehouse.read(table) for table in INPUT_TABLES})
 
 
-def daily_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None, run_day: date = RUN_DAY) -> DataFrame:
-    """Run, or resume, the whole cycle for one day. Returns each written table's row count and control total."""
+def daily_refresh(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_day: date = RUN_DAY, start_over: bool = False
+) -> DataFrame:
+    """Run, or resume, the whole cycle for one day. Returns each written table's row count and control total.
+
+    A finished day is left alone, unless it is started over to take in late responses. Its rosters then apply again,
+    also to players whose own clan lookup had overridden them.
+    """
     warehouse = Warehouse(spark, out_dir, data_dir)
+    if start_over:
+        refresh.forget_day(warehouse, run_day)
     refresh.refresh_day(warehouse, run_day)
     return union_all(
         warehouse.read(table).selectExpr(

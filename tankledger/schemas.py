@@ -131,6 +131,8 @@ ERROR_LOG = Table(
 )
 
 INPUT_TABLES = [TANK_HISTORY, PLAYERS, RESPONSES, CLANS, CLAN_MEMBERS, TANKS, BLACKLIST, ERROR_LOG, RUN_DAYS]
+# A job that misses one of these was given the wrong folder, and must not take the table for empty.
+REQUIRED_TABLES = [table for table in INPUT_TABLES if table is not ERROR_LOG]
 # (child, column, parent): the column has the same name in both tables.
 FOREIGN_KEYS = [
     (TANK_HISTORY, "player_id", PLAYERS),

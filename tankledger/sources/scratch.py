@@ -35,3 +35,13 @@ def checkpoint_with(rows: DataFrame, *aggregates: str) -> tuple:
     observation = Observation()
     rows = checkpoint(rows.observe(observation, *[F.expr(f"{sql} AS value_{n}") for n, sql in enumerate(aggregates)]))
     return rows, *(observation.get[f"value_{n}"] for n in range(len(aggregates)))
+
+
+def written_out(rows: DataFrame) -> DataFrame:
+    """Cut the lineage through a Parquet table, which unlike a checkpoint also resets Spark's estimate of its size.
+
+    Estimates multiply in joins. In a loop that joins its state with itself they soon have too many digits to plan with.
+    """
+    path = scratch_folder(rows.sparkSession)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

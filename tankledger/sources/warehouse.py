@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tankledger.functions.days import among_days
 from tankledger.operators.joins import upsert
-from tankledger.schemas import PLAYER, Table
+from tankledger.schemas import PLAYER, REQUIRED_TABLES, Table
 from tankledger.sources.files import Files
 from tankledger.sources.scratch import scratch_folder
 from tankledger.sources.tables import empty_table, read_table, table_path
@@ -27,7 +27,7 @@ class Warehouse:
     """The tables under `root`, or under a new scratch folder if none is given.
 
     A table that is not there yet is read from the `source` folder, and copied in before its first change. The
-    source is never written, unless it is the warehouse itself. A table that is in neither has no rows.
+    source is never written, unless it is the warehouse itself. A result table that is in neither has no rows yet.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None, source: str | None = None):
@@ -41,6 +41,8 @@ class Warehouse:
         """The table, or some of its partitions without listing the others."""
         if not self._holds(self.root, table):
             found = self._holds(self.source, table)
+            if not found and table in REQUIRED_TABLES:
+                raise FileNotFoundError(f"There is no table at {table_path(self.source or self.root, table)}.")
             rows = read_table(self.spark, self.source, table) if found else empty_table(self.spark, table)
             return rows if partitions is None else rows.where(among_days(table.partition, partitions))
         if partitions is None:

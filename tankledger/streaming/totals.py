@@ -60,7 +60,7 @@ def _replacements(held: DataFrame, arrived: DataFrame) -> DataFrame:
     touched = held.join(broadcast_if_small(arrived.select(PAIR), arrived.count()), PAIR, "left_semi")
     rows = touched.withColumn("was_held", F.lit(True)).unionByName(arrived, allowMissingColumns=True)
     return (
-        latest_where(rows, PAIR, _STATE, now=F.lit(True), so_far=F.col("was_held"))
+        latest_where(rows, PAIR, _STATE, now="true", so_far="was_held")
         .selectExpr("tank_id", "stack(2, 1, now, -1, so_far) AS (sign, state)")
         .where("state IS NOT NULL")
         .select("tank_id", "sign", "state.*")

@@ -47,8 +47,8 @@ def components(nodes, edges):
     return set(groups.values())
 
 
-def test_components_of_a_long_chain_a_star_and_loners(spark, either_join):
-    chain, star = [(n, n + 1) for n in range(150)], [(200, n) for n in range(201, 260)]
+def test_components_of_a_chain_a_star_and_loners(spark, either_join):
+    chain, star = [(n, n + 1) for n in range(30)], [(200, n) for n in range(201, 260)]
     edges = [*chain, *star, (270, 270), (280, 281), (281, 280)]
     labelled = graph.connected_components(
         spark.range(300).toDF("node"), spark.createDataFrame(edges, "src long, dst long")
@@ -57,6 +57,12 @@ def test_components_of_a_long_chain_a_star_and_loners(spark, either_join):
     assert {frozenset(node for _, node in group) for _, group in found} == components(range(300), edges)
 
 
+def test_a_chain_that_takes_many_steps_does_not_stall_the_planner(spark):
+    edges = spark.range(20_000).selectExpr("id AS src", "id + 1 AS dst")
+    labelled = graph.connected_components(spark.range(20_001).toDF("node"), edges)
+    assert labelled.select("component").distinct().count() == 1
+
+
 def test_double_links_connect_what_all_pairs_would(spark, either_join):
     draw = random.Random(1)
     links = {(draw.randrange(80), draw.randrange(90)) for _ in range(170)}

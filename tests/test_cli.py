@@ -14,6 +14,12 @@ def test_arguments_become_typed_options():
     assert (options.data_dir, options.out_dir, options.file_format) == ("tables", "reports", "csv")
 
 
+def test_a_yes_or_no_argument_becomes_a_flag():
+    parse = cli.build_parser().parse_args
+    assert parse(["daily_refresh", "tables", "--start-over"]).start_over
+    assert not parse(["daily_refresh", "tables"]).start_over
+
+
 def test_an_unknown_format_is_refused_before_any_work():
     with pytest.raises(SystemExit):
         cli.build_parser().parse_args(["player_report", "tables", "--file-format", "xls"])

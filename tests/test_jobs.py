@@ -4,18 +4,31 @@ import csv
 import logging
 from collections import Counter
 from datetime import date
+from functools import partial
 
 import pytest
 
 from tankledger.functions.metrics import METRICS
 from tankledger.jobs import aggregates, refresh
 from tankledger.jobs.counts import StepCounts
+from tankledger.operators.totals import tank_totals_and_periods
 from tankledger.plans import aggregates as aggregate_plans
 from tankledger.plans import aggregates_sql, refresh_sql, reports, reports_sql
 from tankledger.plans import refresh as refresh_plans
 from tankledger.plans.defaults import RUN_DAY
-from tankledger.schemas import CLAN_MEMBERS, CLANS, ERROR_LOG, PAIR_FEATURES, PLAYER_PERIOD_STATS, PLAYERS, TANK_PROFILE
+from tankledger.schemas import (
+    BLACKLIST,
+    CLAN_MEMBERS,
+    CLANS,
+    ERROR_LOG,
+    PAIR_FEATURES,
+    PLAYER_PERIOD_STATS,
+    PLAYERS,
+    TANK_HISTORY,
+    TANK_PROFILE,
+)
 from tankledger.sources.responses import ACCOUNT_INFO, CLAN_INFO, CLAN_LOOKUP, TANK_STATS
+from tankledger.sources.tables import read_tables
 from tankledger.sources.warehouse import Warehouse
 from tests.support import TODAY, assert_matches_sql, data_files, day, frame, response, values, write_tables
 
@@ -107,6 +120,34 @@ def test_the_cycle_reports_its_steps_and_survives_a_stop_at_any_point(spark, one
     assert data_files(tmp_path / "whole") == files
 
 
+def test_a_failing_step_ends_the_run_and_a_forgotten_day_starts_over(spark, tmp_path, monkeypatch):
+    calls, broken = [], {"second"}
+
+    def step(name, _, as_of):
+        calls.append((as_of, name))
+        if name in broken:
+            raise Stop
+        return StepCounts()
+
+    monkeypatch.setattr(refresh, "STEPS", {name: partial(step, name) for name in ("first", "second", "third")})
+    warehouse = Warehouse(spark, tmp_path)
+    with pytest.raises(Stop):
+        refresh.refresh_days(warehouse, RUN_DAY, date(2024, 4, 30))
+    broken.clear()
+    refresh.refresh_days(warehouse, RUN_DAY, date(2024, 4, 30))
+    assert [name for as_of, name in calls if as_of == TODAY] == ["first", "second", "second", "third"]
+    refresh.forget_day(warehouse, date(2024, 4, 30))
+    refresh.refresh_days(warehouse, RUN_DAY, date(2024, 4, 30))
+    assert calls[4:] == 2 * [(day(1), name) for name in refresh.STEPS]
+
+
+def test_a_wrong_folder_is_an_error_not_an_empty_day(spark, tmp_path):
+    for job in (refresh_plans.daily_refresh, refresh_plans.import_tables):
+        with pytest.raises(FileNotFoundError, match="mistyped"):
+            job(spark, tmp_path / "mistyped", tmp_path / "out")
+    assert not (tmp_path / "out").exists()
+
+
 @pytest.mark.parametrize(
     ("job", "sql"),
     [
@@ -138,6 +179,14 @@ def test_failures_are_appended_and_exported_once(spark, one_day, tmp_path):
     assert {path.read_text().splitlines()[0] for path in export.glob("*.csv")} == {",".join(ERROR_LOG.columns)}
 
 
+def test_one_pass_gives_the_lifetime_and_the_period_totals(spark, awkward_dir):
+    tables = read_tables(spark, awkward_dir, TANK_HISTORY, BLACKLIST)
+    results = tank_totals_and_periods(*tables, TODAY, [30, 90])
+    lifetime = results.where("period_days IS NULL").drop("period_days")
+    assert_matches_sql(lifetime, awkward_dir, aggregates_sql.TANK_LIFETIME_STATS)
+    assert_matches_sql(results.where("period_days IS NOT NULL"), awkward_dir, aggregates_sql.TANK_PERIOD_STATS)
+
+
 def test_aggregates_of_other_days_stay(spark, awkward_dir, tmp_path):
     earlier = values(aggregate_plans.tank_lifetime_stats(spark, awkward_dir, tmp_path, date(2024, 4, 1)))
     both = aggregate_plans.tank_lifetime_stats(spark, awkward_dir, tmp_path)
