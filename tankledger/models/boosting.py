@@ -68,10 +68,12 @@ def _stretches(weekly: DataFrame) -> DataFrame:
 
 
 def _common_noise(weekly: DataFrame) -> float:
-    """The variance of weekly form around a player's own mean, scaled to one battle and pooled over all players."""
+    """The variance of weekly form around a player's own mean, scaled to one battle and pooled over the players."""
     scatter = "sum(battles * form * form) - pow(sum(battles * form), 2) / sum(battles)"
     per_player = weekly.groupBy(PLAYER).agg(F.expr(f"{scatter} AS scatter"), F.expr("count(*) - 1 AS freedom"))
-    return max(per_player.selectExpr("try_divide(sum(scatter), sum(freedom))").first()[0] or 0.0, 1e-6)
+    # Only records long enough to hold a stretch and as many other weeks are ever tested.
+    testable = per_player.where("freedom >= 3")
+    return max(testable.selectExpr("try_divide(sum(scatter), sum(freedom))").first()[0] or 0.0, 1e-6)
 
 
 def detect_boosted_accounts(history: DataFrame, players: DataFrame, min_score: float = 4.5) -> DataFrame:

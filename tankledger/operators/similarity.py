@@ -1,5 +1,6 @@
 """Overlap between tanks' audiences and between players' garages."""
 
+import itertools
 import math
 
 import numpy as np
@@ -12,9 +13,12 @@ from tankledger.operators.ranking import top_rows_per_group
 from tankledger.schemas import PLAYER
 from tankledger.sources.scratch import checkpoint
 
-GARAGES_PER_PRODUCT = 1_024
-TANKS_PER_RESULT = 2_048
+# These bound the matrices that a task holds, however many tank ids there are.
+GARAGES_PER_PRODUCT = 2_048
+TANKS_PER_RESULT = 1_024
+# A crowded group is matched in tiles of about this many rows a side.
 TILE_ROWS = 1_000
+FINGERPRINT_WORDS = 2
 
 
 def garages(history: DataFrame) -> DataFrame:
@@ -22,48 +26,51 @@ def garages(history: DataFrame) -> DataFrame:
     return history.groupBy(PLAYER).agg(F.expr("sort_array(collect_set(tank_id)) AS tanks"))
 
 
-def co_occurrence(owned: DataFrame, weights: str = "array_repeat(1D, size(tanks))") -> DataFrame:
-    """For tanks that share a garage, the sum over garages of the product of their weights, as `weight`.
+def co_occurrence(owned: DataFrame) -> DataFrame:
+    """The `shared_players` of every two tanks that have any. A tank with itself gives its number of players.
 
-    With the default weights this counts shared players, and a tank with itself gives its number of players. Each
-    task multiplies its slice of the player-by-tank matrix with itself and sends on only the sums, so the pairs
+    Each task multiplies its slice of the player-by-tank matrix with itself and sends on only the sums, so the pairs
     within a garage never become rows.
     """
 
+    def chunks(batch):
+        tanks, half = batch["tanks"].flatten().to_numpy(), batch.num_rows // 2
+        if half and (batch.num_rows > GARAGES_PER_PRODUCT or len(np.unique(tanks)) > TANKS_PER_RESULT):
+            yield from chunks(batch.slice(0, half))
+            yield from chunks(batch.slice(half))
+        else:
+            yield batch["tanks"].value_lengths().to_numpy(), tanks
+
+    def cells(ids, totals):
+        rows, columns = np.nonzero(totals)
+        counts = totals[rows, columns]
+        return pa.record_batch({"tank_id": ids[rows], "other_tank_id": ids[columns], "shared_players": counts})
+
     def multiply(batches):
-        def cells(ids, totals):
-            rows, columns = np.nonzero(totals)
-            cell_values = {"tank_id": ids[rows], "other_tank_id": ids[columns], "weight": totals[rows, columns]}
-            return pa.record_batch(cell_values)
-
-        ids, totals = np.empty(0, np.int64), np.zeros((0, 0))
-        for batch in batches:
-            for start in range(0, batch.num_rows, GARAGES_PER_PRODUCT):
-                if len(ids) > TANKS_PER_RESULT:
-                    yield cells(ids, totals)
-                    ids, totals = ids[:0], np.zeros((0, 0))
-                chunk = batch.slice(start, GARAGES_PER_PRODUCT)
-                tanks = chunk["tanks"].flatten().to_numpy()
-                owners = np.repeat(np.arange(chunk.num_rows), chunk["tanks"].value_lengths().to_numpy())
-                known, ids = ids, np.union1d(ids, tanks)
-                matrix = np.zeros((chunk.num_rows, len(ids)))
-                matrix[owners, np.searchsorted(ids, tanks)] = chunk["weights"].flatten().to_numpy()
-                places, product = np.searchsorted(ids, known), matrix.T @ matrix
-                product[np.ix_(places, places)] += totals
-                totals = product
+        ids, totals = np.empty(0, np.int64), np.empty((0, 0), np.int64)
+        for sizes, tanks in itertools.chain.from_iterable(map(chunks, batches)):
+            if len(ids) > TANKS_PER_RESULT:
+                yield cells(ids, totals)
+                ids, totals = ids[:0], totals[:0, :0]
+            known, ids = ids, np.union1d(ids, tanks)
+            matrix = np.zeros((len(sizes), len(ids)), np.float32)
+            matrix[np.repeat(np.arange(len(sizes)), sizes), np.searchsorted(ids, tanks)] = 1
+            places, product = np.searchsorted(ids, known), (matrix.T @ matrix).astype(np.int64)
+            product[np.ix_(places, places)] += totals
+            totals = product
         yield cells(ids, totals)
 
     return (
-        owned.selectExpr("tanks", f"{weights} AS weights")
-        .mapInArrow(multiply, "tank_id bigint, other_tank_id bigint, weight double")
+        owned.select("tanks")
+        .mapInArrow(multiply, "tank_id bigint, other_tank_id bigint, shared_players bigint")
         .groupBy("tank_id", "other_tank_id")
-        .agg(F.expr("sum(weight) AS weight"))
+        .agg(F.expr("sum(shared_players) AS shared_players"))
     )
 
 
 def tank_co_play(history: DataFrame, count: int = 10) -> DataFrame:
     """For each tank, the other tanks whose players overlap most with its own, by Jaccard index."""
-    shared = checkpoint(co_occurrence(garages(history)).withColumn("shared_players", F.expr("bigint(weight)")))
+    shared = checkpoint(co_occurrence(garages(history)))
     audiences = lookup_side(shared.where("tank_id = other_tank_id").select("tank_id", "shared_players"))
     overlaps = (
         shared.where("tank_id != other_tank_id")
@@ -124,10 +131,24 @@ def _minhash_buckets(threshold: float, recall: float) -> Column:
     return F.expr(f"transform(sequence(1, {bands}), band -> xxhash64({minima}))")
 
 
+def _fingerprint() -> list[Column]:
+    """A garage as a few 64-bit words in which each tank flips one bit."""
+    flipped = f"if(pmod(hash(tank), {FINGERPRINT_WORDS}) = {{0}}, bits ^ shiftleft(1L, hash(tank, 1)), bits)"
+    word = f"aggregate(tanks, 0L, (bits, tank) -> {flipped}) AS word_{{0}}"
+    return [F.expr(word.format(number)) for number in range(FINGERPRINT_WORDS)]
+
+
 def _minhash_candidates(distinct: DataFrame, threshold: float, recall: float) -> DataFrame:
-    """Pairs of garages of compatible size that share a bucket. Crowded buckets are compared tile by tile."""
-    bucket = F.explode(_minhash_buckets(threshold, recall)).alias("bucket")
-    members = checkpoint(distinct.select("garage", F.size("tanks").alias("size"), bucket))
+    """Pairs of garages that share a bucket and may be close enough. Crowded buckets are compared tile by tile.
+
+    Two garages differ in at least as many tanks as their sizes do, and as their fingerprints do in bits. That rules
+    out chance meetings, such as over a few tanks that everyone has, inside the join and without losing a match.
+    """
+    differing_bits = " + ".join(f"bit_count(word_{n} ^ other_word_{n})" for n in range(FINGERPRINT_WORDS))
+    differing = f"greatest(abs(size - other_size), {differing_bits})"
+    best_jaccard = f"(size + other_size - {differing}) / (size + other_size + {differing})"
+    described = distinct.select("garage", "tanks", F.size("tanks").alias("size"), *_fingerprint())
+    members = checkpoint(described.withColumn("bucket", F.explode(_minhash_buckets(threshold, recall))).drop("tanks"))
     crowds = members.groupBy("bucket").agg(F.expr("count(*) AS crowd")).where("crowd > 1")
     tiled = (
         members.join(lookup_side(crowds), "bucket")
@@ -137,8 +158,8 @@ def _minhash_candidates(distinct: DataFrame, threshold: float, recall: float) ->
     meeting = F.expr("bucket = other_bucket AND tile = other_facing AND facing = other_tile")
     return (
         _spread(tiled, "bucket", "tile", "facing")
-        .join(_as_other(tiled).hint("shuffle_hash"), meeting)
-        .where(f"garage < other_garage AND least(size, other_size) / greatest(size, other_size) >= {threshold}D")
+        .join(_as_other(tiled).hint("merge"), meeting)
+        .where(f"garage < other_garage AND {best_jaccard} >= {threshold}D")
         .select("garage", "other_garage")
         .distinct()
     )

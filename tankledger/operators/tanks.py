@@ -13,7 +13,6 @@ from tankledger.functions.days import Period, utc_date
 from tankledger.functions.metrics import derived_metrics, ratio, sums, sums_or_zero, weighted_mean
 from tankledger.operators.joins import broadcast_if_small, lookup_side
 from tankledger.operators.ranking import top_rows_per_group
-from tankledger.operators.similarity import co_occurrence
 from tankledger.operators.snapshots import current_pairs, gains, latest_snapshot, with_tier
 from tankledger.operators.totals import tank_period_totals
 from tankledger.schemas import PAIR, PLAYER
@@ -298,43 +297,32 @@ def skill_adjusted_strength(
     A pair's win rate is modelled as the overall mean plus the player's skill plus the tank's effect. Skills and
     effects are fitted in turn, each shrunk towards 0 as if it had `prior_battles` more battles at the mean.
 
-    Both steps are linear, so together they are `effects = (surplus + coupling · effects) / (battles + prior)`, where
-    `coupling` says how strongly two tanks are tied through shared players. That matrix takes one pass over the
-    players, and the iterations then touch nothing that grows with them.
+    The pairs are cached by player, so an iteration finds the skills in place and shuffles only sums per tank.
     """
-    players = (
-        current_pairs(history.repartition("player_id"), blacklist)
+    pairs = (
+        current_pairs(history, blacklist)
         .where("battles > 0 AND wins BETWEEN 0 AND battles")
-        .groupBy(PLAYER)
-        .agg(
-            F.expr("collect_list(struct(tank_id, battles, wins)) AS garage"),
-            F.expr("sum(battles) AS all_battles"),
-            F.expr("sum(wins) AS all_wins"),
-        )
+        .select(*PAIR, "battles", "wins")
+        .repartition("player_id")
+        .sortWithinPartitions("player_id")
+        .persist()
     )
-    players, mean = checkpoint_with(players, "coalesce(sum(all_wins) / sum(all_battles), 0)")
-    first_skill = f"(all_wins - all_battles * {mean}D) / (all_battles + {prior_battles})"
-    surplus = F.expr("sum(wins - battles * expected) AS surplus")
-    tanks, tank_count = checkpoint_with(
-        players.selectExpr(f"{mean}D + {first_skill} AS expected", "inline(garage)")
-        .groupBy("tank_id")
-        .agg(F.expr("count(*) AS players_count"), *sums(["battles", "wins"]), surplus),
-        "count(*)",
-    )
-    weights = f"transform(garage, pair -> pair.battles / sqrt(all_battles + {prior_battles}))"
-    coupling = checkpoint(
-        co_occurrence(players.withColumn("tanks", F.col("garage.tank_id")), weights)
-        .join(broadcast_if_small(tanks, tank_count), "tank_id")
-        .withColumns({name: F.expr(f"{name} / (battles + {prior_battles})") for name in ("weight", "surplus")})
-        .select("tank_id", "other_tank_id", "weight", "surplus")
-    )
-    effects = tanks.selectExpr("tank_id", "0D AS effect")
-    for _ in range(iterations):
-        effects = (
-            coupling.join(broadcast_if_small(effects.toDF("other_tank_id", "effect"), tank_count), "other_tank_id")
-            .groupBy("tank_id")
-            .agg(F.expr("any_value(surplus) + sum(weight * effect) AS effect"))
-        )
-    return tanks.join(effects, "tank_id").selectExpr(
-        "tank_id", "players_count", "battles", "wins / battles AS raw_winrate", f"{mean}D + effect AS adjusted_winrate"
+    per_player = "OVER (PARTITION BY player_id)"
+    skill = f"sum(wins - battles * adjusted_winrate) {per_player} / (sum(battles) {per_player} + {prior_battles})"
+    try:
+        per_tank = pairs.groupBy("tank_id").agg(F.expr("count(*) AS players_count"), *sums(["battles", "wins"]))
+        per_tank, tank_count, mean = checkpoint_with(per_tank, "count(*)", "coalesce(sum(wins) / sum(battles), 0)")
+        effect = f"sum(wins - battles * ({mean}D + skill)) / (sum(battles) + {prior_battles})"
+        adjusted = per_tank.selectExpr("tank_id", f"{mean}D AS adjusted_winrate")
+        for _ in range(iterations):
+            adjusted = checkpoint(
+                pairs.join(broadcast_if_small(adjusted, tank_count), "tank_id")
+                .withColumn("skill", F.expr(skill))
+                .groupBy("tank_id")
+                .agg(F.expr(f"{mean}D + {effect} AS adjusted_winrate"))
+            )
+    finally:
+        pairs.unpersist()
+    return per_tank.join(adjusted, "tank_id").selectExpr(
+        "tank_id", "players_count", "battles", "wins / battles AS raw_winrate", "adjusted_winrate"
     )

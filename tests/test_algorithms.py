@@ -99,7 +99,7 @@ def test_co_occurrence_adds_up_across_chunks_and_partial_results(spark, monkeypa
     garages = [draw.sample(range(-5, 25), draw.randint(0, 6)) for _ in range(200)]
     expected = Counter(pair for garage in garages for pair in itertools.product(garage, repeat=2))
     found = similarity.co_occurrence(spark.createDataFrame([(garage,) for garage in garages], "tanks array<long>"))
-    assert {(a, b): weight for a, b, weight in values(found)} == expected
+    assert {(a, b): count for a, b, count in values(found)} == expected
 
 
 def check_similar_players(found, garages):
