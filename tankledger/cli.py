@@ -54,6 +54,7 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A subcommand for each of `commands`, described by its docstring."""
     parser = argparse.ArgumentParser(prog="tankledger", description="Queries and jobs over tank game statistics.")
     subparsers = parser.add_subparsers(metavar="COMMAND", required=True)
     for name, function in commands().items():
@@ -72,6 +73,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command, logging its progress, and save or print its result."""
     arguments = vars(build_parser().parse_args(argv))
     function, cores, path, shown = (arguments.pop(name) for name in ("function", "local", "save", "show"))
     logging.basicConfig(format="%(asctime)s %(message)s")

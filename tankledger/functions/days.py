@@ -63,6 +63,7 @@ class Period:
 
     @property
     def cutoff(self) -> int:
+        """The midnight at which the period starts."""
         return self.as_of - self.days * DAY
 
     @property

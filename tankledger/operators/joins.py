@@ -26,6 +26,12 @@ def lookup_side(rows: DataFrame) -> DataFrame:
     return broadcast_if_small(*checkpoint_with(rows, "count(*)"))
 
 
+def spread(rows: DataFrame, *key: str, at_most: int | None = None) -> DataFrame:
+    """Shuffle by `key` into a fixed number of partitions, which Spark will not merge for being small before a join."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(min(partitions, at_most or partitions), *key)
+
+
 def upsert(current: DataFrame, incoming: DataFrame, key: list[str]) -> DataFrame:
     """Each incoming row wholly replaces the current row of its key, or is added. Keys are unique on both sides."""
     values = [name for name in current.columns if name not in key]

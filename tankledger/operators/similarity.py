@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tankledger.operators.joins import lookup_side
+from tankledger.operators.joins import lookup_side, spread
 from tankledger.operators.ranking import top_rows_per_group
 from tankledger.schemas import PLAYER
 from tankledger.sources.scratch import checkpoint
@@ -112,9 +112,9 @@ def similar_players(
     return (
         matches.withColumn("tile", _all_tiles("owners"))
         .withColumn("other_tile", _all_tiles("other_owners"))
-        .transform(_spread, "garage", "tile")
+        .transform(spread, "garage", "tile")
         .join(tiled_owners, ["garage", "tile"])
-        .transform(_spread, "other_garage", "other_tile")
+        .transform(spread, "other_garage", "other_tile")
         .join(_as_other(tiled_owners), ["other_garage", "other_tile"])
         .where("garage != other_garage OR player_id < other_player_id")
         .withColumn("ids", F.expr("sort_array(array(player_id, other_player_id))"))
@@ -157,7 +157,7 @@ def _minhash_candidates(distinct: DataFrame, threshold: float, recall: float) ->
     )
     meeting = F.expr("bucket = other_bucket AND tile = other_facing AND facing = other_tile")
     return (
-        _spread(tiled, "bucket", "tile", "facing")
+        spread(tiled, "bucket", "tile", "facing")
         .join(_as_other(tiled).hint("merge"), meeting)
         .where(f"garage < other_garage AND {best_jaccard} >= {threshold}D")
         .select("garage", "other_garage")
@@ -175,8 +175,3 @@ def _tile_of(member: str, group_size: str) -> Column:
 
 def _all_tiles(group_size: str) -> Column:
     return F.expr(f"explode(sequence(0, ceil({group_size} / {TILE_ROWS}) - 1))")
-
-
-def _spread(rows: DataFrame, *key: str) -> DataFrame:
-    """Shuffle by `key` into a fixed number of partitions, which Spark will not merge for being small before a join."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tankledger.functions.days import Period, utc_date
 from tankledger.functions.metrics import derived_metrics, ratio, sums, sums_or_zero, weighted_mean
-from tankledger.operators.joins import broadcast_if_small, lookup_side
+from tankledger.operators.joins import broadcast_if_small, lookup_side, spread
 from tankledger.operators.ranking import top_rows_per_group
 from tankledger.operators.snapshots import current_pairs, gains, latest_snapshot, with_tier
 from tankledger.operators.totals import tank_period_totals
@@ -299,14 +299,10 @@ def skill_adjusted_strength(
 
     The pairs are cached by player, so an iteration finds the skills in place and shuffles only sums per tank.
     """
-    pairs = (
-        current_pairs(history, blacklist)
-        .where("battles > 0 AND wins BETWEEN 0 AND battles")
-        .select(*PAIR, "battles", "wins")
-        .repartition("player_id")
-        .sortWithinPartitions("player_id")
-        .persist()
-    )
+    pairs = current_pairs(history, blacklist).where("battles > 0 AND wins BETWEEN 0 AND battles")
+    pairs, pair_count = checkpoint_with(pairs.select(*PAIR, "battles", "wins"), "count(*)")
+    # Spark does not merge the small partitions of a cache, so their number is fitted to the data here.
+    pairs = spread(pairs, "player_id", at_most=pair_count // 20_000 + 1).sortWithinPartitions("player_id").persist()
     per_player = "OVER (PARTITION BY player_id)"
     skill = f"sum(wins - battles * adjusted_winrate) {per_player} / (sum(battles) {per_player} + {prior_battles})"
     try:

@@ -35,6 +35,7 @@ def fetched_on(responses: DataFrame, day: int) -> DataFrame:
 
 
 def from_endpoints(responses: DataFrame, *endpoints: str) -> DataFrame:
+    """The responses of exactly these endpoints."""
     return responses.where(F.col("endpoint").isin(*endpoints))
 
 

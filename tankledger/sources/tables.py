@@ -15,6 +15,7 @@ from tankledger.sources.files import Files
 
 
 def table_path(folder: str, table: Table) -> str:
+    """Where the folder keeps the table."""
     return f"{str(folder).rstrip('/')}/{table.name}.parquet"
 
 
@@ -41,6 +42,7 @@ def read_table(spark: SparkSession, folder: str, table: Table, parts: Sequence[s
 
 
 def read_tables(spark: SparkSession, folder: str, *tables: Table) -> list[DataFrame]:
+    """Several tables of one folder, in the order given."""
     return [read_table(spark, folder, table) for table in tables]
 
 

@@ -1,7 +1,7 @@
 """Run a stream batch by batch, with a journal for what later batches need to know.
 
-Spark hands a batch over again if the job stopped before finishing it. So every handler derives its writes only
-from the batch and from the journal of earlier batches, and repeating it writes the same again.
+Spark hands a batch over again if the job stopped before finishing it. So every handler must leave the same result
+when it is repeated, which is easiest if it relies only on the batch and on what earlier batches journalled.
 """
 
 from collections.abc import Callable

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tankledger.functions.days import among_days, day_of, floor_to
-from tankledger.operators.snapshots import distinct_days
+from tankledger.functions.days import day_of, floor_to
 from tankledger.schemas import DOUBLE, LONG, STRING, Table, longs
 from tankledger.sources.responses import envelopes
+from tankledger.sources.scratch import checkpoint_with
 from tankledger.sources.warehouse import Warehouse
-from tankledger.streaming.batches import Journal, journal_table, run_until_caught_up
+from tankledger.streaming.batches import Journal, run_until_caught_up
 
 WINDOW_SECONDS = 600
 
@@ -24,10 +24,11 @@ API_HEALTH = Table(
     key=["window_start", "endpoint"],
     partition="fetch_day",
 )
-_SEEN = journal_table(
+_SEEN = Table(
     "seen_responses",
     {**longs(["fetch_day", "window_start", "response_id", "ids_requested"]), "endpoint": STRING, "status": STRING},
-    ["window_start"],
+    key=["response_id"],
+    partition="fetch_day",
 )
 
 
@@ -35,15 +36,15 @@ def track_api_health(responses: DataFrame, warehouse: Warehouse) -> None:
     """Keep `API_HEALTH` current, counting each response once and in its own window however late it lands.
 
     A watermark would drop late rows, and without one the state store would hold every response id for ever. So a
-    few columns of each response go to the journal instead, and a batch recounts the days that it touches. That finds
-    redeliveries too, since they have the fetch time of the original.
+    few columns of each response are filed by fetch day instead, and a batch recounts just the days that it touches.
+    Counting distinct rows takes care of redeliveries, which have the original's fetch time, and of repeated batches.
     """
 
     def handle(batch: DataFrame, journal: Journal) -> None:
-        days = distinct_days(journal.write(_SEEN, batch), "fetch_day")
+        arrived, days = checkpoint_with(batch.distinct(), "collect_set(fetch_day)")
+        journal.store.append(_SEEN, arrived)
         windows = (
-            journal.so_far(_SEEN)
-            .where(among_days("fetch_day", days))
+            journal.store.read(_SEEN, days)
             .distinct()
             .groupBy("fetch_day", "window_start", "endpoint")
             .agg(

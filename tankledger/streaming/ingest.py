@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tankledger.functions.days import among_days, day_of, floor_to
+from tankledger.functions.days import DAY, among_days, day_of, floor_to
 from tankledger.jobs.errors import log_problems
 from tankledger.operators.changes import (
     ACCOUNT_CHANGED,
@@ -34,7 +34,7 @@ from tankledger.sources.responses import (
     decode_players,
     decode_tank_stats,
 )
-from tankledger.sources.scratch import checkpoint_with
+from tankledger.sources.scratch import checkpoint, checkpoint_with
 from tankledger.sources.tables import read_table
 from tankledger.sources.warehouse import Warehouse
 from tankledger.streaming.batches import Journal, journal_table, run_until_caught_up
@@ -83,7 +83,8 @@ _PLAYERS = _History(
     changed=ACCOUNT_CHANGED,
     saved=journal_table("saved_accounts", _ACCOUNT | _ORIGIN, PLAYER),
 )
-_LOOKUPS = journal_table("clan_lookups", longs(["player_id", *FETCH_ORDER]) | _CLAN, ["fetched_at"])
+# Only the latest of several lookups counts, so a repeated batch may append its own again.
+_LOOKUPS = Table("clan_lookups", longs([*PLAYER, *FETCH_ORDER, "fetch_day"]) | _CLAN, key=PLAYER, partition="fetch_day")
 
 
 def ingest_tanks(responses: DataFrame, warehouse: Warehouse) -> None:
@@ -99,18 +100,20 @@ def ingest_tanks(responses: DataFrame, warehouse: Warehouse) -> None:
 def ingest_players(responses: DataFrame, warehouse: Warehouse) -> None:
     """Apply a stream of responses to the player history, and log what fails.
 
-    Lookups are journalled too, so that a document and its lookup find each other whichever lands first.
+    Lookups are kept too, by fetch day, so that a document and its lookup find each other whichever lands first.
     """
 
     def revise(batch: DataFrame, opening: DataFrame, journal: Journal) -> _Revision:
         saved, lookups = together(
             warehouse.spark,
             lambda: _journal_changes(_PLAYERS, decode_players(batch), opening, journal),
-            lambda: journal.write(_LOOKUPS, decode_player_clans(batch)),
+            lambda: checkpoint(decode_player_clans(batch).withColumn("fetch_day", day_of("fetched_at"))),
         )
+        journal.store.append(_LOOKUPS, lookups)
         reach = lookups.select("player_id", day_of(f"fetched_at - {LOOKUP_WINDOW}").alias("collected_date"))
         revision = _revision(_PLAYERS, saved.select(reach.columns).union(reach), journal)
-        return revision._replace(rows=_with_nearby_clan(revision.rows, journal.so_far(_LOOKUPS), revision.days))
+        around = sorted({day + shift for day in revision.days for shift in (-DAY, 0, DAY)})
+        return revision._replace(rows=_with_nearby_clan(revision.rows, journal.store.read(_LOOKUPS, around)))
 
     _ingest(responses, warehouse, PLAYERS, revise, [ACCOUNT_INFO, CLAN_LOOKUP])
 
@@ -185,7 +188,7 @@ def _revision(history: _History, touched: DataFrame, journal: Journal) -> _Revis
     return _Revision(days, slots, latest_fetched(replayed.where("saved"), history.table.key, history.order))
 
 
-def _with_nearby_clan(documents: DataFrame, lookups: DataFrame, days: list[int]) -> DataFrame:
+def _with_nearby_clan(documents: DataFrame, lookups: DataFrame) -> DataFrame:
     """Add the clan of the latest lookup within the window of each document, of which there is one per player and day.
 
     Time is cut into slices as long as the window, so that a lookup meets only documents that can be near it.
@@ -194,8 +197,7 @@ def _with_nearby_clan(documents: DataFrame, lookups: DataFrame, days: list[int])
     near_slices = F.explode(F.sequence(own_slice - LOOKUP_WINDOW, own_slice + LOOKUP_WINDOW, F.lit(LOOKUP_WINDOW)))
     times = documents.select(*PLAYERS.key, F.col("fetched_at").alias("document_at"), near_slices.alias("slice"))
     nearby = (
-        lookups.where(f"fetched_at >= {min(days, default=0) - LOOKUP_WINDOW}")
-        .withColumn("slice", own_slice)
+        lookups.withColumn("slice", own_slice)
         .join(times, ["player_id", "slice"])
         .where(f"abs(fetched_at - document_at) <= {LOOKUP_WINDOW}")
     )
