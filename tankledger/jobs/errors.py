@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from tankledger.parallel import together
 from tankledger.schemas import ERROR_LOG, LONG, Table
 from tankledger.sources.exports import export_listing
 from tankledger.sources.responses import failed_responses, failures_and_rejections, from_endpoints
@@ -13,27 +14,31 @@ from tankledger.sources.warehouse import Warehouse
 _TRACED_LOG = Table(ERROR_LOG.name, {**ERROR_LOG.types, "response_id": LONG}, key=[])
 
 
-def _append_new(warehouse: Warehouse, problems: DataFrame) -> tuple[int, DataFrame | None]:
-    """Append the problems that are not logged yet. Returns the number of all, and the new rows if there are any."""
+def _find_new(warehouse: Warehouse, problems: DataFrame) -> tuple[int, DataFrame | None]:
+    """The number of problems, and those among them that are not logged yet, if there are any."""
     logged = warehouse.read(_TRACED_LOG).selectExpr("response_id", "ids", "true AS logged")
     flagged = problems.join(logged, ["response_id", "ids"], "left")
-    flagged, count, any_new = checkpoint_with(flagged, "count(*)", "count(logged) < count(*)")
-    warehouse.load(_TRACED_LOG)
-    if not any_new:
-        return count, None
-    new_rows = flagged.where("logged IS NULL")
-    warehouse.append(_TRACED_LOG, new_rows)
-    return count, new_rows.select(ERROR_LOG.columns)
+    (flagged, count, any_new), _ = together(
+        warehouse.spark,
+        lambda: checkpoint_with(flagged, "count(*)", "count(logged) < count(*)"),
+        lambda: warehouse.load(_TRACED_LOG),
+    )
+    return count, flagged.where("logged IS NULL") if any_new else None
 
 
 def log_problems(warehouse: Warehouse, responses: DataFrame, *endpoints: str) -> int:
     """See to it that the endpoints' failed responses and rejected entries are in the log, and count them."""
-    return _append_new(warehouse, failures_and_rejections(from_endpoints(responses, *endpoints)))[0]
+    count, new_rows = _find_new(warehouse, failures_and_rejections(from_endpoints(responses, *endpoints)))
+    if new_rows is not None:
+        warehouse.append(_TRACED_LOG, new_rows)
+    return count
 
 
 def log_and_export_failures(warehouse: Warehouse, responses: DataFrame, file_format: str = "csv") -> int:
     """See to it that all failed responses are in the log, and count them. Those that are new are exported too."""
-    count, new_rows = _append_new(warehouse, failed_responses(responses))
+    count, new_rows = _find_new(warehouse, failed_responses(responses))
     if new_rows is not None:
-        export_listing(new_rows, f"{warehouse.root}/reports", "new_errors", file_format)
+        # The export goes first, because once the rows are in the log a restart no longer finds them new.
+        export_listing(new_rows.select(ERROR_LOG.columns), f"{warehouse.root}/reports", "new_errors", file_format)
+        warehouse.append(_TRACED_LOG, new_rows)
     return count

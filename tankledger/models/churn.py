@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tankledger.functions.days import DAY
 from tankledger.models.linear import fit_linear
-from tankledger.sources.scratch import checkpoint_with
+from tankledger.sources.scratch import checkpoint
 
 HORIZON = 30 * DAY
 # Examples are taken as of this many days before the split day. Each leaves room for a whole horizon, and for its
@@ -60,14 +60,13 @@ def predict_churn(players: DataFrame, split: int) -> DataFrame:
     A logistic regression learns it from the same question asked on earlier days. `churned` is what really happened,
     as far as the history knows; it plays no part in the estimate.
     """
-    training = f"cut < {split}"
-    tallies = [f"count_if({training})", f"count_if({training} AND churned)"]
-    cases, total, churned = checkpoint_with(_cases(players, split), *tallies)
-    examples = cases.where(training).selectExpr(*FEATURES, "double(churned) AS label", "1D AS weight")
-    if 0 < churned < total:
-        probability = 1 / (1 + F.exp(-fit_linear(examples, FEATURES, "binomial")))
+    cases = checkpoint(_cases(players, split))
+    examples = cases.where(f"cut < {split}").selectExpr(*FEATURES, "double(churned) AS label", "1D AS weight")
+    log_odds = fit_linear(examples, FEATURES, "binomial")
+    if log_odds is None:
+        probability = F.lit(examples.selectExpr("(count_if(label = 1) + 1) / (count(*) + 2)").first()[0])
     else:
-        probability = F.lit((churned + 1) / (total + 2))
+        probability = 1 / (1 + F.exp(-log_odds))
     return cases.where(f"cut = {split}").select("player_id", "churned", probability.alias("churn_probability"))
 
 

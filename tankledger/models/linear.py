@@ -7,15 +7,22 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Just enough to keep the fit defined when features are constant or separate the outcomes perfectly.
+# Just enough to keep the fit defined when features repeat each other or separate the outcomes perfectly.
 _RIDGE = 1e-4
 # Sums of doubles depend on how rows are split over tasks. Rounding keeps that out of the model.
 _PLACES = 6
 
 
-def fit_linear(examples: DataFrame, features: Sequence[str], family: str) -> Column:
-    """The linear predictor of a generalised linear model of `label`, with examples weighted by `weight`."""
-    vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(examples)
+def fit_linear(examples: DataFrame, features: Sequence[str], family: str) -> Column | None:
+    """The linear predictor of a generalised linear model of `label`, with examples weighted by `weight`.
+
+    Constant features are left out. If none varies, or the label does not, there is nothing to learn and no model.
+    """
+    varies = examples.selectExpr(*[f"min({name}) < max({name}) AS {name}" for name in ["label", *features]]).first()
+    features = [name for name in features if varies[name]]
+    if not (varies["label"] and features):
+        return None
+    vectors = VectorAssembler(inputCols=features, outputCol="features").transform(examples)
     vectors = vectors.select("features", "label", "weight").persist()
     try:
         model = GeneralizedLinearRegression(family=family, regParam=_RIDGE, weightCol="weight", tol=1e-4).fit(vectors)

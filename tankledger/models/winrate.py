@@ -8,7 +8,7 @@ from tankledger.models.linear import fit_linear
 from tankledger.operators.joins import lookup_side
 from tankledger.operators.snapshots import latest_where
 from tankledger.schemas import PAIR
-from tankledger.sources.scratch import checkpoint, checkpoint_with
+from tankledger.sources.scratch import checkpoint
 
 TRAINING_DAYS = 30
 
@@ -68,7 +68,7 @@ def forecast_winrate(history: DataFrame, split: int) -> DataFrame:
     """
     records = checkpoint(_records(history, split))
     relative_damage = "least(greatest(coalesce(try_divide(past.damage_dealt / past.battles, tank_damage), 1), 0), 4)"
-    cases = (
+    cases = checkpoint(
         records.join(lookup_side(_tank_norms(records)), ["is_training", "tank_id"])
         .withColumn("relative_damage", F.expr(relative_damage))
         .withColumns({name: F.expr(f"coalesce({formula}, 0D)") for name, formula in FEATURES.items()})
@@ -76,8 +76,8 @@ def forecast_winrate(history: DataFrame, split: int) -> DataFrame:
         .select(*PAIR, "is_training", "battles", "wins", "mean_winrate", *FEATURES)
         .selectExpr("*", "wins / battles - mean_winrate AS label", "double(battles) AS weight")
     )
-    cases, can_learn = checkpoint_with(cases, "min(if(is_training, label, NULL)) < max(if(is_training, label, NULL))")
-    edge = fit_linear(cases.where("is_training"), FEATURES, "gaussian") if can_learn else F.col("pair_edge")
+    learned = fit_linear(cases.where("is_training"), FEATURES, "gaussian")
+    edge = F.col("pair_edge") if learned is None else learned
     bounded = F.round(F.least(F.greatest(F.col("mean_winrate") + edge, F.lit(0.0)), F.lit(1.0)), 6)
     return cases.where("NOT is_training").select(*PAIR, "battles", "wins", bounded.alias("predicted_winrate"))
 

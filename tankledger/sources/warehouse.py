@@ -77,7 +77,9 @@ class Warehouse:
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows in new files, one per partition of `rows`."""
         self.load(table)
-        _writer(table, rows).mode("append").parquet(table_path(self.root, table))
+        # Under the default attempt number, the commit would also publish whatever a killed append had finished.
+        writer = _writer(table, rows).option("mapreduce.job.application.attempt.id", uuid.uuid4().int % 2**31)
+        writer.mode("append").parquet(table_path(self.root, table))
 
     def upsert(self, table: Table, rows: DataFrame, partitions: Sequence[int] | None = None) -> None:
         """Replace stored rows by key and add the rest. Naming the partitions of `rows` spares all the others."""

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tankledger.functions.days import midnight
-from tankledger.models import boosting, churn, playstyles, recommendations, winrate
+from tankledger.models import boosting, churn, linear, playstyles, recommendations, winrate
 from tankledger.plans import models
 from tankledger.plans.common_sql import NEWEST_PAIRS, NEWEST_PLAYERS, PAIR, newest
 from tankledger.plans.defaults import SPLIT_DAY
@@ -29,6 +29,14 @@ def tampered(rows, column, change):
     return rows.withColumn(column, F.expr(f"if(collected_date >= {SPLIT}, {change}, {column})"))
 
 
+def test_a_linear_fit_passes_over_constants_and_needs_something_to_learn(spark):
+    examples = spark.range(20).selectExpr("double(id) AS x", "7D AS constant", "3 - 2D * id AS label", "1D AS weight")
+    fitted = examples.select("label", linear.fit_linear(examples, ["constant", "x"], "gaussian")).collect()
+    assert all(estimate == pytest.approx(label, abs=0.01) for label, estimate in fitted)
+    assert linear.fit_linear(examples, ["constant"], "gaussian") is None
+    assert linear.fit_linear(examples.limit(1), ["x"], "gaussian") is None
+
+
 def test_churn_covers_the_active_players_with_their_real_outcome(spark, data_dir):
     result = models.predict_churn(spark, data_dir)
     sql = f"""

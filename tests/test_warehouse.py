@@ -1,5 +1,6 @@
 """Keyed writes, exports and the shared scratch folder."""
 
+import shutil
 from types import SimpleNamespace
 
 import pytest
@@ -78,6 +79,15 @@ def test_a_partition_lost_between_the_two_moves_of_a_killed_job_comes_back(spark
     assert values(Warehouse(spark, tmp_path / "out").read(PLAYERS)) == rows
 
 
+def test_an_append_does_not_pick_up_the_files_of_a_killed_one(spark, warehouse, tmp_path):
+    warehouse.load(CLAN_MEMBERS)
+    table = tmp_path / "out" / "clan_members.parquet"
+    # What a kill leaves: a task that had finished in a job that had not.
+    shutil.copytree(table / "part=all", table / "_temporary" / "0" / "task_1_m_000000" / "part=killed")
+    warehouse.append(CLAN_MEMBERS, frame(spark, CLAN_MEMBERS, [dict(player_id=2)]))
+    assert values(warehouse.read(CLAN_MEMBERS)) == [(1, 5), (2, None)]
+
+
 def test_a_scan_opens_only_the_requested_day(spark, warehouse):
     warehouse.load(PLAYERS)
     today = warehouse.scan_snapshots(PLAYERS, day(0))
