@@ -11,7 +11,7 @@ from tankledger.functions.days import Period
 from tankledger.jobs.counts import StepCounts
 from tankledger.operators.periods import player_period_deltas
 from tankledger.operators.profile import player_tank_features, tank_profile
-from tankledger.operators.snapshots import distinct_days, exclude_blacklist, latest_partition
+from tankledger.operators.snapshots import distinct_days, exclude_blacklist
 from tankledger.operators.totals import (
     tank_period_totals,
     tank_period_totals_by_day,
@@ -100,5 +100,5 @@ def store_pair_features(warehouse: Warehouse, as_of: int) -> None:
 
 def rebuild_tank_profile(warehouse: Warehouse, min_tier: int) -> None:
     """Replace the tank profile by one made from the latest day of stored features. A failure leaves the old one."""
-    features = latest_partition(warehouse.read(PAIR_FEATURES))
+    features = warehouse.read_latest(PAIR_FEATURES)
     warehouse.replace(TANK_PROFILE, tank_profile(features, warehouse.read(TANKS), min_tier))

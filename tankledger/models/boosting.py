@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from tankledger.functions.days import utc_date
 from tankledger.functions.metrics import sums
 from tankledger.operators.joins import lookup_side
+from tankledger.operators.players import with_nickname
 from tankledger.operators.ranking import top_rows_per_group
-from tankledger.operators.snapshots import gains, latest_snapshot
+from tankledger.operators.snapshots import gains
 from tankledger.schemas import PAIR, PLAYER
 from tankledger.sources.scratch import checkpoint
 
@@ -109,7 +110,7 @@ def detect_boosted_accounts(history: DataFrame, players: DataFrame, min_score: f
     order = [F.desc("score"), F.col("first_week"), F.col("inside.last_week")]
     return (
         top_rows_per_group(suspicious, "player_id", order, 1)
-        .join(latest_snapshot(players, PLAYER), PLAYER, "left")
+        .transform(with_nickname, players)
         .selectExpr(
             "player_id",
             "nickname",

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tankledger.functions.days import Period
 from tankledger.functions.metrics import derived_metrics, sums, sums_or_zero
 from tankledger.operators import graph
-from tankledger.operators.joins import lookup_side
+from tankledger.operators.joins import lookup_side, union_all
 from tankledger.operators.periods import player_period_deltas
 from tankledger.operators.ranking import with_standing
 from tankledger.operators.snapshots import gains, mode_counters, timeline, with_tier
@@ -72,10 +72,18 @@ def clan_transfers(players: DataFrame) -> DataFrame:
 def clan_tier_activity(history: DataFrame, players: DataFrame, tanks: DataFrame) -> DataFrame:
     """Tank results per tier, credited to the clan that the player was last seen in when they were played."""
     counters = ["battles", "wins", "damage_dealt"]
+    played = with_tier(gains(history, PAIR, counters), tanks).where("last_battle_time IS NOT NULL")
+    # An as-of join: sightings and gains share one timeline. The struct keeps a sighting without a clan from being
+    # passed over, and a sighting, having no tier, sorts before a gain of the same second.
+    events = [
+        players.selectExpr("player_id", "collected_date AS at", "struct(clan_id) AS sighting"),
+        played.selectExpr("player_id", "last_battle_time AS at", "tier", *counters),
+    ]
+    so_far = Window.partitionBy(PLAYER).orderBy("at", "tier").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        with_tier(gains(history, PAIR, counters), tanks)
-        .join(membership_spells(players).where("clan_id IS NOT NULL"), PLAYER)
-        .where("valid_from <= last_battle_time AND (valid_to IS NULL OR last_battle_time < valid_to)")
+        union_all(events)
+        .withColumn("clan_id", F.last("sighting", ignorenulls=True).over(so_far)["clan_id"])
+        .where("tier IS NOT NULL AND clan_id IS NOT NULL")
         .groupBy("clan_id", "tier")
         .agg(F.expr("count(DISTINCT player_id) AS players_count"), *sums(counters))
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tankledger.functions.days import DAY, day_of, utc_date
 from tankledger.functions.metrics import RATES, derived_metrics, sums, sums_or_zero
-from tankledger.operators.joins import lookup_side
+from tankledger.operators.joins import broadcast_if_small, lookup_side
 from tankledger.operators.periods import period_bounds
 from tankledger.operators.ranking import with_standing
 from tankledger.operators.snapshots import (
@@ -20,7 +20,7 @@ from tankledger.operators.snapshots import (
     with_tier,
 )
 from tankledger.schemas import PAIR, PLAYER, REPORT_COUNTERS
-from tankledger.sources.scratch import checkpoint
+from tankledger.sources.scratch import checkpoint, checkpoint_with
 
 
 def current_players(players: DataFrame) -> DataFrame:
@@ -39,6 +39,13 @@ def current_players(players: DataFrame) -> DataFrame:
     )
 
 
+def with_nickname(rows: DataFrame, players: DataFrame) -> DataFrame:
+    """Add each row's current `nickname`. For a short list, only its own players' histories are shuffled."""
+    rows, count = checkpoint_with(rows, "count(*)")
+    named = players.join(broadcast_if_small(rows.select(PLAYER), count), PLAYER, "left_semi")
+    return rows.join(latest_snapshot(named, PLAYER).select("player_id", "nickname"), PLAYER, "left")
+
+
 def current_player_tanks(history: DataFrame, tanks: DataFrame, min_tier: int = 7) -> DataFrame:
     """Each player's current lifetime rates on every tank of `min_tier` and up."""
     # The tier filter goes before the shuffle, and the names are added after it.

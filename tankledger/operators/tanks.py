@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tankledger.functions.days import Period, utc_date
 from tankledger.functions.metrics import derived_metrics, ratio, sums, sums_or_zero, weighted_mean
 from tankledger.operators.joins import broadcast_if_small, lookup_side, spread
+from tankledger.operators.players import with_nickname
 from tankledger.operators.ranking import top_rows_per_group
 from tankledger.operators.snapshots import current_pairs, gains, latest_snapshot, with_tier
 from tankledger.operators.totals import tank_period_totals
@@ -189,7 +190,7 @@ def tank_leaderboards(
     order = [F.desc("avg_damage_dealt"), F.desc("battles"), F.col("player_id")]
     return (
         top_rows_per_group(contenders, "tank_id", order, count)
-        .join(latest_snapshot(players, PLAYER).select("player_id", "nickname"), PLAYER, "left")
+        .transform(with_nickname, players)
         .select("tank_id", "position", "player_id", "nickname", "battles", "avg_damage_dealt")
     )
 

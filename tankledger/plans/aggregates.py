@@ -9,6 +9,7 @@ from tankledger.functions.days import DAY, Period, midnight
 from tankledger.jobs import aggregates
 from tankledger.operators import periods, profile
 from tankledger.operators.joins import union_all
+from tankledger.operators.snapshots import with_tier
 from tankledger.operators.totals import tank_period_totals
 from tankledger.plans.defaults import MIN_TIER, REPORT_DAYS, REPORT_TIERS, RUN_DAY
 from tankledger.schemas import (
@@ -133,5 +134,5 @@ def top_tanks(
 ) -> DataFrame:
     """The high-tier tanks with the best battle-weighted win rate of the last 30 days."""
     players, history, tanks = read_tables(spark, data_dir, PLAYERS, TANK_HISTORY, TANKS)
-    features = profile.player_tank_features(players, history, midnight(run_day))
+    features = profile.player_tank_features(players, with_tier(history, tanks, min_tier=min_tier), midnight(run_day))
     return profile.top_tanks(profile.tank_profile(features, tanks, min_tier), count)

@@ -50,6 +50,13 @@ class Warehouse:
         folders = self._folders(table, partitions)
         return read_table(self.spark, self.root, table, folders) if folders else empty_table(self.spark, table)
 
+    def read_latest(self, table: Table) -> DataFrame:
+        """The rows of the table's greatest day. The folder names tell which it is, so no other day is opened."""
+        self.load(table)
+        days = sorted((int(folder.rpartition("=")[2]) for folder in self._folders(table, None)), reverse=True)
+        latest_first = (self.read(table, [day]) for day in days)
+        return next((rows for rows in latest_first if not rows.isEmpty()), empty_table(self.spark, table))
+
     def scan_snapshots(self, table: Table, day: int | None = None, players: DataFrame | None = None) -> DataFrame:
         """A history's rows, optionally only those of one day and of a set of players of any size."""
         rows = self.read(table, None if day is None else [day])

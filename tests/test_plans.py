@@ -42,7 +42,9 @@ def test_a_body_is_parsed_once(plan_of, query):
     assert (optimized.count("from_json("), optimized.count("parseJson(")) == (1, 1)
 
 
-def test_leaderboards_are_cut_down_before_they_meet_by_tank(plan_of):
+def test_leaderboards_are_cut_down_before_they_meet_by_tank(plan_of, monkeypatch):
+    # Adding the names checkpoints the ranking, which would hide its plan.
+    monkeypatch.setattr("tankledger.operators.tanks.with_nickname", lambda rows, _: rows.selectExpr("*", "'' nickname"))
     assert re.search(r"WindowGroupLimit \[tank_id.*Partial", plan_of(tanks.tank_leaderboards))
 
 

@@ -54,6 +54,12 @@ def test_a_day_that_becomes_empty_keeps_no_rows_and_can_be_filled_again(spark, w
     assert values(warehouse.read(PLAYERS, [day(-1)]), "nickname") == [("back",)]
 
 
+def test_the_latest_day_is_the_last_that_has_rows(spark, warehouse):
+    assert values(warehouse.read_latest(PLAYERS), "collected_date") == [(day(0),), (day(0),)]
+    warehouse.replace(PLAYERS, frame(spark, PLAYERS, []), [day(0)])
+    assert values(warehouse.read_latest(PLAYERS), "collected_date") == [(day(-1),)]
+
+
 def test_replacing_a_table_with_nothing_empties_it(spark, warehouse):
     for table in (PLAYERS, CLAN_MEMBERS):
         warehouse.replace(table, frame(spark, table, []))
