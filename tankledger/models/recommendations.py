@@ -79,9 +79,9 @@ def fit_tank_model(garages: DataFrame, tanks: DataFrame) -> TankModel:
     shared = co_occurrence(garages).where("tank_id != other_tank_id")
     if len(evidence) < len(tank_ids):
         shared = shared.where(F.col("tank_id").isin(tank_ids[evidence].tolist()))
-    rows, columns, counts = (column.to_numpy() for column in shared.toArrow().columns)
+    rows, columns, players = (column.to_numpy() for column in shared.toArrow().columns)
     together = np.zeros((len(evidence), len(tank_ids)))
-    together[np.searchsorted(tank_ids[evidence], rows), np.searchsorted(tank_ids, columns)] = counts
+    together[np.searchsorted(tank_ids[evidence], rows), np.searchsorted(tank_ids, columns)] = players
 
     by_chance = np.outer(together.sum(axis=1), together.sum(axis=0)) / max(together.sum(), 1)
     affinity = np.log((together + COMPANION_PRIOR) / (by_chance + COMPANION_PRIOR))

@@ -44,17 +44,22 @@ def _read_bodies(responses: DataFrame, shape: str) -> DataFrame:
 
     Nearly all bodies fit the shape and go through the typed parser, which is about twice as fast. It gives up on a
     whole body over one misfit, so those are read again as variants. Their numbers go by way of text, because a variant
-    would turn `true` and 1.5 into 1. Both parsers ignore text after the first value; a marker after the body shows it.
+    would turn `true` and 1.5 into 1.
+
+    Both parsers ignore any text after the first value. To show it, the body is read as the only element of a list
+    that is followed by a marker.
     """
     strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "misfit"}
-    marked = F.expr("""concat('{"body":', body, ',"marker":true}')""")
+    marked = F.expr("""concat('{"body":[', body, '],"marker":true}')""")
     as_text = re.sub(r"\b(bigint|int|double)\b", "string", shape)
-    tolerant = f"try_cast(try_variant_get(variant, '$.body', '{as_text}') AS {shape})"
+    tolerant = f"try_cast(try_variant_get(variant, '$.body[0]', '{as_text}') AS {shape})"
     envelope = f"""CASE
-        WHEN typed.misfit IS NULL AND typed.marker THEN typed.body
-        WHEN try_variant_get(variant, '$.marker', 'boolean') THEN {tolerant} END"""
+        WHEN typed.misfit IS NULL AND typed.marker THEN if(size(typed.body) = 1, typed.body[0], NULL)
+        WHEN try_variant_get(variant, '$.marker', 'boolean') AND try_variant_get(variant, '$.body[1]') IS NULL
+            THEN {tolerant} END"""
+    typed = F.from_json(marked, f"body array<{shape}>, marker boolean, misfit string", strict)
     return (
-        responses.withColumn("typed", F.from_json(marked, f"body {shape}, marker boolean, misfit string", strict))
+        responses.withColumn("typed", typed)
         .withColumn("variant", F.expr("try_parse_json(typed.misfit)"))
         # Filters cannot be pushed below a generator. Below a projection, each would parse the body once more.
         .withColumn("envelope", F.expr(f"explode(array({envelope}))"))
@@ -211,6 +216,7 @@ def entry_verdicts(responses: DataFrame) -> DataFrame:
 
     A response without entries keeps one row with no `entity_id`, so failures are found in the same pass.
     """
+    # A cast to any list or struct type is null exactly if the value is no list or no object.
     verdict = f"""CASE
         WHEN entity_id IS NULL THEN NULL
         WHEN endpoint = '{TANK_STATS}' THEN if(try_cast(payload AS array<boolean>) IS NULL, 'not_a_list', 'usable')
@@ -254,11 +260,11 @@ def failures_and_rejections(responses: DataFrame) -> DataFrame:
 
 def _log_rows(problems: DataFrame) -> DataFrame:
     # The log's vocabulary: field, code and message for each kind of problem.
-    problem = """CAST(CASE status
+    problem = """CASE status
         WHEN 'api_error' THEN array(
             coalesce(error.field, 'unknown'), coalesce(error.code, 'None'), coalesce(error.message, 'unknown'))
         WHEN 'malformed' THEN array('EXCEPTION', 'NETWORK_ERROR', 'malformed')
-        ELSE array('payload', 'REJECTED', verdict) END AS array<string>)"""
+        ELSE array('payload', 'REJECTED', verdict) END"""
     ids = "coalesce(string(entity_id), array_join(CAST(requested_ids AS array<string>), ','))"
     return (
         problems.withColumn("problem", F.expr(problem))
