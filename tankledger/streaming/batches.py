@@ -30,6 +30,10 @@ class Journal:
     def write(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make `rows` this batch's part of the table, and return them as stored."""
         self.store.replace(table, rows.withColumn("batch_id", F.lit(self.batch_id)), [self.batch_id])
+        return self.own(table)
+
+    def own(self, table: Table) -> DataFrame:
+        """What this batch wrote, be it in an earlier attempt."""
         return self.store.read(table, [self.batch_id]).drop("batch_id")
 
     def earlier(self, table: Table) -> DataFrame:

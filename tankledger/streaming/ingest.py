@@ -2,7 +2,8 @@
 
 The result is as if all answers had been applied in fetch order, whenever they arrive. A late answer can show that
 a row saved for a later day was no change after all. So saved answers are journalled, and a batch replays them for
-the keys it touches, starting from the history in the source folder, which has to stay as it was.
+the keys it touches. The history changes in place, so each journalled answer also records what a replay has to know
+of it as it was: the key's `opening_time`, and the `displaced` row of its day.
 """
 
 from collections.abc import Callable
@@ -11,8 +12,9 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
-from tankledger.functions.days import DAY, among_days, day_of, floor_to
+from tankledger.functions.days import DAY, day_of, floor_to
 from tankledger.jobs.errors import log_problems
 from tankledger.operators.changes import (
     ACCOUNT_CHANGED,
@@ -21,7 +23,7 @@ from tankledger.operators.changes import (
     pair_known_times,
     player_high_water,
 )
-from tankledger.operators.joins import broadcast_if_small, upsert
+from tankledger.operators.joins import broadcast_if_small, union_all, upsert
 from tankledger.operators.snapshots import latest_fetched
 from tankledger.parallel import together
 from tankledger.schemas import INT, PAIR, PLAYER, PLAYERS, TANK_HISTORY, Table, longs
@@ -35,7 +37,6 @@ from tankledger.sources.responses import (
     decode_tank_stats,
 )
 from tankledger.sources.scratch import checkpoint, checkpoint_with
-from tankledger.sources.tables import read_table
 from tankledger.sources.warehouse import Warehouse
 from tankledger.streaming.batches import Journal, journal_table, run_until_caught_up
 
@@ -56,14 +57,19 @@ class _History:
 
 
 class _Revision(NamedTuple):
-    """What a batch does to a history: on these `days`, the `slots` (key and day) now have just these saved `rows`."""
+    """What a batch does to a history: each of the `slots`, a key and day, gets its saved row, or its displaced one."""
 
     days: list[int]
     slots: DataFrame
-    rows: DataFrame
+    saved: DataFrame
+    displaced: DataFrame
+
+
+def _saved_answers(table: Table, answer: dict[str, DataType]) -> Table:
+    types = {**answer, **longs([*FETCH_ORDER, "opening_time"]), "displaced": table.schema}
+    return journal_table("saved_answers", types, table.key)
 
 
-_ORIGIN = longs([*FETCH_ORDER, "opening_time"])
 _ACCOUNT = {name: kind for name, kind in PLAYERS.types.items() if name not in CLAN_COLUMNS}
 _CLAN = {name: PLAYERS.types[name] for name in CLAN_COLUMNS}
 
@@ -73,7 +79,7 @@ _TANKS = _History(
     order=[*FETCH_ORDER, "position"],
     known_times=pair_known_times,
     changed=TANK_CHANGED,
-    saved=journal_table("saved_tanks", {**TANK_HISTORY.types, **_ORIGIN, "position": INT}, PAIR),
+    saved=_saved_answers(TANK_HISTORY, {**TANK_HISTORY.types, "position": INT}),
 )
 _PLAYERS = _History(
     table=PLAYERS,
@@ -81,7 +87,7 @@ _PLAYERS = _History(
     order=FETCH_ORDER,
     known_times=player_high_water,
     changed=ACCOUNT_CHANGED,
-    saved=journal_table("saved_accounts", _ACCOUNT | _ORIGIN, PLAYER),
+    saved=_saved_answers(PLAYERS, _ACCOUNT),
 )
 # Only the latest of several lookups counts, so a repeated batch may append its own again.
 _LOOKUPS = Table("clan_lookups", longs([*PLAYER, *FETCH_ORDER, "fetch_day"]) | _CLAN, key=PLAYER, partition="fetch_day")
@@ -90,8 +96,8 @@ _LOOKUPS = Table("clan_lookups", longs([*PLAYER, *FETCH_ORDER, "fetch_day"]) | _
 def ingest_tanks(responses: DataFrame, warehouse: Warehouse) -> None:
     """Apply a stream of responses to the tank history, for all players, and log what fails."""
 
-    def revise(batch: DataFrame, opening: DataFrame, journal: Journal) -> _Revision:
-        saved = _journal_changes(_TANKS, decode_tank_stats(batch), opening, journal)
+    def revise(batch: DataFrame, journal: Journal) -> _Revision:
+        saved = _journal_changes(_TANKS, decode_tank_stats(batch), warehouse, journal)
         return _revision(_TANKS, saved, journal)
 
     _ingest(responses, warehouse, TANK_HISTORY, revise, [TANK_STATS])
@@ -103,17 +109,17 @@ def ingest_players(responses: DataFrame, warehouse: Warehouse) -> None:
     Lookups are kept too, by fetch day, so that a document and its lookup find each other whichever lands first.
     """
 
-    def revise(batch: DataFrame, opening: DataFrame, journal: Journal) -> _Revision:
+    def revise(batch: DataFrame, journal: Journal) -> _Revision:
         saved, lookups = together(
             warehouse.spark,
-            lambda: _journal_changes(_PLAYERS, decode_players(batch), opening, journal),
+            lambda: _journal_changes(_PLAYERS, decode_players(batch), warehouse, journal),
             lambda: checkpoint(decode_player_clans(batch).withColumn("fetch_day", day_of("fetched_at"))),
         )
         journal.store.append(_LOOKUPS, lookups)
         reach = lookups.select("player_id", day_of(f"fetched_at - {LOOKUP_WINDOW}").alias("collected_date"))
         revision = _revision(_PLAYERS, saved.select(reach.columns).union(reach), journal)
         around = sorted({day + shift for day in revision.days for shift in (-DAY, 0, DAY)})
-        return revision._replace(rows=_with_nearby_clan(revision.rows, journal.store.read(_LOOKUPS, around)))
+        return revision._replace(saved=_with_nearby_clan(revision.saved, journal.store.read(_LOOKUPS, around)))
 
     _ingest(responses, warehouse, PLAYERS, revise, [ACCOUNT_INFO, CLAN_LOOKUP])
 
@@ -122,24 +128,18 @@ def _ingest(
     responses: DataFrame,
     warehouse: Warehouse,
     table: Table,
-    revise: Callable[[DataFrame, DataFrame, Journal], _Revision],
+    revise: Callable[[DataFrame, Journal], _Revision],
     endpoints: list[str],
 ) -> None:
-    if warehouse.source in (None, warehouse.root):
-        raise ValueError("Streaming ingest needs its opening history in a folder other than the one it writes to.")
-    opening = read_table(warehouse.spark, warehouse.source, table)
-
     def handle(batch: DataFrame, journal: Journal) -> None:
-        (days, slots, rows), *_ = together(
+        (days, slots, saved, displaced), *_ = together(
             warehouse.spark,
-            lambda: revise(batch, opening, journal),
+            lambda: revise(batch, journal),
             lambda: log_problems(warehouse, batch, *endpoints),
             lambda: warehouse.load(table),
         )
         if days:
-            # A slot whose answers have all been withdrawn gets its opening row back, if it had one.
-            displaced = opening.where(among_days("collected_date", days)).join(slots, table.key, "left_semi")
-            warehouse.splice(table, slots, upsert(displaced, rows, table.key), days)
+            warehouse.splice(table, slots, upsert(displaced, saved, table.key), days)
 
     run_until_caught_up(responses, warehouse, f"ingest_{table.name}", handle)
 
@@ -164,19 +164,28 @@ def _replay(history: _History, answers: DataFrame, *tie_break: str) -> DataFrame
     return answers.withColumn("known_time", known_time).withColumn("saved", F.expr(history.changed))
 
 
-def _journal_changes(history: _History, answers: DataFrame, opening: DataFrame, journal: Journal) -> DataFrame:
+def _journal_changes(history: _History, answers: DataFrame, warehouse: Warehouse, journal: Journal) -> DataFrame:
     """Journal the batch's answers that are changes. More answers can only raise the bar, so the rest never will be."""
-    contenders, count = checkpoint_with(_contenders(history, answers), "count(*)")
-    touched = broadcast_if_small(contenders.select(history.ids), count)
+    # An earlier attempt may have changed the history already, so its verdicts stand.
+    if not (decided := journal.own(history.saved)).isEmpty():
+        return decided
+    table, ids = history.table, history.ids
+    contenders, count, days = checkpoint_with(_contenders(history, answers), "count(*)", "collect_set(collected_date)")
+    touched = broadcast_if_small(contenders.select(ids), count)
+    rivals = journal.earlier(history.saved).join(touched, ids, "left_semi").drop("displaced")
+    # The history still shows a key's opening time, and a slot's opening row, until the journal has an answer for it.
+    stored_times = history.known_times(warehouse.read(table).join(touched, ids, "left_semi"))
+    opening_times = upsert(stored_times, rivals.selectExpr(*ids, "opening_time AS known_time").distinct(), ids)
+    opening_rows = warehouse.read(table, days).select(*table.key, F.struct("*").alias("displaced"))
     arrived = (
-        contenders.join(history.known_times(opening.join(touched, history.ids, "left_semi")), history.ids, "left")
+        contenders.join(opening_times, ids, "left")
         .where(history.changed)
         .withColumnRenamed("known_time", "opening_time")
         .withColumn("is_new", F.lit(True))
     )
-    rivals = journal.earlier(history.saved).join(touched, history.ids, "left_semi").withColumn("is_new", F.lit(False))
-    judged = _replay(history, arrived.unionByName(rivals), "is_new")
-    return journal.write(history.saved, judged.where("is_new AND saved"))
+    saved = _replay(history, union_all([arrived, rivals]), "is_new").where("is_new AND saved")
+    with_displaced = saved.join(opening_rows.join(rivals, table.key, "left_anti"), table.key, "left")
+    return journal.write(history.saved, with_displaced)
 
 
 def _revision(history: _History, touched: DataFrame, journal: Journal) -> _Revision:
@@ -185,7 +194,8 @@ def _revision(history: _History, touched: DataFrame, journal: Journal) -> _Revis
     replayed = _replay(history, journal.so_far(history.saved).join(since, history.ids)).where("collected_date >= since")
     replayed, days, count = checkpoint_with(replayed, "collect_set(collected_date)", "count(*)")
     slots = broadcast_if_small(replayed.select(history.table.key), count)
-    return _Revision(days, slots, latest_fetched(replayed.where("saved"), history.table.key, history.order))
+    saved = latest_fetched(replayed.where("saved").drop("displaced"), history.table.key, history.order)
+    return _Revision(days, slots, saved, replayed.where("displaced IS NOT NULL").select("displaced.*").distinct())
 
 
 def _with_nearby_clan(documents: DataFrame, lookups: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tankledger.plans import streams, streams_sql
+from tankledger.plans.refresh import import_tables
 from tankledger.schemas import ERROR_LOG, PLAYERS, RESPONSES, TANK_HISTORY
 from tankledger.sources.responses import ACCOUNT_INFO, CLAN_INFO, CLAN_LOOKUP, TANK_STATS
 from tankledger.sources.warehouse import Warehouse
@@ -122,6 +123,7 @@ def test_totals_carry_on_through_folds_of_a_journal_that_stays_small(spark, tmp_
     assert len(list((tmp_path / "out").glob("_streams/*/pairs.parquet/batch_id=*"))) == 4
 
 
-def test_ingest_refuses_to_overwrite_its_own_opening_history(spark, awkward_dir):
-    with pytest.raises(ValueError, match="opening history"):
-        streams.stream_tank_ingest(spark, awkward_dir, awkward_dir)
+def test_ingest_runs_in_place_on_a_warehouse(spark, awkward_dir, tmp_path):
+    import_tables(spark, awkward_dir, tmp_path)
+    result = streams.stream_player_ingest(spark, tmp_path, tmp_path)
+    assert_matches_sql(result, awkward_dir, streams_sql.STREAM_PLAYER_INGEST)
