@@ -5,9 +5,12 @@ import itertools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tankledger.operators.joins import broadcast_if_small, lookup_side, union_all
+from tankledger.operators.joins import broadcast_if_small, lookup_side, skew_join, union_all
 from tankledger.sources.scratch import checkpoint, checkpoint_with, written_out
 
+# As a graph shrinks from step to step, so does the number of its tasks and files.
+EDGES_PER_TASK = 100_000
+
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Add to each `node` a `component` label, equal for nodes joined by any chain of undirected (`src`, `dst`) edges.
@@ -16,24 +19,27 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     removes a constant share of the nodes, so even a long chain takes a logarithmic number of steps (randomised
     contraction; Bögeholz, Brand and Todor, 2020). Labels are arbitrary ids from within the component.
     """
-    labelled = nodes.withColumn("component", F.col("node"))
+    steps = []
     for step in itertools.count():
         both_ways = edges.where("src != dst").selectExpr("stack(2, src, dst, dst, src) AS (src, dst)")
         edges, edge_count = checkpoint_with(both_ways.distinct(), "count(*)")
         if not edge_count:
-            return labelled
+            break
+        edges = edges.coalesce(1 + edge_count // EDGES_PER_TASK)
         first = f"if(min(xxhash64(dst, {step})) < xxhash64(src, {step}), min_by(dst, xxhash64(dst, {step})), src)"
-        merges = broadcast_if_small(written_out(edges.groupBy("src").agg(F.expr(f"{first} AS merged"))), edge_count)
-        labelled = (
-            labelled.join(merges.toDF("component", "merged"), "component", "left")
-            .withColumn("component", F.coalesce("merged", "component"))
-            .drop("merged")
-        )
-        edges = (
-            edges.join(merges.toDF("src", "new_src"), "src")
-            .join(merges.toDF("dst", "new_dst"), "dst")
-            .selectExpr("new_src AS src", "new_dst AS dst")
-        )
+        merges = edges.groupBy("src").agg(F.expr(f"{first} AS merged"))
+        merges = written_out(merges.coalesce(1 + edge_count // EDGES_PER_TASK))
+        steps.append((merges, edge_count))
+        for end, other in [("src", "dst"), ("dst", "src")]:
+            edges = skew_join(edges, merges.toDF(end, "merged"), [end], [other], side_rows=edge_count)
+            edges = edges.selectExpr(f"merged AS {end}", other)
+    # Going back from the last step, each one looks up only its own nodes, and a component is never a join key.
+    labels, label_count = nodes.selectExpr("node", "node AS component").limit(0), 0
+    for merges, edge_count in reversed(steps):
+        later = skew_join(merges, labels.toDF("merged", "component"), ["merged"], ["src"], "left", label_count)
+        labels, label_count = later.selectExpr("src AS node", "coalesce(component, merged) AS component"), edge_count
+    labelled = nodes.join(broadcast_if_small(labels, label_count), "node", "left")
+    return labelled.withColumn("component", F.coalesce("component", "node"))
 
 
 def hop_distances(links: DataFrame, seeds: DataFrame) -> DataFrame:

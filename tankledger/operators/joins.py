@@ -3,13 +3,15 @@
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tankledger.sources.scratch import checkpoint_with
+from tankledger.sources.scratch import checkpoint, checkpoint_with
 
 # Lookup sides have a handful of numeric columns, so this many rows take some tens of megabytes.
 BROADCAST_ROWS = 500_000
+# A join key with more rows than this is dealt over several tasks.
+HOT_KEY_ROWS = 100_000
 
 
 def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
@@ -26,6 +28,44 @@ def lookup_side(rows: DataFrame) -> DataFrame:
     return broadcast_if_small(*checkpoint_with(rows, "count(*)"))
 
 
+def salted(
+    rows: DataFrame, side: DataFrame, key: list[str], by: list[str], share: int | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Add a `_salt` to both frames, so that a join on the key and the salt meets about `share` rows at a time.
+
+    The rows of a hot key are dealt out by a hash of the `by` columns, which a repeated task does the same way, and
+    the side's rows are repeated for each salt. Only the hottest `BROADCAST_ROWS` keys are listed; any other key holds
+    too small a part of the rows to matter. The key columns of `rows` are read one more time to find them.
+    """
+    counted = rows.groupBy(*key).agg(F.ceil(F.count("*") / (share or HOT_KEY_ROWS)).alias("_salts"))
+    hot, hot_count = checkpoint_with(counted.where("_salts > 1"), "count(*)")
+    if hot_count > BROADCAST_ROWS:
+        hot = checkpoint(hot.orderBy(F.desc("_salts")).limit(BROADCAST_ROWS))
+    hot = F.broadcast(hot.select(F.struct(*key).alias("_hot"), "_salts"))
+
+    def with_salt(frame: DataFrame, salt: Column) -> DataFrame:
+        # Comparing structs lets a null key be hot as well.
+        return frame.join(hot, F.struct(*key) == F.col("_hot"), "left").withColumn("_salt", salt).drop("_hot", "_salts")
+
+    salts = F.coalesce("_salts", F.lit(1))
+    return with_salt(rows, F.pmod(F.xxhash64(*by), salts)), with_salt(side, F.explode(F.sequence(F.lit(0), salts - 1)))
+
+
+def skew_join(
+    rows: DataFrame, side: DataFrame, key: list[str], by: list[str], how: str = "inner", side_rows: int | None = None
+) -> DataFrame:
+    """Join rows that may have hot keys to a narrow side: by broadcast if that is small, and else `salted`.
+
+    The side is computed and counted first, unless `side_rows` gives a bound on its size.
+    """
+    if side_rows is None:
+        side, side_rows = checkpoint_with(side, "count(*)")
+    if side_rows <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(side), key, how)
+    rows, side = salted(rows, side, key, by)
+    return rows.join(side, [*key, "_salt"], how).drop("_salt")
+
+
 def spread(rows: DataFrame, *key: str, at_most: int | None = None) -> DataFrame:
     """Shuffle by `key` into a fixed number of partitions, which Spark will not merge for being small before a join."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

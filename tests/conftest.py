@@ -32,6 +32,31 @@ def spark():
     return session
 
 
+@pytest.fixture
+def joins(request, spark, monkeypatch):
+    """With `salted`, tiny tables take the paths of huge ones: lookups are shuffled, and repeated keys are hot."""
+    if request.param == "salted":
+        monkeypatch.setattr("tankledger.operators.joins.BROADCAST_ROWS", 1)
+        monkeypatch.setattr("tankledger.operators.joins.HOT_KEY_ROWS", 2)
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.fixture
+def plans_run(spark):
+    """Gives the physical plans of everything that has run since the test began, checkpoints and writes included."""
+
+    def executions():
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        store = spark._jsparkSession.sharedState().statusStore()
+        latest = store.executionsList(max(store.executionsCount() - 200, 0), 200)
+        return [latest.apply(n) for n in range(latest.size())]
+
+    before = max((execution.executionId() for execution in executions()), default=-1)
+    return lambda: "\n".join(run.physicalPlanDescription() for run in executions() if run.executionId() > before)
+
+
 @pytest.fixture(scope="session")
 def samples() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
