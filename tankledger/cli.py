@@ -5,6 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
+from types import ModuleType
 from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame
@@ -28,11 +29,11 @@ from tankledger.sources.exports import FORMATS, export_dataset
 SUBJECTS = [refresh, responses, aggregates, snapshots, reports, quality, tanks, players, clans, streams, models]
 
 
-def commands() -> dict[str, Callable[..., DataFrame]]:
+def commands(subjects: Sequence[ModuleType] = SUBJECTS) -> dict[str, Callable[..., DataFrame]]:
     """Every public function of the plan modules, by name."""
     return {
         name: function
-        for module in SUBJECTS
+        for module in subjects
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }
@@ -53,11 +54,11 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
     )
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(subjects: Sequence[ModuleType] = SUBJECTS) -> argparse.ArgumentParser:
     """A subcommand for each of `commands`, described by its docstring."""
-    parser = argparse.ArgumentParser(prog="tankledger", description="Queries and jobs over tank game statistics.")
+    parser = argparse.ArgumentParser(prog="tankledger", description="Queries and jobs over a folder of tables.")
     subparsers = parser.add_subparsers(metavar="COMMAND", required=True)
-    for name, function in commands().items():
+    for name, function in commands(subjects).items():
         description = inspect.getdoc(function)
         command = subparsers.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(function=function)
@@ -72,9 +73,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, subjects: Sequence[ModuleType] = SUBJECTS) -> None:
     """Run one command, logging its progress, and save or print its result."""
-    arguments = vars(build_parser().parse_args(argv))
+    arguments = vars(build_parser(subjects).parse_args(argv))
     function, cores, path, shown = (arguments.pop(name) for name in ("function", "local", "save", "show"))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tankledger").setLevel(logging.INFO)
