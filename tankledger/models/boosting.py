@@ -1,10 +1,10 @@
 """Accounts whose results jump for some weeks, as if a stronger player had taken over.
 
 Results are measured against what everyone achieves on the same tanks, so moving to a stronger tank raises no flag.
-Each run of a few weeks is then tested against the rest of the player's own record.
+Each run of two or more weeks, however long, is then tested against the rest of the player's own record.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tankledger.functions.days import utc_date
@@ -16,8 +16,8 @@ from tankledger.operators.snapshots import gains
 from tankledger.schemas import PAIR, PLAYER
 from tankledger.sources.scratch import checkpoint
 
-# A stretch has two to this many weeks of play, within as many calendar weeks.
-LONGEST_WEEKS = 6
+# Weeks of play needed outside a stretch to show the player's usual level; fewer will do for a shorter stretch.
+USUAL_WEEKS = 4
 # Battles needed both inside a stretch and outside it.
 MIN_BATTLES = 20
 # Damage against the player's usual level: needed over the whole stretch, and in its weakest week.
@@ -47,24 +47,28 @@ def weekly_form(history: DataFrame) -> DataFrame:
 
 
 def _stretches(weekly: DataFrame) -> DataFrame:
-    """Each run of a player's consecutive weeks of play, with its sums `inside` and the player's `overall`."""
-    by_week = Window.partitionBy(PLAYER).orderBy("week")
-
-    def totals(start: int, end: int) -> Column:
-        frame = by_week.rowsBetween(start, end)
-        extremes = [F.max("week").over(frame).alias("last_week"), F.min("form").over(frame).alias("weakest")]
-        return F.struct(*[F.sum(name).over(frame).alias(name) for name in [*_SUMMED, "form_squares"]], *extremes)
+    """Each run of a player's consecutive weeks of play, with its sums `inside` and the player's `overall`.
 
+    The sums are differences of running totals. The calendar bounds a player's weeks, and so the runs among them.
+    """
+    record = Window.partitionBy(PLAYER)
+    so_far = [F.sum(name).over(record.orderBy("week")).alias(name) for name in _SUMMED]
+    overall = [F.sum(name).over(record).alias(name) for name in [*_SUMMED, "form_squares"]]
+    weeks = weekly.selectExpr("*", "1 AS weeks", "battles * form AS form_sum", "battles * form * form AS form_squares")
+    weeks = weeks.withColumn("so_far", F.struct(*so_far))
+    starts = weeks.select(
+        "player_id",
+        F.col("week").alias("first_week"),
+        F.expr(f"struct({', '.join(f'so_far.{name} - {name} AS {name}' for name in _SUMMED)}) AS before"),
+        F.struct(*overall, F.max("week").over(record).alias("last_week")).alias("overall"),
+    )
+    inside = ", ".join(f"so_far.{name} - before.{name} AS {name}" for name in _SUMMED)
     return (
-        weekly.selectExpr("*", "1 AS weeks", "battles * form AS form_sum", "battles * form * form AS form_squares")
-        .select(
-            "player_id",
-            F.col("week").alias("first_week"),
-            totals(Window.unboundedPreceding, Window.unboundedFollowing).alias("overall"),
-            F.array(*[totals(0, length - 1) for length in range(2, LONGEST_WEEKS + 1)]).alias("runs"),
-        )
-        .selectExpr("player_id", "first_week", "overall", "explode(runs) AS inside")
-        .where(f"inside.weeks > 1 AND datediff(inside.last_week, first_week) < {7 * LONGEST_WEEKS}")
+        starts.join(weeks.select("player_id", "week", "form", "so_far"), PLAYER)
+        .where("week >= first_week")
+        .withColumn("weakest", F.expr("min(form) OVER (PARTITION BY player_id, first_week ORDER BY week)"))
+        .selectExpr("player_id", "first_week", "overall", f"struct({inside}, week AS last_week, weakest) AS inside")
+        .where("inside.weeks > 1")
     )
 
 
@@ -92,7 +96,8 @@ def detect_boosted_accounts(history: DataFrame, players: DataFrame, min_score: f
     suspicious = (
         _stretches(weekly)
         .withColumn("outside", F.expr(f"struct({outside})"))
-        .where(f"least(inside.battles, outside.battles) >= {MIN_BATTLES} AND outside.weeks >= inside.weeks")
+        .where(f"least(inside.battles, outside.battles) >= {MIN_BATTLES}")
+        .where(f"outside.weeks >= least(inside.weeks, {USUAL_WEEKS})")
         .selectExpr(
             "*",
             "outside.form_sum / outside.battles AS usual_form",

@@ -1,5 +1,7 @@
 """Which of the active players will stop playing."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,12 +28,12 @@ FEATURES = {
 }
 
 
-def _cases(players: DataFrame, split: int) -> DataFrame:
+def _cases(players: DataFrame, split: int, training_leads: Sequence[int]) -> DataFrame:
     """For the split day and each training day (`cut`), the players then active: their features, and what followed.
 
     Features only use rows collected before the cut, and a training outcome only rows collected before the split.
     """
-    cuts = [split, *[split - lead * DAY for lead in TRAINING_LEADS]]
+    cuts = [split, *[split - lead * DAY for lead in training_leads]]
     seen = "collected_date < cut"
     may_be_known = f"(cut = {split} OR collected_date < {split})"
     returned = f"{may_be_known} AND last_battle_time >= cut AND last_battle_time < cut + {HORIZON}"
@@ -54,13 +56,13 @@ def _cases(players: DataFrame, split: int) -> DataFrame:
     )
 
 
-def predict_churn(players: DataFrame, split: int) -> DataFrame:
+def predict_churn(players: DataFrame, split: int, training_leads: Sequence[int] = TRAINING_LEADS) -> DataFrame:
     """For players who fought in the 30 days before `split`, the chance that they will not in the 30 days after it.
 
-    A logistic regression learns it from the same question asked on earlier days. `churned` is what really happened,
-    as far as the history knows; it plays no part in the estimate.
+    A logistic regression learns it from the same question asked `training_leads` days earlier. `churned` is what really
+    happened, as far as the history knows; it plays no part in the estimate.
     """
-    cases = checkpoint(_cases(players, split))
+    cases = checkpoint(_cases(players, split, training_leads))
     examples = cases.where(f"cut < {split}").selectExpr(*FEATURES, "double(churned) AS label", "1D AS weight")
     log_odds = fit_linear(examples, FEATURES, "binomial")
     if log_odds is None:

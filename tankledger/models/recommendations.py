@@ -4,7 +4,7 @@ The model is naive Bayes. A tank's score adds, on a log scale, how often players
 often than by chance it shares a garage with each of the tanks that the player already owns.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tankledger.functions.days import DAY
 from tankledger.functions.metrics import sums_or_zero
 from tankledger.operators.joins import union_all
+from tankledger.operators.ranking import top_rows_per_group
 from tankledger.operators.similarity import co_occurrence
 from tankledger.schemas import PAIR, PLAYER
 from tankledger.sources.scratch import checkpoint
@@ -23,24 +24,36 @@ RECENT_DAYS = 30
 UPTAKE_PRIOR = 400
 # Added to both the seen and the expected number of shared garages, so that a few chance meetings mean little.
 COMPANION_PRIOR = 10
-# The model has a cell for each pair of catalogue tanks. Should that exceed this bound (64 MB), only the most-owned
-# tanks serve as evidence of taste; all tanks can still be recommended.
-MODEL_CELLS = 8_000_000
+# Candidates are scored in blocks whose affinities to all tanks take at most this many cells (64 MB).
+BLOCK_CELLS = 8_000_000
 
 
 @dataclass(frozen=True)
 class TankModel:
-    """Scores for the sorted `tank_ids`: a common `base`, plus a row of `affinity` per owned `evidence` tank."""
+    """For each of the sorted `tank_ids` a `base` score, and its `meetings` with other tanks in a garage.
+
+    `shared` has those meetings by (`tank_id`, `other_tank_id`), and stays on the cluster.
+    """
 
     tank_ids: np.ndarray
     owners: np.ndarray
     base: np.ndarray
-    evidence: np.ndarray
-    affinity: np.ndarray
+    meetings: np.ndarray
+    shared: DataFrame
 
     def by_popularity(self) -> "TankModel":
         """The yardstick: the most-owned tanks, whoever asks."""
-        return TankModel(self.tank_ids, self.owners, self.owners, self.evidence[:0], self.affinity[:0])
+        return replace(self, base=self.owners, meetings=np.zeros_like(self.meetings), shared=self.shared.limit(0))
+
+    def affinity(self, block: slice) -> np.ndarray:
+        """What owning each tank (a row) adds to the score of each candidate of the block (a column)."""
+        candidates = self.tank_ids[block]
+        in_block = self.shared.where(F.col("other_tank_id").between(int(candidates[0]), int(candidates[-1])))
+        rows, columns, players = (column.to_numpy() for column in in_block.toArrow().columns)
+        together = np.zeros((len(self.tank_ids), len(candidates)))
+        together[np.searchsorted(self.tank_ids, rows), np.searchsorted(candidates, columns)] = players
+        by_chance = np.outer(self.meetings, self.meetings[block]) / max(self.meetings.sum(), 1)
+        return np.log((together + COMPANION_PRIOR) / (by_chance + COMPANION_PRIOR))
 
 
 def split_garages(history: DataFrame, tanks: DataFrame, split: int) -> DataFrame:
@@ -68,59 +81,58 @@ def split_garages(history: DataFrame, tanks: DataFrame, split: int) -> DataFrame
 def fit_tank_model(garages: DataFrame, tanks: DataFrame) -> TankModel:
     """Count ownership, uptake and shared garages on the cluster, and turn the catalogue-sized counts into scores."""
     counts = (
-        garages.selectExpr("explode(tanks) AS tank_id", "recent")
+        garages.selectExpr("explode(tanks) AS tank_id", "recent", "size(tanks) - 1 AS companions")
         .groupBy("tank_id")
-        .agg(F.expr("count(*) AS owners"), F.expr("count_if(array_contains(recent, tank_id)) AS takers"))
+        .agg(F.count("*"), F.expr("count_if(array_contains(recent, tank_id))"), F.sum("companions"))
     )
     catalogue = tanks.select("tank_id").join(counts, "tank_id", "left").fillna(0).toArrow().sort_by("tank_id")
-    tank_ids, owners, takers = (catalogue[name].to_numpy() for name in ("tank_id", "owners", "takers"))
-    evidence = np.sort(np.argsort(-owners, kind="stable")[: MODEL_CELLS // max(len(tank_ids), 1)])
-
-    shared = co_occurrence(garages).where("tank_id != other_tank_id")
-    if len(evidence) < len(tank_ids):
-        shared = shared.where(F.col("tank_id").isin(tank_ids[evidence].tolist()))
-    rows, columns, players = (column.to_numpy() for column in shared.toArrow().columns)
-    together = np.zeros((len(evidence), len(tank_ids)))
-    together[np.searchsorted(tank_ids[evidence], rows), np.searchsorted(tank_ids, columns)] = players
-
-    by_chance = np.outer(together.sum(axis=1), together.sum(axis=0)) / max(together.sum(), 1)
-    affinity = np.log((together + COMPANION_PRIOR) / (by_chance + COMPANION_PRIOR))
+    tank_ids, owners, takers, meetings = (column.to_numpy() for column in catalogue.columns)
     base = np.log(takers + UPTAKE_PRIOR * (owners + 1) / (owners + 1).sum())
-    return TankModel(tank_ids, owners.astype(float), base, evidence, affinity)
+    shared = checkpoint(co_occurrence(garages).where("tank_id != other_tank_id"))
+    return TankModel(tank_ids, owners.astype(float), base, meetings.astype(float), shared)
 
 
-def recommend(garages: DataFrame, model: TankModel, count: int = 5) -> DataFrame:
-    """Each player's `count` best unowned tanks with `position` and `score`; ties go to the smallest id.
-
-    `hit` tells whether the player took the tank up later, which plays no part in the choice.
-    """
-    shared = garages.sparkSession.sparkContext.broadcast((model.tank_ids, model.base, model.evidence, model.affinity))
-    chunk_rows = max(MODEL_CELLS // 16 // max(len(model.tank_ids), 1), 1)
+def _best_of_block(garages: DataFrame, model: TankModel, block: slice, count: int) -> DataFrame:
+    """Each player's `count` best unowned tanks among the block's candidates, with their `score`."""
+    shared = garages.sparkSession.sparkContext.broadcast((model.tank_ids, model.base[block], model.affinity(block)))
+    chunk_rows = max(BLOCK_CELLS // 16 // len(model.tank_ids), 1)
 
     def choose(batches):
-        tank_ids, base, evidence, affinity = shared.value
+        tank_ids, base, affinity = shared.value
         for batch in batches:
             for start in range(0, batch.num_rows, chunk_rows):
                 chunk = batch.slice(start, chunk_rows)
                 players, sizes = np.arange(chunk.num_rows), chunk["tanks"].value_lengths().to_numpy()
                 owned = np.zeros((chunk.num_rows, len(tank_ids)))
                 owned[np.repeat(players, sizes), np.searchsorted(tank_ids, chunk["tanks"].flatten().to_numpy())] = 1
-                scores = np.round(base + owned[:, evidence] @ affinity, 9)
-                scores[owned > 0] = -np.inf
-                for position in range(1, count + 1):
+                scores = np.round(base + owned @ affinity, 9)
+                scores[owned[:, block] > 0] = -np.inf
+                for _ in range(count):
                     best = scores.argmax(axis=1)
                     score, scores[players, best] = scores[players, best], -np.inf
-                    positions = np.full(chunk.num_rows, position, np.int32)
-                    columns = [chunk["player_id"], positions, tank_ids[best], score, chunk["later"]]
-                    rows = pa.record_batch(columns, ["player_id", "position", "tank_id", "score", "later"])
+                    columns = [chunk["player_id"], tank_ids[block][best], score, chunk["later"]]
+                    rows = pa.record_batch(columns, ["player_id", "tank_id", "score", "later"])
                     yield rows.filter(np.isfinite(score))
 
-    return (
-        garages.select("player_id", "tanks", "later")
-        .mapInArrow(choose, "player_id bigint, position int, tank_id bigint, score double, later array<bigint>")
-        .withColumn("hit", F.expr("array_contains(later, tank_id)"))
-        .drop("later")
-    )
+    schema = "player_id bigint, tank_id bigint, score double, later array<bigint>"
+    best = garages.select("player_id", "tanks", "later").mapInArrow(choose, schema)
+    best = checkpoint(best.withColumn("hit", F.expr("array_contains(later, tank_id)")).drop("later"))
+    shared.unpersist()
+    return best
+
+
+def recommend(garages: DataFrame, model: TankModel, count: int = 5, block_cells: int = BLOCK_CELLS) -> DataFrame:
+    """Each player's `count` best unowned tanks with `position` and `score`; ties go to the smallest id.
+
+    Every owned tank counts for every candidate, whatever the size of the blocks. `hit` tells whether the player took
+    the tank up later, which plays no part in the choice.
+    """
+    width = max(block_cells // max(len(model.tank_ids), 1), 1)
+    blocks = [slice(start, start + width) for start in range(0, len(model.tank_ids), width)]
+    nothing = garages.selectExpr("player_id", "0L AS tank_id", "0D AS score", "false AS hit").limit(0)
+    best = union_all([nothing, *(_best_of_block(garages, model, block, count) for block in blocks)])
+    ranked = top_rows_per_group(best, "player_id", [F.desc("score"), F.col("tank_id")], count)
+    return ranked.select("player_id", "position", "tank_id", "score", "hit")
 
 
 def recommendation_quality(garages: DataFrame, chosen: DataFrame, most_owned: DataFrame) -> DataFrame:

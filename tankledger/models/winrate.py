@@ -10,6 +10,7 @@ from tankledger.operators.snapshots import latest_where
 from tankledger.schemas import PAIR
 from tankledger.sources.scratch import checkpoint
 
+# The model learns from the battles of this many days before the split, given all that was known before them.
 TRAINING_DAYS = 30
 
 _PLAYER = "OVER (PARTITION BY is_training, player_id)"
@@ -23,10 +24,10 @@ FEATURES = {
 }
 
 
-def _records(history: DataFrame, split: int) -> DataFrame:
+def _records(history: DataFrame, split: int, training_days: int) -> DataFrame:
     """Each pair's `past` counters and the battles and wins that followed: once for training, once at the split."""
     states = {
-        "earlier": f"collected_date < {split - TRAINING_DAYS * DAY}",
+        "earlier": f"collected_date < {split - training_days * DAY}",
         "at_split": f"collected_date < {split}",
         "newest": "true",
     }
@@ -60,13 +61,13 @@ def _tank_norms(records: DataFrame) -> DataFrame:
     )
 
 
-def forecast_winrate(history: DataFrame, split: int) -> DataFrame:
+def forecast_winrate(history: DataFrame, split: int, training_days: int = TRAINING_DAYS) -> DataFrame:
     """For each pair that played on after `split`, its real battles and wins and the win rate predicted beforehand.
 
-    A regression weighted by battles learns from the last 30 days before the split how to combine the tank's, the
-    player's and the pair's record. Rows collected from the split on play no part in it.
+    A regression weighted by battles learns from the last `training_days` before the split how to combine the tank's,
+    the player's and the pair's record. Rows collected from the split on play no part in it.
     """
-    records = checkpoint(_records(history, split))
+    records = checkpoint(_records(history, split, training_days))
     relative_damage = "least(greatest(coalesce(try_divide(past.damage_dealt / past.battles, tank_damage), 1), 0), 4)"
     cases = checkpoint(
         records.join(lookup_side(_tank_norms(records)), ["is_training", "tank_id"])

@@ -1,6 +1,7 @@
 """Learned estimates. Each run also exports and logs how well its model did."""
 
 import logging
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,19 +24,33 @@ def _publish(summary: DataFrame, out_dir: str | None, name: str) -> None:
 
 
 def predict_churn(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, split_day: date = SPLIT_DAY
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    split_day: date = SPLIT_DAY,
+    training_leads: Sequence[int] = churn.TRAINING_LEADS,
 ) -> DataFrame:
-    """The chance that each active player will not play in the next 30 days."""
-    predictions = churn.predict_churn(read_table(spark, data_dir, PLAYERS), midnight(split_day))
+    """The chance that each active player will not play in the next 30 days.
+
+    It is learned from the players who were active `training_leads` days before the split day.
+    """
+    predictions = churn.predict_churn(read_table(spark, data_dir, PLAYERS), midnight(split_day), training_leads)
     _publish(churn.churn_quality(predictions), out_dir, "churn_quality")
     return predictions
 
 
 def forecast_pair_winrate(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, split_day: date = SPLIT_DAY
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    split_day: date = SPLIT_DAY,
+    training_days: int = winrate.TRAINING_DAYS,
 ) -> DataFrame:
-    """Each player's coming win rate on a tank, beside what really followed."""
-    forecasts = winrate.forecast_winrate(read_table(spark, data_dir, TANK_HISTORY), midnight(split_day))
+    """Each player's coming win rate on a tank, beside what really followed.
+
+    It is learned from the battles of the last `training_days` before the split day.
+    """
+    forecasts = winrate.forecast_winrate(read_table(spark, data_dir, TANK_HISTORY), midnight(split_day), training_days)
     _publish(winrate.forecast_quality(forecasts), out_dir, "forecast_quality")
     return forecasts
 

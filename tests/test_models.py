@@ -1,6 +1,7 @@
 """Models are measured on outcomes that they never saw, and later rows must not reach them."""
 
 import random
+from dataclasses import replace
 from datetime import date
 
 import numpy as np
@@ -136,9 +137,7 @@ def test_everyone_is_offered_their_five_best_unowned_catalogue_tanks(spark, data
         assert np.isfinite(scores).all() and scores == sorted(scores, reverse=True)
 
 
-@pytest.mark.parametrize("cells", [recommendations.MODEL_CELLS, 480 * 100])
-def test_recommendations_beat_the_most_owned_tanks_without_seeing_later_rows(spark, large, monkeypatch, cells):
-    monkeypatch.setattr(recommendations, "MODEL_CELLS", cells)
+def test_recommendations_beat_the_most_owned_tanks_without_seeing_later_rows(spark, large):
     history, tanks = read_table(spark, large, TANK_HISTORY), read_table(spark, large, TANKS)
     garages = recommendations.split_garages(history, tanks, SPLIT)
     model = recommendations.fit_tank_model(garages, tanks)
@@ -150,13 +149,23 @@ def test_recommendations_beat_the_most_owned_tanks_without_seeing_later_rows(spa
         len(set([t for t in ranking if t not in row.tanks][:5]) & set(row.later)) for row in garages.collect()
     )
     assert quality.most_owned_hits == popular_hits and quality.model_hits > 1.5 * popular_hits
-    assert model.affinity.size <= cells
+    assert values(recommendations.recommend(garages, model, block_cells=480 * 130)) == values(chosen)
 
     earlier = recommendations.split_garages(history.where(f"collected_date < {SPLIT}"), tanks, SPLIT)
     blind = recommendations.recommend(earlier, recommendations.fit_tank_model(earlier, tanks))
     assert values(blind.drop("hit")) == values(chosen.drop("hit"))
 
 
+def test_the_rarest_of_five_thousand_tanks_still_counts_as_evidence(spark):
+    owned = [[2 * n, 2 * n + 1] for n in range(2499) for _ in range(3)] + [[4998, 4999]] * 2 + [[4998]]
+    rows = [dict(player_id=n, tank_id=tank, collected_date=day(-99)) for n, tanks in enumerate(owned) for tank in tanks]
+    tanks = frame(spark, TANKS, [dict(tank_id=tank) for tank in range(5000)])
+    garages = recommendations.split_garages(frame(spark, TANK_HISTORY, rows), tanks, SPLIT)
+    model = replace(recommendations.fit_tank_model(garages, tanks), base=np.zeros(5000))
+    chosen = recommendations.recommend(garages.where("size(tanks) = 1"), model, count=1)
+    assert values(chosen, "tank_id", "score") == [(4999, pytest.approx(np.log(1.2), abs=1e-3))]
+
+
 def career(player, boosted=(), strong_tank=()):
     """Twenty weeks of made-up play. Tank 2 gives everyone twice the damage and more wins, and so does a booster."""
     draw, totals = random.Random(player), {1: [0, 0, 0], 2: [0, 0, 0]}
@@ -180,6 +189,25 @@ def test_a_boost_is_flagged_but_not_a_better_tank_or_one_lucky_week(spark):
     ]
 
 
+def test_a_long_boost_is_reported_from_its_first_week_to_its_last(spark):
+    rows = [row for player in range(10, 60) for row in career(player, strong_tank=range(player % 15, player % 15 + 4))]
+    rows += [*career(1, boosted=range(8, 16)), *career(2, boosted=range(3, 15)), *career(3, boosted=range(5, 20))]
+    flagged = boosting.detect_boosted_accounts(frame(spark, TANK_HISTORY, rows), frame(spark, PLAYERS, []))
+    assert values(flagged, "player_id", "first_week", "last_week", "battles") == [
+        (1, date(2024, 2, 5), date(2024, 3, 25), 240),
+        (2, date(2024, 1, 1), date(2024, 3, 18), 360),
+        (3, date(2024, 1, 15), date(2024, 4, 22), 450),
+    ]
+
+
 def test_few_accounts_are_flagged_and_each_once(spark, data_dir):
     flagged = [row.player_id for row in models.detect_boosted_accounts(spark, data_dir).collect()]
     assert len(set(flagged)) == len(flagged) <= 10
+
+
+def test_a_boost_planted_in_the_sample_is_flagged(spark, samples):
+    data_dir = str(samples / "sf0.01")
+    planted = frame(spark, TANK_HISTORY, career(-1, boosted=range(6, 13))).withColumn("tank_id", -F.col("tank_id"))
+    history, players = read_table(spark, data_dir, TANK_HISTORY), read_table(spark, data_dir, PLAYERS)
+    flagged = [row.player_id for row in boosting.detect_boosted_accounts(history.union(planted), players).collect()]
+    assert -1 in flagged and len(set(flagged)) == len(flagged) <= 11
