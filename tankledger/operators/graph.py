@@ -5,8 +5,8 @@ import itertools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tankledger.operators.joins import broadcast_if_small, lookup_side, skew_join, union_all
-from tankledger.sources.scratch import checkpoint, checkpoint_with, written_out
+from tankledger.operators.joins import broadcast_if_small, lookup_side, skew_join
+from tankledger.sources.scratch import checkpoint, checkpoint_with, scratch_folder, written_out
 
 # As a graph shrinks from step to step, so does the number of its tasks and files.
 EDGES_PER_TASK = 100_000
@@ -45,22 +45,28 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 def hop_distances(links: DataFrame, seeds: DataFrame) -> DataFrame:
     """The `distance` of every `node` that can be reached from the seeds, where nodes sharing a `via` are one hop apart.
 
-    The search goes breadth first from nodes to their links and back, so neighbouring pairs are never listed.
+    The search goes breadth first from nodes to their links and back, so neighbouring pairs are never listed. Each
+    level is written once, as a partition of the result, and is all that the next one builds on. Whenever half of the
+    remaining links have been crossed, they are dropped.
     """
-    frontier, frontier_size = checkpoint_with(seeds.select("node"), "count(*)")
-    previous, levels = frontier, [frontier.selectExpr("node", "0 AS distance")]
-    while frontier_size:
-        crossed = links.join(broadcast_if_small(frontier, frontier_size), "node", "left_semi").select("via")
+    spark, folder = links.sparkSession, scratch_folder(links.sparkSession)
+    links, link_count = checkpoint_with(links.select("node", "via"), "count(*)")
+    reader = spark.read.schema(links.schema)
+    level, frontier, crossed = seeds.select("node").join(links, "node", "left"), links.limit(0), 0
+    for distance in itertools.count():
+        previous, path = frontier, f"{folder}/distance={distance}"
+        level.hint("rebalance").write.parquet(path)
+        frontier = reader.parquet(path)
+        if not (size := frontier.count()):
+            return reader.parquet(folder).select("node", "distance").distinct()
+        crossed += size
+        if 2 * crossed > link_count:
+            links, link_count = checkpoint_with(links.join(reader.parquet(folder), "node", "left_anti"), "count(*)")
+            crossed = 0
+        neighbours = links.join(broadcast_if_small(frontier.select("via"), size), "via", "left_semi").select("node")
         # A level's neighbours lie in itself, the level before or the one after, so older levels need no check.
-        reached = (
-            links.join(lookup_side(crossed), "via", "left_semi")
-            .select("node")
-            .distinct()
-            .join(frontier.union(previous), "node", "left_anti")
-        )
-        previous, (frontier, frontier_size) = frontier, checkpoint_with(reached, "count(*)")
-        levels.append(frontier.selectExpr("node", f"{len(levels)} AS distance"))
-    return union_all(levels)
+        reached = neighbours.join(frontier.union(previous), "node", "left_anti")
+        level = links.join(reached.distinct(), "node", "left_semi")
 
 
 def doubly_linked(links: DataFrame) -> DataFrame:

@@ -30,8 +30,8 @@ def lookup_side(rows: DataFrame) -> DataFrame:
 
 def salted(
     rows: DataFrame, side: DataFrame, key: list[str], by: list[str], share: int | None = None
-) -> tuple[DataFrame, DataFrame]:
-    """Add a `_salt` to both frames, so that a join on the key and the salt meets about `share` rows at a time.
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both frames and the key to join them on, with a `_salt` added if some key has more than `share` rows.
 
     The rows of a hot key are dealt out by a hash of the `by` columns, which a repeated task does the same way, and
     the side's rows are repeated for each salt. Only the hottest `BROADCAST_ROWS` keys are listed; any other key holds
@@ -39,6 +39,8 @@ def salted(
     """
     counted = rows.groupBy(*key).agg(F.ceil(F.count("*") / (share or HOT_KEY_ROWS)).alias("_salts"))
     hot, hot_count = checkpoint_with(counted.where("_salts > 1"), "count(*)")
+    if not hot_count:
+        return rows, side, key
     if hot_count > BROADCAST_ROWS:
         hot = checkpoint(hot.orderBy(F.desc("_salts")).limit(BROADCAST_ROWS))
     hot = F.broadcast(hot.select(F.struct(*key).alias("_hot"), "_salts"))
@@ -48,7 +50,8 @@ def salted(
         return frame.join(hot, F.struct(*key) == F.col("_hot"), "left").withColumn("_salt", salt).drop("_hot", "_salts")
 
     salts = F.coalesce("_salts", F.lit(1))
-    return with_salt(rows, F.pmod(F.xxhash64(*by), salts)), with_salt(side, F.explode(F.sequence(F.lit(0), salts - 1)))
+    own_salt, every_salt = F.pmod(F.xxhash64(*by), salts), F.explode(F.sequence(F.lit(0), salts - 1))
+    return with_salt(rows, own_salt), with_salt(side, every_salt), [*key, "_salt"]
 
 
 def skew_join(
@@ -62,8 +65,16 @@ def skew_join(
         side, side_rows = checkpoint_with(side, "count(*)")
     if side_rows <= BROADCAST_ROWS:
         return rows.join(F.broadcast(side), key, how)
-    rows, side = salted(rows, side, key, by)
-    return rows.join(side, [*key, "_salt"], how).drop("_salt")
+    rows, side, key = salted(rows, side, key, by)
+    return rows.join(side, key, how).drop("_salt")
+
+
+def narrowed(rows: DataFrame, keys: DataFrame, key_count: int) -> DataFrame:
+    """Leave out the rows of other keys while they are read, if the keys are few enough to broadcast.
+
+    This only saves work: with more keys it would cost the very shuffle that it is meant to shrink, so all rows stay.
+    """
+    return rows.join(F.broadcast(keys), keys.columns, "left_semi") if key_count <= BROADCAST_ROWS else rows
 
 
 def spread(rows: DataFrame, *key: str, at_most: int | None = None) -> DataFrame:
@@ -73,11 +84,12 @@ def spread(rows: DataFrame, *key: str, at_most: int | None = None) -> DataFrame:
 
 
 def upsert(current: DataFrame, incoming: DataFrame, key: list[str]) -> DataFrame:
-    """Each incoming row wholly replaces the current row of its key, or is added. Keys are unique on both sides."""
-    values = [name for name in current.columns if name not in key]
-    merged = [name if name in key else f"if(new IS NULL, {name}, new.{name}) AS {name}" for name in current.columns]
-    packed = incoming.selectExpr(*key, f"struct({', '.join(values)}) AS new")
-    return current.join(packed, key, "full").selectExpr(*merged)
+    """Each incoming row wholly replaces the current row of its key, or is added. Keys are unique on both sides.
+
+    `incoming` is read twice, so checkpoint it if it is costly.
+    """
+    kept = current.join(incoming.select(key), key, "left_anti")
+    return kept.select(current.columns).union(incoming.select(current.columns))
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

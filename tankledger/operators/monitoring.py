@@ -1,9 +1,5 @@
 """How complete and how fresh the collection is, and whether the API's answers still look as expected."""
 
-import json
-from collections import defaultdict
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +9,7 @@ from tankledger.operators.joins import union_all
 from tankledger.operators.snapshots import gains
 from tankledger.schemas import PAIR
 from tankledger.sources.responses import entry_verdicts, once_each
+from tankledger.sources.scratch import checkpoint, checkpoint_with
 
 
 def run_calendar_audit(run_days: DataFrame, players: DataFrame, history: DataFrame) -> DataFrame:
@@ -70,34 +67,26 @@ def payload_fields(responses: DataFrame) -> DataFrame:
     """Every field `path` and JSON `kind` in each endpoint's payloads, how often it came, and when first and last.
 
     The decoders pass over unknown fields and turn misfits into nulls, so this is where a change in the API shows.
-    Payloads nest to any depth, so each task walks its own and sends on only their tallies.
+    Payloads nest to any depth, so they are opened level by level until no object or list is left.
     """
-
-    def tally(batches):
-        kinds = {dict: "object", list: "list", str: "text", bool: "boolean", type(None): "null"}
-        for batch in batches:
-            seen = defaultdict(list)
-            for endpoint, fetched_at, payload in zip(*batch.to_pydict().values()):
-                waiting = [("$", json.loads(payload))]
-                while waiting:
-                    path, value = waiting.pop()
-                    seen[endpoint, path, kinds.get(type(value), "number")].append(fetched_at)
-                    if isinstance(value, dict):
-                        waiting += [(f"{path}.{name}", member) for name, member in value.items()]
-                    elif isinstance(value, list):
-                        waiting += [(f"{path}[]", element) for element in value]
-            rows = [(*field, len(times), min(times), max(times)) for field, times in seen.items()]
-            yield pa.record_batch(list(zip(*rows)), ["endpoint", "path", "kind", "count", "first", "last"])
-
+    members, elements = "try_cast(value AS map<string, variant>)", "try_cast(value AS array<variant>)"
+    kind = f"""CASE WHEN {members} IS NOT NULL THEN 'object' WHEN {elements} IS NOT NULL THEN 'list'
+        ELSE decode(schema_of_variant(value), 'VOID', 'null', 'STRING', 'text', 'BOOLEAN', 'boolean', 'number') END"""
+    origin, levels, nested_count = ["endpoint", "fetched_at"], [], 1
+    entries = entry_verdicts(once_each(responses)).where("entity_id IS NOT NULL")
+    level = checkpoint(entries.selectExpr(*origin, "'$' AS path", "payload AS value"))
+    while nested_count:
+        levels.append(level.withColumn("kind", F.expr(kind)))
+        nested, nested_count = checkpoint_with(levels[-1].where("kind IN ('object', 'list')"), "count(*)")
+        in_objects = nested.selectExpr(*origin, "path", f"explode({members})")
+        in_lists = nested.selectExpr(*origin, "path || '[]' AS path", f"explode({elements}) AS value")
+        level = in_lists.union(in_objects.selectExpr(*origin, "path || '.' || key", "value"))
     return (
-        entry_verdicts(once_each(responses))
-        .where("entity_id IS NOT NULL")
-        .selectExpr("endpoint", "fetched_at", "to_json(payload) AS payload")
-        .mapInArrow(tally, "endpoint string, path string, kind string, count bigint, first bigint, last bigint")
+        union_all(levels)
         .groupBy("endpoint", "path", "kind")
         .agg(
-            F.expr("sum(count) AS occurrences"),
-            F.expr("min(first) AS first_seen_at"),
-            F.expr("max(last) AS last_seen_at"),
+            F.expr("count(*) AS occurrences"),
+            F.expr("min(fetched_at) AS first_seen_at"),
+            F.expr("max(fetched_at) AS last_seen_at"),
         )
     )

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tankledger.operators.joins import skew_join
+
 # Values share a band if they lie within about 1/4096 of each other, whatever their magnitude.
 _BAND_RESOLUTION = 4096
 
@@ -45,4 +47,4 @@ def with_standing(rows: DataFrame, value: str, groups: list[str]) -> DataFrame:
     within_band = Window.partitionBy(*groups, "band").orderBy(F.desc(value))
     above = F.col("offset") + F.sum("ties").over(within_band) - F.col("ties")
     standing = levels.join(bands, [*groups, "band"]).select(*groups, value, above.alias("above"), "peers")
-    return rows.join(standing, [*groups, value], "left")
+    return skew_join(rows, standing, [*groups, value], rows.columns, "left")

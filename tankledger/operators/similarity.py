@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tankledger.operators.joins import lookup_side, spread
 from tankledger.operators.ranking import top_rows_per_group
 from tankledger.schemas import PLAYER
-from tankledger.sources.scratch import checkpoint
+from tankledger.sources.scratch import checkpoint, checkpoint_with
 
 # These bound the matrices that a task holds, however many tank ids there are.
 GARAGES_PER_PRODUCT = 2_048
@@ -19,6 +19,8 @@ TANKS_PER_RESULT = 1_024
 # A crowded group is matched in tiles of about this many rows a side.
 TILE_ROWS = 1_000
 FINGERPRINT_WORDS = 2
+# From this many distinct garages on, bands get one hash wider each time the number triples.
+NARROW_BAND_GARAGES = 1_000
 
 
 def garages(history: DataFrame) -> DataFrame:
@@ -92,10 +94,11 @@ def similar_players(
     Every reported index is exact.
     """
     owners = checkpoint(garages(history).where(f"size(tanks) >= {min_tanks}"))
-    distinct = checkpoint(owners.groupBy("tanks").agg(F.expr("min(player_id) AS garage"), F.expr("count(*) AS owners")))
+    distinct = owners.groupBy("tanks").agg(F.expr("min(player_id) AS garage"), F.expr("count(*) AS owners"))
+    distinct, garage_count = checkpoint_with(distinct, "count(*)")
     identical = distinct.where("owners > 1").selectExpr("garage", "garage AS other_garage")
     matches = (
-        _minhash_candidates(distinct, threshold, recall)
+        _minhash_candidates(distinct, threshold, minhash_buckets(threshold, recall, garage_count))
         .unionByName(identical)
         .join(distinct, "garage")
         .join(_as_other(distinct), "other_garage")
@@ -122,10 +125,15 @@ def similar_players(
     )
 
 
-def _minhash_buckets(threshold: float, recall: float) -> Column:
-    """A garage's bucket in each band. Two garages agree on a band with probability `jaccard ** width`."""
-    # A band is as wide as it can be while a pair at the threshold still agrees on one band in ten.
+def minhash_buckets(threshold: float, recall: float, garage_count: int) -> Column:
+    """The bucket of a garage's `tanks` in each band. Two garages agree on a band with probability `jaccard ** width`.
+
+    One more hash parts at least two in three unrelated garages, whose index is below a third. So widening the bands as
+    the garages multiply keeps each one's chance meetings per band level, and added bands keep up the recall.
+    """
+    # At the least, a band is as wide as it can be while a pair at the threshold still agrees on one band in ten.
     width = max([width for width in range(1, 9) if threshold**width >= 0.1], default=1)
+    width += round(math.log(max(garage_count / NARROW_BAND_GARAGES, 1), 3))
     bands = math.ceil(math.log(1 - recall) / math.log(1 - min(threshold**width, recall)))
     minima = f"transform(sequence(1, {width}), slot -> array_min(transform(tanks, tank -> xxhash64(tank, band, slot))))"
     return F.expr(f"transform(sequence(1, {bands}), band -> xxhash64({minima}))")
@@ -138,7 +146,7 @@ def _fingerprint() -> list[Column]:
     return [F.expr(word.format(number)) for number in range(FINGERPRINT_WORDS)]
 
 
-def _minhash_candidates(distinct: DataFrame, threshold: float, recall: float) -> DataFrame:
+def _minhash_candidates(distinct: DataFrame, threshold: float, buckets: Column) -> DataFrame:
     """Pairs of garages that share a bucket and may be close enough. Crowded buckets are compared tile by tile.
 
     Two garages differ in at least as many tanks as their sizes do, and as their fingerprints do in bits. That rules
@@ -147,8 +155,8 @@ def _minhash_candidates(distinct: DataFrame, threshold: float, recall: float) ->
     differing_bits = " + ".join(f"bit_count(word_{n} ^ other_word_{n})" for n in range(FINGERPRINT_WORDS))
     differing = f"greatest(abs(size - other_size), {differing_bits})"
     best_jaccard = f"(size + other_size - {differing}) / (size + other_size + {differing})"
-    described = distinct.select("garage", "tanks", F.size("tanks").alias("size"), *_fingerprint())
-    members = checkpoint(described.withColumn("bucket", F.explode(_minhash_buckets(threshold, recall))).drop("tanks"))
+    described = spread(distinct, "garage").select("garage", "tanks", F.size("tanks").alias("size"), *_fingerprint())
+    members = checkpoint(described.withColumn("bucket", F.explode(buckets)).drop("tanks"))
     crowds = members.groupBy("bucket").agg(F.expr("count(*) AS crowd")).where("crowd > 1")
     tiled = (
         members.join(lookup_side(crowds), "bucket")

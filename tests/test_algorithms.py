@@ -6,10 +6,12 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tankledger.operators import graph, joins, similarity
+from tankledger.operators.joins import salted, skew_join
 from tankledger.operators.ranking import with_standing
 from tankledger.plans import players, tanks
 from tankledger.plans.common_sql import NEWEST_PAIRS, unlisted, utc_date
@@ -155,3 +157,28 @@ def test_damage_quantiles_lie_within_half_a_percent_of_their_rank(spark, data_di
         places = [math.floor((pct - 0.5) * count / 100), math.ceil((pct + 0.5) * count / 100) + 1]
         low, high = (exact[tank_id][min(max(place, 1), count) - 1] for place in places)
         assert count == len(exact[tank_id]) and low <= estimate <= high
+
+
+def test_a_long_chain_is_searched_with_plans_that_do_not_grow(spark, plans_run):
+    links = spark.range(40, numPartitions=1).selectExpr("id AS node", "explode(array(id, id + 1)) AS via")
+    distances = graph.hop_distances(links, links.where("via = 0"))
+    assert values(distances) == [(node, node) for node in range(40)]
+    assert max(plan.count("Scan ") for plan in plans_run().split("== Physical Plan ==")) < 25
+
+
+@pytest.mark.parametrize("joins", ["salted"], indirect=True)
+def test_a_hot_null_key_is_dealt_out_and_joins_like_any_other(spark, joins):
+    rows = spark.range(60).selectExpr("id", "if(id < 50, NULL, id % 5) AS key")
+    side = spark.range(3).selectExpr("id AS key", "-id AS value")
+    assert salted(rows, side, ["key"], ["id"])[0].where("key IS NULL").select("_salt").distinct().count() > 10
+    assert values(skew_join(rows, side, ["key"], ["id"], "left")) == values(rows.join(side, "key", "left"))
+
+
+def test_chance_meetings_of_distinct_garages_grow_far_slower_than_their_pairs(spark):
+    def meetings(count: int) -> int:
+        tanks = "array_distinct(transform(sequence(1, 14), n -> bigint(pow(pmod(xxhash64(id, n), 1000), 2) / 9000)))"
+        owned = spark.range(count, numPartitions=8).selectExpr(f"explode(array({tanks})) AS tanks")
+        buckets = owned.select(F.explode(similarity.minhash_buckets(0.7, 0.995, count))).groupBy("col").count()
+        return buckets.selectExpr("sum(count * (count - 1))").first()[0]
+
+    assert 0 < meetings(9000) < 81 / 5 * meetings(1000)

@@ -57,9 +57,12 @@ def test_leaderboards_are_cut_down_before_they_meet_by_tank(plan_of, monkeypatch
         players.similar_players,
         quality.counter_anomalies,
         reports.compare_by_tank,
+        responses.payload_fields,
         snapshots.current_player_tanks,
         tanks.tier_rollup,
     ],
 )
-def test_no_single_partition_cross_join_or_python(plan_of, query):
-    assert not re.search("SinglePartition|Cartesian|NestedLoop|Python", plan_of(query))
+def test_no_stage_has_a_single_partition_a_cross_join_or_python(spark, samples, plans_run, query):
+    query(spark, str(samples / "sf0.001")).collect()
+    assert "Scan parquet" in plans_run()
+    assert not re.search("SinglePartition|Cartesian|NestedLoop|EvalPython|InArrow|InPandas", plans_run())
