@@ -22,11 +22,12 @@ from tankledger.plans import (
     snapshots,
     streams,
     tanks,
+    upkeep,
 )
 from tankledger.session import cluster_session, local_session
 from tankledger.sources.exports import FORMATS, export_dataset
 
-SUBJECTS = [refresh, responses, aggregates, snapshots, reports, quality, tanks, players, clans, streams, models]
+SUBJECTS = [refresh, upkeep, responses, aggregates, snapshots, reports, quality, tanks, players, clans, streams, models]
 
 
 def commands(subjects: Sequence[ModuleType] = SUBJECTS) -> dict[str, Callable[..., DataFrame]]:

@@ -2,7 +2,8 @@
 
 from collections.abc import Iterable
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime, timedelta
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,9 +11,14 @@ from pyspark.sql import functions as F
 DAY = 86_400
 
 
-def midnight(day: date) -> int:
-    """The UTC midnight that starts `day`, in epoch seconds."""
-    return (day - date(1970, 1, 1)).days * DAY
+def midnight(day: date, zone: str = "UTC") -> int:
+    """The time at which `day` starts in the zone, in epoch seconds."""
+    return int(datetime(day.year, day.month, day.day, tzinfo=ZoneInfo(zone)).timestamp())
+
+
+def shift_day(day: int, days: int, zone: str = "UTC") -> int:
+    """The zone's midnight some calendar days after that of `day`, following daylight saving."""
+    return midnight(datetime.fromtimestamp(day, ZoneInfo(zone)).date() + timedelta(days), zone)
 
 
 def day_literal(day: int) -> Column:
@@ -42,12 +48,17 @@ def utc_date(time: str) -> Column:
 
 def to_wall_clock(time: Column, zone: str) -> Column:
     """What clocks in `zone` show at the time, as seconds since they showed 1970-01-01 00:00."""
-    return F.unix_seconds(F.from_utc_timestamp(F.timestamp_seconds(time), zone))
+    return time if zone == "UTC" else F.unix_seconds(F.from_utc_timestamp(F.timestamp_seconds(time), zone))
 
 
 def from_wall_clock(reading: Column, zone: str) -> Column:
     """The time at which clocks in `zone` show the reading; the inverse of `to_wall_clock`."""
-    return F.unix_seconds(F.to_utc_timestamp(F.timestamp_seconds(reading), zone))
+    return reading if zone == "UTC" else F.unix_seconds(F.to_utc_timestamp(F.timestamp_seconds(reading), zone))
+
+
+def day_in(time: Column, zone: str) -> Column:
+    """The zone's midnight at or before the time."""
+    return from_wall_clock(F.floor(to_wall_clock(time, zone) / DAY) * DAY, zone)
 
 
 @dataclass(frozen=True)
@@ -60,11 +71,17 @@ class Period:
 
     as_of: int
     days: int
+    zone: str = "UTC"
+
+    @classmethod
+    def ending(cls, run_day: date, days: int, zone: str) -> "Period":
+        """The period of the run of a calendar day in the zone."""
+        return cls(midnight(run_day, zone), days, zone)
 
     @property
     def cutoff(self) -> int:
         """The midnight at which the period starts."""
-        return self.as_of - self.days * DAY
+        return shift_day(self.as_of, -self.days, self.zone)
 
     @property
     def inside(self) -> str:

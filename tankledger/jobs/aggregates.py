@@ -3,12 +3,15 @@
 Aggregates are upserted: rows of other days stay, and so does a row whose key is missing from a rerun of its day.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tankledger.functions.days import Period
+from tankledger.functions.days import Period, from_wall_clock, to_wall_clock
 from tankledger.jobs.counts import StepCounts
+from tankledger.jobs.run import Run
 from tankledger.operators.periods import player_period_deltas
 from tankledger.operators.profile import player_tank_features, tank_profile
 from tankledger.operators.snapshots import distinct_days, exclude_blacklist
@@ -23,79 +26,105 @@ from tankledger.parallel import together
 from tankledger.schemas import (
     BLACKLIST,
     PAIR_FEATURES,
-    PERIOD_DAYS,
-    PLAYER_PERIOD_STATS,
     PLAYERS,
     RUN_DAYS,
     TANK_HISTORY,
     TANK_LIFETIME_STATS,
-    TANK_PERIOD_STATS,
     TANK_PROFILE,
     TANKS,
     Table,
+    player_period_table,
+    tank_period_table,
 )
 from tankledger.sources.scratch import checkpoint, checkpoint_with
 from tankledger.sources.warehouse import Warehouse
 
 
-def store_tank_lifetime_stats(warehouse: Warehouse, as_of: int) -> None:
+def store_tank_lifetime_stats(run: Run) -> None:
     """Store each tank's lifetime totals for the day."""
-    totals = tank_totals(warehouse.read(TANK_HISTORY), warehouse.read(BLACKLIST), as_of)
-    warehouse.upsert(TANK_LIFETIME_STATS, totals, [as_of])
+    totals = tank_totals(run.warehouse.read(TANK_HISTORY), run.warehouse.read(BLACKLIST), run.as_of)
+    run.warehouse.upsert(TANK_LIFETIME_STATS, totals, [run.as_of])
 
 
-def store_tank_period_stats(warehouse: Warehouse, as_of: int) -> None:
-    """Store each tank's results for every kept period, from one pass over the history."""
-    results = tank_period_totals(warehouse.read(TANK_HISTORY), [Period(as_of, days) for days in PERIOD_DAYS])
-    _store_by_period(warehouse, TANK_PERIOD_STATS, checkpoint(results), as_of)
+def store_tank_period_stats(run: Run) -> None:
+    """Store each tank's results for all periods of the run, from one pass over the history."""
+    results = tank_period_totals(run.warehouse.read(TANK_HISTORY), run.periods)
+    _store_by_period(run, tank_period_table, checkpoint(results))
 
 
-def store_tank_stats(warehouse: Warehouse, as_of: int) -> StepCounts:
+def store_tank_stats(run: Run) -> StepCounts:
     """Store each tank's lifetime totals and then its period results, from one pass over the history."""
-    results = tank_totals_and_periods(warehouse.read(TANK_HISTORY), warehouse.read(BLACKLIST), as_of, PERIOD_DAYS)
+    results = tank_totals_and_periods(run.warehouse.read(TANK_HISTORY), run.warehouse.read(BLACKLIST), run.periods)
     results, saved = checkpoint_with(results, "count(*)")
-    warehouse.upsert(TANK_LIFETIME_STATS, results.where("period_days IS NULL"), [as_of])
-    _store_by_period(warehouse, TANK_PERIOD_STATS, results, as_of)
+    run.warehouse.upsert(TANK_LIFETIME_STATS, results.where("period_days IS NULL"), [run.as_of])
+    _store_by_period(run, tank_period_table, results)
     return StepCounts(saved)
 
 
-def store_player_period_stats(warehouse: Warehouse, as_of: int) -> StepCounts:
-    """Store each player's results for every kept period, from one pass over the history."""
-    results = player_period_deltas(warehouse.read(PLAYERS), [Period(as_of, days) for days in PERIOD_DAYS])
-    results, saved = checkpoint_with(results, "count(*)")
-    _store_by_period(warehouse, PLAYER_PERIOD_STATS, results, as_of)
+def store_player_period_stats(run: Run) -> StepCounts:
+    """Store each player's results for all periods of the run, from one pass over the history."""
+    results, saved = checkpoint_with(player_period_deltas(run.warehouse.read(PLAYERS), run.periods), "count(*)")
+    _store_by_period(run, player_period_table, results)
     return StepCounts(saved)
 
 
-def _store_by_period(warehouse: Warehouse, tables: dict[int, Table], results: DataFrame, as_of: int) -> None:
-    writes = [partial(warehouse.upsert, tables[n], results.where(f"period_days = {n}"), [as_of]) for n in tables]
-    together(warehouse.spark, *writes)
+def _store_by_period(run: Run, table: Callable[[int], Table], results: DataFrame) -> None:
+    def store(days: int) -> None:
+        run.warehouse.upsert(table(days), results.where(f"period_days = {days}"), [run.as_of])
+
+    together(run.warehouse.spark, *[partial(store, period.days) for period in run.periods])
+
+
+def dated_results(
+    players: DataFrame, history: DataFrame, blacklist: DataFrame, periods: list[Period]
+) -> dict[Table, DataFrame]:
+    """What each dated aggregate table would get on the day that the periods end on."""
+    per_tank, per_player = together(
+        players.sparkSession,
+        lambda: checkpoint(tank_totals_and_periods(history, blacklist, periods)),
+        lambda: checkpoint(player_period_deltas(players, periods)),
+    )
+    return {
+        TANK_LIFETIME_STATS: per_tank.where("period_days IS NULL"),
+        PAIR_FEATURES: player_tank_features(players, history, periods[0].as_of, periods[0].zone),
+        **{tank_period_table(period.days): per_tank.where(f"period_days = {period.days}") for period in periods},
+        **{player_period_table(period.days): per_player.where(f"period_days = {period.days}") for period in periods},
+    }
 
 
 def restate_without_blacklist(warehouse: Warehouse, period: Period) -> None:
     """Compute a stored period again without the blacklisted pairs, and merge the result over the old one."""
     history = exclude_blacklist(warehouse.read(TANK_HISTORY), warehouse.read(BLACKLIST))
-    warehouse.upsert(TANK_PERIOD_STATS[period.days], tank_period_totals(history, [period]), [period.as_of])
+    warehouse.upsert(tank_period_table(period.days), tank_period_totals(history, [period]), [period.as_of])
+
+
+def _backfill(warehouse: Warehouse, table: Table, by_day: Callable[[DataFrame, list[int]], DataFrame]) -> None:
+    """Store totals for every day in the calendar of runs. On the zone's own clock, all days are equally long."""
+    zone, calendar = warehouse.zone, warehouse.read(RUN_DAYS)
+    times = {name: to_wall_clock(F.col(name), zone) for name in ("collected_date", "last_battle_time")}
+    days = distinct_days(calendar.select(to_wall_clock(F.col("date_int"), zone).alias("day")), "day")
+    totals = by_day(warehouse.read(TANK_HISTORY).withColumns(times), days)
+    totals = totals.withColumn("calculated_date", from_wall_clock(F.col("calculated_date"), zone))
+    warehouse.upsert(table, totals, distinct_days(calendar, "date_int"))
 
 
 def backfill_tank_lifetime_stats(warehouse: Warehouse) -> None:
     """Store each tank's lifetime totals for every day in the calendar of runs."""
-    days = distinct_days(warehouse.read(RUN_DAYS), "date_int")
-    totals = tank_totals_by_day(warehouse.read(TANK_HISTORY), warehouse.read(BLACKLIST), days)
-    warehouse.upsert(TANK_LIFETIME_STATS, totals, days)
+    blacklist = warehouse.read(BLACKLIST)
+    _backfill(warehouse, TANK_LIFETIME_STATS, lambda history, days: tank_totals_by_day(history, blacklist, days))
 
 
-def backfill_tank_period_stats(warehouse: Warehouse, period_days: int) -> None:
+def backfill_tank_period_stats(warehouse: Warehouse, length: int) -> None:
     """Store each tank's results of one period length for every day in the calendar of runs."""
-    days = distinct_days(warehouse.read(RUN_DAYS), "date_int")
-    totals = tank_period_totals_by_day(warehouse.read(TANK_HISTORY), days, period_days)
-    warehouse.upsert(TANK_PERIOD_STATS[period_days], totals, days)
+    table = tank_period_table(length)
+    _backfill(warehouse, table, lambda history, days: tank_period_totals_by_day(history, days, length))
 
 
-def store_pair_features(warehouse: Warehouse, as_of: int) -> None:
+def store_pair_features(run: Run) -> None:
     """Store the day's per-pair inputs of the tank profile."""
-    features = player_tank_features(warehouse.read(PLAYERS), warehouse.read(TANK_HISTORY), as_of)
-    warehouse.upsert(PAIR_FEATURES, features, [as_of])
+    players, history = run.warehouse.read(PLAYERS), run.warehouse.read(TANK_HISTORY)
+    features = player_tank_features(players, history, run.as_of, run.warehouse.zone)
+    run.warehouse.upsert(PAIR_FEATURES, features, [run.as_of])
 
 
 def rebuild_tank_profile(warehouse: Warehouse, min_tier: int) -> None:

@@ -1,34 +1,39 @@
 """The error log, where bad input goes so that it never stops a job."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
+from tankledger.operators.joins import union_all
 from tankledger.parallel import together
-from tankledger.schemas import ERROR_LOG, LONG, Table
+from tankledger.schemas import ERROR_LOG, LONG
 from tankledger.sources.exports import export_listing
-from tankledger.sources.responses import failed_responses, failures_and_rejections, from_endpoints
+from tankledger.sources.responses import Answers, failed_responses
 from tankledger.sources.scratch import checkpoint_with
 from tankledger.sources.warehouse import Warehouse
 
 # Appended rows also record the response they came from, which is how each is logged only once however often a step
 # is repeated. Older rows have none, and readers of the log's own six columns do not see it.
-_TRACED_LOG = Table(ERROR_LOG.name, {**ERROR_LOG.types, "response_id": LONG}, key=[])
+_TRACED_LOG = replace(ERROR_LOG, types={**ERROR_LOG.types, "response_id": LONG})
 
 
 def _find_new(warehouse: Warehouse, problems: DataFrame) -> tuple[int, DataFrame | None]:
     """The number of problems, and those among them that are not logged yet, if there are any."""
-    logged = warehouse.read(_TRACED_LOG).selectExpr("response_id", "ids", "true AS logged")
-    flagged = problems.join(logged, ["response_id", "ids"], "left")
-    (flagged, count, any_new), _ = together(
+    (problems, count, partitions), _ = together(
         warehouse.spark,
-        lambda: checkpoint_with(flagged, "count(*)", "count(logged) < count(*)"),
+        lambda: checkpoint_with(problems, "count(*)", f"collect_set({ERROR_LOG.filed_by})"),
         lambda: warehouse.load(_TRACED_LOG),
     )
-    return count, flagged.where("logged IS NULL") if any_new else None
+    if not count:
+        return 0, None
+    unlogged = problems.join(warehouse.read(_TRACED_LOG, partitions), ["response_id", "ids"], "left_anti")
+    unlogged, new_count = checkpoint_with(unlogged, "count(*)")
+    return count, unlogged if new_count else None
 
 
-def log_problems(warehouse: Warehouse, responses: DataFrame, *endpoints: str) -> int:
+def log_problems(warehouse: Warehouse, answers: Answers, *endpoints: str) -> int:
     """See to it that the endpoints' failed responses and rejected entries are in the log, and count them."""
-    count, new_rows = _find_new(warehouse, failures_and_rejections(from_endpoints(responses, *endpoints)))
+    count, new_rows = _find_new(warehouse, union_all(map(answers.problems, endpoints)))
     if new_rows is not None:
         warehouse.append(_TRACED_LOG, new_rows)
     return count

@@ -1,58 +1,177 @@
-"""Set up a warehouse from a dump of an existing collector's tables."""
+"""Set up a warehouse from a dump of an existing collector's tables, and check the aggregates that come with it."""
 
 import logging
+from collections.abc import Collection
+from dataclasses import dataclass
 from functools import partial
+from zoneinfo import ZoneInfo
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tankledger.functions.days import DAY, to_wall_clock
+from tankledger.functions.days import DAY, Period, from_wall_clock, to_wall_clock
+from tankledger.jobs.aggregates import dated_results
+from tankledger.operators.joins import lookup_side, union_all
+from tankledger.operators.quality import row_changes
+from tankledger.operators.snapshots import repeated_snapshots
 from tankledger.parallel import together
-from tankledger.schemas import BLACKLIST, INPUT_TABLES, RESPONSES, STRING, TANKS, Table
+from tankledger.schemas import (
+    BLACKLIST,
+    DAY_COLUMNS,
+    HISTORIES,
+    INPUT_TABLES,
+    LONG,
+    PAIR_FEATURES,
+    PERIOD_DAYS,
+    REQUIRED_TABLES,
+    STRING,
+    TANK_PROFILE,
+    Table,
+    daily_aggregates,
+)
 from tankledger.sources.exports import dataset_reader
 from tankledger.sources.files import Files
-from tankledger.sources.tables import empty_table
+from tankledger.sources.scratch import checkpoint_with
+from tankledger.sources.tables import empty_table, stored_period_days
 from tankledger.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-# No job changes these. They stay plain folders, where the collector lands files and people replace them.
-SUPPLIED_TABLES = [RESPONSES, TANKS, BLACKLIST]
-DAY_COLUMNS = ["collected_date", "date_int"]
 # Other names under which a dump may hold a column.
-COLUMN_ALIASES = {"timestamp": "logged_at"}
+COLUMN_ALIASES = {"logged_at": "timestamp"}
+RATE_TOLERANCE = 1e-9
 
+DISAGREEMENTS = Table(
+    "aggregate_disagreements",
+    {"calculated_date": LONG} | dict.fromkeys(["table_name", "key_value", "finding", "changed_columns"], STRING),
+    key=["calculated_date", "table_name", "key_value"],
+    partition="calculated_date",
+)
 
-def conform(dump: DataFrame, table: Table, time_zone: str) -> DataFrame:
-    """Give dumped rows the table's columns and types. A value that does not fit is an error, not a null.
 
-    Id lists may be JSON text. Days may be midnights of `time_zone`; they become the UTC midnights of the same dates.
+@dataclass(frozen=True)
+class Dump:
+    """A folder with tables as `<name>.<file_format>`, whose days are midnights of `time_zone`.
+
+    CSV files of tables without text are read in parallel pieces. So are the others, if the dump is known to have
+    `one_line_rows`; if not, each of their files is one task.
+    """
+
+    spark: SparkSession
+    folder: str
+    file_format: str = "parquet"
+    time_zone: str = "UTC"
+    one_line_rows: bool = False
+
+    def _path(self, table: Table) -> str:
+        return f"{self.folder}/{table.name}.{self.file_format}"
+
+    def has(self, table: Table) -> bool:
+        return Files(self.spark).exists(self._path(table))
+
+    def dated_aggregates(self) -> list[Table]:
+        """Those that it has, for periods of any length."""
+        return list(filter(self.has, [*daily_aggregates(stored_period_days(self.spark, self.folder)), PAIR_FEATURES]))
+
+    def read(self, table: Table, zone: str) -> DataFrame:
+        """The table with its declared types, and its days as the midnights of the same dates in `zone`.
+
+        A value that does not fit is an error, not a null. So is a missing column, except in JSON, which may leave out
+        nulls. Id lists may be JSON text.
+        """
+        line_breaks = STRING in table.types.values() and not self.one_line_rows
+        reader = dataset_reader(self.spark, self.file_format, line_breaks).option("mode", "FAILFAST")
+        if self.file_format == "json":
+            reader = reader.schema(", ".join(f"{name} string" for name in [*table.columns, *COLUMN_ALIASES.values()]))
+        rows, columns = reader.load(self._path(table)), []
+        if not rows.columns:
+            return empty_table(self.spark, table)
+        for name, kind in table.types.items():
+            spellings = [found for found in (name, COLUMN_ALIASES.get(name)) if found in rows.columns]
+            column = F.coalesce(*spellings or [name])
+            is_json = isinstance(kind, ArrayType) and rows.schema[name].dataType == STRING
+            column = F.from_json(column, kind, {"mode": "FAILFAST"}) if is_json else column.cast(kind)
+            if name in DAY_COLUMNS and zone != self.time_zone:
+                column = from_wall_clock(F.floor(to_wall_clock(column, self.time_zone) / DAY) * DAY, zone)
+            columns.append(column.alias(name))
+        return rows.select(columns)
+
+
+def import_dump(
+    dump: Dump, warehouse: Warehouse, start_empty: Collection[str] = (), local_days: bool = False
+) -> list[Table]:
+    """Fill each input or aggregate table that has no rows in the warehouse from the dump, and return these tables.
+
+    A table that jobs need and that neither has is an error, before anything is written, unless it may `start_empty`.
+    With `local_days`, a new warehouse takes over the dump's time zone.
     """
-    dump, columns = dump.withColumnsRenamed(COLUMN_ALIASES), []
-    for name, kind in table.types.items():
-        is_json = isinstance(kind, ArrayType) and dump.schema[name].dataType == STRING
-        column = F.from_json(name, kind, {"mode": "FAILFAST"}) if is_json else F.col(name).cast(kind)
-        if name in DAY_COLUMNS:
-            column = F.floor(to_wall_clock(column, time_zone) / DAY) * DAY
-        columns.append(column.alias(name))
-    return dump.select(columns)
-
-
-def import_dump(dump_dir: str, warehouse: Warehouse, file_format: str, time_zone: str) -> None:
-    """Create every input table that the warehouse lacks from `<dump_dir>/<name>.<format>`, or else empty."""
-    spark = warehouse.spark
-    paths = {table: f"{dump_dir}/{table.name}.{file_format}" for table in INPUT_TABLES}
-    dumped = [table for table, path in paths.items() if Files(spark).exists(path)]
-    if not dumped:
-        raise FileNotFoundError(f"{dump_dir} holds none of the tables as <name>.{file_format}.")
-
-    def create(table: Table) -> None:
-        if table in dumped:
-            rows = conform(dataset_reader(spark, file_format).load(paths[table]), table, time_zone)
+    absent = [table.name for table in REQUIRED_TABLES if not dump.has(table) and not warehouse.has(table)]
+    if missing := [name for name in absent if name not in start_empty]:
+        raise FileNotFoundError(f"{dump.folder} lacks the {dump.file_format} tables {', '.join(missing)}.")
+    if local_days and warehouse.zone != dump.time_zone:
+        if any(map(warehouse.has, INPUT_TABLES)):
+            raise ValueError(f"{warehouse.root} holds tables with the days of {warehouse.zone} already.")
+        warehouse.write_note("time_zone", {"zone": ZoneInfo(dump.time_zone).key, "complete": True})
+
+    def fill(table: Table) -> None:
+        if not dump.has(table):
+            if not warehouse.has(table):
+                warehouse.create(table, empty_table(warehouse.spark, table))
+        elif warehouse.has(table) and not warehouse.read(table).isEmpty():
+            log.warning("%s has rows already, so it is not imported again", table.name)
         else:
-            log.warning("%s is not in the dump, so it starts empty", table.name)
-            rows = empty_table(spark, table)
-        warehouse.create(table, rows, partitioned=table not in SUPPLIED_TABLES)
+            warehouse.replace(table, dump.read(table, warehouse.zone))
+
+    tables = [*INPUT_TABLES, *dump.dated_aggregates(), *filter(dump.has, [TANK_PROFILE])]
+    together(warehouse.spark, *[partial(fill, table) for table in tables])
+    return tables
+
+
+def adopt_aggregates(dump: Dump, warehouse: Warehouse, expected_days: Collection[int] = ()) -> DataFrame:
+    """Upsert the dump's dated aggregates as they are, and compare its days, and the expected, with clean histories.
+
+    The keys that disagree go to `DISAGREEMENTS`, as `extra`, `different` or `missing` in the dump. Returns their
+    numbers, and that of the imported rows, for each dumped table and day. Every day takes a pass over the histories.
+    """
+    spark, zone, tables = warehouse.spark, warehouse.zone, dump.dated_aggregates()
+    if not tables:
+        raise FileNotFoundError(f"{dump.folder} holds no aggregate table as <name>.{dump.file_format}.")
+
+    def adopt(table: Table) -> tuple[DataFrame, list[int]]:
+        rows, days = checkpoint_with(dump.read(table, zone), "collect_set(calculated_date)")
+        warehouse.upsert(table, rows, days)
+        return rows, days
+
+    def cleaned(table: Table) -> DataFrame:
+        rows = warehouse.read(table)
+        return rows.join(lookup_side(repeated_snapshots(rows, table.ids)), table.key, "left_anti")
+
+    players, history, *adopted = together(
+        spark, *[partial(cleaned, table) for table in HISTORIES], *[partial(adopt, table) for table in tables]
+    )
+    imported = {table: rows for table, (rows, _) in zip(tables, adopted)}
+    days = sorted({day for _, table_days in adopted for day in table_days}.union(expected_days))
+    lengths = stored_period_days(spark, dump.folder) or PERIOD_DAYS
+    finding = "decode(change_type, 'delete', 'extra', 'update', 'different', 'missing') AS finding"
+    for day in days:
+        expected = dated_results(players, history, warehouse.read(BLACKLIST), [Period(day, n, zone) for n in lengths])
+        found = [
+            row_changes(rows.where(f"calculated_date = {day}"), expected[table], table.key, RATE_TOLERANCE).selectExpr(
+                f"{day}L AS calculated_date", f"'{table.name}' AS table_name", "*", finding
+            )
+            for table, rows in imported.items()
+        ]
+        warehouse.replace(DISAGREEMENTS, union_all(found), [day])
 
-    together(spark, *[partial(create, table) for table in INPUT_TABLES if not warehouse.has(table)])
+    every_day = spark.range(1).select(F.explode(F.lit(days).cast("array<bigint>")).alias("calculated_date"))
+    tallies = [
+        rows.selectExpr(f"'{table.name}' AS table_name", "calculated_date", f"'{name}' AS finding")
+        for table in tables
+        for name, rows in {"imported": imported[table], "nothing": every_day}.items()
+    ]
+    counts = [
+        F.expr(f"count_if(finding = '{name}') rows_{name}") for name in ("imported", "extra", "different", "missing")
+    ]
+    tallies.append(warehouse.read(DISAGREEMENTS, days))
+    return union_all(tallies).groupBy("table_name", "calculated_date").agg(*counts)

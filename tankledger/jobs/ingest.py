@@ -1,32 +1,31 @@
 """Apply one day's landed responses to the stored tables, and clean the histories."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from tankledger.jobs.counts import StepCounts
 from tankledger.jobs.errors import log_problems
+from tankledger.jobs.run import Run
 from tankledger.operators.changes import incoming_players, incoming_tanks
 from tankledger.operators.crawl import missing_run_days
-from tankledger.operators.joins import broadcast_if_small
+from tankledger.operators.joins import broadcast_if_small, narrowed, union_all
 from tankledger.operators.membership import reconcile_members, refreshed_clans
 from tankledger.operators.snapshots import repeated_snapshots
 from tankledger.parallel import together
-from tankledger.schemas import CLAN_MEMBERS, CLANS, PLAYERS, RESPONSES, RUN_DAYS, TANK_HISTORY, Table
-from tankledger.sources.responses import ACCOUNT_INFO, CLAN_INFO, CLAN_LOOKUP, TANK_STATS, fetched_on
+from tankledger.schemas import CLAN_MEMBERS, CLANS, PLAYER, PLAYERS, RUN_DAYS, TANK_HISTORY, Table
+from tankledger.sources.responses import ACCOUNT_INFO, CLAN_INFO, CLAN_LOOKUP, TANK_STATS
 from tankledger.sources.scratch import checkpoint, checkpoint_with
 from tankledger.sources.warehouse import Warehouse
 
 _CHANGED_AND_NOT = ("count_if(changed)", "count_if(NOT changed)")
 
 
-def _responses(warehouse: Warehouse, as_of: int) -> DataFrame:
-    return fetched_on(warehouse.read(RESPONSES), as_of)
-
-
 def register_days(warehouse: Warehouse, days: DataFrame) -> StepCounts:
     """Add those `date_int` values to the calendar of runs that it lacks."""
     (missing, count), _ = together(
         warehouse.spark,
-        lambda: checkpoint_with(missing_run_days(warehouse.read(RUN_DAYS), days), "count(*)"),
+        lambda: checkpoint_with(missing_run_days(warehouse.read(RUN_DAYS), days, warehouse.zone), "count(*)"),
         lambda: warehouse.load(RUN_DAYS),
     )
     if count:
@@ -34,82 +33,103 @@ def register_days(warehouse: Warehouse, days: DataFrame) -> StepCounts:
     return StepCounts(saved=count)
 
 
-def register_day(warehouse: Warehouse, as_of: int) -> StepCounts:
+def register_day(run: Run) -> StepCounts:
     """Add the run day to the calendar of runs if it is not there."""
-    return register_days(warehouse, warehouse.spark.range(as_of, as_of + 1, numPartitions=1).toDF("date_int"))
+    day = run.warehouse.spark.range(run.as_of, run.as_of + 1, numPartitions=1).toDF("date_int")
+    return register_days(run.warehouse, day)
 
 
-def update_clans(warehouse: Warehouse, as_of: int) -> StepCounts:
+def update_clans(run: Run) -> StepCounts:
     """Replace known clans, and add new ones, from the day's clan documents."""
-    responses = _responses(warehouse, as_of)
-    (refreshed, saved), failed, _ = together(
-        warehouse.spark,
-        lambda: checkpoint_with(refreshed_clans(responses, as_of), "count(*)"),
-        lambda: log_problems(warehouse, responses, CLAN_INFO),
-        lambda: warehouse.load(CLANS),
-    )
-    warehouse.upsert(CLANS, refreshed)
+    run.answers.keep(CLAN_INFO)
+
+    def store() -> int:
+        refreshed, count = checkpoint_with(refreshed_clans(run.answers), "count(*)")
+        run.warehouse.splice(CLANS, broadcast_if_small(refreshed.select(CLANS.key), count), refreshed)
+        return count
+
+    saved, failed = together(run.warehouse.spark, store, lambda: log_problems(run.warehouse, run.answers, CLAN_INFO))
     return StepCounts(saved=saved, failed=failed)
 
 
-def reconcile_clan_members(warehouse: Warehouse, as_of: int) -> StepCounts:
+def reconcile_clan_members(run: Run) -> StepCounts:
     """Bring membership in line with the day's rosters."""
-    refreshed, _ = together(
-        warehouse.spark,
-        lambda: checkpoint(refreshed_clans(_responses(warehouse, as_of), as_of)),
-        lambda: warehouse.load(CLAN_MEMBERS),
-    )
-    members, *counts = checkpoint_with(reconcile_members(warehouse.read(CLAN_MEMBERS), refreshed), *_CHANGED_AND_NOT)
-    warehouse.replace(CLAN_MEMBERS, members)
+    members = reconcile_members(run.warehouse.read(CLAN_MEMBERS), checkpoint(refreshed_clans(run.answers)))
+    members, *counts = checkpoint_with(members, *_CHANGED_AND_NOT)
+    run.warehouse.replace(CLAN_MEMBERS, members)
     return StepCounts(*counts)
 
 
-def apply_player_membership(warehouse: Warehouse, incoming: DataFrame) -> None:
-    """Let each saved player's own clan lookup, even an empty one, override what the rosters said."""
-    warehouse.upsert(CLAN_MEMBERS, incoming.where("changed"))
+def _store_changed(run: Run, table: Table, incoming: DataFrame, count: int) -> None:
+    changed = incoming.where("changed")
+    outgoing = broadcast_if_small(changed.select(table.key), count)
+    run.warehouse.splice(table, outgoing, changed, table.partition and [run.as_of])
+
+
+def _judged_players(run: Run) -> tuple[DataFrame, int, int]:
+    """The day's account rows, and how many of them show a change and how many do not."""
+    entries = run.answers.keep(ACCOUNT_INFO, CLAN_LOOKUP)
+    known = narrowed(run.warehouse.read(PLAYERS), run.answers.players().select(PLAYER), entries)
+    return checkpoint_with(incoming_players(run.answers, known), *_CHANGED_AND_NOT)
 
 
-def update_players(warehouse: Warehouse, as_of: int, with_membership: bool = True) -> StepCounts:
+def apply_player_membership(run: Run) -> None:
+    """Let the own clan lookup, even an empty one, of each player who has played override what the rosters said."""
+    incoming, saved, _ = _judged_players(run)
+    _store_changed(run, CLAN_MEMBERS, incoming, saved)
+
+
+def update_players(run: Run, with_membership: bool = True) -> StepCounts:
     """Store the day's snapshot of each player who has played since their last, and their membership."""
-    responses, players = _responses(warehouse, as_of), warehouse.read(PLAYERS)
-    (incoming, saved, unchanged), failed, _ = together(
-        warehouse.spark,
-        lambda: checkpoint_with(incoming_players(responses, players, as_of), *_CHANGED_AND_NOT),
-        lambda: log_problems(warehouse, responses, ACCOUNT_INFO, CLAN_LOOKUP),
-        lambda: warehouse.load(PLAYERS),
+    run.answers.keep(ACCOUNT_INFO, CLAN_LOOKUP)
+    (incoming, saved, unchanged), failed = together(
+        run.warehouse.spark,
+        lambda: _judged_players(run),
+        lambda: log_problems(run.warehouse, run.answers, ACCOUNT_INFO, CLAN_LOOKUP),
     )
     # Membership goes first. Once the snapshots are stored, a restarted step finds these players unchanged.
     if with_membership:
-        apply_player_membership(warehouse, incoming)
-    warehouse.upsert(PLAYERS, incoming.where("changed"), [as_of])
+        _store_changed(run, CLAN_MEMBERS, incoming, saved)
+    _store_changed(run, PLAYERS, incoming, saved)
     return StepCounts(saved, unchanged, failed)
 
 
-def update_player_tanks(warehouse: Warehouse, as_of: int) -> StepCounts:
-    """Store the changed tanks of the day's active players, skipping players who already have a row for the day."""
-    responses = _responses(warehouse, as_of)
-    active, history = warehouse.read(PLAYERS, [as_of]), warehouse.read(TANK_HISTORY)
-    (incoming, saved, unchanged), failed, _ = together(
-        warehouse.spark,
-        lambda: checkpoint_with(incoming_tanks(responses, active, history, as_of), *_CHANGED_AND_NOT),
-        lambda: log_problems(warehouse, responses, TANK_STATS),
-        lambda: warehouse.load(TANK_HISTORY),
+def update_player_tanks(run: Run, *also_known: DataFrame) -> StepCounts:
+    """Store the changed tanks of the day's active players, skipping players who already have a row for the day.
+
+    Answers are compared with the history, and with any rows that are `also_known` to have been part of it.
+    """
+    run.answers.keep(TANK_STATS)
+    active = run.warehouse.read(PLAYERS, [run.as_of])
+    history = union_all([run.warehouse.read(TANK_HISTORY), *also_known])
+    (incoming, saved, unchanged), failed = together(
+        run.warehouse.spark,
+        lambda: checkpoint_with(incoming_tanks(run.answers, active, history), *_CHANGED_AND_NOT),
+        lambda: log_problems(run.warehouse, run.answers, TANK_STATS),
     )
-    warehouse.upsert(TANK_HISTORY, incoming.where("changed"), [as_of])
+    _store_changed(run, TANK_HISTORY, incoming, saved)
     return StepCounts(saved, unchanged, failed)
 
 
-def clean_history(warehouse: Warehouse, table: Table) -> StepCounts:
-    """Take out snapshots that repeat an earlier one's battle time.
+def _unchecked(warehouse: Warehouse, table: Table) -> DataFrame:
+    """The rows among which a repeat can be: those of the keys on any day that was written since the last cleaning."""
+    if (clean := warehouse.note(f"clean_{table.name}")) is None:
+        return warehouse.read(table)
+    written = [int(day) for day, version in warehouse.versions(table).items() if clean.get(day) != version]
+    keys = warehouse.read(table, written).select(table.ids)
+    return narrowed(warehouse.read(table), keys, keys.count())
+
+
+def clean_history(warehouse: Warehouse, table: Table, record: Callable[[DataFrame], None] | None = None) -> StepCounts:
+    """Take out snapshots that repeat an earlier one's battle time, after `record` has seen their keys and times.
 
-    They are found from the key and time columns alone, and only the days that hold one are rewritten.
+    They are found from those columns alone, and only the days that hold one are rewritten.
     """
-    repeats = repeated_snapshots(warehouse.read(table), [name for name in table.key if name != "collected_date"])
-    (repeats, removed, days), _ = together(
-        warehouse.spark,
-        lambda: checkpoint_with(repeats, "count(*)", "collect_set(collected_date)"),
-        lambda: warehouse.load(table),
-    )
-    if removed:
-        warehouse.splice(table, broadcast_if_small(repeats, removed), partitions=days)
+    repeats = repeated_snapshots(_unchecked(warehouse, table), table.ids)
+    repeats, removed, days = checkpoint_with(repeats, "count(*)", "collect_set(collected_date)")
+    if removed and record:
+        record(repeats)
+    if removed or not warehouse.owns(table):
+        warehouse.splice(table, broadcast_if_small(repeats.select(table.key), removed), partitions=days)
+    warehouse.write_note(f"clean_{table.name}", warehouse.versions(table))
     return StepCounts(removed=removed)

@@ -1,68 +1,165 @@
-"""The daily cycle: a day's responses in; updated, cleaned and aggregated tables out."""
+"""The daily cycle: a day's responses in; updated, cleaned and aggregated tables out. And its later correction."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, fields
 from datetime import date, timedelta
+from functools import partial
 
-from tankledger.functions.days import midnight
-from tankledger.jobs import aggregates, ingest
+from pyspark.sql import DataFrame
+
+from tankledger.jobs import aggregates, ingest, opening
 from tankledger.jobs.counts import StepCounts
-from tankledger.schemas import LONG, PLAYERS, STRING, TANK_HISTORY, Table, longs
-from tankledger.sources.tables import empty_table, literal_row
+from tankledger.jobs.opening import CHANGED_TABLES, CLEANED_AWAY, OPENING
+from tankledger.jobs.run import Run
+from tankledger.operators.joins import union_all
+from tankledger.operators.quality import row_changes
+from tankledger.operators.snapshots import distinct_days
+from tankledger.parallel import together
+from tankledger.schemas import (
+    HISTORIES,
+    LONG,
+    PERIOD_DAYS,
+    PLAYERS,
+    RESPONSES,
+    STRING,
+    TANK_HISTORY,
+    Table,
+    daily_aggregates,
+    longs,
+)
+from tankledger.sources.responses import ACCOUNT_INFO, CLAN_INFO, CLAN_LOOKUP, TANK_STATS
+from tankledger.sources.tables import literal_row
 from tankledger.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-# Each step works on the tables that the earlier ones left.
-STEPS: dict[str, Callable[[Warehouse, int], StepCounts]] = {
-    "register_day": ingest.register_day,
-    "update_clans": ingest.update_clans,
-    "reconcile_clan_members": ingest.reconcile_clan_members,
-    "update_players": ingest.update_players,
-    "update_player_tanks": ingest.update_player_tanks,
-    "clean_player_history": lambda warehouse, _: ingest.clean_history(warehouse, PLAYERS),
-    "clean_tank_history": lambda warehouse, _: ingest.clean_history(warehouse, TANK_HISTORY),
-    "tank_lifetime_and_period_stats": aggregates.store_tank_stats,
-    "player_period_stats": aggregates.store_player_period_stats,
-}
-
 FINISHED_STEPS = Table(
     "refresh_steps",
     {"run_day": LONG, "step": STRING, **longs(field.name for field in fields(StepCounts))},
     key=["run_day", "step"],
     partition="run_day",
 )
+CHANGE_COLUMNS = ["table_name", "key_value", "change_type", "changed_columns"]
+LATE_CHANGES = Table(
+    "late_changes",
+    longs(["correction", "run_day"]) | dict.fromkeys(CHANGE_COLUMNS, STRING),
+    key=["correction", "table_name", "key_value"],
+    partition="correction",
+)
+CORRECTION = "correction"
 
 
-def refresh_day(warehouse: Warehouse, run_day: date) -> dict[str, StepCounts]:
-    """Run the day's unfinished steps in order, and return their counts. The first failure stops the cycle.
+def _open_day(run: Run) -> StepCounts:
+    """Register the day and keep its opening state, while the responses are parsed and the histories copied in."""
+    registered, *_ = together(
+        run.warehouse.spark,
+        partial(ingest.register_day, run),
+        partial(opening.keep_opening_state, run),
+        partial(run.answers.keep, CLAN_INFO, ACCOUNT_INFO, CLAN_LOOKUP, TANK_STATS),
+        *[partial(run.warehouse.load, table) for table in HISTORIES],
+    )
+    return registered
 
-    A step is recorded in `FINISHED_STEPS` when it is done, and a restart resumes at the first that is not. Running
-    one step twice does no harm, but going back would: rosters would undo the players' own clan lookups.
-    """
-    as_of = midnight(run_day)
-    finished = {row.step for row in warehouse.read(FINISHED_STEPS, [as_of]).collect()}
+
+def _update_player_tanks(run: Run) -> StepCounts:
+    cleaned_away = run.warehouse.annex(OPENING).read(CLEANED_AWAY)
+    return ingest.update_player_tanks(run, cleaned_away.where(f"collected_date < {run.as_of}"))
+
+
+def _clean_tank_history(run: Run) -> StepCounts:
+    return ingest.clean_history(run.warehouse, TANK_HISTORY, partial(run.warehouse.annex(OPENING).append, CLEANED_AWAY))
+
+
+# Each step works on the tables that the earlier ones left.
+STEPS: dict[str, Callable[[Run], StepCounts]] = {
+    "register_day": _open_day,
+    "update_clans": ingest.update_clans,
+    "reconcile_clan_members": ingest.reconcile_clan_members,
+    "update_players": ingest.update_players,
+    "update_player_tanks": _update_player_tanks,
+    "clean_player_history": lambda run: ingest.clean_history(run.warehouse, PLAYERS),
+    "clean_tank_history": _clean_tank_history,
+    "tank_lifetime_and_period_stats": aggregates.store_tank_stats,
+    "player_period_stats": aggregates.store_player_period_stats,
+}
+
+
+def _unfinished_steps(run: Run) -> dict[str, StepCounts]:
+    finished = {row.step for row in run.warehouse.read(FINISHED_STEPS, [run.as_of]).collect()}
     done = {}
     for name, step in STEPS.items():
         if name in finished:
-            log.info("%s %s: already done", run_day, name)
+            log.info("%s %s: already done", run.day, name)
             continue
-        done[name] = step(warehouse, as_of)
-        record = literal_row(warehouse.spark, FINISHED_STEPS, run_day=as_of, step=name, **asdict(done[name]))
-        warehouse.append(FINISHED_STEPS, record)
-        log.info("%s %s: %s", run_day, name, done[name])
+        done[name] = step(run)
+        record = literal_row(run.warehouse.spark, FINISHED_STEPS, run_day=run.as_of, step=name, **asdict(done[name]))
+        run.warehouse.append(FINISHED_STEPS, record)
+        log.info("%s %s: %s", run.day, name, done[name])
     return done
 
 
-def forget_day(warehouse: Warehouse, run_day: date) -> None:
-    """Mark all the day's steps as unfinished, so that its next run takes in responses that landed after the last."""
-    warehouse.replace(FINISHED_STEPS, empty_table(warehouse.spark, FINISHED_STEPS), [midnight(run_day)])
+def require_no_open_correction(warehouse: Warehouse) -> None:
+    """Refuse to build on tables that a stopped correction has left half done."""
+    if (state := warehouse.note(CORRECTION)) and state["stage"] != "done":
+        raise RuntimeError(f"A correction of {warehouse.root} was stopped; run it again first.")
+
 
+def refresh_day(warehouse: Warehouse, run_day: date, period_days: Sequence[int] = PERIOD_DAYS) -> dict[str, StepCounts]:
+    """Run the day's unfinished steps in order, and return their counts. The first failure stops the cycle.
 
-def refresh_days(warehouse: Warehouse, first_day: date, last_day: date) -> None:
+    A step is recorded in `FINISHED_STEPS` when it is done, and a restart resumes at the first that is not. Running
+    one step twice does no harm. Going back to an earlier one takes `correct_day`.
+    """
+    require_no_open_correction(warehouse)
+    return _unfinished_steps(Run(warehouse, run_day, period_days))
+
+
+def refresh_days(
+    warehouse: Warehouse, first_day: date, last_day: date, period_days: Sequence[int] = PERIOD_DAYS
+) -> None:
     """Run the cycle for each day of the range in turn, also for days without responses. Finished days are skipped."""
     if last_day < first_day:
         raise ValueError(f"The last run day {last_day} lies before the first, {first_day}.")
     for offset in range((last_day - first_day).days + 1):
-        refresh_day(warehouse, first_day + timedelta(days=offset))
+        refresh_day(warehouse, first_day + timedelta(days=offset), period_days)
+
+
+def _land(warehouse: Warehouse, responses: DataFrame) -> None:
+    days = distinct_days(responses.selectExpr(f"{RESPONSES.filed_by} AS day"), "day")
+    warehouse.append(RESPONSES, responses.join(warehouse.read(RESPONSES, days), RESPONSES.key, "left_anti"))
+
+
+def correct_day(warehouse: Warehouse, run_day: date, late: DataFrame | None = None) -> DataFrame:
+    """Leave the tables as if the latest cycle had seen all responses that have landed by now, and the `late` ones.
+
+    The day is taken back and done again, since a late answer can also undo a saved row. Every row that ends up
+    different is added to `LATE_CHANGES` under the correction's number, and returned. A stopped correction resumes,
+    and still compares with the tables as they were before it began.
+    """
+    opened = warehouse.note(OPENING)
+    if not opened or opened["as_of"] != Run(warehouse, run_day).as_of:
+        raise ValueError(f"Only the day of the latest cycle can be corrected, and that is not {run_day}.")
+    if late is not None:
+        _land(warehouse, late)
+    run, before = Run(warehouse, run_day, opened["period_days"]), warehouse.annex(CORRECTION)
+    tables = [*CHANGED_TABLES, *daily_aggregates(set(run.period_days))]
+    state = warehouse.note(CORRECTION) or {"number": 0, "stage": "done"}
+    number = state["number"] + (state["stage"] == "done")
+    if state["stage"] == "done":
+        opening.copy_within_reach(run, tables, before)
+        warehouse.write_note(CORRECTION, {"number": number, "stage": "restoring"})
+    if state["stage"] != "redoing":
+        opening.restore_opening_state(run)
+        first_step = warehouse.read(FINISHED_STEPS, [run.as_of]).where("step = 'register_day'")
+        warehouse.replace(FINISHED_STEPS, first_step, [run.as_of])
+        warehouse.write_note(CORRECTION, {"number": number, "stage": "redoing"})
+    _unfinished_steps(run)
+
+    def changes(table: Table) -> DataFrame:
+        changed = row_changes(before.read(opening.as_copy(table)), opening.within_reach(run, table), table.key)
+        return changed.selectExpr(f"{number}L correction", f"{run.as_of}L run_day", f"'{table.name}' table_name", "*")
+
+    warehouse.replace(LATE_CHANGES, union_all(map(changes, tables)), [number])
+    warehouse.write_note(CORRECTION, {"number": number, "stage": "done"})
+    return warehouse.read(LATE_CHANGES, [number]).select(CHANGE_COLUMNS)

@@ -2,12 +2,13 @@
 
 import logging
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tankledger.functions.days import DAY, Period
+from tankledger.functions.days import Period, shift_day
 from tankledger.functions.metrics import METRICS, two_places
 from tankledger.operators.comparison import (
     account_results,
@@ -17,31 +18,45 @@ from tankledger.operators.comparison import (
     pair_results,
     period_labels,
 )
+from tankledger.operators.joins import union_all
 from tankledger.operators.periods import player_period_deltas
 from tankledger.parallel import together
-from tankledger.schemas import PLAYER_PERIOD_STATS, PLAYERS, REPORT_COUNTERS, TANK_HISTORY, TANKS
+from tankledger.schemas import PLAYERS, REPORT_COUNTERS, TANK_HISTORY, TANKS, player_period_table
 from tankledger.sources.exports import export_dataset, report_folder
 from tankledger.sources.scratch import checkpoint, checkpoint_with
 from tankledger.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-# Without stored period results, this many past runs, one period apart, are computed in their place.
-REBUILT_RUNS = 3
 
+@dataclass(frozen=True)
+class PastRuns:
+    """Which runs' period results a report draws on: those of `days`, by default its own and the two periods before.
 
-def past_period_results(tables: Warehouse, period: Period) -> DataFrame:
-    """The players' period results of the runs up to the period's: the stored ones, or else a few rebuilt."""
-    table = PLAYER_PERIOD_STATS.get(period.days)
-    if table and tables.has(table):
-        return tables.read(table).where(f"calculated_date <= {period.as_of}")
-    runs = [Period(period.as_of - back * period.days * DAY, period.days) for back in range(REBUILT_RUNS)]
-    return player_period_deltas(tables.read(PLAYERS), runs, [f"stat_all_{name}" for name in REPORT_COUNTERS])
+    They are computed from the history. With `stored`, all stored runs up to the report's day count as they are, and
+    only those of the days that are not stored are computed.
+    """
+
+    days: Sequence[int] = ()
+    stored: bool = False
+
+
+def past_period_results(tables: Warehouse, period: Period, past: PastRuns) -> DataFrame:
+    """The players' period results of the past runs."""
+    days = set(past.days) or {shift_day(period.as_of, -back * period.days, period.zone) for back in range(3)}
+    table, results = player_period_table(period.days), []
+    if past.stored:
+        results.append(tables.read(table).where(f"calculated_date <= {period.as_of}"))
+        days = {day for day in days if tables.read(table, [day]).isEmpty()}
+    if runs := [replace(period, as_of=day) for day in sorted(days)]:
+        counters = [f"stat_all_{name}" for name in REPORT_COUNTERS]
+        results.append(player_period_deltas(tables.read(PLAYERS), runs, counters))
+    return union_all(results)
 
 
-def prepared_accounts(tables: Warehouse, period: Period) -> DataFrame:
+def prepared_accounts(tables: Warehouse, period: Period, past: PastRuns) -> DataFrame:
     """The input of the overall comparison."""
-    return account_results(tables.read(PLAYERS), past_period_results(tables, period), period)
+    return account_results(tables.read(PLAYERS), past_period_results(tables, period, past), period)
 
 
 def prepared_pairs(tables: Warehouse, period: Period, tiers: Sequence[int]) -> DataFrame:
@@ -50,7 +65,13 @@ def prepared_pairs(tables: Warehouse, period: Period, tiers: Sequence[int]) -> D
 
 
 def export_player_report(
-    tables: Warehouse, player_id: int, period: Period, tiers: Sequence[int], out_dir: str | None, file_format: str
+    tables: Warehouse,
+    player_id: int,
+    period: Period,
+    past: PastRuns,
+    tiers: Sequence[int],
+    out_dir: str | None,
+    file_format: str,
 ) -> list[DataFrame]:
     """Write one dataset per section into a new folder named after the player, and return them as read back.
 
@@ -80,7 +101,7 @@ def export_player_report(
 
     accounts, pairs = together(
         tables.spark,
-        lambda: prepare("accounts", prepared_accounts(tables, period)),
+        lambda: prepare("accounts", prepared_accounts(tables, period, past)),
         lambda: prepare("pairs", prepared_pairs(tables, period, tiers)),
     )
     exports = [

@@ -12,17 +12,7 @@ from tankledger.operators.joins import lookup_side, union_all
 from tankledger.operators.membership import refreshed_clans
 from tankledger.operators.snapshots import latest_fetched, latest_snapshot, repeated_snapshots
 from tankledger.schemas import PAIR, PLAYER, PLAYERS, TANK_HISTORY
-from tankledger.sources.responses import (
-    ACCOUNT_INFO,
-    CLAN_INFO,
-    TANK_STATS,
-    decode_player_clans,
-    decode_players,
-    decode_tank_lists,
-    fetched_on,
-    from_endpoints,
-    played_tanks,
-)
+from tankledger.sources.responses import ACCOUNT_INFO, CLAN_INFO, TANK_STATS, Answers, from_endpoints, played_tanks
 
 CLAN_COLUMNS = ["clan_id", "clan_tag", "clan_name"]
 
@@ -55,27 +45,26 @@ def enrich_player_clan(accounts: DataFrame, lookups: DataFrame) -> DataFrame:
     return accounts.join(latest_fetched(lookups, PLAYER).select("player_id", *CLAN_COLUMNS), PLAYER, "left")
 
 
-def incoming_players(responses: DataFrame, players: DataFrame, as_of: int) -> DataFrame:
+def incoming_players(day: Answers, players: DataFrame) -> DataFrame:
     """Each player's latest account document of the day as a history row with their clan, and whether it `changed`."""
-    today = fetched_on(responses, as_of)
-    accounts = enrich_player_clan(latest_fetched(decode_players(today), PLAYER), decode_player_clans(today))
+    accounts = enrich_player_clan(latest_fetched(day.players(), PLAYER), day.player_clans())
     return flag_changed_players(accounts, players).selectExpr(*PLAYERS.columns, "changed")
 
 
-def incoming_tanks(responses: DataFrame, players: DataFrame, history: DataFrame, as_of: int) -> DataFrame:
+def incoming_tanks(day: Answers, players: DataFrame, history: DataFrame) -> DataFrame:
     """The tanks in each pending player's latest list of the day as history rows, and whether each `changed`.
 
     Of a tank listed twice, the last mention counts.
     """
-    today = f"collected_date = {as_of}"
+    today = f"collected_date = {day.as_of}"
     pending = lookup_side(pending_players(players.where(today), history.where(today)).select(PLAYER))
-    tank_lists = latest_fetched(decode_tank_lists(fetched_on(responses, as_of)), PLAYER)
+    tank_lists = latest_fetched(day.tank_lists(), PLAYER)
     tanks = latest_snapshot(played_tanks(tank_lists.join(pending, PLAYER, "left_semi")), PAIR, "position")
     flagged = flag_changed_tanks(tanks, history.join(pending, PLAYER, "left_semi"))
     return flagged.selectExpr(*TANK_HISTORY.columns, "changed")
 
 
-def ingest_summary(responses: DataFrame, players: DataFrame, history: DataFrame, as_of: int) -> DataFrame:
+def ingest_summary(day: Answers, players: DataFrame, history: DataFrame) -> DataFrame:
     """For each stage of a day's collection, how its ids fared and what it would save, skip and clean away.
 
     Nothing is written: each stage is measured alone against the tables as they are.
@@ -84,14 +73,14 @@ def ingest_summary(responses: DataFrame, players: DataFrame, history: DataFrame,
     measures = ["ids_answered", "ids_null", "ids_failed", "rows_saved", "rows_unchanged", "duplicates_removed"]
     stage_of_endpoint = " ".join(f"WHEN '{endpoint}' THEN '{stage}'" for endpoint, stage in stages.items())
     saved_or_not = "if(changed, 'rows_saved', 'rows_unchanged')"
-    ids = id_outcomes(from_endpoints(fetched_on(responses, as_of), *stages))
-    every_stage = responses.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(stages.values()))))
+    ids = id_outcomes(from_endpoints(day.responses, *stages))
+    every_stage = players.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(stages.values()))))
     tallies = [
         every_stage.selectExpr("col", "'nothing'"),
         ids.selectExpr(f"CASE endpoint {stage_of_endpoint} END", "concat('ids_', outcome)"),
-        refreshed_clans(responses, as_of).selectExpr("'clans'", "'rows_saved'"),
-        incoming_players(responses, players, as_of).selectExpr("'players'", saved_or_not),
-        incoming_tanks(responses, players, history, as_of).selectExpr("'tanks'", saved_or_not),
+        refreshed_clans(day).selectExpr("'clans'", "'rows_saved'"),
+        incoming_players(day, players).selectExpr("'players'", saved_or_not),
+        incoming_tanks(day, players, history).selectExpr("'tanks'", saved_or_not),
         repeated_snapshots(players, PLAYER).selectExpr("'players'", "'duplicates_removed'"),
         repeated_snapshots(history, PAIR).selectExpr("'tanks'", "'duplicates_removed'"),
     ]

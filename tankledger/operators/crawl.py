@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tankledger.functions.days import DAY, utc_date
+from tankledger.functions.days import DAY, to_wall_clock, utc_date
 from tankledger.operators.joins import union_all
 from tankledger.operators.snapshots import collected_by
 from tankledger.sources.responses import entry_verdicts, once_each
@@ -35,29 +35,32 @@ def crawl_schedule(players: DataFrame, members: DataFrame, as_of: int) -> DataFr
     """For every known player, how often to request them, and on which day after `as_of` to do so next.
 
     Requests are the scarce resource, and most accounts have been idle for long. Players of a slower interval are
-    spread evenly over its days, so that each day costs about the same. Someone never requested is due at once.
+    spread evenly over its days, so that each day costs about the same. Someone never seen has no `idle_days` and
+    is due at once. Someone who never fought has been idle since their first sighting.
     """
-    seen = collected_by(players, as_of).selectExpr("player_id", "coalesce(last_battle_time, collected_date) AS seen_at")
+    seen = collected_by(players, as_of).select("player_id", "collected_date", "last_battle_time")
+    since = "coalesce(max(nullif(coalesce(last_battle_time, collected_date), 0)), min(collected_date))"
     tomorrow = as_of // DAY + 1
     slower = " ".join(f"WHEN idle_days > {idle} THEN {interval}" for idle, interval in CRAWL_INTERVALS.items())
     return (
         union_all([seen, members.select("player_id")])
         .groupBy("player_id")
-        .agg(F.expr(f"greatest(({as_of} - max(seen_at)) DIV {DAY}, 0) AS idle_days"))
+        .agg(F.expr(f"if({since} > {as_of}, 0, ({as_of} - {since}) DIV {DAY}) AS idle_days"))
         .withColumn("interval_days", F.expr(f"CASE {slower} ELSE 1 END"))
         .withColumn("next_request", utc_date(f"({tomorrow} + pmod(player_id - {tomorrow}, interval_days)) * {DAY}"))
     )
 
 
-def active_players(players: DataFrame) -> DataFrame:
-    """Who was active on which day. A snapshot is only stored after play, so having one on that day is enough."""
-    return players.select("collected_date", "player_id")
+def active_players(history: DataFrame, as_of: int | None = None) -> DataFrame:
+    """Who was active on each day, or on day `as_of` alone. A snapshot is only stored after play, so one is enough."""
+    snapshots = history if as_of is None else history.where(f"collected_date = {as_of}")
+    return snapshots.select("collected_date", "player_id")
 
 
-def pending_players(players: DataFrame, history: DataFrame) -> DataFrame:
+def pending_players(players: DataFrame, history: DataFrame, as_of: int | None = None) -> DataFrame:
     """Each day's active players who have no tank row of that day: where a stopped collection resumes."""
-    key = ["collected_date", "player_id"]
-    return active_players(players).join(history.select(key).distinct(), key, "left_anti")
+    done = active_players(history, as_of).distinct()
+    return active_players(players, as_of).join(done, done.columns, "left_anti")
 
 
 def _requests(responses: DataFrame) -> DataFrame:
@@ -99,10 +102,11 @@ def id_outcomes(responses: DataFrame) -> DataFrame:
     )
 
 
-def missing_run_days(run_days: DataFrame, days: DataFrame) -> DataFrame:
+def missing_run_days(run_days: DataFrame, days: DataFrame, zone: str = "UTC") -> DataFrame:
     """Calendar rows for those `date_int` values of `days` that the calendar lacks. Existing rows always win."""
     new_days = days.select("date_int").distinct().join(run_days, "date_int", "left_anti")
-    return new_days.withColumn("date_readable", utc_date("date_int"))
+    on_the_clock = new_days.withColumn("reading", to_wall_clock(F.col("date_int"), zone))
+    return on_the_clock.select("date_int", utc_date("reading").alias("date_readable"))
 
 
 def error_log_summary(error_log: DataFrame) -> DataFrame:

@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tankledger.operators.joins import lookup_side
+from tankledger.operators.joins import lookup_side, skew_join
 from tankledger.operators.snapshots import latest_fetched
 from tankledger.schemas import PLAYER
-from tankledger.sources.responses import decode_clans, fetched_on
+from tankledger.sources.responses import Answers
 
 
-def refreshed_clans(responses: DataFrame, as_of: int) -> DataFrame:
+def refreshed_clans(day: Answers) -> DataFrame:
     """Each clan's latest usable document of the day. Null payloads and failures refresh nothing."""
-    return latest_fetched(decode_clans(fetched_on(responses, as_of)), ["clan_id"])
+    return latest_fetched(day.clans(), ["clan_id"])
 
 
 def roster_members(clans: DataFrame) -> DataFrame:
@@ -35,9 +35,8 @@ def reconcile_members(members: DataFrame, refreshed: DataFrame) -> DataFrame:
 
     `changed` marks the rows that differ from before.
     """
-    refreshed_ids = lookup_side(refreshed.selectExpr("clan_id", "true AS refreshed"))
     return (
-        members.join(refreshed_ids, "clan_id", "left")
+        skew_join(members, refreshed.selectExpr("clan_id", "true AS refreshed"), ["clan_id"], PLAYER, "left")
         .join(_placements(refreshed), PLAYER, "full")
         .withColumn("result", F.expr("coalesce(new_clan_id, if(refreshed, NULL, clan_id))"))
         .selectExpr("player_id", "result AS clan_id", "result IS DISTINCT FROM clan_id AS changed")

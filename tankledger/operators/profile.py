@@ -11,12 +11,12 @@ from tankledger.operators.snapshots import collected_by, latest_snapshot, latest
 from tankledger.schemas import PAIR, PAIR_FEATURES, PLAYER
 
 
-def player_tank_features(players: DataFrame, history: DataFrame, as_of: int) -> DataFrame:
+def player_tank_features(players: DataFrame, history: DataFrame, as_of: int, zone: str = "UTC") -> DataFrame:
     """Per pair, the win rate (0 to 1), battles and damage of the account, of the pair, and of its last 30 days.
 
     The 30-day values are null unless the pair has a baseline and gained battles since.
     """
-    period = Period(as_of, 30)
+    period = Period(as_of, 30, zone)
     accounts = latest_snapshot(collected_by(players, as_of), PLAYER).selectExpr(
         "player_id",
         "try_divide(stat_all_wins, stat_all_battles) AS player_winrate",

@@ -7,7 +7,7 @@ from tankledger.operators.joins import union_all
 from tankledger.operators.membership import roster_members
 from tankledger.operators.ranking import top_rows
 from tankledger.operators.snapshots import current_pairs, latest_snapshot, timeline
-from tankledger.schemas import COUNTERS, PAIR, PLAYER, STRING
+from tankledger.schemas import COUNTERS, DOUBLE, PAIR, PLAYER, STRING
 
 # What makes a tank snapshot implausible. A comparison with a null breaks no rule.
 ANOMALY_RULES = {
@@ -147,3 +147,27 @@ def roster_consistency(clans: DataFrame, members: DataFrame) -> DataFrame:
         .fillna(0, list(tallies))
         .withColumn("consistent", F.expr("only_on_roster + only_in_members = 0 AND members_count <=> roster_size"))
     )
+
+
+def row_changes(before: DataFrame, after: DataFrame, key: list[str], tolerance: float = 0.0) -> DataFrame:
+    """Each key whose row differs, with its `change_type` (insert, update or delete) and an update's `changed_columns`.
+
+    `key_value` and the sorted column names are joined by commas. Nulls equal each other, as do NaNs, and as do
+    doubles within the tolerance.
+    """
+    values, differing = sorted(set(before.columns) - set(key)), []
+    for name in values:
+        close = f" OR abs(old.{name} - new.{name}) <= {tolerance}D" * (before.schema[name].dataType == DOUBLE)
+        differing.append(f"if(old.{name} <=> new.{name}{close}, NULL, '{name}')")
+    packed = f"struct({', '.join(values)})"
+    change_type = "CASE WHEN old IS NULL THEN 'insert' WHEN new IS NULL THEN 'delete' ELSE 'update' END"
+    return (
+        before.selectExpr(*key, f"{packed} AS old")
+        .join(after.selectExpr(*key, f"{packed} AS new"), key, "full")
+        .selectExpr(
+            f"concat_ws(',', {', '.join(key)}) AS key_value",
+            f"{change_type} AS change_type",
+            f"if(change_type = 'update', concat_ws(',', {', '.join(differing)}), NULL) AS changed_columns",
+        )
+        .where("changed_columns IS DISTINCT FROM ''")
+    )

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tankledger.functions.days import Period
 from tankledger.schemas import PAIR, REPORT_COUNTERS
 from tankledger.sources.responses import FETCH_ORDER
 
@@ -78,9 +79,25 @@ def gains(history: DataFrame, keys: list[str], counters: Sequence[str]) -> DataF
 
 
 def repeated_snapshots(history: DataFrame, keys: list[str]) -> DataFrame:
-    """The key and day of each row that repeats an earlier row's battle time. Null times equal each other."""
+    """The key, day and time of each row that repeats an earlier row's battle time. Null times equal each other."""
     sighting = F.row_number().over(timeline([*keys, "last_battle_time"]))
-    return history.withColumn("sighting", sighting).where("sighting > 1").select(*keys, "collected_date")
+    repeats = history.withColumn("sighting", sighting).where("sighting > 1")
+    return repeats.select(*keys, "collected_date", "last_battle_time")
+
+
+def superseded_snapshots(history: DataFrame, keys: list[str], period: Period) -> DataFrame:
+    """The key and day of each row that no lifetime result, and none of the period or a shorter one, needs from now on.
+
+    Those are the rows collected and played before the cutoff, except each key's newest and its baseline.
+    """
+    series = Window.partitionBy(*keys)
+    needed = [F.max(F.expr(f"if({side}, collected_date, NULL)")).over(series) for side in ("true", period.before)]
+    return (
+        collected_by(history, period.as_of)
+        .withColumn("needed", F.col("collected_date").isin(*needed))
+        .where(f"greatest(collected_date, last_battle_time) < {period.cutoff} AND needed IS NOT TRUE")
+        .select(*keys, "collected_date")
+    )
 
 
 def exclude_blacklist(pairs: DataFrame, blacklist: DataFrame) -> DataFrame:

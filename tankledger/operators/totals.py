@@ -45,14 +45,16 @@ def tank_period_totals(history: DataFrame, periods: Sequence[Period], counters:
     )
 
 
-def tank_totals_and_periods(history: DataFrame, blacklist: DataFrame, as_of: int, lengths: Sequence[int]) -> DataFrame:
+def tank_totals_and_periods(history: DataFrame, blacklist: DataFrame, periods: Sequence[Period]) -> DataFrame:
     """The rows of `tank_totals`, with a null `period_days`, and those of `tank_period_totals`, from one pass.
 
-    Shuffling the whole history is most of the daily cycle's cost, so the cycle does it once for all three tables.
+    Shuffling the whole history is most of the daily cycle's cost, so the cycle does it once for all its tables.
+    The periods end on the same day.
     """
+    (as_of,) = {period.as_of for period in periods}
     sides, results = {"newest": "true"}, ["struct(NULL AS period_days, if(listed, NULL, newest) AS counters)"]
-    for days in lengths:
-        period, end, baseline = Period(as_of, days), f"end_{days}", f"baseline_{days}"
+    for period in periods:
+        days, end, baseline = period.days, f"end_{period.days}", f"baseline_{period.days}"
         sides |= {end: period.inside, baseline: period.before}
         results.append(f"struct({days} AS period_days, {strict_gain(COUNTERS, end, baseline)} AS counters)")
     return (

@@ -6,9 +6,11 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+MOST_AT_ONCE = 16
+
 
 def together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run the actions at once and return their results in order. A failure is raised when all have ended."""
-    with ThreadPoolExecutor(len(actions) or 1) as pool:
+    with ThreadPoolExecutor(MOST_AT_ONCE) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

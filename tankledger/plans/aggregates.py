@@ -1,12 +1,13 @@
 """Lifetime and period aggregates, and the tank profile."""
 
-from collections.abc import Sequence
-from datetime import date
+from collections.abc import Callable, Sequence
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tankledger.functions.days import DAY, Period, midnight
+from tankledger.functions.days import Period, midnight
 from tankledger.jobs import aggregates
+from tankledger.jobs.run import Run
 from tankledger.operators import periods, profile
 from tankledger.operators.joins import union_all
 from tankledger.operators.snapshots import with_tier
@@ -15,21 +16,22 @@ from tankledger.plans.defaults import MIN_TIER, REPORT_DAYS, REPORT_TIERS, RUN_D
 from tankledger.schemas import (
     PAIR_FEATURES,
     PERIOD_DAYS,
-    PLAYER_PERIOD_STATS,
     PLAYERS,
     TANK_HISTORY,
     TANK_LIFETIME_STATS,
-    TANK_PERIOD_STATS,
     TANK_PROFILE,
     TANKS,
     Table,
+    player_period_table,
+    tank_period_table,
 )
-from tankledger.sources.tables import read_table, read_tables
+from tankledger.sources.tables import read_stored, stored_zone
 from tankledger.sources.warehouse import Warehouse
 
 
-def _read_periods(warehouse: Warehouse, tables: dict[int, Table]) -> DataFrame:
-    return union_all(warehouse.read(table).selectExpr(f"{days} AS period_days", "*") for days, table in tables.items())
+def _read_periods(run: Run, table: Callable[[int], Table]) -> DataFrame:
+    lengths = [period.days for period in run.periods]
+    return union_all(run.warehouse.read(table(days)).selectExpr(f"{days} AS period_days", "*") for days in lengths)
 
 
 def tank_lifetime_stats(
@@ -37,26 +39,34 @@ def tank_lifetime_stats(
 ) -> DataFrame:
     """Store the day's lifetime totals of each tank, without blacklisted pairs."""
     warehouse = Warehouse(spark, out_dir, data_dir)
-    aggregates.store_tank_lifetime_stats(warehouse, midnight(run_day))
+    aggregates.store_tank_lifetime_stats(Run(warehouse, run_day))
     return warehouse.read(TANK_LIFETIME_STATS)
 
 
 def tank_period_stats(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_day: date = RUN_DAY
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    run_day: date = RUN_DAY,
+    period_days: Sequence[int] = PERIOD_DAYS,
 ) -> DataFrame:
-    """Store how many players used each tank in the last 30 and 90 days, and with what results."""
-    warehouse = Warehouse(spark, out_dir, data_dir)
-    aggregates.store_tank_period_stats(warehouse, midnight(run_day))
-    return _read_periods(warehouse, TANK_PERIOD_STATS)
+    """Store how many players used each tank in each period, by default 30 and 90 days, and with what results."""
+    run = Run(Warehouse(spark, out_dir, data_dir), run_day, period_days)
+    aggregates.store_tank_period_stats(run)
+    return _read_periods(run, tank_period_table)
 
 
 def player_period_stats(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_day: date = RUN_DAY
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    run_day: date = RUN_DAY,
+    period_days: Sequence[int] = PERIOD_DAYS,
 ) -> DataFrame:
-    """Store each player's regular and rating results of the last 30 and 90 days."""
-    warehouse = Warehouse(spark, out_dir, data_dir)
-    aggregates.store_player_period_stats(warehouse, midnight(run_day))
-    return _read_periods(warehouse, PLAYER_PERIOD_STATS)
+    """Store each player's regular and rating results of each period, by default the last 30 and 90 days."""
+    run = Run(Warehouse(spark, out_dir, data_dir), run_day, period_days)
+    aggregates.store_player_period_stats(run)
+    return _read_periods(run, player_period_table)
 
 
 def restate_tank_period_stats(
@@ -66,11 +76,12 @@ def restate_tank_period_stats(
 
     The day and the one before it, against which the correction can be judged, are stored first if they are missing.
     """
-    warehouse, table, as_of = Warehouse(spark, out_dir, data_dir), TANK_PERIOD_STATS[days], midnight(run_day)
-    if missing := [day for day in (as_of - DAY, as_of) if warehouse.read(table, [day]).isEmpty()]:
-        runs = [Period(day, days) for day in missing]
-        warehouse.upsert(table, tank_period_totals(warehouse.read(TANK_HISTORY), runs), missing)
-    aggregates.restate_without_blacklist(warehouse, Period(as_of, days))
+    warehouse, table = Warehouse(spark, out_dir, data_dir), tank_period_table(days)
+    runs = [Period.ending(day, days, warehouse.zone) for day in (run_day - timedelta(1), run_day)]
+    if missing := [run for run in runs if warehouse.read(table, [run.as_of]).isEmpty()]:
+        totals = tank_period_totals(warehouse.read(TANK_HISTORY), missing)
+        warehouse.upsert(table, totals, [run.as_of for run in missing])
+    aggregates.restate_without_blacklist(warehouse, runs[-1])
     return warehouse.read(table)
 
 
@@ -87,15 +98,15 @@ def backfill_tank_period_stats(
     """Store each tank's period results for every past run day, as that day's run would have seen them."""
     warehouse = Warehouse(spark, out_dir, data_dir)
     aggregates.backfill_tank_period_stats(warehouse, days)
-    return warehouse.read(TANK_PERIOD_STATS[days])
+    return warehouse.read(tank_period_table(days))
 
 
 def pair_period_deltas(
     spark: SparkSession, data_dir: str, run_day: date = RUN_DAY, period_days: Sequence[int] = PERIOD_DAYS
 ) -> DataFrame:
     """Each player's results on each tank over each period."""
-    wanted = [Period(midnight(run_day), days) for days in period_days]
-    return periods.pair_deltas_strict(read_table(spark, data_dir, TANK_HISTORY), wanted).drop("calculated_date")
+    wanted = [Period.ending(run_day, days, stored_zone(spark, data_dir)) for days in period_days]
+    return periods.pair_deltas_strict(read_stored(spark, data_dir, TANK_HISTORY), wanted).drop("calculated_date")
 
 
 def pair_deltas_from_zero(
@@ -106,8 +117,9 @@ def pair_deltas_from_zero(
     tiers: Sequence[int] = REPORT_TIERS,
 ) -> DataFrame:
     """Each player's period results on high-tier tanks, counting a tank without a baseline from zero."""
-    history, tanks = read_tables(spark, data_dir, TANK_HISTORY, TANKS)
-    return periods.pair_deltas_from_zero(history, tanks, Period(midnight(run_day), days), tiers)
+    history, tanks = (read_stored(spark, data_dir, table) for table in (TANK_HISTORY, TANKS))
+    period = Period.ending(run_day, days, stored_zone(spark, data_dir))
+    return periods.pair_deltas_from_zero(history, tanks, period, tiers)
 
 
 def player_tank_features(
@@ -115,7 +127,7 @@ def player_tank_features(
 ) -> DataFrame:
     """Store, per player and tank, the account, lifetime and 30-day figures that the tank profile is made from."""
     warehouse = Warehouse(spark, out_dir, data_dir)
-    aggregates.store_pair_features(warehouse, midnight(run_day))
+    aggregates.store_pair_features(Run(warehouse, run_day))
     return warehouse.read(PAIR_FEATURES)
 
 
@@ -124,15 +136,26 @@ def tank_profile(
 ) -> DataFrame:
     """Store the day's features, and rebuild from the latest ones who plays each high-tier tank and how well."""
     warehouse = Warehouse(spark, out_dir, data_dir)
-    aggregates.store_pair_features(warehouse, midnight(run_day))
+    aggregates.store_pair_features(Run(warehouse, run_day))
     aggregates.rebuild_tank_profile(warehouse, min_tier)
     return warehouse.read(TANK_PROFILE)
 
 
 def top_tanks(
-    spark: SparkSession, data_dir: str, run_day: date = RUN_DAY, min_tier: int = MIN_TIER, count: int = 10
+    spark: SparkSession,
+    data_dir: str,
+    run_day: date = RUN_DAY,
+    min_tier: int = MIN_TIER,
+    count: int = 10,
+    stored_profile: bool = False,
 ) -> DataFrame:
-    """The high-tier tanks with the best battle-weighted win rate of the last 30 days."""
-    players, history, tanks = read_tables(spark, data_dir, PLAYERS, TANK_HISTORY, TANKS)
-    features = profile.player_tank_features(players, with_tier(history, tanks, min_tier=min_tier), midnight(run_day))
+    """The high-tier tanks with the best battle-weighted win rate of the last 30 days.
+
+    With `stored_profile` they are read from what `tank_profile` last stored, whatever its day and tiers were.
+    """
+    if stored_profile:
+        return profile.top_tanks(read_stored(spark, data_dir, TANK_PROFILE), count)
+    players, history, tanks = (read_stored(spark, data_dir, table) for table in (PLAYERS, TANK_HISTORY, TANKS))
+    zone, high_tiers = stored_zone(spark, data_dir), with_tier(history, tanks, min_tier=min_tier)
+    features = profile.player_tank_features(players, high_tiers, midnight(run_day, zone), zone)
     return profile.top_tanks(profile.tank_profile(features, tanks, min_tier), count)

@@ -6,7 +6,7 @@ from tankledger.operators import monitoring, quality
 from tankledger.operators.joins import union_all
 from tankledger.schemas import CLAN_MEMBERS, CLANS, FOREIGN_KEYS, INPUT_TABLES, PAIR, PLAYERS, RUN_DAYS, TANK_HISTORY
 from tankledger.sources.exports import export_listing
-from tankledger.sources.tables import read_table, read_tables, table_path
+from tankledger.sources.tables import read_as_found, read_table, read_tables
 
 # The audit looks for repeated battle counts, while cleaning goes by battle time. So it may find some afterwards.
 DUPLICATE_KEY = [*PAIR, "battles"]
@@ -38,7 +38,7 @@ def column_profile(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, file_format: str = "parquet"
 ) -> DataFrame:
     """Export every column's position, type, null count and longest text, as found in the files, not as declared."""
-    stored = {table.name: spark.read.parquet(table_path(data_dir, table)) for table in INPUT_TABLES}
+    stored = {table.name: read_as_found(spark, data_dir, table) for table in INPUT_TABLES}
     profiles = {name: quality.column_profile(rows) for name, rows in stored.items()}
     return export_listing(_by_table(profiles), out_dir, "column_profile", file_format)
 

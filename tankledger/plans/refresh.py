@@ -1,91 +1,158 @@
 """The daily cycle, whole and step by step."""
 
 import logging
+from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tankledger.functions.days import day_of, midnight
-from tankledger.jobs import errors, importing, ingest, refresh
-from tankledger.operators.changes import incoming_players
+from tankledger.functions.days import day_in, midnight
+from tankledger.jobs import errors, importing, ingest, refresh, upkeep
+from tankledger.jobs.opening import CHANGED_TABLES
+from tankledger.jobs.run import Run
 from tankledger.operators.joins import union_all
 from tankledger.operators.membership import roster_as_json
 from tankledger.operators.quality import table_row_counts
-from tankledger.plans.defaults import LAST_RUN_DAY, REPORT_DAYS, RUN_DAY
+from tankledger.plans.defaults import LAST_RUN_DAY, REPORT_DAYS, RUN_DAY, TIME_ZONE
 from tankledger.schemas import (
     CLAN_MEMBERS,
     CLANS,
+    DAY_COLUMNS,
     ERROR_LOG,
-    INPUT_TABLES,
-    PLAYER_PERIOD_STATS,
+    PERIOD_DAYS,
     PLAYERS,
     RESPONSES,
     RUN_DAYS,
     TANK_HISTORY,
-    TANK_LIFETIME_STATS,
-    TANK_PERIOD_STATS,
     Table,
+    daily_aggregates,
+    tank_period_table,
 )
+from tankledger.sources.tables import read_table
 from tankledger.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-# One figure for each table of the cycle, by which two runs can be compared at a glance.
+# The figure by which two runs' tables can be compared at a glance: that of the first of these columns that one has.
 CONTROL_TOTALS = {
-    RUN_DAYS: "max(date_int)",
-    CLANS: "sum(members_count)",
-    CLAN_MEMBERS: "count(clan_id)",
-    **dict.fromkeys([PLAYERS, *PLAYER_PERIOD_STATS.values()], "sum(stat_all_battles)"),
-    **dict.fromkeys([TANK_HISTORY, TANK_LIFETIME_STATS, *TANK_PERIOD_STATS.values()], "sum(battles)"),
+    "date_int": "max",
+    "members_count": "sum",
+    "stat_all_battles": "sum",
+    "battles": "sum",
+    "clan_id": "count",
 }
 
 
+def _cycle_tables(period_days: Sequence[int]) -> list[Table]:
+    return [RUN_DAYS, *CHANGED_TABLES, *daily_aggregates(sorted(set(period_days)))]
+
+
+def _controls(table: Table) -> list[Column]:
+    total = next(f"{function}({name})" for name, function in CONTROL_TOTALS.items() if name in table.types)
+    return [F.expr("count(*) AS row_count"), F.expr(f"coalesce({total}, 0) AS control_total")]
+
+
 def import_tables(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, file_format: str = "parquet", time_zone: str = "UTC"
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    file_format: str = "parquet",
+    time_zone: str = "UTC",
+    start_empty: Sequence[str] = (),
+    one_line_rows: bool = False,
+    local_days: bool = False,
 ) -> DataFrame:
-    """Set up a warehouse from a dump of the input tables whose days start in `time_zone`. Returns its row counts."""
+    """Set up a warehouse from a dump of the input tables and any aggregate tables. Returns their row counts.
+
+    The dump's days start in `time_zone`. They become the UTC days of the same dates, unless the warehouse is to keep
+    `local_days`. A required table that the dump lacks is an error, unless it may `start_empty`; a later import fills
+    it. A table that has rows is left alone. Promise `one_line_rows` if no CSV value holds a line break, so that large
+    files of tables with text can be read in parallel too.
+    """
     warehouse = Warehouse(spark, out_dir)
-    importing.import_dump(data_dir, warehouse, file_format, time_zone)
-    return table_row_counts({table.name: warehouse.read(table) for table in INPUT_TABLES})
+    dump = importing.Dump(spark, data_dir, file_format, time_zone, one_line_rows)
+    tables = importing.import_dump(dump, warehouse, start_empty, local_days)
+    return table_row_counts({table.name: warehouse.read(table) for table in tables})
 
 
 def daily_refresh(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_day: date = RUN_DAY, start_over: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    run_day: date = RUN_DAY,
+    start_over: bool = False,
+    period_days: Sequence[int] = PERIOD_DAYS,
 ) -> DataFrame:
     """Run, or resume, the whole cycle for one day. Returns each written table's row count and control total.
 
-    A finished day is left alone, unless it is started over to take in late responses. Its rosters then apply again,
-    also to players whose own clan lookup had overridden them.
+    The day is one of the warehouse's time zone. A finished day is left alone, unless it is the latest and is started
+    over, which does the same as `absorb_late_responses`.
     """
     warehouse = Warehouse(spark, out_dir, data_dir)
     if start_over:
-        refresh.forget_day(warehouse, run_day)
-    refresh.refresh_day(warehouse, run_day)
+        refresh.correct_day(warehouse, run_day)
+    refresh.refresh_day(warehouse, run_day, period_days)
     return union_all(
-        warehouse.read(table).selectExpr(
-            f"'{table.name}' AS table_name", "count(*) AS row_count", f"coalesce({total}, 0) AS control_total"
-        )
-        for table, total in CONTROL_TOTALS.items()
+        warehouse.read(table).select(F.lit(table.name).alias("table_name"), *_controls(table))
+        for table in _cycle_tables(period_days)
     )
 
 
+def absorb_late_responses(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_day: date = RUN_DAY, late_dir: str | None = None
+) -> DataFrame:
+    """Correct the latest finished day for responses that landed after it. Returns each row that this changes.
+
+    The late responses are among the warehouse's own by now, or are the `api_responses` of `late_dir`. The tables end
+    as after one cycle over all responses, and the changes are also kept in `late_changes`.
+    """
+    late = read_table(spark, late_dir, RESPONSES) if late_dir else None
+    return refresh.correct_day(Warehouse(spark, out_dir, data_dir), run_day, late)
+
+
 def catch_up_refresh(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
     first_day: date = RUN_DAY,
     last_day: date = LAST_RUN_DAY,
+    period_days: Sequence[int] = PERIOD_DAYS,
 ) -> DataFrame:
     """Run, or resume, the cycle for a range of days. Returns the 30-day tank statistics of all days."""
     warehouse = Warehouse(spark, out_dir, data_dir)
-    refresh.refresh_days(warehouse, first_day, last_day)
-    return warehouse.read(TANK_PERIOD_STATS[REPORT_DAYS])
+    refresh.refresh_days(warehouse, first_day, last_day, period_days)
+    return warehouse.read(tank_period_table(REPORT_DAYS))
+
+
+def move_to_local_days(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    time_zone: str = TIME_ZONE,
+    run_day: date = RUN_DAY + timedelta(days=1),
+    period_days: Sequence[int] = (7, *PERIOD_DAYS),
+) -> DataFrame:
+    """Move a warehouse to the calendar days of a time zone, once and for good, and run one day's cycle there.
+
+    Returns each written table's row count and control total for each of its days.
+    """
+    warehouse = Warehouse(spark, out_dir, data_dir)
+    upkeep.move_to_zone(warehouse, time_zone)
+    refresh.refresh_day(warehouse, run_day, period_days)
+
+    def by_day(table: Table) -> DataFrame:
+        day = next((name for name in DAY_COLUMNS if name in table.types), "bigint(NULL)")
+        groups = [F.lit(table.name).alias("table_name"), F.expr(day).alias("day_start")]
+        return warehouse.read(table).groupBy(*groups).agg(*_controls(table))
+
+    return union_all(map(by_day, _cycle_tables(period_days)))
 
 
 def register_run_days(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Add every day on which a response was fetched to the calendar of runs."""
     warehouse = Warehouse(spark, out_dir, data_dir)
-    days = warehouse.read(RESPONSES).withColumn("date_int", day_of("fetched_at"))
+    days = warehouse.read(RESPONSES).withColumn("date_int", day_in(F.col("fetched_at"), warehouse.zone))
     log.info("run days: %s", ingest.register_days(warehouse, days))
     return warehouse.read(RUN_DAYS)
 
@@ -93,7 +160,7 @@ def register_run_days(spark: SparkSession, data_dir: str, out_dir: str | None =
 def update_clans(spark: SparkSession, data_dir: str, out_dir: str | None = None, run_day: date = RUN_DAY) -> DataFrame:
     """Refresh the clan table from the day's clan documents."""
     warehouse = Warehouse(spark, out_dir, data_dir)
-    log.info("clans: %s", ingest.update_clans(warehouse, midnight(run_day)))
+    log.info("clans: %s", ingest.update_clans(Run(warehouse, run_day)))
     return roster_as_json(warehouse.read(CLANS))
 
 
@@ -102,7 +169,7 @@ def reconcile_clan_members(
 ) -> DataFrame:
     """Bring clan membership in line with the day's rosters."""
     warehouse = Warehouse(spark, out_dir, data_dir)
-    log.info("members: %s", ingest.reconcile_clan_members(warehouse, midnight(run_day)))
+    log.info("members: %s", ingest.reconcile_clan_members(Run(warehouse, run_day)))
     return warehouse.read(CLAN_MEMBERS)
 
 
@@ -110,11 +177,10 @@ def apply_player_membership(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, run_day: date = RUN_DAY
 ) -> DataFrame:
     """Apply the day's rosters to clan membership, and then the own clan lookups of the players who have played."""
-    warehouse, as_of = Warehouse(spark, out_dir, data_dir), midnight(run_day)
-    log.info("members: %s", ingest.reconcile_clan_members(warehouse, as_of))
-    incoming = incoming_players(warehouse.read(RESPONSES), warehouse.read(PLAYERS), as_of)
-    ingest.apply_player_membership(warehouse, incoming)
-    return warehouse.read(CLAN_MEMBERS)
+    run = Run(Warehouse(spark, out_dir, data_dir), run_day)
+    log.info("members: %s", ingest.reconcile_clan_members(run))
+    ingest.apply_player_membership(run)
+    return run.warehouse.read(CLAN_MEMBERS)
 
 
 def update_players(
@@ -122,7 +188,7 @@ def update_players(
 ) -> DataFrame:
     """Add the day's snapshot of each player who has played since their last."""
     warehouse = Warehouse(spark, out_dir, data_dir)
-    log.info("players: %s", ingest.update_players(warehouse, midnight(run_day), with_membership=False))
+    log.info("players: %s", ingest.update_players(Run(warehouse, run_day), with_membership=False))
     return warehouse.read(PLAYERS)
 
 
@@ -131,7 +197,7 @@ def update_player_tanks(
 ) -> DataFrame:
     """Add the day's snapshots of the tanks played by active players who are not done yet."""
     warehouse = Warehouse(spark, out_dir, data_dir)
-    log.info("tanks: %s", ingest.update_player_tanks(warehouse, midnight(run_day)))
+    log.info("tanks: %s", ingest.update_player_tanks(Run(warehouse, run_day)))
     return warehouse.read(TANK_HISTORY)
 
 
@@ -166,4 +232,4 @@ def load_and_scan_history(
     warehouse = Warehouse(spark, out_dir, data_dir)
     warehouse.load(TANK_HISTORY)
     in_a_clan = warehouse.read(CLAN_MEMBERS).where("clan_id IS NOT NULL")
-    return warehouse.scan_snapshots(TANK_HISTORY, midnight(day), in_a_clan)
+    return warehouse.scan_snapshots(TANK_HISTORY, midnight(day, warehouse.zone), in_a_clan)

@@ -41,16 +41,17 @@ def _cleaned(history: str, keys: str) -> str:
     return newest(history, f"{keys}, last_battle_time", order="collected_date")
 
 
-def _cycles(count: int) -> str:
+def _cycles(count: int, first_day: int = AS_OF, stored_day: str = "collected_date") -> str:
     """A WITH clause in which `players_<n>` and so on are the tables after the n-th daily cycle."""
+    stored = f"SELECT * REPLACE ({stored_day} AS collected_date)"
     steps = {
-        "clans_0": "(FROM clans)",
+        "clans_0": f"({stored} FROM clans)",
         "members_0": "(FROM clan_members)",
-        "players_0": "(FROM players)",
-        "history_0": "(FROM player_tanks_stats)",
+        "players_0": f"({stored} FROM players)",
+        "history_0": f"({stored} FROM player_tanks_stats)",
     }
     for n in range(1, count + 1):
-        as_of = AS_OF + (n - 1) * 86400
+        as_of = first_day + (n - 1) * 86400
         steps |= {
             f"refreshed_{n}": refreshed_clans(as_of),
             f"clans_{n}": _updated_clans(f"clans_{n - 1}", f"refreshed_{n}"),
@@ -64,22 +65,43 @@ def _cycles(count: int) -> str:
     return "WITH " + ", ".join(f"{name} AS MATERIALIZED {rows}" for name, rows in steps.items())
 
 
-_WRITTEN = {
-    "date_reference": (f"(SELECT date_int FROM date_reference UNION SELECT {AS_OF})", "max(date_int)"),
-    "clans": ("clans_1", "sum(members_count)"),
-    "clan_members": ("members_1", "count(clan_id)"),
-    "players": ("players_1", "sum(stat_all_battles)"),
-    "player_tanks_stats": ("history_1", "sum(battles)"),
-    "tanks_stats": (tank_sums(unlisted(newest("history_1", PAIR, f"collected_date <= {AS_OF}"))), "sum(battles)"),
-    **{f"tanks_stats_{n}d": (tank_sums(pair_deltas(n, history="history_1")), "sum(battles)") for n in (30, 90)},
-    **{f"players_stats_{n}d": (player_deltas(n, players="players_1"), "sum(stat_all_battles)") for n in (30, 90)},
-}
+def _written(as_of: int, periods: dict[int, float], stored_day: str = "date_int") -> dict[str, tuple[str, str, str]]:
+    """The rows, day and control total of each table after one cycle. A period lasts so many times 24 hours."""
+    calendar = f"(SELECT {stored_day} AS date_int FROM date_reference UNION SELECT {as_of})"
+    lifetime = tank_sums(unlisted(newest("history_1", PAIR, f"collected_date <= {as_of}")), as_of)
+    tables = {
+        "date_reference": (calendar, "date_int", "max(date_int)"),
+        "clans": ("clans_1", "collected_date", "sum(members_count)"),
+        "clan_members": ("members_1", "NULL::BIGINT", "count(clan_id)"),
+        "players": ("players_1", "collected_date", "sum(stat_all_battles)"),
+        "player_tanks_stats": ("history_1", "collected_date", "sum(battles)"),
+        "tanks_stats": (lifetime, "calculated_date", "sum(battles)"),
+    }
+    for days, length in periods.items():
+        tanks, players = pair_deltas(length, as_of, "history_1"), player_deltas(length, as_of, "players_1")
+        tables[f"tanks_stats_{days}d"] = tank_sums(tanks, as_of), "calculated_date", "sum(battles)"
+        tables[f"players_stats_{days}d"] = players, "calculated_date", "sum(stat_all_battles)"
+    return tables
+
+
+def _in_berlin(column: str) -> str:
+    return f"epoch(timezone('Europe/Berlin', make_timestamp({column} * 1000000)))::BIGINT"
+
 
 IMPORT_TABLES = TABLE_ROW_COUNTS
 
 DAILY_REFRESH = _cycles(1) + " UNION ALL ".join(
     f"SELECT '{name}' AS table_name, count(*) AS row_count, coalesce({total}, 0)::BIGINT AS control_total FROM {rows}"
-    for name, (rows, total) in _WRITTEN.items()
+    for name, (rows, _, total) in _written(AS_OF, {30: 30, 90: 90}).items()
+)
+
+# 2024-04-30 in Berlin. Summer time began within its last 30 days, so the longer periods lack an hour.
+_BERLIN_DAY, _BERLIN_PERIODS = AS_OF + 22 * 3600, {7: 7, 30: 30 - 1 / 24, 90: 90 - 1 / 24}
+
+MOVE_TO_LOCAL_DAYS = _cycles(1, _BERLIN_DAY, _in_berlin("collected_date")) + " UNION ALL ".join(
+    f"""SELECT '{name}' AS table_name, {start} AS day_start, count(*) AS row_count,
+        coalesce({total}, 0)::BIGINT AS control_total FROM {rows} GROUP BY 1, 2"""
+    for name, (rows, start, total) in _written(_BERLIN_DAY, _BERLIN_PERIODS, _in_berlin("date_int")).items()
 )
 
 CATCH_UP_REFRESH = _cycles(3) + " UNION ALL ".join(

@@ -1,4 +1,8 @@
-"""One player against everyone: the report, its three comparisons, and the figures behind them."""
+"""One player against everyone: the report, its three comparisons, and the figures behind them.
+
+The overall comparison takes each player's latest period result among the `past_runs`, by default the run day and the
+two periods before it. These are computed from the history, unless `stored_results` asks for what the cycle stored.
+"""
 
 from collections.abc import Sequence
 from datetime import date
@@ -18,14 +22,19 @@ from tankledger.sources.tables import read_table
 from tankledger.sources.warehouse import Warehouse
 
 
-def _accounts(spark: SparkSession, data_dir: str, run_day: date, days: int = REPORT_DAYS) -> DataFrame:
-    return report.prepared_accounts(Warehouse(spark, data_dir), Period(midnight(run_day), days))
+def _setting(
+    spark: SparkSession, data_dir: str, run_day: date, days: int, past_runs: Sequence[date] = (), stored: bool = False
+) -> tuple[Warehouse, Period, report.PastRuns]:
+    tables = Warehouse(spark, source=data_dir)
+    past = report.PastRuns([midnight(day, tables.zone) for day in past_runs], stored)
+    return tables, Period.ending(run_day, days, tables.zone), past
 
 
 def _pairs(
     spark: SparkSession, data_dir: str, run_day: date, days: int = REPORT_DAYS, tiers: Sequence[int] = REPORT_TIERS
 ) -> DataFrame:
-    return report.prepared_pairs(Warehouse(spark, data_dir), Period(midnight(run_day), days), tiers)
+    tables, period, _ = _setting(spark, data_dir, run_day, days)
+    return report.prepared_pairs(tables, period, tiers)
 
 
 def player_report(
@@ -37,19 +46,27 @@ def player_report(
     days: int = REPORT_DAYS,
     tiers: Sequence[int] = REPORT_TIERS,
     file_format: str = "parquet",
+    past_runs: Sequence[date] = (),
+    stored_results: bool = False,
 ) -> DataFrame:
     """Export a player's six-section report as Parquet, CSV or JSON. Returns all sections as read back."""
-    period = Period(midnight(run_day), days)
-    sections = report.export_player_report(Warehouse(spark, data_dir), player_id, period, tiers, out_dir, file_format)
+    tables, period, past = _setting(spark, data_dir, run_day, days, past_runs, stored_results)
+    sections = report.export_player_report(tables, player_id, period, past, tiers, out_dir, file_format)
     whole = union_all(rows.withColumn("section", F.lit(number)) for number, rows in enumerate(sections, 1))
     return whole.select("section", "row_order", "tank_name", "tier", "label", "has_data", *METRICS)
 
 
 def compare_overall(
-    spark: SparkSession, data_dir: str, player_id: int = TARGET_PLAYER, run_day: date = RUN_DAY, days: int = REPORT_DAYS
+    spark: SparkSession,
+    data_dir: str,
+    player_id: int = TARGET_PLAYER,
+    run_day: date = RUN_DAY,
+    days: int = REPORT_DAYS,
+    past_runs: Sequence[date] = (),
+    stored_results: bool = False,
 ) -> DataFrame:
     """A player's account totals and rates beside the average player's, for lifetime and the period."""
-    accounts = _accounts(spark, data_dir, run_day, days)
+    accounts = report.prepared_accounts(*_setting(spark, data_dir, run_day, days, past_runs, stored_results))
     return comparison.compare_overall(accounts, player_id, comparison.period_labels(days))
 
 
@@ -80,15 +97,28 @@ def compare_by_tank(
 
 
 def latest_period_results(
-    spark: SparkSession, data_dir: str, run_day: date = RUN_DAY, days: int = REPORT_DAYS
+    spark: SparkSession,
+    data_dir: str,
+    run_day: date = RUN_DAY,
+    days: int = REPORT_DAYS,
+    past_runs: Sequence[date] = (),
+    stored_results: bool = False,
 ) -> DataFrame:
     """Each player's own most recent period result, however stale, as the overall comparison uses it."""
-    return latest_period_result(report.past_period_results(Warehouse(spark, data_dir), Period(midnight(run_day), days)))
+    setting = _setting(spark, data_dir, run_day, days, past_runs, stored_results)
+    return latest_period_result(report.past_period_results(*setting))
 
 
-def population_average(spark: SparkSession, data_dir: str, run_day: date = RUN_DAY) -> DataFrame:
+def population_average(
+    spark: SparkSession,
+    data_dir: str,
+    run_day: date = RUN_DAY,
+    past_runs: Sequence[date] = (),
+    stored_results: bool = False,
+) -> DataFrame:
     """The counters of the average player, for lifetime and 30 days."""
-    return comparison.population_average(_accounts(spark, data_dir, run_day))
+    setting = _setting(spark, data_dir, run_day, REPORT_DAYS, past_runs, stored_results)
+    return comparison.population_average(report.prepared_accounts(*setting))
 
 
 def tier_average(spark: SparkSession, data_dir: str, run_day: date = RUN_DAY) -> DataFrame:

@@ -5,19 +5,25 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tankledger.functions.days import midnight
+from tankledger.jobs.run import Run
 from tankledger.operators import changes, crawl, membership, monitoring
 from tankledger.plans.defaults import RUN_DAY
 from tankledger.schemas import CLAN_MEMBERS, CLANS, ERROR_LOG, PLAYERS, RESPONSES, TANK_HISTORY
 from tankledger.sources import responses as decoders
 from tankledger.sources.exports import export_listing
 from tankledger.sources.scratch import checkpoint
-from tankledger.sources.tables import read_table, read_tables
+from tankledger.sources.tables import read_stored, read_table, read_tables
+from tankledger.sources.warehouse import Warehouse
 
 
 def _landed(spark: SparkSession, data_dir: str) -> DataFrame:
     return decoders.once_each(read_table(spark, data_dir, RESPONSES))
 
 
+def _fetched_on(spark: SparkSession, data_dir: str, run_day: date) -> decoders.Answers:
+    return Run(Warehouse(spark, source=data_dir), run_day).answers
+
+
 def _set_aside(spark: SparkSession, data_dir: str, out_dir: str | None, endpoint: str, name: str) -> None:
     responses = decoders.from_endpoints(read_table(spark, data_dir, RESPONSES), endpoint)
     export_listing(decoders.rejected_entries(responses), out_dir, name)
@@ -31,23 +37,23 @@ def decode_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
 def decode_clans(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """All clan documents as typed rows; unusable ones are exported separately."""
     _set_aside(spark, data_dir, out_dir, decoders.CLAN_INFO, "rejected_clan_documents")
-    return membership.roster_as_json(decoders.decode_clans(_landed(spark, data_dir)))
+    return membership.roster_as_json(decoders.Answers(_landed(spark, data_dir)).clans())
 
 
 def decode_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """All account documents as typed rows."""
-    return decoders.decode_players(_landed(spark, data_dir))
+    return decoders.Answers(_landed(spark, data_dir)).players()
 
 
 def decode_player_clans(spark: SparkSession, data_dir: str) -> DataFrame:
     """All answered clan lookups as typed rows."""
-    return decoders.decode_player_clans(_landed(spark, data_dir))
+    return decoders.Answers(_landed(spark, data_dir)).player_clans()
 
 
 def decode_tank_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """All played tanks of all tank lists as typed rows; answers that are no list are exported separately."""
     _set_aside(spark, data_dir, out_dir, decoders.TANK_STATS, "rejected_tank_payloads")
-    return decoders.decode_tank_stats(_landed(spark, data_dir))
+    return decoders.Answers(_landed(spark, data_dir)).tanks()
 
 
 def rejected_entries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,25 +68,26 @@ def payload_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def changed_players(spark: SparkSession, data_dir: str, run_day: date = RUN_DAY) -> DataFrame:
     """A preview of the player snapshots that the day's update would store."""
-    incoming = changes.incoming_players(*read_tables(spark, data_dir, RESPONSES, PLAYERS), midnight(run_day))
+    incoming = changes.incoming_players(_fetched_on(spark, data_dir, run_day), read_stored(spark, data_dir, PLAYERS))
     return incoming.where("changed").drop("changed")
 
 
 def changed_tank_stats(spark: SparkSession, data_dir: str, run_day: date = RUN_DAY) -> DataFrame:
     """A preview of the tank snapshots that the day's update would store."""
-    tables = read_tables(spark, data_dir, RESPONSES, PLAYERS, TANK_HISTORY)
-    return changes.incoming_tanks(*tables, midnight(run_day)).where("changed").drop("changed")
+    histories = [read_stored(spark, data_dir, table) for table in (PLAYERS, TANK_HISTORY)]
+    return changes.incoming_tanks(_fetched_on(spark, data_dir, run_day), *histories).where("changed").drop("changed")
 
 
 def departed_members(spark: SparkSession, data_dir: str, run_day: date = RUN_DAY) -> DataFrame:
     """Members who are missing from their clan's roster of the day, and where they went."""
-    responses, members = read_tables(spark, data_dir, RESPONSES, CLAN_MEMBERS)
-    return membership.departed_members(members, checkpoint(membership.refreshed_clans(responses, midnight(run_day))))
+    refreshed = checkpoint(membership.refreshed_clans(_fetched_on(spark, data_dir, run_day)))
+    return membership.departed_members(read_table(spark, data_dir, CLAN_MEMBERS), refreshed)
 
 
 def ingest_summary(spark: SparkSession, data_dir: str, run_day: date = RUN_DAY) -> DataFrame:
     """Per stage of a day's collection: ids answered, empty and failed; rows saved, unchanged and repeated."""
-    return changes.ingest_summary(*read_tables(spark, data_dir, RESPONSES, PLAYERS, TANK_HISTORY), midnight(run_day))
+    histories = [read_stored(spark, data_dir, table) for table in (PLAYERS, TANK_HISTORY)]
+    return changes.ingest_summary(_fetched_on(spark, data_dir, run_day), *histories)
 
 
 def crawl_worklists(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,14 +102,14 @@ def crawl_schedule(spark: SparkSession, data_dir: str, run_day: date = RUN_DAY)
     return crawl.crawl_schedule(*read_tables(spark, data_dir, PLAYERS, CLAN_MEMBERS), midnight(run_day))
 
 
-def active_players(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every day, the players whose tanks are due for collection because they have a snapshot of that day."""
-    return crawl.active_players(read_table(spark, data_dir, PLAYERS))
+def active_players(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
+    """For one day or for all, the players whose tanks are due because they have a snapshot of that day."""
+    return crawl.active_players(read_table(spark, data_dir, PLAYERS), day and midnight(day))
 
 
-def pending_players(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every day, the active players whose tank statistics are still missing."""
-    return crawl.pending_players(*read_tables(spark, data_dir, PLAYERS, TANK_HISTORY))
+def pending_players(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
+    """For one day or for all, the active players whose tank statistics are still missing."""
+    return crawl.pending_players(*read_tables(spark, data_dir, PLAYERS, TANK_HISTORY), day and midnight(day))
 
 
 def retry_worklist(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,11 @@ from tankledger.plans.common_sql import AS_OF, PAIR, day, each, newest, utc_date
 
 LATEST = "fetched_at DESC, response_id DESC"
 
+
+def _text(path: str) -> str:
+    return f"if(json_type(payload, '$.{path}') IN ('OBJECT', 'ARRAY'), NULL, payload->>'$.{path}')"
+
+
 RESPONSES = """(
     SELECT *, CASE WHEN doc IS NULL THEN 'malformed' WHEN (doc->>'status') = 'ok' THEN 'ok' ELSE 'api_error' END
         AS status
@@ -29,9 +34,9 @@ REQUESTS = f"""(
 _USABLE_ROSTER = "coalesce(json_type(payload, '$.members_ids'), 'ARRAY') = 'ARRAY'"
 
 CLAN_DOCUMENTS = f"""(
-    SELECT response_id, entity_id AS clan_id, fetched_at, collected_date, payload->>'name' AS name,
-        payload->>'tag' AS tag,
-        TRY_CAST(payload->>'members_count' AS INT) AS members_count, payload->>'leader_name' AS leader_name,
+    SELECT response_id, entity_id AS clan_id, fetched_at, collected_date, {_text("name")} AS name,
+        {_text("tag")} AS tag,
+        TRY_CAST(payload->>'members_count' AS INT) AS members_count, {_text("leader_name")} AS leader_name,
         TRY_CAST(payload->>'$.members_ids[*]' AS BIGINT[]) AS members_ids
     FROM {ENTRIES} WHERE endpoint = 'clans/info/' AND kind = 'OBJECT' AND {_USABLE_ROSTER})"""
 
@@ -48,7 +53,7 @@ DECODE_ENVELOPES = f"""
 DECODE_CLANS = f"SELECT * REPLACE (to_json(members_ids)::VARCHAR AS members_ids) FROM {CLAN_DOCUMENTS}"
 
 DECODE_PLAYERS = f"""
-    SELECT response_id, entity_id AS player_id, fetched_at, collected_date, payload->>'nickname' AS nickname,
+    SELECT response_id, entity_id AS player_id, fetched_at, collected_date, {_text("nickname")} AS nickname,
         TRY_CAST(payload->>'last_battle_time' AS BIGINT) AS last_battle_time,
         {each("TRY_CAST(payload->>'$.statistics.all.#' AS BIGINT) AS stat_all_#")},
         {each("TRY_CAST(payload->>'$.statistics.rating.#' AS BIGINT) AS stat_rating_#")},
@@ -58,7 +63,7 @@ DECODE_PLAYERS = f"""
 
 DECODE_PLAYER_CLANS = f"""
     SELECT response_id, entity_id AS player_id, fetched_at, TRY_CAST(payload->>'$.clan_id' AS BIGINT) AS clan_id,
-        payload->>'$.clan.name' AS clan_name, payload->>'$.clan.tag' AS clan_tag
+        {_text("clan.name")} AS clan_name, {_text("clan.tag")} AS clan_tag
     FROM {ENTRIES} WHERE endpoint = 'clans/accountinfo/'"""
 
 DECODE_TANK_STATS = f"""SELECT * FROM (
@@ -88,8 +93,14 @@ PAYLOAD_FIELDS = rf"""
     FROM {ENTRIES} e, json_tree(coalesce(e.payload, 'null')) node GROUP BY 1, 2, 3"""
 
 
+def _latest_of_day(rows: str, key: str, as_of: int) -> str:
+    """Each key's latest row of the 24 hours from `as_of`, stamped with that day."""
+    latest = newest(rows, key, f"fetched_at - {as_of} BETWEEN 0 AND 86399", LATEST)
+    return f"(SELECT COLUMNS(lambda name: name != 'collected_date'), {as_of}::BIGINT AS collected_date FROM {latest})"
+
+
 def refreshed_clans(as_of: int) -> str:
-    return newest(CLAN_DOCUMENTS, "clan_id", f"collected_date = {as_of}", LATEST)
+    return _latest_of_day(CLAN_DOCUMENTS, "clan_id", as_of)
 
 
 def placements(refreshed: str) -> str:
@@ -98,21 +109,18 @@ def placements(refreshed: str) -> str:
 
 
 def judged_players(as_of: int, players: str = "players") -> str:
-    today = f"{day('fetched_at')} = {as_of}"
     return f"""(
         SELECT player_id, collected_date, nickname, clan_id, clan_tag, clan_name, last_battle_time, COLUMNS('^stat_'),
             NOT coalesce(last_battle_time <= (
                 SELECT max(p.last_battle_time) FROM {players} p WHERE p.player_id = d.player_id), false) AS saved
-        FROM {newest(f"({DECODE_PLAYERS})", "player_id", today, LATEST)} d
-        LEFT JOIN {newest(f"({DECODE_PLAYER_CLANS})", "player_id", today, LATEST)} USING (player_id))"""
+        FROM {_latest_of_day(f"({DECODE_PLAYERS})", "player_id", as_of)} d
+        LEFT JOIN {_latest_of_day(f"({DECODE_PLAYER_CLANS})", "player_id", as_of)} USING (player_id, collected_date))"""
 
 
 def judged_tanks(as_of: int, players: str = "players", history: str = "player_tanks_stats") -> str:
-    lists = newest(
-        ENTRIES, "entity_id", f"endpoint = 'tanks/stats/' AND kind = 'ARRAY' AND collected_date = {as_of}", LATEST
-    )
+    lists = _latest_of_day(f"(FROM {ENTRIES} WHERE endpoint = 'tanks/stats/' AND kind = 'ARRAY')", "entity_id", as_of)
     elements = f"""(
-        SELECT t.* FROM ({DECODE_TANK_STATS}) t JOIN {lists} l
+        SELECT t.* REPLACE (l.collected_date AS collected_date) FROM ({DECODE_TANK_STATS}) t JOIN {lists} l
             ON l.response_id = t.response_id AND l.entity_id = t.player_id
         WHERE player_id IN (SELECT player_id FROM {players} WHERE collected_date = {as_of})
             AND player_id NOT IN (SELECT player_id FROM {history} WHERE collected_date = {as_of}))"""
@@ -182,9 +190,10 @@ CRAWL_SCHEDULE = f"""
         SELECT DATE '1970-01-01' + min(n)::INT FROM range({AS_OF // 86400 + 1}, {AS_OF // 86400 + 30}) days(n)
         WHERE (n - player_id) % interval_days = 0) AS next_request
     FROM (
-        SELECT player_id, greatest(({AS_OF} - max(coalesce(last_battle_time, collected_date))) // 86400, 0)
-            AS idle_days,
-            CASE WHEN idle_days <= 30 THEN 1 WHEN idle_days <= 180 THEN 7 ELSE 29 END AS interval_days
+        SELECT player_id, CASE WHEN count(collected_date) > 0 THEN greatest(({AS_OF} - coalesce(
+                max(coalesce(last_battle_time, collected_date)) FILTER (last_battle_time IS DISTINCT FROM 0),
+                min(collected_date))) // 86400, 0) END AS idle_days,
+            CASE WHEN idle_days > 180 THEN 29 WHEN idle_days > 30 THEN 7 ELSE 1 END AS interval_days
         FROM (FROM players WHERE collected_date <= {AS_OF}) FULL JOIN clan_members USING (player_id) GROUP BY 1)"""
 
 ACTIVE_PLAYERS = "SELECT DISTINCT collected_date, player_id FROM players"

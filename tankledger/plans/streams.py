@@ -49,7 +49,8 @@ def stream_tank_totals(
 ) -> DataFrame:
     """Keep each tank's lifetime totals current as snapshots arrive, without summing the history again."""
     warehouse = Warehouse(spark, out_dir, data_dir)
-    totals.track_tank_totals(stream_table(spark, data_dir, TANK_HISTORY, files_per_batch), warehouse)
+    versions = Warehouse(spark, source=data_dir).versions(TANK_HISTORY)
+    totals.track_tank_totals(stream_table(spark, data_dir, TANK_HISTORY, files_per_batch), warehouse, versions)
     return warehouse.read(totals.LIVE_TANK_TOTALS)
 
 
@@ -58,5 +59,6 @@ def stream_activity_streaks(
 ) -> DataFrame:
     """Keep each player's streaks of play, ended by a pause of over three days, as snapshots arrive."""
     warehouse = Warehouse(spark, out_dir)
-    streaks.track_streaks(stream_table(spark, data_dir, PLAYERS, files_per_batch), warehouse)
+    versions = Warehouse(spark, source=data_dir).versions(PLAYERS)
+    streaks.track_streaks(stream_table(spark, data_dir, PLAYERS, files_per_batch), warehouse, versions)
     return warehouse.read(streaks.STREAKS)

@@ -1,11 +1,12 @@
 """The tables of the ledger: their columns, keys and partitioning.
 
-Times are epoch seconds. A *day* is the time of a UTC midnight, and a *pair* is one player on one tank.
-All counters are lifetime totals unless a table says that it holds a period.
+Times are epoch seconds. A *day* is the time of a midnight, in UTC unless a warehouse was moved to another zone.
+A *pair* is one player on one tank. All counters are lifetime totals unless a table says that it holds a period.
 """
 
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cache
 
 from pyspark.sql.types import (
     ArrayType,
@@ -54,23 +55,33 @@ REPORT_COUNTERS = [
 # Regular and rating battles are counted separately.
 MODES = ["all", "rating"]
 MODE_COUNTERS = [f"stat_{mode}_{counter}" for mode in MODES for counter in COUNTERS]
-# Lengths in days of the periods for which aggregate tables are kept.
+DAY_COLUMNS = ["collected_date", "date_int", "calculated_date"]
+# Lengths in days of the periods for which aggregate tables are kept unless others are asked for.
 PERIOD_DAYS = (30, 90)
 
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A stored table. Files enforce no key, so `key` states the intent; `partition` divides the files."""
+    """A stored table. Files enforce no key, so `key` states the intent; `partition` divides the files.
+
+    That is one of the columns, or else names folders whose value is the SQL expression `filed_by`.
+    """
 
     name: str
     types: dict[str, DataType]
     key: list[str]
     partition: str | None = None
+    filed_by: str | None = None
 
     @property
     def columns(self) -> list[str]:
         return list(self.types)
 
+    @property
+    def ids(self) -> list[str]:
+        """The key without its day: what a history or a dated table has a series of rows for."""
+        return [name for name in self.key if name != self.partition]
+
     @property
     def schema(self) -> StructType:
         return StructType([StructField(name, kind) for name, kind in self.types.items()])
@@ -85,6 +96,8 @@ RESPONSES = Table(
     "api_responses",
     {"response_id": LONG, "endpoint": STRING, "requested_ids": ArrayType(LONG), "fetched_at": LONG, "body": STRING},
     key=["response_id"],
+    partition="fetch_day",
+    filed_by="fetched_at - pmod(fetched_at, 86400)",
 )
 TANK_HISTORY = Table(
     "player_tanks_stats",
@@ -128,11 +141,15 @@ ERROR_LOG = Table(
     "error_log",
     {"logged_at": LONG, **dict.fromkeys(["endpoint", "error_field", "error_code", "error_message", "ids"], STRING)},
     key=[],
+    partition="four_weeks",
+    filed_by="logged_at - pmod(logged_at, 28 * 86400)",
 )
 
 INPUT_TABLES = [TANK_HISTORY, PLAYERS, RESPONSES, CLANS, CLAN_MEMBERS, TANKS, BLACKLIST, ERROR_LOG, RUN_DAYS]
 # A job that misses one of these was given the wrong folder, and must not take the table for empty.
 REQUIRED_TABLES = [table for table in INPUT_TABLES if table is not ERROR_LOG]
+HISTORIES = [PLAYERS, TANK_HISTORY]
+ARCHIVES = {history: replace(history, name=f"{history.name}_archive") for history in HISTORIES}
 # (child, column, parent): the column has the same name in both tables.
 FOREIGN_KEYS = [
     (TANK_HISTORY, "player_id", PLAYERS),
@@ -152,11 +169,26 @@ def _dated(name: str, ids: list[str], values: dict[str, DataType]) -> Table:
 
 _TANK_TOTALS = longs(["players_count", *COUNTERS])
 
+
+@cache
+def tank_period_table(days: int) -> Table:
+    """Each tank's results over periods of this length."""
+    return _dated(f"tanks_stats_{days}d", ["tank_id"], _TANK_TOTALS)
+
+
+@cache
+def player_period_table(days: int) -> Table:
+    """Each player's results over periods of this length."""
+    return _dated(f"players_stats_{days}d", PLAYER, {"nickname": STRING, **longs(MODE_COUNTERS)})
+
+
+def daily_aggregates(period_days: Iterable[int]) -> list[Table]:
+    """The aggregate tables that a daily cycle with these periods writes."""
+    by_period = [table(days) for days in period_days for table in (tank_period_table, player_period_table)]
+    return [TANK_LIFETIME_STATS, *by_period]
+
+
 TANK_LIFETIME_STATS = _dated("tanks_stats", ["tank_id"], _TANK_TOTALS)
-TANK_PERIOD_STATS = {days: _dated(f"tanks_stats_{days}d", ["tank_id"], _TANK_TOTALS) for days in PERIOD_DAYS}
-PLAYER_PERIOD_STATS = {
-    days: _dated(f"players_stats_{days}d", PLAYER, {"nickname": STRING, **longs(MODE_COUNTERS)}) for days in PERIOD_DAYS
-}
 PAIR_FEATURES = _dated(
     "player_tanks_analytics",
     PAIR,

@@ -35,10 +35,14 @@ def _options(file_format: str) -> dict:
     return FORMATS[file_format]
 
 
-def dataset_reader(spark: SparkSession, file_format: str) -> DataFrameReader:
-    """A reader for what `export_dataset` writes, which for CSV is also the usual dialect of database dumps."""
+def dataset_reader(spark: SparkSession, file_format: str, line_breaks: bool = True) -> DataFrameReader:
+    """A reader for what `export_dataset` writes, which for CSV is also the usual dialect of database dumps.
+
+    A CSV file whose values may hold `line_breaks` cannot be split, so it is read by a single task.
+    """
+    options = _options(file_format) | ({} if line_breaks else {"multiLine": False})
     # An empty CSV field is null whatever this option says. Moving it away lets a quoted "" be empty text.
-    return spark.read.format(file_format).options(**_options(file_format), nullValue="\0")
+    return spark.read.format(file_format).options(**options, nullValue="\0")
 
 
 def export_dataset(rows: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:

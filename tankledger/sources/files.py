@@ -1,6 +1,10 @@
 """The few file operations that Spark's readers and writers do not offer."""
 
+import json
+import uuid
 from collections.abc import Iterator
+from contextlib import closing
+from typing import Any
 
 from pyspark.sql import SparkSession
 
@@ -33,7 +37,24 @@ class Files:
         return system.getFileStatus(path).getModificationTime()
 
     def rename(self, location: str, target: str) -> None:
-        """Give a folder a name that is still free."""
+        """Give a file or folder a name that is still free."""
         system, path = self._locate(location)
         if self.exists(target) or not system.rename(path, self._path(target)):
             raise OSError(f"Could not rename {location} to {target}.")
+
+    def read_note(self, folder: str) -> Any:
+        """The value that was last noted in the folder, or None."""
+        system, pattern = self._locate(f"{folder}/*.json")
+        if not (versions := system.globStatus(pattern)):
+            return None
+        with closing(system.open(versions[len(versions) - 1].getPath())) as stream:
+            return json.loads(bytes(stream.readAllBytes()))
+
+    def write_note(self, folder: str, value: Any) -> None:
+        """Note a small value as JSON. Each is a new numbered file, which appears whole or not at all."""
+        system, draft = self._locate(f"{folder}/{uuid.uuid4().hex}.draft")
+        with closing(system.create(draft)) as stream:
+            stream.write(json.dumps(value).encode())
+        versions = system.globStatus(self._path(f"{folder}/*.json"))
+        number = int(versions[len(versions) - 1].getPath().getName().removesuffix(".json")) + 1 if versions else 0
+        self.rename(draft.toString(), f"{folder}/{number:09}.json")

@@ -8,12 +8,15 @@ per id is taken next; elsewhere, apply `once_each` first.
 """
 
 import re
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tankledger.functions.days import DAY, day_of
+from tankledger.functions.days import day_literal, day_of, shift_day
+from tankledger.parallel import together
 from tankledger.schemas import COUNTERS, MODES
+from tankledger.sources.scratch import checkpoint_with
 
 CLAN_INFO = "clans/info/"
 ACCOUNT_INFO = "account/info/"
@@ -23,17 +26,26 @@ TANK_STATS = "tanks/stats/"
 FETCH_ORDER = ["fetched_at", "response_id"]
 LOG_TEXT_LIMIT = 1_000
 
+_COUNTER_TYPES = dict.fromkeys(COUNTERS, "bigint")
+_MODE_TYPES = {"all": _COUNTER_TYPES, "rating": _COUNTER_TYPES | {"capture_points": "bigint", "mm_rating": "double"}}
+_STATISTICS = ", ".join(f"{mode}: struct<{', '.join(map(': '.join, _MODE_TYPES[mode].items()))}>" for mode in MODES)
+# Only a variant tells an absent roster from a null one, and a name from an object or list in its place.
+_PAYLOAD_TYPES = {
+    CLAN_INFO: "struct<name: variant, tag: variant, members_count: int, leader_name: variant, members_ids: variant>",
+    ACCOUNT_INFO: f"struct<nickname: variant, last_battle_time: bigint, statistics: struct<{_STATISTICS}>>",
+    CLAN_LOOKUP: "struct<clan_id: bigint, clan: struct<name: variant, tag: variant>>",
+    TANK_STATS: (
+        "array<struct<tank_id: bigint, last_battle_time: bigint, mark_of_mastery: int, all: map<string, bigint>>>"
+    ),
+}
+_IS_PROBLEM = "status != 'ok' OR verdict NOT IN ('usable', 'empty')"
+
 
 def once_each(responses: DataFrame) -> DataFrame:
     """Drop redeliveries, which repeat a whole row. Copies are merged before the shuffle as well as after it."""
     return responses.dropDuplicates(["response_id", "endpoint", "fetched_at"])
 
 
-def fetched_on(responses: DataFrame, day: int) -> DataFrame:
-    """The responses of one UTC day, as a range that reaches the file scan."""
-    return responses.where(f"fetched_at >= {day} AND fetched_at < {day + DAY}")
-
-
 def from_endpoints(responses: DataFrame, *endpoints: str) -> DataFrame:
     """The responses of exactly these endpoints."""
     return responses.where(F.col("endpoint").isin(*endpoints))
@@ -47,17 +59,17 @@ def _read_bodies(responses: DataFrame, shape: str) -> DataFrame:
     would turn `true` and 1.5 into 1.
 
     Both parsers ignore any text after the first value. To show it, the body is read as the only element of a list
-    that is followed by a marker.
+    that is followed by a marker. The marker is the body's hash, so no body can bring its own.
     """
     strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "misfit"}
-    marked = F.expr("""concat('{"body":[', body, '],"marker":true}')""")
+    marked = F.expr("""concat('{"body":[', body, '],"marker":', xxhash64(body), '}')""")
     as_text = re.sub(r"\b(bigint|int|double)\b", "string", shape)
     tolerant = f"try_cast(try_variant_get(variant, '$.body[0]', '{as_text}') AS {shape})"
     envelope = f"""CASE
-        WHEN typed.misfit IS NULL AND typed.marker THEN if(size(typed.body) = 1, typed.body[0], NULL)
-        WHEN try_variant_get(variant, '$.marker', 'boolean') AND try_variant_get(variant, '$.body[1]') IS NULL
-            THEN {tolerant} END"""
-    typed = F.from_json(marked, f"body array<{shape}>, marker boolean, misfit string", strict)
+        WHEN typed.misfit IS NULL AND typed.marker = xxhash64(body) THEN if(size(typed.body) = 1, typed.body[0], NULL)
+        WHEN try_variant_get(variant, '$.marker', 'bigint') = xxhash64(body)
+            AND try_variant_get(variant, '$.body[1]') IS NULL THEN {tolerant} END"""
+    typed = F.from_json(marked, f"body array<{shape}>, marker bigint, misfit string", strict)
     return (
         responses.withColumn("typed", typed)
         .withColumn("variant", F.expr("try_parse_json(typed.misfit)"))
@@ -67,7 +79,10 @@ def _read_bodies(responses: DataFrame, shape: str) -> DataFrame:
 
 
 def envelopes(responses: DataFrame, payload_type: str | None = None) -> DataFrame:
-    """Replace `body` by its `status` (ok, api_error or malformed), its `error` and, given their type, its payloads."""
+    """Replace `body` by its `status` (ok, api_error or malformed), its `error` and, given their type, its payloads.
+
+    These are `data`. If one of them does not fit the type, they are also there `as_sent`.
+    """
     fields = "status: string, error: struct<code: string, field: string, message: string>"
     columns = [
         "CASE WHEN envelope IS NULL THEN 'malformed' WHEN envelope.status = 'ok' THEN 'ok' ELSE 'api_error' END status",
@@ -76,88 +91,119 @@ def envelopes(responses: DataFrame, payload_type: str | None = None) -> DataFram
     if payload_type:
         fields += f", data: map<string, {payload_type}>"
         columns.append("if(envelope.status = 'ok', envelope.data, NULL) AS data")
+        columns.append("try_variant_get(variant, '$.body[0].data', 'map<string, variant>') AS as_sent")
     return _read_bodies(responses, f"struct<{fields}>").selectExpr(*FETCH_ORDER, "endpoint", "requested_ids", *columns)
 
 
-def _entry_id() -> Column:
-    return F.expr(r"if(entry_name RLIKE r'\A-?[0-9]+\z', try_cast(entry_name AS bigint), NULL)")
+def entry_id(name: str) -> str:
+    """SQL for the id that a member of `data` is named after, which is null unless the name is a whole number."""
+    return rf"if({name} RLIKE r'\A-?[0-9]+\z', try_cast({name} AS bigint), NULL)"
 
 
-def _entries(responses: DataFrame, endpoint: str, payload_type: str) -> DataFrame:
-    """One row per entry. `payload` is null if it is null or does not have the shape asked for."""
+def _text(variant: str) -> str:
+    """SQL for a value as text, which an object or a list cannot be read as."""
+    return f"if(contains(schema_of_variant({variant}), '<'), NULL, string({variant}))"
+
+
+def _parse(responses: DataFrame, endpoint: str) -> DataFrame:
+    """Like `entry_verdicts`, but `payload` has the endpoint's type, and is null if it does not have that shape."""
+    unreadable = "WHEN payload IS NULL THEN if(array_contains(misfits, entry_name), 'not_a_document', 'empty')"
+    no_roster = "payload.members_ids IS NOT NULL AND try_cast(payload.members_ids AS array<string>) IS NULL"
+    faults = {
+        CLAN_INFO: f"{unreadable} WHEN {no_roster} THEN 'unusable_roster'",
+        ACCOUNT_INFO: unreadable,
+        CLAN_LOOKUP: "WHEN payload IS NULL THEN 'empty'",
+        TANK_STATS: "WHEN payload IS NULL THEN 'not_a_list'",
+    }
+    misfits = "map_keys(map_filter(as_sent, (name, sent) -> data[name] IS NULL AND NOT is_variant_null(sent)))"
     return (
-        envelopes(from_endpoints(responses, endpoint), payload_type)
-        .selectExpr("response_id", "fetched_at", "explode(data) AS (entry_name, payload)")
-        .withColumns({"entity_id": _entry_id(), "collected_date": day_of("fetched_at")})
-        .where("entity_id IS NOT NULL")
+        envelopes(from_endpoints(responses, endpoint), _PAYLOAD_TYPES[endpoint])
+        .withColumns({"misfits": F.expr(misfits), "requested_ids": F.expr("if(status = 'ok', NULL, requested_ids)")})
+        .selectExpr("*", "explode_outer(data) AS (entry_name, payload)")
+        .withColumn("entity_id", F.expr(entry_id("entry_name")))
+        .withColumn("verdict", F.expr(f"CASE WHEN entity_id IS NULL THEN NULL {faults[endpoint]} ELSE 'usable' END"))
+        .drop("data", "as_sent", "misfits", "entry_name")
     )
 
 
-def decode_clans(responses: DataFrame) -> DataFrame:
-    """One row per clan document. An absent roster is empty; one that is not a list rejects the document."""
-    # Only a variant tells an absent roster from a null one.
-    shape = "struct<name: string, tag: string, members_count: int, leader_name: string, members_ids: variant>"
-    roster = "try_cast(try_cast(payload.members_ids AS array<string>) AS array<bigint>)"
-    return (
-        _entries(responses, CLAN_INFO, shape)
-        .where("payload IS NOT NULL")
-        .selectExpr(
-            "response_id",
-            "entity_id AS clan_id",
-            "fetched_at",
-            "collected_date",
-            "payload.name",
-            "payload.tag",
+class Answers:
+    """Typed rows from responses: from all of them, or from those fetched on the day `as_of` of a time zone.
+
+    Rows are stamped with that day as `collected_date`, or else with their UTC fetch day.
+    """
+
+    def __init__(self, responses: DataFrame, as_of: int | None = None, zone: str = "UTC"):
+        if as_of is not None:
+            responses = responses.where(f"fetched_at >= {as_of} AND fetched_at < {shift_day(as_of, 1, zone)}")
+        self.responses, self.as_of = responses, as_of
+        self._kept: dict[str, tuple[DataFrame, int]] = {}
+
+    def keep(self, *endpoints: str) -> int:
+        """Parse these endpoints' bodies now, once for all that is asked of them later. Returns the rows kept."""
+
+        def parse(endpoint: str) -> None:
+            self._kept[endpoint] = checkpoint_with(self.entries(endpoint), "count(*)")
+
+        together(self.responses.sparkSession, *[partial(parse, name) for name in endpoints if name not in self._kept])
+        return sum(self._kept[name][1] for name in endpoints)
+
+    def entries(self, endpoint: str) -> DataFrame:
+        """Each entry with its typed `payload` and its `verdict`, and a row for each response without any."""
+        if endpoint in self._kept:
+            return self._kept[endpoint][0]
+        day = day_of("fetched_at") if self.as_of is None else day_literal(self.as_of)
+        return _parse(self.responses, endpoint).withColumn("collected_date", day)
+
+    def problems(self, endpoint: str) -> DataFrame:
+        """One error log row per failed response and per rejected entry, with its `response_id`."""
+        return _log_rows(self.entries(endpoint).where(_IS_PROBLEM))
+
+    def _usable(self, endpoint: str, id_column: str, *columns: str) -> DataFrame:
+        entries = self.entries(endpoint).where("verdict = 'usable'")
+        return entries.selectExpr("response_id", f"entity_id AS {id_column}", "fetched_at", "collected_date", *columns)
+
+    def clans(self) -> DataFrame:
+        """One row per clan document. An absent roster is empty; one that is not a list rejects the document."""
+        roster = "try_cast(try_cast(payload.members_ids AS array<string>) AS array<bigint>)"
+        return self._usable(
+            CLAN_INFO,
+            "clan_id",
+            f"{_text('payload.name')} AS name",
+            f"{_text('payload.tag')} AS tag",
             "payload.members_count",
-            "payload.leader_name",
+            f"{_text('payload.leader_name')} AS leader_name",
             f"if(payload.members_ids IS NULL, array(), {roster}) AS members_ids",
         )
-        .where("members_ids IS NOT NULL")
-    )
 
+    def players(self) -> DataFrame:
+        """One row per account document, with the statistics of both modes. Whatever is absent is null, never 0."""
+        return self._usable(
+            ACCOUNT_INFO,
+            "player_id",
+            f"{_text('payload.nickname')} AS nickname",
+            "payload.last_battle_time",
+            *[f"payload.statistics.{mode}.{name} stat_{mode}_{name}" for mode in MODES for name in _MODE_TYPES[mode]],
+        )
 
-def decode_players(responses: DataFrame) -> DataFrame:
-    """One row per account document, with the statistics of both modes. Whatever is absent is null, never 0."""
-    counters = dict.fromkeys(COUNTERS, "bigint")
-    fields = {"all": counters, "rating": counters | {"capture_points": "bigint", "mm_rating": "double"}}
-    modes = [f"{mode}: struct<{', '.join(map(': '.join, fields[mode].items()))}>" for mode in MODES]
-    shape = f"struct<nickname: string, last_battle_time: bigint, statistics: struct<{', '.join(modes)}>>"
-    return (
-        _entries(responses, ACCOUNT_INFO, shape)
-        .where("payload IS NOT NULL")
-        .selectExpr(
+    def player_clans(self) -> DataFrame:
+        """One row per answered clan lookup. A null payload is an answer too: the player has no clan."""
+        answered = self.entries(CLAN_LOOKUP).where("entity_id IS NOT NULL")
+        return answered.selectExpr(
             "response_id",
             "entity_id AS player_id",
             "fetched_at",
-            "collected_date",
-            "payload.nickname",
-            "payload.last_battle_time",
-            *[f"payload.statistics.{mode}.{name} AS stat_{mode}_{name}" for mode in MODES for name in fields[mode]],
+            "payload.clan_id",
+            f"{_text('payload.clan.name')} AS clan_name",
+            f"{_text('payload.clan.tag')} AS clan_tag",
         )
-    )
 
+    def tank_lists(self) -> DataFrame:
+        """One row per player answered with a list of tanks, still packed in `tanks` for `played_tanks`."""
+        return self._usable(TANK_STATS, "player_id", "payload AS tanks")
 
-def decode_player_clans(responses: DataFrame) -> DataFrame:
-    """One row per answered clan lookup. A null payload is an answer too: the player has no clan."""
-    shape = "struct<clan_id: bigint, clan: struct<name: string, tag: string>>"
-    return _entries(responses, CLAN_LOOKUP, shape).selectExpr(
-        "response_id",
-        "entity_id AS player_id",
-        "fetched_at",
-        "payload.clan_id",
-        "payload.clan.name AS clan_name",
-        "payload.clan.tag AS clan_tag",
-    )
-
-
-def decode_tank_lists(responses: DataFrame) -> DataFrame:
-    """One row per player answered with a list of tanks, still packed in `tanks` for `played_tanks`."""
-    shape = "array<struct<tank_id: bigint, last_battle_time: bigint, mark_of_mastery: int, all: map<string, bigint>>>"
-    return (
-        _entries(responses, TANK_STATS, shape)
-        .where("payload IS NOT NULL")
-        .selectExpr("response_id", "entity_id AS player_id", "fetched_at", "collected_date", "payload AS tanks")
-    )
+    def tanks(self) -> DataFrame:
+        """One row per played tank in every tank list."""
+        return played_tanks(self.tank_lists())
 
 
 def played_tanks(tank_lists: DataFrame) -> DataFrame:
@@ -183,11 +229,6 @@ def played_tanks(tank_lists: DataFrame) -> DataFrame:
     )
 
 
-def decode_tank_stats(responses: DataFrame) -> DataFrame:
-    """One row per played tank in every tank list."""
-    return played_tanks(decode_tank_lists(responses))
-
-
 def decode_envelope(responses: DataFrame) -> DataFrame:
     """The outcome per response and id: ok or null_payload for each entry, or the failure for each id asked."""
     answered = """transform(map_entries(data), entry ->
@@ -196,7 +237,7 @@ def decode_envelope(responses: DataFrame) -> DataFrame:
     return (
         envelopes(responses, "variant")
         .selectExpr("*", f"inline(if(status = 'ok', {answered}, {failed}))")
-        .withColumn("entity_id", _entry_id())
+        .withColumn("entity_id", F.expr(entry_id("entry_name")))
         .where("entity_id IS NOT NULL")
         .selectExpr(
             "response_id",
@@ -229,7 +270,7 @@ def entry_verdicts(responses: DataFrame) -> DataFrame:
     return (
         envelopes(responses, "variant")
         .selectExpr("*", "explode_outer(data) AS (entry_name, payload)")
-        .withColumn("entity_id", _entry_id())
+        .withColumn("entity_id", F.expr(entry_id("entry_name")))
         .withColumn("verdict", F.expr(verdict))
         .drop("data", "entry_name")
     )
@@ -253,11 +294,6 @@ def failed_responses(responses: DataFrame) -> DataFrame:
     return _log_rows(envelopes(responses).where("status != 'ok'").withColumns(no_entry))
 
 
-def failures_and_rejections(responses: DataFrame) -> DataFrame:
-    """One error log row per failed response and per rejected entry, with its `response_id`."""
-    return _log_rows(entry_verdicts(responses).where("status != 'ok' OR verdict NOT IN ('usable', 'empty')"))
-
-
 def _log_rows(problems: DataFrame) -> DataFrame:
     # The log's vocabulary: field, code and message for each kind of problem.
     problem = """CASE status

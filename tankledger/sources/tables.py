@@ -4,13 +4,15 @@ A table lies at `<folder>/<name>.parquet`: one file, a folder of files, or a par
 writes it. So every query runs on a warehouse as well as on plain exports.
 """
 
+import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tankledger.schemas import Table
+from tankledger.functions.days import to_wall_clock
+from tankledger.schemas import DAY_COLUMNS, Table
 from tankledger.sources.files import Files
 
 
@@ -19,6 +21,11 @@ def table_path(folder: str, table: Table) -> str:
     return f"{str(folder).rstrip('/')}/{table.name}.parquet"
 
 
+def note_path(folder: str, name: str) -> str:
+    """Where the folder keeps a small fact about its tables."""
+    return f"{str(folder).rstrip('/')}/_notes/{name}"
+
+
 @contextmanager
 def _quick_listing(spark: SparkSession) -> Iterator[None]:
     """Spark lists many folders in a job of its own, which only pays off when there are other machines to do it."""
@@ -33,12 +40,46 @@ def _quick_listing(spark: SparkSession) -> Iterator[None]:
         spark.conf.unset(setting)
 
 
-def read_table(spark: SparkSession, folder: str, table: Table, parts: Sequence[str] = ()) -> DataFrame:
-    """The whole table, or only the given partition folders of it."""
+def read_stored(spark: SparkSession, folder: str, table: Table, parts: Sequence[str] = ()) -> DataFrame:
+    """The whole table as it is stored, or only the given partition folders of it."""
     path, reader = table_path(folder, table), spark.read.schema(table.schema)
+    if table.partition not in table.types:
+        # Its folder names carry no column, so files count wherever they lie, also beside the partition folders.
+        reader = reader.option("recursiveFileLookup", True)
+    elif parts:
+        reader = reader.option("basePath", path)
     with _quick_listing(spark):
-        rows = reader.option("basePath", path).parquet(*parts) if parts else reader.parquet(path)
-    return rows.selectExpr(*table.columns)
+        return reader.parquet(*parts or [path]).selectExpr(*table.columns)
+
+
+def read_as_found(spark: SparkSession, folder: str, table: Table) -> DataFrame:
+    """The table with the columns that its files have. A warehouse's files lack some, so there it is as declared."""
+    path, files = table_path(folder, table), Files(spark)
+    is_plain = files.is_file(path) or (any(files.glob(f"{path}/[!_.]*")) and not any(files.glob(f"{path}/*=*")))
+    return spark.read.parquet(path) if is_plain else read_stored(spark, folder, table)
+
+
+def stored_zone(spark: SparkSession, *folders: str | None) -> str:
+    """The time zone whose midnights are the days of the first of the folders that names one, or else UTC."""
+    for folder in filter(None, folders):
+        if noted := Files(spark).read_note(note_path(folder, "time_zone")):
+            if not noted["complete"]:
+                raise RuntimeError(f"The move of {folder} to {noted['zone']} was stopped; run it again first.")
+            return noted["zone"]
+    return "UTC"
+
+
+def stored_period_days(spark: SparkSession, *folders: str | None) -> list[int]:
+    """The lengths of the periods for which any of the folders has an aggregate table, in any format."""
+    paths = [path for folder in filter(None, folders) for path in Files(spark).glob(f"{folder}/*_stats_*d.*")]
+    return sorted({int(days) for path in paths for days in re.findall(r"/(?:tanks|players)_stats_(\d+)d\.\w+$", path)})
+
+
+def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
+    """The table as the analyses take it: with each day as the UTC midnight of its date, whatever the folder's zone."""
+    rows, zone = read_stored(spark, folder, table), stored_zone(spark, folder)
+    days = {name: to_wall_clock(F.col(name), zone) for name in DAY_COLUMNS if name in table.types}
+    return rows if zone == "UTC" else rows.withColumns(days)
 
 
 def read_tables(spark: SparkSession, folder: str, *tables: Table) -> list[DataFrame]:
@@ -56,7 +97,7 @@ def stream_table(spark: SparkSession, folder: str, table: Table, files_per_batch
     """The table's files as a stream, oldest first; all waiting files form one batch unless a size is given."""
     reader = spark.readStream.schema(table.schema)
     # By default Spark overlooks a file that is a week older than the newest it has read. Late files must count.
-    reader = reader.option("maxFileAge", "36500d")
+    reader = reader.option("maxFileAge", "36500d").option("recursiveFileLookup", table.partition not in table.types)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     path = table_path(folder, table)

@@ -6,19 +6,25 @@ rows, and untouched days cost nothing. A table without a partition column is kep
 `part=all` to get the same behaviour. One job writes a table at a time.
 """
 
+import hashlib
+import re
 import uuid
+from collections import defaultdict
 from collections.abc import Sequence
+from functools import partial
 from posixpath import basename, dirname
+from typing import Any
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tankledger.functions.days import among_days
 from tankledger.operators.joins import upsert
+from tankledger.parallel import together
 from tankledger.schemas import PLAYER, REQUIRED_TABLES, Table
 from tankledger.sources.files import Files
-from tankledger.sources.scratch import scratch_folder
-from tankledger.sources.tables import empty_table, read_table, table_path
+from tankledger.sources.scratch import checkpoint, scratch_folder
+from tankledger.sources.tables import empty_table, note_path, read_stored, stored_zone, table_path
 
 _PART, _ALL = "part", "all"
 
@@ -28,6 +34,7 @@ class Warehouse:
 
     A table that is not there yet is read from the `source` folder, and copied in before its first change. The
     source is never written, unless it is the warehouse itself. A result table that is in neither has no rows yet.
+    Opening a warehouse repairs what a killed writer left under `root`, so whoever only reads names just a `source`.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None, source: str | None = None):
@@ -37,24 +44,53 @@ class Warehouse:
         self._files = Files(spark)
         self._recover()
 
+    @property
+    def zone(self) -> str:
+        """The time zone whose midnights are the stored days."""
+        return stored_zone(self.spark, self.root, self.source)
+
+    def annex(self, name: str) -> "Warehouse":
+        """A place within the warehouse for a job's own tables."""
+        return Warehouse(self.spark, f"{self.root}/_{name}")
+
+    def note(self, name: str) -> Any:
+        """What a job last noted under this name, or None."""
+        return self._files.read_note(note_path(self.root, name))
+
+    def write_note(self, name: str, value: Any) -> None:
+        """Note a small value, such as how far a job has come."""
+        self._files.write_note(note_path(self.root, name), value)
+
     def read(self, table: Table, partitions: Sequence[int] | None = None) -> DataFrame:
-        """The table, or some of its partitions without listing the others."""
-        if not self._holds(self.root, table):
-            found = self._holds(self.source, table)
-            if not found and table in REQUIRED_TABLES:
+        """The table, or some of its partitions without listing the others. Files outside any partition count too."""
+        if (home := self._home(table)) is None:
+            if table in REQUIRED_TABLES:
                 raise FileNotFoundError(f"There is no table at {table_path(self.source or self.root, table)}.")
-            rows = read_table(self.spark, self.source, table) if found else empty_table(self.spark, table)
-            return rows if partitions is None else rows.where(among_days(table.partition, partitions))
+            return empty_table(self.spark, table)
         if partitions is None:
-            return read_table(self.spark, self.root, table)
-        folders = self._folders(table, partitions)
-        return read_table(self.spark, self.root, table, folders) if folders else empty_table(self.spark, table)
+            return read_stored(self.spark, home, table)
+        path, wanted = table_path(home, table), among_days(f"({table.filed_by or table.partition})", partitions)
+        if self._files.is_file(path):
+            return read_stored(self.spark, home, table).where(wanted)
+        parts = [*self._folders(table, partitions, home), *self._files.glob(f"{path}/*.parquet")]
+        return read_stored(self.spark, home, table, parts).where(wanted) if parts else empty_table(self.spark, table)
+
+    def days(self, table: Table) -> list[int]:
+        """The days for which the warehouse itself has a folder of the table, in order."""
+        return sorted(int(folder.rpartition("=")[2]) for folder in self._folders(table, None))
+
+    def versions(self, table: Table) -> dict[str, str]:
+        """For each stored day of the table, a digest of its files' names, which changes whenever it is written."""
+        digests = defaultdict(hashlib.sha256)
+        for path in sorted(self.read(table).inputFiles()):
+            if found := re.search(rf"/{table.partition}=(-?\d+)/[^/]+$", path):
+                digests[found[1]].update(found[0].encode())
+        return {day: digest.hexdigest()[:16] for day, digest in digests.items()}
 
     def read_latest(self, table: Table) -> DataFrame:
         """The rows of the table's greatest day. The folder names tell which it is, so no other day is opened."""
         self.load(table)
-        days = sorted((int(folder.rpartition("=")[2]) for folder in self._folders(table, None)), reverse=True)
-        latest_first = (self.read(table, [day]) for day in days)
+        latest_first = (self.read(table, [day]) for day in reversed(self.days(table)))
         return next((rows for rows in latest_first if not rows.isEmpty()), empty_table(self.spark, table))
 
     def scan_snapshots(self, table: Table, day: int | None = None, players: DataFrame | None = None) -> DataFrame:
@@ -64,32 +100,45 @@ class Warehouse:
 
     def has(self, table: Table) -> bool:
         """Whether the table is stored, here or in the source."""
-        return self._holds(self.root, table) or self._holds(self.source, table)
+        return self._home(table) is not None
+
+    def owns(self, table: Table) -> bool:
+        """Whether the table is stored here."""
+        return self._files.exists(table_path(self.root, table))
 
-    def create(self, table: Table, rows: DataFrame, partitioned: bool = True) -> None:
+    def create(self, table: Table, rows: DataFrame) -> None:
         """Write a new table. It gets its name only once it is complete, so half a copy is never taken for it."""
         draft = f"{self.root}/_draft-{uuid.uuid4().hex}"
-        (_writer(table, _balanced(table, rows)) if partitioned else rows.write).parquet(draft)
+        _writer(table, rows, balanced=True).parquet(draft)
+        if self.source and not self.note("time_zone") and self.zone != "UTC":
+            self.write_note("time_zone", {"zone": self.zone, "complete": True})
         self._files.rename(draft, table_path(self.root, table))
 
+    def check_layout(self, table: Table) -> None:
+        """Refuse a table with files outside its partitions, whose rows no write could replace."""
+        path = table_path(self.root, table)
+        if self._files.is_file(path) or any(self._files.glob(f"{path}/*.parquet")):
+            raise ValueError(f"{path} is not laid out like a warehouse table; write to another folder.")
+
     def load(self, table: Table) -> None:
         """Copy the table in from the source, unless it is here already."""
-        path = table_path(self.root, table)
-        if self._holds(self.root, table):
-            if self._files.is_file(path) or any(self._files.glob(f"{path}/*.parquet")):
-                raise ValueError(f"{path} is not laid out like a warehouse table; write to another folder.")
-        elif self._holds(self.source, table):
+        if self.owns(table):
+            self.check_layout(table)
+        elif self.has(table):
             self.create(table, self.read(table))
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows in new files, one per partition of `rows`."""
-        self.load(table)
+        if not (table.filed_by and self.owns(table)):
+            self.load(table)
         # Under the default attempt number, the commit would also publish whatever a killed append had finished.
         writer = _writer(table, rows).option("mapreduce.job.application.attempt.id", uuid.uuid4().int % 2**31)
         writer.mode("append").parquet(table_path(self.root, table))
 
     def upsert(self, table: Table, rows: DataFrame, partitions: Sequence[int] | None = None) -> None:
         """Replace stored rows by key and add the rest. Naming the partitions of `rows` spares all the others."""
+        if self.has(table) and (not self.owns(table) or self._folders(table, partitions)):
+            rows = checkpoint(rows)
         self.replace(table, upsert(self.read(table, partitions), rows, table.key), partitions)
 
     def splice(
@@ -100,22 +149,27 @@ class Warehouse:
         partitions: Sequence[int] | None = None,
     ) -> None:
         """Take out the rows that match `outgoing` on its columns, and add `incoming`, within the given partitions."""
+        # A table that has yet to be copied in is changed on the way.
+        partitions = partitions if self.owns(table) else None
         kept = self.read(table, partitions).join(outgoing, outgoing.columns, "left_anti")
         self.replace(table, kept if incoming is None else kept.unionByName(incoming.select(kept.columns)), partitions)
 
     def replace(self, table: Table, rows: DataFrame, partitions: Sequence[int] | None = None) -> None:
         """Make `rows` the whole content of the table, or of the given partitions."""
+        if partitions is None and not self.owns(table):
+            self.create(table, rows)
+            return
         self.load(table)
         old_files = {
             folder: next(self._files.glob(f"{folder}/*.parquet"), None)
             for folder in self._folders(table, partitions)
         }
-        writer = _writer(table, _balanced(table, rows)).mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer = _writer(table, rows, balanced=True).mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.parquet(table_path(self.root, table))
         # Dynamic overwrite passes over a partition that gets no rows, which shows in its old files being left.
-        for folder, old_file in old_files.items():
-            if old_file and self._files.exists(old_file):
-                empty_table(self.spark, table).drop(table.partition or _PART).write.mode("overwrite").parquet(folder)
+        if left := [folder for folder, old_file in old_files.items() if old_file and self._files.exists(old_file)]:
+            nothing = empty_table(self.spark, table).drop(table.partition or _PART)
+            together(self.spark, *[partial(nothing.write.mode("overwrite").parquet, folder) for folder in left])
 
     def _recover(self) -> None:
         """Put in place any partition that a killed job had written in full, but that is missing from its table.
@@ -130,25 +184,27 @@ class Warehouse:
                 if not self._files.exists(target := f"{dirname(staging)}/{basename(staged)}"):
                     self._files.rename(staged, target)
 
-    def _holds(self, folder: str | None, table: Table) -> bool:
-        return folder is not None and self._files.exists(table_path(folder, table))
+    def _home(self, table: Table) -> str | None:
+        folders = filter(None, [self.root, self.source])
+        return next((folder for folder in folders if self._files.exists(table_path(folder, table))), None)
 
-    def _folders(self, table: Table, partitions: Sequence[int] | None) -> list[str]:
+    def _folders(self, table: Table, partitions: Sequence[int] | None, home: str | None = None) -> list[str]:
         """The folders of those partitions that exist."""
-        prefix = f"{table_path(self.root, table)}/{table.partition or _PART}="
+        prefix = f"{table_path(home or self.root, table)}/{table.partition or _PART}="
         if partitions is None:
             return list(self._files.glob(f"{prefix}*"))
         return [folder for value in partitions if self._files.exists(folder := f"{prefix}{value}")]
 
 
-def _balanced(table: Table, rows: DataFrame) -> DataFrame:
-    """Even out file sizes: a heavy day is split over many tasks, and light ones share a task."""
-    return rows.hint("rebalance", table.partition) if table.partition else rows.hint("rebalance")
+def _writer(table: Table, rows: DataFrame, balanced: bool = False) -> DataFrameWriter:
+    """Write the table's own columns by endpoint, if it has one, and then in key order, which lets readers skip pages.
 
-
-def _writer(table: Table, rows: DataFrame) -> DataFrameWriter:
-    """Write the table's own columns in key order, which lets readers skip pages."""
+    Balancing evens out file sizes: a heavy day is split over many tasks, and light ones share a task.
+    """
     rows, partition = rows.to(table.schema), table.partition or _PART
-    if table.partition is None:
-        rows = rows.withColumn(_PART, F.lit(_ALL))
-    return rows.sortWithinPartitions(partition, *table.key).write.partitionBy(partition)
+    if partition not in table.types:
+        rows = rows.withColumn(partition, F.expr(table.filed_by) if table.filed_by else F.lit(_ALL))
+    if balanced:
+        rows = rows.hint("rebalance", partition) if table.partition else rows.hint("rebalance")
+    order = dict.fromkeys([partition, *{"endpoint"} & set(table.types), *table.key])
+    return rows.sortWithinPartitions(*order).write.partitionBy(partition)

@@ -5,7 +5,7 @@ when it is repeated, which is easiest if it relies only on the batch and on what
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,35 +14,87 @@ from pyspark.sql.types import DataType
 from tankledger.schemas import LONG, Table
 from tankledger.sources.warehouse import Warehouse
 
+# These two are part of the layout of a job's tables: they cannot change once it has started.
+BUCKETS = 32
+FOLD_EVERY = 16
 
-def journal_table(name: str, types: dict[str, DataType], order: list[str]) -> Table:
-    """Declare a table with a partition per batch."""
-    return Table(name, {**types, "batch_id": LONG}, key=order, partition="batch_id")
+
+def bucketed_table(name: str, types: dict[str, DataType], key: list[str]) -> Table:
+    """Declare a table that is filed by a hash of its first key column, so that a batch opens only what it touches."""
+    return Table(name, types, key, partition="bucket", filed_by=f"pmod(xxhash64({key[0]}), {BUCKETS})")
+
+
+def touched_buckets(table: Table, rows: DataFrame) -> list[int]:
+    """The table's buckets that the keys of the rows fall into."""
+    return [bucket for (bucket,) in rows.selectExpr(table.filed_by).distinct().collect()]
+
+
+def journal_table(name: str, types: dict[str, DataType], key: list[str]) -> Table:
+    """Declare a table of a `Journal`."""
+    return bucketed_table(name, {**types, "batch_id": LONG}, key)
+
+
+def _slots(table: Table) -> Table:
+    return replace(table, name=f"recent_{table.name}", partition="slot", filed_by=f"batch_id % {2 * FOLD_EVERY}")
 
 
 @dataclass(frozen=True)
 class Journal:
-    """One batch's view of a job's own tables."""
+    """One batch's view of a job's own tables.
+
+    Batches take turns in a fixed number of slots, which every so often are folded into the table's buckets. So a batch
+    reads its own buckets and a few slots, however many batches came before it.
+    """
 
     store: Warehouse
     batch_id: int
 
     def write(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make `rows` this batch's part of the table, and return them as stored."""
-        self.store.replace(table, rows.withColumn("batch_id", F.lit(self.batch_id)), [self.batch_id])
+        rows = rows.withColumn("batch_id", F.lit(self.batch_id))
+        self.store.replace(_slots(table), rows, [self.batch_id % (2 * FOLD_EVERY)])
         return self.own(table)
 
     def own(self, table: Table) -> DataFrame:
         """What this batch wrote, be it in an earlier attempt."""
-        return self.store.read(table, [self.batch_id]).drop("batch_id")
-
-    def earlier(self, table: Table) -> DataFrame:
-        """What all batches before this one wrote."""
-        return self.store.read(table).where(f"batch_id < {self.batch_id}").drop("batch_id")
-
-    def so_far(self, table: Table) -> DataFrame:
-        """What all batches up to this one wrote."""
-        return self.store.read(table).where(f"batch_id <= {self.batch_id}").drop("batch_id")
+        return self._recent(table, self.batch_id, self.batch_id + 1).drop("batch_id")
+
+    def previous(self, table: Table) -> DataFrame:
+        """What the batch before this one wrote."""
+        return self._recent(table, self.batch_id - 1, self.batch_id).drop("batch_id")
+
+    def earlier(self, table: Table, touched: DataFrame) -> DataFrame:
+        """What the batches before this one wrote, at least for the keys of the touched rows. Call `fold` first."""
+        folded_until = self.batch_id - self.batch_id % FOLD_EVERY
+        folded = self.store.read(table, touched_buckets(table, touched) if folded_until else [])
+        return folded.union(self._recent(table, folded_until, self.batch_id)).drop("batch_id")
+
+    def fold(self, table: Table, compact: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """If it is this batch's turn, add the latest slots to the buckets, keeping what `compact` leaves of them."""
+        if self.batch_id and not self.batch_id % FOLD_EVERY:
+            first = self.batch_id - FOLD_EVERY
+            recent = self._recent(table, first, self.batch_id)
+            buckets = touched_buckets(table, recent)
+            # An earlier attempt may have reached some of the buckets already.
+            older = self.store.read(table, buckets).where(f"batch_id < {first}")
+            self.store.replace(table, compact(older.union(recent)), buckets)
+
+    def _recent(self, table: Table, first: int, until: int) -> DataFrame:
+        slots = [number % (2 * FOLD_EVERY) for number in range(first, until)]
+        return self.store.read(_slots(table), slots).where(f"batch_id >= {first} AND batch_id < {until}")
+
+
+def generation_name(warehouse: Warehouse, name: str, source_versions: dict[str, str]) -> str:
+    """The name to run a job under that streams a warehouse table, which has these `versions` now.
+
+    A stream sees only new files, never the rows that a rewrite took away. So once a day that the job has read is
+    rewritten, by cleaning, a correction or a purge, it gets a new name and with it a fresh start.
+    """
+    noted = warehouse.note(name) or {"generation": 0, "versions": {}}
+    generation = noted["generation"] + (not noted["versions"].items() <= source_versions.items())
+    if source_versions != noted["versions"]:
+        warehouse.write_note(name, {"generation": generation, "versions": source_versions})
+    return f"{name}_{generation}"
 
 
 def run_until_caught_up(

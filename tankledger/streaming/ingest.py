@@ -3,7 +3,8 @@
 The result is as if all answers had been applied in fetch order, whenever they arrive. A late answer can show that
 a row saved for a later day was no change after all. So saved answers are journalled, and a batch replays them for
 the keys it touches. The history changes in place, so each journalled answer also records what a replay has to know
-of it as it was: the key's `opening_time`, and the `displaced` row of its day.
+of it as it was: the key's `opening_time`, and the `displaced` row of its day. The opening times of all keys are
+taken once, by the first batch; later ones open only the days that they have answers for.
 """
 
 from collections.abc import Callable
@@ -23,22 +24,14 @@ from tankledger.operators.changes import (
     pair_known_times,
     player_high_water,
 )
-from tankledger.operators.joins import broadcast_if_small, union_all, upsert
+from tankledger.operators.joins import broadcast_if_small, narrowed, union_all, upsert
 from tankledger.operators.snapshots import latest_fetched
 from tankledger.parallel import together
 from tankledger.schemas import INT, PAIR, PLAYER, PLAYERS, TANK_HISTORY, Table, longs
-from tankledger.sources.responses import (
-    ACCOUNT_INFO,
-    CLAN_LOOKUP,
-    FETCH_ORDER,
-    TANK_STATS,
-    decode_player_clans,
-    decode_players,
-    decode_tank_stats,
-)
-from tankledger.sources.scratch import checkpoint, checkpoint_with
+from tankledger.sources.responses import ACCOUNT_INFO, CLAN_LOOKUP, FETCH_ORDER, TANK_STATS, Answers
+from tankledger.sources.scratch import checkpoint_with
 from tankledger.sources.warehouse import Warehouse
-from tankledger.streaming.batches import Journal, journal_table, run_until_caught_up
+from tankledger.streaming.batches import Journal, bucketed_table, journal_table, run_until_caught_up
 
 # An account document takes its clan from a lookup made at most this many seconds before or after it.
 LOOKUP_WINDOW = 600
@@ -96,8 +89,8 @@ _LOOKUPS = Table("clan_lookups", longs([*PLAYER, *FETCH_ORDER, "fetch_day"]) | _
 def ingest_tanks(responses: DataFrame, warehouse: Warehouse) -> None:
     """Apply a stream of responses to the tank history, for all players, and log what fails."""
 
-    def revise(batch: DataFrame, journal: Journal) -> _Revision:
-        saved = _journal_changes(_TANKS, decode_tank_stats(batch), warehouse, journal)
+    def revise(batch: Answers, journal: Journal) -> _Revision:
+        saved = _journal_changes(_TANKS, batch.tanks(), warehouse, journal)
         return _revision(_TANKS, saved, journal)
 
     _ingest(responses, warehouse, TANK_HISTORY, revise, [TANK_STATS])
@@ -109,13 +102,13 @@ def ingest_players(responses: DataFrame, warehouse: Warehouse) -> None:
     Lookups are kept too, by fetch day, so that a document and its lookup find each other whichever lands first.
     """
 
-    def revise(batch: DataFrame, journal: Journal) -> _Revision:
-        saved, lookups = together(
+    def revise(batch: Answers, journal: Journal) -> _Revision:
+        lookups = batch.player_clans().withColumn("fetch_day", day_of("fetched_at"))
+        saved, _ = together(
             warehouse.spark,
-            lambda: _journal_changes(_PLAYERS, decode_players(batch), warehouse, journal),
-            lambda: checkpoint(decode_player_clans(batch).withColumn("fetch_day", day_of("fetched_at"))),
+            lambda: _journal_changes(_PLAYERS, batch.players(), warehouse, journal),
+            lambda: journal.store.append(_LOOKUPS, lookups),
         )
-        journal.store.append(_LOOKUPS, lookups)
         reach = lookups.select("player_id", day_of(f"fetched_at - {LOOKUP_WINDOW}").alias("collected_date"))
         revision = _revision(_PLAYERS, saved.select(reach.columns).union(reach), journal)
         around = sorted({day + shift for day in revision.days for shift in (-DAY, 0, DAY)})
@@ -128,10 +121,15 @@ def _ingest(
     responses: DataFrame,
     warehouse: Warehouse,
     table: Table,
-    revise: Callable[[DataFrame, Journal], _Revision],
+    revise: Callable[[Answers, Journal], _Revision],
     endpoints: list[str],
 ) -> None:
-    def handle(batch: DataFrame, journal: Journal) -> None:
+    if warehouse.zone != "UTC":
+        raise ValueError(f"Streams go by UTC days. Use the daily cycle for a warehouse in {warehouse.zone}.")
+
+    def handle(landed: DataFrame, journal: Journal) -> None:
+        batch = Answers(landed)
+        batch.keep(*endpoints)
         (days, slots, saved, displaced), *_ = together(
             warehouse.spark,
             lambda: revise(batch, journal),
@@ -166,16 +164,21 @@ def _replay(history: _History, answers: DataFrame, *tie_break: str) -> DataFrame
 
 def _journal_changes(history: _History, answers: DataFrame, warehouse: Warehouse, journal: Journal) -> DataFrame:
     """Journal the batch's answers that are changes. More answers can only raise the bar, so the rest never will be."""
+    journal.fold(history.saved)
     # An earlier attempt may have changed the history already, so its verdicts stand.
     if not (decided := journal.own(history.saved)).isEmpty():
         return decided
     table, ids = history.table, history.ids
-    contenders, count, days = checkpoint_with(_contenders(history, answers), "count(*)", "collect_set(collected_date)")
+    opening = bucketed_table("opening_times", longs([*ids, "known_time"]), ids)
+    if not journal.store.has(opening):
+        journal.store.create(opening, history.known_times(warehouse.read(table)))
+    contenders, count, days, buckets = checkpoint_with(
+        _contenders(history, answers), "count(*)", "collect_set(collected_date)", f"collect_set({opening.filed_by})"
+    )
     touched = broadcast_if_small(contenders.select(ids), count)
-    rivals = journal.earlier(history.saved).join(touched, ids, "left_semi").drop("displaced")
-    # The history still shows a key's opening time, and a slot's opening row, until the journal has an answer for it.
-    stored_times = history.known_times(warehouse.read(table).join(touched, ids, "left_semi"))
-    opening_times = upsert(stored_times, rivals.selectExpr(*ids, "opening_time AS known_time").distinct(), ids)
+    rivals = journal.earlier(history.saved, contenders).join(touched, ids, "left_semi").drop("displaced")
+    opening_times = narrowed(journal.store.read(opening, buckets), contenders.select(ids), count)
+    # The history still shows a slot's opening row until the journal has an answer for it.
     opening_rows = warehouse.read(table, days).select(*table.key, F.struct("*").alias("displaced"))
     arrived = (
         contenders.join(opening_times, ids, "left")
@@ -191,7 +194,8 @@ def _journal_changes(history: _History, answers: DataFrame, warehouse: Warehouse
 def _revision(history: _History, touched: DataFrame, journal: Journal) -> _Revision:
     """Judge anew the journalled answers of the touched keys, from each key's first touched day on."""
     since = touched.groupBy(history.ids).agg(F.min("collected_date").alias("since"))
-    replayed = _replay(history, journal.so_far(history.saved).join(since, history.ids)).where("collected_date >= since")
+    journalled = journal.earlier(history.saved, touched).union(journal.own(history.saved))
+    replayed = _replay(history, journalled.join(since, history.ids)).where("collected_date >= since")
     replayed, days, count = checkpoint_with(replayed, "collect_set(collected_date)", "count(*)")
     slots = broadcast_if_small(replayed.select(history.table.key), count)
     saved = latest_fetched(replayed.where("saved").drop("displaced"), history.table.key, history.order)

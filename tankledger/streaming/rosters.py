@@ -7,10 +7,10 @@ from tankledger.functions.days import day_of, floor_to
 from tankledger.operators.joins import lookup_side, union_all
 from tankledger.operators.snapshots import latest_fetched
 from tankledger.schemas import CLAN_MEMBERS, CLANS, LONG, STRING, Table, longs
-from tankledger.sources.responses import FETCH_ORDER, decode_clans
+from tankledger.sources.responses import FETCH_ORDER, Answers
 from tankledger.sources.scratch import checkpoint_with
 from tankledger.sources.warehouse import Warehouse
-from tankledger.streaming.batches import Journal, journal_table, run_until_caught_up
+from tankledger.streaming.batches import Journal, bucketed_table, journal_table, run_until_caught_up
 
 ROSTER_CHANGES = Table(
     "roster_changes",
@@ -21,7 +21,7 @@ ROSTER_CHANGES = Table(
 _ROSTERS = journal_table(
     "rosters", {**longs(["clan_id", *FETCH_ORDER]), "roster": CLANS.types["members_ids"]}, ["clan_id"]
 )
-_OPENING_MEMBERS = journal_table("opening_members", CLAN_MEMBERS.types, ["clan_id"])
+_OPENING_MEMBERS = bucketed_table("opening_members", CLAN_MEMBERS.types, ["clan_id"])
 # A clan's rosters are ordered in slices of this many seconds, so that a clan fetched very often is shared out.
 _SLICE = 600
 
@@ -35,15 +35,19 @@ def track_rosters(responses: DataFrame, warehouse: Warehouse) -> None:
 
     def handle(batch: DataFrame, journal: Journal) -> None:
         if journal.batch_id == 0:
-            journal.write(_OPENING_MEMBERS, warehouse.read(CLAN_MEMBERS).where("clan_id IS NOT NULL"))
-        arrived = decode_clans(batch).withColumn("roster", F.expr("array_distinct(array_compact(members_ids))"))
-        since = journal.write(_ROSTERS, arrived).groupBy("clan_id").agg(F.min("fetched_at").alias("since"))
+            journal.store.replace(_OPENING_MEMBERS, warehouse.read(CLAN_MEMBERS).where("clan_id IS NOT NULL"))
+        journal.fold(_ROSTERS)
+        roster = F.expr("array_distinct(array_compact(members_ids))")
+        arrived = journal.write(_ROSTERS, Answers(batch).clans().withColumn("roster", roster))
+        since = arrived.groupBy("clan_id").agg(F.min("fetched_at").alias("since"))
+        known = journal.earlier(_ROSTERS, arrived).union(arrived)
         # Rebalancing keeps the steps that follow from inheriting the join's one task per clan.
-        rosters = _with_previous(journal.so_far(_ROSTERS).join(lookup_side(since), "clan_id").hint("rebalance"))
-        rosters, days = checkpoint_with(rosters, "collect_set(fetch_day)")
+        rosters = _with_previous(known.join(lookup_side(since), "clan_id").hint("rebalance"))
+        rosters, days, buckets = checkpoint_with(rosters, "collect_set(fetch_day)", f"collect_set({_ROSTERS.filed_by})")
         if days:
             redone = rosters.select("fetch_day", "response_id", "clan_id")
-            warehouse.splice(ROSTER_CHANGES, redone, _movements(rosters, journal.so_far(_OPENING_MEMBERS)), days)
+            movements = _movements(rosters, journal.store.read(_OPENING_MEMBERS, buckets))
+            warehouse.splice(ROSTER_CHANGES, redone, movements, days)
 
     run_until_caught_up(responses, warehouse, "roster_changes", handle)
 

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tankledger.functions.days import DAY
-from tankledger.schemas import PLAYER, Table, longs
-from tankledger.sources.scratch import checkpoint
+from tankledger.schemas import PLAYER, longs
+from tankledger.sources.scratch import checkpoint_with
 from tankledger.sources.warehouse import Warehouse
-from tankledger.streaming.batches import Journal, run_until_caught_up
+from tankledger.streaming.batches import Journal, bucketed_table, generation_name, run_until_caught_up
 
 LONGEST_PAUSE = 3 * DAY
 
-STREAKS = Table(
+STREAKS = bucketed_table(
     "activity_streaks",
     longs(["player_id", "first_battle_time", "last_battle_time", "sightings"]),
     key=["player_id", "first_battle_time"],
@@ -29,17 +29,21 @@ def split_into_streaks(players: DataFrame) -> DataFrame:
     return players.withColumn("edges", F.expr(edges)).selectExpr("player_id", f"inline({streaks})")
 
 
-def track_streaks(snapshots: DataFrame, warehouse: Warehouse) -> None:
+def track_streaks(snapshots: DataFrame, warehouse: Warehouse, source_versions: dict[str, str]) -> None:
     """Keep `STREAKS` current from a stream of player snapshots.
 
     The stream's state is each player's set of battle times, at most one per day. Nothing less will do, since a late
-    row may repeat any of them or join two streaks. A batch replaces the streaks of the players that it saw.
+    row may repeat any of them or join two streaks. A batch rewrites only the buckets of the players that it saw.
     """
 
-    def handle(batch: DataFrame, _: Journal) -> None:
-        updated = checkpoint(batch)
-        warehouse.splice(STREAKS, updated.select(PLAYER), split_into_streaks(updated))
+    def handle(batch: DataFrame, journal: Journal) -> None:
+        updated, buckets = checkpoint_with(batch, f"collect_set({STREAKS.filed_by})")
+        if journal.batch_id:
+            warehouse.splice(STREAKS, updated.select(PLAYER), split_into_streaks(updated), buckets)
+        else:
+            warehouse.replace(STREAKS, split_into_streaks(updated))
 
     times = F.expr("sort_array(collect_set(last_battle_time)) AS times")
     players = snapshots.where("last_battle_time > 0").groupBy(PLAYER).agg(times)
-    run_until_caught_up(players, warehouse, "activity_streaks", handle, "update")
+    name = generation_name(warehouse, "activity_streaks", source_versions)
+    run_until_caught_up(players, warehouse, name, handle, "update")

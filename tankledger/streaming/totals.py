@@ -1,12 +1,10 @@
 """Each tank's lifetime totals, kept current from snapshots as they arrive.
 
 A batch journals its pairs' newest rows, looks up what those pairs contributed before, and adds the difference to the
-running totals. Every so often a batch instead folds the journal into one row per pair and sums that, so lookups go
-through little more than the current pairs however long the history grows.
+running totals. Folding the journal keeps one row per pair, so lookups go through little more than the current pairs
+of the touched buckets however long the history grows.
 """
 
-from dataclasses import replace
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,10 +14,7 @@ from tankledger.operators.snapshots import exclude_blacklist, latest_snapshot, l
 from tankledger.operators.totals import RUNNING_TOTALS, from_running_totals, signed_sums
 from tankledger.schemas import BLACKLIST, COUNTERS, PAIR, Table, longs
 from tankledger.sources.warehouse import Warehouse
-from tankledger.streaming.batches import Journal, journal_table, run_until_caught_up
-
-# Part of the journal's layout: it cannot change for a job that has started.
-FOLD_EVERY = 16
+from tankledger.streaming.batches import Journal, generation_name, journal_table, run_until_caught_up
 
 LIVE_TANK_TOTALS = Table(
     "tanks_stats_live", longs(["tank_id", "last_collected_date", "players_count", *COUNTERS]), key=["tank_id"]
@@ -29,26 +24,22 @@ _PAIRS = journal_table("pairs", longs([*PAIR, *_STATE]), PAIR)
 _RUNNING = journal_table("running_totals", longs(["tank_id", "collected_date", *RUNNING_TOTALS]), ["tank_id"])
 
 
-def track_tank_totals(snapshots: DataFrame, warehouse: Warehouse) -> None:
+def track_tank_totals(snapshots: DataFrame, warehouse: Warehouse, source_versions: dict[str, str]) -> None:
     """Keep `LIVE_TANK_TOTALS` current from a stream of tank snapshots, leaving out blacklisted pairs."""
 
     def handle(batch: DataFrame, journal: Journal) -> None:
-        # Batches take turns in a fixed number of partitions, so that the journal does not grow on disk either.
-        last_fold = max(journal.batch_id - 1, 0) // FOLD_EVERY * FOLD_EVERY
-        *earlier, own = (number % (2 * FOLD_EVERY) for number in range(last_fold, journal.batch_id + 1))
-        journal, held = replace(journal, batch_id=own), journal.store.read(_PAIRS, earlier).drop("batch_id")
-        if own % FOLD_EVERY == 0:
-            pairs = journal.write(_PAIRS, latest_snapshot(held.unionByName(batch), PAIR))
-            running = _per_tank(pairs.withColumn("sign", F.lit(1)), signed_sums())
+        journal.fold(_PAIRS, lambda rows: latest_snapshot(rows, PAIR))
+        arrived = journal.write(_PAIRS, latest_snapshot(batch, PAIR))
+        if journal.batch_id:
+            changes = _per_tank(_replacements(journal.earlier(_PAIRS, arrived), arrived), signed_sums())
+            running = _per_tank(journal.previous(_RUNNING).unionByName(changes), sums(RUNNING_TOTALS))
         else:
-            changes = _per_tank(_replacements(held, journal.write(_PAIRS, latest_snapshot(batch, PAIR))), signed_sums())
-            before = journal.store.read(_RUNNING, earlier[-1:]).drop("batch_id")
-            running = _per_tank(before.unionByName(changes), sums(RUNNING_TOTALS))
+            running = _per_tank(arrived.withColumn("sign", F.lit(1)), signed_sums())
         columns = ["tank_id", "collected_date AS last_collected_date", *from_running_totals()]
         warehouse.replace(LIVE_TANK_TOTALS, journal.write(_RUNNING, running).selectExpr(*columns))
 
     unlisted = exclude_blacklist(snapshots, warehouse.read(BLACKLIST)).select(*PAIR, *_STATE)
-    run_until_caught_up(unlisted, warehouse, "tank_totals", handle)
+    run_until_caught_up(unlisted, warehouse, generation_name(warehouse, "tank_totals", source_versions), handle)
 
 
 def _per_tank(rows: DataFrame, totals: list[Column]) -> DataFrame:

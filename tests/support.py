@@ -2,7 +2,8 @@
 
 import json
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from contextlib import suppress
 from pathlib import Path
 
 import duckdb
@@ -12,8 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tankledger.functions.days import DAY, midnight
+from tankledger.parallel import together
 from tankledger.plans.defaults import RUN_DAY
-from tankledger.schemas import INPUT_TABLES, Table
+from tankledger.schemas import INPUT_TABLES, PERIOD_DAYS, Table, daily_aggregates
+from tankledger.sources.warehouse import Warehouse
 
 TODAY = midnight(RUN_DAY)
 
@@ -49,6 +52,42 @@ def response(number: int, endpoint: str, fetched_at: int, data: dict) -> dict:
     return dict(response_id=number, endpoint=endpoint, requested_ids=list(data), fetched_at=fetched_at, body=body)
 
 
+def contents(warehouse: Warehouse) -> dict[str, list[str]]:
+    """The rows of all tables that the daily cycle uses, as text so that NaNs are equal."""
+    tables = [*INPUT_TABLES, *daily_aggregates(PERIOD_DAYS)]
+    rows = together(warehouse.spark, *[warehouse.read(table).collect for table in tables])
+    return {table.name: sorted(map(repr, found)) for table, found in zip(tables, rows)}
+
+
+class Stop(Exception):
+    """A failure that a test causes on purpose."""
+
+
+def run_with_stops(monkeypatch, job: Callable[[], DataFrame]) -> DataFrame:
+    """Stop the job once after its first write to each table and once before each note, and restart it each time."""
+    stops = set()
+
+    def stopping(method: Callable) -> Callable:
+        def write(warehouse, target, *arguments):
+            place = warehouse.root, target.name if isinstance(target, Table) else f"{target}{arguments}"
+            if isinstance(target, Table) or place in stops:
+                method(warehouse, target, *arguments)
+            if place not in stops:
+                stops.add(place)
+                raise Stop
+
+        return write
+
+    with monkeypatch.context() as patch:
+        for name in ("replace", "append", "write_note"):
+            patch.setattr(Warehouse, name, stopping(getattr(Warehouse, name)))
+        while True:
+            with suppress(Stop):
+                result = job()
+                assert len(stops) > 1
+                return result
+
+
 def data_files(folder: Path) -> set[Path]:
     return {path for path in folder.rglob("part-*.parquet")}
 

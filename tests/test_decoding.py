@@ -4,7 +4,8 @@ import json
 
 from tankledger.schemas import RESPONSES
 from tankledger.sources import responses
-from tests.support import TODAY, frame, values
+from tankledger.sources.tables import read_table
+from tests.support import TODAY, frame, response, values
 
 BODY = (
     '{"status":"ok","meta":META,"data":{"1":{"nickname":"first"},"2":PAYLOAD,'
@@ -63,9 +64,30 @@ def test_a_fault_costs_only_its_own_value_and_broken_syntax_its_own_response(spa
         ]
     columns = ["response_id", "player_id", "nickname", "last_battle_time", "stat_all_wins", "stat_all_hits"]
     paths = [["last_battle_time"], ["statistics", "all", "wins"], ["statistics", "all", "hits"]]
-    assert values(responses.decode_players(landed), *columns) == [
+    assert values(responses.Answers(landed).players(), *columns) == [
         (number, int(player), payload.get("nickname"), *[whole_number(payload, *path) for path in paths])
         for number, document in documents.items()
         for player, payload in (document["data"] if document else {}).items()
         if isinstance(payload, dict)
     ]
+
+
+def test_an_object_or_a_list_is_no_name(spark):
+    names = {1: {"a": 1}, 2: ["b"], 3: '{"a":1}', 4: 5, 5: None, 6: "<"}
+    landed = [response(1, responses.ACCOUNT_INFO, TODAY, {id_: {"nickname": name} for id_, name in names.items()})]
+    decoded = values(responses.Answers(frame(spark, RESPONSES, landed)).players(), "player_id", "nickname")
+    assert decoded == [(1, None), (2, None), (3, '{"a":1}'), (4, "5"), (5, None), (6, "<")]
+
+
+def test_a_broken_body_cannot_bring_its_own_end_marker(spark):
+    good = response(1, responses.ACCOUNT_INFO, TODAY, {1: {}})
+    landed = [good | {"body": good["body"] + ending} for ending in ('],"marker":true}', '],"marker":0}')]
+    assert values(responses.envelopes(frame(spark, RESPONSES, landed)), "status") == [("malformed",)] * 2
+
+
+def test_one_typed_pass_finds_the_same_faults_as_the_untyped_one(spark, awkward_dir):
+    landed = read_table(spark, awkward_dir, RESPONSES)
+    columns = ["response_id", "status", "entity_id", "verdict"]
+    for endpoint in (responses.CLAN_INFO, responses.ACCOUNT_INFO, responses.TANK_STATS):
+        untyped = responses.entry_verdicts(responses.from_endpoints(landed, endpoint))
+        assert values(responses.Answers(landed).entries(endpoint), *columns) == values(untyped, *columns)

@@ -2,15 +2,19 @@
 
 import csv
 import logging
+import re
 from collections import Counter
 from datetime import date
 from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 
+from tankledger.functions.days import Period
 from tankledger.functions.metrics import METRICS
-from tankledger.jobs import aggregates, refresh
+from tankledger.jobs import aggregates, ingest, refresh
 from tankledger.jobs.counts import StepCounts
+from tankledger.jobs.run import Run
 from tankledger.operators.totals import tank_totals_and_periods
 from tankledger.plans import aggregates as aggregate_plans
 from tankledger.plans import aggregates_sql, refresh_sql, reports, reports_sql
@@ -19,18 +23,30 @@ from tankledger.plans.defaults import RUN_DAY
 from tankledger.schemas import (
     BLACKLIST,
     CLAN_MEMBERS,
-    CLANS,
     ERROR_LOG,
     PAIR_FEATURES,
-    PLAYER_PERIOD_STATS,
     PLAYERS,
+    RESPONSES,
     TANK_HISTORY,
     TANK_PROFILE,
+    player_period_table,
 )
 from tankledger.sources.responses import ACCOUNT_INFO, CLAN_INFO, CLAN_LOOKUP, TANK_STATS
 from tankledger.sources.tables import read_tables
 from tankledger.sources.warehouse import Warehouse
-from tests.support import TODAY, assert_matches_sql, data_files, day, frame, response, values, write_tables
+from tests.support import (
+    TODAY,
+    Stop,
+    arrow_table,
+    assert_matches_sql,
+    contents,
+    data_files,
+    day,
+    frame,
+    response,
+    values,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -63,14 +79,6 @@ def one_day(tmp_path):
     )
 
 
-def contents(warehouse):
-    return {table.name: values(warehouse.read(table)) for table in [*refresh_plans.CONTROL_TOTALS, ERROR_LOG]}
-
-
-class Stop(Exception):
-    pass
-
-
 class StoppingWarehouse(Warehouse):
     """Stops the job once after each change to a table, and once more before each step can be recorded as done."""
 
@@ -120,11 +128,11 @@ def test_the_cycle_reports_its_steps_and_survives_a_stop_at_any_point(spark, one
     assert data_files(tmp_path / "whole") == files
 
 
-def test_a_failing_step_ends_the_run_and_a_forgotten_day_starts_over(spark, tmp_path, monkeypatch):
+def test_a_failing_step_ends_the_run_and_finished_days_are_skipped(spark, tmp_path, monkeypatch):
     calls, broken = [], {"second"}
 
-    def step(name, _, as_of):
-        calls.append((as_of, name))
+    def step(name, run):
+        calls.append((run.as_of, name))
         if name in broken:
             raise Stop
         return StepCounts()
@@ -136,9 +144,8 @@ def test_a_failing_step_ends_the_run_and_a_forgotten_day_starts_over(spark, tmp_
     broken.clear()
     refresh.refresh_days(warehouse, RUN_DAY, date(2024, 4, 30))
     assert [name for as_of, name in calls if as_of == TODAY] == ["first", "second", "second", "third"]
-    refresh.forget_day(warehouse, date(2024, 4, 30))
     refresh.refresh_days(warehouse, RUN_DAY, date(2024, 4, 30))
-    assert calls[4:] == 2 * [(day(1), name) for name in refresh.STEPS]
+    assert calls[4:] == [(day(1), name) for name in refresh.STEPS]
 
 
 def test_a_wrong_folder_is_an_error_not_an_empty_day(spark, tmp_path):
@@ -181,7 +188,7 @@ def test_failures_are_appended_and_exported_once(spark, one_day, tmp_path):
 
 def test_one_pass_gives_the_lifetime_and_the_period_totals(spark, awkward_dir):
     tables = read_tables(spark, awkward_dir, TANK_HISTORY, BLACKLIST)
-    results = tank_totals_and_periods(*tables, TODAY, [30, 90])
+    results = tank_totals_and_periods(*tables, [Period(TODAY, 30), Period(TODAY, 90)])
     lifetime = results.where("period_days IS NULL").drop("period_days")
     assert_matches_sql(lifetime, awkward_dir, aggregates_sql.TANK_LIFETIME_STATS)
     assert_matches_sql(results.where("period_days IS NOT NULL"), awkward_dir, aggregates_sql.TANK_PERIOD_STATS)
@@ -204,12 +211,15 @@ def test_the_profile_is_replaced_from_the_latest_features_only(spark, tmp_path):
         assert values(warehouse.read(TANK_PROFILE), "tank_id", "players_count") == [(tank_id, 1)]
 
 
-def test_the_report_uses_stored_period_results_when_there_are_any(spark, one_day):
-    aggregate_plans.player_period_stats(spark, one_day, one_day)
-    stale = dict(player_id=9, calculated_date=day(-200), stat_all_battles=4)
-    table = PLAYER_PERIOD_STATS[30]
-    Warehouse(spark, one_day).append(table, frame(spark, table, [stale, stale | {"calculated_date": day(1)}]))
-    assert values(reports.latest_period_results(spark, one_day), "player_id", "calculated_date") == [(9, day(-200))]
+def test_the_report_uses_stored_period_results_only_on_request_and_fills_their_gaps(spark, awkward_dir, tmp_path):
+    refresh_plans.import_tables(spark, awkward_dir, tmp_path)
+    aggregate_plans.player_period_stats(spark, tmp_path, tmp_path)
+    stale, table = dict(player_id=-9, calculated_date=day(-200), stat_all_battles=4), player_period_table(30)
+    Warehouse(spark, tmp_path).append(table, frame(spark, table, [stale, stale | {"calculated_date": day(1)}]))
+    assert_matches_sql(reports.latest_period_results(spark, tmp_path), awkward_dir, reports_sql.LATEST_PERIOD_RESULTS)
+    stored = reports.latest_period_results(spark, tmp_path, stored_results=True)
+    assert values(stored.where("player_id = -9"), "calculated_date", "battles") == [(day(-200), 4)]
+    assert_matches_sql(stored.where("player_id != -9"), awkward_dir, reports_sql.LATEST_PERIOD_RESULTS)
 
 
 @pytest.mark.parametrize("file_format", ["csv", "json"])
@@ -229,22 +239,6 @@ def test_an_unknown_player_still_gets_six_sections(spark, awkward_dir, tmp_path,
     assert header == ["tank_name", "tier", "label", *METRICS, "has_data", "row_order"]
 
 
-def test_a_csv_dump_with_local_days_becomes_a_warehouse(spark, tmp_path):
-    local_midnight = TODAY - 3 * 3600
-    (tmp_path / "clans.csv").write_text(
-        "tag,clan_id,name,members_count,leader_name,members_ids,collected_date\n"
-        f'"",7," a ""b"",\nc",2,,"[5, null]",{local_midnight}\n'
-    )
-    (tmp_path / "error_log.csv").write_text(
-        "id,timestamp,endpoint,error_field,error_code,error_message,ids\n1,9,e,f,c,m,i"
-    )
-    counts = refresh_plans.import_tables(spark, tmp_path, tmp_path / "ledger", "csv", "Europe/Istanbul")
-    assert values(counts.where("row_count > 0")) == [("clans", 1), ("error_log", 1), ("total", 2)]
-    warehouse = Warehouse(spark, tmp_path / "ledger")
-    assert values(warehouse.read(CLANS)) == [(7, ' a "b",\nc', "", 2, None, [5, None], TODAY)]
-    assert values(warehouse.read(ERROR_LOG)) == [(9, "e", "f", "c", "m", "i")]
-
-
 def test_jobs_run_in_place_on_an_imported_warehouse(spark, awkward_dir, tmp_path):
     refresh_plans.import_tables(spark, awkward_dir, tmp_path)
     assert_matches_sql(
@@ -253,3 +247,42 @@ def test_jobs_run_in_place_on_an_imported_warehouse(spark, awkward_dir, tmp_path
     refresh_plans.update_players(spark, tmp_path, tmp_path)
     refresh_plans.import_tables(spark, awkward_dir, tmp_path)
     assert_matches_sql(Warehouse(spark, tmp_path).read(PLAYERS), awkward_dir, refresh_sql.UPDATE_PLAYERS)
+
+
+def test_the_cycle_reads_each_endpoint_once(spark, one_day, plans_run):
+    refresh.refresh_day(Warehouse(spark, source=one_day), RUN_DAY)
+    scans = re.findall(r"PushedFilters: .*?EqualTo\(endpoint,([^)]*)\)", plans_run())
+    assert sorted(scans) == sorted([CLAN_INFO, ACCOUNT_INFO, CLAN_LOOKUP, TANK_STATS])
+
+
+def test_a_day_opens_only_its_own_and_the_unfiled_responses(spark, tmp_path):
+    landed = [response(n, ACCOUNT_INFO, day(offset), {n: {}}) for n, offset in enumerate([-1, 0, 1, 0, 1])]
+    ledger = tmp_path / "ledger"
+    refresh_plans.import_tables(spark, write_tables(tmp_path / "in", api_responses=landed[:3]), ledger)
+    pq.write_table(arrow_table(RESPONSES, landed[3:]), ledger / "api_responses.parquet" / "unfiled.parquet")
+    accounts = Run(Warehouse(spark, ledger), RUN_DAY).answers.players()
+    assert {path.split("/")[-2] for path in accounts.inputFiles()} == {"api_responses.parquet", f"fetch_day={TODAY}"}
+    assert values(accounts, "player_id") == [(1,), (3,)] and Warehouse(spark, ledger).read(RESPONSES).count() == 5
+
+
+def test_cleaning_a_clean_history_compares_only_the_keys_written_since(spark, tmp_path, monkeypatch):
+    rows = [
+        dict(player_id=n, collected_date=day(-offset), last_battle_time=offset) for n in range(50) for offset in (1, 2)
+    ]
+    warehouse = Warehouse(spark, tmp_path / "out", write_tables(tmp_path / "in", players=rows))
+    compared, find = [], ingest.repeated_snapshots
+    monkeypatch.setattr(
+        ingest, "repeated_snapshots", lambda rows, ids: compared.append(rows.count()) or find(rows, ids)
+    )
+    removed = [ingest.clean_history(warehouse, PLAYERS).removed for _ in range(2)]
+    warehouse.append(PLAYERS, frame(spark, PLAYERS, [rows[1] | {"collected_date": day(-3)}]))
+    removed.append(ingest.clean_history(warehouse, PLAYERS).removed)
+    assert (compared, removed) == ([100, 0, 3], [0, 0, 1])
+    assert values(warehouse.read(PLAYERS).where("player_id = 0"), "collected_date") == [(day(-3),), (day(-1),)]
+
+
+def test_a_backfill_of_any_length_agrees_with_the_days_own_run(spark, samples):
+    data_dir = str(samples / "sf0.001")
+    backfilled = aggregate_plans.backfill_tank_period_stats(spark, data_dir, days=7).where(f"calculated_date = {TODAY}")
+    stored = aggregate_plans.tank_period_stats(spark, data_dir, period_days=[7]).drop("period_days")
+    assert values(backfilled) == values(stored) != []

@@ -5,11 +5,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tankledger.plans import streams, streams_sql
-from tankledger.plans.refresh import import_tables
+from tankledger.plans.aggregates import tank_lifetime_stats
+from tankledger.plans.refresh import clean_tank_history, import_tables
 from tankledger.schemas import ERROR_LOG, PLAYERS, RESPONSES, TANK_HISTORY
+from tankledger.sources import warehouse as warehouse_module
 from tankledger.sources.responses import ACCOUNT_INFO, CLAN_INFO, CLAN_LOOKUP, TANK_STATS
+from tankledger.sources.tables import read_stored
 from tankledger.sources.warehouse import Warehouse
-from tankledger.streaming import totals
+from tankledger.streaming import batches
 from tankledger.streaming.streaks import LONGEST_PAUSE
 from tests.awkward_data import awkward_tables
 from tests.support import TODAY, arrow_table, assert_matches_sql, data_files, day, response, values, write_tables
@@ -34,6 +37,7 @@ def land(data_dir, table, rows):
     ids=lambda value: getattr(value, "__name__", ""),
 )
 def test_shuffled_input_with_a_crash_and_restarts(spark, tmp_path, monkeypatch, job, table, sql):
+    monkeypatch.setattr(batches, "FOLD_EVERY", 1)
     data_dir, out, tables = tmp_path / "in", tmp_path / "out", awkward_tables(3)
     first, second, third = (tables[table.name][start::3] for start in range(3))
     land(data_dir, table, first)
@@ -112,7 +116,7 @@ def test_totals_follow_a_history_stored_by_day(spark, awkward_dir, tmp_path):
 
 
 def test_totals_carry_on_through_folds_of_a_journal_that_stays_small(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(totals, "FOLD_EVERY", 2)
+    monkeypatch.setattr(batches, "FOLD_EVERY", 2)
     tables = awkward_tables(4)
     for start in range(6):
         land(tmp_path, TANK_HISTORY, tables[TANK_HISTORY.name][start::6])
@@ -120,10 +124,61 @@ def test_totals_carry_on_through_folds_of_a_journal_that_stays_small(spark, tmp_
             land(tmp_path, TANK_HISTORY, [])
     result = streams.stream_tank_totals(spark, write_tables(tmp_path, **tables), tmp_path / "out", files_per_batch=1)
     assert_matches_sql(result, tmp_path, streams_sql.STREAM_TANK_TOTALS)
-    assert len(list((tmp_path / "out").glob("_streams/*/pairs.parquet/batch_id=*"))) == 4
+    assert len(list((tmp_path / "out").glob("_streams/*/recent_pairs.parquet/slot=*"))) == 4
 
 
 def test_ingest_runs_in_place_on_a_warehouse(spark, awkward_dir, tmp_path):
     import_tables(spark, awkward_dir, tmp_path)
     result = streams.stream_player_ingest(spark, tmp_path, tmp_path)
     assert_matches_sql(result, awkward_dir, streams_sql.STREAM_PLAYER_INGEST)
+
+
+def test_live_totals_take_back_a_row_that_cleaning_removed(spark, tmp_path):
+    rows = [
+        dict(player_id=1, tank_id=7, collected_date=day(-n), last_battle_time=5, battles=b)
+        for n, b in [(2, 10), (1, 99)]
+    ]
+    ledger = tmp_path / "ledger"
+    import_tables(spark, write_tables(tmp_path / "in", player_tanks_stats=rows), ledger)
+    assert values(streams.stream_tank_totals(spark, ledger, ledger), "battles") == [(99,)]
+    clean_tank_history(spark, ledger, ledger)
+    live = values(streams.stream_tank_totals(spark, ledger, ledger), "battles")
+    assert live == values(tank_lifetime_stats(spark, ledger), "battles") == [(10,)]
+
+
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (streams.stream_tank_ingest, RESPONSES),
+        (streams.stream_roster_changes, RESPONSES),
+        (streams.stream_tank_totals, TANK_HISTORY),
+        (streams.stream_activity_streaks, PLAYERS),
+    ],
+    ids=lambda value: getattr(value, "__name__", ""),
+)
+def test_the_files_that_a_batch_opens_do_not_grow_with_earlier_batches(spark, tmp_path, monkeypatch, job, table):
+    opened = []
+
+    def read_and_record(*arguments):
+        rows = read_stored(*arguments)
+        opened[-1].update(path for path in rows.inputFiles() if "/out/" in path)
+        return rows
+
+    def start_batch(*arguments):
+        opened.append(set())
+        return journal(*arguments)
+
+    journal = batches.Journal
+    for n in range(8):
+        tanks = response(n, TANK_STATS, day(n), {n: [{"tank_id": 7, "last_battle_time": 5, "all": {"battles": 1}}]})
+        answers = [tanks, response(100 + n, CLAN_INFO, day(n), {n: {"members_ids": [n]}})]
+        snapshot = dict(player_id=n, tank_id=7, collected_date=day(n), last_battle_time=5)
+        land(tmp_path, table, answers if table is RESPONSES else [snapshot])
+    opened.append(set())
+    monkeypatch.setattr(batches, "FOLD_EVERY", 2)
+    monkeypatch.setattr(batches, "Journal", start_batch)
+    monkeypatch.setattr(warehouse_module, "read_stored", read_and_record)
+    job(spark, write_tables(tmp_path), tmp_path / "out", files_per_batch=1)
+    # The last batch's count also holds the reading of the result. Two keys may share a bucket.
+    counts = list(map(len, opened[1:-1]))
+    assert len(counts) == 7 and max(counts[5:]) <= max(counts[1:3]) + 1

@@ -86,7 +86,10 @@ def test_backfill_equals_each_days_own_run(history):
 
 
 def test_cleaning_keeps_the_earliest_of_equal_times_including_null(history):
-    assert values(snapshots.repeated_snapshots(history, PAIR)) == [(1, 10, day(-19)), (4, 20, day(-33))]
+    assert values(snapshots.repeated_snapshots(history, PAIR), *PAIR, "collected_date") == [
+        (1, 10, day(-19)),
+        (4, 20, day(-33)),
+    ]
     assert values(quality.duplicate_summary(history, [*PAIR, "battles"])) == [(2, 2, 4)]
 
 
@@ -147,7 +150,7 @@ def test_rosters_add_move_and_detach_members(spark):
         500: {"members_ids": None},
     }
     refreshed = membership.refreshed_clans(
-        frame(spark, RESPONSES, [response(1, responses.CLAN_INFO, TODAY, data)]), TODAY
+        responses.Answers(frame(spark, RESPONSES, [response(1, responses.CLAN_INFO, TODAY, data)]), TODAY)
     )
     assert values(membership.departed_members(members, refreshed)) == [(2, 100, None), (3, 100, 200), (6, 400, None)]
     after = dict(values(membership.reconcile_members(members, refreshed), "player_id", "clan_id"))
@@ -165,7 +168,7 @@ def test_tank_lists_tell_absent_from_null_and_skip_bad_elements_alone(spark):
         {"tank_id": 5, "last_battle_time": True, "all": {"battles": "8", "wins": 1.5}},
     ]
     landed = frame(spark, RESPONSES, [response(1, responses.TANK_STATS, TODAY, {1: elements, 2: [], 3: None, 4: {}})])
-    decoded = responses.decode_tank_stats(landed)
+    decoded = responses.Answers(landed).tanks()
     assert values(decoded, "position", "tank_id", "last_battle_time", "battles", "wins") == [
         (0, 1, None, 3, 0),
         (2, 2, 5, None, None),
