@@ -39,16 +39,25 @@ def register_day(run: Run) -> StepCounts:
     return register_days(run.warehouse, day)
 
 
-def update_clans(run: Run) -> StepCounts:
-    """Replace known clans, and add new ones, from the day's clan documents."""
-    run.answers.keep(CLAN_INFO)
+def _judge(run: Run, table: Table, endpoints: list[str], judge: Callable[[], tuple]) -> tuple[tuple, int]:
+    """Parse the endpoints' responses, and `judge` them while their problems are logged and the table is copied in.
+
+    Returns the judgement and the number of problems.
+    """
+
+    def judge_and_log() -> list:
+        run.answers.keep(*endpoints)
+        return together(run.warehouse.spark, judge, lambda: log_problems(run.warehouse, run.answers, *endpoints))
 
-    def store() -> int:
-        refreshed, count = checkpoint_with(refreshed_clans(run.answers), "count(*)")
-        run.warehouse.splice(CLANS, broadcast_if_small(refreshed.select(CLANS.key), count), refreshed)
-        return count
+    return together(run.warehouse.spark, judge_and_log, lambda: run.warehouse.load(table))[0]
 
-    saved, failed = together(run.warehouse.spark, store, lambda: log_problems(run.warehouse, run.answers, CLAN_INFO))
+
+def update_clans(run: Run) -> StepCounts:
+    """Replace known clans, and add new ones, from the day's clan documents."""
+    (refreshed, saved), failed = _judge(
+        run, CLANS, [CLAN_INFO], lambda: checkpoint_with(refreshed_clans(run.answers), "count(*)")
+    )
+    run.warehouse.splice(CLANS, broadcast_if_small(refreshed.select(CLANS.key), saved), refreshed)
     return StepCounts(saved=saved, failed=failed)
 
 
@@ -81,12 +90,8 @@ def apply_player_membership(run: Run) -> None:
 
 def update_players(run: Run, with_membership: bool = True) -> StepCounts:
     """Store the day's snapshot of each player who has played since their last, and their membership."""
-    run.answers.keep(ACCOUNT_INFO, CLAN_LOOKUP)
-    (incoming, saved, unchanged), failed = together(
-        run.warehouse.spark,
-        lambda: _judged_players(run),
-        lambda: log_problems(run.warehouse, run.answers, ACCOUNT_INFO, CLAN_LOOKUP),
-    )
+    judged, failed = _judge(run, PLAYERS, [ACCOUNT_INFO, CLAN_LOOKUP], lambda: _judged_players(run))
+    incoming, saved, unchanged = judged
     # Membership goes first. Once the snapshots are stored, a restarted step finds these players unchanged.
     if with_membership:
         _store_changed(run, CLAN_MEMBERS, incoming, saved)
@@ -99,13 +104,13 @@ def update_player_tanks(run: Run, *also_known: DataFrame) -> StepCounts:
 
     Answers are compared with the history, and with any rows that are `also_known` to have been part of it.
     """
-    run.answers.keep(TANK_STATS)
     active = run.warehouse.read(PLAYERS, [run.as_of])
     history = union_all([run.warehouse.read(TANK_HISTORY), *also_known])
-    (incoming, saved, unchanged), failed = together(
-        run.warehouse.spark,
+    (incoming, saved, unchanged), failed = _judge(
+        run,
+        TANK_HISTORY,
+        [TANK_STATS],
         lambda: checkpoint_with(incoming_tanks(run.answers, active, history), *_CHANGED_AND_NOT),
-        lambda: log_problems(run.warehouse, run.answers, TANK_STATS),
     )
     _store_changed(run, TANK_HISTORY, incoming, saved)
     return StepCounts(saved, unchanged, failed)

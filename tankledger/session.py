@@ -1,5 +1,7 @@
 """A Spark session set up for the ledger's jobs. Results are the same in any other session."""
 
+import sys
+
 from pyspark.sql import SparkSession
 
 _SETTINGS = {
@@ -37,5 +39,10 @@ def local_session(cores: int, memory: str = "8g") -> SparkSession:
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": memory,
         "spark.sql.shuffle.partitions": str(cores),
+        # Batch jobs want throughput from the collector. And without its native library, Hadoop starts a process for
+        # each local file that it writes, which Linux does fastest this way.
+        "spark.driver.defaultJavaOptions": (
+            "-XX:+UseParallelGC" + " -Djdk.lang.Process.launchMechanism=VFORK" * (sys.platform == "linux")
+        ),
     }
     return SparkSession.builder.appName("tankledger").config(map=_SETTINGS | settings).getOrCreate()

@@ -2,8 +2,8 @@
 
 import json
 import uuid
-from collections.abc import Iterator
 from contextlib import closing
+from functools import partial
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -13,7 +13,8 @@ class Files:
     """Paths on any file system that the session can reach, such as HDFS or an object store."""
 
     def __init__(self, spark: SparkSession):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._class = partial(getattr, spark._jvm)
+        self._path = self._class("org.apache.hadoop.fs.Path")
         self._settings = spark._jsc.hadoopConfiguration()
 
     def _locate(self, location: str) -> tuple:
@@ -28,9 +29,13 @@ class Files:
         system, path = self._locate(location)
         return system.isFile(path)
 
-    def glob(self, pattern: str) -> Iterator[str]:
+    def glob(self, pattern: str) -> list[str]:
+        """The matching paths. They leave the JVM as one text, since a call for each costs more than the listing."""
         system, path = self._locate(pattern)
-        return (status.getPath().toString() for status in system.globStatus(path) or [])
+        if not (found := system.globStatus(path)):
+            return []
+        paths = self._class("org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        return self._class("scala.Predef").genericWrapArray(paths).mkString("\0").split("\0")
 
     def modified_at(self, location: str) -> int:
         system, path = self._locate(location)

@@ -62,7 +62,7 @@ class Warehouse:
         self._files.write_note(note_path(self.root, name), value)
 
     def read(self, table: Table, partitions: Sequence[int] | None = None) -> DataFrame:
-        """The table, or some of its partitions without listing the others. Files outside any partition count too."""
+        """The table, or some of its partitions without opening the others. Files outside any partition count too."""
         if (home := self._home(table)) is None:
             if table in REQUIRED_TABLES:
                 raise FileNotFoundError(f"There is no table at {table_path(self.source or self.root, table)}.")
@@ -160,14 +160,12 @@ class Warehouse:
             self.create(table, rows)
             return
         self.load(table)
-        old_files = {
-            folder: next(self._files.glob(f"{folder}/*.parquet"), None)
-            for folder in self._folders(table, partitions)
-        }
+        data_files = f"{self._pattern(table, partitions)}/*.parquet"
+        old_files = set(self._files.glob(data_files))
         writer = _writer(table, rows, balanced=True).mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.parquet(table_path(self.root, table))
         # Dynamic overwrite passes over a partition that gets no rows, which shows in its old files being left.
-        if left := [folder for folder, old_file in old_files.items() if old_file and self._files.exists(old_file)]:
+        if left := set(map(dirname, old_files.intersection(self._files.glob(data_files)))):
             nothing = empty_table(self.spark, table).drop(table.partition or _PART)
             together(self.spark, *[partial(nothing.write.mode("overwrite").parquet, folder) for folder in left])
 
@@ -188,12 +186,13 @@ class Warehouse:
         folders = filter(None, [self.root, self.source])
         return next((folder for folder in folders if self._files.exists(table_path(folder, table))), None)
 
+    def _pattern(self, table: Table, partitions: Sequence[int] | None, home: str | None = None) -> str:
+        values = "*" if partitions is None else f"{{{','.join(map(str, partitions))}}}"
+        return f"{table_path(home or self.root, table)}/{table.partition or _PART}={values}"
+
     def _folders(self, table: Table, partitions: Sequence[int] | None, home: str | None = None) -> list[str]:
         """The folders of those partitions that exist."""
-        prefix = f"{table_path(home or self.root, table)}/{table.partition or _PART}="
-        if partitions is None:
-            return list(self._files.glob(f"{prefix}*"))
-        return [folder for value in partitions if self._files.exists(folder := f"{prefix}{value}")]
+        return self._files.glob(self._pattern(table, partitions, home))
 
 
 def _writer(table: Table, rows: DataFrame, balanced: bool = False) -> DataFrameWriter:
