@@ -144,15 +144,14 @@ def resolve_revisits(records: DataFrame, revisits_per_task: int = 2_000) -> Data
     )
     moment = ["url", "fetched_at"]
     revisits = captures.where("original IS NULL").drop("original").distinct()
-    revisits, earlier = salted(revisits, _latest_earlier(captures), moment, ["record_id"])
-    revisits = written_out(revisits.join(earlier, [*moment, "_salt"], "left").drop("_salt"))
+    revisits, earlier, key = salted(revisits, _latest_earlier(captures), moment, ["record_id"])
+    revisits = written_out(revisits.join(earlier, key, "left").drop("_salt"))
 
-    stored = records.where(is_full).select(
-        identity.alias("original"), F.col("headers").alias("stored_headers"), "payload"
-    )
+    # With the very type of the written keys, the join can use the partitions that repeated responses were merged in.
+    original = identity.cast(revisits.schema["original"].dataType).alias("original")
+    stored = records.where(is_full).select(original, F.col("headers").alias("stored_headers"), "payload")
     matched = revisits.where("original IS NOT NULL")
-    matched, stored = salted(matched, stored, ["original"], ["record_id", "fetched_at"], revisits_per_task)
-    key = ["original", "_salt"]
+    matched, stored, key = salted(matched, stored, ["original"], ["record_id", "fetched_at"], revisits_per_task)
     paired = matched.join(stored.repartition(*key).dropDuplicates(key), key)
     judged = paired.unionByName(revisits.where("original IS NULL"), allowMissingColumns=True)
     resolved = F.col("outcome") == "resolved"
