@@ -40,7 +40,7 @@ def parse_records(raw: DataFrame) -> DataFrame:
     """
 
     def field(name: str) -> Column:
-        return F.nullif(F.regexp_extract("warc_head", rf"(?i)\n{name}:[ \t]*([^\r\n]*[^\s])", 1), F.lit(""))
+        return F.get(F.regexp_extract_all("warc_head", F.lit(rf"\n(?i){name}:[ \t]*([^\r\n]*[^\s])"), 1), 0)
 
     record, length = F.col("record"), field("Content-Length").try_cast("int")
     lines = F.split(F.regexp_replace(F.make_valid_utf8("http_head"), r"\r\n[ \t]+", " "), "\r\n")
@@ -50,25 +50,24 @@ def parse_records(raw: DataFrame) -> DataFrame:
             F.substring_index(line, ":", 1).alias("name"), F.trim(F.substr(line, F.instr(line, ":") + 1)).alias("value")
         ),
     )
+    described = F.struct(
+        field("WARC-Record-ID").alias("record_id"),
+        F.lower(field("WARC-Type")).alias("record_type"),
+        field("WARC-Target-URI").alias("target_uri"),
+        field("WARC-Date").try_cast("timestamp").alias("fetched_at"),
+        field("WARC-Profile").alias("profile"),
+        (field("WARC-Truncated").isNotNull() | (F.octet_length("block") < F.col("length"))).alias("truncated"),
+        F.regexp_extract("http_head", r"^HTTP/[0-9.]+ ([0-9]{3})", 1).try_cast("int").alias("status"),
+    )
+    payload = F.substr("block", F.octet_length("http_head") + 5)
     return (
         raw.select(record, _head(record).alias("warc_head"))
-        .select(
-            "warc_head",
-            length.alias("length"),
-            F.substr(record, F.octet_length("warc_head") + 5, length).alias("block"),
-        )
+        .withColumn("length", length)
+        .withColumn("block", F.substr(record, F.octet_length("warc_head") + 5, "length"))
         .withColumn("http_head", _head(F.col("block")))
-        .select(
-            field("WARC-Record-ID").alias("record_id"),
-            F.lower(field("WARC-Type")).alias("record_type"),
-            field("WARC-Target-URI").alias("target_uri"),
-            field("WARC-Date").try_cast("timestamp").alias("fetched_at"),
-            field("WARC-Profile").alias("profile"),
-            (field("WARC-Truncated").isNotNull() | (F.octet_length("block") < F.col("length"))).alias("truncated"),
-            F.regexp_extract("http_head", r"^HTTP/[0-9.]+ ([0-9]{3})", 1).try_cast("int").alias("status"),
-            headers.alias("headers"),
-            F.substr("block", F.octet_length("http_head") + 5).alias("payload"),
-        )
+        # Filters cannot be pushed below a generator. Below a projection, each would parse the record once more.
+        .select("block", "http_head", F.explode(F.array(described)).alias("described"))
+        .select("described.*", headers.alias("headers"), payload.alias("payload"))
     )
 
 
