@@ -129,7 +129,7 @@ KINDS = (
         needs=_ANY_DIGIT,
         standard=r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}",
         looser=r"(?<![\w:])(?:[0-9a-fA-F]{1,4}+:){7}[0-9a-fA-F]{1,4}(?![\w:])",
-        layout=r"(?:(?:0|[1-9][0-9]{0,2})(?:\.|$)){4}|[23fF][0-9a-fA-F]{3}:.*",
+        layout=r"(?:(?:[12][0-9]{2}|[1-9]?[0-9])(?:\.|$)){4}|[23fF][0-9a-fA-F]{3}:.*",
         is_valid=_is_ip,
         cues=_words("address client host ip login server"),
         is_harmless=_starts_with("0.", "127.", "255."),
