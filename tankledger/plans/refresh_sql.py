@@ -41,7 +41,7 @@ def _cleaned(history: str, keys: str) -> str:
     return newest(history, f"{keys}, last_battle_time", order="collected_date")
 
 
-def _cycles(count: int, first_day: int = AS_OF, stored_day: str = "collected_date") -> str:
+def cycles(count: int, first_day: int = AS_OF, stored_day: str = "collected_date") -> str:
     """A WITH clause in which `players_<n>` and so on are the tables after the n-th daily cycle."""
     stored = f"SELECT * REPLACE ({stored_day} AS collected_date)"
     steps = {
@@ -65,7 +65,10 @@ def _cycles(count: int, first_day: int = AS_OF, stored_day: str = "collected_dat
     return "WITH " + ", ".join(f"{name} AS MATERIALIZED {rows}" for name, rows in steps.items())
 
 
-def _written(as_of: int, periods: dict[int, float], stored_day: str = "date_int") -> dict[str, tuple[str, str, str]]:
+def written_tables(as_of: int, periods: dict[int, float], stored_day: str = "date_int") -> dict[
+    str,
+    tuple[str, str, str],
+]:
     """The rows, day and control total of each table after one cycle. A period lasts so many times 24 hours."""
     calendar = f"(SELECT {stored_day} AS date_int FROM date_reference UNION SELECT {as_of})"
     lifetime = tank_sums(unlisted(newest("history_1", PAIR, f"collected_date <= {as_of}")), as_of)
@@ -90,21 +93,21 @@ def _in_berlin(column: str) -> str:
 
 IMPORT_TABLES = TABLE_ROW_COUNTS
 
-DAILY_REFRESH = _cycles(1) + " UNION ALL ".join(
+DAILY_REFRESH = cycles(1) + " UNION ALL ".join(
     f"SELECT '{name}' AS table_name, count(*) AS row_count, coalesce({total}, 0)::BIGINT AS control_total FROM {rows}"
-    for name, (rows, _, total) in _written(AS_OF, {30: 30, 90: 90}).items()
+    for name, (rows, _, total) in written_tables(AS_OF, {30: 30, 90: 90}).items()
 )
 
 # 2024-04-30 in Berlin. Summer time began within its last 30 days, so the longer periods lack an hour.
 _BERLIN_DAY, _BERLIN_PERIODS = AS_OF + 22 * 3600, {7: 7, 30: 30 - 1 / 24, 90: 90 - 1 / 24}
 
-MOVE_TO_LOCAL_DAYS = _cycles(1, _BERLIN_DAY, _in_berlin("collected_date")) + " UNION ALL ".join(
+MOVE_TO_LOCAL_DAYS = cycles(1, _BERLIN_DAY, _in_berlin("collected_date")) + " UNION ALL ".join(
     f"""SELECT '{name}' AS table_name, {start} AS day_start, count(*) AS row_count,
         coalesce({total}, 0)::BIGINT AS control_total FROM {rows} GROUP BY 1, 2"""
-    for name, (rows, start, total) in _written(_BERLIN_DAY, _BERLIN_PERIODS, _in_berlin("date_int")).items()
+    for name, (rows, start, total) in written_tables(_BERLIN_DAY, _BERLIN_PERIODS, _in_berlin("date_int")).items()
 )
 
-CATCH_UP_REFRESH = _cycles(3) + " UNION ALL ".join(
+CATCH_UP_REFRESH = cycles(3) + " UNION ALL ".join(
     f"SELECT * FROM {tank_sums(pair_deltas(30, as_of, f'history_{n}'), as_of)}"
     for n, as_of in enumerate([AS_OF, AS_OF + 86400, AS_OF + 2 * 86400], 1)
 )
