@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tankledger.functions.days import DAY, Period, among_days, day_literal, day_of
@@ -80,25 +80,44 @@ def tank_period_totals_by_day(history: DataFrame, run_days: Sequence[int], perio
     """`tank_period_totals` for all the run days, from one pass, as each day's run would have seen the history.
 
     A snapshot can be the end row from the day it is collected until it *retires*, when the cutoff passes its battle
-    time; from then on it can be the baseline. A pair's result changes only on such days, so it is worked out once
-    for each stretch between them. Battle times need not rise from one snapshot to the next.
+    time; from then on it can be the baseline. A pair's result changes only on such days, so one sweep over them in
+    order, with running aggregates, finds it for each stretch between them.
+
+    Where battle times go back, a snapshot retires after the next one. It may then be the end row again, so the sweep
+    also meets it on each of the days between the two retirements.
     """
+    last = max(run_days, default=0)
     retires = F.greatest("collected_date", day_of("last_battle_time") + (period_days + 1) * DAY)
-    stretches = """transform(turns, (day, i) -> struct(
-        day AS valid_from,
-        get(turns, i + 1) AS valid_to,
-        get(filter(newest_first, s -> s.collected_date <= day AND day < s.retires), 0) AS end_row,
-        get(filter(newest_first, s -> s.retires <= day), 0) AS baseline))"""
-    snapshot = f"struct(collected_date, retires, {', '.join(COUNTERS)})"
-    spans = (
-        history.where("last_battle_time IS NOT NULL")
+    until = f"least(retires, {last})"
+    outlasting = f"if(next_retires <= {until}, sequence(next_retires, {until}, {DAY}L), array())"
+    events = (
+        history.where(f"last_battle_time IS NOT NULL AND collected_date <= {last}")
         .withColumn("retires", retires)
-        .repartition(*PAIR)
-        .groupBy(PAIR)
-        .agg(F.expr(f"sort_array(collect_list({snapshot}), false) AS newest_first"))
-        .where("size(newest_first) > 1")
-        .withColumn("turns", F.expr("sort_array(array_union(newest_first.collected_date, newest_first.retires))"))
-        .selectExpr("tank_id", f"inline({stretches})")
+        .withColumn("next_retires", F.lead("retires").over(timeline(PAIR)))
+        .withColumn("number", F.row_number().over(timeline(PAIR)))
+        .where("number > 1 OR next_retires IS NOT NULL")
+        .selectExpr(
+            *PAIR,
+            f"struct(collected_date, retires, {', '.join(COUNTERS)}) AS snapshot",
+            f"explode(array_union(array(collected_date, retires), {outlasting})) AS day",
+            "collected_date",
+        )
+        .where(f"day <= {last}")
+    )
+    in_order = Window.partitionBy(*PAIR).orderBy("day", "collected_date")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    swept = events.select(
+        "tank_id",
+        F.col("day").alias("valid_from"),
+        F.lead("day").over(in_order).alias("valid_to"),
+        F.expr("last(if(day = collected_date, snapshot, NULL), true)").over(so_far).alias("newest"),
+        F.expr("last(if(day < snapshot.retires, snapshot, NULL), true)").over(so_far).alias("stand_in"),
+        F.expr("max(if(day = snapshot.retires, snapshot, NULL))").over(so_far).alias("baseline"),
+    )
+    end_row = "CASE WHEN valid_from < newest.retires THEN newest WHEN valid_from < stand_in.retires THEN stand_in END"
+    spans = (
+        swept.where("valid_to IS DISTINCT FROM valid_from")
+        .withColumn("end_row", F.expr(end_row))
         .where("end_row.battles > baseline.battles")
         .withColumns({name: F.expr(f"end_row.{name} - baseline.{name}") for name in COUNTERS})
     )

@@ -1,5 +1,7 @@
 """Small cases worked out by hand, for the rules that are easiest to mix up."""
 
+import itertools
+import random
 from datetime import date
 
 import pytest
@@ -85,6 +87,18 @@ def test_backfill_equals_each_days_own_run(history):
     assert values(totals.tank_period_totals_by_day(history, days, 30)) == values(one_by_one) != []
 
 
+def test_backfill_follows_battle_times_that_go_back_or_lie_ahead(spark):
+    chance, rows = random.Random(5), []
+    for player, collected in itertools.product(range(40), range(-60, 3)):
+        if chance.random() < (1 + player % 8) / 8:
+            played = day(collected - chance.choice([0, 0, 1, 3, 6, 7, 8, 20, -4, -400])) + chance.choice([-1, 0, 1])
+            snapshot = dict(collected_date=day(collected), last_battle_time=played, battles=chance.randrange(1000))
+            rows.append(dict(snapshot, player_id=player, tank_id=player))
+    history, days = frame(spark, TANK_HISTORY, rows), [day(n) for n in (-50, -31, -30, -29, -12, -1, 0)]
+    one_by_one = totals.tank_period_totals(history, [Period(as_of, 7) for as_of in days]).drop("period_days")
+    assert values(totals.tank_period_totals_by_day(history, days, 7)) == values(one_by_one) != []
+
+
 def test_cleaning_keeps_the_earliest_of_equal_times_including_null(history):
     assert values(snapshots.repeated_snapshots(history, PAIR), *PAIR, "collected_date") == [
         (1, 10, day(-19)),
