@@ -41,9 +41,19 @@ _PAYLOAD_TYPES = {
 _IS_PROBLEM = "status != 'ok' OR verdict NOT IN ('usable', 'empty')"
 
 
-def once_each(responses: DataFrame) -> DataFrame:
-    """Drop redeliveries, which repeat a whole row. Copies are merged before the shuffle as well as after it."""
-    return responses.dropDuplicates(["response_id", "endpoint", "fetched_at"])
+def once_each(responses: DataFrame, bitmap_words: int = 500_000) -> DataFrame:
+    """Drop redeliveries, which repeat a whole row, without shuffling the bodies that came only once.
+
+    Repeated ids are found from the id column and marked in a bitmap of at most `bitmap_words` times 64 bits. Only
+    marked rows are compared. An id that shares its bit with a repeated one is shuffled in vain, and still kept.
+    """
+    slot = f"pmod(shiftright(xxhash64(response_id), 6), {bitmap_words})"
+    bit = "shiftleft(1L, int(xxhash64(response_id) & 63))"
+    repeated = responses.groupBy("response_id").count().where("count > 1")
+    bitmap = F.broadcast(repeated.groupBy(F.expr(f"{slot} AS slot")).agg(F.expr(f"bit_or({bit}) AS bits")))
+    is_marked = F.expr(f"slot = {slot} AND (bits & {bit}) != 0")
+    compared = responses.join(bitmap, is_marked, "left_semi").dropDuplicates(["response_id", "endpoint", "fetched_at"])
+    return responses.join(bitmap, is_marked, "left_anti").union(compared)
 
 
 def from_endpoints(responses: DataFrame, *endpoints: str) -> DataFrame:

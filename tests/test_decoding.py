@@ -2,6 +2,8 @@
 
 import json
 
+import pytest
+
 from tankledger.schemas import RESPONSES
 from tankledger.sources import responses
 from tankledger.sources.tables import read_table
@@ -85,6 +87,13 @@ def test_a_broken_body_cannot_bring_its_own_end_marker(spark):
     assert values(responses.envelopes(frame(spark, RESPONSES, landed)), "status") == [("malformed",)] * 2
 
 
+@pytest.mark.parametrize("bitmap_words", [1, 500_000])
+def test_each_response_stays_once_however_crowded_the_bitmap(spark, bitmap_words):
+    landed = [response(number, responses.ACCOUNT_INFO, TODAY, {number: {}}) for number in range(-100, 100)]
+    kept = responses.once_each(frame(spark, RESPONSES, landed + landed[::5] + landed[:1] * 300), bitmap_words)
+    assert values(kept, "response_id", "body") == [(row["response_id"], row["body"]) for row in landed]
+
+
 def test_one_typed_pass_finds_the_same_faults_as_the_untyped_one(spark, awkward_dir):
     landed = read_table(spark, awkward_dir, RESPONSES)
     columns = ["response_id", "status", "entity_id", "verdict"]

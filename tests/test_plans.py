@@ -34,12 +34,25 @@ def test_the_day_and_endpoint_reach_the_scan_of_responses(plan_of):
 
 
 @pytest.mark.parametrize(
-    "query",
-    [responses.decode_envelopes, responses.decode_players, responses.decode_tank_stats, responses.rejected_entries],
+    "query, ways",
+    [
+        (responses.decode_envelopes, 2),
+        (responses.decode_players, 2),
+        (responses.decode_tank_stats, 2),
+        (responses.rejected_entries, 1),
+    ],
 )
-def test_a_body_is_parsed_once(plan_of, query):
+def test_a_body_is_parsed_once(plan_of, query, ways):
     optimized = plan_of(query, "cost").split("== Physical Plan ==")[0]
-    assert (optimized.count("from_json("), optimized.count("parseJson(")) == (1, 1)
+    # Where redeliveries are dropped, a body takes one of two ways: that of single or that of repeated responses.
+    shared, *branches = re.split("Union|Join LeftAnti", optimized)
+    parsers = [(way.count("from_json("), way.count("parseJson(")) for way in (shared + own for own in branches or [""])]
+    assert parsers == [(1, 1)] * ways
+
+
+def test_bodies_that_came_once_reach_the_parser_without_a_shuffle(plan_of):
+    single = plan_of(responses.decode_players).split("FileScan")[0]
+    assert "LeftAnti" in single and "from_json(" in single and not re.search("Exchange|Sort", single)
 
 
 def test_leaderboards_are_cut_down_before_they_meet_by_tank(plan_of, monkeypatch):
