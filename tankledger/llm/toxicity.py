@@ -19,8 +19,10 @@ from tankledger.llm import arrays
 from tankledger.llm.frames import batch_udf, readable
 from tankledger.sources.scratch import checkpoint_with
 
-# Beside the whole word, its beginnings of these lengths are features, so that inflected forms share evidence.
-STEM_LENGTHS = (4, 5, 6)
+# A word's stems are what is left without an ending of one of these lengths. Inflected forms share evidence through
+# them, while a word that merely begins like an insult does not.
+ENDING_LENGTHS = (0, 1, 2, 3)
+SHORTEST_STEM = 4
 # A feature takes part in the fit if the log likelihood ratio of its lean towards toxic texts is at least this.
 LEAST_EVIDENCE = 2.0
 
@@ -56,16 +58,17 @@ def _split_sentences(data: np.ndarray, offsets: np.ndarray) -> _Sentences:
 
 
 def _features(vocabulary: pa.Array) -> pa.Array:
-    """Every word, and then for each stem length every word's stem, which is null if the word is shorter."""
+    """Every word, and then for each length of ending every word's stem, which is null if too little is left."""
     words = pc.utf8_lower(vocabulary)
-    lengths = pc.utf8_length(words)
-    stems = [pc.if_else(pc.less(lengths, n), None, pc.utf8_slice_codeunits(words, 0, n)) for n in STEM_LENGTHS]
+    stems = (pc.utf8_slice_codeunits(words, 0, -ending) if ending else words for ending in ENDING_LENGTHS)
+    stems = [pc.if_else(pc.less(pc.utf8_length(stem), SHORTEST_STEM), None, stem) for stem in stems]
     return pa.concat_arrays([pc.binary_join_element_wise(words, "$", ""), *stems])
 
 
 def _feature_numbers(vocabulary: pa.Array, names: pa.Array) -> np.ndarray:
     """Each word's features, one per row, as positions in `names`. A feature that is not there is one past the end."""
-    return pc.index_in(_features(vocabulary), names).fill_null(len(names)).to_numpy().reshape(1 + len(STEM_LENGTHS), -1)
+    numbers = pc.index_in(_features(vocabulary), names).fill_null(len(names))
+    return numbers.to_numpy().reshape(1 + len(ENDING_LENGTHS), -1)
 
 
 def _hazard(log_odds: np.ndarray | float) -> np.ndarray:

@@ -41,6 +41,14 @@ def test_sentence_scores_combine_by_noisy_or(spark):
     assert row.score == pytest.approx(1 - math.prod(1 - chance for chance in chances))
 
 
+def test_an_unseen_inflection_offends_but_a_longer_word_with_the_same_beginning_does_not(spark):
+    endings = ["", "s", "en", "ed", "ing", "ish", "y"]
+    rows = [(n, prose(n, 60) + f" snorflet{endings[n % 7]}" * (n % 4 == 0)) for n in range(240)]
+    model = train_toxicity(documents(spark, rows), table(spark, [(n, int(n % 4 == 0)) for n in range(240)], LABELS))
+    scored = by_id(score_toxicity(documents(spark, [(1, "You snorfleter."), (2, "Visit Snorfletonville.")]), model))
+    assert scored[2].score < 0.5 < scored[1].score
+
+
 def test_odd_rows_are_scored_and_kept_whole(spark, model):
     docs = documents(spark, [*odd_rows(), (1, "You snorflet.")])
     scored = score_toxicity(docs, model)
