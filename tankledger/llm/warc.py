@@ -17,6 +17,9 @@ UPDATABLE_HEADERS = ("age", "cache-control", "content-location", "date", "etag",
 # Query parameters that track a visit and do not change the page.
 TRACKING_PARAMETERS = "utm_[a-z]+|fbclid|gclid|msclkid"
 
+# The escapes of letters, digits and "-._~", which mean the same when written plainly (RFC 3986, section 2.3).
+_NEEDLESS_ESCAPE = "(?i)^%(2[de]|3[0-9]|[46][1-9a-f]|[57][0-9a]|5f|7e)"
+_ESCAPE = "%[0-9A-Fa-f]{2}"
 _URL = r"(?s)^\s*<?(?:(?i)https?://)?(?:[^/?#@]*@)?([^/?#>\s]*)([^?#>]*)\??([^#>]*)"
 
 
@@ -71,14 +74,40 @@ def parse_records(raw: DataFrame) -> DataFrame:
     )
 
 
+def _with_plain_escapes(uri: Column) -> Column:
+    """Needless percent-escapes are decoded, and the others put in upper case."""
+
+    def plain(piece: Column) -> Column:
+        escape, rest = F.upper(F.substring(piece, 1, 3)), F.substr(piece, F.lit(4))
+        character = F.unhex(F.substring(piece, 2, 2)).cast("string")
+        decoded = F.when(piece.rlike(_NEEDLESS_ESCAPE), F.concat(character, rest))
+        return decoded.when(piece.rlike(f"^{_ESCAPE}"), F.concat(escape, rest)).otherwise(piece)
+
+    pieces = F.transform(F.split(uri, f"(?={_ESCAPE})"), plain)
+    return F.when(uri.contains("%"), F.array_join(pieces, "")).otherwise(uri)
+
+
+def _without_dot_segments(path: Column) -> Column:
+    """An absolute path with its `.` and `..` followed, never above the root."""
+
+    def follow(kept: Column, segment: Column) -> Column:
+        parent = F.slice(kept, 1, F.greatest(F.size(kept) - 1, F.lit(1)))
+        return F.when(segment == ".", kept).when(segment == "..", parent).otherwise(F.array_append(kept, segment))
+
+    segments = F.split(F.regexp_replace(path, r"/\.\.?$", "$0/"), "/")
+    followed = F.aggregate(segments, F.array().cast("array<string>"), follow)
+    return F.when(path.contains("/."), F.array_join(followed, "/")).otherwise(path)
+
+
 def canonical_url(uri: Column | str) -> Column:
     """A key that is equal for spellings of one address, or null without a host.
 
     It leaves out the HTTP scheme, user, `www.`, default port, fragment and tracking parameters, has the host in lower
-    case, and sorts the other parameters.
+    case, and sorts the other parameters. Percent-escapes and dot segments are normalised (RFC 3986, section 6.2.2).
     """
+    uri = _with_plain_escapes(F.col(uri) if isinstance(uri, str) else uri)
     host = F.regexp_replace(F.lower(F.regexp_extract(uri, _URL, 1)), r"^www\.|\.?(:80|:443)?$", "")
-    path = F.regexp_replace(F.rtrim(F.regexp_extract(uri, _URL, 2)), "^$", "/")
+    path = _without_dot_segments(F.regexp_replace(F.rtrim(F.regexp_extract(uri, _URL, 2)), "^$", "/"))
     parameters = F.split(F.rtrim(F.regexp_extract(uri, _URL, 3)), "&")
     kept = F.filter(parameters, lambda parameter: ~parameter.rlike(f"(?i)^(({TRACKING_PARAMETERS})(=|$)|$)"))
     query = F.nullif(F.array_join(F.sort_array(kept), "&"), F.lit(""))

@@ -48,6 +48,10 @@ def test_spellings_of_an_address_share_a_key(spark):
         "<HTTPS://me@WWW.Example.org.:443?b=2&utm_source=x&a=1#top>": "example.org/?a=1&b=2",
         "http://example.org:8080/A/?": "example.org:8080/A/",
         " example.org/a?gclid=1&gclidx=2 ": "example.org/a?gclidx=2",
+        "http://%45xample.org/%7euser/%41%2fb%c3%a9?%61=%26&utm%5Fid=1": "example.org/~user/A%2Fb%C3%A9?a=%26",
+        "http://example.org/100%/%zz%2541%4": "example.org/100%/%zz%2541%4",
+        "http://example.org/a/b/./../c/.hidden/%2e%2E/d?to=../e": "example.org/a/c/d?to=../e",
+        "http://example.org/../../a//b/..": "example.org/a//",
         "": None,
         None: None,
     }
