@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tankledger.llm import arrays
-from tankledger.llm.frames import batch_udf, readable
+from tankledger.llm.frames import batch_udf, readable, redraw_repeats
 from tankledger.operators.joins import spread
 
 # A word that the model has never seen is scored as if it had been seen this often.
@@ -105,10 +105,11 @@ def _in_blocks(docs: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
     def compress(texts: pa.Array) -> pa.Array:
         return pa.array(map(zstandard.ZstdCompressor(1).compress, texts.cast(pa.binary()).to_pylist()), pa.binary())
 
-    size = docs.agg(F.sum(F.octet_length(readable()) + 8)).first()[0] or 0
+    rows = docs.select(F.xxhash64("doc_id", "text").alias("draw"), "doc_id", readable().alias("text"))
+    rows, size = redraw_repeats(rows, rows.selectExpr("draw", "octet_length(text) + 8 AS weight"), block_bytes)
     blocks = max(math.ceil(size / block_bytes), spark.sparkContext.defaultParallelism)
-    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int").alias("block")
-    packed = docs.select(block, "doc_id", batch_udf(spark, compress, "binary")(readable()).alias("packed"))
+    block = F.pmod("draw", F.lit(blocks)).cast("int").alias("block")
+    packed = rows.select(block, "doc_id", batch_udf(spark, compress, "binary")("text").alias("packed"))
     return spread(packed, "block"), size
 
 

@@ -7,9 +7,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tankledger.operators.joins import lookup_side
+from tankledger.operators.joins import broadcast_if_small, lookup_side, spread
+from tankledger.sources.scratch import checkpoint_with
 
 _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 << 20
+# Merged rows are multiplied again in runs of this many, which different tasks make.
+_RUN_COPIES = 1024
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -48,6 +51,29 @@ def match_documents(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     return docs.join(lookup_side(keys.toDF(name)), document_key() == F.col(name), how)
 
 
+def redraw_repeats(rows: DataFrame, weights: DataFrame, limit: int) -> tuple[DataFrame, int]:
+    """Rows that can be dealt out by their hash, `draw`, however often one is repeated, and their total weight.
+
+    `weights` has the `draw` and `weight` of each row. Rows that share a draw and together weigh more than `limit` get
+    new ones. Equal rows differ in nothing that a repeated task would see the same way, so they are merged before the
+    shuffle, counted, and made again with a number each. Without such a group, `rows` itself is returned.
+    """
+    groups = weights.groupBy("draw").agg(F.expr("count(*) AS copies"), F.expr("sum(weight) AS weight"))
+    heavy = groups.groupBy(F.expr(f"if(copies > 1 AND weight > {limit}, draw, NULL)")).agg(F.sum("weight"))
+    heavy, count, total = checkpoint_with(heavy.toDF("draw", "weight"), "count(draw)", "coalesce(sum(weight), 0)")
+    if not count:
+        return rows, total
+    heavy = broadcast_if_small(heavy.select("draw"), count)
+    merged = rows.join(heavy, "draw", "left_semi").groupBy(rows.columns).agg(F.expr("count(*) AS copies"))
+    runs = spread(merged.selectExpr("*", f"explode(sequence(0, copies - 1, {_RUN_COPIES})) AS run"), "draw", "run")
+    redrawn = (
+        runs.withColumn("draw", F.xxhash64(F.to_json(F.struct(rows.columns))))
+        .selectExpr("*", f"explode(sequence(run, least(run + {_RUN_COPIES}, copies) - 1)) AS copy")
+        .withColumn("draw", F.xxhash64("draw", "copy"))
+    )
+    return rows.join(heavy, "draw", "left_anti").select(rows.columns).union(redrawn.select(rows.columns)), total
+
+
 def with_preceding(
     rows: DataFrame, aggregate: Callable[[str], Column], value: str, group: list[str], section: Column, order: list[str]
 ) -> DataFrame:

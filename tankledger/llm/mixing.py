@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tankledger.llm.frames import readable, with_preceding
+from tankledger.llm.frames import readable, redraw_repeats, with_preceding
 from tankledger.operators.joins import skew_join
 from tankledger.sources.scratch import written_out
 
@@ -95,7 +95,11 @@ def mix_sources(
         F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"),
         *(F.col(f"`{name.replace('`', '``')}`").alias(f"given_{n}") for n, name in enumerate(docs.columns)),
     )
-    narrow = written_out(sized.select("pool", "tokens", "draw")).where("tokens > 0")
+    narrow = written_out(sized.select("pool", "tokens", "draw"))
+    redrawn, _ = redraw_repeats(sized, narrow.selectExpr("draw", "tokens + 1 AS weight"), block_tokens)
+    if redrawn is not sized:
+        sized, narrow = redrawn, written_out(redrawn.select(narrow.columns))
+    narrow = narrow.where("tokens > 0")
     pools = narrow.groupBy("pool").agg(F.sum("tokens").alias("size"))
     # However many sources there are, their distinct sizes number less than the root of twice the tokens.
     by_size = sorted(pools.groupBy("size").count().collect())

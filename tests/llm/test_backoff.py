@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 import regex
 
-from tankledger.llm.backoff import score_backoff
+from tankledger.llm.backoff import _in_blocks, score_backoff
 from tests.llm.corpora import by_id, documents, final_plan, odd_rows, prose
 from tests.support import assert_same_rows
 
@@ -50,6 +50,14 @@ def test_scoring_by_another_corpus(spark, corpus):
     assert_same_rows(map(tuple, scores.collect()), brute_force(ROWS, corpus, 3))
 
 
+def test_a_much_repeated_row_is_dealt_over_the_blocks_and_scored_alike(spark):
+    rows = ROWS[:40] + [(None, prose(1, 30, vocabulary=9))] * 2500 + [(7, None)] * 2500
+    docs = documents(spark, rows)
+    blocks, _ = _in_blocks(docs, block_bytes=16_000)
+    assert max(Counter(row.block for row in blocks.collect()).values()) < len(rows) / 10
+    assert_same_rows(map(tuple, score_backoff(docs, block_bytes=16_000).collect()), brute_force(rows, None, 3))
+
+
 def test_a_worked_example(spark):
     scores = score_backoff(documents(spark, [(1, "A b c, a z")]), documents(spark, [(1, "a b c"), (2, "a b a")]))
     assert by_id(scores)[1].log_score == pytest.approx(math.log(3 / 6 * 2 / 3 * 1 / 2 * 0.16 * 3 / 6 * 0.16 * 0.5 / 6))

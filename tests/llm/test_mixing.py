@@ -1,5 +1,6 @@
 """The exponent meets its targets, and the chosen documents realise its weights."""
 
+import itertools
 import math
 import random
 from collections import Counter
@@ -76,6 +77,15 @@ def test_natural_weights_use_every_row_with_words_once(spark):
     assert ordered(mixed.drop("epoch", "position").collect()) == ordered(expected.collect())
 
 
+def test_a_row_that_makes_up_a_third_of_the_table_is_used_as_often_as_it_is_there(spark):
+    docs = documents(spark, ROWS + [(None, prose(1, 9), "hot")] * 1500 + [(None, None, "hot")] * 400)
+    docs = docs.withColumn("tags", F.create_map(F.lit("a"), F.lit(1)))
+    uses = mix_sources(docs, target_entropy=0, block_tokens=300).collect()
+    assert Counter(use.doc_id for use in uses) == Counter([*range(len(ROWS)), *[None] * 1500])
+    hot = sorted((use for use in uses if use.source == "hot"), key=lambda use: use.position)
+    assert max(len(list(run)) for _, run in itertools.groupby(use.doc_id for use in hot)) < 30
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, " ")]])
 def test_no_tokens(spark, rows):
     assert mix_sources(documents(spark, rows), budget=100).collect() == []
