@@ -1,7 +1,7 @@
 """DataFrame steps that several corpus operators share."""
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from tankledger.operators.joins import broadcast_if_small, lookup_side, spread
 from tankledger.sources.scratch import checkpoint_with
 
+Batches = Iterator[pa.RecordBatch]
+
 _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 << 20
 # Merged rows are multiplied again in runs of this many, which different tasks make.
 _RUN_COPIES = 1024
@@ -30,15 +32,25 @@ def document_key() -> Column:
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
 
 
-def batch_udf(spark: SparkSession, function: Callable[..., pa.Array], returns: str) -> Callable[..., Column]:
-    """A column function that is computed on Arrow arrays.
+def _limit_batches(spark: SparkSession) -> None:
+    """Unless the session has a limit of its own for the bytes in an Arrow batch, give it a small one.
 
-    Working arrays take a multiple of a batch's size, so unless the session has a limit of its own for the bytes in
-    a batch, it is given a small one. A longer row still passes whole.
+    Working arrays take a multiple of a batch's size. A longer row still passes whole.
     """
     if spark.conf.get(_BATCH_SETTING, None) is None:
         spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
 
+
+def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], returns: str) -> DataFrame:
+    """The rows that a function makes of each task's Arrow batches."""
+    _limit_batches(rows.sparkSession)
+    return rows.mapInArrow(function, returns)
+
+
+def batch_udf(spark: SparkSession, function: Callable[..., pa.Array], returns: str) -> Callable[..., Column]:
+    """A column function that is computed on Arrow arrays."""
+    _limit_batches(spark)
+
     def on_batch(*columns: pa.Array) -> pa.Array:
         return function(*columns)
 
