@@ -1,13 +1,29 @@
 """The corpus operators as commands on a folder of tables, with their standard parameters and compact results.
 
-The tables are `documents` (doc_id, text, source), `labels` (doc_id, toxic), `benchmark` (item_id, text),
+The tables are `documents` (doc_id, text, lang, source), `labels` (doc_id, toxic), `benchmark` (item_id, text),
 `conversations` (conv_id, turn, role, text) and `warc_records` (record), each as `<name>.parquet`.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tankledger.llm import backoff, chat, decontamination, licenses, mixing, pii, quality, simhash, toxicity, warc
+from tankledger.llm import (
+    backoff,
+    chat,
+    collocations,
+    credentials,
+    decontamination,
+    licenses,
+    mixing,
+    periodic,
+    pii,
+    quality,
+    simhash,
+    toxicity,
+    warc,
+)
 from tankledger.llm.frames import read_corpus_table
 
 HELD_OUT = "crc32(string(doc_id)) % 5 = 0"
@@ -75,18 +91,45 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The spans of personal data in each document, with counts and a digest of those that are certain."""
+def _span_summary(found: DataFrame, kinds: Sequence[str]) -> DataFrame:
+    """Each row's `spans` as text, with a digest of those that are certain and their number for each of the kinds."""
 
     def listed(spans: str) -> str:
         return f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"
 
-    docs = read_corpus_table(spark, data_dir, "documents")
-    found = pii.find_pii(docs, pii.train_pii(docs)).selectExpr("*", "filter(spans, span -> span.certain) AS certain")
-    kinds = ("email", "ip", "card", "phone")
     counts = [f"bigint(size(filter(certain, span -> span.kind = '{kind}'))) AS n_{kind}" for kind in kinds]
-    digest = f"sha2({listed('certain')}, 256) AS base_sha256"
-    return found.selectExpr("doc_id", *counts, digest, f"{listed('spans')} AS spans")
+    return found.selectExpr("*", "filter(spans, span -> span.certain) AS certain").selectExpr(
+        "doc_id", *counts, f"sha2({listed('certain')}, 256) AS base_sha256", f"{listed('spans')} AS spans"
+    )
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spans of personal data in each document, with counts and a digest of those that are certain."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return _span_summary(pii.find_pii(docs, pii.train_pii(docs)), ("email", "ip", "card", "phone"))
+
+
+def leaked_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spans of passwords, keys and tokens in each document, with counts and a digest of those of a fixed form.
+
+    Other values count if they are hard to guess for someone who knows the corpus's common words.
+    """
+    docs = read_corpus_table(spark, data_dir, "documents")
+    found = credentials.scan_secrets(docs, credentials.common_words(docs))
+    return _span_summary(found, [form.kind for form in credentials.FORMS])
+
+
+def periodic_runs(spark: SparkSession, data_dir: str, min_length: int = 12) -> DataFrame:
+    """The stretches in which each document repeats itself, and its text with each of them said once."""
+    return periodic.find_periodic_runs(read_corpus_table(spark, data_dir, "documents"), min_length)
+
+
+def phrase_collocations(
+    spark: SparkSession, data_dir: str, max_words: int = 4, min_count: int = 30, top: int = 2000
+) -> DataFrame:
+    """For each language, the frequent phrases whose parts are most rarely found apart."""
+    counts = collocations.frequent_phrases(read_corpus_table(spark, data_dir, "documents"), max_words, min_count)
+    return collocations.rank_collocations(counts, top)
 
 
 def resolved_revisits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,3 +60,43 @@ BACKOFF_SCORES = r"""
         FROM elsewhere WINDOW in_order AS (PARTITION BY doc_id ORDER BY place))
     SELECT doc_id, count(score) AS n_words, coalesce(sum(score), 0) AS log_score, exp(-avg(score)) AS perplexity
     FROM documents LEFT JOIN scores USING (doc_id) GROUP BY doc_id"""
+
+SECRET_COUNTS = r"""
+    WITH texts AS (SELECT doc_id, coalesce(text, '') AS whole FROM documents)
+    SELECT doc_id,
+        len(list_filter(
+            regexp_extract_all(
+                whole, '(?i)(password|passwd|secret|token|api_?key)["'']? *[:=] *["'']?([A-Za-z0-9+/_.=-]+)', 2),
+            lambda found: length(found) >= 6)) AS n_assign,
+        len(list_filter(regexp_extract_all(whole, 'AKIA[A-Z0-9]+'), lambda found: length(found) >= 20)) AS n_access,
+        len(list_filter(regexp_extract_all(whole, '[0-9a-f]+'), lambda found: length(found) >= 24)) AS n_hex
+    FROM texts"""
+
+PHRASE_COLLOCATIONS = rf"""
+    WITH pieces AS (
+        SELECT coalesce(lang, 'und') AS lang, unnest(string_split_regex({_LOWER_ASCII}, '[.,;:!?\x0A-\x0D]')) AS piece
+        FROM documents),
+    places AS (SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words FROM pieces),
+    counts AS (
+        SELECT lang, size, array_to_string(words[place : place + size - 1], ' ') AS phrase, count(*) AS f
+        FROM (SELECT *, generate_subscripts(words, 1) AS place FROM places), range(1, 5) sizes(size)
+        WHERE place + size - 1 <= len(words) GROUP BY ALL),
+    candidates AS (SELECT *, string_split(phrase, ' ') AS words FROM counts WHERE size > 1 AND f >= 30),
+    inside AS (
+        SELECT lang, array_to_string(words[opening : closing], ' ') AS phrase, max(f) AS longer
+        FROM candidates, range(1, 4) openings(opening), range(2, 5) closings(closing)
+        WHERE opening < closing AND closing <= size AND closing - opening + 1 < size GROUP BY 1, 2),
+    cuts AS MATERIALIZED (
+        SELECT lang, phrase, f AS a, cut, array_to_string(words[:cut], ' ') AS head,
+            array_to_string(words[cut + 1:], ' ') AS tail
+        FROM (SELECT *, unnest(range(1, size)) AS cut FROM candidates LEFT JOIN inside USING (lang, phrase))
+        WHERE 100 * coalesce(longer, 0) < 80 * f),
+    scored AS (
+        SELECT lang, phrase, a, l, r, (2000000 * a::HUGEINT // (l + r))::BIGINT AS score
+        FROM cuts JOIN (SELECT lang, phrase AS head, f AS l FROM counts) USING (lang, head)
+        JOIN (SELECT lang, phrase AS tail, f AS r FROM counts) USING (lang, tail)
+        QUALIFY row_number() OVER (PARTITION BY lang, phrase ORDER BY score, cut) = 1)
+    SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank, phrase, a, l, r, n,
+        score
+    FROM scored JOIN (SELECT lang, sum(f)::BIGINT AS n FROM counts WHERE size = 1 GROUP BY lang) USING (lang)
+    QUALIFY rank <= 2000"""

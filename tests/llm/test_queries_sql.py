@@ -10,6 +10,8 @@ STATEMENTS = {
     queries.quality_verdicts: queries_sql.TEXT_MEASURES,
     queries.license_notices: queries_sql.EXACT_LICENSE_MENTIONS,
     queries.backoff_scores: queries_sql.BACKOFF_SCORES,
+    queries.leaked_secrets: queries_sql.SECRET_COUNTS,
+    queries.phrase_collocations: queries_sql.PHRASE_COLLOCATIONS,
 }
 
 
