@@ -1,6 +1,8 @@
 """The few file operations that Spark's readers and writers do not offer."""
 
 import json
+import re
+import threading
 import uuid
 from contextlib import closing
 from functools import partial
@@ -8,6 +10,8 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+_NUMBERING = threading.Lock()
+
 
 class Files:
     """Paths on any file system that the session can reach, such as HDFS or an object store."""
@@ -37,6 +41,15 @@ class Files:
         paths = self._class("org.apache.hadoop.fs.FileUtil").stat2Paths(found)
         return self._class("scala.Predef").genericWrapArray(paths).mkString("\0").split("\0")
 
+    def sizes(self, pattern: str) -> dict[str, int]:
+        """The bytes of each matching file, by its path."""
+        system, path = self._locate(pattern)
+        if not (found := system.globStatus(path)):
+            return {}
+        listing = self._class("scala.Predef").genericWrapArray(found).mkString("\0")
+        files = re.findall(r"\{path=([^\0]*); isDirectory=false; length=(\d+);", listing)
+        return {path: int(size) for path, size in files}
+
     def modified_at(self, location: str) -> int:
         system, path = self._locate(location)
         return system.getFileStatus(path).getModificationTime()
@@ -47,19 +60,30 @@ class Files:
         if self.exists(target) or not system.rename(path, self._path(target)):
             raise OSError(f"Could not rename {location} to {target}.")
 
-    def read_note(self, folder: str) -> Any:
-        """The value that was last noted in the folder, or None."""
-        system, pattern = self._locate(f"{folder}/*.json")
-        if not (versions := system.globStatus(pattern)):
-            return None
-        with closing(system.open(versions[len(versions) - 1].getPath())) as stream:
+    def remove(self, location: str) -> None:
+        """Delete a folder that the caller itself has just written."""
+        system, path = self._locate(location)
+        system.delete(path, True)
+
+    def read_json(self, location: str) -> Any:
+        system, path = self._locate(location)
+        with closing(system.open(path)) as stream:
             return json.loads(bytes(stream.readAllBytes()))
 
-    def write_note(self, folder: str, value: Any) -> None:
-        """Note a small value as JSON. Each is a new numbered file, which appears whole or not at all."""
-        system, draft = self._locate(f"{folder}/{uuid.uuid4().hex}.draft")
+    def write_json(self, location: str, value: Any) -> None:
+        """Write a file under a name that is still free. It appears whole or not at all."""
+        system, draft = self._locate(f"{location}.{uuid.uuid4().hex}.draft")
         with closing(system.create(draft)) as stream:
             stream.write(json.dumps(value).encode())
-        versions = system.globStatus(self._path(f"{folder}/*.json"))
-        number = int(versions[len(versions) - 1].getPath().getName().removesuffix(".json")) + 1 if versions else 0
-        self.rename(draft.toString(), f"{folder}/{number:09}.json")
+        self.rename(draft.toString(), location)
+
+    def read_note(self, folder: str) -> Any:
+        """The value that was last noted in the folder, or None."""
+        notes = self.glob(f"{folder}/*.json")
+        return self.read_json(max(notes)) if notes else None
+
+    def write_note(self, folder: str, value: Any) -> None:
+        """Note a small value as JSON, in a new numbered file."""
+        with _NUMBERING:
+            numbers = [int(path[-14:-5]) for path in self.glob(f"{folder}/*.json")]
+            self.write_json(f"{folder}/{max(numbers, default=-1) + 1:09}.json", value)
