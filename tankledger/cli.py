@@ -23,11 +23,14 @@ from tankledger.plans import (
     streams,
     tanks,
     upkeep,
+    versions,
 )
 from tankledger.session import cluster_session, local_session
 from tankledger.sources.exports import FORMATS, export_dataset
+from tankledger.sources.tables import pinned
 
-SUBJECTS = [refresh, upkeep, responses, aggregates, snapshots, reports, quality, tanks, players, clans, streams, models]
+_JOBS = [refresh, upkeep, versions, streams]
+SUBJECTS = [*_JOBS, responses, aggregates, snapshots, reports, quality, tanks, players, clans, models]
 
 
 def commands(subjects: Sequence[ModuleType] = SUBJECTS) -> dict[str, Callable[..., DataFrame]]:
@@ -80,7 +83,10 @@ def main(argv: Sequence[str] | None = None, subjects: Sequence[ModuleType] = SUB
     function, cores, path, shown = (arguments.pop(name) for name in ("function", "local", "save", "show"))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tankledger").setLevel(logging.INFO)
-    result = function(local_session(cores) if cores else cluster_session(), **arguments)
+    spark = local_session(cores) if cores else cluster_session()
+    if inspect.getmodule(function) not in _JOBS and not arguments.get("out_dir"):
+        arguments["data_dir"] = pinned(spark, arguments["data_dir"])
+    result = function(spark, **arguments)
     if path:
         result = export_dataset(result, path)
     if shown:

@@ -51,6 +51,11 @@ def to_wall_clock(time: Column, zone: str) -> Column:
     return time if zone == "UTC" else F.unix_seconds(F.from_utc_timestamp(F.timestamp_seconds(time), zone))
 
 
+def wall_clock_reading(time: int, zone: str) -> int:
+    """`to_wall_clock` for a single time."""
+    return time + int(datetime.fromtimestamp(time, ZoneInfo(zone)).utcoffset().total_seconds())
+
+
 def from_wall_clock(reading: Column, zone: str) -> Column:
     """The time at which clocks in `zone` show the reading; the inverse of `to_wall_clock`."""
     return reading if zone == "UTC" else F.unix_seconds(F.to_utc_timestamp(F.timestamp_seconds(reading), zone))
@@ -58,7 +63,8 @@ def from_wall_clock(reading: Column, zone: str) -> Column:
 
 def day_in(time: Column, zone: str) -> Column:
     """The zone's midnight at or before the time."""
-    return from_wall_clock(F.floor(to_wall_clock(time, zone) / DAY) * DAY, zone)
+    reading = to_wall_clock(time, zone)
+    return from_wall_clock(reading - F.pmod(reading, F.lit(DAY)), zone)
 
 
 @dataclass(frozen=True)

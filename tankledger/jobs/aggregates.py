@@ -3,17 +3,18 @@
 Aggregates are upserted: rows of other days stay, and so does a row whose key is missing from a rerun of its day.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tankledger.functions.days import Period, from_wall_clock, to_wall_clock
+from tankledger.functions.days import Period, from_wall_clock, to_wall_clock, wall_clock_reading
 from tankledger.jobs.counts import StepCounts
 from tankledger.jobs.run import Run
-from tankledger.operators.periods import player_period_deltas
-from tankledger.operators.profile import player_tank_features, tank_profile
+from tankledger.jobs.settled import rows_for_results
+from tankledger.operators.periods import endpoints_of_many, player_gains, player_period_deltas
+from tankledger.operators.profile import FEATURE_DAYS, player_tank_features, player_tank_features_by_day, tank_profile
 from tankledger.operators.snapshots import distinct_days, exclude_blacklist
 from tankledger.operators.totals import (
     tank_period_totals,
@@ -25,7 +26,9 @@ from tankledger.operators.totals import (
 from tankledger.parallel import together
 from tankledger.schemas import (
     BLACKLIST,
+    MODE_COUNTERS,
     PAIR_FEATURES,
+    PLAYER,
     PLAYERS,
     RUN_DAYS,
     TANK_HISTORY,
@@ -40,21 +43,26 @@ from tankledger.sources.scratch import checkpoint, checkpoint_with
 from tankledger.sources.warehouse import Warehouse
 
 
+def _needed(run: Run, history: Table, periods: Sequence[Period] = ()) -> DataFrame:
+    return rows_for_results(run.warehouse, history, run.as_of, periods)
+
+
 def store_tank_lifetime_stats(run: Run) -> None:
     """Store each tank's lifetime totals for the day."""
-    totals = tank_totals(run.warehouse.read(TANK_HISTORY), run.warehouse.read(BLACKLIST), run.as_of)
+    totals = tank_totals(_needed(run, TANK_HISTORY), run.warehouse.read(BLACKLIST), run.as_of)
     run.warehouse.upsert(TANK_LIFETIME_STATS, totals, [run.as_of])
 
 
 def store_tank_period_stats(run: Run) -> None:
     """Store each tank's results for all periods of the run, from one pass over the history."""
-    results = tank_period_totals(run.warehouse.read(TANK_HISTORY), run.periods)
+    results = tank_period_totals(_needed(run, TANK_HISTORY, run.periods), run.periods)
     _store_by_period(run, tank_period_table, checkpoint(results))
 
 
 def store_tank_stats(run: Run) -> StepCounts:
     """Store each tank's lifetime totals and then its period results, from one pass over the history."""
-    results = tank_totals_and_periods(run.warehouse.read(TANK_HISTORY), run.warehouse.read(BLACKLIST), run.periods)
+    history = _needed(run, TANK_HISTORY, run.periods)
+    results = tank_totals_and_periods(history, run.warehouse.read(BLACKLIST), run.periods)
     results, saved = checkpoint_with(results, "count(*)")
     run.warehouse.upsert(TANK_LIFETIME_STATS, results.where("period_days IS NULL"), [run.as_of])
     _store_by_period(run, tank_period_table, results)
@@ -63,7 +71,8 @@ def store_tank_stats(run: Run) -> StepCounts:
 
 def store_player_period_stats(run: Run) -> StepCounts:
     """Store each player's results for all periods of the run, from one pass over the history."""
-    results, saved = checkpoint_with(player_period_deltas(run.warehouse.read(PLAYERS), run.periods), "count(*)")
+    results = player_period_deltas(_needed(run, PLAYERS, run.periods), run.periods)
+    results, saved = checkpoint_with(results, "count(*)")
     _store_by_period(run, player_period_table, results)
     return StepCounts(saved)
 
@@ -75,21 +84,28 @@ def _store_by_period(run: Run, table: Callable[[int], Table], results: DataFrame
     together(run.warehouse.spark, *[partial(store, period.days) for period in run.periods])
 
 
+def _swept(history: DataFrame, days: Sequence[int], zone: str, by_day: Callable[..., DataFrame]) -> DataFrame:
+    """What a sweep gives for the zone's run days. It is made on the zone's own clock, where days are equally long."""
+    times = {name: to_wall_clock(F.col(name), zone) for name in ("collected_date", "last_battle_time")}
+    totals = by_day(history.withColumns(times), run_days=[wall_clock_reading(day, zone) for day in days])
+    return totals.withColumn("calculated_date", from_wall_clock(F.col("calculated_date"), zone))
+
+
 def dated_results(
-    players: DataFrame, history: DataFrame, blacklist: DataFrame, periods: list[Period]
+    players: DataFrame, history: DataFrame, blacklist: DataFrame, days: Sequence[int], lengths: Sequence[int], zone: str
 ) -> dict[Table, DataFrame]:
-    """What each dated aggregate table would get on the day that the periods end on."""
-    per_tank, per_player = together(
-        players.sparkSession,
-        lambda: checkpoint(tank_totals_and_periods(history, blacklist, periods)),
-        lambda: checkpoint(player_period_deltas(players, periods)),
-    )
-    return {
-        TANK_LIFETIME_STATS: per_tank.where("period_days IS NULL"),
-        PAIR_FEATURES: player_tank_features(players, history, periods[0].as_of, periods[0].zone),
-        **{tank_period_table(period.days): per_tank.where(f"period_days = {period.days}") for period in periods},
-        **{player_period_table(period.days): per_player.where(f"period_days = {period.days}") for period in periods},
+    """What each dated aggregate table would have got on the run days. More days take no more passes."""
+    results = {
+        TANK_LIFETIME_STATS: _swept(history, days, zone, partial(tank_totals_by_day, blacklist=blacklist)),
+        PAIR_FEATURES: player_tank_features_by_day(players, history, days, zone),
     }
+    for length in lengths:
+        sweep = partial(tank_period_totals_by_day, period_days=length)
+        results[tank_period_table(length)] = _swept(history, days, zone, sweep)
+        periods = [Period(day, length, zone) for day in days]
+        endpoints = endpoints_of_many(players, PLAYER, ["nickname", *MODE_COUNTERS], periods)
+        results[player_period_table(length)] = player_gains(endpoints)
+    return results
 
 
 def restate_without_blacklist(warehouse: Warehouse, period: Period) -> None:
@@ -98,32 +114,26 @@ def restate_without_blacklist(warehouse: Warehouse, period: Period) -> None:
     warehouse.upsert(tank_period_table(period.days), tank_period_totals(history, [period]), [period.as_of])
 
 
-def _backfill(warehouse: Warehouse, table: Table, by_day: Callable[[DataFrame, list[int]], DataFrame]) -> None:
-    """Store totals for every day in the calendar of runs. On the zone's own clock, all days are equally long."""
-    zone, calendar = warehouse.zone, warehouse.read(RUN_DAYS)
-    times = {name: to_wall_clock(F.col(name), zone) for name in ("collected_date", "last_battle_time")}
-    days = distinct_days(calendar.select(to_wall_clock(F.col("date_int"), zone).alias("day")), "day")
-    totals = by_day(warehouse.read(TANK_HISTORY).withColumns(times), days)
-    totals = totals.withColumn("calculated_date", from_wall_clock(F.col("calculated_date"), zone))
-    warehouse.upsert(table, totals, distinct_days(calendar, "date_int"))
+def _backfill(warehouse: Warehouse, table: Table, by_day: Callable[..., DataFrame]) -> None:
+    days = distinct_days(warehouse.read(RUN_DAYS), "date_int")
+    warehouse.upsert(table, _swept(warehouse.read(TANK_HISTORY), days, warehouse.zone, by_day), days)
 
 
 def backfill_tank_lifetime_stats(warehouse: Warehouse) -> None:
     """Store each tank's lifetime totals for every day in the calendar of runs."""
-    blacklist = warehouse.read(BLACKLIST)
-    _backfill(warehouse, TANK_LIFETIME_STATS, lambda history, days: tank_totals_by_day(history, blacklist, days))
+    _backfill(warehouse, TANK_LIFETIME_STATS, partial(tank_totals_by_day, blacklist=warehouse.read(BLACKLIST)))
 
 
 def backfill_tank_period_stats(warehouse: Warehouse, length: int) -> None:
     """Store each tank's results of one period length for every day in the calendar of runs."""
-    table = tank_period_table(length)
-    _backfill(warehouse, table, lambda history, days: tank_period_totals_by_day(history, days, length))
+    _backfill(warehouse, tank_period_table(length), partial(tank_period_totals_by_day, period_days=length))
 
 
 def store_pair_features(run: Run) -> None:
     """Store the day's per-pair inputs of the tank profile."""
-    players, history = run.warehouse.read(PLAYERS), run.warehouse.read(TANK_HISTORY)
-    features = player_tank_features(players, history, run.as_of, run.warehouse.zone)
+    zone = run.warehouse.zone
+    history = _needed(run, TANK_HISTORY, [Period(run.as_of, FEATURE_DAYS, zone)])
+    features = player_tank_features(_needed(run, PLAYERS), history, run.as_of, zone)
     run.warehouse.upsert(PAIR_FEATURES, features, [run.as_of])
 
 

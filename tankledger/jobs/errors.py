@@ -4,6 +4,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
+from tankledger.jobs.compaction import compact_if_worn
 from tankledger.operators.joins import union_all
 from tankledger.parallel import together
 from tankledger.schemas import ERROR_LOG, LONG
@@ -14,36 +15,44 @@ from tankledger.sources.warehouse import Warehouse
 
 # Appended rows also record the response they came from, which is how each is logged only once however often a step
 # is repeated. Older rows have none, and readers of the log's own six columns do not see it.
-_TRACED_LOG = replace(ERROR_LOG, types={**ERROR_LOG.types, "response_id": LONG})
+TRACED_LOG = replace(ERROR_LOG, types={**ERROR_LOG.types, "response_id": LONG})
 
 
 def _find_new(warehouse: Warehouse, problems: DataFrame) -> tuple[int, DataFrame | None]:
     """The number of problems, and those among them that are not logged yet, if there are any."""
-    (problems, count, partitions), _ = together(
+    (problems, count, first, last), _ = together(
         warehouse.spark,
-        lambda: checkpoint_with(problems, "count(*)", f"collect_set({ERROR_LOG.filed_by})"),
-        lambda: warehouse.load(_TRACED_LOG),
+        lambda: checkpoint_with(problems, "count(*)", "min(logged_at)", "max(logged_at)"),
+        lambda: warehouse.load(TRACED_LOG),
     )
     if not count:
         return 0, None
-    unlogged = problems.join(warehouse.read(_TRACED_LOG, partitions), ["response_id", "ids"], "left_anti")
+    # The log's files are sorted by time, so this reads only the pages around the problems' own times.
+    logged = warehouse.read(TRACED_LOG).where(f"logged_at BETWEEN {first} AND {last}")
+    unlogged = problems.join(logged, ["response_id", "ids"], "left_anti")
     unlogged, new_count = checkpoint_with(unlogged, "count(*)")
     return count, unlogged if new_count else None
 
 
-def log_problems(warehouse: Warehouse, answers: Answers, *endpoints: str) -> int:
-    """See to it that the endpoints' failed responses and rejected entries are in the log, and count them."""
-    count, new_rows = _find_new(warehouse, union_all(map(answers.problems, endpoints)))
+def log_rows(warehouse: Warehouse, problems: DataFrame) -> int:
+    """See to it that each of the problems is in the log once, and count them. The log's files stay few."""
+    count, new_rows = _find_new(warehouse, problems.distinct())
     if new_rows is not None:
-        warehouse.append(_TRACED_LOG, new_rows)
+        warehouse.append(TRACED_LOG, new_rows)
+        compact_if_worn(warehouse, TRACED_LOG)
     return count
 
 
+def log_problems(warehouse: Warehouse, answers: Answers, *endpoints: str) -> int:
+    """See to it that the endpoints' failed responses and rejected entries are in the log, and count them."""
+    return log_rows(warehouse, union_all(map(answers.problems, endpoints)))
+
+
 def log_and_export_failures(warehouse: Warehouse, responses: DataFrame, file_format: str = "csv") -> int:
     """See to it that all failed responses are in the log, and count them. Those that are new are exported too."""
     count, new_rows = _find_new(warehouse, failed_responses(responses))
     if new_rows is not None:
         # The export goes first, because once the rows are in the log a restart no longer finds them new.
         export_listing(new_rows.select(ERROR_LOG.columns), f"{warehouse.root}/reports", "new_errors", file_format)
-        warehouse.append(_TRACED_LOG, new_rows)
+        warehouse.append(TRACED_LOG, new_rows)
     return count

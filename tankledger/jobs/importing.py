@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tankledger.functions.days import DAY, Period, from_wall_clock, to_wall_clock
+from tankledger.functions.days import DAY, from_wall_clock, to_wall_clock
 from tankledger.jobs.aggregates import dated_results
+from tankledger.jobs.deliveries import DELIVERY_ORDER, merge_deliveries
 from tankledger.operators.joins import lookup_side, union_all
+from tankledger.operators.keys import enforce_key
 from tankledger.operators.quality import row_changes
-from tankledger.operators.snapshots import repeated_snapshots
+from tankledger.operators.snapshots import distinct_days, repeated_snapshots
 from tankledger.parallel import together
 from tankledger.schemas import (
     BLACKLIST,
@@ -22,8 +24,8 @@ from tankledger.schemas import (
     HISTORIES,
     INPUT_TABLES,
     LONG,
+    LOOSELY_KEYED,
     PAIR_FEATURES,
-    PERIOD_DAYS,
     REQUIRED_TABLES,
     STRING,
     TANK_PROFILE,
@@ -32,7 +34,6 @@ from tankledger.schemas import (
 )
 from tankledger.sources.exports import dataset_reader
 from tankledger.sources.files import Files
-from tankledger.sources.scratch import checkpoint_with
 from tankledger.sources.tables import empty_table, stored_period_days
 from tankledger.sources.warehouse import Warehouse
 
@@ -74,16 +75,23 @@ class Dump:
         """Those that it has, for periods of any length."""
         return list(filter(self.has, [*daily_aggregates(stored_period_days(self.spark, self.folder)), PAIR_FEATURES]))
 
-    def read(self, table: Table, zone: str) -> DataFrame:
+    def deliveries(self, zone: str) -> dict[Table, DataFrame]:
+        """Each keyed table that it has, with those columns of `DELIVERY_ORDER` that come with it."""
+        tables = [table for table in [*INPUT_TABLES, TANK_PROFILE] if table.key and self.has(table)]
+        return {table: self.read(table, zone, DELIVERY_ORDER) for table in [*tables, *self.dated_aggregates()]}
+
+    def read(self, table: Table, zone: str, optional: Collection[str] = ()) -> DataFrame:
         """The table with its declared types, and its days as the midnights of the same dates in `zone`.
 
         A value that does not fit is an error, not a null. So is a missing column, except in JSON, which may leave out
-        nulls. Id lists may be JSON text.
+        nulls. Id lists may be JSON text. The `optional` columns hold whole numbers, and are added if they are there.
         """
         line_breaks = STRING in table.types.values() and not self.one_line_rows
         reader = dataset_reader(self.spark, self.file_format, line_breaks).option("mode", "FAILFAST")
+        optional = [name for name in optional if name not in table.types]
         if self.file_format == "json":
-            reader = reader.schema(", ".join(f"{name} string" for name in [*table.columns, *COLUMN_ALIASES.values()]))
+            names = [*table.columns, *optional, *COLUMN_ALIASES.values()]
+            reader = reader.schema(", ".join(f"{name} string" for name in names))
         rows, columns = reader.load(self._path(table)), []
         if not rows.columns:
             return empty_table(self.spark, table)
@@ -95,7 +103,7 @@ class Dump:
             if name in DAY_COLUMNS and zone != self.time_zone:
                 column = from_wall_clock(F.floor(to_wall_clock(column, self.time_zone) / DAY) * DAY, zone)
             columns.append(column.alias(name))
-        return rows.select(columns)
+        return rows.select(*columns, *[F.col(name).cast(LONG) for name in optional if name in rows.columns])
 
 
 def import_dump(
@@ -104,6 +112,7 @@ def import_dump(
     """Fill each input or aggregate table that has no rows in the warehouse from the dump, and return these tables.
 
     A table that jobs need and that neither has is an error, before anything is written, unless it may `start_empty`.
+    A table with a null or repeated key is refused, unless it is `LOOSELY_KEYED`; `merge_deliveries` takes such rows.
     With `local_days`, a new warehouse takes over the dump's time zone.
     """
     absent = [table.name for table in REQUIRED_TABLES if not dump.has(table) and not warehouse.has(table)]
@@ -121,48 +130,46 @@ def import_dump(
         elif warehouse.has(table) and not warehouse.read(table).isEmpty():
             log.warning("%s has rows already, so it is not imported again", table.name)
         else:
-            warehouse.replace(table, dump.read(table, warehouse.zone))
+            rows, is_keyed = dump.read(table, warehouse.zone), table.key and table not in LOOSELY_KEYED
+            warehouse.replace(table, enforce_key(rows, table.key, table.name) if is_keyed else rows)
 
     tables = [*INPUT_TABLES, *dump.dated_aggregates(), *filter(dump.has, [TANK_PROFILE])]
-    together(warehouse.spark, *[partial(fill, table) for table in tables])
+    with warehouse.transaction("import"):
+        together(warehouse.spark, *[partial(fill, table) for table in tables])
     return tables
 
 
 def adopt_aggregates(dump: Dump, warehouse: Warehouse, expected_days: Collection[int] = ()) -> DataFrame:
-    """Upsert the dump's dated aggregates as they are, and compare its days, and the expected, with clean histories.
+    """Merge the dump's dated aggregates as a delivery, and compare its days, and the expected, with clean histories.
 
     The keys that disagree go to `DISAGREEMENTS`, as `extra`, `different` or `missing` in the dump. Returns their
-    numbers, and that of the imported rows, for each dumped table and day. Every day takes a pass over the histories.
+    numbers, and that of the imported rows, for each dumped table and day. All days are computed together.
     """
     spark, zone, tables = warehouse.spark, warehouse.zone, dump.dated_aggregates()
     if not tables:
         raise FileNotFoundError(f"{dump.folder} holds no aggregate table as <name>.{dump.file_format}.")
 
-    def adopt(table: Table) -> tuple[DataFrame, list[int]]:
-        rows, days = checkpoint_with(dump.read(table, zone), "collect_set(calculated_date)")
-        warehouse.upsert(table, rows, days)
-        return rows, days
-
     def cleaned(table: Table) -> DataFrame:
         rows = warehouse.read(table)
         return rows.join(lookup_side(repeated_snapshots(rows, table.ids)), table.key, "left_anti")
 
-    players, history, *adopted = together(
-        spark, *[partial(cleaned, table) for table in HISTORIES], *[partial(adopt, table) for table in tables]
-    )
-    imported = {table: rows for table, (rows, _) in zip(tables, adopted)}
-    days = sorted({day for _, table_days in adopted for day in table_days}.union(expected_days))
-    lengths = stored_period_days(spark, dump.folder) or PERIOD_DAYS
-    finding = "decode(change_type, 'delete', 'extra', 'update', 'different', 'missing') AS finding"
-    for day in days:
-        expected = dated_results(players, history, warehouse.read(BLACKLIST), [Period(day, n, zone) for n in lengths])
+    adopt = partial(merge_deliveries, warehouse, {table: dump.read(table, zone) for table in tables})
+    players, history, outcomes = together(spark, *[partial(cleaned, table) for table in HISTORIES], adopt)
+    imported = {table: rows.where("outcome != 'refused'").select("row.*") for table, rows in outcomes.items()}
+    dumped_days = union_all(rows.select("calculated_date") for rows in imported.values())
+    if days := sorted({*distinct_days(dumped_days, "calculated_date"), *expected_days}):
+        lengths = stored_period_days(spark, dump.folder)
+        expected = dated_results(players, history, warehouse.read(BLACKLIST), days, lengths, zone)
         found = [
-            row_changes(rows.where(f"calculated_date = {day}"), expected[table], table.key, RATE_TOLERANCE).selectExpr(
-                f"{day}L AS calculated_date", f"'{table.name}' AS table_name", "*", finding
+            row_changes(rows, expected[table], table.key, RATE_TOLERANCE).selectExpr(
+                "bigint(split_part(key_value, ',', -1)) AS calculated_date",
+                f"'{table.name}' AS table_name",
+                "*",
+                "decode(change_type, 'delete', 'extra', 'update', 'different', 'missing') AS finding",
             )
             for table, rows in imported.items()
         ]
-        warehouse.replace(DISAGREEMENTS, union_all(found), [day])
+        warehouse.replace(DISAGREEMENTS, union_all(found), days)
 
     every_day = spark.range(1).select(F.explode(F.lit(days).cast("array<bigint>")).alias("calculated_date"))
     tallies = [

@@ -1,12 +1,14 @@
 """Apply one day's landed responses to the stored tables, and clean the histories."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from tankledger.jobs.counts import StepCounts
 from tankledger.jobs.errors import log_problems
 from tankledger.jobs.run import Run
+from tankledger.jobs.settled import Settled, rows_for_judging
 from tankledger.operators.changes import incoming_players, incoming_tanks
 from tankledger.operators.crawl import missing_run_days
 from tankledger.operators.joins import broadcast_if_small, narrowed, union_all
@@ -16,6 +18,7 @@ from tankledger.parallel import together
 from tankledger.schemas import CLAN_MEMBERS, CLANS, PLAYER, PLAYERS, RUN_DAYS, TANK_HISTORY, Table
 from tankledger.sources.responses import ACCOUNT_INFO, CLAN_INFO, CLAN_LOOKUP, TANK_STATS
 from tankledger.sources.scratch import checkpoint, checkpoint_with
+from tankledger.sources.tables import empty_table
 from tankledger.sources.warehouse import Warehouse
 
 _CHANGED_AND_NOT = ("count_if(changed)", "count_if(NOT changed)")
@@ -78,7 +81,8 @@ def _store_changed(run: Run, table: Table, incoming: DataFrame, count: int) -> N
 def _judged_players(run: Run) -> tuple[DataFrame, int, int]:
     """The day's account rows, and how many of them show a change and how many do not."""
     entries = run.answers.keep(ACCOUNT_INFO, CLAN_LOOKUP)
-    known = narrowed(run.warehouse.read(PLAYERS), run.answers.players().select(PLAYER), entries)
+    known = rows_for_judging(run.warehouse, PLAYERS, run.as_of)
+    known = narrowed(known, run.answers.players().select(PLAYER), entries)
     return checkpoint_with(incoming_players(run.answers, known), *_CHANGED_AND_NOT)
 
 
@@ -105,7 +109,7 @@ def update_player_tanks(run: Run, *also_known: DataFrame) -> StepCounts:
     Answers are compared with the history, and with any rows that are `also_known` to have been part of it.
     """
     active = run.warehouse.read(PLAYERS, [run.as_of])
-    history = union_all([run.warehouse.read(TANK_HISTORY), *also_known])
+    history = union_all([rows_for_judging(run.warehouse, TANK_HISTORY, run.as_of), *also_known])
     (incoming, saved, unchanged), failed = _judge(
         run,
         TANK_HISTORY,
@@ -116,13 +120,18 @@ def update_player_tanks(run: Run, *also_known: DataFrame) -> StepCounts:
     return StepCounts(saved, unchanged, failed)
 
 
-def _unchecked(warehouse: Warehouse, table: Table) -> DataFrame:
-    """The rows among which a repeat can be: those of the keys on any day that was written since the last cleaning."""
+def _new_repeats(warehouse: Warehouse, table: Table) -> DataFrame:
+    """The history's repeats. They can only be among the keys of the days that were written since the last cleaning."""
     if (clean := warehouse.note(f"clean_{table.name}")) is None:
-        return warehouse.read(table)
-    written = [int(day) for day, version in warehouse.versions(table).items() if clean.get(day) != version]
+        return repeated_snapshots(warehouse.read(table), table.ids)
+    written = [int(day) for day, digest in warehouse.fingerprints(table).items() if clean.get(day) != digest]
+    if not written:
+        return repeated_snapshots(empty_table(warehouse.spark, table), table.ids)
     keys = warehouse.read(table, written).select(table.ids)
-    return narrowed(warehouse.read(table), keys, keys.count())
+    of_these_keys = partial(narrowed, keys=keys, key_count=keys.count())
+    if settled := Settled.of(warehouse, table, min(written)):
+        return repeated_snapshots(of_these_keys(settled.recent()), table.ids, of_these_keys(settled.summary()))
+    return repeated_snapshots(of_these_keys(warehouse.read(table)), table.ids)
 
 
 def clean_history(warehouse: Warehouse, table: Table, record: Callable[[DataFrame], None] | None = None) -> StepCounts:
@@ -130,11 +139,10 @@ def clean_history(warehouse: Warehouse, table: Table, record: Callable[[DataFram
 
     They are found from those columns alone, and only the days that hold one are rewritten.
     """
-    repeats = repeated_snapshots(_unchecked(warehouse, table), table.ids)
-    repeats, removed, days = checkpoint_with(repeats, "count(*)", "collect_set(collected_date)")
+    repeats, removed, days = checkpoint_with(_new_repeats(warehouse, table), "count(*)", "collect_set(collected_date)")
     if removed and record:
         record(repeats)
     if removed or not warehouse.owns(table):
         warehouse.splice(table, broadcast_if_small(repeats.select(table.key), removed), partitions=days)
-    warehouse.write_note(f"clean_{table.name}", warehouse.versions(table))
+    warehouse.write_note(f"clean_{table.name}", warehouse.fingerprints(table))
     return StepCounts(removed=removed)

@@ -30,7 +30,8 @@ def as_copy(table: Table) -> Table:
 def within_reach(run: Run, table: Table) -> DataFrame:
     """The rows of the table that the day's responses can have an effect on."""
     if table in HISTORIES:
-        return run.warehouse.read(table).where(f"collected_date >= {run.as_of}")
+        days = [day for day in run.warehouse.days(table) if day >= run.as_of] if run.warehouse.owns(table) else None
+        return run.warehouse.read(table, days).where(f"collected_date >= {run.as_of}")
     return run.warehouse.read(table, table.partition and [run.as_of])
 
 

@@ -12,6 +12,7 @@ from tankledger.jobs import aggregates, ingest, opening
 from tankledger.jobs.counts import StepCounts
 from tankledger.jobs.opening import CHANGED_TABLES, CLEANED_AWAY, OPENING
 from tankledger.jobs.run import Run
+from tankledger.jobs.settled import settle
 from tankledger.operators.joins import union_all
 from tankledger.operators.quality import row_changes
 from tankledger.operators.snapshots import distinct_days
@@ -22,6 +23,7 @@ from tankledger.schemas import (
     PERIOD_DAYS,
     PLAYERS,
     RESPONSES,
+    RUN_DAYS,
     STRING,
     TANK_HISTORY,
     Table,
@@ -50,6 +52,11 @@ LATE_CHANGES = Table(
 CORRECTION = "correction"
 
 
+def cycle_tables(period_days: Sequence[int]) -> list[Table]:
+    """The tables that a cycle with these periods writes, apart from the error log and its own records."""
+    return [RUN_DAYS, *CHANGED_TABLES, *daily_aggregates(sorted(set(period_days)))]
+
+
 def _open_day(run: Run) -> StepCounts:
     """Register the day and keep its opening state, while the responses are parsed and the histories copied in."""
     registered, *_ = together(
@@ -71,6 +78,11 @@ def _clean_tank_history(run: Run) -> StepCounts:
     return ingest.clean_history(run.warehouse, TANK_HISTORY, partial(run.warehouse.annex(OPENING).append, CLEANED_AWAY))
 
 
+def _settle_histories(run: Run) -> StepCounts:
+    together(run.warehouse.spark, *[partial(settle, run.warehouse, table, run.periods[-1]) for table in HISTORIES])
+    return StepCounts()
+
+
 # Each step works on the tables that the earlier ones left.
 STEPS: dict[str, Callable[[Run], StepCounts]] = {
     "register_day": _open_day,
@@ -80,12 +92,14 @@ STEPS: dict[str, Callable[[Run], StepCounts]] = {
     "update_player_tanks": _update_player_tanks,
     "clean_player_history": lambda run: ingest.clean_history(run.warehouse, PLAYERS),
     "clean_tank_history": _clean_tank_history,
+    "settle_histories": _settle_histories,
     "tank_lifetime_and_period_stats": aggregates.store_tank_stats,
     "player_period_stats": aggregates.store_player_period_stats,
 }
 
 
-def _unfinished_steps(run: Run) -> dict[str, StepCounts]:
+def run_cycle(run: Run) -> dict[str, StepCounts]:
+    """Do those of the run's `STEPS` that are not on record as finished, and return their counts."""
     finished = {row.step for row in run.warehouse.read(FINISHED_STEPS, [run.as_of]).collect()}
     done = {}
     for name, step in STEPS.items():
@@ -109,10 +123,12 @@ def refresh_day(warehouse: Warehouse, run_day: date, period_days: Sequence[int]
     """Run the day's unfinished steps in order, and return their counts. The first failure stops the cycle.
 
     A step is recorded in `FINISHED_STEPS` when it is done, and a restart resumes at the first that is not. Running
-    one step twice does no harm. Going back to an earlier one takes `correct_day`.
+    one step twice does no harm. Going back to an earlier one takes `correct_day`. A warehouse that keeps versions
+    gets all steps or none.
     """
     require_no_open_correction(warehouse)
-    return _unfinished_steps(Run(warehouse, run_day, period_days))
+    with warehouse.transaction(f"run {run_day}"):
+        return run_cycle(Run(warehouse, run_day, period_days))
 
 
 def refresh_days(
@@ -135,8 +151,14 @@ def correct_day(warehouse: Warehouse, run_day: date, late: DataFrame | None = No
 
     The day is taken back and done again, since a late answer can also undo a saved row. Every row that ends up
     different is added to `LATE_CHANGES` under the correction's number, and returned. A stopped correction resumes,
-    and still compares with the tables as they were before it began.
+    and still compares with the tables as they were before it began. In a warehouse that keeps versions, readers never
+    see the day taken back.
     """
+    with warehouse.transaction(f"correct {run_day}"):
+        return _redo_day(warehouse, run_day, late)
+
+
+def _redo_day(warehouse: Warehouse, run_day: date, late: DataFrame | None) -> DataFrame:
     opened = warehouse.note(OPENING)
     if not opened or opened["as_of"] != Run(warehouse, run_day).as_of:
         raise ValueError(f"Only the day of the latest cycle can be corrected, and that is not {run_day}.")
@@ -154,7 +176,7 @@ def correct_day(warehouse: Warehouse, run_day: date, late: DataFrame | None = No
         first_step = warehouse.read(FINISHED_STEPS, [run.as_of]).where("step = 'register_day'")
         warehouse.replace(FINISHED_STEPS, first_step, [run.as_of])
         warehouse.write_note(CORRECTION, {"number": number, "stage": "redoing"})
-    _unfinished_steps(run)
+    run_cycle(run)
 
     def changes(table: Table) -> DataFrame:
         changed = row_changes(before.read(opening.as_copy(table)), opening.within_reach(run, table), table.key)

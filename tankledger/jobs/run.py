@@ -13,11 +13,15 @@ from tankledger.sources.warehouse import Warehouse
 
 @dataclass(frozen=True)
 class Run:
-    """A calendar day of a warehouse's time zone, and the lengths of the periods that are stored for it."""
+    """A calendar day of a warehouse's time zone, and the lengths of the periods that are stored for it.
+
+    The responses are the warehouse's own, unless they have `landed` in another.
+    """
 
     warehouse: Warehouse
     day: date
     period_days: Sequence[int] = PERIOD_DAYS
+    landed: Warehouse | None = None
 
     @cached_property
     def as_of(self) -> int:
@@ -32,4 +36,4 @@ class Run:
         """The day's responses, from the folders of the UTC days that it overlaps."""
         zone = self.warehouse.zone
         fetch_days = range(self.as_of // DAY * DAY, shift_day(self.as_of, 1, zone), DAY)
-        return Answers(self.warehouse.read(RESPONSES, fetch_days), self.as_of, zone)
+        return Answers((self.landed or self.warehouse).read(RESPONSES, fetch_days), self.as_of, zone)

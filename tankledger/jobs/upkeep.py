@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tankledger.functions.days import DAY, Period, from_wall_clock
 from tankledger.jobs.opening import CLEANED_AWAY, OPENING, as_copy
 from tankledger.jobs.refresh import CORRECTION, FINISHED_STEPS, require_no_open_correction
+from tankledger.jobs.settled import SETTLED, SUMMARIES
 from tankledger.operators import mentions
 from tankledger.operators.joins import broadcast_if_small, lookup_side, union_all
 from tankledger.operators.snapshots import distinct_days, superseded_snapshots
@@ -16,6 +17,7 @@ from tankledger.parallel import together
 from tankledger.schemas import (
     ARCHIVES,
     BLACKLIST,
+    CHANGE_FEEDS,
     CLAN_MEMBERS,
     CLANS,
     HISTORIES,
@@ -27,9 +29,12 @@ from tankledger.schemas import (
     daily_aggregates,
     longs,
 )
+from tankledger.sources.files import Files
 from tankledger.sources.scratch import checkpoint, checkpoint_with
 from tankledger.sources.tables import empty_table, stored_period_days
 from tankledger.sources.warehouse import Warehouse
+from tankledger.streaming.batches import STREAMS
+from tankledger.streaming.ingest import DISPLACED, FORGOTTEN, OPENING_TIMES
 
 _ROW_PLACES = [*HISTORIES, CLAN_MEMBERS, BLACKLIST]
 _PURGE = "purge"
@@ -66,10 +71,11 @@ def move_to_zone(warehouse: Warehouse, zone: str) -> None:
         else:
             warehouse.replace(table, stored[table].withColumn(name, moved))
 
-    warehouse.write_note("time_zone", {"zone": zone, "complete": False})
-    warehouse.write_note(OPENING, None)
-    together(warehouse.spark, *[partial(move, table) for table in tables])
-    warehouse.write_note("time_zone", {"zone": zone, "complete": True})
+    with warehouse.transaction(f"move to {zone}"):
+        warehouse.write_note("time_zone", {"zone": zone, "complete": False})
+        warehouse.write_note(OPENING, None)
+        together(warehouse.spark, *[partial(move, table) for table in tables])
+        warehouse.write_note("time_zone", {"zone": zone, "complete": True})
 
 
 def archive_history(warehouse: Warehouse, table: Table, longest: Period) -> int:
@@ -97,12 +103,29 @@ def _purge_rows(store: Warehouse, table: Table, players: DataFrame) -> None:
     store.splice(table, players, partitions=days)
 
 
+def _purge_feed(warehouse: Warehouse, feed: Table, players: DataFrame) -> None:
+    """Leave of the players only the keys of the rows that were taken out, which is all that a follower has to learn."""
+    changes = distinct_days(warehouse.read(feed).join(players, PLAYER, "left_semi"), "change")
+    removals = warehouse.read(feed, changes).join(players, PLAYER, "left_semi").where("sign < 0")
+    warehouse.splice(feed, players, removals.select(*feed.key, "sign", "change").to(feed.schema), changes)
+
+
+def _purge_streams(warehouse: Warehouse, players: DataFrame) -> None:
+    """Take the players out of the ingest streams' tables, and have their state dropped when these next run."""
+    for folder in Files(warehouse.spark).glob(f"{warehouse.root}/{STREAMS}/*"):
+        if (store := Warehouse(warehouse.spark, folder)).has(FORGOTTEN):
+            for table in filter(store.has, [*OPENING_TIMES.values(), *DISPLACED.values()]):
+                _purge_rows(store, table, players)
+            store.append(FORGOTTEN, players)
+
+
 def _purge_everywhere(warehouse: Warehouse, players: DataFrame, found: DataFrame) -> None:
     in_lists = found.where("holder IS NOT NULL")
     days = distinct_days(in_lists.where("day IS NOT NULL"), "day") if warehouse.owns(RESPONSES) else None
     tables = [table for table in [*_ROW_PLACES, *_derived_tables(warehouse)] if "player_id" in table.types]
     annexes = [warehouse.annex(OPENING), warehouse.annex(CORRECTION)]
     copies = [(annex, table) for annex in annexes for table in filter(annex.has, [*map(as_copy, tables), CLEANED_AWAY])]
+    copies += [(warehouse.annex(SETTLED), table) for table in filter(warehouse.annex(SETTLED).has, SUMMARIES.values())]
     together(
         warehouse.spark,
         partial(warehouse.replace, CLANS, mentions.clans_without(warehouse.read(CLANS), in_lists)),
@@ -111,15 +134,21 @@ def _purge_everywhere(warehouse: Warehouse, players: DataFrame, found: DataFrame
         ),
         *[partial(_purge_rows, warehouse, table, players) for table in tables],
         *[partial(_purge_rows, annex, table, players) for annex, table in copies],
+        partial(_purge_streams, warehouse, players),
     )
+    for feed in filter(warehouse.owns, CHANGE_FEEDS.values()):
+        _purge_feed(warehouse, feed, players)
 
 
 def purge_deleted_accounts(warehouse: Warehouse) -> DataFrame:
     """Take the accounts that the API no longer knows out of all tables and responses. Returns counts for each place.
 
-    Their rows also leave the archives, the per-player aggregates and the copies kept for corrections. The players and
-    their counts are put aside first, as the purge destroys the evidence, and a restart carries on with those.
+    Their rows also leave the archives, the per-player aggregates, the change feeds, and what the cycle and the ingest
+    streams keep for themselves. The players and their counts are put aside first, as the purge destroys the evidence,
+    and a restart carries on with those.
     """
+    if warehouse.versions:
+        raise ValueError(f"The earlier versions of {warehouse.root} would keep the players; purge into a new folder.")
     spark, aside, tables = warehouse.spark, warehouse.annex(_PURGE), [*_ROW_PLACES, CLANS, RESPONSES]
     for table in tables:
         warehouse.check_layout(table)

@@ -44,6 +44,36 @@ def period_endpoints(
     )
 
 
+def endpoints_of_many(
+    history: DataFrame, keys: list[str], columns: Sequence[str], periods: Sequence[Period]
+) -> DataFrame:
+    """Like `period_endpoints`, for hundreds of periods: a row per key and period with its `newest` snapshot as well.
+
+    Each key's snapshots, which the calendar bounds, are gathered once, and all periods are picked from them.
+    """
+
+    def newest_that(condition: str) -> str:
+        return f"get(filter(series, row -> row.collected_date <= calculated_date AND {condition}), 0)"
+
+    runs = ", ".join(f"struct({period.days}, {period.as_of}L, {period.cutoff}L)" for period in periods)
+    snapshot = F.struct("collected_date", "last_battle_time", *columns)
+    return (
+        history.repartition(*keys)
+        .groupBy(*keys)
+        .agg(F.sort_array(F.collect_list(snapshot), asc=False).alias("series"))
+        .selectExpr("*", f"inline(array({runs})) AS (period_days, calculated_date, cutoff)")
+        .where("element_at(series, -1).collected_date <= calculated_date")
+        .selectExpr(
+            *keys,
+            "period_days",
+            "calculated_date",
+            f"{newest_that('true')} AS newest",
+            f"{newest_that('row.last_battle_time >= cutoff')} AS end_row",
+            f"{newest_that('row.last_battle_time < cutoff')} AS baseline",
+        )
+    )
+
+
 def strict_gain(counters: Sequence[str], end_row: str = "end_row", baseline: str = "baseline") -> str:
     """A struct of one snapshot's counters less another's, as SQL. It is null unless both exist and battles rose."""
     differences = ", ".join(f"{end_row}.{name} - {baseline}.{name} AS {name}" for name in counters)
@@ -85,9 +115,13 @@ def player_period_deltas(
 ) -> DataFrame:
     """Each player's results per period, if either mode gained battles. It needs a baseline, and null counts as 0."""
     counters = list(dict.fromkeys([*counters, "stat_all_battles", "stat_rating_battles"]))
+    return player_gains(period_endpoints(players, PLAYER, ["nickname", *counters], periods), counters)
+
+
+def player_gains(endpoints: DataFrame, counters: Sequence[str] = MODE_COUNTERS) -> DataFrame:
+    """The rows of `player_period_deltas`, from each player's `end_row` and `baseline`."""
     return (
-        period_endpoints(players, PLAYER, ["nickname", *counters], periods)
-        .where("baseline IS NOT NULL")
+        endpoints.where("end_row IS NOT NULL AND baseline IS NOT NULL")
         .selectExpr(
             "period_days",
             "player_id",

@@ -1,44 +1,56 @@
 """Tank profiles: who plays each tank, and how well."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tankledger.functions.days import Period, day_literal
 from tankledger.functions.metrics import two_places, weighted_mean, whole_mean
-from tankledger.operators.periods import strict_gain
+from tankledger.operators.periods import endpoints_of_many, strict_gain
 from tankledger.operators.ranking import top_rows
 from tankledger.operators.snapshots import collected_by, latest_snapshot, latest_where, with_tier
 from tankledger.schemas import PAIR, PAIR_FEATURES, PLAYER
 
+FEATURE_DAYS = 30
+
+_COUNTERS = ["battles", "wins", "damage_dealt"]
+
 
 def player_tank_features(players: DataFrame, history: DataFrame, as_of: int, zone: str = "UTC") -> DataFrame:
     """Per pair, the win rate (0 to 1), battles and damage of the account, of the pair, and of its last 30 days.
 
     The 30-day values are null unless the pair has a baseline and gained battles since.
     """
-    period = Period(as_of, 30, zone)
-    accounts = latest_snapshot(collected_by(players, as_of), PLAYER).selectExpr(
-        "player_id",
+    period = Period(as_of, FEATURE_DAYS, zone)
+    sides = {"newest": "true", "end_row": period.inside, "baseline": period.before}
+    pairs = latest_where(collected_by(history, as_of), PAIR, _COUNTERS, **sides)
+    joined = pairs.join(latest_snapshot(collected_by(players, as_of), PLAYER), PLAYER, "left")
+    return _features(joined.withColumn("calculated_date", day_literal(as_of)))
+
+
+def player_tank_features_by_day(players: DataFrame, history: DataFrame, days: Sequence[int], zone: str) -> DataFrame:
+    """`player_tank_features` for all the run days, from one pass over each history."""
+    periods, key = [Period(day, FEATURE_DAYS, zone) for day in days], [*PLAYER, "calculated_date"]
+    accounts = endpoints_of_many(players, PLAYER, [f"stat_all_{name}" for name in _COUNTERS], periods)
+    pairs = endpoints_of_many(history, PAIR, _COUNTERS, periods)
+    return _features(pairs.join(accounts.select(*key, "newest.*"), key, "left"))
+
+
+def _features(pairs: DataFrame) -> DataFrame:
+    """From each pair's `newest` snapshot, `end_row` and `baseline`, and its account's counters."""
+    features = pairs.withColumn("recent", F.expr(strict_gain(_COUNTERS))).selectExpr(
+        *PAIR_FEATURES.key,
         "try_divide(stat_all_wins, stat_all_battles) AS player_winrate",
         "stat_all_battles AS player_battles",
         "stat_all_damage_dealt AS player_damage_dealt",
+        "try_divide(newest.wins, newest.battles) AS player_tank_winrate",
+        "newest.battles AS player_tank_battles",
+        "newest.damage_dealt AS player_tank_damage_dealt",
+        "recent.wins / recent.battles AS player_tank_winrate_30d",
+        "recent.battles AS player_tank_battles_30d",
+        "recent.damage_dealt AS player_tank_damage_dealt_30d",
     )
-    counters = ["battles", "wins", "damage_dealt"]
-    sides = {"newest": "true", "end_row": period.inside, "baseline": period.before}
-    pairs = (
-        latest_where(collected_by(history, as_of), PAIR, counters, **sides)
-        .withColumn("recent", F.expr(strict_gain(counters)))
-        .selectExpr(
-            *PAIR,
-            "try_divide(newest.wins, newest.battles) AS player_tank_winrate",
-            "newest.battles AS player_tank_battles",
-            "newest.damage_dealt AS player_tank_damage_dealt",
-            "recent.wins / recent.battles AS player_tank_winrate_30d",
-            "recent.battles AS player_tank_battles_30d",
-            "recent.damage_dealt AS player_tank_damage_dealt_30d",
-        )
-    )
-    features = pairs.join(accounts, PLAYER, "left").withColumn("calculated_date", day_literal(as_of))
     return features.select(PAIR_FEATURES.columns)
 
 

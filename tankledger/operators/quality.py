@@ -4,10 +4,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tankledger.operators.joins import union_all
+from tankledger.operators.keys import has_null, key_value
 from tankledger.operators.membership import roster_members
 from tankledger.operators.ranking import top_rows
 from tankledger.operators.snapshots import current_pairs, latest_snapshot, timeline
-from tankledger.schemas import COUNTERS, DOUBLE, PAIR, PLAYER, STRING
+from tankledger.schemas import COUNTERS, DAY_COLUMNS, DOUBLE, PAIR, PLAYER, STRING, Table
+
+# The figure by which two runs' tables can be compared at a glance: that of the first of these columns that one has.
+CONTROL_TOTALS = {
+    "date_int": "max",
+    "members_count": "sum",
+    "stat_all_battles": "sum",
+    "battles": "sum",
+    "clan_id": "count",
+    "logged_at": "sum",
+}
 
 # What makes a tank snapshot implausible. A comparison with a null breaks no rule.
 ANOMALY_RULES = {
@@ -58,6 +69,23 @@ def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     return counts.rollup("table_name").agg(F.expr("sum(row_count) AS row_count")).fillna({"table_name": "total"})
 
 
+def control_column(table: Table) -> str | None:
+    """The column that the table's control total is taken of."""
+    return next((name for name in CONTROL_TOTALS if name in table.types), None)
+
+
+def control_totals(tables: dict[Table, DataFrame], by_day: bool = False) -> DataFrame:
+    """Each table's `row_count` and `control_total`, or those of each `day_start` that occurs in it."""
+
+    def controls(table: Table, rows: DataFrame) -> DataFrame:
+        name, day = control_column(table), next((name for name in DAY_COLUMNS if name in table.types), "bigint(NULL)")
+        total = F.expr(f"coalesce({CONTROL_TOTALS[name]}({name}), 0) AS control_total")
+        groups = rows.groupBy([F.expr(day).alias("day_start")] * by_day)
+        return groups.agg(F.expr("count(*) AS row_count"), total).select(F.lit(table.name).alias("table_name"), "*")
+
+    return union_all(controls(table, rows) for table, rows in tables.items())
+
+
 def column_profile(rows: DataFrame) -> DataFrame:
     """Each column's position, type, number of nulls and, for text, greatest length, from one scan."""
     profiles = [
@@ -74,12 +102,10 @@ def column_profile(rows: DataFrame) -> DataFrame:
 
 def key_violations(rows: DataFrame, key: list[str]) -> DataFrame:
     """Key values that occur more than once or have a null part, written as their parts joined by commas."""
-    parts = ", ".join(f"coalesce(string({name}), 'null')" for name in key)
-    has_null = " OR ".join(f"{name} IS NULL" for name in key)
     return (
         rows.groupBy(key)
         .agg(F.expr("count(*) AS row_count"))
-        .selectExpr(f"concat_ws(',', {parts}) AS key_value", "row_count", f"{has_null} AS has_null")
+        .selectExpr(f"{key_value(key)} AS key_value", "row_count", f"{has_null(key)} AS has_null")
         .where("row_count > 1 OR has_null")
     )
 

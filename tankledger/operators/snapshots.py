@@ -78,13 +78,41 @@ def gains(history: DataFrame, keys: list[str], counters: Sequence[str]) -> DataF
     return history.select(*keys, "collected_date", "last_battle_time", lifetime, *gained).where("battles > 0")
 
 
-def repeated_snapshots(history: DataFrame, keys: list[str]) -> DataFrame:
-    """The key, day and time of each row that repeats an earlier row's battle time. Null times equal each other."""
+def repeated_snapshots(history: DataFrame, keys: list[str], earlier: DataFrame | None = None) -> DataFrame:
+    """The key, day and time of each row that repeats an earlier row's battle time. Null times equal each other.
+
+    If the history is only the latest days, `earlier` has each key's `times` of all the days before.
+    """
     sighting = F.row_number().over(timeline([*keys, "last_battle_time"]))
+    if earlier is not None:
+        history = history.join(earlier.select(*keys, "times"), keys, "left")
+        sighting += F.expr("int(exists(times, time -> time <=> last_battle_time) IS TRUE)")
     repeats = history.withColumn("sighting", sighting).where("sighting > 1")
     return repeats.select(*keys, "collected_date", "last_battle_time")
 
 
+def condensed(history: DataFrame, keys: list[str], cutoff: int) -> DataFrame:
+    """One row per key with what later runs can still ask of its rows, if their periods begin at the cutoff or after it.
+
+    That is the `newest_date` and `newest_time`, the `greatest_time`, the distinct members of the rows' `times`, and as
+    `snapshots` the newest row, the baseline, and the rows played since the cutoff, which will be baselines in turn. A
+    row without a day only adds its `times`.
+    """
+    snapshot = f"struct({', '.join(name for name in history.columns if name not in [*keys, 'times'])})"
+    facts = [
+        f"collect_list({snapshot}) FILTER (WHERE collected_date IS NOT NULL) AS snapshots",
+        "max(collected_date) AS newest_date",
+        "max_by(last_battle_time, collected_date) AS newest_time",
+        f"max(collected_date) FILTER (WHERE last_battle_time < {cutoff}) AS baseline_date",
+        "sort_array(array_distinct(flatten(collect_list(times)))) AS times",
+    ]
+    is_needed = f"row.last_battle_time >= {cutoff} OR row.collected_date IN (newest_date, baseline_date)"
+    series = history.repartition(*keys).groupBy(*keys).agg(*map(F.expr, facts))
+    return series.withColumns(
+        {"greatest_time": F.array_max("times"), "snapshots": F.expr(f"filter(snapshots, row -> {is_needed})")}
+    ).drop("baseline_date")
+
+
 def superseded_snapshots(history: DataFrame, keys: list[str], period: Period) -> DataFrame:
     """The key and day of each row that no lifetime result, and none of the period or a shorter one, needs from now on.
 

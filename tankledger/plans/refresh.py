@@ -4,21 +4,18 @@ import logging
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tankledger.functions.days import day_in, midnight
 from tankledger.jobs import errors, importing, ingest, refresh, upkeep
-from tankledger.jobs.opening import CHANGED_TABLES
 from tankledger.jobs.run import Run
-from tankledger.operators.joins import union_all
 from tankledger.operators.membership import roster_as_json
-from tankledger.operators.quality import table_row_counts
+from tankledger.operators.quality import control_totals, table_row_counts
 from tankledger.plans.defaults import LAST_RUN_DAY, REPORT_DAYS, RUN_DAY, TIME_ZONE
 from tankledger.schemas import (
     CLAN_MEMBERS,
     CLANS,
-    DAY_COLUMNS,
     ERROR_LOG,
     PERIOD_DAYS,
     PLAYERS,
@@ -26,7 +23,6 @@ from tankledger.schemas import (
     RUN_DAYS,
     TANK_HISTORY,
     Table,
-    daily_aggregates,
     tank_period_table,
 )
 from tankledger.sources.tables import read_table
@@ -34,24 +30,6 @@ from tankledger.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-# The figure by which two runs' tables can be compared at a glance: that of the first of these columns that one has.
-CONTROL_TOTALS = {
-    "date_int": "max",
-    "members_count": "sum",
-    "stat_all_battles": "sum",
-    "battles": "sum",
-    "clan_id": "count",
-}
-
-
-def _cycle_tables(period_days: Sequence[int]) -> list[Table]:
-    return [RUN_DAYS, *CHANGED_TABLES, *daily_aggregates(sorted(set(period_days)))]
-
-
-def _controls(table: Table) -> list[Column]:
-    total = next(f"{function}({name})" for name, function in CONTROL_TOTALS.items() if name in table.types)
-    return [F.expr("count(*) AS row_count"), F.expr(f"coalesce({total}, 0) AS control_total")]
-
 
 def import_tables(
     spark: SparkSession,
@@ -93,10 +71,7 @@ def daily_refresh(
     if start_over:
         refresh.correct_day(warehouse, run_day)
     refresh.refresh_day(warehouse, run_day, period_days)
-    return union_all(
-        warehouse.read(table).select(F.lit(table.name).alias("table_name"), *_controls(table))
-        for table in _cycle_tables(period_days)
-    )
+    return control_totals({table: warehouse.read(table) for table in refresh.cycle_tables(period_days)})
 
 
 def absorb_late_responses(
@@ -140,13 +115,7 @@ def move_to_local_days(
     warehouse = Warehouse(spark, out_dir, data_dir)
     upkeep.move_to_zone(warehouse, time_zone)
     refresh.refresh_day(warehouse, run_day, period_days)
-
-    def by_day(table: Table) -> DataFrame:
-        day = next((name for name in DAY_COLUMNS if name in table.types), "bigint(NULL)")
-        groups = [F.lit(table.name).alias("table_name"), F.expr(day).alias("day_start")]
-        return warehouse.read(table).groupBy(*groups).agg(*_controls(table))
-
-    return union_all(map(by_day, _cycle_tables(period_days)))
+    return control_totals({table: warehouse.read(table) for table in refresh.cycle_tables(period_days)}, by_day=True)
 
 
 def register_run_days(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -1,5 +1,7 @@
 """What the jobs of `refresh` return, in DuckDB SQL."""
 
+from collections.abc import Callable, Sequence
+
 from tankledger.plans.common_sql import (
     AS_OF,
     PAIR,
@@ -41,8 +43,8 @@ def _cleaned(history: str, keys: str) -> str:
     return newest(history, f"{keys}, last_battle_time", order="collected_date")
 
 
-def cycles(count: int, first_day: int = AS_OF, stored_day: str = "collected_date") -> str:
-    """A WITH clause in which `players_<n>` and so on are the tables after the n-th daily cycle."""
+def cycles(count: int, first_day: int = AS_OF, stored_day: str = "collected_date", every: int = 1) -> str:
+    """A WITH clause in which `players_<n>` and so on are the tables after the n-th cycle, one `every` so many days."""
     stored = f"SELECT * REPLACE ({stored_day} AS collected_date)"
     steps = {
         "clans_0": f"({stored} FROM clans)",
@@ -51,7 +53,7 @@ def cycles(count: int, first_day: int = AS_OF, stored_day: str = "collected_date
         "history_0": f"({stored} FROM player_tanks_stats)",
     }
     for n in range(1, count + 1):
-        as_of = first_day + (n - 1) * 86400
+        as_of = first_day + (n - 1) * every * 86400
         steps |= {
             f"refreshed_{n}": refreshed_clans(as_of),
             f"clans_{n}": _updated_clans(f"clans_{n - 1}", f"refreshed_{n}"),
@@ -65,24 +67,38 @@ def cycles(count: int, first_day: int = AS_OF, stored_day: str = "collected_date
     return "WITH " + ", ".join(f"{name} AS MATERIALIZED {rows}" for name, rows in steps.items())
 
 
-def written_tables(as_of: int, periods: dict[int, float], stored_day: str = "date_int") -> dict[
-    str,
-    tuple[str, str, str],
-]:
-    """The rows, day and control total of each table after one cycle. A period lasts so many times 24 hours."""
-    calendar = f"(SELECT {stored_day} AS date_int FROM date_reference UNION SELECT {as_of})"
-    lifetime = tank_sums(unlisted(newest("history_1", PAIR, f"collected_date <= {as_of}")), as_of)
+def written_tables(
+    run_days: Sequence[int], periods: Sequence[int] = (30, 90), stored_day: str = "date_int", summer_time: int = 0
+) -> dict[str, tuple[str, str, str]]:
+    """The rows, day and control total of each table after the cycles of the run days.
+
+    A period lacks an hour if it reaches back beyond the start of `summer_time`.
+    """
+    runs = list(enumerate(run_days, 1))
+
+    def length(days: int, as_of: int) -> float:
+        return days - (as_of - days * 86400 < summer_time) / 24
+
+    def of_all_runs(rows: Callable[[int, int], str]) -> str:
+        return f"({' UNION ALL '.join(f'FROM {rows(n, day)}' for n, day in runs)})"
+
+    registered = "".join(f" UNION SELECT {day}" for day in run_days)
+    lifetime = of_all_runs(
+        lambda n, day: tank_sums(unlisted(newest(f"history_{n}", PAIR, f"collected_date <= {day}")), day)
+    )
+    calendar = f"(SELECT {stored_day} AS date_int FROM date_reference{registered})"
     tables = {
         "date_reference": (calendar, "date_int", "max(date_int)"),
-        "clans": ("clans_1", "collected_date", "sum(members_count)"),
-        "clan_members": ("members_1", "NULL::BIGINT", "count(clan_id)"),
-        "players": ("players_1", "collected_date", "sum(stat_all_battles)"),
-        "player_tanks_stats": ("history_1", "collected_date", "sum(battles)"),
+        "clans": (f"clans_{len(runs)}", "collected_date", "sum(members_count)"),
+        "clan_members": (f"members_{len(runs)}", "NULL::BIGINT", "count(clan_id)"),
+        "players": (f"players_{len(runs)}", "collected_date", "sum(stat_all_battles)"),
+        "player_tanks_stats": (f"history_{len(runs)}", "collected_date", "sum(battles)"),
         "tanks_stats": (lifetime, "calculated_date", "sum(battles)"),
     }
-    for days, length in periods.items():
-        tanks, players = pair_deltas(length, as_of, "history_1"), player_deltas(length, as_of, "players_1")
-        tables[f"tanks_stats_{days}d"] = tank_sums(tanks, as_of), "calculated_date", "sum(battles)"
+    for days in periods:
+        tanks = of_all_runs(lambda n, day, d=days: tank_sums(pair_deltas(length(d, day), day, f"history_{n}"), day))
+        players = of_all_runs(lambda n, day, d=days: player_deltas(length(d, day), day, f"players_{n}"))
+        tables[f"tanks_stats_{days}d"] = tanks, "calculated_date", "sum(battles)"
         tables[f"players_stats_{days}d"] = players, "calculated_date", "sum(stat_all_battles)"
     return tables
 
@@ -91,21 +107,24 @@ def _in_berlin(column: str) -> str:
     return f"epoch(timezone('Europe/Berlin', make_timestamp({column} * 1000000)))::BIGINT"
 
 
+def berlin_cycles(first_day: int, count: int, periods: Sequence[int]) -> str:
+    """Each table's row count and control total by day, after the cycles of so many Berlin days of summer 2024."""
+    run_days, summer_time = range(first_day, first_day + count * 86400, 86400), 1711846800
+    return cycles(count, first_day, _in_berlin("collected_date")) + " UNION ALL ".join(
+        f"""SELECT '{name}' AS table_name, {start} AS day_start, count(*) AS row_count,
+            coalesce({total}, 0)::BIGINT AS control_total FROM {rows} GROUP BY 1, 2"""
+        for name, (rows, start, total) in written_tables(run_days, periods, _in_berlin("date_int"), summer_time).items()
+    )
+
+
 IMPORT_TABLES = TABLE_ROW_COUNTS
 
 DAILY_REFRESH = cycles(1) + " UNION ALL ".join(
     f"SELECT '{name}' AS table_name, count(*) AS row_count, coalesce({total}, 0)::BIGINT AS control_total FROM {rows}"
-    for name, (rows, _, total) in written_tables(AS_OF, {30: 30, 90: 90}).items()
+    for name, (rows, _, total) in written_tables([AS_OF]).items()
 )
 
-# 2024-04-30 in Berlin. Summer time began within its last 30 days, so the longer periods lack an hour.
-_BERLIN_DAY, _BERLIN_PERIODS = AS_OF + 22 * 3600, {7: 7, 30: 30 - 1 / 24, 90: 90 - 1 / 24}
-
-MOVE_TO_LOCAL_DAYS = cycles(1, _BERLIN_DAY, _in_berlin("collected_date")) + " UNION ALL ".join(
-    f"""SELECT '{name}' AS table_name, {start} AS day_start, count(*) AS row_count,
-        coalesce({total}, 0)::BIGINT AS control_total FROM {rows} GROUP BY 1, 2"""
-    for name, (rows, start, total) in written_tables(_BERLIN_DAY, _BERLIN_PERIODS, _in_berlin("date_int")).items()
-)
+MOVE_TO_LOCAL_DAYS = berlin_cycles(AS_OF + 22 * 3600, 1, (7, 30, 90))
 
 CATCH_UP_REFRESH = cycles(3) + " UNION ALL ".join(
     f"SELECT * FROM {tank_sums(pair_deltas(30, as_of, f'history_{n}'), as_of)}"

@@ -1,64 +1,115 @@
-"""Incremental jobs. Each takes in the files that have landed since its last run into the same `out_dir`, and stops."""
+"""Incremental jobs. Each takes in the files that have landed since its last run into the same `out_dir`.
+
+It then stops, unless it is told to look for more `every_seconds`.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tankledger.schemas import PLAYERS, RESPONSES, TANK_HISTORY
+from tankledger.jobs.refresh import cycle_tables
+from tankledger.operators.quality import control_totals
+from tankledger.plans.defaults import TIME_ZONE
+from tankledger.schemas import PERIOD_DAYS, PLAYERS, RESPONSES, TANK_HISTORY
 from tankledger.sources.tables import stream_table
 from tankledger.sources.warehouse import Warehouse
-from tankledger.streaming import health, ingest, rosters, streaks, totals
+from tankledger.streaming import changes, cycle, health, ingest, rosters, streaks, totals
+from tankledger.streaming.batches import Stream
+
+
+def stream_daily_cycle(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int | None = None,
+    every_seconds: int | None = None,
+    time_zone: str = TIME_ZONE,
+    period_days: Sequence[int] = PERIOD_DAYS,
+    landing_dir: str | None = None,
+) -> DataFrame:
+    """Run the whole daily cycle on local days as responses land, and correct past days for those that land late.
+
+    The responses are the `api_responses` of `landing_dir`, or else those beside the tables. Each batch is published as
+    one version of `out_dir`. Returns each table's row count and control total for each of its days.
+    """
+    warehouse = Warehouse(spark, out_dir, data_dir)
+    responses = stream_table(spark, landing_dir or data_dir, RESPONSES, files_per_batch)
+    cycle.run_daily_cycles(responses, Stream(warehouse, "daily_cycle", every_seconds), time_zone, period_days)
+    return control_totals({table: warehouse.read(table) for table in cycle_tables(period_days)}, by_day=True)
 
 
 def stream_tank_ingest(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int | None = None,
+    every_seconds: int | None = None,
 ) -> DataFrame:
     """Keep the tank history current from responses as they land."""
-    warehouse = Warehouse(spark, out_dir, data_dir)
-    ingest.ingest_tanks(stream_table(spark, data_dir, RESPONSES, files_per_batch), warehouse)
-    return warehouse.read(TANK_HISTORY)
+    stream = Stream(Warehouse(spark, out_dir, data_dir), "tank_ingest", every_seconds)
+    ingest.ingest_tanks(stream_table(spark, data_dir, RESPONSES, files_per_batch), stream)
+    return stream.warehouse.read(TANK_HISTORY)
 
 
 def stream_player_ingest(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int | None = None,
+    every_seconds: int | None = None,
 ) -> DataFrame:
     """Keep the player history current from responses as they land, each with a clan lookup made around its time."""
-    warehouse = Warehouse(spark, out_dir, data_dir)
-    ingest.ingest_players(stream_table(spark, data_dir, RESPONSES, files_per_batch), warehouse)
-    return warehouse.read(PLAYERS)
+    stream = Stream(Warehouse(spark, out_dir, data_dir), "player_ingest", every_seconds)
+    ingest.ingest_players(stream_table(spark, data_dir, RESPONSES, files_per_batch), stream)
+    return stream.warehouse.read(PLAYERS)
 
 
 def stream_roster_changes(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int | None = None,
+    every_seconds: int | None = None,
 ) -> DataFrame:
     """Keep a feed of players joining and leaving clans as rosters land."""
-    warehouse = Warehouse(spark, out_dir, data_dir)
-    rosters.track_rosters(stream_table(spark, data_dir, RESPONSES, files_per_batch), warehouse)
-    return warehouse.read(rosters.ROSTER_CHANGES).drop("fetch_day")
+    stream = Stream(Warehouse(spark, out_dir, data_dir), "rosters", every_seconds)
+    rosters.track_rosters(stream_table(spark, data_dir, RESPONSES, files_per_batch), stream)
+    return stream.warehouse.read(rosters.ROSTER_CHANGES).drop("fetch_day")
 
 
 def stream_api_health(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int | None = None,
+    every_seconds: int | None = None,
 ) -> DataFrame:
     """Keep count of responses, failures and ids asked per endpoint in ten-minute windows."""
-    warehouse = Warehouse(spark, out_dir)
-    health.track_api_health(stream_table(spark, data_dir, RESPONSES, files_per_batch), warehouse)
-    return warehouse.read(health.API_HEALTH).drop("fetch_day")
+    stream = Stream(Warehouse(spark, out_dir), "api_health", every_seconds)
+    health.track_api_health(stream_table(spark, data_dir, RESPONSES, files_per_batch), stream)
+    return stream.warehouse.read(health.API_HEALTH).drop("fetch_day")
 
 
 def stream_tank_totals(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int | None = None,
+    every_seconds: int | None = None,
 ) -> DataFrame:
-    """Keep each tank's lifetime totals current as snapshots arrive, without summing the history again."""
-    warehouse = Warehouse(spark, out_dir, data_dir)
-    versions = Warehouse(spark, source=data_dir).versions(TANK_HISTORY)
-    totals.track_tank_totals(stream_table(spark, data_dir, TANK_HISTORY, files_per_batch), warehouse, versions)
-    return warehouse.read(totals.LIVE_TANK_TOTALS)
+    """Keep each tank's lifetime totals current as snapshots come and go, without summing the history again."""
+    stream = Stream(Warehouse(spark, out_dir, data_dir), "live_totals", every_seconds)
+    totals.track_tank_totals(changes.follow(stream, TANK_HISTORY, files_per_batch))
+    return stream.warehouse.read(totals.LIVE_TANK_TOTALS)
 
 
 def stream_activity_streaks(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int | None = None,
+    every_seconds: int | None = None,
 ) -> DataFrame:
-    """Keep each player's streaks of play, ended by a pause of over three days, as snapshots arrive."""
-    warehouse = Warehouse(spark, out_dir)
-    versions = Warehouse(spark, source=data_dir).versions(PLAYERS)
-    streaks.track_streaks(stream_table(spark, data_dir, PLAYERS, files_per_batch), warehouse, versions)
-    return warehouse.read(streaks.STREAKS)
+    """Keep each player's streaks of play, ended by a pause of over three days, as snapshots come and go."""
+    stream = Stream(Warehouse(spark, out_dir, data_dir), "streaks", every_seconds)
+    return streaks.track_streaks(changes.follow(stream, PLAYERS, files_per_batch))

@@ -1,6 +1,7 @@
 """What the jobs of `streams` end up with, in DuckDB SQL over the whole input."""
 
 from tankledger.plans.common_sql import NEWEST_PAIRS, PAIR, each, newest, unlisted
+from tankledger.plans.refresh_sql import berlin_cycles
 from tankledger.plans.responses_sql import (
     CLAN_DOCUMENTS,
     DECODE_PLAYER_CLANS,
@@ -69,3 +70,6 @@ STREAM_ACTIVITY_STREAKS = """
             SELECT *, played - lag(played) OVER (PARTITION BY player_id ORDER BY played) AS pause
             FROM (SELECT DISTINCT player_id, last_battle_time AS played FROM players WHERE last_battle_time > 0)))
     GROUP BY player_id, streak"""
+
+# What `stream_daily_cycle` returns if responses were fetched on the Berlin dates from 2024-04-29 to 2024-05-02.
+CYCLES_OF_FOUR_BERLIN_DAYS = berlin_cycles(1714341600, 4, (30, 90))

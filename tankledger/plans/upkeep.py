@@ -1,21 +1,27 @@
-"""Taking over an earlier installation's aggregates, archiving old snapshots, and purging deleted accounts."""
+"""Taking over what others have collected, and keeping the warehouse small: compacting, archiving and purging."""
 
 import logging
 from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tankledger.functions.days import Period, midnight
-from tankledger.jobs import aggregates, importing, upkeep
+from tankledger.jobs import aggregates, compaction, deliveries, importing, upkeep
+from tankledger.jobs.errors import TRACED_LOG
 from tankledger.operators import profile
 from tankledger.operators.joins import union_all
+from tankledger.operators.keys import key_value
+from tankledger.operators.quality import control_column, control_totals
 from tankledger.operators.snapshots import mode_counters
 from tankledger.parallel import together
 from tankledger.plans.defaults import MIN_TIER, RUN_DAY
-from tankledger.schemas import ARCHIVES, HISTORIES, PERIOD_DAYS, TANK_HISTORY, TANK_PROFILE
+from tankledger.schemas import ARCHIVES, HISTORIES, PERIOD_DAYS, TANK_HISTORY, TANK_PROFILE, Table
 from tankledger.sources.exports import export_listing
+from tankledger.sources.scratch import checkpoint
 from tankledger.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -45,6 +51,75 @@ def adopt_stored_aggregates(
     return counts
 
 
+def merge_deliveries(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    delivery_dir: str | None = None,
+    file_format: str = "parquet",
+    time_zone: str = "UTC",
+) -> DataFrame:
+    """Merge another collector's rows into the keyed tables, and account for every key that is stored or delivered.
+
+    `delivery_dir` holds any of the keyed input or aggregate tables. A row with a null in its key is refused, and kept
+    in `refused_rows`. Of a repeated key, the last row by `fetched_at`, `response_id` and `position` counts, as far as
+    the delivery has these columns. Each key comes with its outcome, and with one value of its row as it is now stored.
+    """
+    warehouse = Warehouse(spark, out_dir, data_dir)
+    delivered = delivery_dir and importing.Dump(spark, delivery_dir, file_format, time_zone).deliveries(warehouse.zone)
+    if not delivered:
+        raise FileNotFoundError(f"Name a delivery_dir that holds a keyed table as <name>.{file_format}.")
+
+    def account(table: Table, outcomes: DataFrame) -> DataFrame:
+        keys = deliveries.stored_once(warehouse, table).join(outcomes, table.key, "full")
+        return keys.selectExpr(
+            f"'{table.name}' AS table_name",
+            f"{key_value(table.key)} AS key_value",
+            "coalesce(rows_delivered, 0) AS rows_delivered",
+            "coalesce(outcome, 'unchanged') AS outcome",
+            f"bigint({control_column(table) or 'NULL'}) AS control_value",
+        )
+
+    return union_all(account(*merged) for merged in deliveries.merge_deliveries(warehouse, delivered).items())
+
+
+def compact_warehouse(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, target_bytes: int = compaction.TARGET_BYTES
+) -> DataFrame:
+    """Rewrite the small files of the histories and the error log as few of about the target size, in key order.
+
+    Returns the rows, files and bytes of each day of a history and of the log. Their sums for each table and in total
+    are exported to the warehouse's `reports`. What is compact already is not rewritten.
+    """
+    warehouse = Warehouse(spark, out_dir, data_dir)
+    tables = list(filter(warehouse.has, [*HISTORIES, TRACED_LOG]))
+    if not tables:
+        raise FileNotFoundError(f"{data_dir} holds neither a history nor an error log.")
+    measures = ["files_before", "bytes_before", "files_after", "bytes_after"]
+    schema = pa.schema({"table_name": pa.string()} | dict.fromkeys(["collected_date", *measures], pa.int64()))
+
+    def compact(table: Table) -> list[tuple]:
+        warehouse.load(table)
+        before = warehouse.file_sizes(table)
+        compaction.compact_table(warehouse, table, target_bytes)
+        return [
+            (table.name, table.partition and int(section), len(old), sum(old.values()), len(new), sum(new.values()))
+            for section, new in warehouse.file_sizes(table).items()
+            for old in [before[section]]
+        ]
+
+    with warehouse.transaction(compaction.COMPACTION):
+        sections = [row for rows in together(spark, *[partial(compact, table) for table in tables]) for row in rows]
+    sizes = spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in sections], schema))
+    controls = control_totals({table: warehouse.read(table) for table in tables}, by_day=True)
+    same_section = (sizes.table_name == controls.table_name) & sizes.collected_date.eqNullSafe(controls.day_start)
+    report = sizes.join(controls, same_section)
+    report = checkpoint(report.select(sizes.table_name, "collected_date", "row_count", "control_total", *measures))
+    sums = report.rollup("table_name").agg(*[F.sum(name).alias(name) for name in ["row_count", *measures]])
+    export_listing(sums.fillna({"table_name": "total"}), f"{warehouse.root}/reports", "compaction", "csv")
+    return report
+
+
 def archive_old_snapshots(
     spark: SparkSession,
     data_dir: str,
@@ -59,7 +134,8 @@ def archive_old_snapshots(
     """
     warehouse = Warehouse(spark, out_dir, data_dir)
     longest = Period.ending(run_day, longest_period, warehouse.zone)
-    moved = together(spark, *[partial(upkeep.archive_history, warehouse, table, longest) for table in HISTORIES])
+    with warehouse.transaction("archive"):
+        moved = together(spark, *[partial(upkeep.archive_history, warehouse, table, longest) for table in HISTORIES])
     log.info("archived %d player and %d tank snapshots", *moved)
     rows = union_all(
         mode_counters(warehouse.read(table)).selectExpr(

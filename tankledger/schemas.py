@@ -82,6 +82,11 @@ class Table:
         """The key without its day: what a history or a dated table has a series of rows for."""
         return [name for name in self.key if name != self.partition]
 
+    @property
+    def order(self) -> list[str]:
+        """How rows are sorted within a partition: by any endpoint and then by key, or without a key by all columns."""
+        return [*{"endpoint"} & set(self.types), *self.ids] if self.key else self.columns
+
     @property
     def schema(self) -> StructType:
         return StructType([StructField(name, kind) for name, kind in self.types.items()])
@@ -141,8 +146,6 @@ ERROR_LOG = Table(
     "error_log",
     {"logged_at": LONG, **dict.fromkeys(["endpoint", "error_field", "error_code", "error_message", "ids"], STRING)},
     key=[],
-    partition="four_weeks",
-    filed_by="logged_at - pmod(logged_at, 28 * 86400)",
 )
 
 INPUT_TABLES = [TANK_HISTORY, PLAYERS, RESPONSES, CLANS, CLAN_MEMBERS, TANKS, BLACKLIST, ERROR_LOG, RUN_DAYS]
@@ -150,6 +153,21 @@ INPUT_TABLES = [TANK_HISTORY, PLAYERS, RESPONSES, CLANS, CLAN_MEMBERS, TANKS, BL
 REQUIRED_TABLES = [table for table in INPUT_TABLES if table is not ERROR_LOG]
 HISTORIES = [PLAYERS, TANK_HISTORY]
 ARCHIVES = {history: replace(history, name=f"{history.name}_archive") for history in HISTORIES}
+# Every write to a history as the rows that it adds (`sign` 1) and takes out (-1), under the number of the `change`.
+CHANGE_FEEDS = {
+    history: Table(f"{history.name}_changes", history.types | {"sign": INT, "change": LONG}, history.key, "change")
+    for history in HISTORIES
+}
+# These are landed or kept by hand, and may hold a row twice.
+LOOSELY_KEYED = [RESPONSES, BLACKLIST]
+VERSION_CHANGES = Table(
+    "version_changes",
+    {"version": INT, "table_name": STRING, "rows_added": LONG, "rows_removed": LONG},
+    key=["version", "table_name"],
+    partition="version",
+)
+# What comes from outside and what records the past is no part of any version, so undoing a run leaves it as it is.
+UNVERSIONED = {table.name for table in (RESPONSES, TANKS, BLACKLIST, ERROR_LOG, VERSION_CHANGES)}
 # (child, column, parent): the column has the same name in both tables.
 FOREIGN_KEYS = [
     (TANK_HISTORY, "player_id", PLAYERS),

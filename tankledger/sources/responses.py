@@ -13,7 +13,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tankledger.functions.days import day_literal, day_of, shift_day
+from tankledger.functions.days import day_in, day_literal, shift_day
 from tankledger.parallel import together
 from tankledger.schemas import COUNTERS, MODES
 from tankledger.sources.scratch import checkpoint_with
@@ -139,13 +139,13 @@ def _parse(responses: DataFrame, endpoint: str) -> DataFrame:
 class Answers:
     """Typed rows from responses: from all of them, or from those fetched on the day `as_of` of a time zone.
 
-    Rows are stamped with that day as `collected_date`, or else with their UTC fetch day.
+    Rows are stamped with that day as `collected_date`, or else with the zone's day on which they were fetched.
     """
 
     def __init__(self, responses: DataFrame, as_of: int | None = None, zone: str = "UTC"):
         if as_of is not None:
             responses = responses.where(f"fetched_at >= {as_of} AND fetched_at < {shift_day(as_of, 1, zone)}")
-        self.responses, self.as_of = responses, as_of
+        self.responses, self.as_of, self.zone = responses, as_of, zone
         self._kept: dict[str, tuple[DataFrame, int]] = {}
 
     def keep(self, *endpoints: str) -> int:
@@ -161,11 +161,11 @@ class Answers:
         """Each entry with its typed `payload` and its `verdict`, and a row for each response without any."""
         if endpoint in self._kept:
             return self._kept[endpoint][0]
-        day = day_of("fetched_at") if self.as_of is None else day_literal(self.as_of)
+        day = day_in(F.col("fetched_at"), self.zone) if self.as_of is None else day_literal(self.as_of)
         return _parse(self.responses, endpoint).withColumn("collected_date", day)
 
     def problems(self, endpoint: str) -> DataFrame:
-        """One error log row per failed response and per rejected entry, with its `response_id`."""
+        """One error log row per failed response and per rejected entry, with its `response_id`, each time it came."""
         return _log_rows(self.entries(endpoint).where(_IS_PROBLEM))
 
     def _usable(self, endpoint: str, id_column: str, *columns: str) -> DataFrame:
@@ -301,7 +301,7 @@ def rejected_entries(responses: DataFrame) -> DataFrame:
 def failed_responses(responses: DataFrame) -> DataFrame:
     """One error log row per failed response, with its `response_id`."""
     no_entry = {"entity_id": F.lit(None).cast("bigint"), "verdict": F.lit(None).cast("string")}
-    return _log_rows(envelopes(responses).where("status != 'ok'").withColumns(no_entry))
+    return _log_rows(envelopes(responses).where("status != 'ok'").withColumns(no_entry)).distinct()
 
 
 def _log_rows(problems: DataFrame) -> DataFrame:
@@ -312,16 +312,12 @@ def _log_rows(problems: DataFrame) -> DataFrame:
         WHEN 'malformed' THEN array('EXCEPTION', 'NETWORK_ERROR', 'malformed')
         ELSE array('payload', 'REJECTED', verdict) END"""
     ids = "coalesce(string(entity_id), array_join(CAST(requested_ids AS array<string>), ','))"
-    return (
-        problems.withColumn("problem", F.expr(problem))
-        .selectExpr(
-            "fetched_at AS logged_at",
-            "endpoint",
-            "problem[0] AS error_field",
-            "problem[1] AS error_code",
-            f"left(problem[2], {LOG_TEXT_LIMIT}) AS error_message",
-            f"left({ids}, {LOG_TEXT_LIMIT}) AS ids",
-            "response_id",
-        )
-        .distinct()
+    return problems.withColumn("problem", F.expr(problem)).selectExpr(
+        "fetched_at AS logged_at",
+        "endpoint",
+        "problem[0] AS error_field",
+        "problem[1] AS error_code",
+        f"left(problem[2], {LOG_TEXT_LIMIT}) AS error_message",
+        f"left({ids}, {LOG_TEXT_LIMIT}) AS ids",
+        "response_id",
     )

@@ -1,19 +1,25 @@
 """Read tables with their declared schemas.
 
 A table lies at `<folder>/<name>.parquet`: one file, a folder of files, or a partitioned folder as the warehouse
-writes it. So every query runs on a warehouse as well as on plain exports.
+writes it. Or else it is part of the folder's versions. So every query runs on any warehouse as well as on plain
+exports.
 """
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from posixpath import basename, dirname
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tankledger.functions.days import to_wall_clock
-from tankledger.schemas import DAY_COLUMNS, Table
+from tankledger.functions.days import among_days, to_wall_clock
+from tankledger.schemas import DAY_COLUMNS, UNVERSIONED, Table
 from tankledger.sources.files import Files
+from tankledger.sources.versions import Versions
+
+# The only partition of a table that has no partition column.
+PART, ALL = "part", "all"
 
 
 def table_path(folder: str, table: Table) -> str:
@@ -40,16 +46,100 @@ def _quick_listing(spark: SparkSession) -> Iterator[None]:
         spark.conf.unset(setting)
 
 
-def read_stored(spark: SparkSession, folder: str, table: Table, parts: Sequence[str] = ()) -> DataFrame:
-    """The whole table as it is stored, or only the given partition folders of it."""
-    path, reader = table_path(folder, table), spark.read.schema(table.schema)
-    if table.partition not in table.types:
-        # Its folder names carry no column, so files count wherever they lie, also beside the partition folders.
-        reader = reader.option("recursiveFileLookup", True)
-    elif parts:
-        reader = reader.option("basePath", path)
-    with _quick_listing(spark):
-        return reader.parquet(*parts or [path]).selectExpr(*table.columns)
+def partition_of(folder: str) -> str:
+    """The value in the name of a partition folder."""
+    return folder.rpartition("=")[2]
+
+
+def in_partitions(partitions: Collection[int] | None, folder: str) -> bool:
+    """Whether the folder is one of the partitions. None stands for all."""
+    return partitions is None or partition_of(folder) in map(str, partitions)
+
+
+class Folder:
+    """The tables and notes of a folder. If it keeps versions, they are those of the one it had when it was opened."""
+
+    def __init__(self, spark: SparkSession, path: str, versions: Versions | None = None):
+        self.spark, self._files = spark, Files(spark)
+        self.versions = versions or Versions.at(spark, path)
+        self.path = self.versions.root if self.versions and not versions else str(path).rstrip("/")
+
+    def note(self, name: str) -> object:
+        location = note_path(self.path, name)
+        return self.versions.note(location) if self.versions else self._files.read_note(location)
+
+    def is_versioned(self, table: Table) -> bool:
+        return self.versions is not None and table.name not in UNVERSIONED
+
+    def plain_tables_that_versions_hold(self) -> set[str]:
+        return {basename(path)[: -len(".parquet")] for path in self._files.glob(f"{self.path}/*.parquet")} - UNVERSIONED
+
+    def locations(self) -> list[str]:
+        """Those of everything that may be a table, in any format."""
+        return self.versions.locations() if self.versions else self._files.glob(f"{self.path}/*.*")
+
+    def has(self, table: Table) -> bool:
+        path = table_path(self.path, table)
+        return path in self.versions.locations() if self.is_versioned(table) else self._files.exists(path)
+
+    def partition_folders(self, table: Table, partitions: Collection[int] | None = None) -> list[str]:
+        """The folders of those partitions that exist."""
+        if not self.is_versioned(table):
+            return self._files.glob(self._pattern(table, partitions))
+        folders = self.versions.folders(table_path(self.path, table))
+        return [folder for folder in folders if in_partitions(partitions, folder)]
+
+    def data_files(self, table: Table, partitions: Collection[int] | None = None) -> dict[str, int]:
+        """The bytes of each file in those partitions, by its path."""
+        files = self._files.sizes(f"{self._pattern(table, partitions)}/*.parquet")
+        if not self.is_versioned(table):
+            return files
+        listed = {tuple(folder.split("/")[-2:]) for folder in self.partition_folders(table)}
+        return {path: size for path, size in files.items() if tuple(dirname(path).split("/")[-2:]) in listed}
+
+    def read(self, table: Table, partitions: Collection[int] | None = None) -> DataFrame:
+        """The table, or some of its partitions without opening the others. Files outside any partition count too."""
+        path = table_path(self.path, table)
+        if self.is_versioned(table):
+            parts = self.partition_folders(table, partitions)
+        elif partitions is None or self._files.is_file(path):
+            parts = [path]
+        else:
+            parts = [*self.partition_folders(table, partitions), *self._files.glob(f"{path}/*.parquet")]
+        rows, filed_in = self.read_parts(table, parts), f"({table.filed_by or table.partition})"
+        return rows if partitions is None else rows.where(among_days(filed_in, partitions))
+
+    def read_parts(self, table: Table, parts: Sequence[str]) -> DataFrame:
+        """The rows in some of the table's folders or files."""
+        if not parts:
+            return empty_table(self.spark, table)
+        reader = self.spark.read.schema(table.schema)
+        if table.partition not in table.types:
+            # Its folder names carry no column, so files count wherever they lie, also beside the partition folders.
+            reader = reader.option("recursiveFileLookup", True)
+        elif parts != [self._base(table)]:
+            reader = reader.option("basePath", self._base(table))
+        with _quick_listing(self.spark):
+            return reader.parquet(*parts).selectExpr(*table.columns)
+
+    def _base(self, table: Table) -> str:
+        path = table_path(self.path, table)
+        return self.versions.data_path(path) if self.is_versioned(table) else path
+
+    def _pattern(self, table: Table, partitions: Collection[int] | None) -> str:
+        values = "*" if partitions is None else f"{{{','.join(map(str, partitions))}}}"
+        return f"{self._base(table)}{'/write=*' * self.is_versioned(table)}/{table.partition or PART}={values}"
+
+
+def pinned(spark: SparkSession, folder: str) -> str:
+    """The folder, in a form under which all its tables are read from the version that it has now, if it keeps any."""
+    versions = Versions.at(spark, folder)
+    return versions.pinned() if versions else folder
+
+
+def read_stored(spark: SparkSession, folder: str, table: Table) -> DataFrame:
+    """The whole table as it is stored."""
+    return Folder(spark, folder).read(table)
 
 
 def read_as_found(spark: SparkSession, folder: str, table: Table) -> DataFrame:
@@ -59,19 +149,24 @@ def read_as_found(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     return spark.read.parquet(path) if is_plain else read_stored(spark, folder, table)
 
 
-def stored_zone(spark: SparkSession, *folders: str | None) -> str:
+def zone_of(folders: Iterable[Folder]) -> str:
     """The time zone whose midnights are the days of the first of the folders that names one, or else UTC."""
-    for folder in filter(None, folders):
-        if noted := Files(spark).read_note(note_path(folder, "time_zone")):
+    for folder in folders:
+        if noted := folder.note("time_zone"):
             if not noted["complete"]:
-                raise RuntimeError(f"The move of {folder} to {noted['zone']} was stopped; run it again first.")
+                raise RuntimeError(f"The move of {folder.path} to {noted['zone']} was stopped; run it again first.")
             return noted["zone"]
     return "UTC"
 
 
+def stored_zone(spark: SparkSession, *folders: str | None) -> str:
+    """The `zone_of` the folders with these paths."""
+    return zone_of(Folder(spark, folder) for folder in folders if folder)
+
+
 def stored_period_days(spark: SparkSession, *folders: str | None) -> list[int]:
     """The lengths of the periods for which any of the folders has an aggregate table, in any format."""
-    paths = [path for folder in filter(None, folders) for path in Files(spark).glob(f"{folder}/*_stats_*d.*")]
+    paths = [path for folder in filter(None, folders) for path in Folder(spark, folder).locations()]
     return sorted({int(days) for path in paths for days in re.findall(r"/(?:tanks|players)_stats_(\d+)d\.\w+$", path)})
 
 
@@ -83,7 +178,8 @@ def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
 
 
 def read_tables(spark: SparkSession, folder: str, *tables: Table) -> list[DataFrame]:
-    """Several tables of one folder, in the order given."""
+    """Several tables of one folder, in the order given and all from one version."""
+    folder = pinned(spark, folder)
     return [read_table(spark, folder, table) for table in tables]
 
 

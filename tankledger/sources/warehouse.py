@@ -4,13 +4,15 @@ Changes use Spark's dynamic partition overwrite: the new files are written aside
 only when the whole job has succeeded. So a job may read the partitions it rewrites, a failed job leaves the old
 rows, and untouched days cost nothing. A table without a partition column is kept in the single partition
 `part=all` to get the same behaviour. One job writes a table at a time.
+
+A warehouse that keeps versions overwrites nothing, and publishes the writes of a `transaction` together.
 """
 
 import hashlib
-import re
 import uuid
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from functools import partial
 from posixpath import basename, dirname
 from typing import Any
@@ -18,15 +20,31 @@ from typing import Any
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from tankledger.functions.days import among_days
 from tankledger.operators.joins import upsert
+from tankledger.operators.keys import enforce_key
+from tankledger.operators.signed import changes_between, retractions
+from tankledger.operators.snapshots import distinct_days
 from tankledger.parallel import together
-from tankledger.schemas import PLAYER, REQUIRED_TABLES, Table
+from tankledger.schemas import CHANGE_FEEDS, HISTORIES, PLAYER, REQUIRED_TABLES, Table
 from tankledger.sources.files import Files
 from tankledger.sources.scratch import checkpoint, scratch_folder
-from tankledger.sources.tables import empty_table, note_path, read_stored, stored_zone, table_path
-
-_PART, _ALL = "part", "all"
+from tankledger.sources.tables import (
+    ALL,
+    PART,
+    Folder,
+    empty_table,
+    in_partitions,
+    note_path,
+    partition_of,
+    table_path,
+    zone_of,
+)
+from tankledger.sources.versions import Versions
+
+# Up to this many players are looked up in the files' own indexes. More are joined.
+INDEXED_PLAYERS = 1_000
+# A history's files record the range of players in every page of this many rows.
+PAGE_ROWS = 2_000
 
 
 class Warehouse:
@@ -35,57 +53,68 @@ class Warehouse:
     A table that is not there yet is read from the `source` folder, and copied in before its first change. The
     source is never written, unless it is the warehouse itself. A result table that is in neither has no rows yet.
     Opening a warehouse repairs what a killed writer left under `root`, so whoever only reads names just a `source`.
+    Where either keeps versions, the one that is newest now is read.
     """
 
-    def __init__(self, spark: SparkSession, root: str | None = None, source: str | None = None):
+    def __init__(
+        self, spark: SparkSession, root: str | None = None, source: str | None = None, versions: Versions | None = None
+    ):
         self.spark = spark
         self.root = str(root or scratch_folder(spark)).rstrip("/")
         self.source = source and str(source).rstrip("/")
-        self._files = Files(spark)
+        self._files, self._own = Files(spark), Folder(spark, self.root, versions)
+        self._homes = [self._own] if self.source in (None, self.root) else [self._own, Folder(spark, self.source)]
         self._recover()
 
     @property
     def zone(self) -> str:
         """The time zone whose midnights are the stored days."""
-        return stored_zone(self.spark, self.root, self.source)
+        return zone_of(self._homes)
+
+    @property
+    def versions(self) -> Versions | None:
+        return self._own.versions
+
+    def keep_versions(self) -> Versions:
+        """Keep versions from now on, which only a warehouse without tables of its own can begin to do."""
+        if not self.versions:
+            if self._own.plain_tables_that_versions_hold():
+                raise ValueError(f"{self.root} holds tables without versions; publish them to another folder.")
+            self._own.versions = Versions(self.spark, self.root)
+        return self.versions
+
+    def transaction(self, label: str) -> AbstractContextManager:
+        """If the warehouse keeps versions, make all writes within into one."""
+        return self.versions.transaction(label) if self.versions else nullcontext()
 
     def annex(self, name: str) -> "Warehouse":
-        """A place within the warehouse for a job's own tables."""
-        return Warehouse(self.spark, f"{self.root}/_{name}")
+        """A place within the warehouse, and within its versions, for a job's own tables."""
+        return Warehouse(self.spark, f"{self.root}/_{name}", versions=self.versions)
 
     def note(self, name: str) -> Any:
         """What a job last noted under this name, or None."""
-        return self._files.read_note(note_path(self.root, name))
+        return self._own.note(name)
 
     def write_note(self, name: str, value: Any) -> None:
         """Note a small value, such as how far a job has come."""
-        self._files.write_note(note_path(self.root, name), value)
+        (self.versions or self._files).write_note(note_path(self.root, name), value)
 
-    def read(self, table: Table, partitions: Sequence[int] | None = None) -> DataFrame:
-        """The table, or some of its partitions without opening the others. Files outside any partition count too."""
-        if (home := self._home(table)) is None:
-            if table in REQUIRED_TABLES:
-                raise FileNotFoundError(f"There is no table at {table_path(self.source or self.root, table)}.")
-            return empty_table(self.spark, table)
-        if partitions is None:
-            return read_stored(self.spark, home, table)
-        path, wanted = table_path(home, table), among_days(f"({table.filed_by or table.partition})", partitions)
-        if self._files.is_file(path):
-            return read_stored(self.spark, home, table).where(wanted)
-        parts = [*self._folders(table, partitions, home), *self._files.glob(f"{path}/*.parquet")]
-        return read_stored(self.spark, home, table, parts).where(wanted) if parts else empty_table(self.spark, table)
+    def has(self, table: Table) -> bool:
+        """Whether the table is stored, here or in the source."""
+        return any(home.has(table) for home in self._homes)
 
-    def days(self, table: Table) -> list[int]:
-        """The days for which the warehouse itself has a folder of the table, in order."""
-        return sorted(int(folder.rpartition("=")[2]) for folder in self._folders(table, None))
+    def owns(self, table: Table) -> bool:
+        """Whether the table is stored here."""
+        return self._own.has(table)
 
-    def versions(self, table: Table) -> dict[str, str]:
-        """For each stored day of the table, a digest of its files' names, which changes whenever it is written."""
-        digests = defaultdict(hashlib.sha256)
-        for path in sorted(self.read(table).inputFiles()):
-            if found := re.search(rf"/{table.partition}=(-?\d+)/[^/]+$", path):
-                digests[found[1]].update(found[0].encode())
-        return {day: digest.hexdigest()[:16] for day, digest in digests.items()}
+    def read(self, table: Table, partitions: Sequence[int] | None = None) -> DataFrame:
+        """The table, or some of its partitions without opening the others. Files outside any partition count too."""
+        for home in self._homes:
+            if home.has(table):
+                return home.read(table, partitions)
+        if table in REQUIRED_TABLES:
+            raise FileNotFoundError(f"There is no table at {table_path(self.source or self.root, table)}.")
+        return empty_table(self.spark, table)
 
     def read_latest(self, table: Table) -> DataFrame:
         """The rows of the table's greatest day. The folder names tell which it is, so no other day is opened."""
@@ -94,30 +123,57 @@ class Warehouse:
         return next((rows for rows in latest_first if not rows.isEmpty()), empty_table(self.spark, table))
 
     def scan_snapshots(self, table: Table, day: int | None = None, players: DataFrame | None = None) -> DataFrame:
-        """A history's rows, optionally only those of one day and of a set of players of any size."""
-        rows = self.read(table, None if day is None else [day])
-        return rows if players is None else rows.join(players.select(PLAYER), PLAYER, "left_semi")
-
-    def has(self, table: Table) -> bool:
-        """Whether the table is stored, here or in the source."""
-        return self._home(table) is not None
+        """A history's rows, optionally only those of one day and of a set of players of any size.
 
-    def owns(self, table: Table) -> bool:
-        """Whether the table is stored here."""
-        return self._files.exists(table_path(self.root, table))
+        Files are sorted by player, so for a few players only the pages whose range holds one of them are read.
+        """
+        rows = self.read(table, None if day is None else [day])
+        if players is None:
+            return rows
+        few = [row.player_id for row in players.select(PLAYER).dropna().take(INDEXED_PLAYERS + 1)]
+        if len(few) <= INDEXED_PLAYERS:
+            return rows.where(f"player_id IN ({', '.join(f'{player}L' for player in few) or 'NULL'})")
+        return rows.join(players.select(PLAYER), PLAYER, "left_semi")
 
-    def create(self, table: Table, rows: DataFrame) -> None:
+    def days(self, table: Table) -> list[int]:
+        """The days for which the warehouse itself has a folder of the table, in order."""
+        return sorted({int(partition_of(folder)) for folder in self._own.partition_folders(table)})
+
+    def file_sizes(self, table: Table, partitions: Sequence[int] | None = None) -> dict[str, dict[str, int]]:
+        """For each partition that the warehouse itself has, the bytes of each data file by its name."""
+        sizes = defaultdict(dict)
+        for path, size in self._own.data_files(table, partitions).items():
+            sizes[partition_of(dirname(path))][basename(path)] = size
+        return dict(sizes)
+
+    def fingerprints(self, table: Table, partitions: Sequence[int] | None = None) -> dict[str, str]:
+        """For each partition of the table, a digest that changes whenever its rows may have."""
+        names = defaultdict(list)
+        for path in next((home.data_files(table, partitions) for home in self._homes if home.has(table)), ()):
+            names[partition_of(dirname(path))].append(basename(path))
+        earlier = self.note(f"rearranged_{table.name}") or {}
+        return {partition: earlier.get(digest(files), digest(files)) for partition, files in names.items()}
+
+    def create(self, table: Table, rows: DataFrame, balanced: bool = True) -> None:
         """Write a new table. It gets its name only once it is complete, so half a copy is never taken for it."""
-        draft = f"{self.root}/_draft-{uuid.uuid4().hex}"
-        _writer(table, rows, balanced=True).parquet(draft)
         if self.source and not self.note("time_zone") and self.zone != "UTC":
             self.write_note("time_zone", {"zone": self.zone, "complete": True})
+        if self._own.is_versioned(table):
+            self.versions.write(table_path(self.root, table), _writer(table, rows, balanced), None)
+            return
+        draft = f"{self.root}/_draft-{uuid.uuid4().hex}"
+        _writer(table, rows, balanced).parquet(draft)
         self._files.rename(draft, table_path(self.root, table))
 
-    def check_layout(self, table: Table) -> None:
-        """Refuse a table with files outside its partitions, whose rows no write could replace."""
+    def is_laid_out(self, table: Table) -> bool:
+        """Whether the table has no files here outside its partitions, whose rows no write could replace."""
         path = table_path(self.root, table)
-        if self._files.is_file(path) or any(self._files.glob(f"{path}/*.parquet")):
+        return not (self._files.is_file(path) or any(self._files.glob(f"{path}/*.parquet")))
+
+    def check_layout(self, table: Table) -> None:
+        """Refuse a table unless it `is_laid_out`."""
+        if not self.is_laid_out(table):
+            path = table_path(self.root, table)
             raise ValueError(f"{path} is not laid out like a warehouse table; write to another folder.")
 
     def load(self, table: Table) -> None:
@@ -131,13 +187,21 @@ class Warehouse:
         """Add rows in new files, one per partition of `rows`."""
         if not (table.filed_by and self.owns(table)):
             self.load(table)
+        if self._own.is_versioned(table):
+            self.versions.write(table_path(self.root, table), _writer(table, rows), None)
+            return
         # Under the default attempt number, the commit would also publish whatever a killed append had finished.
         writer = _writer(table, rows).option("mapreduce.job.application.attempt.id", uuid.uuid4().int % 2**31)
-        writer.mode("append").parquet(table_path(self.root, table))
+        with self._announcing(table, lambda: rows.to(table.schema).withColumn("sign", F.lit(1))):
+            writer.mode("append").parquet(table_path(self.root, table))
 
     def upsert(self, table: Table, rows: DataFrame, partitions: Sequence[int] | None = None) -> None:
-        """Replace stored rows by key and add the rest. Naming the partitions of `rows` spares all the others."""
-        if self.has(table) and (not self.owns(table) or self._folders(table, partitions)):
+        """Replace stored rows by key and add the rest. Naming the partitions of `rows` spares all the others.
+
+        If a key of `rows` is null or repeated, the write fails and the table stays as it was.
+        """
+        rows = enforce_key(rows.to(table.schema), table.key, table.name)
+        if self.has(table) and (not self.owns(table) or self._own.partition_folders(table, partitions)):
             rows = checkpoint(rows)
         self.replace(table, upsert(self.read(table, partitions), rows, table.key), partitions)
 
@@ -154,19 +218,74 @@ class Warehouse:
         kept = self.read(table, partitions).join(outgoing, outgoing.columns, "left_anti")
         self.replace(table, kept if incoming is None else kept.unionByName(incoming.select(kept.columns)), partitions)
 
-    def replace(self, table: Table, rows: DataFrame, partitions: Sequence[int] | None = None) -> None:
-        """Make `rows` the whole content of the table, or of the given partitions."""
+    def replace(
+        self, table: Table, rows: DataFrame, partitions: Sequence[int] | None = None, balanced: bool = True
+    ) -> None:
+        """Make `rows` the whole content of the table, or of the given partitions.
+
+        Unless they are to be `balanced`, each partition of `rows` is written as it is.
+        """
         if partitions is None and not self.owns(table):
-            self.create(table, rows)
+            self.create(table, rows, balanced)
             return
         self.load(table)
-        data_files = f"{self._pattern(table, partitions)}/*.parquet"
-        old_files = set(self._files.glob(data_files))
-        writer = _writer(table, rows, balanced=True).mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.parquet(table_path(self.root, table))
+        with self._announcing(table, lambda: changes_between(self.read(table, partitions), rows.to(table.schema))):
+            self._overwrite(table, rows, partitions, balanced)
+
+    def rearrange(self, table: Table, layouts: Sequence[tuple[Sequence[int] | None, Callable]]) -> None:
+        """Write each group of partitions anew, as its function repartitions their rows.
+
+        No row changes, so the change feed stays silent and the partitions keep their `fingerprints`.
+        """
+        before = self.fingerprints(table)
+        writes = [partial(self._overwrite, table, lay(self.read(table, group)), group, False) for group, lay in layouts]
+        together(self.spark, *writes)
+        now = {partition: digest(files) for partition, files in self.file_sizes(table).items()}
+        if table.partition:
+            self.write_note(f"rearranged_{table.name}", {now[key]: before[key] for key in now.keys() & before.keys()})
+
+    def start_change_feed(self, history: Table) -> None:
+        """From now on, list what every write does to the history in its table of `CHANGE_FEEDS`.
+
+        Change 0 adds the rows that it has now.
+        """
+        if self.versions:
+            raise ValueError(f"{self.root} keeps versions, which have no change feed; compare them instead.")
+        if not self.owns(CHANGE_FEEDS[history]):
+            self.load(history)
+            self.create(CHANGE_FEEDS[history], self.read(history).selectExpr("*", "1 AS sign", "0 AS change"), False)
+
+    @contextmanager
+    def _announcing(self, table: Table, changes: Callable[[], DataFrame]) -> Iterator[None]:
+        """If the table has a change feed, add the changes to it ahead of the write that makes them.
+
+        A write that fails may have made any part of them. So the next one begins by retracting what is not there.
+        """
+        if table not in CHANGE_FEEDS or not self.owns(feed := CHANGE_FEEDS[table]):
+            yield
+            return
+        confirmed = self.note(feed.name) or 0
+        number = max([confirmed, *self.days(feed)]) + 1
+        if number > confirmed + 1:
+            announced = self.read(feed, range(confirmed + 1, number)).drop("change")
+            untrue = retractions(announced, self.read(table, distinct_days(announced)))
+            self.append(feed, untrue.withColumn("change", F.lit(number)))
+            self.write_note(feed.name, number)
+            number += 1
+        self.append(feed, changes().withColumn("change", F.lit(number)))
+        yield
+        self.write_note(feed.name, number)
+
+    def _overwrite(self, table: Table, rows: DataFrame, partitions: Sequence[int] | None, balanced: bool) -> None:
+        path, writer = table_path(self.root, table), _writer(table, rows, balanced)
+        if self._own.is_versioned(table):
+            self.versions.write(path, writer, partial(in_partitions, partitions))
+            return
+        old_files = self._own.data_files(table, partitions).keys()
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
         # Dynamic overwrite passes over a partition that gets no rows, which shows in its old files being left.
-        if left := set(map(dirname, old_files.intersection(self._files.glob(data_files)))):
-            nothing = empty_table(self.spark, table).drop(table.partition or _PART)
+        if left := set(map(dirname, old_files & self._own.data_files(table, partitions).keys())):
+            nothing = empty_table(self.spark, table).drop(table.partition or PART)
             together(self.spark, *[partial(nothing.write.mode("overwrite").parquet, folder) for folder in left])
 
     def _recover(self) -> None:
@@ -182,28 +301,21 @@ class Warehouse:
                 if not self._files.exists(target := f"{dirname(staging)}/{basename(staged)}"):
                     self._files.rename(staged, target)
 
-    def _home(self, table: Table) -> str | None:
-        folders = filter(None, [self.root, self.source])
-        return next((folder for folder in folders if self._files.exists(table_path(folder, table))), None)
-
-    def _pattern(self, table: Table, partitions: Sequence[int] | None, home: str | None = None) -> str:
-        values = "*" if partitions is None else f"{{{','.join(map(str, partitions))}}}"
-        return f"{table_path(home or self.root, table)}/{table.partition or _PART}={values}"
 
-    def _folders(self, table: Table, partitions: Sequence[int] | None, home: str | None = None) -> list[str]:
-        """The folders of those partitions that exist."""
-        return self._files.glob(self._pattern(table, partitions, home))
+def digest(file_names: Sequence[str]) -> str:
+    """Stands for a set of data files. Every write gives its files new names."""
+    return hashlib.sha256("/".join(sorted(file_names)).encode()).hexdigest()[:16]
 
 
 def _writer(table: Table, rows: DataFrame, balanced: bool = False) -> DataFrameWriter:
-    """Write the table's own columns by endpoint, if it has one, and then in key order, which lets readers skip pages.
+    """Write the table's own columns in its `order`, which lets readers skip pages.
 
     Balancing evens out file sizes: a heavy day is split over many tasks, and light ones share a task.
     """
-    rows, partition = rows.to(table.schema), table.partition or _PART
+    rows, partition = rows.to(table.schema), table.partition or PART
     if partition not in table.types:
-        rows = rows.withColumn(partition, F.expr(table.filed_by) if table.filed_by else F.lit(_ALL))
+        rows = rows.withColumn(partition, F.expr(table.filed_by) if table.filed_by else F.lit(ALL))
     if balanced:
         rows = rows.hint("rebalance", partition) if table.partition else rows.hint("rebalance")
-    order = dict.fromkeys([partition, *{"endpoint"} & set(table.types), *table.key])
-    return rows.sortWithinPartitions(*order).write.partitionBy(partition)
+    writer = rows.sortWithinPartitions(partition, *table.order).write.partitionBy(partition)
+    return writer.option("parquet.page.row.count.limit", PAGE_ROWS) if table in HISTORIES else writer

@@ -1 +1,8 @@
-"""Structured Streaming jobs whose results do not depend on arrival order, batch boundaries or restarts."""
+"""Incremental jobs that resume where they stopped."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# Tasks carry the code that updates a key's state with them, so executors need not have this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,120 +1,101 @@
-"""Run a stream batch by batch, with a journal for what later batches need to know.
+"""Run a stream batch by batch, so that a batch costs what it holds and not what came before it.
 
-Spark hands a batch over again if the job stopped before finishing it. So every handler must leave the same result
-when it is repeated, which is easiest if it relies only on the batch and on what earlier batches journalled.
+What a job must remember of a key lives in Spark's state store, where a batch looks up just the keys that it has rows
+for. There is no watermark, so a late row always counts. Spark hands a batch over again if the job stopped before
+finishing it, with the state as it was. So every handler must leave the same result when it is repeated.
 """
 
-from collections.abc import Callable
-from dataclasses import dataclass, replace
+import json
+from collections.abc import Callable, Collection, Iterable, Iterator
+from dataclasses import dataclass
+from functools import cached_property
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.streaming.state import GroupState
+from pyspark.sql.types import StructType
 
-from tankledger.schemas import LONG, Table
+from tankledger.functions.days import among_days
+from tankledger.operators.joins import union_all
+from tankledger.schemas import Table
+from tankledger.sources.tables import stream_table
 from tankledger.sources.warehouse import Warehouse
 
-# These two are part of the layout of a job's tables: they cannot change once it has started.
-BUCKETS = 32
-FOLD_EVERY = 16
+STREAMS = "_streams"
 
+Update = Callable[[dict, Iterator[dict]], Iterable[dict]]
 
-def bucketed_table(name: str, types: dict[str, DataType], key: list[str]) -> Table:
-    """Declare a table that is filed by a hash of its first key column, so that a batch opens only what it touches."""
-    return Table(name, types, key, partition="bucket", filed_by=f"pmod(xxhash64({key[0]}), {BUCKETS})")
 
+def with_state(streams: Iterable[DataFrame], key: str, update: Update, returns: StructType | str) -> DataFrame:
+    """The rows that `update` yields when it is given a key's state and that key's new rows of all the streams.
 
-def touched_buckets(table: Table, rows: DataFrame) -> list[int]:
-    """The table's buckets that the keys of the rows fall into."""
-    return [bucket for (bucket,) in rows.selectExpr(table.filed_by).distinct().collect()]
-
-
-def journal_table(name: str, types: dict[str, DataType], key: list[str]) -> Table:
-    """Declare a table of a `Journal`."""
-    return bucketed_table(name, {**types, "batch_id": LONG}, key)
+    Rows come one by one, in no order, as dictionaries without their nulls. The state begins as an empty dictionary and
+    is changed in place. All of these travel as JSON, which unlike pandas keeps a bigint exact beside a null.
+    """
 
+    def on_key(_: tuple, chunks: Iterable[pd.DataFrame], held: GroupState) -> Iterator[pd.DataFrame]:
+        state = json.loads(held.get[0]) if held.exists else {}
+        emitted = list(update(state, (row for chunk in chunks for row in json.loads(f"[{','.join(chunk['row'])}]"))))
+        if state:
+            held.update((json.dumps(state, separators=(",", ":")),))
+        elif held.exists:
+            held.remove()
+        if emitted:
+            yield pd.DataFrame({"rows": [json.dumps(emitted)]})
 
-def _slots(table: Table) -> Table:
-    return replace(table, name=f"recent_{table.name}", partition="slot", filed_by=f"batch_id % {2 * FOLD_EVERY}")
+    rows = union_all(rows.select(key, F.to_json(F.struct("*")).alias("row")) for rows in streams)
+    updated = rows.groupBy(key).applyInPandasWithState(on_key, "rows string", "state string", "append", "NoTimeout")
+    returns = returns if isinstance(returns, str) else returns.toDDL()
+    return updated.select(F.inline(F.from_json("rows", f"array<struct<{returns}>>")))
 
 
 @dataclass(frozen=True)
-class Journal:
-    """One batch's view of a job's own tables.
+class Stream:
+    """A job that writes to a warehouse. Its position, state and own tables are kept under `_streams/<name>` there.
 
-    Batches take turns in a fixed number of slots, which every so often are folded into the table's buckets. So a batch
-    reads its own buckets and a few slots, however many batches came before it.
+    It takes in what has landed since its last run and stops, unless it is to look again `every_seconds`. Staying up
+    spares it loading its state anew.
     """
 
-    store: Warehouse
-    batch_id: int
-
-    def write(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Make `rows` this batch's part of the table, and return them as stored."""
-        rows = rows.withColumn("batch_id", F.lit(self.batch_id))
-        self.store.replace(_slots(table), rows, [self.batch_id % (2 * FOLD_EVERY)])
-        return self.own(table)
-
-    def own(self, table: Table) -> DataFrame:
-        """What this batch wrote, be it in an earlier attempt."""
-        return self._recent(table, self.batch_id, self.batch_id + 1).drop("batch_id")
-
-    def previous(self, table: Table) -> DataFrame:
-        """What the batch before this one wrote."""
-        return self._recent(table, self.batch_id - 1, self.batch_id).drop("batch_id")
-
-    def earlier(self, table: Table, touched: DataFrame) -> DataFrame:
-        """What the batches before this one wrote, at least for the keys of the touched rows. Call `fold` first."""
-        folded_until = self.batch_id - self.batch_id % FOLD_EVERY
-        folded = self.store.read(table, touched_buckets(table, touched) if folded_until else [])
-        return folded.union(self._recent(table, folded_until, self.batch_id)).drop("batch_id")
-
-    def fold(self, table: Table, compact: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
-        """If it is this batch's turn, add the latest slots to the buckets, keeping what `compact` leaves of them."""
-        if self.batch_id and not self.batch_id % FOLD_EVERY:
-            first = self.batch_id - FOLD_EVERY
-            recent = self._recent(table, first, self.batch_id)
-            buckets = touched_buckets(table, recent)
-            # An earlier attempt may have reached some of the buckets already.
-            older = self.store.read(table, buckets).where(f"batch_id < {first}")
-            self.store.replace(table, compact(older.union(recent)), buckets)
-
-    def _recent(self, table: Table, first: int, until: int) -> DataFrame:
-        slots = [number % (2 * FOLD_EVERY) for number in range(first, until)]
-        return self.store.read(_slots(table), slots).where(f"batch_id >= {first} AND batch_id < {until}")
-
-
-def generation_name(warehouse: Warehouse, name: str, source_versions: dict[str, str]) -> str:
-    """The name to run a job under that streams a warehouse table, which has these `versions` now.
-
-    A stream sees only new files, never the rows that a rewrite took away. So once a day that the job has read is
-    rewritten, by cleaning, a correction or a purge, it gets a new name and with it a fresh start.
-    """
-    noted = warehouse.note(name) or {"generation": 0, "versions": {}}
-    generation = noted["generation"] + (not noted["versions"].items() <= source_versions.items())
-    if source_versions != noted["versions"]:
-        warehouse.write_note(name, {"generation": generation, "versions": source_versions})
-    return f"{name}_{generation}"
-
-
-def run_until_caught_up(
-    rows: DataFrame,
-    warehouse: Warehouse,
-    name: str,
-    handle: Callable[[DataFrame, Journal], None],
-    output_mode: str = "append",
-) -> None:
-    """Pass everything that has landed since the job's last run to `handle`, then stop.
-
-    The job's position and journal are kept together under `_streams/<name>` in the warehouse.
-    """
-    folder = f"{warehouse.root}/_streams/{name}"
-    store = Warehouse(warehouse.spark, folder)
-    query = (
-        rows.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", f"{folder}/checkpoint")
-        .trigger(availableNow=True)
-        .foreachBatch(lambda batch, batch_id: handle(batch, Journal(store, batch_id)))
-        .start()
-    )
-    query.awaitTermination()
+    warehouse: Warehouse
+    name: str
+    every_seconds: int | None = None
+
+    @cached_property
+    def store(self) -> Warehouse:
+        return Warehouse(self.warehouse.spark, f"{self.warehouse.root}/{STREAMS}/{self.name}")
+
+    def seeds(self, table: Table, make: Callable[[], DataFrame]) -> DataFrame:
+        """Rows that the state begins with. They are made once, and all arrive in the first batch."""
+        if not self.store.has(table):
+            self.store.create(table, make(), balanced=False)
+        return stream_table(self.warehouse.spark, self.store.root, table)
+
+    def run(self, rows: DataFrame, handle: Callable[[DataFrame, int], None]) -> None:
+        """Pass each batch of the rows, and its number, to `handle`."""
+        pace = {"processingTime": f"{self.every_seconds} seconds"} if self.every_seconds else {"availableNow": True}
+        writer = rows.writeStream.option("checkpointLocation", f"{self.store.root}/checkpoint").trigger(**pace)
+        writer.foreachBatch(handle).start().awaitTermination()
+
+    def take_note_of(self, table: Table, days: Collection[int] | None = None) -> None:
+        """Note that the state knows of every row that the table, or these days of it, holds now."""
+        known = self.store.note(table.name) or {}
+        self.store.write_note(table.name, known | self.warehouse.fingerprints(table, days))
+
+    def revise(
+        self, table: Table, outgoing: DataFrame, incoming: DataFrame, days: list[int], contested: list[int]
+    ) -> None:
+        """Like `Warehouse.splice`, where the state says that only `contested` days can hold an outgoing row.
+
+        The other days are appended to without being read. That takes the state's word, so it is not done for a day that
+        another job, or a failed attempt, has written.
+        """
+        known, found = self.store.note(table.name) or {}, self.warehouse.fingerprints(table, days)
+        trusted = {day for day in days if found.get(str(day)) == known.get(str(day))}
+        if appended := trusted.difference(contested):
+            self.warehouse.append(table, incoming.where(among_days(table.partition, appended)).hint("rebalance"))
+        if rewritten := sorted(set(days) - appended):
+            self.warehouse.splice(table, outgoing, incoming.where(among_days(table.partition, rewritten)), rewritten)
+        if trusted:
+            self.take_note_of(table, trusted)

@@ -7,8 +7,7 @@ from tankledger.functions.days import day_of, floor_to
 from tankledger.schemas import DOUBLE, LONG, STRING, Table, longs
 from tankledger.sources.responses import envelopes
 from tankledger.sources.scratch import checkpoint_with
-from tankledger.sources.warehouse import Warehouse
-from tankledger.streaming.batches import Journal, run_until_caught_up
+from tankledger.streaming.batches import Stream
 
 WINDOW_SECONDS = 600
 
@@ -32,7 +31,7 @@ _SEEN = Table(
 )
 
 
-def track_api_health(responses: DataFrame, warehouse: Warehouse) -> None:
+def track_api_health(responses: DataFrame, stream: Stream) -> None:
     """Keep `API_HEALTH` current, counting each response once and in its own window however late it lands.
 
     A watermark would drop late rows, and without one the state store would hold every response id for ever. So a
@@ -40,11 +39,11 @@ def track_api_health(responses: DataFrame, warehouse: Warehouse) -> None:
     Counting distinct rows takes care of redeliveries, which have the original's fetch time, and of repeated batches.
     """
 
-    def handle(batch: DataFrame, journal: Journal) -> None:
+    def handle(batch: DataFrame, _: int) -> None:
         arrived, days = checkpoint_with(batch.distinct(), "collect_set(fetch_day)")
-        journal.store.append(_SEEN, arrived)
+        stream.store.append(_SEEN, arrived)
         windows = (
-            journal.store.read(_SEEN, days)
+            stream.store.read(_SEEN, days)
             .distinct()
             .groupBy("fetch_day", "window_start", "endpoint")
             .agg(
@@ -56,7 +55,7 @@ def track_api_health(responses: DataFrame, warehouse: Warehouse) -> None:
                 F.expr("count_if(status != 'ok') / count(*) AS failure_rate"),
             )
         )
-        warehouse.replace(API_HEALTH, windows, days)
+        stream.warehouse.replace(API_HEALTH, windows, days)
 
     summaries = envelopes(responses).withColumns(
         {
@@ -65,4 +64,4 @@ def track_api_health(responses: DataFrame, warehouse: Warehouse) -> None:
             "ids_requested": F.size("requested_ids"),
         }
     )
-    run_until_caught_up(summaries.drop("requested_ids", "error"), warehouse, "api_health", handle)
+    stream.run(summaries.drop("requested_ids", "error"), handle)

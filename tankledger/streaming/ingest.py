@@ -1,218 +1,114 @@
-"""Keep the two histories current from responses as they land.
+"""Keep the two histories current from responses as they land, on the days of the warehouse's own time zone.
 
-The result is as if all answers had been applied in fetch order, whenever they arrive. A late answer can show that
-a row saved for a later day was no change after all. So saved answers are journalled, and a batch replays them for
-the keys it touches. The history changes in place, so each journalled answer also records what a replay has to know
-of it as it was: the key's `opening_time`, and the `displaced` row of its day. The opening times of all keys are
-taken once, by the first batch; later ones open only the days that they have answers for.
+The result is as if all answers had been applied in fetch order, whenever they arrive. The history is read once, when
+the job first runs. From then on each player's state decides what their answers do (see `replay`). New rows are
+appended, and a day is only opened if one of its stored rows has to change.
 """
 
-from collections.abc import Callable
-from dataclasses import dataclass
-from typing import NamedTuple
+from dataclasses import replace
+from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
-
-from tankledger.functions.days import DAY, day_of, floor_to
-from tankledger.jobs.errors import log_problems
-from tankledger.operators.changes import (
-    ACCOUNT_CHANGED,
-    CLAN_COLUMNS,
-    TANK_CHANGED,
-    pair_known_times,
-    player_high_water,
-)
-from tankledger.operators.joins import broadcast_if_small, narrowed, union_all, upsert
-from tankledger.operators.snapshots import latest_fetched
+
+from tankledger.jobs.errors import log_rows
+from tankledger.operators.changes import CLAN_COLUMNS
+from tankledger.operators.joins import broadcast_if_small, union_all
 from tankledger.parallel import together
-from tankledger.schemas import INT, PAIR, PLAYER, PLAYERS, TANK_HISTORY, Table, longs
-from tankledger.sources.responses import ACCOUNT_INFO, CLAN_LOOKUP, FETCH_ORDER, TANK_STATS, Answers
+from tankledger.schemas import HISTORIES, PLAYER, PLAYERS, STRING, TANK_HISTORY, Table, longs
+from tankledger.sources.responses import ACCOUNT_INFO, CLAN_LOOKUP, TANK_STATS, Answers
 from tankledger.sources.scratch import checkpoint_with
-from tankledger.sources.warehouse import Warehouse
-from tankledger.streaming.batches import Journal, bucketed_table, journal_table, run_until_caught_up
-
-# An account document takes its clan from a lookup made at most this many seconds before or after it.
-LOOKUP_WINDOW = 600
-
-
-@dataclass(frozen=True)
-class _History:
-    """A history, the order in which its answers apply, its change rule, and the journal of its saved answers."""
-
-    table: Table
-    ids: list[str]
-    order: list[str]
-    known_times: Callable[[DataFrame], DataFrame]
-    changed: str
-    saved: Table
-
+from tankledger.sources.tables import empty_table
+from tankledger.streaming.batches import Stream, with_state
+from tankledger.streaming.replay import revise_slots
 
-class _Revision(NamedTuple):
-    """What a batch does to a history: each of the `slots`, a key and day, gets its saved row, or its displaced one."""
+# For each key, the battle time that its first answer has to beat, and the day of its newest row.
+OPENING_TIMES = {
+    table: Table(f"opening_{table.name}", longs([*table.ids, "known_time", "newest_date"]), table.ids)
+    for table in HISTORIES
+}
+# Rows that were stored before the job began and had to make way for an answer, which may yet be withdrawn.
+DISPLACED = {table: replace(table, name=f"displaced_{table.name}") for table in HISTORIES}
+# Players whose state is to be dropped.
+FORGOTTEN = Table("forgotten_players", longs(PLAYER), PLAYER)
 
-    days: list[int]
-    slots: DataFrame
-    saved: DataFrame
-    displaced: DataFrame
+_TIME_TO_BEAT = {PLAYERS: "max(last_battle_time)", TANK_HISTORY: "max_by(last_battle_time, collected_date)"}
 
 
-def _saved_answers(table: Table, answer: dict[str, DataType]) -> Table:
-    types = {**answer, **longs([*FETCH_ORDER, "opening_time"]), "displaced": table.schema}
-    return journal_table("saved_answers", types, table.key)
-
-
-_ACCOUNT = {name: kind for name, kind in PLAYERS.types.items() if name not in CLAN_COLUMNS}
-_CLAN = {name: PLAYERS.types[name] for name in CLAN_COLUMNS}
-
-_TANKS = _History(
-    table=TANK_HISTORY,
-    ids=PAIR,
-    order=[*FETCH_ORDER, "position"],
-    known_times=pair_known_times,
-    changed=TANK_CHANGED,
-    saved=_saved_answers(TANK_HISTORY, {**TANK_HISTORY.types, "position": INT}),
-)
-_PLAYERS = _History(
-    table=PLAYERS,
-    ids=PLAYER,
-    order=FETCH_ORDER,
-    known_times=player_high_water,
-    changed=ACCOUNT_CHANGED,
-    saved=_saved_answers(PLAYERS, _ACCOUNT),
-)
-# Only the latest of several lookups counts, so a repeated batch may append its own again.
-_LOOKUPS = Table("clan_lookups", longs([*PLAYER, *FETCH_ORDER, "fetch_day"]) | _CLAN, key=PLAYER, partition="fetch_day")
-
-
-def ingest_tanks(responses: DataFrame, warehouse: Warehouse) -> None:
+def ingest_tanks(responses: DataFrame, stream: Stream) -> None:
     """Apply a stream of responses to the tank history, for all players, and log what fails."""
+    answers = Answers(responses, zone=stream.warehouse.zone)
+    _ingest(stream, TANK_HISTORY, {"answer": answers.tanks()}, answers.problems(TANK_STATS))
 
-    def revise(batch: Answers, journal: Journal) -> _Revision:
-        saved = _journal_changes(_TANKS, batch.tanks(), warehouse, journal)
-        return _revision(_TANKS, saved, journal)
-
-    _ingest(responses, warehouse, TANK_HISTORY, revise, [TANK_STATS])
 
-
-def ingest_players(responses: DataFrame, warehouse: Warehouse) -> None:
+def ingest_players(responses: DataFrame, stream: Stream) -> None:
     """Apply a stream of responses to the player history, and log what fails.
 
-    Lookups are kept too, by fetch day, so that a document and its lookup find each other whichever lands first.
+    Lookups are part of the state, so that a document and its lookup find each other whichever lands first.
     """
+    answers = Answers(responses, zone=stream.warehouse.zone)
+    problems = answers.problems(ACCOUNT_INFO).union(answers.problems(CLAN_LOOKUP))
+    _ingest(stream, PLAYERS, {"answer": answers.players(), "lookup": answers.player_clans()}, problems)
 
-    def revise(batch: Answers, journal: Journal) -> _Revision:
-        lookups = batch.player_clans().withColumn("fetch_day", day_of("fetched_at"))
-        saved, _ = together(
-            warehouse.spark,
-            lambda: _journal_changes(_PLAYERS, batch.players(), warehouse, journal),
-            lambda: journal.store.append(_LOOKUPS, lookups),
-        )
-        reach = lookups.select("player_id", day_of(f"fetched_at - {LOOKUP_WINDOW}").alias("collected_date"))
-        revision = _revision(_PLAYERS, saved.select(reach.columns).union(reach), journal)
-        around = sorted({day + shift for day in revision.days for shift in (-DAY, 0, DAY)})
-        return revision._replace(saved=_with_nearby_clan(revision.saved, journal.store.read(_LOOKUPS, around)))
-
-    _ingest(responses, warehouse, PLAYERS, revise, [ACCOUNT_INFO, CLAN_LOOKUP])
-
-
-def _ingest(
-    responses: DataFrame,
-    warehouse: Warehouse,
-    table: Table,
-    revise: Callable[[Answers, Journal], _Revision],
-    endpoints: list[str],
-) -> None:
-    if warehouse.zone != "UTC":
-        raise ValueError(f"Streams go by UTC days. Use the daily cycle for a warehouse in {warehouse.zone}.")
-
-    def handle(landed: DataFrame, journal: Journal) -> None:
-        batch = Answers(landed)
-        batch.keep(*endpoints)
-        (days, slots, saved, displaced), *_ = together(
-            warehouse.spark,
-            lambda: revise(batch, journal),
-            lambda: log_problems(warehouse, batch, *endpoints),
-            lambda: warehouse.load(table),
-        )
-        if days:
-            warehouse.splice(table, slots, upsert(displaced, saved, table.key), days)
-
-    run_until_caught_up(responses, warehouse, f"ingest_{table.name}", handle)
-
-
-def _contenders(history: _History, answers: DataFrame) -> DataFrame:
-    """Per key and day, the only two answers that can end up stored or affect others.
 
-    These are the first with the day's greatest battle time, and the last without a time. Reducing to them before
-    the shuffle keeps the replay small even for an id that is fetched constantly.
-    """
-    direction = "if(last_battle_time IS NULL, 1, -1)"
-    precedence = f"struct(last_battle_time, {', '.join(f'{direction} * {name}' for name in history.order)})"
-    ranked = answers.selectExpr("*", "last_battle_time IS NULL AS untimed")
-    return latest_fetched(ranked, [*history.table.key, "untimed"], [precedence]).drop("untimed")
-
-
-def _replay(history: _History, answers: DataFrame, *tie_break: str) -> DataFrame:
-    """Add `saved`: whether the change rule keeps the answer, given the opening time and all answers before it."""
-    in_order = Window.partitionBy(history.ids).orderBy(*history.order, *tie_break)
-    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    known_time = F.greatest("opening_time", F.max("last_battle_time").over(before))
-    return answers.withColumn("known_time", known_time).withColumn("saved", F.expr(history.changed))
-
-
-def _journal_changes(history: _History, answers: DataFrame, warehouse: Warehouse, journal: Journal) -> DataFrame:
-    """Journal the batch's answers that are changes. More answers can only raise the bar, so the rest never will be."""
-    journal.fold(history.saved)
-    # An earlier attempt may have changed the history already, so its verdicts stand.
-    if not (decided := journal.own(history.saved)).isEmpty():
-        return decided
-    table, ids = history.table, history.ids
-    opening = bucketed_table("opening_times", longs([*ids, "known_time"]), ids)
-    if not journal.store.has(opening):
-        journal.store.create(opening, history.known_times(warehouse.read(table)))
-    contenders, count, days, buckets = checkpoint_with(
-        _contenders(history, answers), "count(*)", "collect_set(collected_date)", f"collect_set({opening.filed_by})"
-    )
-    touched = broadcast_if_small(contenders.select(ids), count)
-    rivals = journal.earlier(history.saved, contenders).join(touched, ids, "left_semi").drop("displaced")
-    opening_times = narrowed(journal.store.read(opening, buckets), contenders.select(ids), count)
-    # The history still shows a slot's opening row until the journal has an answer for it.
-    opening_rows = warehouse.read(table, days).select(*table.key, F.struct("*").alias("displaced"))
-    arrived = (
-        contenders.join(opening_times, ids, "left")
-        .where(history.changed)
-        .withColumnRenamed("known_time", "opening_time")
-        .withColumn("is_new", F.lit(True))
+def _opening_times(stream: Stream, table: Table) -> DataFrame:
+    rows = stream.warehouse.read(table)
+    stream.warehouse.load(table)
+    stream.take_note_of(table)
+    return rows.groupBy(table.ids).agg(
+        F.expr(f"{_TIME_TO_BEAT[table]} AS known_time"), F.expr("max(collected_date) AS newest_date")
     )
-    saved = _replay(history, union_all([arrived, rivals]), "is_new").where("is_new AND saved")
-    with_displaced = saved.join(opening_rows.join(rivals, table.key, "left_anti"), table.key, "left")
-    return journal.write(history.saved, with_displaced)
 
 
-def _revision(history: _History, touched: DataFrame, journal: Journal) -> _Revision:
-    """Judge anew the journalled answers of the touched keys, from each key's first touched day on."""
-    since = touched.groupBy(history.ids).agg(F.min("collected_date").alias("since"))
-    journalled = journal.earlier(history.saved, touched).union(journal.own(history.saved))
-    replayed = _replay(history, journalled.join(since, history.ids)).where("collected_date >= since")
-    replayed, days, count = checkpoint_with(replayed, "collect_set(collected_date)", "count(*)")
-    slots = broadcast_if_small(replayed.select(history.table.key), count)
-    saved = latest_fetched(replayed.where("saved").drop("displaced"), history.table.key, history.order)
-    return _Revision(days, slots, saved, replayed.where("displaced IS NOT NULL").select("displaced.*").distinct())
+def _days_with(*actions: str) -> str:
+    return f"collect_set(if(action IN ({', '.join(map(repr, actions))}), collected_date, NULL))"
 
 
-def _with_nearby_clan(documents: DataFrame, lookups: DataFrame) -> DataFrame:
-    """Add the clan of the latest lookup within the window of each document, of which there is one per player and day.
+def _ingest(stream: Stream, table: Table, rows_by_kind: dict[str, DataFrame], problems: DataFrame) -> None:
+    warehouse, zone = stream.warehouse, stream.warehouse.zone
+    # The state goes by days, so a warehouse that moves to another zone gets a new one.
+    stream = replace(stream, name=f"{stream.name}_{zone.replace('/', '_')}")
+    store, displaced = stream.store, DISPLACED[table]
 
-    Time is cut into slices as long as the window, so that a lookup meets only documents that can be near it.
-    """
-    own_slice = floor_to("fetched_at", LOOKUP_WINDOW)
-    near_slices = F.explode(F.sequence(own_slice - LOOKUP_WINDOW, own_slice + LOOKUP_WINDOW, F.lit(LOOKUP_WINDOW)))
-    times = documents.select(*PLAYERS.key, F.col("fetched_at").alias("document_at"), near_slices.alias("slice"))
-    nearby = (
-        lookups.withColumn("slice", own_slice)
-        .join(times, ["player_id", "slice"])
-        .where(f"abs(fetched_at - document_at) <= {LOOKUP_WINDOW}")
-    )
-    return documents.join(latest_fetched(nearby, PLAYERS.key).select(*PLAYERS.key, *CLAN_COLUMNS), PLAYERS.key, "left")
+    def handle(batch: DataFrame, number: int) -> None:
+        batch, failures, count, days, contested, displacing, restoring, relabelling = checkpoint_with(
+            batch,
+            "count(problem)",
+            "count(action)",
+            "collect_set(collected_date)",
+            _days_with("displace", "replace", "restore", "relabel"),
+            *map(_days_with, ["displace", "restore", "relabel"]),
+        )
+
+        def slots(condition: str, *columns: str) -> DataFrame:
+            return broadcast_if_small(batch.where(condition).select(*table.key, *columns), count)
+
+        def write_history() -> None:
+            # An earlier attempt may have gone on to write its own rows into these slots.
+            if displacing and store.note("displaced") != number:
+                store.append(displaced, warehouse.read(table, displacing).join(slots("action = 'displace'"), table.key))
+                store.write_note("displaced", number)
+            incoming = [batch.where("action IN ('add', 'displace', 'replace')").select(table.columns)]
+            if restoring:
+                kept = store.read(displaced, restoring).distinct()
+                incoming.append(kept.join(slots("action = 'restore'"), table.key))
+            if relabelling:
+                clans = slots("action = 'relabel'", *CLAN_COLUMNS)
+                incoming.append(warehouse.read(table, relabelling).drop(*CLAN_COLUMNS).join(clans, table.key))
+            stream.revise(table, slots("action IS NOT NULL"), union_all(incoming), days, contested)
+
+        def write_log() -> None:
+            if failures:
+                log_rows(warehouse, batch.where("problem IS NOT NULL").select("problem.*"))
+
+        with warehouse.transaction(f"{stream.name} batch {number}"):
+            together(warehouse.spark, write_history, write_log)
+
+    rows_by_kind = rows_by_kind | {
+        "opening": stream.seeds(OPENING_TIMES[table], partial(_opening_times, stream, table)),
+        "forget": stream.seeds(FORGOTTEN, partial(empty_table, warehouse.spark, FORGOTTEN)),
+    }
+    streams = [rows.withColumn("kind", F.lit(kind)) for kind, rows in rows_by_kind.items()]
+    revise = partial(revise_slots, table is PLAYERS)
+    revisions = with_state(streams, "player_id", revise, table.schema.add("action", STRING))
+    stream.run(union_all([revisions, problems.select(F.struct("*").alias("problem"))]), handle)

@@ -1,16 +1,17 @@
 """A feed of players joining and leaving clans, from rosters as they land."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterator
+from operator import itemgetter
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tankledger.functions.days import day_of, floor_to
+from tankledger.functions.days import day_of
 from tankledger.operators.joins import lookup_side, union_all
-from tankledger.operators.snapshots import latest_fetched
 from tankledger.schemas import CLAN_MEMBERS, CLANS, LONG, STRING, Table, longs
 from tankledger.sources.responses import FETCH_ORDER, Answers
 from tankledger.sources.scratch import checkpoint_with
-from tankledger.sources.warehouse import Warehouse
-from tankledger.streaming.batches import Journal, bucketed_table, journal_table, run_until_caught_up
+from tankledger.streaming.batches import Stream, with_state
 
 ROSTER_CHANGES = Table(
     "roster_changes",
@@ -18,65 +19,79 @@ ROSTER_CHANGES = Table(
     key=["response_id", "clan_id", "player_id"],
     partition="fetch_day",
 )
-_ROSTERS = journal_table(
-    "rosters", {**longs(["clan_id", *FETCH_ORDER]), "roster": CLANS.types["members_ids"]}, ["clan_id"]
-)
-_OPENING_MEMBERS = bucketed_table("opening_members", CLAN_MEMBERS.types, ["clan_id"])
-# A clan's rosters are ordered in slices of this many seconds, so that a clan fetched very often is shared out.
-_SLICE = 600
+# A roster fits in a response, but a clan's membership rows have no such bound. With more than this many they stay in
+# a table, and the clan's `opening` roster is null.
+LARGEST_OPENING = 10_000
 
+_OPENING_ROSTERS = Table("opening_rosters", {"clan_id": LONG, "opening": CLANS.types["members_ids"]}, ["clan_id"])
+_LARGE_CLANS = Table("members_of_large_clans", CLAN_MEMBERS.types, ["clan_id"])
+_COMPARISON = """clan_id bigint, fetched_at bigint, response_id bigint, roster array<bigint>, previous array<bigint>,
+    is_redone boolean"""
 
-def track_rosters(responses: DataFrame, warehouse: Warehouse) -> None:
-    """Keep `ROSTER_CHANGES` equal to the differences between each clan's consecutive rosters in fetch order.
 
-    A clan's first roster is compared with the membership table as it was when the job first ran. A roster that
-    lands late also changes what the next one is compared with, so a clan is redone from its earliest new roster on.
+def _compare_rosters(clan: dict, rows: Iterator[dict]) -> Iterator[dict]:
+    """Yield each new roster with the one before it, and each known one that now has another before it.
+
+    The state keeps each roster as the players in which it differs from the one before.
     """
+    known, roster = {}, set()
+    for *fetch, differing in clan.get("fetches", ()):
+        known[tuple(fetch)] = roster = roster ^ set(differing)
+    rosters = dict(known)
+    for row in rows:
+        if "roster" in row:
+            rosters[itemgetter(*FETCH_ORDER)(row)] = set(row["roster"])
+        else:
+            clan["opening"] = row.get("opening")
+    clan["fetches"], previous, follows_new = [], clan.get("opening", []), False
+    for fetch, roster in sorted(rosters.items()):
+        if follows_new or fetch not in known:
+            comparison = {"roster": list(roster), "previous": previous, "is_redone": fetch in known}
+            yield dict(zip(FETCH_ORDER, fetch), clan_id=row["clan_id"], **comparison)
+        clan["fetches"].append([*fetch, sorted(roster ^ set(previous if clan["fetches"] else ()))])
+        previous, follows_new = list(roster), fetch not in known
+
+
+def _opening_rosters(stream: Stream) -> DataFrame:
+    members = stream.warehouse.read(CLAN_MEMBERS).where("clan_id IS NOT NULL")
+    large = lookup_side(members.groupBy("clan_id").count().where(f"count > {LARGEST_OPENING}").select("clan_id"))
+    stream.store.replace(_LARGE_CLANS, members.join(large, "clan_id", "left_semi"))
+    others = members.join(large, "clan_id", "left_anti").groupBy("clan_id")
+    return union_all([others.agg(F.collect_list("player_id").alias("opening")), large])
+
 
-    def handle(batch: DataFrame, journal: Journal) -> None:
-        if journal.batch_id == 0:
-            journal.store.replace(_OPENING_MEMBERS, warehouse.read(CLAN_MEMBERS).where("clan_id IS NOT NULL"))
-        journal.fold(_ROSTERS)
-        roster = F.expr("array_distinct(array_compact(members_ids))")
-        arrived = journal.write(_ROSTERS, Answers(batch).clans().withColumn("roster", roster))
-        since = arrived.groupBy("clan_id").agg(F.min("fetched_at").alias("since"))
-        known = journal.earlier(_ROSTERS, arrived).union(arrived)
-        # Rebalancing keeps the steps that follow from inheriting the join's one task per clan.
-        rosters = _with_previous(known.join(lookup_side(since), "clan_id").hint("rebalance"))
-        rosters, days, buckets = checkpoint_with(rosters, "collect_set(fetch_day)", f"collect_set({_ROSTERS.filed_by})")
-        if days:
-            redone = rosters.select("fetch_day", "response_id", "clan_id")
-            movements = _movements(rosters, journal.store.read(_OPENING_MEMBERS, buckets))
-            warehouse.splice(ROSTER_CHANGES, redone, movements, days)
-
-    run_until_caught_up(responses, warehouse, "roster_changes", handle)
-
-
-def _with_previous(rosters: DataFrame) -> DataFrame:
-    """Each clan's rosters from `since` on, once each, with the `previous` roster; null for the very first."""
-    # Redeliveries merge, and of all older rosters only the last is needed.
-    recent = rosters.withColumn("recent_id", F.expr("if(fetched_at >= since, response_id, NULL)"))
-    needed = latest_fetched(recent, ["clan_id", "recent_id"]).withColumn("slice", floor_to("fetched_at", _SLICE))
-    key = ["clan_id", "slice"]
-    carried_in = latest_fetched(needed, key).select(
-        *key, F.lag("roster").over(Window.partitionBy("clan_id").orderBy("slice")).alias("carried_in")
-    )
-    previous = F.coalesce(F.lag("roster").over(Window.partitionBy(key).orderBy(FETCH_ORDER)), "carried_in")
-    return (
-        needed.join(carried_in, key)
-        .withColumns({"previous": previous, "fetch_day": day_of("fetched_at")})
-        .where("recent_id IS NOT NULL")
-        .select("clan_id", *FETCH_ORDER, "fetch_day", "roster", "previous")
-    )
-
-
-def _movements(rosters: DataFrame, members: DataFrame) -> DataFrame:
-    # A roster fits in a response, so two are compared as arrays. A clan's membership rows have no such bound.
-    first = rosters.where("previous IS NULL")
+def _movements(rosters: DataFrame, members: DataFrame | None) -> DataFrame:
+    """The differences between each roster and its `previous` one, or the `members` if that is null."""
     parts = [
         ("joined", rosters.selectExpr("*", "explode(array_except(roster, previous)) AS player_id")),
         ("left", rosters.selectExpr("*", "explode(array_except(previous, roster)) AS player_id")),
-        ("joined", first.selectExpr("*", "explode(roster) AS player_id").join(members, members.columns, "left_anti")),
-        ("left", members.join(first, "clan_id").where("NOT array_contains(roster, player_id)")),
     ]
+    if members is not None:
+        first = rosters.where("previous IS NULL")
+        listed = first.selectExpr("*", "explode(roster) AS player_id")
+        parts.append(("joined", listed.join(members, members.columns, "left_anti")))
+        parts.append(("left", members.join(first, "clan_id").where("NOT array_contains(roster, player_id)")))
     return union_all(rows.withColumn("movement", F.lit(name)).select(ROSTER_CHANGES.columns) for name, rows in parts)
+
+
+def track_rosters(responses: DataFrame, stream: Stream) -> None:
+    """Keep `ROSTER_CHANGES` equal to the differences between each clan's consecutive rosters in fetch order.
+
+    A clan's first roster is compared with the membership table as it was when the job first ran. A roster that
+    lands late also changes what the next one is compared with, so that one's movements are replaced.
+    """
+
+    def handle(batch: DataFrame, _: int) -> None:
+        rosters, days, contested, of_large_clans = checkpoint_with(
+            batch.withColumn("fetch_day", day_of("fetched_at")),
+            "collect_set(fetch_day)",
+            "collect_set(if(is_redone, fetch_day, NULL))",
+            "count_if(previous IS NULL)",
+        )
+        movements = _movements(rosters, stream.store.read(_LARGE_CLANS) if of_large_clans else None)
+        stream.revise(ROSTER_CHANGES, rosters.select("fetch_day", "response_id", "clan_id"), movements, days, contested)
+
+    roster = "array_distinct(array_compact(members_ids)) AS roster"
+    rosters = Answers(responses).clans().selectExpr("clan_id", *FETCH_ORDER, roster)
+    opening = stream.seeds(_OPENING_ROSTERS, lambda: _opening_rosters(stream))
+    stream.run(with_state([rosters, opening], "clan_id", _compare_rosters, _COMPARISON), handle)

@@ -1,49 +1,54 @@
-"""Each player's streaks of play, from snapshots as they arrive."""
+"""Each player's streaks of play, kept current from the changes to the player history."""
+
+from collections.abc import Iterable, Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tankledger.functions.days import DAY
-from tankledger.schemas import PLAYER, longs
-from tankledger.sources.scratch import checkpoint_with
-from tankledger.sources.warehouse import Warehouse
-from tankledger.streaming.batches import Journal, bucketed_table, generation_name, run_until_caught_up
+from tankledger.operators.signed import net_changes
+from tankledger.schemas import INT, Table, longs
+from tankledger.streaming.batches import with_state
+from tankledger.streaming.changes import Following, apply_change, present
 
 LONGEST_PAUSE = 3 * DAY
 
-STREAKS = bucketed_table(
-    "activity_streaks",
-    longs(["player_id", "first_battle_time", "last_battle_time", "sightings"]),
-    key=["player_id", "first_battle_time"],
-)
+_STREAK = ["player_id", "first_battle_time", "last_battle_time", "sightings"]
+STREAK_CHANGES = Table("streak_changes", longs([*_STREAK, "batch"]) | {"sign": INT}, _STREAK[:2], partition="batch")
+
 
+def _streaks(times: Iterable[int | None]) -> set[tuple[int, int, int]]:
+    """The first and last time and the size of each stretch of distinct positive times without a long pause."""
+    streaks = []
+    for time in sorted({time for time in times if time and time > 0}):
+        if streaks and time - streaks[-1][1] <= LONGEST_PAUSE:
+            streaks[-1] = streaks[-1][0], time, streaks[-1][2] + 1
+        else:
+            streaks.append((time, time, 1))
+    return set(streaks)
 
-def split_into_streaks(players: DataFrame) -> DataFrame:
-    """Cut each player's sorted `times` wherever the pause is longer than `LONGEST_PAUSE`."""
-    edges = f"""filter(sequence(0, size(times)), i ->
-        i IN (0, size(times)) OR get(times, i) - get(times, i - 1) > {LONGEST_PAUSE})"""
-    streaks = """transform(sequence(1, size(edges) - 1), i -> struct(
-        times[edges[i - 1]] AS first_battle_time,
-        times[edges[i] - 1] AS last_battle_time,
-        bigint(edges[i] - edges[i - 1]) AS sightings))"""
-    return players.withColumn("edges", F.expr(edges)).selectExpr("player_id", f"inline({streaks})")
 
+def _revise_streaks(series: dict, changes: Iterator[dict]) -> Iterator[dict]:
+    before = _streaks(present(series).values())
+    for change in changes:
+        apply_change(series, change, change.get("last_battle_time"))
+    after = _streaks(present(series).values())
+    for streak in before ^ after:
+        yield dict(zip(_STREAK, (change["player_id"], *streak)), sign=1 if streak in after else -1)
 
-def track_streaks(snapshots: DataFrame, warehouse: Warehouse, source_versions: dict[str, str]) -> None:
-    """Keep `STREAKS` current from a stream of player snapshots.
 
-    The stream's state is each player's set of battle times, at most one per day. Nothing less will do, since a late
-    row may repeat any of them or join two streaks. A batch rewrites only the buckets of the players that it saw.
+def track_streaks(history: Following) -> DataFrame:
+    """Bring the streaks up to date with the player history, and return them.
+
+    The state has each player's battle time for each day, since a late row may repeat any of them or join two streaks.
+    A batch only writes down the streaks that it ends and begins, as signed rows in `STREAK_CHANGES`.
     """
+    store = history.stream.store
 
-    def handle(batch: DataFrame, journal: Journal) -> None:
-        updated, buckets = checkpoint_with(batch, f"collect_set({STREAKS.filed_by})")
-        if journal.batch_id:
-            warehouse.splice(STREAKS, updated.select(PLAYER), split_into_streaks(updated), buckets)
-        else:
-            warehouse.replace(STREAKS, split_into_streaks(updated))
+    def handle(batch: DataFrame, number: int) -> None:
+        store.replace(STREAK_CHANGES, batch.withColumn("batch", F.lit(number)), [number])
 
-    times = F.expr("sort_array(collect_set(last_battle_time)) AS times")
-    players = snapshots.where("last_battle_time > 0").groupBy(PLAYER).agg(times)
-    name = generation_name(warehouse, "activity_streaks", source_versions)
-    run_until_caught_up(players, warehouse, name, handle, "update")
+    times = history.changes.select("player_id", "collected_date", "last_battle_time", "sign", "change")
+    history.stream.run(with_state([times], "player_id", _revise_streaks, STREAK_CHANGES.schema), handle)
+    history.caught_up()
+    return net_changes(store.read(STREAK_CHANGES).drop("batch")).drop("sign")

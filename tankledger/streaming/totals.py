@@ -1,58 +1,83 @@
-"""Each tank's lifetime totals, kept current from snapshots as they arrive.
+"""Each tank's lifetime totals, kept current from the changes to the tank history.
 
-A batch journals its pairs' newest rows, looks up what those pairs contributed before, and adds the difference to the
-running totals. Folding the journal keeps one row per pair, so lookups go through little more than the current pairs
-of the touched buckets however long the history grows.
+The state has an entry per player with the counters of each of their snapshots. So when a pair's newest row is replaced
+or taken out, what it contributed and what takes its place are both at hand, and the difference is added to the
+running totals.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tankledger.functions.metrics import sums
-from tankledger.operators.joins import broadcast_if_small
-from tankledger.operators.snapshots import exclude_blacklist, latest_snapshot, latest_where
+from tankledger.operators.signed import changes_between, net_changes
 from tankledger.operators.totals import RUNNING_TOTALS, from_running_totals, signed_sums
-from tankledger.schemas import BLACKLIST, COUNTERS, PAIR, Table, longs
-from tankledger.sources.warehouse import Warehouse
-from tankledger.streaming.batches import Journal, generation_name, journal_table, run_until_caught_up
+from tankledger.schemas import BLACKLIST, COUNTERS, INT, PAIR, Table, longs
+from tankledger.sources.scratch import checkpoint_with
+from tankledger.streaming.batches import Stream, with_state
+from tankledger.streaming.changes import Following, apply_change, present
 
 LIVE_TANK_TOTALS = Table(
     "tanks_stats_live", longs(["tank_id", "last_collected_date", "players_count", *COUNTERS]), key=["tank_id"]
 )
-_STATE = ["collected_date", *COUNTERS]
-_PAIRS = journal_table("pairs", longs([*PAIR, *_STATE]), PAIR)
-_RUNNING = journal_table("running_totals", longs(["tank_id", "collected_date", *RUNNING_TOTALS]), ["tank_id"])
+LISTINGS = Table("listings", longs(PAIR) | {"sign": INT}, PAIR)
+# Totals are kept by the day of the rows in them, so that a tank's last day is still known after rows have gone. The
+# catalogue and the calendar bound their number. Batches take turns in two slots, and each reads the other's.
+_BY_DAY = ["tank_id", "collected_date"]
+_RUNNING = Table("running_totals", longs([*_BY_DAY, *RUNNING_TOTALS, "slot"]), _BY_DAY, partition="slot")
+
 
+def _replace_contributions(garage: dict, changes: Iterator[dict]) -> Iterator[dict]:
+    """Apply a player's changes, and yield with their signs the old and new contribution of each pair that differs."""
 
-def track_tank_totals(snapshots: DataFrame, warehouse: Warehouse, source_versions: dict[str, str]) -> None:
-    """Keep `LIVE_TANK_TOTALS` current from a stream of tank snapshots, leaving out blacklisted pairs."""
+    def contribution(pair: dict) -> tuple | None:
+        return None if pair["listed"] > 0 else max(present(pair["days"]).items(), default=None)
 
-    def handle(batch: DataFrame, journal: Journal) -> None:
-        journal.fold(_PAIRS, lambda rows: latest_snapshot(rows, PAIR))
-        arrived = journal.write(_PAIRS, latest_snapshot(batch, PAIR))
-        if journal.batch_id:
-            changes = _per_tank(_replacements(journal.earlier(_PAIRS, arrived), arrived), signed_sums())
-            running = _per_tank(journal.previous(_RUNNING).unionByName(changes), sums(RUNNING_TOTALS))
+    before = {}
+    for change in changes:
+        pair = garage.setdefault(tank := str(change["tank_id"]), {"listed": 0, "days": {}})
+        if tank not in before:
+            before[tank] = contribution(pair)
+        if "counters" in change:
+            apply_change(pair["days"], change, change["counters"])
         else:
-            running = _per_tank(arrived.withColumn("sign", F.lit(1)), signed_sums())
-        columns = ["tank_id", "collected_date AS last_collected_date", *from_running_totals()]
-        warehouse.replace(LIVE_TANK_TOTALS, journal.write(_RUNNING, running).selectExpr(*columns))
+            pair["listed"] += change["sign"]
+    for tank, old in before.items():
+        if (new := contribution(garage[tank])) != old:
+            for sign, (day, counters) in filter(all, [(-1, old), (1, new)]):
+                yield {"tank_id": int(tank), "collected_date": day, "sign": sign, "counters": counters}
+
 
-    unlisted = exclude_blacklist(snapshots, warehouse.read(BLACKLIST)).select(*PAIR, *_STATE)
-    run_until_caught_up(unlisted, warehouse, generation_name(warehouse, "tank_totals", source_versions), handle)
+def _listings(stream: Stream) -> DataFrame:
+    """The blacklist as a stream of signed pairs. Each run adds how it was edited since the one before."""
+    listed = stream.warehouse.read(BLACKLIST).dropna().distinct()
+    if stream.store.has(LISTINGS):
+        edits = changes_between(net_changes(stream.store.read(LISTINGS)).drop("sign"), listed)
+        edits, count = checkpoint_with(edits, "count(*)")
+        if count:
+            stream.store.append(LISTINGS, edits)
+    return stream.seeds(LISTINGS, lambda: listed.withColumn("sign", F.lit(1)))
 
 
-def _per_tank(rows: DataFrame, totals: list[Column]) -> DataFrame:
-    return rows.groupBy("tank_id").agg(F.expr("max(collected_date) AS collected_date"), *totals)
+def track_tank_totals(history: Following) -> None:
+    """Keep `LIVE_TANK_TOTALS` equal to the lifetime totals of the tank history, without blacklisted pairs."""
+    stream, store = history.stream, history.stream.store
 
+    def handle(batch: DataFrame, number: int) -> None:
+        counters = [f"counters[{place}] AS {name}" for place, name in enumerate(COUNTERS)]
+        running = batch.selectExpr(*_BY_DAY, "sign", *counters).groupBy(_BY_DAY).agg(*signed_sums())
+        if number:
+            earlier = store.read(_RUNNING, [(number - 1) % 2]).drop("slot")
+            running = running.unionByName(earlier).groupBy(_BY_DAY).agg(*sums(RUNNING_TOTALS))
+        running = running.where("players_count > 0").withColumn("slot", F.lit(number % 2))
+        store.replace(_RUNNING, running, [number % 2], balanced=False)
+        last_day = F.max("collected_date").alias("last_collected_date")
+        totals = store.read(_RUNNING, [number % 2]).groupBy("tank_id").agg(last_day, *sums(RUNNING_TOTALS))
+        totals = totals.selectExpr("tank_id", "last_collected_date", *from_running_totals())
+        stream.warehouse.replace(LIVE_TANK_TOTALS, totals, balanced=False)
 
-def _replacements(held: DataFrame, arrived: DataFrame) -> DataFrame:
-    """For each arrived pair, its newest row with `sign` 1 and its newest so far with -1. A late row cancels out."""
-    touched = held.join(broadcast_if_small(arrived.select(PAIR), arrived.count()), PAIR, "left_semi")
-    rows = touched.withColumn("was_held", F.lit(True)).unionByName(arrived, allowMissingColumns=True)
-    return (
-        latest_where(rows, PAIR, _STATE, now="true", so_far="was_held")
-        .selectExpr("tank_id", "stack(2, 1, now, -1, so_far) AS (sign, state)")
-        .where("state IS NOT NULL")
-        .select("tank_id", "sign", "state.*")
-    )
+    snapshots = history.changes.select(*PAIR, "collected_date", "sign", "change", F.array(COUNTERS).alias("counters"))
+    returns = "tank_id bigint, collected_date bigint, sign int, counters array<bigint>"
+    stream.run(with_state([snapshots, _listings(stream)], "player_id", _replace_contributions, returns), handle)
+    history.caught_up()

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from tankledger.session import local_session
+from tankledger.sources.tables import Folder
 from tests.awkward_data import awkward_tables
 from tests.support import write_tables
 
@@ -57,6 +58,23 @@ def plans_run(spark):
     return lambda: "\n".join(run.physicalPlanDescription() for run in executions() if run.executionId() > before)
 
 
+@pytest.fixture
+def bytes_read(spark):
+    """Gives the bytes that the session has read from files so far, state and checkpoints included."""
+    # Vectored reads would pass the counter by.
+    spark.conf.set("parquet.hadoop.vectored.io.enabled", "false")
+    yield lambda: sum(counts.getBytesRead() for counts in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
+    spark.conf.unset("parquet.hadoop.vectored.io.enabled")
+
+
+@pytest.fixture
+def opened(monkeypatch):
+    """The folders and files that tables have been read from since the test began."""
+    paths, read_parts = [], Folder.read_parts
+    monkeypatch.setattr(Folder, "read_parts", lambda *arguments: paths.extend(arguments[2]) or read_parts(*arguments))
+    return paths
+
+
 @pytest.fixture(scope="session")
 def samples() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])

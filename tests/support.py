@@ -2,6 +2,7 @@
 
 import json
 import math
+import os
 from collections.abc import Callable, Iterable
 from contextlib import suppress
 from pathlib import Path
@@ -46,6 +47,15 @@ def write_tables(folder: Path, **rows: list[dict]) -> str:
     return str(folder)
 
 
+def land(data_dir: Path, table: Table, rows: Iterable[dict]) -> None:
+    """Add a file with the rows to the table's folder."""
+    folder = data_dir / f"{table.name}.parquet"
+    folder.mkdir(parents=True, exist_ok=True)
+    path = folder / f"landed-{(number := len(list(folder.iterdir())))}.parquet"
+    pq.write_table(arrow_table(table, rows), path)
+    os.utime(path, (TODAY + number, TODAY + number))
+
+
 def response(number: int, endpoint: str, fetched_at: int, data: dict) -> dict:
     """A good response that answers the ids of `data`."""
     body = json.dumps({"status": "ok", "data": data})
@@ -68,10 +78,10 @@ def run_with_stops(monkeypatch, job: Callable[[], DataFrame]) -> DataFrame:
     stops = set()
 
     def stopping(method: Callable) -> Callable:
-        def write(warehouse, target, *arguments):
+        def write(warehouse, target, *arguments, **options):
             place = warehouse.root, target.name if isinstance(target, Table) else f"{target}{arguments}"
             if isinstance(target, Table) or place in stops:
-                method(warehouse, target, *arguments)
+                method(warehouse, target, *arguments, **options)
             if place not in stops:
                 stops.add(place)
                 raise Stop

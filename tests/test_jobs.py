@@ -91,8 +91,8 @@ class StoppingWarehouse(Warehouse):
             self.stops.add((self.finished, table.name))
             raise Stop
 
-    def replace(self, table, *arguments):
-        super().replace(table, *arguments)
+    def replace(self, table, *arguments, **options):
+        super().replace(table, *arguments, **options)
         self.stop_once(table)
 
     def append(self, table, rows):

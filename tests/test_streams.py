@@ -1,27 +1,25 @@
 """Streams give the batch result whatever the arrival order, the batch boundaries and the restarts."""
 
-import pyarrow.parquet as pq
+import json
+
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.errors import StreamingQueryException
 
+from tankledger.jobs.upkeep import move_to_zone
 from tankledger.plans import streams, streams_sql
 from tankledger.plans.aggregates import tank_lifetime_stats
 from tankledger.plans.refresh import clean_tank_history, import_tables
 from tankledger.schemas import ERROR_LOG, PLAYERS, RESPONSES, TANK_HISTORY
-from tankledger.sources import warehouse as warehouse_module
 from tankledger.sources.responses import ACCOUNT_INFO, CLAN_INFO, CLAN_LOOKUP, TANK_STATS
-from tankledger.sources.tables import read_stored
 from tankledger.sources.warehouse import Warehouse
-from tankledger.streaming import batches
-from tankledger.streaming.streaks import LONGEST_PAUSE
+from tankledger.streaming import rosters
+from tankledger.streaming.batches import Stream
+from tankledger.streaming.replay import LOOKUP_WINDOW, revise_slots
+from tankledger.streaming.streaks import LONGEST_PAUSE, STREAK_CHANGES
 from tests.awkward_data import awkward_tables
-from tests.support import TODAY, arrow_table, assert_matches_sql, data_files, day, response, values, write_tables
-
-
-def land(data_dir, table, rows):
-    folder = data_dir / f"{table.name}.parquet"
-    folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(table, rows), folder / f"landed-{len(list(folder.iterdir()))}.parquet")
+from tests.support import TODAY, assert_matches_sql, data_files, day, frame, land, response, values, write_tables
 
 
 @pytest.mark.parametrize(
@@ -37,23 +35,25 @@ def land(data_dir, table, rows):
     ids=lambda value: getattr(value, "__name__", ""),
 )
 def test_shuffled_input_with_a_crash_and_restarts(spark, tmp_path, monkeypatch, job, table, sql):
-    monkeypatch.setattr(batches, "FOLD_EVERY", 1)
+    monkeypatch.setattr(rosters, "LARGEST_OPENING", 3)
     data_dir, out, tables = tmp_path / "in", tmp_path / "out", awkward_tables(3)
     first, second, third = (tables[table.name][start::3] for start in range(3))
     land(data_dir, table, first)
     job(spark, write_tables(data_dir, **tables), out)
 
-    replace = Warehouse.replace
+    def crashing_after_the_result(write):
+        def write_and_crash(warehouse, written, *arguments, **options):
+            write(warehouse, written, *arguments, **options)
+            if warehouse.root == str(out) or written is STREAK_CHANGES:
+                raise RuntimeError("made to fail")
 
-    def crash_after_writing_the_result(warehouse, *arguments):
-        replace(warehouse, *arguments)
-        if warehouse.root == str(out):
-            raise RuntimeError("made to fail")
+        return write_and_crash
 
     land(data_dir, table, second)
     land(data_dir, table, third)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made to fail"):
-        patch.setattr(Warehouse, "replace", crash_after_writing_the_result)
+        for name in ("replace", "append"):
+            patch.setattr(Warehouse, name, crashing_after_the_result(getattr(Warehouse, name)))
         job(spark, data_dir, out, files_per_batch=1)
     assert_matches_sql(job(spark, data_dir, out, files_per_batch=1), data_dir, sql)
 
@@ -115,8 +115,7 @@ def test_totals_follow_a_history_stored_by_day(spark, awkward_dir, tmp_path):
     assert_matches_sql(streams.stream_tank_totals(spark, tmp_path), awkward_dir, streams_sql.STREAM_TANK_TOTALS)
 
 
-def test_totals_carry_on_through_folds_of_a_journal_that_stays_small(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(batches, "FOLD_EVERY", 2)
+def test_totals_carry_on_through_many_batches_in_two_slots(spark, tmp_path):
     tables = awkward_tables(4)
     for start in range(6):
         land(tmp_path, TANK_HISTORY, tables[TANK_HISTORY.name][start::6])
@@ -124,7 +123,7 @@ def test_totals_carry_on_through_folds_of_a_journal_that_stays_small(spark, tmp_
             land(tmp_path, TANK_HISTORY, [])
     result = streams.stream_tank_totals(spark, write_tables(tmp_path, **tables), tmp_path / "out", files_per_batch=1)
     assert_matches_sql(result, tmp_path, streams_sql.STREAM_TANK_TOTALS)
-    assert len(list((tmp_path / "out").glob("_streams/*/recent_pairs.parquet/slot=*"))) == 4
+    assert len(list((tmp_path / "out").glob("_streams/*/running_totals.parquet/slot=*"))) == 2
 
 
 def test_ingest_runs_in_place_on_a_warehouse(spark, awkward_dir, tmp_path):
@@ -133,52 +132,104 @@ def test_ingest_runs_in_place_on_a_warehouse(spark, awkward_dir, tmp_path):
     assert_matches_sql(result, awkward_dir, streams_sql.STREAM_PLAYER_INGEST)
 
 
-def test_live_totals_take_back_a_row_that_cleaning_removed(spark, tmp_path):
+@pytest.mark.parametrize("place", ["ledger", "elsewhere"])
+def test_live_totals_take_back_a_row_that_cleaning_removed(spark, tmp_path, place):
     rows = [
         dict(player_id=1, tank_id=7, collected_date=day(-n), last_battle_time=5, battles=b)
         for n, b in [(2, 10), (1, 99)]
     ]
     ledger = tmp_path / "ledger"
     import_tables(spark, write_tables(tmp_path / "in", player_tanks_stats=rows), ledger)
-    assert values(streams.stream_tank_totals(spark, ledger, ledger), "battles") == [(99,)]
+    assert values(streams.stream_tank_totals(spark, ledger, tmp_path / place), "battles") == [(99,)]
     clean_tank_history(spark, ledger, ledger)
-    live = values(streams.stream_tank_totals(spark, ledger, ledger), "battles")
+    live = values(streams.stream_tank_totals(spark, ledger, tmp_path / place), "battles")
     assert live == values(tank_lifetime_stats(spark, ledger), "battles") == [(10,)]
 
 
+def test_ingest_goes_by_local_days_and_doubles_no_row_that_another_job_wrote(spark, tmp_path):
+    def answers(number, time):
+        played = {"tank_id": 7, "last_battle_time": number, "all": {"battles": number}}
+        return [response(number, TANK_STATS, time, {number: [played]}), response(-number, ACCOUNT_INFO, time, {1: {}})]
+
+    start, out = TODAY - 2 * 3600, tmp_path / "out"
+    land(tmp_path, RESPONSES, answers(1, start - 1) + answers(2, start))
+    move_to_zone(warehouse := Warehouse(spark, out, write_tables(tmp_path)), "Europe/Berlin")
+    assert values(streams.stream_player_ingest(spark, tmp_path, out), "collected_date") == [(start - 86400,), (start,)]
+    streams.stream_tank_ingest(spark, tmp_path, out)
+    warehouse.append(TANK_HISTORY, frame(spark, TANK_HISTORY, [dict(player_id=3, tank_id=7, collected_date=start)]))
+    land(tmp_path, RESPONSES, answers(3, start))
+    stored = values(streams.stream_tank_ingest(spark, tmp_path, out), "collected_date", "battles")
+    assert stored == [(start - 86400, 1), (start, 2), (start, 3)]
+
+
 @pytest.mark.parametrize(
     ("job", "table"),
     [
         (streams.stream_tank_ingest, RESPONSES),
+        (streams.stream_player_ingest, RESPONSES),
         (streams.stream_roster_changes, RESPONSES),
         (streams.stream_tank_totals, TANK_HISTORY),
         (streams.stream_activity_streaks, PLAYERS),
     ],
     ids=lambda value: getattr(value, "__name__", ""),
 )
-def test_the_files_that_a_batch_opens_do_not_grow_with_earlier_batches(spark, tmp_path, monkeypatch, job, table):
-    opened = []
-
-    def read_and_record(*arguments):
-        rows = read_stored(*arguments)
-        opened[-1].update(path for path in rows.inputFiles() if "/out/" in path)
-        return rows
-
-    def start_batch(*arguments):
-        opened.append(set())
-        return journal(*arguments)
-
-    journal = batches.Journal
-    for n in range(8):
-        tanks = response(n, TANK_STATS, day(n), {n: [{"tank_id": 7, "last_battle_time": 5, "all": {"battles": 1}}]})
-        answers = [tanks, response(100 + n, CLAN_INFO, day(n), {n: {"members_ids": [n]}})]
-        snapshot = dict(player_id=n, tank_id=7, collected_date=day(n), last_battle_time=5)
-        land(tmp_path, table, answers if table is RESPONSES else [snapshot])
-    opened.append(set())
-    monkeypatch.setattr(batches, "FOLD_EVERY", 2)
-    monkeypatch.setattr(batches, "Journal", start_batch)
-    monkeypatch.setattr(warehouse_module, "read_stored", read_and_record)
-    job(spark, write_tables(tmp_path), tmp_path / "out", files_per_batch=1)
-    # The last batch's count also holds the reading of the result. Two keys may share a bucket.
-    counts = list(map(len, opened[1:-1]))
-    assert len(counts) == 7 and max(counts[5:]) <= max(counts[1:3]) + 1
+def test_1000_keys_read_no_more_bytes_on_ten_times_the_state(spark, tmp_path, monkeypatch, bytes_read, job, table):
+    def snapshots(count, offset):
+        played = dict(tank_id=7, collected_date=day(offset))
+        return [played | dict(player_id=n, clan_id=n, last_battle_time=day(offset) + n) for n in range(count)]
+
+    def answers(keys, time):
+        played = {"tank_id": 7, "last_battle_time": time, "all": {"battles": 1}, "members_ids": [time]}
+        payloads = {TANK_STATS: [played], ACCOUNT_INFO: played, CLAN_INFO: played}
+        return [response(time + n, name, time, dict.fromkeys(keys, payloads[name])) for n, name in enumerate(payloads)]
+
+    def cost_of_the_second_batch(keys):
+        folder, stored = tmp_path / str(keys), snapshots(keys, -9)
+        land(folder, table, answers(range(1000, keys), TODAY) if table is RESPONSES else stored)
+        land(folder, table, answers(range(1000), TODAY + 9) if table is RESPONSES else snapshots(1000, 0))
+        write_tables(folder, players=stored, player_tanks_stats=stored, clan_members=stored)
+        job(spark, folder, folder / "out", files_per_batch=1)
+        return marks[-1] - marks[-2]
+
+    def run_and_mark(stream, rows, handle):
+        run(stream, rows, lambda *batch: handle(*batch) or marks.append(bytes_read()))
+
+    marks, run = [], Stream.run
+    monkeypatch.setattr(Stream, "run", run_and_mark)
+    assert 0 < cost_of_the_second_batch(11_000) < 1.25 * cost_of_the_second_batch(1_100)
+
+
+times = st.none() | st.integers(1, 5)
+fetches = st.lists(st.tuples(st.integers(0, 11), st.booleans(), times, st.integers(0, 3)), max_size=14)
+
+
+@settings(max_examples=500, deadline=None, database=None)
+@given(fetches, times, st.booleans())
+def test_revisions_in_any_batches_add_up_to_applying_the_answers_in_order(fetched, known, keeps_untimed):
+    """A day has four times of fetching here, half a lookup window apart. Every row is delivered again at the end."""
+    rows = [
+        dict(kind="lookup" if is_lookup and keeps_untimed else "answer", player_id=1, response_id=n, clan_id=n)
+        | dict(fetched_at=slot * LOOKUP_WINDOW // 2, collected_date=slot // 4, last_battle_time=time, batch=batch)
+        for n, (slot, is_lookup, time, batch) in enumerate(fetched)
+    ]
+    in_order, expected, bar = sorted(rows, key=lambda row: row["fetched_at"]), {1: "stored"}, known
+    for row in in_order:
+        time = row["last_battle_time"]
+        if row["kind"] == "answer" and (bar is None or (time > bar if time else keeps_untimed)):
+            near = [other for other in in_order if abs(other["fetched_at"] - row["fetched_at"]) <= LOOKUP_WINDOW]
+            clans = [None, *(other["clan_id"] for other in near if other["kind"] == "lookup")]
+            expected[row["collected_date"]], bar = (row["response_id"], clans[-1]), time or bar
+
+    history, state = {1: "stored"}, {}
+    rows.append(dict(kind="opening", player_id=1, known_time=known, newest_date=1, batch=0))
+    for batch in range(5):
+        for change in list(revise_slots(keeps_untimed, state, (dict(r) for r in rows if batch in (r["batch"], 4)))):
+            slot, action = change["collected_date"], change["action"]
+            held = history.pop(slot, None)
+            assert held in {"add": [None], "displace": [None, "stored"]}.get(action, [held or "a winner"])
+            if action != "restore":
+                history[slot] = held[0] if action == "relabel" else change["response_id"], change["clan_id"]
+            elif slot == 1:
+                history[slot] = "stored"
+        state = json.loads(json.dumps(state))
+    assert history == expected

@@ -10,7 +10,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tankledger.operators.joins import upsert
-from tankledger.schemas import CLAN_MEMBERS, PLAYERS, TANKS
+from tankledger.schemas import CLAN_MEMBERS, COUNTERS, PLAYERS, TANK_HISTORY, TANKS
 from tankledger.sources.exports import FORMATS, export_dataset
 from tankledger.sources.scratch import scratch_folder
 from tankledger.sources.warehouse import Warehouse
@@ -104,6 +104,25 @@ def test_a_scan_opens_only_the_requested_day(spark, warehouse):
     assert warehouse.scan_snapshots(PLAYERS).count() == 3
 
 
+def test_a_scan_for_ten_players_reads_a_small_share_of_the_bytes(spark, tmp_path, bytes_read):
+    counters = [f"xxhash64(id, '{name}') % 1000000000 AS {name}" for name in COUNTERS[:4]]
+    rows = spark.range(2_000_000, numPartitions=1).selectExpr("id DIV 20 player_id", "id % 20 tank_id", *counters)
+    warehouse = Warehouse(spark, tmp_path)
+    warehouse.append(TANK_HISTORY, rows.withColumn("collected_date", F.lit(day(0))))
+    wanted, before = spark.range(0, 100_000, 10_000).toDF("player_id"), bytes_read()
+    assert len(warehouse.scan_snapshots(TANK_HISTORY, players=wanted).collect()) == 200
+    assert bytes_read() - before < sum(path.stat().st_size for path in data_files(tmp_path)) / 10
+
+
+@pytest.mark.parametrize("players", [(2, 2), (2, None)])
+def test_an_upsert_refuses_a_repeated_or_null_key_and_writes_nothing(spark, warehouse, tmp_path, players):
+    warehouse.load(CLAN_MEMBERS)
+    files = data_files(tmp_path)
+    with pytest.raises(Exception, match="clan_members cannot take the null or repeated key"):
+        warehouse.upsert(CLAN_MEMBERS, frame(spark, CLAN_MEMBERS, [dict(player_id=player) for player in players]))
+    assert data_files(tmp_path) == files
+
+
 def test_a_plain_export_is_not_changed_in_place(spark, warehouse):
     with pytest.raises(ValueError, match="not laid out like a warehouse"):
         Warehouse(spark, warehouse.source).replace(PLAYERS, frame(spark, PLAYERS, []))
