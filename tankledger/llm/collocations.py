@@ -14,7 +14,7 @@ trie together, word by word, the accepting states that they reach are counted, a
 import itertools
 import math
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -40,8 +40,8 @@ _IN_WORD = ~(_PIECE_ENDS | arrays.byte_set(b" \t"))
 _PRIME = 2_654_435_761
 # A set of tags is broadcast as a bitmap of at most 32 MB. With more tags it only lets more phrases through.
 _MOST_BITS = 1 << 28
-# A task adds up this many links before it passes their tallies on.
-_LINKS_AT_ONCE = 4 << 20
+# A task adds up the tallies of about this many words before it passes them on.
+_WORDS_AT_ONCE = 4 << 20
 # The best phrases of a language are first picked within this many shares of them.
 _SHARES = 256
 
@@ -65,7 +65,7 @@ class _Tokens(NamedTuple):
         return cls(words.vocabulary, words.ids, languages.dictionary, language, ~opens[1:])
 
     def links(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For one word, two and so on: the link of the phrase that starts at each word, and whether it fits its piece."""
+        """For each length in turn: the link of the phrase that starts at each word, and whether it fits its piece."""
         words, tags = _checksums(self.vocabulary)[self.word], _checksums(self.languages)[self.language]
         fits = np.ones(len(words), bool)
         for last in itertools.count():
@@ -93,45 +93,57 @@ def _marked(bitmap: np.ndarray, links: np.ndarray) -> np.ndarray:
     return bitmap[tags >> 6 & len(bitmap) - 1] >> (tags & 63) & 1 == 1
 
 
-def _tally_words(batches: Batches) -> Batches:
+def _in_stretches(batches: Batches, extract: Callable[[_Tokens], object]) -> Iterator[list]:
+    """What is extracted from each batch, gathered over `_WORDS_AT_ONCE` words at a time."""
+    held, words = [], 0
     for tokens in map(_Tokens.read, batches):
+        held.append(extract(tokens))
+        if (words := words + len(tokens.word)) >= _WORDS_AT_ONCE:
+            yield held
+            held, words = [], 0
+    if held:
+        yield held
+
+
+def _tally_words(batches: Batches) -> Batches:
+    def tally(tokens: _Tokens) -> pa.Table:
         keys, counts = np.unique(tokens.language.astype(np.int64) << 32 | tokens.word, return_counts=True)
         spelled = [tokens.languages.take(keys >> 32), tokens.vocabulary.take(keys & 0xFFFFFFFF)]
-        yield pa.record_batch([*spelled, counts], ["lang", "phrase", "f"])
+        return pa.table([*spelled, counts], ["lang", "phrase", "f"])
+
+    for tallies in _in_stretches(batches, tally):
+        summed = pa.concat_tables(tallies).group_by(["lang", "phrase"], use_threads=False).aggregate([("f", "sum")])
+        yield from summed.rename_columns({"f_sum": "f"}).to_batches()
 
 
 def _tally_links(length: int, shorter: Broadcast, batches: Batches) -> Batches:
     """Tally the phrases of this length that are among the `shorter` ones both without their first and last word."""
 
-    def tallied() -> pa.RecordBatch:
-        return pa.record_batch(list(np.unique(np.concatenate(held), return_counts=True)), ["link", "f"])
-
-    held = []
-    for tokens in map(_Tokens.read, batches):
+    def hopeful(tokens: _Tokens) -> np.ndarray:
         (parts, _), (links, fits) = itertools.islice(tokens.links(), length - 2, length)
         frequent = _marked(shorter.value, parts)
-        held.append(links[fits & frequent & np.roll(frequent, -1)])
-        if sum(map(len, held)) >= _LINKS_AT_ONCE:
-            yield tallied()
-            held = []
-    if held:
-        yield tallied()
+        return links[fits & frequent & np.roll(frequent, -1)]
+
+    for links in _in_stretches(batches, hopeful):
+        distinct, counts = np.unique(np.concatenate(links), return_counts=True)
+        yield from pa.table({"link": distinct, "f": counts}).to_batches(max_chunksize=1 << 16)
 
 
 def _nominate(texts: DataFrame, words: DataFrame, max_words: int, min_count: int) -> DataFrame:
-    """The `lang`, `phrase` and `tag` of all frequent phrases of two or more of the frequent words, and a few more."""
+    """The `lang`, `phrase`, `tag` and `tally` of all frequent phrases of two or more words, and of a few more."""
     tag = f"pmod(shiftleft(crc32(lang), 32) | crc32(phrase), {_PRIME}) AS tag"
     endings, word_count = words.selectExpr("lang", "phrase AS word", "crc32(phrase) AS ending"), words.count()
     levels = [words.selectExpr("lang", "phrase", tag)]
     for length in range(2, max_words + 1):
         tallies = map_batches(texts, partial(_tally_links, length, _bitmap(levels[-1])), "link bigint, f bigint")
         # The tasks have added up their own tallies, so these go into the shuffle as they are.
-        links = tallies.repartition("link").groupBy("link").agg(F.sum("f").alias("f")).where(F.col("f") >= min_count)
-        links = written_out(links.selectExpr("link", "shiftrightunsigned(link, 32) tag", "link & 4294967295 ending"))
-        begun = skew_join(links, levels[-1], ["tag"], ["link"], side_rows=levels[-1].count())
+        links = tallies.repartition("link").groupBy("link").agg(F.sum("f").alias("tally"))
+        links = written_out(links.where(F.col("tally") >= min_count))
+        links = links.selectExpr("*", "shiftrightunsigned(link, 32) AS tag", "link & 4294967295 AS ending")
+        begun = skew_join(links, levels[-1].drop("tally"), ["tag"], ["link"], side_rows=levels[-1].count())
         spelled = skew_join(begun, endings, ["lang", "ending"], ["link"], side_rows=word_count)
-        phrases = spelled.selectExpr("lang", "concat(phrase, ' ', word) AS phrase", f"pmod(link, {_PRIME}) AS tag")
-        levels.append(written_out(phrases))
+        longer = ["concat(phrase, ' ', word) AS phrase", f"pmod(link, {_PRIME}) AS tag"]
+        levels.append(written_out(spelled.selectExpr("lang", *longer, "tally")))
     return union_all(levels[1:])
 
 
@@ -157,8 +169,9 @@ def _walk(shared: Broadcast, batches: Batches) -> Batches:
 
 def _count_by_trie(texts: DataFrame, nominees: DataFrame) -> DataFrame:
     """The exact counts of few enough nominees, whose `number` goes from 0."""
-    listed = nominees.selectExpr("number", "concat(array(lang), split(phrase, ' ')) AS path").toArrow().sort_by("number")
-    trie = texts.sparkSession.sparkContext.broadcast(tuple(DoubleArray.of(listed["path"].combine_chunks())))
+    listed = nominees.selectExpr("number", "concat(array(lang), split(phrase, ' ')) AS path").toArrow()
+    paths = listed.sort_by("number")["path"].combine_chunks()
+    trie = texts.sparkSession.sparkContext.broadcast(tuple(DoubleArray.of(paths)))
     counts = map_batches(texts, partial(_walk, trie), "number bigint, f bigint")
     totals = counts.groupBy("number").agg(F.sum("f").alias("f"))
     counted = written_out(totals.join(nominees, "number").select("lang", "phrase", "f"))
@@ -182,15 +195,15 @@ def _count_by_shuffle(texts: DataFrame, nominees: DataFrame, max_words: int) ->
 
 
 def frequent_phrases(
-    docs: DataFrame, max_words: int = 4, min_count: int = 30, trie_phrases: int = 500_000, max_tries: int = 8
+    docs: DataFrame, max_words: int = 4, min_count: int = 30, trie_phrases: int = 500_000, max_tries: int = 4
 ) -> DataFrame:
     """Each `lang` and `phrase` of up to `max_words` words that occurs at least `min_count` times, and its count `f`.
 
     The empty phrase counts all words of the language. A to Z are lower-cased, and words lie between spaces and tabs.
     No phrase reaches across a line break or one of `.,;:!?`. Occurrences may overlap.
 
-    A trie holds about `trie_phrases` nominees and takes one pass over the texts. Nominees that do not fit into
-    `max_tries` of them are counted together in one more pass, through a shuffle. Neither number changes the result.
+    A trie holds about `trie_phrases` nominees and takes one pass over the texts. If `max_tries` cannot hold them all,
+    they take the commonest, and the rest are counted in one more pass, through a shuffle. The result is the same.
 
     A null text is empty, a null language is `und`, and a text of any length counts whole. Repeated rows count each
     time. Ids and other columns are ignored.
@@ -204,13 +217,20 @@ def frequent_phrases(
     words = vocabulary.where(F.col("f") >= min_count)
     nominees = _nominate(texts, words, max_words, min_count)
 
-    shards = math.ceil(nominees.count() / trie_phrases)
-    sharded = nominees.withColumn("shard", F.pmod(F.xxhash64("lang", "phrase"), F.lit(max(shards, 1))))
-    number = F.row_number().over(Window.partitionBy("shard").orderBy("lang", "phrase")) - 1
-    in_tries = written_out(sharded.where(F.col("shard") < max_tries).withColumn("number", number))
-    counted = [_count_by_trie(texts, in_tries.where(F.col("shard") == n)) for n in range(min(shards, max_tries))]
-    if shards > max_tries:
-        counted.append(written_out(_count_by_shuffle(texts, sharded.where(F.col("shard") >= max_tries), max_words)))
+    # There are four bands to each doubling of the tally, so at most 256.
+    band = F.floor(4 * F.log2("tally"))
+    bands, taken, left_out = sorted(nominees.groupBy(band).count().collect()), 0, -1
+    while bands and taken + bands[-1][1] <= max_tries * trie_phrases:
+        taken += bands.pop()[1]
+    counted = []
+    if bands:
+        left_out = bands[-1][0]
+        counted.append(written_out(_count_by_shuffle(texts, nominees.where(band <= left_out), max_words)))
+    if shards := math.ceil(taken / trie_phrases):
+        sharded = nominees.where(band > left_out).withColumn("shard", F.expr(f"pmod(xxhash64(lang, phrase), {shards})"))
+        number = F.row_number().over(Window.partitionBy("shard").orderBy("lang", "phrase")) - 1
+        sharded = written_out(sharded.withColumn("number", number))
+        counted += [_count_by_trie(texts, sharded.where(F.col("shard") == shard)) for shard in range(shards)]
     totals = vocabulary.groupBy("lang", F.lit("").alias("phrase")).agg(F.sum("f").alias("f"))
     return union_all([totals, words, *counted]).where(F.col("f") >= min_count)
 

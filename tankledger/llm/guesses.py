@@ -123,8 +123,8 @@ class Guesser:
 
     def _repeats(self, value: str) -> Iterator[Piece]:
         for repeat in [*_REPEAT.finditer(value), *_LONG_REPEAT.finditer(value)]:
-            unit = repeat[1]
-            yield Piece("repeat", *repeat.span(), total_bits(self.segment(unit)) + math.log2(len(repeat[0]) / len(unit)))
+            unit, times = repeat[1], len(repeat[0]) / len(repeat[1])
+            yield Piece("repeat", *repeat.span(), total_bits(self.segment(unit)) + math.log2(times))
 
     def patterns(self, value: str) -> list[Piece]:
         """Every stretch of the value that is a word, a date, a repeat or a keyboard walk."""

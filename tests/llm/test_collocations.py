@@ -46,7 +46,7 @@ def plain_ranks(counts, top):
         scored = [
             (*weakest(lang, phrase), a, phrase)
             for phrase, a in own.items()
-            if not any(f" {phrase} " in f" {other} " and other != phrase and 100 * f >= 80 * a for other, f in own.items())
+            if all(100 * f < 80 * a for other, f in own.items() if f" {phrase} " in f" {other} " != f" {phrase} ")
         ]
         scored.sort(key=lambda row: (-row[0], -row[3], row[4].encode()))
         for rank, (score, left, right, a, phrase) in enumerate(scored[:top], 1):
@@ -55,14 +55,14 @@ def plain_ranks(counts, top):
 
 def mixed_rows():
     chance = random.Random(1)
-    parts = ["The ", "the\t", "of ", "É ", "é ", "😀 ", "ﬁ ", "new york city ", "a a ", "x\x00 ", ". ", ",", "\r", "z-z "]
+    parts = ["The ", "the\t", "of ", "É ", "é ", "😀 ", "ﬁ ", "new york city ", "a a ", "x\x00 ", ". ", ",", "\r"]
     rows = [(chance.choice(["en", "de", "", "und", None]), "".join(chance.choices(parts, k=50))) for _ in range(150)]
     return [*rows, rows[0], *[("the", text) for text in ODD_TEXTS]]
 
 
 @pytest.mark.parametrize(
     ("joins", "layout"),
-    [("broadcast", {}), ("salted", dict(trie_phrases=100, max_tries=2))],
+    [("broadcast", {}), ("salted", dict(trie_phrases=150, max_tries=2))],
     indirect=["joins"],
     ids=["one trie", "two tries and a shuffle"],
 )

@@ -58,7 +58,7 @@ def test_the_cheapest_guess_uses_the_expected_patterns(value, patterns):
 
 
 @settings(max_examples=200, deadline=None, database=None)
-@given(st.lists(st.sampled_from(["pass", "Word", "h0rse", "1999", "0101", "qwer", "aaa", "Z", "7", "#", "é"]), max_size=6))
+@given(st.lists(st.sampled_from("pass Word h0rse 1999 0101 qwer aaa Z 7 # é".split()), max_size=6))
 def test_no_segmentation_is_cheaper(parts):
     value = "".join(parts)
     patterns = GUESSER.patterns(value)
@@ -75,7 +75,7 @@ def test_no_segmentation_is_cheaper(parts):
 
 
 def test_fixed_forms_equal_plain_patterns(spark):
-    parts = ["token", "API_KEY", "paſſword", "Secret'", ": ", "=", '"', "abc", "AKIA", "X7" * 4, "0f" * 6, "é😀", " ", "\n"]
+    parts = [*"token API_KEY paſſword Secret' = abc AKIA é😀".split(), ": ", '"', "X7" * 4, "0f" * 6, " ", "\n"]
     chance = random.Random(1)
     texts = ["".join(chance.choices(parts, k=60)) for _ in range(300)] + ["token: token: abcdefg"]
     rows = [*enumerate(texts), *odd_rows()]
