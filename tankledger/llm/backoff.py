@@ -5,11 +5,12 @@ join the exploded n-grams to that table, and sum the logarithms per document.
 
 Two things keep it affordable. Documents are dealt into blocks, and a block lists each of its n-grams once, so the
 commonest word weighs no more in a shuffle than the rarest. And the n-grams that one block has in one shard of the
-table travel as a single row, a *cell*, of packed columns, at about six bytes each in place of a row's forty.
+table travel as a single row, a *cell*, of packed columns, at about six bytes each in place of a row's forty. An
+n-gram's key is its whole 64-bit hash. A cell's keys are sorted, so their high bits rise in small steps that pack well.
 """
 
 import math
-from dataclasses import dataclass
+from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
@@ -27,24 +28,11 @@ from tankledger.operators.joins import spread
 # A word that the model has never seen is scored as if it had been seen this often.
 UNSEEN_COUNT = 0.5
 
-_CELLS = "block int, shard int, grams binary, counts binary, large_counts array<bigint>"
+_CELLS = "block int, shard int, low_bytes binary, high_steps binary, counts binary"
+_ANSWERS = "block int, shard int, counts binary"
 _SCORES = "n_words bigint, log_score double, matched array<bigint>"
-_LARGE = 255
-
-
-@dataclass(frozen=True)
-class _Layout:
-    """How n-grams are filed: the hash picks a shard, and its first `key_bytes` bytes are the key within that shard."""
-
-    order: int
-    shards: int
-    key_bytes: int
-
-    def file(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The shards of the hashes in rising order, and the positions of the hashes in that order."""
-        filed = (hashes % self.shards) << 32 | np.arange(len(hashes), dtype=np.uint32)
-        filed.sort()
-        return (filed >> 32).astype(np.int32), filed.astype(np.uint32)
+# These bytes of a key are as good as random even among sorted keys, so they are stored as they are.
+_LOW_BYTES = 5
 
 
 class _Block(NamedTuple):
@@ -73,29 +61,41 @@ class _Block(NamedTuple):
         return mixed[self.position >= length - 1]
 
 
-def _key_column(keys: np.ndarray, bounds: np.ndarray, width: int) -> pa.Array:
-    stored = keys.astype("<u8", copy=False).view(np.uint8).reshape(-1, 8)[:, :width]
-    return arrays.pack(stored.ravel(), bounds * width, pa.binary())
+def _squeezed(lists: Iterable[np.ndarray]) -> pa.Array:
+    """Lists of mostly small numbers, each compressed: first all their lowest bytes, then the next, and so on."""
+    compress = zstandard.ZstdCompressor(1).compress
+    planes = (numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes() for numbers in lists)
+    return pa.array(map(compress, planes), pa.binary())
+
 
+def _expanded(squeezed: pa.ChunkedArray) -> list[np.ndarray]:
+    planes = map(zstandard.ZstdDecompressor().decompress, squeezed.to_pylist())
+    return [np.frombuffer(plane, np.uint8).reshape(8, -1).T.copy().view("<u8").ravel() for plane in planes]
 
-def _keys(cells: pa.Table, width: int) -> np.ndarray:
-    stored = arrays.unpack(cells["grams"])[0].reshape(-1, width)
-    return np.pad(stored, [(0, 0), (0, 8 - width)]).view("<u8").ravel()
+
+def _cells(block: int, shards: np.ndarray, keys: np.ndarray, counts: np.ndarray, bounds: np.ndarray) -> pa.Table:
+    """One cell for each range of the sorted keys and their counts."""
+    low_bytes = keys.astype("<u8", copy=False).view(np.uint8).reshape(-1, 8)[:, :_LOW_BYTES].ravel()
+    highs, ranges = keys >> 8 * _LOW_BYTES, list(map(slice, bounds, bounds[1:]))
+    return pa.table(
+        dict(
+            block=np.full(len(shards), block, np.int32),
+            shard=np.int32(shards),
+            low_bytes=arrays.pack(low_bytes, bounds * _LOW_BYTES, pa.binary()),
+            high_steps=_squeezed(np.diff(highs[cell], prepend=np.uint64(0)) for cell in ranges),
+            counts=_squeezed(counts[cell] for cell in ranges),
+        )
+    )
 
 
-def _cells(block: np.ndarray, shard: np.ndarray, grams: pa.Array, counts: np.ndarray, bounds: np.ndarray) -> pa.Table:
-    """A count takes one byte. The few that do not fit are listed beside them."""
-    large = np.flatnonzero(counts >= _LARGE)
-    small_counts = arrays.pack(np.minimum(counts, _LARGE).astype(np.uint8), bounds, pa.binary())
-    large_counts = pa.ListArray.from_arrays(np.searchsorted(large, bounds), counts[large].astype(np.int64))
-    block, shard = (np.broadcast_to(np.int32(value), len(grams)) for value in (block, shard))
-    return pa.table(dict(block=block, shard=shard, grams=grams, counts=small_counts, large_counts=large_counts))
+def _keys(cells: pa.Table) -> np.ndarray:
+    lows = np.pad(arrays.unpack(cells["low_bytes"])[0].reshape(-1, _LOW_BYTES), [(0, 0), (0, 8 - _LOW_BYTES)])
+    highs = np.concatenate([np.zeros(0, np.uint64), *map(np.cumsum, _expanded(cells["high_steps"]))])
+    return highs << 8 * _LOW_BYTES | lows.view("<u8").ravel()
 
 
 def _counts(cells: pa.Table) -> np.ndarray:
-    counts = arrays.unpack(cells["counts"])[0].astype(np.int64)
-    counts[counts == _LARGE] = pc.list_flatten(cells["large_counts"]).to_numpy()
-    return counts
+    return np.concatenate([np.zeros(0, np.uint64), *_expanded(cells["counts"])]).view(np.int64)
 
 
 def _in_blocks(docs: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
@@ -113,30 +113,29 @@ def _in_blocks(docs: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
     return spread(packed, "block"), size
 
 
-def _exploded(blocks: DataFrame, layout: _Layout) -> DataFrame:
+def _exploded(blocks: DataFrame, order: int, shards: int) -> DataFrame:
     """Each block's distinct n-grams of every length up to the order, with their counts in the block."""
 
     def explode(docs: pa.Table) -> pa.Table:
         block = _Block.read(docs)
-        by_length = (np.unique(block.grams(length), return_counts=True) for length in range(layout.order + 1))
+        by_length = (np.unique(block.grams(length), return_counts=True) for length in range(order + 1))
         hashes, counts = map(np.concatenate, zip(*by_length))
-        shards, filed = layout.file(hashes)
-        bounds = arrays.run_bounds(shards)
-        grams = _key_column(hashes[filed], bounds, layout.key_bytes)
-        return _cells(docs["block"][0].as_py(), shards[bounds[:-1]], grams, counts[filed], bounds)
+        in_order = np.argsort(hashes, kind="stable")
+        shard = (hashes[in_order] >> 32) * shards >> 32
+        bounds = arrays.run_bounds(shard)
+        return _cells(docs["block"][0].as_py(), shard[bounds[:-1]], hashes[in_order], counts[in_order], bounds)
 
     return spread(blocks.groupBy("block").applyInArrow(explode, _CELLS), "shard")
 
 
-def _count_table(exploded: DataFrame, layout: _Layout, least: int) -> DataFrame:
+def _count_table(exploded: DataFrame, least: int) -> DataFrame:
     """One cell for each shard, with the corpus counts, in key order, of the n-grams seen at least `least` times."""
 
     def add_up(cells: pa.Table) -> pa.Table:
-        keys, which = np.unique(_keys(cells, layout.key_bytes), return_inverse=True)
+        keys, which = np.unique(_keys(cells), return_inverse=True)
         counts = np.bincount(which, _counts(cells)).astype(np.int64)
         keys, counts = keys[counts >= least], counts[counts >= least]
-        bounds = np.array([0, len(keys)])
-        return _cells(-1, cells["shard"][0].as_py(), _key_column(keys, bounds, layout.key_bytes), counts, bounds)
+        return _cells(-1, cells["shard"][:1].to_numpy(), keys, counts, np.array([0, len(keys)]))
 
     return exploded.groupBy("shard").applyInArrow(add_up, _CELLS)
 
@@ -146,29 +145,27 @@ def _by(rows: DataFrame, key: str) -> GroupedData:
     return rows.toDF(*rows.columns).groupBy(key)
 
 
-def _joined(exploded: DataFrame, table: DataFrame, layout: _Layout) -> DataFrame:
+def _joined(exploded: DataFrame, table: DataFrame) -> DataFrame:
     """The exploded cells with the table's counts, or 0, in place of their own. Their order stands in for the keys."""
 
     def look_up(cells: pa.Table, shard: pa.Table) -> pa.Table:
-        known = pa.array(_keys(shard, layout.key_bytes))
-        found = pc.index_in(_keys(cells, layout.key_bytes), known).fill_null(len(known)).to_numpy()
-        bounds = arrays.unpack(cells["counts"])[1]
-        counts = np.append(_counts(shard), 0)[found]
-        return _cells(
-            cells["block"].to_numpy(), cells["shard"].to_numpy(), pa.nulls(len(cells), pa.binary()), counts, bounds
-        )
+        known = pa.array(_keys(shard))
+        found = pc.index_in(_keys(cells), known).fill_null(len(known)).to_numpy()
+        bounds, counts = arrays.unpack(cells["low_bytes"])[1] // _LOW_BYTES, np.append(_counts(shard), 0)[found]
+        answers = _squeezed(counts[cell] for cell in map(slice, bounds, bounds[1:]))
+        return cells.select(["block", "shard"]).append_column("counts", answers)
 
-    return _by(exploded, "shard").cogroup(_by(table, "shard")).applyInArrow(look_up, _CELLS)
+    return _by(exploded, "shard").cogroup(_by(table, "shard")).applyInArrow(look_up, _ANSWERS)
 
 
-def _counts_at_words(block: _Block, answers: pa.Table, layout: _Layout, leave_out: bool) -> list[np.ndarray]:
+def _counts_at_words(block: _Block, answers: pa.Table, order: int, leave_out: bool) -> list[np.ndarray]:
     """For each length, the model's count of the n-gram that ends at each word; 0 where there is no room for one."""
     distinct, which = [], []
-    for length in range(layout.order + 1):
+    for length in range(order + 1):
         hashes, numbers = np.unique(block.grams(length), return_inverse=True)
         which.append((numbers + sum(map(len, distinct))).astype(np.int32))
         distinct.append(hashes)
-    filed = layout.file(np.concatenate(distinct))[1]
+    filed = np.argsort(np.concatenate(distinct), kind="stable")
     totals, by_length = np.empty(len(filed), np.int64), []
     totals[filed] = _counts(answers.sort_by("shard"))
     for length, numbers in enumerate(which):
@@ -190,7 +187,6 @@ def score_backoff(
     alpha: float = 0.4,
     block_bytes: int = 8 << 20,
     shard_bytes: int = 2 << 20,
-    key_bytes: int = 5,
 ) -> DataFrame:
     """For each row: `doc_id`, `n_words`, the natural `log_score` of its whole text, `perplexity` and `matched`.
 
@@ -203,23 +199,19 @@ def score_backoff(
     text has a log score of 0 and a null perplexity. Null ids are carried through, and other columns are ignored.
 
     A task holds the n-grams of about `block_bytes` of text, and a shard those of `shard_bytes`. Neither changes the
-    scores, except that keys of five bytes mistake about one n-gram in two million for another, at any corpus size.
+    scores.
     """
     leave_out = corpus is None
     blocks, size = _in_blocks(docs, block_bytes)
     corpus_blocks, corpus_size = (blocks, 0) if leave_out else _in_blocks(corpus, block_bytes)
-    # With an odd number of shards, the shard says nothing about the key.
-    shards = max(math.ceil((size + corpus_size) / shard_bytes), docs.sparkSession.sparkContext.defaultParallelism) | 1
-    layout = _Layout(order, shards, key_bytes)
-    exploded = _exploded(blocks, layout)
+    shards = max(math.ceil((size + corpus_size) / shard_bytes), docs.sparkSession.sparkContext.defaultParallelism)
+    exploded = _exploded(blocks, order, shards)
     # An n-gram seen once is in no other row, so leaving it out of the table changes no score.
-    table = _count_table(exploded, layout, 2) if leave_out else _count_table(
-        _exploded(corpus_blocks, layout), layout, 1
-    )
+    table = _count_table(exploded, 2) if leave_out else _count_table(_exploded(corpus_blocks, order, shards), 1)
 
     def sum_per_document(texts: pa.Table, answers: pa.Table) -> pa.Table:
         block = _Block.read(texts)
-        counts = _counts_at_words(block, answers, layout, leave_out)
+        counts = _counts_at_words(block, answers, order, leave_out)
         ratio, matched = np.maximum(counts[1], UNSEEN_COUNT) / np.maximum(counts[0], 1), np.int8(counts[1] > 0)
         for length in range(2, order + 1):
             known = np.flatnonzero((counts[length] > 0) & (matched == length - 1))
@@ -237,7 +229,7 @@ def score_backoff(
             )
         )
 
-    answered = _by(blocks, "block").cogroup(_by(_joined(exploded, table, layout), "block"))
+    answered = _by(blocks, "block").cogroup(_by(_joined(exploded, table), "block"))
     scores = answered.applyInArrow(sum_per_document, f"doc_id {dict(blocks.dtypes)['doc_id']}, {_SCORES}")
     perplexity = F.exp(F.try_divide(-F.col("log_score"), "n_words")).alias("perplexity")
     return scores.select("doc_id", "n_words", "log_score", perplexity, "matched")

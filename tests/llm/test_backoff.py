@@ -3,10 +3,11 @@
 import math
 from collections import Counter
 
+import numpy as np
 import pytest
 import regex
 
-from tankledger.llm.backoff import _in_blocks, score_backoff
+from tankledger.llm.backoff import _cells, _counts, _in_blocks, _keys, score_backoff
 from tests.llm.corpora import by_id, documents, final_plan, odd_rows, prose
 from tests.support import assert_same_rows
 
@@ -38,7 +39,7 @@ def brute_force(rows: list[tuple], corpus: list[tuple] | None, order: int):
         yield doc_id, len(words), log_score, math.exp(-log_score / len(words)) if words else None, matched
 
 
-@pytest.mark.parametrize("order, sizes", [(3, {}), (1, {}), (5, dict(block_bytes=9000, shard_bytes=7000, key_bytes=8))])
+@pytest.mark.parametrize("order, sizes", [(3, {}), (1, {}), (5, dict(block_bytes=9000, shard_bytes=7000))])
 def test_each_row_is_scored_by_all_others(spark, order, sizes):
     scores = score_backoff(documents(spark, ROWS), order=order, **sizes)
     assert_same_rows(map(tuple, scores.collect()), brute_force(ROWS, None, order))
@@ -58,6 +59,13 @@ def test_a_much_repeated_row_is_dealt_over_the_blocks_and_scored_alike(spark):
     assert_same_rows(map(tuple, score_backoff(docs, block_bytes=16_000).collect()), brute_force(rows, None, 3))
 
 
+def test_cells_keep_every_bit_of_their_keys_and_counts():
+    keys = np.array([0, 1, 1 << 40, (1 << 63) + 1, (1 << 64) - 1], np.uint64)
+    counts = np.array([1, 255, 256, 1 << 40, 7])
+    cells = _cells(0, np.array([0, 1]), keys, counts, np.array([0, 3, 5]))
+    assert (_keys(cells).tolist(), _counts(cells).tolist()) == (keys.tolist(), counts.tolist())
+
+
 def test_a_worked_example(spark):
     scores = score_backoff(documents(spark, [(1, "A b c, a z")]), documents(spark, [(1, "a b c"), (2, "a b a")]))
     assert by_id(scores)[1].log_score == pytest.approx(math.log(3 / 6 * 2 / 3 * 1 / 2 * 0.16 * 3 / 6 * 0.16 * 0.5 / 6))
