@@ -15,9 +15,13 @@ from pyspark.sql import functions as F
 
 from tankledger.llm.frames import document_key, match_documents, readable
 from tankledger.operators.joins import skew_join
-from tankledger.sources.scratch import written_out
+from tankledger.sources.scratch import checkpoint_with, written_out
 
-_WORD = r"[\p{L}\p{M}\p{N}]+"
+# Scripts that are written without spaces: Thai and Lao, Myanmar, Khmer, the kana, and the Han ideographs.
+_UNSPACED = (
+    r"\u0E01-\u0EFF\u1000-\u109F\u1780-\u17FF\u3041-\u30FA\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF\x{20000}-\x{323AF}"
+)
+_WORD = rf"[\p{{L}}\p{{M}}\p{{N}}&&[^{_UNSPACED}]]+|[{_UNSPACED}]"
 # The Bloom filter is a table of at most 2 ** 21 words of 64 bits. A seed picks one of them and four bits in it.
 _SLOT = "shiftrightunsigned(seed, 43)"
 _BITS = " | ".join(f"shiftleft(1L, int(shiftright(seed, {shift}) & 63))" for shift in (0, 6, 12, 18))
@@ -29,8 +33,8 @@ _TILE = 512
 class OverlapRule:
     """An overlap is `window` words in a row of which at most `substitutions` differ, or a whole shorter item.
 
-    An item of fewer than `min_words` words is no evidence of a leak. The masks must leave no such overlap without a
-    hit, wherever its substitutions fall; that is checked.
+    An item of fewer than `min_words` words is *short*: a text may hold it by chance, so it is reported apart. The
+    masks must leave no overlap without a hit, wherever its substitutions fall; that is checked.
     """
 
     window: int = 13
@@ -64,8 +68,8 @@ def _ones(mask: str) -> list[int]:
     return [place for place, digit in enumerate(mask) if digit == "1"]
 
 
-def _seeds(texts: DataFrame, owner: Column, rule: OverlapRule, padding: int) -> DataFrame:
-    """A `seed` for each mask at each word, which is the `step`th of a `tile` that begins at the word `origin`.
+def _seeds(texts: DataFrame, owner: Column, rule: OverlapRule, padding: int, masks: Sequence[str] = ()) -> DataFrame:
+    """A `seed` for each `mask` at each word, which is the `step`th of a `tile` that begins at the word `origin`.
 
     Words are hashes. Beyond both ends of the text stands the `padding`, which the two sides choose differently.
     """
@@ -73,7 +77,7 @@ def _seeds(texts: DataFrame, owner: Column, rule: OverlapRule, padding: int) ->
     before, reach = rule.margin, rule.margin + rule.window
     hashes = [
         f"xxhash64({number}, {', '.join(f'tile[step + {before + place}]' for place in _ones(mask))})"
-        for number, mask in enumerate(rule.masks)
+        for number, mask in enumerate(masks or rule.masks)
     ]
     return (
         texts.select(owner.alias("owner"), words.alias("words"))
@@ -85,7 +89,7 @@ def _seeds(texts: DataFrame, owner: Column, rule: OverlapRule, padding: int) ->
         .selectExpr("*", f"explode(sequence(0, greatest(n_words - 1, 0), {_TILE})) AS origin")
         .selectExpr("owner", "n_words", "origin", f"slice(padded, origin + 1, {_TILE + reach}) AS tile")
         .selectExpr("*", f"explode(sequence(0, greatest(size(tile) - {reach + 1}, 0))) AS step")
-        .selectExpr("*", f"explode(array({', '.join(hashes)})) AS seed")
+        .selectExpr("*", f"posexplode(array({', '.join(hashes)})) AS (mask, seed)")
     )
 
 
@@ -97,7 +101,7 @@ def _with_surroundings(seeds: DataFrame, rule: OverlapRule) -> DataFrame:
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
     """Each place where a `document` overlaps an `item_id`, from its `first_word` to its `last_word` that match.
 
-    Words are lower-cased runs of letters and digits, counted from 0.
+    Words are lower-cased runs of letters and digits, or single characters of a script without spaces, counted from 0.
     """
     items = _seeds(benchmark.select("item_id", "text").distinct(), F.col("item_id"), rule, padding=0)
     fits = f"n_words >= {rule.min_words} AND position + {min(map(len, rule.masks))} <= n_words"
@@ -125,29 +129,64 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule
     )
 
 
+def short_item_matches(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
+    """Each `document` that holds a short item word for word, with its number of `short_matches`.
+
+    The `short_item_id` is the smallest of its longest ones, and the document `is_copy` of that if it has no other word.
+    There is one hash for each length that short items have, so without any the documents are not read.
+    """
+    items = benchmark.select("item_id", "text").distinct()
+    items = items.withColumn("length", F.regexp_count(F.lower(readable()), F.lit(_WORD)))
+    items = items.where(F.col("length").between(1, rule.min_words - 1))
+    items, lengths, count = checkpoint_with(items, "sort_array(collect_set(length))", "count(*)")
+    masks = ["1" * length for length in lengths]
+    is_whole = F.get(F.lit(lengths).cast("array<int>"), "mask") == F.col("n_words")
+    wanted = _seeds(items, F.col("item_id"), rule, 0, masks).where(is_whole & (F.col("step") == 0))
+    wanted = wanted.groupBy("seed").agg(F.count("*").alias("items"), F.min("owner").alias("item_id"))
+    seeds = _seeds(docs if count else docs.limit(0), document_key(), rule, 1, masks)
+    seeds = seeds.select("seed", "owner", "mask", is_whole.alias("is_copy"))
+    return (
+        skew_join(seeds, wanted, ["seed"], ["owner"], side_rows=count)
+        .groupBy(F.col("owner").alias("document"))
+        .agg(
+            F.expr("sum(items) AS short_matches"),
+            F.expr("min(struct(-mask, item_id)).item_id AS short_item_id"),
+            F.expr("bool_or(is_copy) AS is_copy"),
+        )
+    )
+
+
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
     """For each row: `doc_id`, whether it is `contaminated`, its `n_overlaps`, and the longest of them.
 
     That one is given by `item_id`, `first_word` and `overlap_words`; ties go to the smallest item and then the
-    earliest place. Null and empty texts, on either side, overlap nothing. Repeated documents each get the result,
-    repeated items count once, null ids are carried through, and other columns are ignored.
+    earliest place. Short items are reported as `n_short_matches` and `short_item_id`, for the caller to judge, and
+    contaminate only a document that is nothing else.
+
+    Null and empty texts, on either side, overlap nothing. Repeated documents each get the result, repeated items
+    count once, null ids are carried through, and other columns are ignored.
     """
     longest = F.expr("min(struct(first_word - last_word - 1 AS shortness, item_id, first_word)) AS longest")
     found = benchmark_overlaps(docs, benchmark, rule).groupBy("document").agg(F.count("*").alias("places"), longest)
     return (
         docs.select(document_key().alias("document"))
         .join(found, "document", "left")
+        .join(short_item_matches(docs, benchmark, rule), "document", "left")
         .selectExpr(
             "document.doc_id",
-            "places IS NOT NULL AS contaminated",
+            "places IS NOT NULL OR is_copy IS TRUE AS contaminated",
             "coalesce(places, 0) AS n_overlaps",
             "longest.item_id",
             "longest.first_word",
             "coalesce(-longest.shortness, 0) AS overlap_words",
+            "coalesce(short_matches, 0) AS n_short_matches",
+            "short_item_id",
         )
     )
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
     """The rows, with all their columns, that `flag_contaminated` finds clean."""
-    return match_documents(docs, benchmark_overlaps(docs, benchmark, rule).select("document").distinct(), "left_anti")
+    copies = short_item_matches(docs, benchmark, rule).where("is_copy").select("document")
+    overlapping = benchmark_overlaps(docs, benchmark, rule).select("document")
+    return match_documents(docs, overlapping.union(copies).distinct(), "left_anti")

@@ -53,7 +53,7 @@ def test_a_passage_is_located_anywhere_in_a_long_text_whatever_its_case_and_punc
     places = [0, 490, 500, 511, 512, 1020, 300_000]
     docs = documents(spark, [(n, f"{prose(2, n)} {item.upper().replace(' ', ' | ')}") for n in places])
     found = flag_contaminated(docs, benchmark(spark, [(8, item), (7, item), (6, " ".join(item.split()[:14]))]))
-    assert ordered(found.collect()) == ordered((n, True, 3, 7, n, 20) for n in places)
+    assert ordered(found.collect()) == ordered((n, True, 3, 7, n, 20, 0, None) for n in places)
 
 
 def test_clean_rows_stay_whole_and_no_python_runs(spark, plans_run):
@@ -63,6 +63,23 @@ def test_clean_rows_stay_whole_and_no_python_runs(spark, plans_run):
     assert "Generate" in plans_run() and not re.search("EvalPython|Pandas|InArrow|Cartesian|NestedLoop", plans_run())
 
 
+def test_short_items_and_scripts_without_spaces_are_matched_too(spark):
+    short, unspaced = "What is the capital of Burkina Faso?", "下列哪一项是世界上最长的河流？请选择。"
+    items = benchmark(spark, [(1, short), (2, unspaced), (3, "burkina faso"), *[(4, "Burkina Faso!")] * 2])
+    texts = [short.upper(), f"Quiz: {short}", unspaced, f"题目{unspaced.replace('长', '短')}", "What is the capital", "最长"]
+    docs = documents(spark, list(enumerate(texts)))
+    found = flag_contaminated(docs, items).drop("n_overlaps", "first_word", "overlap_words")
+    assert ordered(found.collect()) == [
+        (0, True, None, 3, 1),
+        (1, False, None, 3, 1),
+        (2, True, 2, 0, None),
+        (3, True, 2, 0, None),
+        (4, False, None, 0, None),
+        (5, False, None, 0, None),
+    ]
+    assert sorted(by_id(drop_contaminated(docs, items))) == [1, 4, 5]
+
+
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="miss"):
         OverlapRule(masks=["111111"])
