@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tankledger.llm import arrays
-from tankledger.llm.frames import batch_udf, readable
+from tankledger.llm.frames import batch_udf, readable, with_preceding
 from tankledger.operators.joins import skew_join
 
 _FORMATTED = "n_turns bigint, formatted string, loss_spans array<struct<start: bigint, end: bigint>>"
@@ -94,9 +94,9 @@ def format_chats(
 ) -> DataFrame:
     """For each `conv_id` of the (`turn`, `role`, `text`) rows: `part`, `n_turns`, `formatted` and `loss_spans`.
 
-    The spans cover the escaped texts of the `loss_roles`, in code points with the end exclusive. A conversation is
-    one row, whose `part` is null. One with more than `max_turns` turns is cut into rows of at most that many, which
-    different tasks make; joined in the order of `part` they are the whole.
+    The spans cover the escaped texts of the `loss_roles`, in code points with the end exclusive. A row holds the next
+    `max_turns` turns of its conversation, counted in their order whatever their numbers are, or fewer where that keeps
+    equal turns together. Joined in the order of `part` the rows are the whole, and `part` is null if there is only one.
 
     Null roles and texts are empty. Null turns come last, and equal turns go by role and then text, so that repeated
     rows all stay. Null ids form one conversation. Other columns are ignored.
@@ -104,10 +104,14 @@ def format_chats(
     rows = turns.select(
         F.struct("conv_id").alias("key"), "turn", readable("role").alias("role"), readable().alias("text")
     )
-    long = rows.groupBy("key").count().where(F.col("count") > max_turns).select("key", F.lit(True).alias("is_long"))
-    stretch = F.coalesce(F.expr(f"bigint(turn) DIV {max_turns}"), F.lit(2**63 - 1))
-    rows = skew_join(rows, long, ["key"], ["turn", "text"], "left")
-    rows = rows.withColumn("stretch", F.when(F.col("is_long"), stretch))
+    rows = rows.withColumn("moment", F.expr("struct(turn IS NULL AS is_null, turn)"))
+    long = rows.groupBy("key").count().where(F.col("count") > max_turns).select("key")
+    # The turns of long conversations are ranked without their texts, so that these are shuffled only once.
+    moments = skew_join(rows.select("key", "moment"), long, ["key"], ["moment"]).groupBy("key", "moment").count()
+    section = F.expr(f"coalesce(shiftright(bigint(moment.turn), 16), {2**63 - 1})")
+    ranked = with_preceding(moments, F.sum, "count", ["key"], section, ["moment"])
+    stretch = f"(coalesce(before_section, 0) + coalesce(in_section, 0)) DIV {max_turns} AS stretch"
+    rows = skew_join(rows, ranked.selectExpr("key", "moment", stretch), ["key", "moment"], ["text"], "left")
     in_order = Window.partitionBy("key", "stretch").orderBy(F.asc_nulls_last("turn"), "role", "text")
     gathered = (
         rows.withColumn("place", F.row_number().over(in_order) - 1)

@@ -73,6 +73,15 @@ def test_the_parts_of_a_long_conversation_are_bounded_and_make_the_whole(spark):
     assert "".join(part.formatted for part in parts) == "".join(row.formatted for row in whole)
 
 
+def test_the_rows_are_the_same_for_dense_and_sparse_turn_numbers(spark):
+    def rows_with(step):
+        turns = [(size, (n - 9) * step, "assistant", str(n)) for size in (1024, 1025) for n in range(size)]
+        return format_chats(conversations(spark, turns)).orderBy("conv_id", "part").collect()
+
+    dense = rows_with(1)
+    assert rows_with(5000) == dense and [row.n_turns for row in dense] == [1024, 1024, 1]
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.sampled_from(PIECES)).map("".join))
 def test_escaping_leaves_no_control_string_and_can_be_undone(text):
