@@ -5,6 +5,7 @@ and the document is toxic if any of them does (noisy-or). Fitting that to docume
 compete to explain them, so a short insult in a long text is found as surely as in a short one.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import partial
 from typing import NamedTuple
@@ -25,6 +26,8 @@ ENDING_LENGTHS = (0, 1, 2, 3)
 SHORTEST_STEM = 4
 # A feature takes part in the fit if the log likelihood ratio of its lean towards toxic texts is at least this.
 LEAST_EVIDENCE = 2.0
+# No text of the training sample may take more than this share of its bytes.
+LARGEST_SHARE = 1 / 32
 
 _SCORED = "score double, sentences array<struct<start: bigint, end: bigint, score: double>>"
 _STOPS = arrays.byte_set(b".!?")
@@ -132,6 +135,13 @@ def _fit(texts: pa.Array, toxic: np.ndarray, importance: np.ndarray, penalty: fl
     return ToxicityModel(*values[-2:].tolist(), dict(zip(names.take(used).to_pylist(), values[used].tolist())))
 
 
+def _fitting(sizes: list[int], room: int) -> Iterator[bool]:
+    """Whether each size, in turn, fits into what the earlier ones have left."""
+    for size in sizes:
+        yield (fits := size <= room)
+        room -= size * fits
+
+
 def train_toxicity(
     docs: DataFrame,
     labels: DataFrame,
@@ -144,8 +154,9 @@ def train_toxicity(
 
     The fit uses a sample of at most `max_texts` distinct texts and `max_bytes` bytes, half of each for either label,
     drawn by a hash of the text and weighted back to the true shares of the labels. Texts are taken whole or not at
-    all. Copies count once, and are toxic if any of their labels says so. Null labels and ids are ignored. Without a
-    toxic example the model finds nothing toxic.
+    all: one that exceeds `LARGEST_SHARE` of the bytes, or no longer fits, is passed over. Copies count once, and are
+    toxic if any of their labels says so. Null labels and ids are ignored. Without a toxic example the model finds
+    nothing toxic.
     """
     known = labels.where("toxic IS NOT NULL").groupBy("doc_id").agg(F.expr("max(int(toxic) = 1) AS toxic"))
     sizes = docs.select("doc_id", F.xxhash64(readable()).alias("draw"), F.octet_length(readable()).alias("bytes"))
@@ -155,9 +166,9 @@ def train_toxicity(
     )
     drawn = []
     for label in (False, True):
-        fitting = distinct.where((F.col("toxic") == label) & (F.col("bytes") <= max_bytes // 2))
+        fitting = distinct.where((F.col("toxic") == label) & (F.col("bytes") <= max_bytes * LARGEST_SHARE))
         first = fitting.orderBy("draw").limit(max_texts // 2).toArrow()
-        drawn.append(first.filter(np.cumsum(first["bytes"].to_numpy(), dtype=np.int64) <= max_bytes // 2))
+        drawn.append(first.filter(np.fromiter(_fitting(first["bytes"].to_pylist(), max_bytes // 2), bool)))
     if not len(drawn[True]):
         return ToxicityModel()
     wanted = F.broadcast(docs.sparkSession.createDataFrame(pa.concat_tables(drawn), distinct.schema))

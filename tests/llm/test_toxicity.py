@@ -1,6 +1,7 @@
 """Document labels are enough to find toxic documents and their offending sentences."""
 
 import math
+import re
 
 import pytest
 
@@ -33,6 +34,31 @@ def test_one_sentence_is_found_at_the_end_of_a_very_long_text(spark, model):
     assert [toxic[found.start : found.end] for found in scored[2].sentences] == ["What a “GLAXWIT” you are"]
 
 
+def test_huge_labelled_texts_leave_the_model_as_it_is(spark, labelled, model):
+    docs, labels = labelled
+    huge = documents(spark, [(-1, prose(1, 1000) * 1100), (-2, prose(2, 1000) * 1100)])
+    assert train_toxicity(docs.union(huge), labels.union(table(spark, [(-1, 1), (-2, 0)], LABELS))).weights == (
+        pytest.approx(model.weights, abs=0.2)
+    )
+
+
+def test_scores_equal_a_plain_noisy_or_over_sentences(spark):
+    def plain_score(text):
+        harmless = 1 - 1 / (1 + math.exp(-model.leak))
+        for sentence in re.split(r"\n|[.!?](?!\w)", text.lower()):
+            words = re.findall(r"\w+", sentence)
+            stems = [word[: len(word) - cut] for word in words for cut in range(4) if len(word) - cut >= 4]
+            if evidence := sum(model.weights.get(name, 0) for name in [*stems, *(f"{word}$" for word in words)]):
+                harmless *= 1 - 1 / (1 + math.exp(-model.bias - evidence))
+        return 1 - harmless
+
+    texts = [prose(n, 10 * n, 30_000) for n in range(40)]
+    names = [word[:4] if n % 2 else f"{word}$" for n, word in enumerate(re.findall(r"\w+", " ".join(texts))[::150])]
+    model = ToxicityModel(-3.0, -4.0, {name: 0.5 + n % 4 for n, name in enumerate(names)})
+    scored = by_id(score_toxicity(documents(spark, list(enumerate(texts))), model))
+    assert [scored[n].score for n in range(40)] == pytest.approx(list(map(plain_score, texts)))
+
+
 def test_sentence_scores_combine_by_noisy_or(spark):
     model = ToxicityModel(bias=-2.0, leak=-3.0, weights={"rude$": 2.0, "nast": 3.0})
     (row,) = score_toxicity(documents(spark, [(1, "So rude. Fine! Nastier, rude v1.2\nnas")]), model, 0.1).collect()
