@@ -20,11 +20,15 @@ from tankledger.llm.frames import batch_udf, readable
 
 
 class Notice(NamedTuple):
-    """A phrase that indicates a license, and how many characters may be inserted, deleted or replaced in it."""
+    """A phrase that indicates a license, and how many characters may be inserted, deleted or replaced in it.
+
+    One edit turns a short name into another license's, so a match must hold the `intact` words as they are.
+    """
 
     label: str
     phrase: str
     max_edits: int
+    intact: tuple[str, ...] = ()
 
 
 # Names and stock phrases of common licenses. Each allows fewer edits than would turn it into another license's.
@@ -37,15 +41,15 @@ NOTICES = (
     Notice("apache", "apache software license", 2),
     Notice("mit", "mit license", 0),
     Notice("mit", "mit licence", 0),
-    Notice("mit", "the mit license", 1),
+    Notice("mit", "the mit license", 1, ("mit",)),
     Notice("mit", "permission is hereby granted free of charge", 4),
     Notice("bsd", "bsd license", 0),
-    Notice("bsd", "the bsd license", 1),
+    Notice("bsd", "the bsd license", 1, ("bsd",)),
     Notice("bsd", "redistribution and use in source and binary forms", 4),
     Notice("mpl", "mozilla public license", 2),
     Notice("epl", "eclipse public license", 2),
     Notice("cc-by", "cc by", 0),
-    Notice("cc-by", "licensed under cc by", 1),
+    Notice("cc-by", "licensed under cc by", 1, ("cc", "by")),
     Notice("cc-by", "creative commons attribution", 3),
     Notice("cc-by-nc", "cc by nc", 0),
     Notice("cc-by-nc", "attribution noncommercial", 2),
@@ -102,7 +106,7 @@ class _Scanner:
         for notice, first in {(notice, n) for notice, at in candidates for n in _near(starts, at, notice.max_edits)}:
             for after in _near(starts, starts[first] + len(notice.phrase) + 1, notice.max_edits):
                 stretch, patterns = normal[starts[first] : starts[after] - 1], self.patterns[notice]
-                if patterns[-1].fullmatch(stretch):
+                if patterns[-1].fullmatch(stretch) and set(notice.intact) <= set(stretch.split(" ")):
                     edits = next(n for n, pattern in enumerate(patterns) if pattern.fullmatch(stretch))
                     yield edits, first, after - 1, notice
 

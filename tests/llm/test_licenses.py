@@ -24,11 +24,12 @@ def brute_force(text: str | None):
     runs = [
         (a, b, " ".join(word[0] for word in words[a : b + 1])) for a in range(len(words)) for b in range(a, len(words))
     ]
-    for label, phrase, most in NOTICES:
+    for label, phrase, most, intact in NOTICES:
         near = [(edit_distance(run, phrase), a, b) for a, b, run in runs if abs(len(run) - len(phrase)) <= most]
         taken = set()
         for edits, a, b in sorted(near):
-            if edits <= most and taken.isdisjoint(range(a, b + 1)):
+            has_names = set(intact) <= {word[0] for word in words[a : b + 1]}
+            if edits <= most and has_names and taken.isdisjoint(range(a, b + 1)):
                 taken.update(range(a, b + 1))
                 yield label, phrase, edits, a, words[a].start(), words[b].end()
 
@@ -74,6 +75,11 @@ def test_the_report_counts_exact_names_and_adds_fuzzy_labels(spark, tmp_path):
     ]
 
 
+def test_no_edit_turns_one_short_name_into_another(spark):
+    found = by_id(scan_licenses(documents(spark, [(1, "Under the BSL license."), (2, "Under the BSD licence.")])))
+    assert [[match.label for match in found[n].matches] for n in (1, 2)] == [[], ["bsd"]]
+
+
 def test_a_notice_must_be_longer_than_its_edits(spark):
     with pytest.raises(ValueError):
         scan_licenses(documents(spark, []), [Notice("short", "ab", 2)])
