@@ -153,14 +153,14 @@ def resolve_revisits(records: DataFrame, revisits_per_task: int = 2_000) -> Data
     merged `headers` and that response's `payload`. The other outcomes are `no_earlier_response`, also for a revisit
     without a URL or time, `validator_mismatch` and `no_validator`. An older response is never tried instead.
 
-    Of responses at the same time, the greatest id counts. Repeated records count once, null headers hold no
-    validator, a null payload is passed on, and other columns are ignored. The revisits of one response are dealt
-    over several tasks if there are more than `revisits_per_task`.
+    Of responses at the same time, the greatest id counts, and then the greatest hash of the content. Repeated records
+    count once, null headers hold no validator, a null payload is passed on, and other columns are ignored. The
+    revisits of one response are dealt over several tasks if there are more than `revisits_per_task`.
     """
     is_full = F.expr("record_type <=> 'response' AND status <=> 200 AND truncated IS NOT TRUE")
     is_revisit = F.expr("record_type = 'revisit' AND coalesce(endswith(profile, '/server-not-modified'), status = 304)")
     # The hash tells apart responses whose ids are missing or repeated.
-    identity = F.struct("fetched_at", "record_id", F.xxhash64("target_uri", "headers").alias("hash"))
+    identity = F.struct("fetched_at", "record_id", F.xxhash64("target_uri", "headers", "payload").alias("hash"))
     captures = written_out(
         records.where(is_full | is_revisit).select(
             "record_id",

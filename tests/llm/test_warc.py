@@ -115,3 +115,9 @@ def test_the_as_of_join_matches_brute_force_with_a_hot_address(spark, joins):
 
 def test_no_records(spark):
     assert resolve_revisits(records(spark, [])).collect() == []
+
+
+def test_row_order_does_not_choose_between_responses_that_differ_only_in_their_payload(spark):
+    rows = [*(response("a", 1, {"ETag": '"1"'}, body) for body in (b"AAAA", b"BBBB")), revisit("r", 2, {"ETag": '"1"'})]
+    one, other = (resolve_revisits(records(spark, order).coalesce(1)).collect() for order in (rows, rows[::-1]))
+    assert one == other and one[0].payload
