@@ -5,6 +5,7 @@ into blocks. Each epoch goes through the blocks in a new random order, until the
 So documents of one source are used equally often, give or take one, and no task sees more than a block of them.
 """
 
+import logging
 import math
 from collections.abc import Callable
 from typing import NamedTuple
@@ -17,6 +18,8 @@ from tankledger.llm.frames import readable, redraw_repeats, with_preceding
 from tankledger.operators.joins import skew_join
 from tankledger.sources.scratch import written_out
 
+log = logging.getLogger(__name__)
+
 
 class Temperature(NamedTuple):
     """A source of `n` tokens has the weight `n ** exponent / scale`."""
@@ -43,7 +46,8 @@ def choose_temperature(
     """The mildest flattening whose weights reach the entropy, in bits, unless the repetition limit stops it earlier.
 
     `sources[n]` sources have `sizes[n]` tokens each. The default target closes three quarters of the gap between the
-    natural shares and equal weights. A budget that no weights can fill within `max_epochs` is an error.
+    natural shares and equal weights. A budget that no weights can fill within `max_epochs` is an error. A target that
+    is missed is logged.
     """
 
     def at(exponent: float) -> Temperature:
@@ -57,7 +61,10 @@ def choose_temperature(
     if target_entropy is None:
         target_entropy = (at(1.0).entropy + 3 * math.log2(sources.sum())) / 4
     even_enough = _bisect(lambda exponent: at(exponent).entropy >= target_entropy - 1e-12, 1.0, 0.0)
-    return at(_bisect(lambda exponent: at(exponent).most_epochs <= max_epochs, even_enough, 1.0))
+    chosen = at(_bisect(lambda exponent: at(exponent).most_epochs <= max_epochs, even_enough, 1.0))
+    if chosen.entropy < target_entropy - 1e-9:
+        log.warning("the mixture reaches %.3f of the %.3f bits of entropy aimed for", chosen.entropy, target_entropy)
+    return chosen
 
 
 def _block_schedule(blocks: DataFrame, seed: int) -> DataFrame:

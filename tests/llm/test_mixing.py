@@ -89,3 +89,31 @@ def test_a_row_that_makes_up_a_third_of_the_table_is_used_as_often_as_it_is_ther
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, " ")]])
 def test_no_tokens(spark, rows):
     assert mix_sources(documents(spark, rows), budget=100).collect() == []
+
+
+def test_a_missed_target_is_reported(caplog):
+    assert choose_temperature(SIZES, SOURCES, 9000, 2.3, 2).entropy < 2.3
+    assert "2.300 bits of entropy aimed for" in caplog.text
+
+
+def test_the_chosen_rows_are_those_of_a_plain_walk_through_the_permuted_blocks(spark):
+    docs, budget, block_tokens = documents(spark, ROWS[:400]), 6000, 300
+    sizes = Counter()
+    for _, text, source in ROWS[:400]:
+        sizes[source] += len(text.split())
+    draws = dict(docs.selectExpr("doc_id", "xxhash64(0, doc_id, text)").collect())
+    passes = docs.select("source").distinct().selectExpr("*", "explode(sequence(0, 9)) AS epoch")
+    passes = passes.selectExpr("*", "explode(sequence(0L, 20L)) AS block")
+    turns = {row[:3]: row[3] for row in passes.selectExpr("*", "xxhash64(0, source, epoch, block)").collect()}
+    expected = []
+    for source, size in sizes.items():
+        walk = sorted(
+            (epoch, turns[source, epoch, draws[n] % math.ceil(size / block_tokens)], draws[n], n, len(text.split()))
+            for epoch in range(10)
+            for n, text, own_source in ROWS[:400]
+            if own_source == source
+        )
+        used = itertools.accumulate(use[-1] for use in walk)
+        expected += [(use[3], use[0]) for use, tokens in zip(walk, used) if tokens <= budget // len(sizes)]
+    mixed = mix_sources(docs, budget, target_entropy=9, max_epochs=10, block_tokens=block_tokens)
+    assert ordered(mixed.select("doc_id", "epoch").collect()) == ordered(expected)

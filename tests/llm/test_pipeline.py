@@ -48,6 +48,15 @@ def test_every_stage_catches_its_planted_cases(spark, tmp_path):
     assert {row.source for row in mixed if row.epoch} == {"rare"}
 
 
+def test_every_stage_reads_a_very_long_text_to_its_end(spark, tmp_path):
+    endings = ["You glaxwit.", "", f"Quiz: {prose(700, 30)}", "Mail jo@example.org"]
+    rows = [(n, prose(n, 80) + " You glaxwit." * (n % 10 == 0)) for n in range(150)]
+    rows += [(400 + n, f"{prose(400 + n, 150_000)} {ending}") for n, ending in enumerate(endings)]
+    mixed = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [*rows, (404, f"{rows[-3][1]} more")]))
+    long = mixed.where("doc_id >= 400").selectExpr("doc_id", "endswith(text, '[EMAIL]')")
+    assert sorted(long.collect()) == [(401, False), (403, True)]
+
+
 def test_empty_tables(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [])).collect() == []
 

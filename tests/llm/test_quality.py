@@ -1,5 +1,6 @@
 """Lines that a host repeats are removed, and the measures of a text are those of plain counting."""
 
+import random
 import re
 from collections import Counter
 
@@ -47,6 +48,27 @@ def test_lines_above_their_hosts_limit_go(spark, joins):
     ] == [(200, True, False)]
 
 
+def test_line_removal_and_verdicts_equal_plain_counting(spark):
+    def essence(line):
+        return re.sub("[^a-z0]", "", re.sub("[0-9]", "0", line.lower()))
+
+    chance = random.Random(4)
+    lines = [prose(n, 5 + n % 30).replace("\n", " ") for n in range(150)] + ["", "--", "Page 1", "PAGE 2!"]
+    weights = [1 / (1 + n % 50) for n in range(len(lines))]
+    texts = [chance.choices(lines, weights, k=chance.randint(1, 9)) for _ in range(300)]
+    hosts = chance.choices(["large", "small", None], [20, 3, 2], k=len(texts))
+    having = Counter((host, line) for host, text in zip(hosts, texts) for line in set(map(essence, text)) if line)
+    expected = []
+    for n, (host, text) in enumerate(zip(hosts, texts)):
+        limit = min(max(hosts.count(host) * 0.05, 3), 20)
+        left = "\n".join(line for line in text if having[host, essence(line)] <= limit)
+        words, *_, failed = measures("\n".join(text))
+        expected.append((n, left, not failed and len(left.split()) >= 0.3 * words))
+    found = apply_quality_rules(documents(spark, list(zip(range(300), map("\n".join, texts), hosts))))
+    assert ordered(found.select("doc_id", "text", "kept").collect()) == ordered(expected)
+    assert 30 < sum(kept for *_, kept in expected) < 270
+
+
 def test_a_large_host_has_an_upper_limit(spark):
     docs = documents(spark, [(n, prose(n, 9).replace("\n", " ") + "\nFooter" * (n < 6)) for n in range(200)])
     assert apply_quality_rules(docs, most_limit=5).where("lines_removed > 0").count() == 6
