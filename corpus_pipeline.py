@@ -3,6 +3,8 @@
 Each stage takes a session, the documents that the stage before it kept, and the folder of the tables. All but the
 last return the columns they were given. Rows with null ids, null or empty texts and repeated rows are treated as the
 stage's operator says; of all wordless texts one survives as a group of copies, and the mixture has no use for it.
+Texts of any length are read whole, the smallest id stands for a group of copies, and an empty table stays empty. Extra
+columns pass through, except that mixing replaces any named `n_tokens`, `source_weight`, `epoch` or `position`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
