@@ -72,11 +72,11 @@ class Stream:
             self.store.create(table, make(), balanced=False)
         return stream_table(self.warehouse.spark, self.store.root, table)
 
-    def run(self, rows: DataFrame, handle: Callable[[DataFrame, int], None]) -> None:
+    def run(self, rows: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append") -> None:
         """Pass each batch of the rows, and its number, to `handle`."""
         pace = {"processingTime": f"{self.every_seconds} seconds"} if self.every_seconds else {"availableNow": True}
         writer = rows.writeStream.option("checkpointLocation", f"{self.store.root}/checkpoint").trigger(**pace)
-        writer.foreachBatch(handle).start().awaitTermination()
+        writer.outputMode(mode).foreachBatch(handle).start().awaitTermination()
 
     def take_note_of(self, table: Table, days: Collection[int] | None = None) -> None:
         """Note that the state knows of every row that the table, or these days of it, holds now."""

@@ -18,6 +18,11 @@ class Following:
     changes: DataFrame
     complete_until: int | None = None
 
+    @property
+    def only_adds(self) -> bool:
+        """Without a change feed, no row ever goes."""
+        return self.complete_until is None
+
     def caught_up(self) -> None:
         """Note that those changes which were complete when the run began need never be opened again."""
         if self.complete_until not in (None, self.stream.store.note("applied")):

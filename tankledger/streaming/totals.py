@@ -1,8 +1,7 @@
 """Each tank's lifetime totals, kept current from the changes to the tank history.
 
-The state has an entry per player with the counters of each of their snapshots. So when a pair's newest row is replaced
-or taken out, what it contributed and what takes its place are both at hand, and the difference is added to the
-running totals.
+The state has the counters of each pair's snapshots. So when a pair's newest row is replaced or taken out, what it
+contributed and what takes its place are both at hand, and the difference is added to the running totals.
 """
 
 from collections.abc import Iterator
@@ -11,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tankledger.functions.metrics import sums
+from tankledger.operators.joins import union_all
 from tankledger.operators.signed import changes_between, net_changes
 from tankledger.operators.totals import RUNNING_TOTALS, from_running_totals, signed_sums
 from tankledger.schemas import BLACKLIST, COUNTERS, INT, PAIR, Table, longs
@@ -49,6 +49,31 @@ def _replace_contributions(garage: dict, changes: Iterator[dict]) -> Iterator[di
                 yield {"tank_id": int(tank), "collected_date": day, "sign": sign, "counters": counters}
 
 
+def _add_contributions(snapshots: DataFrame, listings: DataFrame) -> DataFrame:
+    """The same for a history that only grows. Its state never has to forget, so built-in aggregates can keep it.
+
+    All rows of a batch, also of a repeated one, see the same current time, which tells them from those held before.
+    """
+
+    def contribution(sign: int, rows: str) -> str:
+        is_listed = f"aggregate(filter({rows}, row -> row.counters IS NULL), 0, (net, row) -> net + row.sign) > 0"
+        return f"{sign}, if({is_listed}, NULL, array_max({rows}))"
+
+    row = F.struct("collected_date", "counters", "sign", F.current_timestamp().alias("arrival"))
+    both = f"{contribution(1, 'held')}, {contribution(-1, 'filter(held, row -> row.arrival != now)')}"
+    return (
+        union_all([snapshots, listings])
+        .select(*PAIR, row.alias("row"))
+        .repartition(*PAIR)
+        .groupBy(PAIR)
+        .agg(F.collect_list("row").alias("held"))
+        .withColumn("now", F.current_timestamp())
+        .selectExpr("tank_id", f"stack(2, {both}) AS (sign, newest)")
+        .where("newest.counters IS NOT NULL")
+        .select("tank_id", "newest.collected_date", "sign", "newest.counters")
+    )
+
+
 def _listings(stream: Stream) -> DataFrame:
     """The blacklist as a stream of signed pairs. Each run adds how it was edited since the one before."""
     listed = stream.warehouse.read(BLACKLIST).dropna().distinct()
@@ -78,6 +103,9 @@ def track_tank_totals(history: Following) -> None:
         stream.warehouse.replace(LIVE_TANK_TOTALS, totals, balanced=False)
 
     snapshots = history.changes.select(*PAIR, "collected_date", "sign", "change", F.array(COUNTERS).alias("counters"))
-    returns = "tank_id bigint, collected_date bigint, sign int, counters array<bigint>"
-    stream.run(with_state([snapshots, _listings(stream)], "player_id", _replace_contributions, returns), handle)
+    if history.only_adds:
+        stream.run(_add_contributions(snapshots, _listings(stream)), handle, "update")
+    else:
+        returns = "tank_id bigint, collected_date bigint, sign int, counters array<bigint>"
+        stream.run(with_state([snapshots, _listings(stream)], "player_id", _replace_contributions, returns), handle)
     history.caught_up()
