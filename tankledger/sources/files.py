@@ -1,7 +1,6 @@
 """The few file operations that Spark's readers and writers do not offer."""
 
 import json
-import re
 import threading
 import uuid
 from contextlib import closing
@@ -41,14 +40,9 @@ class Files:
         paths = self._class("org.apache.hadoop.fs.FileUtil").stat2Paths(found)
         return self._class("scala.Predef").genericWrapArray(paths).mkString("\0").split("\0")
 
-    def sizes(self, pattern: str) -> dict[str, int]:
-        """The bytes of each matching file, by its path."""
-        system, path = self._locate(pattern)
-        if not (found := system.globStatus(path)):
-            return {}
-        listing = self._class("scala.Predef").genericWrapArray(found).mkString("\0")
-        files = re.findall(r"\{path=([^\0]*); isDirectory=false; length=(\d+);", listing)
-        return {path: int(size) for path, size in files}
+    def size(self, location: str) -> int:
+        system, path = self._locate(location)
+        return system.getLength(path)
 
     def modified_at(self, location: str) -> int:
         system, path = self._locate(location)

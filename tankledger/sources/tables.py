@@ -8,7 +8,7 @@ exports.
 import re
 from collections.abc import Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from posixpath import basename, dirname
+from posixpath import basename
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -89,13 +89,13 @@ class Folder:
         folders = self.versions.folders(table_path(self.path, table))
         return [folder for folder in folders if in_partitions(partitions, folder)]
 
-    def data_files(self, table: Table, partitions: Collection[int] | None = None) -> dict[str, int]:
-        """The bytes of each file in those partitions, by its path."""
-        files = self._files.sizes(f"{self._pattern(table, partitions)}/*.parquet")
+    def data_files(self, table: Table, partitions: Collection[int] | None = None) -> list[str]:
+        """The files in those partitions."""
+        files = self._files.glob(f"{self._pattern(table, partitions)}/*.parquet")
         if not self.is_versioned(table):
             return files
         listed = {tuple(folder.split("/")[-2:]) for folder in self.partition_folders(table)}
-        return {path: size for path, size in files.items() if tuple(dirname(path).split("/")[-2:]) in listed}
+        return [path for path in files if tuple(path.split("/")[-3:-1]) in listed]
 
     def read(self, table: Table, partitions: Collection[int] | None = None) -> DataFrame:
         """The table, or some of its partitions without opening the others. Files outside any partition count too."""
@@ -128,7 +128,10 @@ class Folder:
 
     def _pattern(self, table: Table, partitions: Collection[int] | None) -> str:
         values = "*" if partitions is None else f"{{{','.join(map(str, partitions))}}}"
-        return f"{self._base(table)}{'/write=*' * self.is_versioned(table)}/{table.partition or PART}={values}"
+        base = self._base(table)
+        if self.is_versioned(table):
+            base += f"/{{{','.join({folder.split('/')[-2] for folder in self.partition_folders(table, partitions)})}}}"
+        return f"{base}/{table.partition or PART}={values}"
 
 
 def pinned(spark: SparkSession, folder: str) -> str:

@@ -142,8 +142,8 @@ class Warehouse:
     def file_sizes(self, table: Table, partitions: Sequence[int] | None = None) -> dict[str, dict[str, int]]:
         """For each partition that the warehouse itself has, the bytes of each data file by its name."""
         sizes = defaultdict(dict)
-        for path, size in self._own.data_files(table, partitions).items():
-            sizes[partition_of(dirname(path))][basename(path)] = size
+        for path in self._own.data_files(table, partitions):
+            sizes[partition_of(dirname(path))][basename(path)] = self._files.size(path)
         return dict(sizes)
 
     def fingerprints(self, table: Table, partitions: Sequence[int] | None = None) -> dict[str, str]:
@@ -281,10 +281,10 @@ class Warehouse:
         if self._own.is_versioned(table):
             self.versions.write(path, writer, partial(in_partitions, partitions))
             return
-        old_files = self._own.data_files(table, partitions).keys()
+        old_files = set(self._own.data_files(table, partitions))
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
         # Dynamic overwrite passes over a partition that gets no rows, which shows in its old files being left.
-        if left := set(map(dirname, old_files & self._own.data_files(table, partitions).keys())):
+        if left := set(map(dirname, old_files.intersection(self._own.data_files(table, partitions)))):
             nothing = empty_table(self.spark, table).drop(table.partition or PART)
             together(self.spark, *[partial(nothing.write.mode("overwrite").parquet, folder) for folder in left])
 
