@@ -40,15 +40,19 @@ def import_tables(
     start_empty: Sequence[str] = (),
     one_line_rows: bool = False,
     local_days: bool = False,
+    keep_versions: bool = False,
 ) -> DataFrame:
     """Set up a warehouse from a dump of the input tables and any aggregate tables. Returns their row counts.
 
     The dump's days start in `time_zone`. They become the UTC days of the same dates, unless the warehouse is to keep
     `local_days`. A required table that the dump lacks is an error, unless it may `start_empty`; a later import fills
     it. A table that has rows is left alone. Promise `one_line_rows` if no CSV value holds a line break, so that large
-    files of tables with text can be read in parallel too.
+    files of tables with text can be read in parallel too. If it is to `keep_versions`, every job on the new warehouse
+    publishes its tables together.
     """
     warehouse = Warehouse(spark, out_dir)
+    if keep_versions:
+        warehouse.keep_versions()
     dump = importing.Dump(spark, data_dir, file_format, time_zone, one_line_rows)
     tables = importing.import_dump(dump, warehouse, start_empty, local_days)
     return table_row_counts({table.name: warehouse.read(table) for table in tables})

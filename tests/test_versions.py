@@ -7,8 +7,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tankledger.jobs import publishing, refresh
-from tankledger.plans import snapshots, streams, versions
+from tankledger.plans import aggregates, aggregates_sql, quality, quality_sql, snapshots, streams, versions
 from tankledger.plans.defaults import RUN_DAY
+from tankledger.plans.refresh import import_tables
 from tankledger.plans.refresh_sql import berlin_cycles
 from tankledger.schemas import CLAN_MEMBERS, ERROR_LOG, PLAYERS, RESPONSES
 from tankledger.sources.files import Files
@@ -60,6 +61,13 @@ def test_expiry_deletes_only_its_own_runs_folders_that_no_kept_version_needs(spa
         warehouse.versions.restore(2)
 
 
+def test_an_import_can_begin_a_warehouse_with_versions_that_any_query_reads(spark, awkward_dir, tmp_path):
+    import_tables(spark, awkward_dir, tmp_path, keep_versions=True)
+    assert Warehouse(spark, tmp_path).versions.kept() == range(1)
+    assert_matches_sql(quality.column_profile(spark, tmp_path), awkward_dir, quality_sql.COLUMN_PROFILE)
+    assert_matches_sql(aggregates.tank_period_stats(spark, tmp_path), awkward_dir, aggregates_sql.TANK_PERIOD_STATS)
+
+
 def test_tables_without_versions_are_not_taken_over_in_place(spark, tmp_path):
     with pytest.raises(ValueError, match="without versions"):
         versions.publish_run(spark, write_tables(tmp_path), tmp_path)
