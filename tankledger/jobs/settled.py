@@ -2,14 +2,15 @@
 
 It has one row per key: the day and battle time of its newest snapshot, its greatest and all its other battle times,
 and those snapshots that a result can still be made from. That is everything that judging an answer, cleaning and the
-aggregates ask of the past, and apart from the times it does not grow with the age of the history.
+aggregates ask of the past, and apart from the times it does not grow with the age of the history. It is bucketed by
+key, so of all that a cycle reads only the recent days are shuffled.
 
 The summary is only ever a short cut. It notes the fingerprints of the days that it stands for, and once any job has
 changed one of them, readers go to the whole history until the next cycle has made it anew.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, StructType
@@ -18,6 +19,7 @@ from tankledger.functions.days import DAY, Period
 from tankledger.operators.joins import union_all
 from tankledger.operators.snapshots import condensed
 from tankledger.schemas import HISTORIES, LONG, PLAYERS, Table, longs
+from tankledger.sources.tables import empty_table
 from tankledger.sources.warehouse import Warehouse
 
 SETTLED = "settled"
@@ -28,40 +30,61 @@ SETTLE_EVERY = 7 * DAY
 def _summary_table(history: Table) -> Table:
     snapshot = StructType([field for field in history.schema if field.name not in history.ids])
     facts = longs([*history.ids, "newest_date", "newest_time", "greatest_time"])
-    return Table(history.name, facts | {"times": ArrayType(LONG), "snapshots": ArrayType(snapshot)}, history.ids)
+    lists = {"times": ArrayType(LONG), "snapshots": ArrayType(snapshot)}
+    return Table(history.name, facts | lists, history.ids, partition="slot")
 
 
 SUMMARIES = {history: _summary_table(history) for history in HISTORIES}
 
 
+@dataclass(frozen=True)
+class Extent:
+    """A summary stands for the `days` before `until`, given by their fingerprints, and for periods from `cutoff` on.
+
+    Each is made from the one before it, so they take turns in two slots.
+    """
+
+    until: int
+    cutoff: int
+    days: dict[str, str]
+    slot: int
+    buckets: int
+
+
 @dataclass(frozen=True)
 class Settled:
-    """A history whose days before `until` are summarised, for periods that begin at `cutoff` or later."""
+    """A history as its summary and its recent days."""
 
     warehouse: Warehouse
     table: Table
-    until: int
-    cutoff: int
+    extent: Extent
 
     @classmethod
     def of(cls, warehouse: Warehouse, table: Table, as_of: int, cutoff: int | None = None) -> "Settled | None":
-        """The history's summary, if it is still true, ends before the day `as_of`, and reaches back to the cutoff."""
-        noted = warehouse.note(f"{SETTLED}_{table.name}")
-        if not noted or noted["until"] > as_of or (cutoff is not None and cutoff < noted["cutoff"]):
+        """None unless there is a summary that is still true, ends before the day `as_of`, and reaches the cutoff."""
+        if not (noted := warehouse.note(f"{SETTLED}_{table.name}")):
             return None
-        is_true = noted["days"] == _days_before(warehouse, table, noted["until"])
-        return cls(warehouse, table, noted["until"], noted["cutoff"]) if is_true else None
+        extent = Extent(**noted)
+        fits = extent.until <= as_of and (cutoff is None or extent.cutoff <= cutoff)
+        is_true = fits and extent.days == _days_before(warehouse, table, extent.until)
+        return cls(warehouse, table, extent) if is_true else None
 
     def summary(self) -> DataFrame:
-        return self.warehouse.annex(SETTLED).read(SUMMARIES[self.table])
+        return self.warehouse.annex(SETTLED).read_buckets(SUMMARIES[self.table], self.extent.slot, self.extent.buckets)
 
     def recent(self) -> DataFrame:
         """The rows of the days since."""
-        return self.warehouse.read(self.table, [day for day in self.warehouse.days(self.table) if day >= self.until])
+        days = [day for day in self.warehouse.days(self.table) if day >= self.extent.until]
+        return self.warehouse.read(self.table, days)
+
+    def with_recent(self, settled_rows: DataFrame) -> DataFrame:
+        """Add the recent rows to rows made from the summary. They are dealt out like its buckets, which stay put."""
+        recent = self.recent().select(settled_rows.columns)
+        return settled_rows.union(recent.repartition(self.extent.buckets, *self.table.ids))
 
     def rows(self) -> DataFrame:
         """The recent rows, and the settled ones that are still needed."""
-        return self.recent().unionByName(self.summary().selectExpr(*self.table.ids, "inline(snapshots)"))
+        return self.with_recent(self.summary().selectExpr(*self.table.ids, "inline(snapshots)"))
 
 
 def _days_before(warehouse: Warehouse, table: Table, until: int) -> dict[str, str]:
@@ -80,7 +103,7 @@ def rows_for_judging(warehouse: Warehouse, table: Table, as_of: int) -> DataFram
     if not (settled := Settled.of(warehouse, table, as_of)):
         return warehouse.read(table).select(columns)
     time_to_beat = "greatest_time" if table is PLAYERS else "newest_time"
-    return settled.recent().select(columns).union(settled.summary().select(*table.ids, "newest_date", time_to_beat))
+    return settled.with_recent(settled.summary().select(*table.ids, "newest_date", time_to_beat).toDF(*columns))
 
 
 def settle(warehouse: Warehouse, table: Table, longest: Period) -> None:
@@ -90,15 +113,24 @@ def settle(warehouse: Warehouse, table: Table, longest: Period) -> None:
     """
     name, as_of = f"{SETTLED}_{table.name}", longest.as_of
     earlier = Settled.of(warehouse, table, as_of, longest.cutoff)
-    if earlier and as_of - earlier.until < SETTLE_EVERY:
+    if earlier and as_of - earlier.extent.until < SETTLE_EVERY:
         return
     rows = (earlier.rows() if earlier else warehouse.read(table)).where(f"collected_date < {as_of}")
     parts = [rows.selectExpr("*", "array(last_battle_time) AS times")]
     if earlier:
         parts.append(earlier.summary().select(*table.ids, "times"))
-    if warehouse.note(name):
-        warehouse.write_note(name, None)
     summary = condensed(union_all(parts).select(*table.columns, "times"), table.ids, longest.cutoff)
-    warehouse.annex(SETTLED).replace(SUMMARIES[table], summary, balanced=False)
-    days = _days_before(warehouse, table, as_of)
-    warehouse.write_note(name, {"until": as_of, "cutoff": longest.cutoff, "days": days})
+    slot = 1 - noted["slot"] if (noted := warehouse.note(name)) else 0
+    buckets = int(warehouse.spark.conf.get("spark.sql.shuffle.partitions"))
+    warehouse.annex(SETTLED).replace_buckets(SUMMARIES[table], summary, slot, buckets)
+    extent = Extent(as_of, longest.cutoff, _days_before(warehouse, table, as_of), slot, buckets)
+    warehouse.write_note(name, asdict(extent))
+
+
+def unsettle(warehouse: Warehouse, table: Table) -> None:
+    """Leave the history without a summary, and so without a second copy of any row, until the next cycle."""
+    store, summary = warehouse.annex(SETTLED), SUMMARIES[table]
+    if slots := store.days(summary):
+        warehouse.write_note(f"{SETTLED}_{table.name}", None)
+    for slot in slots:
+        store.replace_buckets(summary, empty_table(warehouse.spark, summary), slot, 1)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tankledger.functions.days import DAY, Period, from_wall_clock
 from tankledger.jobs.opening import CLEANED_AWAY, OPENING, as_copy
 from tankledger.jobs.refresh import CORRECTION, FINISHED_STEPS, require_no_open_correction
-from tankledger.jobs.settled import SETTLED, SUMMARIES
+from tankledger.jobs.settled import unsettle
 from tankledger.operators import mentions
 from tankledger.operators.joins import broadcast_if_small, lookup_side, union_all
 from tankledger.operators.snapshots import distinct_days, superseded_snapshots
@@ -125,7 +125,6 @@ def _purge_everywhere(warehouse: Warehouse, players: DataFrame, found: DataFrame
     tables = [table for table in [*_ROW_PLACES, *_derived_tables(warehouse)] if "player_id" in table.types]
     annexes = [warehouse.annex(OPENING), warehouse.annex(CORRECTION)]
     copies = [(annex, table) for annex in annexes for table in filter(annex.has, [*map(as_copy, tables), CLEANED_AWAY])]
-    copies += [(warehouse.annex(SETTLED), table) for table in filter(warehouse.annex(SETTLED).has, SUMMARIES.values())]
     together(
         warehouse.spark,
         partial(warehouse.replace, CLANS, mentions.clans_without(warehouse.read(CLANS), in_lists)),
@@ -134,6 +133,7 @@ def _purge_everywhere(warehouse: Warehouse, players: DataFrame, found: DataFrame
         ),
         *[partial(_purge_rows, warehouse, table, players) for table in tables],
         *[partial(_purge_rows, annex, table, players) for annex, table in copies],
+        *[partial(unsettle, warehouse, table) for table in HISTORIES],
         partial(_purge_streams, warehouse, players),
     )
     for feed in filter(warehouse.owns, CHANGE_FEEDS.values()):

@@ -24,6 +24,11 @@ class Files:
         path = self._path(location)
         return path.getFileSystem(self._settings), path
 
+    def qualified(self, location: str) -> str:
+        """The location with its file system, and from the root."""
+        system, path = self._locate(location)
+        return system.makeQualified(path).toString()
+
     def exists(self, location: str) -> bool:
         system, path = self._locate(location)
         return system.exists(path)

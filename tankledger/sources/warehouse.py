@@ -26,6 +26,7 @@ from tankledger.operators.signed import changes_between, retractions
 from tankledger.operators.snapshots import distinct_days
 from tankledger.parallel import together
 from tankledger.schemas import CHANGE_FEEDS, HISTORIES, PLAYER, REQUIRED_TABLES, Table
+from tankledger.sources.buckets import read_buckets, write_buckets
 from tankledger.sources.files import Files
 from tankledger.sources.scratch import checkpoint, scratch_folder
 from tankledger.sources.tables import (
@@ -159,7 +160,7 @@ class Warehouse:
         if self.source and not self.note("time_zone") and self.zone != "UTC":
             self.write_note("time_zone", {"zone": self.zone, "complete": True})
         if self._own.is_versioned(table):
-            self.versions.write(table_path(self.root, table), _writer(table, rows, balanced), None)
+            self.versions.write(table_path(self.root, table), _writer(table, rows, balanced).parquet, None)
             return
         draft = f"{self.root}/_draft-{uuid.uuid4().hex}"
         _writer(table, rows, balanced).parquet(draft)
@@ -188,7 +189,7 @@ class Warehouse:
         if not (table.filed_by and self.owns(table)):
             self.load(table)
         if self._own.is_versioned(table):
-            self.versions.write(table_path(self.root, table), _writer(table, rows), None)
+            self.versions.write(table_path(self.root, table), _writer(table, rows).parquet, None)
             return
         # Under the default attempt number, the commit would also publish whatever a killed append had finished.
         writer = _writer(table, rows).option("mapreduce.job.application.attempt.id", uuid.uuid4().int % 2**31)
@@ -244,6 +245,21 @@ class Warehouse:
         if table.partition:
             self.write_note(f"rearranged_{table.name}", {now[key]: before[key] for key in now.keys() & before.keys()})
 
+    def replace_buckets(self, table: Table, rows: DataFrame, partition: int, buckets: int) -> None:
+        """Make `rows` the content of one partition, bucketed by the key. They must not be read from that partition."""
+
+        def save(base: str) -> None:
+            write_buckets(rows, table, buckets, f"{base}/{table.partition}={partition}")
+
+        if self._own.is_versioned(table):
+            self.versions.write(table_path(self.root, table), save, partial(in_partitions, [partition]))
+        else:
+            save(table_path(self.root, table))
+
+    def read_buckets(self, table: Table, partition: int, buckets: int) -> DataFrame:
+        """What `replace_buckets` stored, already partitioned by the key."""
+        return read_buckets(self.spark, table, buckets, *self._own.partition_folders(table, [partition]))
+
     def start_change_feed(self, history: Table) -> None:
         """From now on, list what every write does to the history in its table of `CHANGE_FEEDS`.
 
@@ -279,7 +295,7 @@ class Warehouse:
     def _overwrite(self, table: Table, rows: DataFrame, partitions: Sequence[int] | None, balanced: bool) -> None:
         path, writer = table_path(self.root, table), _writer(table, rows, balanced)
         if self._own.is_versioned(table):
-            self.versions.write(path, writer, partial(in_partitions, partitions))
+            self.versions.write(path, writer.parquet, partial(in_partitions, partitions))
             return
         old_files = set(self._own.data_files(table, partitions))
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)

@@ -51,11 +51,14 @@ def test_a_summary_that_has_moved_on_stands_for_the_whole_history(spark, awkward
     settle(warehouse, table, Period(day(-35), 30))
     opened.clear()
     settle(warehouse, table, Period(day(-2), 30))
-    assert min(int(path.rpartition("=")[2]) for path in opened if "_settled" not in path) >= day(-35)
+    assert min(int(path.rpartition("=")[2]) for path in opened) >= day(-35)
 
     needed = rows_for_results(warehouse, table, TODAY, periods)
     assert results(needed) == results(whole) and needed.count() < whole.count()
     assert values(known_times(rows_for_judging(warehouse, table, TODAY))) == values(known_times(whole))
+    plan = period_endpoints(needed, table.ids, ["collected_date"], periods)._jdf.queryExecution().executedPlan()
+    above_the_summary, recent_days = plan.toString().split("Bucketed: true")
+    assert ("Exchange" in above_the_summary, recent_days.count("Exchange")) == (False, 1)
     assert not Settled.of(warehouse, table, TODAY, Period(TODAY, 33).cutoff)
     assert not Settled.of(warehouse, table, day(-3))
 
