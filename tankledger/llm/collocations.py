@@ -246,11 +246,10 @@ def rank_collocations(counts: DataFrame, top: int = 2000, absorbed_percent: int
     key, known = ["lang", "phrase"], counts.count()
     phrases = counts.where("contains(phrase, ' ')").selectExpr(*key, "f AS a", "split(phrase, ' ') AS words")
 
-    def with_count(rows: DataFrame, part: str, name: str) -> DataFrame:
-        rows = rows.withColumn("part", F.expr(f"array_join({part}, ' ')"))
-        side = counts.selectExpr("lang", "phrase AS part", f"f AS {name}")
-        # With its text, a row is as large as two narrow ones.
-        return skew_join(rows, side, ["lang", "part"], ["phrase"], side_rows=2 * known).drop("part")
+    def with_count(cuts: DataFrame, part: str, name: str) -> DataFrame:
+        side = counts.selectExpr("lang", f"phrase AS {part}", f"f AS {name}")
+        # The cuts are read once more to find their hot parts. With its text, a count is as large as two narrow rows.
+        return skew_join(written_out(cuts), side, ["lang", part], ["phrase"], side_rows=2 * known).drop(part)
 
     holders = (
         phrases.selectExpr("*", "explode(sequence(1, size(words) - 1)) AS start")
@@ -264,8 +263,10 @@ def rank_collocations(counts: DataFrame, top: int = 2000, absorbed_percent: int
         phrases.join(holders, key, "left")
         .where(f"held IS NULL OR {exact('held')} * 100 < {exact('a')} * {absorbed_percent}")
         .selectExpr("*", "explode(sequence(1, size(words) - 1)) AS cut")
+        .selectExpr(*key, "a", "cut", "substring_index(phrase, ' ', cut) AS head")
+        .withColumn("tail", F.expr("substring(phrase, length(head) + 2)"))
     )
-    cuts = with_count(with_count(cuts, "slice(words, 1, cut)", "l"), "slice(words, cut + 1, size(words))", "r")
+    cuts = with_count(with_count(cuts, "head", "l"), "tail", "r")
     weakest = f"min(struct(({exact('a')} * 2000000) DIV ({exact('l')} + r) AS score, cut, l, r)) AS weakest"
     best = cuts.groupBy(*key, "a").agg(F.expr(weakest)).select(*key, "a", "weakest.*")
     for shares in ([F.pmod(F.xxhash64("phrase"), F.lit(_SHARES))], []):
