@@ -191,8 +191,8 @@ def test_1000_keys_read_no_more_bytes_on_ten_times_the_state(spark, tmp_path, mo
         job(spark, folder, folder / "out", files_per_batch=1)
         return marks[-1] - marks[-2]
 
-    def run_and_mark(stream, rows, handle):
-        run(stream, rows, lambda *batch: handle(*batch) or marks.append(bytes_read()))
+    def run_and_mark(stream, rows, handle, *mode):
+        run(stream, rows, lambda *batch: handle(*batch) or marks.append(bytes_read()), *mode)
 
     marks, run = [], Stream.run
     monkeypatch.setattr(Stream, "run", run_and_mark)
