@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from tankledger.jobs.refresh import cycle_tables, refresh_day
 from tankledger.operators.joins import union_all
-from tankledger.operators.signed import changes_between
 from tankledger.parallel import together
 from tankledger.schemas import PERIOD_DAYS, REQUIRED_TABLES, VERSION_CHANGES, Table
-from tankledger.sources.tables import Folder, table_path
+from tankledger.sources.tables import Folder, read_changes, table_path
 from tankledger.sources.versions import Versions
 from tankledger.sources.warehouse import Warehouse
 
@@ -49,10 +48,8 @@ def read_version(warehouse: Warehouse, number: int, table: Table) -> DataFrame:
 
 
 def changed_rows(warehouse: Warehouse, table: Table, older: int, newer: int) -> DataFrame:
-    """The signed rows that turn one version's table into another's. Folders that they share are not opened."""
-    sides = [Folder(warehouse.spark, versions_of(warehouse).pinned(number)) for number in (older, newer)]
-    before, after = (set(side.partition_folders(table)) for side in sides)
-    return changes_between(*[sides[0].read_parts(table, sorted(own)) for own in (before - after, after - before)])
+    """The signed rows that turn the table of one of the warehouse's versions into that of another."""
+    return read_changes(warehouse.spark, versions_of(warehouse), table, older, newer)
 
 
 def count_changes(warehouse: Warehouse, tables: Sequence[Table], older: int, newer: int) -> DataFrame:

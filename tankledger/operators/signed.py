@@ -18,6 +18,13 @@ def changes_between(before: DataFrame, after: DataFrame) -> DataFrame:
     return net_changes(before.withColumn("sign", F.lit(-1)).unionByName(after.withColumn("sign", F.lit(1))))
 
 
+def replayed(feed: DataFrame, key: list[str]) -> DataFrame:
+    """The table that a feed's numbered changes leave. Each key's latest stands, however often it was listed."""
+    row = F.struct([name for name in feed.columns if name not in ("change", "sign")]).alias("row")
+    latest = feed.groupBy(key).agg(F.max(F.struct("change", "sign", row)).alias("latest"))
+    return latest.where("latest.sign > 0").select("latest.row.*")
+
+
 def retractions(announced: DataFrame, stored: DataFrame) -> DataFrame:
     """The opposite of each announced change that the stored rows do not bear out."""
     row = F.struct(stored.columns)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tankledger.functions.days import among_days, to_wall_clock
+from tankledger.operators.signed import changes_between
 from tankledger.schemas import DAY_COLUMNS, UNVERSIONED, Table
 from tankledger.sources.files import Files
 from tankledger.sources.versions import Versions
@@ -140,6 +141,13 @@ def pinned(spark: SparkSession, folder: str) -> str:
     return versions.pinned() if versions else folder
 
 
+def read_changes(spark: SparkSession, versions: Versions, table: Table, older: int, newer: int) -> DataFrame:
+    """The signed rows that turn one version's table into another's. Folders that they share are not opened."""
+    sides = [Folder(spark, versions.pinned(number)) for number in (older, newer)]
+    before, after = (set(side.partition_folders(table)) for side in sides)
+    return changes_between(*[sides[0].read_parts(table, sorted(own)) for own in (before - after, after - before)])
+
+
 def read_stored(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """The whole table as it is stored."""
     return Folder(spark, folder).read(table)

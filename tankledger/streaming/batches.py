@@ -55,12 +55,13 @@ class Stream:
     """A job that writes to a warehouse. Its position, state and own tables are kept under `_streams/<name>` there.
 
     It takes in what has landed since its last run and stops, unless it is to look again `every_seconds`. Staying up
-    spares it loading its state anew.
+    spares it loading its state anew. A job that lands its own input does so in `top_up`, which is called that often.
     """
 
     warehouse: Warehouse
     name: str
     every_seconds: int | None = None
+    top_up: Callable[[], object] | None = None
 
     @cached_property
     def store(self) -> Warehouse:
@@ -76,7 +77,13 @@ class Stream:
         """Pass each batch of the rows, and its number, to `handle`."""
         pace = {"processingTime": f"{self.every_seconds} seconds"} if self.every_seconds else {"availableNow": True}
         writer = rows.writeStream.option("checkpointLocation", f"{self.store.root}/checkpoint").trigger(**pace)
-        writer.outputMode(mode).foreachBatch(handle).start().awaitTermination()
+        query = writer.outputMode(mode).foreachBatch(handle).start()
+        try:
+            while self.every_seconds and self.top_up and not query.awaitTermination(self.every_seconds):
+                self.top_up()
+            query.awaitTermination()
+        finally:
+            query.stop()
 
     def take_note_of(self, table: Table, days: Collection[int] | None = None) -> None:
         """Note that the state knows of every row that the table, or these days of it, holds now."""

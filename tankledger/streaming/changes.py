@@ -1,11 +1,14 @@
 """A history as a stream of signed rows, for jobs that keep something derived from it current."""
 
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tankledger.operators.signed import changes_between, replayed
 from tankledger.schemas import CHANGE_FEEDS, Table
-from tankledger.sources.tables import Folder, stream_table
+from tankledger.sources.tables import Folder, read_changes, stream_table
 from tankledger.sources.warehouse import Warehouse
 from tankledger.streaming.batches import Stream
 
@@ -29,15 +32,43 @@ class Following:
             self.stream.store.write_note("applied", self.complete_until)
 
 
+def feed_from_versions(store: Warehouse, source: str, history: Table) -> int:
+    """Bring the store's own feed of the history up to the source's newest version, and return its last change.
+
+    All versions since the one that was fed last make one change, and only the days in which they differ are opened. If
+    that version has expired, or a stop left its change unconfirmed, the newest is compared with the feed itself.
+    """
+    newest, feed = Folder(store.spark, source), CHANGE_FEEDS[history]
+    fed, last = store.note(feed.name) or {}, max(store.days(feed), default=-1)
+    if fed and last <= fed["change"] and fed["version"] in newest.versions.kept():
+        if fed["version"] == newest.versions.number:
+            return fed["change"]
+        changes = read_changes(store.spark, newest.versions, history, fed["version"], newest.versions.number)
+    elif last < 0:
+        changes = newest.read(history).withColumn("sign", F.lit(1))
+    else:
+        changes = changes_between(replayed(store.read(feed), history.key), newest.read(history))
+    number = max(last, fed.get("change", -1)) + 1
+    store.append(feed, changes.withColumn("change", F.lit(number)))
+    store.write_note(feed.name, {"version": newest.versions.number, "change": number})
+    return number
+
+
 def follow(stream: Stream, history: Table, files_per_batch: int | None = None) -> Following:
     """Follow the history in the source of the stream's warehouse.
 
     A job that runs within the warehouse that it follows starts the history's change feed, and so learns of rows that
     are replaced or taken out. Any other uses the feed if there is one. If not, all that it can see is new files, so
-    once a day that it has read is rewritten, it starts afresh under a new name.
+    once a day that it has read is rewritten, it starts afresh under a new name. From a warehouse that keeps versions,
+    the job makes a feed of its own, and so sees only what was published, a restored version included.
     """
     warehouse, feed = stream.warehouse, CHANGE_FEEDS[history]
     spark, source = warehouse.spark, Warehouse(warehouse.spark, source=warehouse.source)
+    if Folder(spark, warehouse.source).versions:
+        stream = replace(stream, name=f"{stream.name}_by_version")
+        stream = replace(stream, top_up=partial(feed_from_versions, stream.store, warehouse.source, history))
+        last_change = stream.top_up()
+        return Following(stream, stream_table(spark, stream.store.root, feed, files_per_batch), last_change)
     if warehouse.source == warehouse.root and warehouse.is_laid_out(history):
         warehouse.start_change_feed(history)
     if source.has(feed):
