@@ -20,7 +20,7 @@ from typing import Any
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from tankledger.operators.joins import upsert
+from tankledger.operators.joins import broadcast_if_small, upsert
 from tankledger.operators.keys import enforce_key
 from tankledger.operators.signed import changes_between, retractions
 from tankledger.operators.snapshots import distinct_days
@@ -28,7 +28,7 @@ from tankledger.parallel import together
 from tankledger.schemas import CHANGE_FEEDS, HISTORIES, PLAYER, REQUIRED_TABLES, Table
 from tankledger.sources.buckets import read_buckets, write_buckets
 from tankledger.sources.files import Files
-from tankledger.sources.scratch import checkpoint, scratch_folder
+from tankledger.sources.scratch import checkpoint, checkpoint_with, scratch_folder
 from tankledger.sources.tables import (
     ALL,
     PART,
@@ -42,8 +42,8 @@ from tankledger.sources.tables import (
 )
 from tankledger.sources.versions import Versions
 
-# Up to this many players are looked up in the files' own indexes. More are joined.
-INDEXED_PLAYERS = 1_000
+# Up to this many players are looked up one by one in the files' own indexes, and more as at most this many ranges.
+INDEXED_PLAYERS, INDEXED_RANGES = 1_000, 64
 # A history's files record the range of players in every page of this many rows.
 PAGE_ROWS = 2_000
 
@@ -126,7 +126,8 @@ class Warehouse:
     def scan_snapshots(self, table: Table, day: int | None = None, players: DataFrame | None = None) -> DataFrame:
         """A history's rows, optionally only those of one day and of a set of players of any size.
 
-        Files are sorted by player, so for a few players only the pages whose range holds one of them are read.
+        Files are sorted by player, so for a few players only the pages whose range holds one of them are read. For
+        many, the pages that lie in the wide gaps between them are skipped, as between regions or years of signing up.
         """
         rows = self.read(table, None if day is None else [day])
         if players is None:
@@ -134,7 +135,8 @@ class Warehouse:
         few = [row.player_id for row in players.select(PLAYER).dropna().take(INDEXED_PLAYERS + 1)]
         if len(few) <= INDEXED_PLAYERS:
             return rows.where(f"player_id IN ({', '.join(f'{player}L' for player in few) or 'NULL'})")
-        return rows.join(players.select(PLAYER), PLAYER, "left_semi")
+        ids, count, *span = checkpoint_with(players.select(PLAYER), "count(*)", "min(player_id)", "max(player_id)")
+        return rows.where(_covering_ranges(ids, *span)).join(broadcast_if_small(ids, count), PLAYER, "left_semi")
 
     def days(self, table: Table) -> list[int]:
         """The days for which the warehouse itself has a folder of the table, in order."""
@@ -318,6 +320,14 @@ class Warehouse:
                     self._files.rename(staged, target)
 
 
+def _covering_ranges(players: DataFrame, least: int, greatest: int) -> str:
+    """SQL for ranges that hold all the players: their first to their last within each equal part of the span."""
+    width = (greatest - least) // INDEXED_RANGES + 1
+    part = F.expr(f"(CAST(player_id AS decimal(20, 0)) - ({least})) DIV {width}")
+    ranges = sorted(players.dropna().groupBy(part).agg(F.min("player_id"), F.max("player_id")).collect())
+    return " OR ".join(f"player_id >= {first}L AND player_id <= {last}L" for _, first, last in ranges)
+
+
 def digest(file_names: Sequence[str]) -> str:
     """Stands for a set of data files. Every write gives its files new names."""
     return hashlib.sha256("/".join(sorted(file_names)).encode()).hexdigest()[:16]

@@ -113,6 +113,12 @@ def test_a_scan_for_ten_players_reads_a_small_share_of_the_bytes(spark, tmp_path
     assert len(warehouse.scan_snapshots(TANK_HISTORY, players=wanted).collect()) == 200
     assert bytes_read() - before < sum(path.stat().st_size for path in data_files(tmp_path)) / 10
 
+    cohorts = spark.range(1_500).selectExpr("nullif(id % 3 * 45000 + id DIV 3, 0) AS player_id")
+    before = bytes_read()
+    found = warehouse.scan_snapshots(TANK_HISTORY, players=cohorts.union(cohorts)).collect()
+    assert bytes_read() - before < sum(path.stat().st_size for path in data_files(tmp_path)) / 10
+    assert sorted(row.player_id for row in found) == sorted(20 * [row.player_id for row in cohorts.dropna().collect()])
+
 
 @pytest.mark.parametrize("players", [(2, 2), (2, None)])
 def test_an_upsert_refuses_a_repeated_or_null_key_and_writes_nothing(spark, warehouse, tmp_path, players):
