@@ -70,11 +70,20 @@ def skew_join(
 
 
 def narrowed(rows: DataFrame, keys: DataFrame, key_count: int) -> DataFrame:
-    """Leave out the rows of other keys while they are read, if the keys are few enough to broadcast.
+    """Leave out rows of other keys while they are read, without a shuffle. No row of one of the keys is lost.
 
-    This only saves work: with more keys it would cost the very shuffle that it is meant to shrink, so all rows stay.
+    This only saves work. Keys that are too many to broadcast are marked in a bitmap of `BROADCAST_ROWS` words, which
+    also lets through any key that shares a bit with one. With more keys than it has bits, all rows stay.
     """
-    return rows.join(F.broadcast(keys), keys.columns, "left_semi") if key_count <= BROADCAST_ROWS else rows
+    if key_count <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(keys), keys.columns, "left_semi")
+    if key_count > 64 * BROADCAST_ROWS:
+        return rows
+    types = dict(rows.dtypes)
+    hashed = f"xxhash64({', '.join(f'CAST({name} AS {types[name]})' for name in keys.columns)})"
+    slot, bit = f"pmod(shiftright({hashed}, 6), {BROADCAST_ROWS})", f"shiftleft(1L, int({hashed} & 63))"
+    bitmap = keys.groupBy(F.expr(f"{slot} AS _slot")).agg(F.expr(f"bit_or({bit}) AS _bits"))
+    return rows.join(F.broadcast(bitmap), F.expr(f"_slot = {slot} AND (_bits & {bit}) != 0"), "left_semi")
 
 
 def spread(rows: DataFrame, *key: str, at_most: int | None = None) -> DataFrame:
