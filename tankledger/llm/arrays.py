@@ -1,10 +1,12 @@
 """Work on a batch of texts as one run of UTF-8 bytes, without making a Python object for each word."""
 
 import unicodedata
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 
 
 class Words(NamedTuple):
@@ -40,6 +42,19 @@ def pack(data: np.ndarray, offsets: np.ndarray, kind: pa.DataType) -> pa.Array:
     return pa.Array.from_buffers(kind, len(offsets) - 1, [None, between, pa.py_buffer(data)])
 
 
+def squeezed(lists: Iterable[np.ndarray]) -> pa.Array:
+    """Lists of mostly small numbers, each compressed: first all their lowest bytes, then the next, and so on."""
+    compress = zstandard.ZstdCompressor(1).compress
+    planes = (numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes() for numbers in lists)
+    return pa.array(map(compress, planes), pa.binary())
+
+
+def expanded(lists: pa.Array | pa.ChunkedArray) -> Iterator[np.ndarray]:
+    """The lists that were `squeezed`, one at a time."""
+    planes = map(zstandard.ZstdDecompressor().decompress, lists.to_pylist())
+    return (np.frombuffer(plane, np.uint8).reshape(8, -1).T.copy().view("<u8").ravel() for plane in planes)
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where ranges of these lengths begin when laid end to end, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

@@ -10,7 +10,6 @@ n-gram's key is its whole 64-bit hash. A cell's keys are sorted, so their high b
 """
 
 import math
-from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
@@ -61,18 +60,6 @@ class _Block(NamedTuple):
         return mixed[self.position >= length - 1]
 
 
-def _squeezed(lists: Iterable[np.ndarray]) -> pa.Array:
-    """Lists of mostly small numbers, each compressed: first all their lowest bytes, then the next, and so on."""
-    compress = zstandard.ZstdCompressor(1).compress
-    planes = (numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes() for numbers in lists)
-    return pa.array(map(compress, planes), pa.binary())
-
-
-def _expanded(squeezed: pa.ChunkedArray) -> list[np.ndarray]:
-    planes = map(zstandard.ZstdDecompressor().decompress, squeezed.to_pylist())
-    return [np.frombuffer(plane, np.uint8).reshape(8, -1).T.copy().view("<u8").ravel() for plane in planes]
-
-
 def _cells(block: int, shards: np.ndarray, keys: np.ndarray, counts: np.ndarray, bounds: np.ndarray) -> pa.Table:
     """One cell for each range of the sorted keys and their counts."""
     low_bytes = keys.astype("<u8", copy=False).view(np.uint8).reshape(-1, 8)[:, :_LOW_BYTES].ravel()
@@ -82,20 +69,20 @@ def _cells(block: int, shards: np.ndarray, keys: np.ndarray, counts: np.ndarray,
             block=np.full(len(shards), block, np.int32),
             shard=np.int32(shards),
             low_bytes=arrays.pack(low_bytes, bounds * _LOW_BYTES, pa.binary()),
-            high_steps=_squeezed(np.diff(highs[cell], prepend=np.uint64(0)) for cell in ranges),
-            counts=_squeezed(counts[cell] for cell in ranges),
+            high_steps=arrays.squeezed(np.diff(highs[cell], prepend=np.uint64(0)) for cell in ranges),
+            counts=arrays.squeezed(counts[cell] for cell in ranges),
         )
     )
 
 
 def _keys(cells: pa.Table) -> np.ndarray:
     lows = np.pad(arrays.unpack(cells["low_bytes"])[0].reshape(-1, _LOW_BYTES), [(0, 0), (0, 8 - _LOW_BYTES)])
-    highs = np.concatenate([np.zeros(0, np.uint64), *map(np.cumsum, _expanded(cells["high_steps"]))])
+    highs = np.concatenate([np.zeros(0, np.uint64), *map(np.cumsum, arrays.expanded(cells["high_steps"]))])
     return highs << 8 * _LOW_BYTES | lows.view("<u8").ravel()
 
 
 def _counts(cells: pa.Table) -> np.ndarray:
-    return np.concatenate([np.zeros(0, np.uint64), *_expanded(cells["counts"])]).view(np.int64)
+    return np.concatenate([np.zeros(0, np.uint64), *arrays.expanded(cells["counts"])]).view(np.int64)
 
 
 def _in_blocks(docs: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
@@ -152,7 +139,7 @@ def _joined(exploded: DataFrame, table: DataFrame) -> DataFrame:
         known = pa.array(_keys(shard))
         found = pc.index_in(_keys(cells), known).fill_null(len(known)).to_numpy()
         bounds, counts = arrays.unpack(cells["low_bytes"])[1] // _LOW_BYTES, np.append(_counts(shard), 0)[found]
-        answers = _squeezed(counts[cell] for cell in map(slice, bounds, bounds[1:]))
+        answers = arrays.squeezed(counts[cell] for cell in map(slice, bounds, bounds[1:]))
         return cells.select(["block", "shard"]).append_column("counts", answers)
 
     return _by(exploded, "shard").cogroup(_by(table, "shard")).applyInArrow(look_up, _ANSWERS)
