@@ -8,7 +8,8 @@ without its first word and without its last. Those that pass are tallied under s
 pool their tallies, so nomination may name too many, but never misses one.
 
 *Counting* is exact. The nominees are broadcast as double-array tries of bounded size. All positions of a batch walk a
-trie together, word by word, the accepting states that they reach are counted, and the tasks' counts are summed.
+trie together, word by word, and the accepting states that they reach are counted. A task meets most nominees, so its
+counts travel as one packed vector, in slices, and the tasks' vectors are summed slice by slice.
 """
 
 import itertools
@@ -42,6 +43,8 @@ _PRIME = 2_654_435_761
 _MOST_BITS = 1 << 28
 # A task adds up the tallies of about this many words before it passes them on.
 _WORDS_AT_ONCE = 4 << 20
+# A trie's vector of counts is summed in at most this many slices.
+_SLICES = 256
 # The best phrases of a language are first picked within this many shares of them.
 _SHARES = 256
 
@@ -163,8 +166,20 @@ def _walk(shared: Broadcast, batches: Batches) -> Batches:
             counts += np.bincount(trie.accepts[states] + 1, minlength=len(counts))
             follows = tokens.follows[places[going]]
             places, states = places[going][follows] + 1, states[follows]
-    reached = np.flatnonzero(counts[1:])
-    yield pa.record_batch([reached, counts[1:][reached]], ["number", "f"])
+    counts, width = counts[1:], math.ceil(len(counts) / _SLICES)
+    firsts = np.unique(np.flatnonzero(counts) // width) * width
+    slices = arrays.squeezed(counts[first : first + width] for first in firsts)
+    yield pa.record_batch([firsts, slices], ["first", "counts"])
+
+
+def _sum_slices(batches: Batches) -> Batches:
+    """Add up the slices that begin at the same number. However many arrive, no more than one vector is held."""
+    totals = {}
+    for batch in batches:
+        for first, counts in zip(batch["first"].to_pylist(), arrays.expanded(batch["counts"])):
+            totals[first] = totals.get(first, 0) + counts.view(np.int64)
+    for first, counts in totals.items():
+        yield pa.record_batch([first + np.arange(len(counts)), counts], ["number", "f"])
 
 
 def _count_by_trie(texts: DataFrame, nominees: DataFrame) -> DataFrame:
@@ -172,8 +187,8 @@ def _count_by_trie(texts: DataFrame, nominees: DataFrame) -> DataFrame:
     listed = nominees.selectExpr("number", "concat(array(lang), split(phrase, ' ')) AS path").toArrow()
     paths = listed.sort_by("number")["path"].combine_chunks()
     trie = texts.sparkSession.sparkContext.broadcast(tuple(DoubleArray.of(paths)))
-    counts = map_batches(texts, partial(_walk, trie), "number bigint, f bigint")
-    totals = counts.groupBy("number").agg(F.sum("f").alias("f"))
+    slices = map_batches(texts, partial(_walk, trie), "first bigint, counts binary")
+    totals = map_batches(slices.repartition("first"), _sum_slices, "number bigint, f bigint")
     counted = written_out(totals.join(nominees, "number").select("lang", "phrase", "f"))
     trie.unpersist()
     return counted
