@@ -3,9 +3,12 @@
 The labelers vote on every candidate span of the corpus. How far each can be trusted is estimated from where they
 agree and conflict, which turns the votes into soft labels, and a span classifier is trained on those. Spans with the
 same evidence are interchangeable, so Spark counts them over all documents and the fit needs only that small table.
+
+Where all labelers abstain, the classifier goes by the span's own wording instead. That part is fitted to a bounded
+sample of the spans that the votes have labelled.
 """
 
-import itertools
+from collections import Counter
 from dataclasses import dataclass
 from functools import partial
 
@@ -15,7 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tankledger.llm.frames import batch_udf, readable
-from tankledger.llm.pii_labelers import KINDS, LABELERS, Evidence, candidates
+from tankledger.llm.pii_labelers import KINDS, LABELERS, Candidate, Evidence, candidates
+from tankledger.llm.pii_wording import BACKGROUND_WEIGHT, fit_wording, logistic, score_wording, wording
+from tankledger.sources.scratch import written_out
 
 # What is assumed of each labeler before any data, and how many observed votes that assumption is worth.
 PRIOR_RELIABILITY = dict(layout=0.8, validity=0.9, gazetteer=0.8, context=0.8)
@@ -23,28 +28,32 @@ PRIOR_VOTES = 20
 
 _SPAN = dict(kind=pa.string(), start=pa.int64(), end=pa.int64(), certain=pa.bool_(), score=pa.float64())
 _SPANS = "array<struct<kind: string, start: bigint, end: bigint, certain: boolean, score: double>>"
+_EXAMPLE = dict(evidence=pa.list_(pa.int8()), wording=pa.list_(pa.int32()), count=pa.int64())
+_EXAMPLES = "array<struct<evidence: array<tinyint>, wording: array<int>, count: bigint>>"
 _VOTES = [Evidence._fields.index(labeler) for labeler in LABELERS]
 
 
 @dataclass(frozen=True)
 class PiiModel:
-    """The chance that each labeler's vote is right, and the weights of the span classifier."""
+    """The chance that each labeler's vote is right, and the span classifier's weights for evidence and for wording."""
 
     reliability: dict[str, float]
     weights: list[float]
-
-    def scores(self, evidence: list[Evidence]) -> np.ndarray:
-        return _logistic(_features(_matrix(evidence)) @ self.weights)
+    wording: dict[int, float]
+
+    def scores(self, spans: list[tuple[str, Candidate]]) -> list[float]:
+        """The chance that each span, given with its text, is personal data."""
+        by_votes = logistic(_features(_matrix([span.evidence for _, span in spans])) @ self.weights).tolist()
+        return [
+            score if any(span.evidence.votes) else score_wording(self.wording, wording(text, span))
+            for (text, span), score in zip(spans, by_votes)
+        ]
 
 
 def _matrix(evidence: list) -> np.ndarray:
     return np.array(evidence, np.int64).reshape(-1, len(Evidence._fields))
 
 
-def _logistic(log_odds: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -log_odds))
-
-
 def _features(evidence: np.ndarray) -> np.ndarray:
     """The votes, the shape, and whether anything speaks for the span: once for all kinds, and once under its own."""
     supported = (evidence[:, _VOTES] > 0).any(axis=1)
@@ -54,7 +63,7 @@ def _features(evidence: np.ndarray) -> np.ndarray:
 
 def soft_labels(votes: np.ndarray, reliability: np.ndarray) -> np.ndarray:
     """The chance that a span is personal data, given its row of independent votes."""
-    return _logistic(votes @ np.log(reliability / (1 - reliability)))
+    return logistic(votes @ np.log(reliability / (1 - reliability)))
 
 
 def estimate_reliability(votes: np.ndarray, counts: np.ndarray, prior: np.ndarray, rounds: int = 500) -> np.ndarray:
@@ -74,37 +83,56 @@ def _fit_classifier(features: np.ndarray, labels: np.ndarray, counts: np.ndarray
     """Logistic regression by damped Newton steps. Counts weigh by their logarithm, so that rare evidence is heard."""
     weights, importance = np.zeros(features.shape[1]), np.log1p(counts)
     for _ in range(60):
-        scores = _logistic(features @ weights)
+        scores = logistic(features @ weights)
         slope = features.T @ (importance * (scores - labels)) + ridge * weights
         curvature = (features.T * importance * scores * (1 - scores)) @ features + ridge * np.eye(len(weights))
         weights -= 0.5 * np.linalg.solve(curvature, slope)
     return weights
 
 
-def _evidence(texts: pa.Array) -> pa.Array:
-    found = [[candidate.evidence for candidate in candidates(text)] for text in texts.to_pylist()]
-    return pa.array(found, pa.list_(pa.list_(pa.int8())))
+def _examples(texts: pa.Array) -> pa.Array:
+    def distinct(text: str) -> list[tuple]:
+        counts = Counter((span.evidence, tuple(wording(text, span))) for span in candidates(text))
+        return [(*example, count) for example, count in counts.items()]
+
+    return pa.array(map(distinct, texts.to_pylist()), pa.list_(pa.struct(_EXAMPLE)))
+
+
+def _fit_wording(examples: DataFrame, by_kind: np.ndarray, reliability: np.ndarray, max_spans: int) -> dict[int, float]:
+    """Fit to distinct spans drawn by their hash, with an equal quota for each kind so that rare ones are heard."""
+    rates = (max_spans / len(KINDS) / np.maximum(by_kind, 1)).tolist()
+    draw = F.pmod(F.xxhash64("evidence", "wording"), F.lit(1 << 52)) / (1 << 52)
+    drawn = examples.where(draw < F.get(F.lit(rates), F.col("evidence")[0].cast("int")))
+    sample = drawn.orderBy(draw).limit(max_spans).toArrow()
+    votes = _matrix(sample["evidence"].to_pylist())[:, _VOTES]
+    personal, is_voted = soft_labels(votes, reliability), votes.any(axis=1)
+    return fit_wording(sample["wording"].to_pylist(), personal > 0.5, np.where(is_voted, 1, BACKGROUND_WEIGHT))
 
 
-def train_pii(docs: DataFrame) -> PiiModel:
-    """Fit the model to every candidate span in the `text` of `docs`. With none, it adds nothing to the certain ones.
+def train_pii(docs: DataFrame, max_spans: int = 45_000) -> PiiModel:
+    """Fit the model to the candidate spans in the `text` of `docs`. With none, it adds nothing to the certain ones.
 
-    The counts that are collected number at most one for each kind, vote pattern and shape: under 6,000.
+    The votes are counted over all spans, and the counts that are collected number at most one for each kind, vote
+    pattern and shape: under 6,000. Wording is learnt from at most `max_spans` distinct spans, so copies count once.
     """
-    found = batch_udf(docs.sparkSession, _evidence, "array<array<tinyint>>")(readable())
-    counted = sorted(docs.select(F.explode(found).alias("evidence")).groupBy("evidence").count().collect())
+    found = docs.select(F.inline(batch_udf(docs.sparkSession, _examples, _EXAMPLES)(readable())))
+    examples = written_out(found.groupBy("evidence", "wording").agg(F.sum("count").alias("count")))
+    counted = sorted(examples.groupBy("evidence").agg(F.sum("count"), F.count("*")).collect())
     evidence, counts = _matrix([row[0] for row in counted]), np.array([row[1] for row in counted], np.float64)
-    votes = evidence[:, _VOTES]
+    votes, by_kind = evidence[:, _VOTES], np.bincount(evidence[:, 0], [row[2] for row in counted], len(KINDS))
     reliability = estimate_reliability(votes, counts, np.array([PRIOR_RELIABILITY[name] for name in LABELERS]))
-    # Candidates are proposed generously, so one that no labeler speaks for is an example of harmless text.
+    # Evidence in which no labeler speaks for a span is no reason to report it.
     labels = soft_labels(votes, reliability) * (votes > 0).any(axis=1)
-    weights = _fit_classifier(_features(evidence), labels, counts)
-    return PiiModel(dict(zip(LABELERS, reliability.tolist())), weights.tolist())
+    return PiiModel(
+        reliability=dict(zip(LABELERS, reliability.tolist())),
+        weights=_fit_classifier(_features(evidence), labels, counts).tolist(),
+        wording=_fit_wording(examples, by_kind, reliability, max_spans),
+    )
 
 
 def _spans(model: PiiModel, threshold: float, texts: list[str]) -> list[list[tuple]]:
     found = [sorted(candidates(text), key=lambda span: (span.start, span.evidence.kind, span.end)) for text in texts]
-    scores = iter(model.scores([span.evidence for span in itertools.chain.from_iterable(found)]).tolist())
+    scores = iter(model.scores([(text, span) for text, spans in zip(texts, found) for span in spans]))
     return [
         [
             (KINDS[evidence.kind].name, start, end, certain, score)

@@ -31,6 +31,7 @@ FAMILY_NAMES = _words("""
     williams wilson
 """)
 STREET_WORDS = _words("avenue boulevard court drive lane road street terrace")
+STREET_ENDINGS = ("allee", "gasse", "platz", "strasse", "straße", "weg")
 MAIL_PROVIDERS = _words("aol gmail gmx hotmail icloud orange outlook proton protonmail yahoo yandex")
 # Words that mark an organisation, a place or a form of address, and not a person's name.
 NOT_NAMES = _words("""
@@ -75,7 +76,7 @@ def _is_ssn(value: str) -> bool | None:
 
 
 def _is_random(value: str) -> bool:
-    return len(set(value)) >= 8 and 0 < len(_digits(value)) < len(value)
+    return len(set(value)) >= 8 and (0 < len(_digits(value)) < len(value) or value.startswith("AKIA"))
 
 
 def _words_in(text: str) -> list[str]:
@@ -90,9 +91,13 @@ def _starts_with(*beginnings: str) -> Callable[[str], bool]:
     return lambda value: value.startswith(beginnings)
 
 
+def _is_listed_street(value: str) -> bool:
+    return any(word in STREET_WORDS or word.endswith(STREET_ENDINGS) for word in _words_in(value))
+
+
 def _is_listed_name(value: str) -> bool:
-    first, last = value.lower().split(" ")
-    return first in GIVEN_NAMES or last in FAMILY_NAMES
+    """A family name alone is no sign of a person, as firms and places bear them too."""
+    return value.lower().split(" ")[0] in GIVEN_NAMES
 
 
 class Kind(NamedTuple):
@@ -112,6 +117,7 @@ class Kind(NamedTuple):
 
 
 _ANY_DIGIT = "0123456789"
+_HEX, _NEXT_NAME = "[0-9a-fA-F]", r" \p{Lu}\p{Ll}{1,20}\b"
 KINDS = (
     Kind(
         "email",
@@ -128,7 +134,9 @@ KINDS = (
         "ip",
         needs=_ANY_DIGIT,
         standard=r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}",
-        looser=r"(?<![\w:])(?:[0-9a-fA-F]{1,4}+:){7}[0-9a-fA-F]{1,4}(?![\w:])",
+        # A shortened address must begin as those in use do, which tells it from a qualified name in a program.
+        looser=rf"(?<![\w:])(?:(?:{_HEX}{{1,4}}+:){{7}}{_HEX}{{1,4}}|(?:[23]{_HEX}{{3}}|(?i:f[cd]{_HEX}{{2}}|fe80)):"
+        rf"(?:{_HEX}{{1,4}}+:){{0,5}}(?::{_HEX}{{1,4}}+){{1,6}})(?![\w:])",
         layout=r"(?:(?:[12][0-9]{2}|[1-9]?[0-9])(?:\.|$)){4}|[23fF][0-9a-fA-F]{3}:.*",
         is_valid=_is_ip,
         cues=_words("address client host ip login server"),
@@ -176,12 +184,13 @@ KINDS = (
     ),
     Kind(
         "secret",
-        needs=":=",
+        needs=":=_-IJ",
         standard=None,
-        looser=r"""[:=](?<=(?i:key|passwd|password|secret|token)["']? {0,4}.) {0,4}["']?([\w/+=-]{8,}+)""",
+        looser=r"""[:=](?<=(?i:key|passwd|password|secret|token)["']? {0,4}.) {0,4}["']?([\w/+=-]{8,}+)"""
+        rf"|(?:{'|'.join(KEY_PREFIXES)})(?<=(?<![\w-])(?:{'|'.join(KEY_PREFIXES)}))[\w-]{{12,}}+(?:\.[\w-]{{12,}}+)*+",
         layout=r"[0-9a-fA-F]{16,}|(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z]).{16,}",
         is_valid=_is_random,
-        cues=_words("api auth passwd password secret token"),
+        cues=_words("api auth authorization bearer passwd password secret token"),
         is_listed=_starts_with(*KEY_PREFIXES),
         is_harmless=_has_word(PLACEHOLDERS),
     ),
@@ -189,17 +198,19 @@ KINDS = (
         "address",
         needs=_ANY_DIGIT,
         standard=None,
-        looser=r"(?<![\w.-])[0-9]{1,5}(?: \p{Lu}\p{Ll}{1,20}){2,4}\b",
+        looser=r"(?<![\w.-])[0-9]{1,5}(?: \p{Lu}\p{Ll}{1,20}){2,4}\b"
+        rf"|\p{{Lu}}(?<!\w.)\p{{Ll}}{{4,40}}+(?<={'|'.join(STREET_ENDINGS)}) [0-9]{{1,3}}[a-z]?\b"
+        rf"(?:, [0-9]{{4,5}}{_NEXT_NAME})?",
         layout=r".* (?:Ave|Blvd|Dr|Ln|Rd|St)",
         is_valid=None,
         cues=_words("address deliver home live lives resides ship"),
-        is_listed=_has_word(STREET_WORDS),
+        is_listed=_is_listed_street,
     ),
     Kind(
         "name",
         needs=" ",
         standard=None,
-        looser=r"\p{Lu}(?<!\w.)(?:(?<=[DM])(?:rs?|s)\.|\p{Ll}{1,20}+) \p{Lu}\p{Ll}{1,20}\b",
+        looser=r"\p{Lu}(?<!\w.)(?:(?<=[DM])(?:rs?|s)\.|\p{Ll}{1,20}+)" + _NEXT_NAME,
         layout=r"(?:Dr|Frau|Herr|Madame|Monsieur|Mr|Mrs|Ms|Señor|Señora)\.? .*",
         is_valid=None,
         cues=_words("author customer dear name named nom nombre patient regards signed sincerely"),
@@ -222,6 +233,10 @@ class Evidence(NamedTuple):
     is_grouped: int
     is_announced: int
 
+    @property
+    def votes(self) -> tuple[int, ...]:
+        return self[1 : 1 + len(LABELERS)]
+
 
 class Candidate(NamedTuple):
     start: int
@@ -231,6 +246,7 @@ class Candidate(NamedTuple):
 
 
 _PATTERNS = [[form and regex.compile(form) for form in (kind.standard, kind.looser, kind.layout)] for kind in KINDS]
+_THIRD_NAME = regex.compile(_NEXT_NAME)
 
 
 def _vote(in_favour: object, against: object) -> int:
@@ -254,11 +270,26 @@ def _candidate(text: str, start: int, end: int, number: int, is_standard: bool)
     return Candidate(start, end, is_standard and is_valid is not False, evidence)
 
 
-def candidates(text: str) -> Iterator[Candidate]:
-    """Every span of the text that some kind proposes, with the votes on it."""
+def _proposals(text: str) -> Iterator[Candidate]:
     for number, (kind, (standard, looser, _)) in enumerate(zip(KINDS, _PATTERNS)):
         if any(character in text for character in kind.needs):
             for pattern in filter(None, (standard, looser)):
-                # Any capitalised word can begin a name, also the second of another pair.
+                # Any capitalised word can begin a name of two or three words, also the second of another one.
                 for match in pattern.finditer(text, overlapped=kind.name == "name"):
                     yield _candidate(text, *match.span(match.lastindex or 0), number, pattern is standard)
+                    if kind.name == "name" and (third := _THIRD_NAME.match(text, match.end())):
+                        yield _candidate(text, match.start(), third.end(), number, False)
+
+
+def candidates(text: str) -> list[Candidate]:
+    """Every span of the text that some kind proposes, with the votes on it.
+
+    Unless it is certain, a span without votes gives way to any that overlaps it and that a labeler speaks for.
+    """
+    spans, claimed = list(_proposals(text)), bytearray(len(text))
+    for start, end, _, evidence in spans:
+        if 1 in evidence.votes:
+            claimed[start:end] = b"\1" * (end - start)
+    return [
+        span for span in spans if span.certain or any(span.evidence.votes) or 1 not in claimed[span.start : span.end]
+    ]
