@@ -5,7 +5,7 @@ and the document is toxic if any of them does (noisy-or). Fitting that to docume
 compete to explain them, so a short insult in a long text is found as surely as in a short one.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from functools import partial
 from typing import NamedTuple
@@ -100,11 +100,12 @@ def _suspects(words: arrays.Words, toxic: np.ndarray) -> tuple[pa.Array, np.ndar
     return names.filter(chosen), ratio[chosen]
 
 
-def _fit(texts: pa.Array, toxic: np.ndarray, importance: np.ndarray, penalty: float, steps: int) -> ToxicityModel:
-    """Maximise the weighted likelihood of the labels by projected Adam.
+def loss_gradient(
+    texts: pa.Array, toxic: np.ndarray, importance: np.ndarray, penalty: float
+) -> tuple[pa.Array, Callable[[np.ndarray, float, float], np.ndarray]]:
+    """The features worth fitting, and the gradient of the labels' weighted log loss by their weights, bias and leak.
 
-    Weights are shrunk towards zero, the more the weaker the evidence for their feature. None is negative, so padding
-    an insult with harmless words cannot hide it.
+    The penalty shrinks weights towards zero, the more the weaker the evidence for their feature.
     """
     words, word_bounds, text_bounds = _split_sentences(*arrays.unpack(texts))
     names, evidence = _suspects(words, toxic)
@@ -123,6 +124,12 @@ def _fit(texts: pa.Array, toxic: np.ndarray, importance: np.ndarray, penalty: fl
         by_leak = by_text.sum() * _chance(_hazard(leak))
         return np.append(by_feature + shrinkage * (1 + weights), [by_sentence.sum(), by_leak])
 
+    return names, gradient
+
+
+def _fit(texts: pa.Array, toxic: np.ndarray, importance: np.ndarray, penalty: float, steps: int) -> ToxicityModel:
+    """Minimise the loss by projected Adam. No weight is negative, so harmless words cannot hide an insult."""
+    names, gradient = loss_gradient(texts, toxic, importance, penalty)
     values = np.append(np.zeros(len(names)), [-8.0, -6.0])
     lowest = np.append(np.zeros(len(names)), [ToxicityModel.bias, -12.0])
     mean, square = np.zeros_like(values), np.zeros_like(values)

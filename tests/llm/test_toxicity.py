@@ -3,10 +3,12 @@
 import math
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tankledger.llm.queries import toxicity_scores
-from tankledger.llm.toxicity import ToxicityModel, drop_toxic, score_toxicity, train_toxicity
+from tankledger.llm.toxicity import ToxicityModel, drop_toxic, loss_gradient, score_toxicity, train_toxicity
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, final_plan, odd_rows, prose, table
 
 # Insults made up for the test.
@@ -59,6 +61,26 @@ def test_scores_equal_a_plain_noisy_or_over_sentences(spark):
     assert [scored[n].score for n in range(40)] == pytest.approx(list(map(plain_score, texts)))
 
 
+def test_the_gradient_is_the_slope_of_a_plain_noisy_or_loss():
+    def plain_loss(values):
+        weights, (bias, leak), loss = dict(zip(names.to_pylist(), values)), values[-2:], 0
+        for text, is_toxic, weight in zip(texts, toxic, importance):
+            harmless = 1 / (1 + math.exp(leak))
+            for words in filter(None, (re.findall(r"\w+", part) for part in re.split(r"\n|[.!?](?!\w)", text))):
+                stems = [word[: len(word) - cut] for word in words for cut in range(4) if len(word) - cut >= 4]
+                evidence = sum(weights.get(name, 0) for name in [*stems, *(f"{word}$" for word in words)])
+                harmless /= 1 + math.exp(bias + evidence)
+            loss -= weight * math.log(1 - harmless if is_toxic else harmless)
+        return loss
+
+    texts = [f"{prose(n, 20)} {'' if n % 4 else INSULTS[n % 3]} {prose(n + 500, 20)}" for n in range(60)]
+    toxic, importance = np.arange(60) % 4 == 0, np.linspace(0.5, 2, 60)
+    names, gradient = loss_gradient(pa.array(texts), toxic, importance, penalty=0)
+    values = np.append(np.linspace(0.1, 1, len(names)), [-3, -4])
+    slopes = [(plain_loss(values + step) - plain_loss(values - step)) / 2e-5 for step in 1e-5 * np.eye(len(values))]
+    assert len(names) >= 15 and gradient(values[:-2], *values[-2:]) == pytest.approx(slopes, abs=1e-6)
+
+
 def test_sentence_scores_combine_by_noisy_or(spark):
     model = ToxicityModel(bias=-2.0, leak=-3.0, weights={"rude$": 2.0, "nast": 3.0})
     (row,) = score_toxicity(documents(spark, [(1, "So rude. Fine! Nastier, rude v1.2\nnas")]), model, 0.1).collect()
