@@ -43,6 +43,8 @@ _PRIME = 2_654_435_761
 _MOST_BITS = 1 << 28
 # A task adds up the tallies of about this many words before it passes them on.
 _WORDS_AT_ONCE = 4 << 20
+# It passes them on in at most this many rows of packed columns, one for each shard, however large the corpus is.
+_SHARDS = 4096
 # A trie's vector of counts is summed in at most this many slices.
 _SLICES = 256
 # The best phrases of a language are first picked within this many shares of them.
@@ -129,7 +131,48 @@ def _tally_links(length: int, shorter: Broadcast, batches: Batches) -> Batches:
 
     for links in _in_stretches(batches, hopeful):
         distinct, counts = np.unique(np.concatenate(links), return_counts=True)
-        yield from pa.table({"link": distinct, "f": counts}).to_batches(max_chunksize=1 << 16)
+        yield from pack_tallies(distinct, counts).to_batches(max_chunksize=256)
+
+
+def pack_tallies(links: np.ndarray, counts: np.ndarray) -> pa.Table:
+    """One row for each `shard`, with its `links` and their `counts`. A link's shard depends on all of its words."""
+    shards = ((links ^ links >> 32) % _SHARDS).astype(np.int16)
+    order = np.argsort(shards, kind="stable")
+    shards, links, counts = shards[order], links[order], counts[order]
+    bounds = arrays.run_bounds(shards)
+    return pa.table(
+        dict(
+            shard=shards[bounds[:-1]],
+            links=arrays.pack(links.view(np.uint8), 8 * bounds, pa.binary()),
+            counts=arrays.squeezed(counts[cell] for cell in map(slice, bounds, bounds[1:])),
+        )
+    )
+
+
+def sum_tallies(min_count: int, batches: Batches, most_held: int = _WORDS_AT_ONCE) -> Batches:
+    """Add up packed tallies that come shard by shard, and leave out the links that stay below `min_count`.
+
+    A shard of over `most_held` tallies is passed on in partial sums instead, of which none can be left out yet.
+    """
+
+    def unpacked(batch: pa.RecordBatch) -> Iterator[tuple]:
+        return zip(batch["shard"].to_pylist(), batch["links"].to_pylist(), arrays.expanded(batch["counts"]))
+
+    def summed(held: list[tuple], least: int) -> pa.RecordBatch:
+        links, counts = map(np.concatenate, zip(*held))
+        distinct, which = np.unique(links, return_inverse=True)
+        totals = np.bincount(which, counts).astype(np.int64)
+        return pa.record_batch([distinct[totals >= least], totals[totals >= least]], ["link", "f"])
+
+    for _, cells in itertools.groupby(itertools.chain.from_iterable(map(unpacked, batches)), lambda cell: cell[0]):
+        held, size, least = [], 0, min_count
+        for _, links, counts in cells:
+            if size >= most_held:
+                yield summed(held, 1)
+                held, size, least = [], 0, 1
+            held.append((np.frombuffer(links, np.int64), counts.view(np.int64)))
+            size += len(counts)
+        yield summed(held, least)
 
 
 def _nominate(texts: DataFrame, words: DataFrame, max_words: int, min_count: int) -> DataFrame:
@@ -138,9 +181,10 @@ def _nominate(texts: DataFrame, words: DataFrame, max_words: int, min_count: int
     endings, word_count = words.selectExpr("lang", "phrase AS word", "crc32(phrase) AS ending"), words.count()
     levels = [words.selectExpr("lang", "phrase", tag)]
     for length in range(2, max_words + 1):
-        tallies = map_batches(texts, partial(_tally_links, length, _bitmap(levels[-1])), "link bigint, f bigint")
-        # The tasks have added up their own tallies, so these go into the shuffle as they are.
-        links = tallies.repartition("link").groupBy("link").agg(F.sum("f").alias("tally"))
+        tally = partial(_tally_links, length, _bitmap(levels[-1]))
+        packed = map_batches(texts, tally, "shard smallint, links binary, counts binary").repartition("shard")
+        sums = map_batches(packed.sortWithinPartitions("shard"), partial(sum_tallies, min_count), "link long, f long")
+        links = sums.groupBy("link").agg(F.sum("f").alias("tally"))
         links = written_out(links.where(F.col("tally") >= min_count))
         links = links.selectExpr("*", "shiftrightunsigned(link, 32) AS tag", "link & 4294967295 AS ending")
         begun = skew_join(links, levels[-1].drop("tally"), ["tag"], ["link"], side_rows=levels[-1].count())

@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tankledger.llm import collocations
-from tankledger.llm.collocations import frequent_phrases, rank_collocations
+from tankledger.llm.collocations import frequent_phrases, pack_tallies, rank_collocations, sum_tallies
 from tankledger.llm.double_array import ROOT, DoubleArray
 from tests.llm.corpora import ODD_TEXTS, ordered, table, with_clashes
 
@@ -107,3 +107,17 @@ def test_a_double_array_accepts_exactly_its_sequences(sequences, others):
             states = trie.advance(states, np.array([number]))[1]
         accepted = [number for number in trie.accepts[states] if number >= 0]
         assert accepted == ([sequences.index(words)] if words in sequences else [])
+
+
+@pytest.mark.parametrize("most_held", [1, 1000])
+def test_a_shard_too_large_to_hold_loses_no_tally(most_held):
+    chance, expected, found = np.random.default_rng(0), Counter(), Counter()
+    links = chance.integers(-(2**63), 2**63, 300)
+    tallies = [(chance.permutation(links)[:size], chance.integers(1, 9, size)) for size in (200, 0, 200, 200)]
+    for own, counts in tallies:
+        expected.update(dict(zip(own.tolist(), counts.tolist())))
+    packed = pa.concat_tables(pack_tallies(*tally) for tally in tallies).sort_by("shard")
+    for batch in sum_tallies(10, packed.to_batches(max_chunksize=7), most_held):
+        found.update(dict(zip(*batch.to_pydict().values())))
+    frequent = {link: count for link, count in expected.items() if count >= 10}
+    assert frequent.items() <= found.items() <= expected.items() and (found == frequent) == (most_held > 1)
