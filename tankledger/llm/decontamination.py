@@ -4,6 +4,10 @@ A spaced seed (Ma, Tromp and Li, 2002) hashes the words under the ones of a mask
 Equal seeds of a document and a benchmark item are a hit, and the words around a hit are compared to confirm it.
 Everything is built from SQL functions, and the corpus is never shuffled: its seeds first pass a Bloom filter of the
 benchmark's seeds, whose size is bounded whatever the benchmark's is.
+
+Wording that many items share, such as an instruction, would pair each of them with each document that quotes it. Around
+such a *crowded* seed both sides are hashed again, under a mask for every way to place the substitutions. Equal hashes
+are then an overlap in themselves, so the items of a hash are merged before the join, and the work stays linear.
 """
 
 import itertools
@@ -14,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tankledger.llm.frames import document_key, match_documents, readable
-from tankledger.operators.joins import skew_join
+from tankledger.operators.joins import skew_join, union_all
 from tankledger.sources.scratch import checkpoint_with, written_out
 
 # Scripts that are written without spaces: Thai and Lao, Myanmar, Khmer, the kana, and the Han ideographs.
@@ -34,13 +38,15 @@ class OverlapRule:
     """An overlap is `window` words in a row of which at most `substitutions` differ, or a whole shorter item.
 
     An item of fewer than `min_words` words is *short*: a text may hold it by chance, so it is reported apart. The
-    masks must leave no overlap without a hit, wherever its substitutions fall; that is checked.
+    masks must leave no overlap without a hit, wherever its substitutions fall; that is checked. A seed is crowded if
+    the benchmark has it in over `crowd` places.
     """
 
     window: int = 13
     substitutions: int = 2
     min_words: int = 8
     masks: Sequence[str] = ("1101111", "110010111")
+    crowd: int = 32
 
     def __post_init__(self) -> None:
         if any(mask.strip("0") != mask for mask in self.masks) or min(map(len, self.masks)) > self.least_matches:
@@ -98,9 +104,78 @@ def _with_surroundings(seeds: DataFrame, rule: OverlapRule) -> DataFrame:
     return seeds.selectExpr("seed", "owner", "origin + step AS position", around, "n_words")
 
 
+def _as_items(seeds: DataFrame) -> DataFrame:
+    names = {"owner": "item_id", "position": "item_position", "around": "item_around", "n_words": "item_words"}
+    return seeds.withColumnsRenamed(names)
+
+
+def _confirmed(hits: DataFrame, rule: OverlapRule) -> DataFrame:
+    """For each alignment of the hits with an overlap around one of them, its first and last word that match."""
+    same = " | ".join(f"if(around[{n}] = item_around[{n}], {1 << n}L, 0L)" for n in range(rule.margin + rule.window))
+    windows = ", ".join(f"same & {(2**rule.window - 1) << start}L" for start in range(rule.margin + 1))
+    return (
+        hits.withColumn("same", F.expr(same))
+        .withColumn("matches", F.expr(f"explode(array({windows}))"))
+        .where(f"bit_count(matches) >= least({rule.window - rule.substitutions}, item_words)")
+        .groupBy("owner", "item_id", F.expr("position - item_position AS alignment"))
+        .agg(
+            F.expr(f"min(position - {rule.margin} + bit_count((matches & -matches) - 1)) AS first_word"),
+            F.expr(f"max(position - {rule.margin} + length(bin(matches)) - 1) AS last_word"),
+        )
+    )
+
+
+def _signatures(seeds: DataFrame, rule: OverlapRule, least_words: str) -> DataFrame:
+    """For each `start` of a window around the seeds, a `signature` of every choice of words that makes an overlap.
+
+    A choice begins with the window's first word. It leaves out as many as may be replaced, or is all of a shorter item.
+    """
+    gaps = itertools.combinations(range(1, rule.window), rule.substitutions)
+    choices = [2**rule.window - 1 - sum(1 << place for place in places) for places in gaps]
+    choices += [2**length - 1 for length in range(rule.min_words, rule.window - rule.substitutions)]
+    chosen = ", ".join(f"words[{place}] * bit_get(choice, {place})" for place in range(rule.window))
+    return (
+        seeds.selectExpr("*", f"explode(sequence(0, {rule.margin})) AS shift")
+        .selectExpr(
+            "owner",
+            f"position - {rule.margin} + shift AS start",
+            f"slice(around, shift + 1, {rule.window}) AS words",
+            f"least({rule.window - rule.substitutions}, {least_words}) AS needed",
+        )
+        .distinct()
+        .selectExpr("*", f"explode(array({', '.join(f'{choice}L' for choice in choices)})) AS choice")
+        .where("bit_count(choice) >= needed")
+        .selectExpr("owner", "start", f"xxhash64(choice, {chosen}) AS signature")
+    )
+
+
+def _stand_ins(likely: DataFrame, items: DataFrame, rule: OverlapRule) -> DataFrame:
+    """Around crowded seeds, the alignment with the first item of each signature, and how many `places` have that."""
+    first = F.expr("min(struct(owner AS item_id, start)) AS first")
+    merged = _signatures(items, rule, "n_words").groupBy("signature").agg(first, F.count("*").alias("places"))
+    return (
+        skew_join(_signatures(likely, rule, str(rule.min_words)), merged, ["signature"], ["owner", "start"])
+        .groupBy("owner", "first.item_id", F.expr("start - first.start AS alignment"))
+        .agg(F.max("places").alias("places"))
+    )
+
+
+def _hits_along(alignments: DataFrame, likely: DataFrame, items: DataFrame, item_rows: int) -> DataFrame:
+    """The hits on just these alignments. Each seed of the item meets one place of one document."""
+    # In a struct, a null id is equal to itself.
+    item = F.struct("item_id").alias("item")
+    alignments, items = alignments.select("owner", item, "alignment").distinct(), _as_items(items).select("*", item)
+    placed = skew_join(alignments, items, ["item"], ["owner"], side_rows=item_rows)
+    placed = placed.withColumn("position", F.expr("alignment + item_position"))
+    return placed.join(likely.distinct(), ["owner", "position", "seed"])
+
+
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
     """Each place where a `document` overlaps an `item_id`, from its `first_word` to its `last_word` that match.
 
+    Items that overlap a document only around crowded seeds, and there by the same words, are merged: the smallest id
+    stands for that many `places` of the benchmark. No word that is part of an overlap goes unreported.
+
     Words are lower-cased runs of letters and digits, or single characters of a script without spaces, counted from 0.
     """
     items = _seeds(benchmark.select("item_id", "text").distinct(), F.col("item_id"), rule, padding=0)
@@ -110,23 +185,24 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule
     passes = F.expr(f"slot = {_SLOT} AND (~bits & ({_BITS})) = 0")
     likely = _seeds(docs, document_key(), rule, padding=1).join(F.broadcast(bloom), passes, "left_semi")
     likely = written_out(_with_surroundings(likely, rule).drop("n_words"))
-    items = items.toDF("seed", "item_id", "item_position", "item_around", "item_words")
     # With its surroundings, an item's row is as large as four narrow ones.
-    hits = skew_join(likely, items, ["seed"], ["owner", "position"], side_rows=4 * items.count())
+    item_rows, by = 4 * items.count(), ["owner", "position"]
+    crowded = items.groupBy("seed").count().where(F.col("count") > rule.crowd).select("seed")
+    crowded, crowds = checkpoint_with(crowded, "count(*)")
 
-    same = " | ".join(f"if(around[{n}] = item_around[{n}], {1 << n}L, 0L)" for n in range(rule.margin + rule.window))
-    windows = ", ".join(f"same & {(2**rule.window - 1) << start}L" for start in range(rule.margin + 1))
-    return (
-        hits.withColumn("same", F.expr(same))
-        .withColumn("matches", F.expr(f"explode(array({windows}))"))
-        .where(f"bit_count(matches) >= least({rule.window - rule.substitutions}, item_words)")
-        .groupBy(F.col("owner").alias("document"), "item_id", F.expr("position - item_position AS alignment"))
-        .agg(
-            F.expr(f"min(position - {rule.margin} + bit_count((matches & -matches) - 1)) AS first_word"),
-            F.expr(f"max(position - {rule.margin} + length(bin(matches)) - 1) AS last_word"),
-        )
-        .drop("alignment")
-    )
+    def picked(seeds: DataFrame, how: str) -> DataFrame:
+        return written_out(skew_join(seeds, crowded, ["seed"], by, how, crowds))
+
+    rare = _as_items(picked(items, "left_anti") if crowds else items)
+    found = _confirmed(skew_join(likely, rare, ["seed"], by, side_rows=item_rows), rule)
+    parts = [found.withColumn("places", F.lit(1).cast("bigint"))]
+    if crowds:
+        likely, items = picked(likely, "left_semi"), picked(items, "left_semi")
+        named = written_out(union_all([*parts, _stand_ins(likely, items, rule)]))
+        parts = [named, _confirmed(_hits_along(named, likely, items, item_rows), rule)]
+    extents = ["min(first_word) AS first_word", "max(last_word) AS last_word", "max(places) AS places"]
+    by_alignment = union_all(parts).groupBy(F.col("owner").alias("document"), "item_id", "alignment")
+    return by_alignment.agg(*map(F.expr, extents)).drop("alignment")
 
 
 def short_item_matches(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
@@ -161,13 +237,15 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule =
 
     That one is given by `item_id`, `first_word` and `overlap_words`; ties go to the smallest item and then the
     earliest place. Short items are reported as `n_short_matches` and `short_item_id`, for the caller to judge, and
-    contaminate only a document that is nothing else.
+    contaminate only a document that is nothing else. Where `benchmark_overlaps` merges items, `contaminated` stays
+    exact, the longest is one of those that it names, and the count is a lower bound, as merged sets may intersect.
 
     Null and empty texts, on either side, overlap nothing. Repeated documents each get the result, repeated items
     count once, null ids are carried through, and other columns are ignored.
     """
     longest = F.expr("min(struct(first_word - last_word - 1 AS shortness, item_id, first_word)) AS longest")
-    found = benchmark_overlaps(docs, benchmark, rule).groupBy("document").agg(F.count("*").alias("places"), longest)
+    places = F.expr("greatest(count(*), max(places)) AS places")
+    found = benchmark_overlaps(docs, benchmark, rule).groupBy("document").agg(places, longest)
     return (
         docs.select(document_key().alias("document"))
         .join(found, "document", "left")

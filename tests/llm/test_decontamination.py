@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from tankledger.llm.decontamination import OverlapRule, drop_contaminated, flag_contaminated
+from tankledger.llm.decontamination import OverlapRule, benchmark_overlaps, drop_contaminated, flag_contaminated
 from tests.llm.corpora import by_id, documents, odd_rows, ordered, prose, table, with_clashes
 
 
@@ -48,6 +48,46 @@ def test_overlaps_match_brute_force(spark, joins):
     assert ordered(found.collect()) == ordered(expected) and 30 < sum(bool(count) for _, count in expected) < 100
 
 
+def overlapping_words(text: str, item: str) -> list[set[int]]:
+    """For each alignment with an overlap, the text's words that match within one."""
+    words, wanted = (re.findall(r"\w+", value.lower()) for value in (text, item))
+    found = []
+    for shift in range(-len(wanted), len(words)):
+        same = {n for n in range(len(words)) if 0 <= n - shift < len(wanted) and words[n] == wanted[n - shift]}
+        windows = [same.intersection(range(start, start + 13)) for start in same]
+        found.append({n for window in windows if len(window) >= min(11, len(wanted)) for n in window})
+    return list(filter(None, found))
+
+
+@pytest.mark.parametrize("joins, crowd", [("broadcast", 0), ("salted", 2)], indirect=["joins"])
+def test_merging_items_around_crowded_seeds_loses_no_overlapping_word(spark, joins, crowd):
+    chance, instruction = random.Random(5), prose(50, 9, 4)
+    items = [(n or None, f"{prose(n, n % 4, 4)} {instruction} {prose(60 + n, n % 9, 4)}") for n in range(24)]
+    rows = []
+    for n in range(90):
+        passage = [word if chance.random() > 0.12 else "x" for word in chance.choice(items)[1].split()]
+        rows.append((n, f"{prose(100 + n, n % 7, 4)} {' '.join(passage[n % 3 :])} {prose(300 + n, n % 5, 4)}"))
+    found = benchmark_overlaps(documents(spark, rows * 2), benchmark(spark, items), OverlapRule(crowd=crowd)).collect()
+    assert 30 < len({row.document for row in found}) < 80
+    for doc_id, text in rows:
+        true = [(item_id, words) for item_id, item in items for words in overlapping_words(text, item)]
+        named = [row for row in found if row.document.doc_id == doc_id]
+        assert {row[1:4] for row in named} <= {(item_id, min(words), max(words)) for item_id, words in true}
+        covered = {n for row in named for n in range(row.first_word, row.last_word + 1)}
+        assert all(words <= covered for _, words in true) and all(row.places <= len(true) for row in named)
+
+
+def test_items_that_share_an_instruction_meet_a_document_as_one(spark):
+    instruction = prose(1, 16)
+    items = [(n, f"{instruction} item{n} {prose(1000 + n, 14, 10**9)}") for n in range(1, 301)]
+    quoting = [(n, f"text{n} {instruction} {prose(2000 + n, 9, 10**9)}") for n in range(300)]
+    docs, items = documents(spark, [*quoting, (300, items[199][1]), (301, prose(2, 40))]), benchmark(spark, items)
+    assert benchmark_overlaps(docs, items).count() == len(quoting) + 2
+    found = flag_contaminated(docs, items).select("doc_id", "n_overlaps", "item_id", "first_word", "overlap_words")
+    expected = [*((n, 300, 1, 1, 16) for n in range(300)), (300, 300, 200, 0, 31), (301, 0, None, None, 0)]
+    assert ordered(found.collect()) == ordered(expected)
+
+
 def test_a_passage_is_located_anywhere_in_a_long_text_whatever_its_case_and_punctuation(spark):
     item = f"Élan {prose(1, 19)}"
     places = [0, 490, 500, 511, 512, 1020, 300_000]
