@@ -7,9 +7,15 @@ Two things keep it affordable. Documents are dealt into blocks, and a block list
 commonest word weighs no more in a shuffle than the rarest. And the n-grams that one block has in one shard of the
 table travel as a single row, a *cell*, of packed columns, at about six bytes each in place of a row's forty. An
 n-gram's key is its whole 64-bit hash. A cell's keys are sorted, so their high bits rise in small steps that pack well.
+
+Blocks and shards both multiply with the corpus, so cells would dwindle to single n-grams. Hence no task writes more
+than a bounded number of cells. If there are more shards, a block's cells cover whole ranges of them and pass through
+*relays*, each of which adds up one range of some blocks and cuts it finer. The counts come back the same way.
 """
 
+import itertools
 import math
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -75,6 +81,13 @@ def _cells(block: int, shards: np.ndarray, keys: np.ndarray, counts: np.ndarray,
     )
 
 
+def _sharded(block: int, keys: np.ndarray, counts: np.ndarray, shards: int) -> pa.Table:
+    """The cells of sorted keys, with all hashes cut into this many equal ranges."""
+    shard = (keys >> 32) * shards >> 32
+    bounds = arrays.run_bounds(shard)
+    return _cells(block, shard[bounds[:-1]], keys, counts, bounds)
+
+
 def _keys(cells: pa.Table) -> np.ndarray:
     lows = np.pad(arrays.unpack(cells["low_bytes"])[0].reshape(-1, _LOW_BYTES), [(0, 0), (0, 8 - _LOW_BYTES)])
     highs = np.concatenate([np.zeros(0, np.uint64), *map(np.cumsum, arrays.expanded(cells["high_steps"]))])
@@ -85,6 +98,19 @@ def _counts(cells: pa.Table) -> np.ndarray:
     return np.concatenate([np.zeros(0, np.uint64), *arrays.expanded(cells["counts"])]).view(np.int64)
 
 
+def _summed(cells: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The cells' distinct keys in order, and the total count of each."""
+    keys, which = np.unique(_keys(cells), return_inverse=True)
+    return keys, np.bincount(which, _counts(cells)).astype(np.int64)
+
+
+def _answered(cells: pa.Table, counts: np.ndarray) -> pa.Table:
+    """The cells with these counts for their keys. The order of the counts stands in for the keys."""
+    bounds = arrays.unpack(cells["low_bytes"])[1] // _LOW_BYTES
+    answers = arrays.squeezed(counts[cell] for cell in map(slice, bounds, bounds[1:]))
+    return cells.select(["block", "shard"]).append_column("counts", answers)
+
+
 def _in_blocks(docs: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
     """The compressed texts with the `block` that each is dealt to, and their size in bytes before compression."""
     spark = docs.sparkSession
@@ -96,7 +122,7 @@ def _in_blocks(docs: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
     rows, size = redraw_repeats(rows, rows.selectExpr("draw", "octet_length(text) + 8 AS weight"), block_bytes)
     blocks = max(math.ceil(size / block_bytes), spark.sparkContext.defaultParallelism)
     block = F.pmod("draw", F.lit(blocks)).cast("int").alias("block")
-    packed = rows.select(block, "doc_id", batch_udf(spark, compress, "binary")("text").alias("packed"))
+    packed = rows.select(block, "doc_id", batch_udf(compress, "binary")("text").alias("packed"))
     return spread(packed, "block"), size
 
 
@@ -108,43 +134,70 @@ def _exploded(blocks: DataFrame, order: int, shards: int) -> DataFrame:
         by_length = (np.unique(block.grams(length), return_counts=True) for length in range(order + 1))
         hashes, counts = map(np.concatenate, zip(*by_length))
         in_order = np.argsort(hashes, kind="stable")
-        shard = (hashes[in_order] >> 32) * shards >> 32
-        bounds = arrays.run_bounds(shard)
-        return _cells(docs["block"][0].as_py(), shard[bounds[:-1]], hashes[in_order], counts[in_order], bounds)
+        return _sharded(docs["block"][0].as_py(), hashes[in_order], counts[in_order], shards)
+
+    return blocks.groupBy("block").applyInArrow(explode, _CELLS)
+
+
+def _passed_on(relayed: DataFrame, shards: int) -> DataFrame:
+    """The sum of each relay's cells, cut into the finer ranges that this many shards have."""
 
-    return spread(blocks.groupBy("block").applyInArrow(explode, _CELLS), "shard")
+    def merge(cells: pa.Table) -> pa.Table:
+        return _sharded(cells["relay"][0].as_py(), *_summed(cells), shards)
+
+    return relayed.groupBy("relay", "shard").applyInArrow(merge, _CELLS)
+
+
+def _routed(blocks: DataFrame, order: int, fan_out: int, hops: int) -> list[DataFrame]:
+    """The exploded n-grams as they arrive after each hop: at the relays, and last at `fan_out ** hops` shards.
+
+    A relay takes one in `fan_out` of the n-grams of `fan_out` blocks, so it holds as much as a block, and acts as one.
+    """
+    cells, arrivals = _exploded(blocks, order, fan_out), []
+    for hop in range(2, hops + 1):
+        arrivals.append(spread(cells.withColumn("relay", F.expr(f"int(block DIV {fan_out})")), "relay", "shard"))
+        cells = _passed_on(arrivals[-1], fan_out**hop)
+    return [*arrivals, spread(cells, "shard")]
 
 
 def _count_table(exploded: DataFrame, least: int) -> DataFrame:
     """One cell for each shard, with the corpus counts, in key order, of the n-grams seen at least `least` times."""
 
     def add_up(cells: pa.Table) -> pa.Table:
-        keys, which = np.unique(_keys(cells), return_inverse=True)
-        counts = np.bincount(which, _counts(cells)).astype(np.int64)
+        keys, counts = _summed(cells)
         keys, counts = keys[counts >= least], counts[counts >= least]
         return _cells(-1, cells["shard"][:1].to_numpy(), keys, counts, np.array([0, len(keys)]))
 
     return exploded.groupBy("shard").applyInArrow(add_up, _CELLS)
 
 
-def _by(rows: DataFrame, key: str) -> GroupedData:
+def _by(rows: DataFrame, *key: str) -> GroupedData:
     """Group under fresh column identities, so that a frame can be cogrouped with one derived from it."""
-    return rows.toDF(*rows.columns).groupBy(key)
+    return rows.toDF(*rows.columns).groupBy(*key)
 
 
 def _joined(exploded: DataFrame, table: DataFrame) -> DataFrame:
-    """The exploded cells with the table's counts, or 0, in place of their own. Their order stands in for the keys."""
+    """The exploded cells with the table's counts, or 0, in place of their own."""
 
     def look_up(cells: pa.Table, shard: pa.Table) -> pa.Table:
         known = pa.array(_keys(shard))
         found = pc.index_in(_keys(cells), known).fill_null(len(known)).to_numpy()
-        bounds, counts = arrays.unpack(cells["low_bytes"])[1] // _LOW_BYTES, np.append(_counts(shard), 0)[found]
-        answers = arrays.squeezed(counts[cell] for cell in map(slice, bounds, bounds[1:]))
-        return cells.select(["block", "shard"]).append_column("counts", answers)
+        return _answered(cells, np.append(_counts(shard), 0)[found])
 
     return _by(exploded, "shard").cogroup(_by(table, "shard")).applyInArrow(look_up, _ANSWERS)
 
 
+def _passed_back(relayed: DataFrame, answers: DataFrame, fan_out: int) -> DataFrame:
+    """From the answers to the cells that the relays sent on, those to the cells that they got."""
+
+    def hand_out(cells: pa.Table, finer: pa.Table) -> pa.Table:
+        _, which = np.unique(_keys(cells), return_inverse=True)
+        return _answered(cells, _counts(finer.sort_by("part"))[which])
+
+    answers = answers.selectExpr("block AS relay", f"int(shard DIV {fan_out}) AS shard", "shard AS part", "counts")
+    return _by(relayed, "relay", "shard").cogroup(_by(answers, "relay", "shard")).applyInArrow(hand_out, _ANSWERS)
+
+
 def _counts_at_words(block: _Block, answers: pa.Table, order: int, leave_out: bool) -> list[np.ndarray]:
     """For each length, the model's count of the n-gram that ends at each word; 0 where there is no room for one."""
     distinct, which = [], []
@@ -174,6 +227,7 @@ def score_backoff(
     alpha: float = 0.4,
     block_bytes: int = 8 << 20,
     shard_bytes: int = 2 << 20,
+    max_fan_out: int = 1 << 14,
 ) -> DataFrame:
     """For each row: `doc_id`, `n_words`, the natural `log_score` of its whole text, `perplexity` and `matched`.
 
@@ -185,16 +239,23 @@ def score_backoff(
     a text would otherwise vouch for itself; repeated rows and copies do vouch for each other. A null or wordless
     text has a log score of 0 and a null perplexity. Null ids are carried through, and other columns are ignored.
 
-    A task holds the n-grams of about `block_bytes` of text, and a shard those of `shard_bytes`. Neither changes the
-    scores.
+    A task holds the n-grams of about `block_bytes` of text, and a shard those of `shard_bytes`. A block or relay
+    writes at most `max_fan_out` cells. None of the three changes the scores.
     """
+    if max_fan_out < 2:
+        raise ValueError("A block must be able to write to two shards.")
     leave_out = corpus is None
     blocks, size = _in_blocks(docs, block_bytes)
     corpus_blocks, corpus_size = (blocks, 0) if leave_out else _in_blocks(corpus, block_bytes)
     shards = max(math.ceil((size + corpus_size) / shard_bytes), docs.sparkSession.sparkContext.defaultParallelism)
-    exploded = _exploded(blocks, order, shards)
+    hops = next(hops for hops in itertools.count(1) if max_fan_out**hops >= shards)
+    fan_out = min(math.ceil(shards ** (1 / hops)), max_fan_out)
+    *relayed, exploded = _routed(blocks, order, fan_out, hops)
+    counted = exploded if leave_out else _routed(corpus_blocks, order, fan_out, hops)[-1]
     # An n-gram seen once is in no other row, so leaving it out of the table changes no score.
-    table = _count_table(exploded, 2) if leave_out else _count_table(_exploded(corpus_blocks, order, shards), 1)
+    answers = _joined(exploded, _count_table(counted, 2 if leave_out else 1))
+    for cells in reversed(relayed):
+        answers = _passed_back(cells, answers, fan_out)
 
     def sum_per_document(texts: pa.Table, answers: pa.Table) -> pa.Table:
         block = _Block.read(texts)
@@ -216,7 +277,7 @@ def score_backoff(
             )
         )
 
-    answered = _by(blocks, "block").cogroup(_by(_joined(exploded, table), "block"))
+    answered = _by(blocks, "block").cogroup(_by(answers, "block"))
     scores = answered.applyInArrow(sum_per_document, f"doc_id {dict(blocks.dtypes)['doc_id']}, {_SCORES}")
     perplexity = F.exp(F.try_divide(-F.col("log_score"), "n_words")).alias("perplexity")
     return scores.select("doc_id", "n_words", "log_score", perplexity, "matched")

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tankledger.llm import arrays
-from tankledger.llm.frames import batch_udf, readable, with_preceding
+from tankledger.llm.frames import batch_udf, map_batches, readable, with_preceding
 from tankledger.operators.joins import skew_join
 
 _FORMATTED = "n_turns bigint, formatted string, loss_spans array<struct<start: bigint, end: bigint>>"
@@ -118,7 +118,7 @@ def format_chats(
         .groupBy("key", "stretch", F.expr(f"place DIV {max_turns} AS piece"))
         .agg(F.sort_array(F.collect_list(F.struct("place", "role", "text"))).alias("turns"))
     )
-    assemble = batch_udf(turns.sparkSession, partial(_assemble, template, loss_roles), _FORMATTED)
+    assemble = batch_udf(partial(_assemble, template, loss_roles), _FORMATTED)
     part = F.expr("if(stretch IS NULL, NULL, struct(stretch, piece)) AS part")
     return gathered.select("key.conv_id", part, assemble("turns").alias("chat")).select("conv_id", "part", "chat.*")
 
@@ -160,10 +160,5 @@ def digest_chats(formatted: DataFrame, template: Template = Template()) -> DataF
 
     formatted = formatted.withColumn("conv_id", F.col("conv_id").cast("bigint"))
     in_parts = formatted.where("part IS NOT NULL").repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    whole, in_parts = (
-        rows.mapInArrow(read_back, f"conv_id bigint, {_DIGESTS}") for rows in (
-            formatted.where("part IS NULL"),
-            in_parts,
-        )
-    )
-    return whole.union(in_parts)
+    whole, returns = formatted.where("part IS NULL"), f"conv_id bigint, {_DIGESTS}"
+    return map_batches(whole, read_back, returns).union(map_batches(in_parts, read_back, returns))

@@ -145,7 +145,7 @@ def scan_secrets(docs: DataFrame, words: Sequence[str] = (), contexts: Sequence[
     A null text is empty and has no spans. Texts and values of any length are taken whole. Repeated rows and null ids
     are carried through, and other columns are ignored. Nothing is shuffled.
     """
-    scan = batch_udf(docs.sparkSession, partial(_scan, Guesser(words), contexts), _SPANS)
+    scan = batch_udf(partial(_scan, Guesser(words), contexts), _SPANS)
     return docs.select("doc_id", scan(readable()).alias("spans"))
 
 
@@ -153,5 +153,5 @@ def mask_secrets(
     docs: DataFrame, words: Sequence[str] = (), contexts: Sequence[Context] = CONTEXTS, placeholder: str = "[SECRET]"
 ) -> DataFrame:
     """The rows with one placeholder for each stretch that `scan_secrets` reports. Nulls and other columns stay."""
-    mask = batch_udf(docs.sparkSession, partial(_mask, Guesser(words), contexts, placeholder), "string")
+    mask = batch_udf(partial(_mask, Guesser(words), contexts, placeholder), "string")
     return docs.withColumn("text", F.when(F.col("text").isNotNull(), mask(readable())))

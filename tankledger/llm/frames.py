@@ -3,16 +3,20 @@
 import uuid
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from tankledger.operators.joins import broadcast_if_small, lookup_side, spread
 from tankledger.sources.scratch import checkpoint_with
 
 Batches = Iterator[pa.RecordBatch]
 
-_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 << 20
+# Working arrays take a multiple of their input's size, so a large Arrow batch is worked off in pieces of about this.
+_PIECE_BYTES = 2 << 20
 # Merged rows are multiplied again in runs of this many, which different tasks make.
 _RUN_COPIES = 1024
 
@@ -32,27 +36,31 @@ def document_key() -> Column:
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
 
 
-def _limit_batches(spark: SparkSession) -> None:
-    """Unless the session has a limit of its own for the bytes in an Arrow batch, give it a small one.
-
-    Working arrays take a multiple of a batch's size. A longer row still passes whole.
-    """
-    if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+def _pieces(batch: pa.RecordBatch) -> Batches:
+    """The batch's rows in order, at most twice `_PIECE_BYTES` at a time. A longer row passes whole."""
+    if len(batch) < 2 or batch.nbytes <= 2 * _PIECE_BYTES:
+        yield batch
+        return
+    for rows in np.array_split(np.arange(len(batch)), min(batch.nbytes // _PIECE_BYTES, len(batch))):
+        yield from _pieces(batch.take(rows))
 
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], returns: str) -> DataFrame:
-    """The rows that a function makes of each task's Arrow batches."""
-    _limit_batches(rows.sparkSession)
-    return rows.mapInArrow(function, returns)
+    """The rows that a function makes of each task's Arrow batches, which it gets in small pieces."""
+
+    def on_task(batches: Batches) -> Batches:
+        return function(piece for batch in batches for piece in _pieces(batch))
+
+    return rows.mapInArrow(on_task, returns)
 
 
-def batch_udf(spark: SparkSession, function: Callable[..., pa.Array], returns: str) -> Callable[..., Column]:
-    """A column function that is computed on Arrow arrays."""
-    _limit_batches(spark)
+def batch_udf(function: Callable[..., pa.Array], returns: str) -> Callable[..., Column]:
+    """A column function that is computed on Arrow arrays, which it gets in small pieces."""
+    kind = to_arrow_type(DataType.fromDDL(returns))
 
     def on_batch(*columns: pa.Array) -> pa.Array:
-        return function(*columns)
+        batch = pa.record_batch(list(columns), list(map(str, range(len(columns)))))
+        return pa.concat_arrays([function(*piece.columns).cast(kind) for piece in _pieces(batch)])
 
     return F.arrow_udf(on_batch, returns)
 

@@ -142,5 +142,5 @@ def scan_licenses(docs: DataFrame, notices: Sequence[Notice] = NOTICES) -> DataF
     A null text is empty. Repeated rows and null ids are carried through, and other columns are ignored. Nothing is
     shuffled.
     """
-    scan = batch_udf(docs.sparkSession, _Scanner(notices), _SCANNED)
+    scan = batch_udf(_Scanner(notices), _SCANNED)
     return docs.select("doc_id", scan(readable()).alias("found")).select("doc_id", "found.*")

@@ -145,7 +145,7 @@ def find_periodic_runs(docs: DataFrame, min_length: int = 12) -> DataFrame:
     any length, in time that grows as n log² n at worst. Repeated rows and null ids are carried through, and other
     columns are ignored. Nothing is shuffled.
     """
-    detect = batch_udf(docs.sparkSession, partial(_detect, min_length), _FOUND)
+    detect = batch_udf(partial(_detect, min_length), _FOUND)
     return docs.select("doc_id", detect(readable()).alias("found")).select("doc_id", "found.*")
 
 

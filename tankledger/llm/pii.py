@@ -115,7 +115,7 @@ def train_pii(docs: DataFrame, max_spans: int = 45_000) -> PiiModel:
     The votes are counted over all spans, and the counts that are collected number at most one for each kind, vote
     pattern and shape: under 6,000. Wording is learnt from at most `max_spans` distinct spans, so copies count once.
     """
-    found = docs.select(F.inline(batch_udf(docs.sparkSession, _examples, _EXAMPLES)(readable())))
+    found = docs.select(F.inline(batch_udf(_examples, _EXAMPLES)(readable())))
     examples = written_out(found.groupBy("evidence", "wording").agg(F.sum("count").alias("count")))
     counted = sorted(examples.groupBy("evidence").agg(F.sum("count"), F.count("*")).collect())
     evidence, counts = _matrix([row[0] for row in counted]), np.array([row[1] for row in counted], np.float64)
@@ -173,7 +173,7 @@ def find_pii(docs: DataFrame, model: PiiModel, threshold: float = 0.6) -> DataFr
     A null text has no spans. Repeated rows and null ids are carried through, and other columns are ignored. Nothing
     is shuffled.
     """
-    find = batch_udf(docs.sparkSession, partial(_find, model, threshold), _SPANS)
+    find = batch_udf(partial(_find, model, threshold), _SPANS)
     return docs.select("doc_id", find(readable()).alias("spans"))
 
 
@@ -182,5 +182,5 @@ def redact_pii(docs: DataFrame, model: PiiModel, threshold: float = 0.6) -> Data
 
     Overlapping spans become one, named for the first. Any other text, a null too, stays as it is.
     """
-    redact = batch_udf(docs.sparkSession, partial(_redact, model, threshold), "string")
+    redact = batch_udf(partial(_redact, model, threshold), "string")
     return docs.withColumn("text", F.coalesce(redact(readable()), "text"))

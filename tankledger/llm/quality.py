@@ -101,10 +101,9 @@ def apply_quality_rules(
     Words are split at ASCII white space. A null text is empty, and so fails. Null hosts form one host. Rows equal in
     id, text and host count as one document and get the same result. Other columns are ignored.
     """
-    spark = docs.sparkSession
     host_key = F.struct(F.col(host).alias("name")).alias("host")
     texts = docs.select(host_key, document_key().alias("document"), readable().alias("text"))
-    hashed = texts.select("host", "document", batch_udf(spark, _line_hashes, "array<bigint>")("text").alias("lines"))
+    hashed = texts.select("host", "document", batch_udf(_line_hashes, "array<bigint>")("text").alias("lines"))
     hashed = written_out(hashed.distinct())
     frequent = frequent_lines(hashed, max_share, least_limit, most_limit).select("host", "line")
     lines = hashed.selectExpr("host", "document", "posexplode(lines) AS (number, line)")
@@ -117,9 +116,9 @@ def apply_quality_rules(
     # Sixteen line numbers take as much room as a row does.
     measured = texts.join(broadcast_if_small(removals, documents + numbers // 16), ["host", "document"], "left").select(
         "document.doc_id",
-        batch_udf(spark, _measure, _MEASURED)("text").alias("whole"),
+        batch_udf(_measure, _MEASURED)("text").alias("whole"),
         F.expr("bigint(coalesce(array_size(numbers), 0)) AS lines_removed"),
-        batch_udf(spark, _remove_lines, "text string, words_removed bigint")("text", "numbers").alias("rest"),
+        batch_udf(_remove_lines, "text string, words_removed bigint")("text", "numbers").alias("rest"),
     )
     words = F.col("whole.n_words")
     base_failed = (words < min_words) | (100 * F.col("whole.n_repeat_words") > max_repeat_percent * words)

@@ -84,7 +84,7 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int = 3, task_keys:
 
 def _groups(docs: DataFrame, shingle_words: int, max_distance: int, task_keys: int) -> DataFrame:
     """For each row: its `document` key, its `fingerprint`, and, unless it is alone, the key of its group's `first`."""
-    fingerprint = batch_udf(docs.sparkSession, partial(_fingerprints, shingle_words), "bigint")(readable())
+    fingerprint = batch_udf(partial(_fingerprints, shingle_words), "bigint")(readable())
     rows = written_out(docs.select(document_key().alias("document"), fingerprint.alias("fingerprint")))
     links = written_out(link_fingerprints(rows.select("fingerprint").distinct(), max_distance, task_keys))
     linked = connected_components(links.selectExpr("explode(array(src, dst)) AS node").distinct(), links)

@@ -211,7 +211,7 @@ def _score(model: ToxicityModel, sentence_threshold: float, texts: pa.Array) ->
 
 
 def _scored(docs: DataFrame, model: ToxicityModel, sentence_threshold: float = 0.5) -> Column:
-    return batch_udf(docs.sparkSession, partial(_score, model, sentence_threshold), _SCORED)(readable())
+    return batch_udf(partial(_score, model, sentence_threshold), _SCORED)(readable())
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, sentence_threshold: float = 0.5) -> DataFrame:

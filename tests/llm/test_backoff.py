@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 import regex
 
-from tankledger.llm.backoff import _cells, _counts, _in_blocks, _keys, score_backoff
+from tankledger.llm.backoff import _cells, _counts, _in_blocks, _keys, _routed, score_backoff
 from tests.llm.corpora import by_id, documents, final_plan, odd_rows, prose
 from tests.support import assert_same_rows
 
@@ -51,6 +51,21 @@ def test_scoring_by_another_corpus(spark, corpus):
     assert_same_rows(map(tuple, scores.collect()), brute_force(ROWS, corpus, 3))
 
 
+@pytest.mark.parametrize("max_fan_out, corpus", [(4, None), (8, ROWS[40:70])])
+def test_relays_change_no_score(spark, max_fan_out, corpus):
+    sizes = dict(block_bytes=9000, shard_bytes=7000, max_fan_out=max_fan_out)
+    scores = score_backoff(documents(spark, ROWS), corpus and documents(spark, corpus), **sizes)
+    assert final_plan(scores).count("FlatMapCoGroupsInArrow") == (3 if corpus else 4)
+    assert_same_rows(map(tuple, scores.collect()), brute_force(ROWS, corpus, 3))
+
+
+def test_a_hop_has_a_bounded_number_of_cells_for_each_block_however_many_shards_there_are(spark):
+    docs = documents(spark, [(n, prose(n, 100).ljust(992)) for n in range(320)])
+    blocks, _ = _in_blocks(docs, block_bytes=20_000)
+    arrivals = [cells.select("shard").collect() for cells in _routed(blocks, 3, fan_out=4, hops=3)]
+    assert [(len(cells), len(set(cells))) for cells in arrivals] == [(16 * 4, 4), (16 * 4, 16), (16 * 4, 64)]
+
+
 def test_a_much_repeated_row_is_dealt_over_the_blocks_and_scored_alike(spark):
     rows = ROWS[:40] + [(None, prose(1, 30, vocabulary=9))] * 2500 + [(7, None)] * 2500
     docs = documents(spark, rows)
