@@ -110,7 +110,7 @@ def dated_results(
 
 def restate_without_blacklist(warehouse: Warehouse, period: Period) -> None:
     """Compute a stored period again without the blacklisted pairs, and merge the result over the old one."""
-    history = exclude_blacklist(warehouse.read(TANK_HISTORY), warehouse.read(BLACKLIST))
+    history = exclude_blacklist(rows_for_results(warehouse, TANK_HISTORY, periods=[period]), warehouse.read(BLACKLIST))
     warehouse.upsert(tank_period_table(period.days), tank_period_totals(history, [period]), [period.as_of])
 
 

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from tankledger.operators.joins import spread
 from tankledger.operators.snapshots import distinct_days
 from tankledger.schemas import HISTORIES, Table
-from tankledger.sources.warehouse import Warehouse, digest
+from tankledger.sources.tables import digest
+from tankledger.sources.warehouse import Warehouse
 
 COMPACTION = "compaction"
 TARGET_BYTES = 128 << 20

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tankledger.functions.days import Period, shift_day
 from tankledger.functions.metrics import METRICS, two_places
+from tankledger.jobs.settled import rows_for_results
 from tankledger.operators.comparison import (
     account_results,
     compare_by_tank,
@@ -50,18 +51,18 @@ def past_period_results(tables: Warehouse, period: Period, past: PastRuns) -> Da
         days = {day for day in days if tables.read(table, [day]).isEmpty()}
     if runs := [replace(period, as_of=day) for day in sorted(days)]:
         counters = [f"stat_all_{name}" for name in REPORT_COUNTERS]
-        results.append(player_period_deltas(tables.read(PLAYERS), runs, counters))
+        results.append(player_period_deltas(rows_for_results(tables, PLAYERS, periods=runs), runs, counters))
     return union_all(results)
 
 
 def prepared_accounts(tables: Warehouse, period: Period, past: PastRuns) -> DataFrame:
     """The input of the overall comparison."""
-    return account_results(tables.read(PLAYERS), past_period_results(tables, period, past), period)
+    return account_results(rows_for_results(tables, PLAYERS), past_period_results(tables, period, past), period)
 
 
 def prepared_pairs(tables: Warehouse, period: Period, tiers: Sequence[int]) -> DataFrame:
     """The input of the comparisons by tier and by tank."""
-    return pair_results(tables.read(TANK_HISTORY), tables.read(TANKS), period, tiers)
+    return pair_results(rows_for_results(tables, TANK_HISTORY, periods=[period]), tables.read(TANKS), period, tiers)
 
 
 def export_player_report(

@@ -1,9 +1,9 @@
-"""A summary of each history's settled days, so that a daily cycle need not open them again.
+"""A summary of each history's settled days, so that neither a daily cycle nor a report need open them again.
 
 It has one row per key: the day and battle time of its newest snapshot, its greatest and all its other battle times,
 and those snapshots that a result can still be made from. That is everything that judging an answer, cleaning and the
 aggregates ask of the past, and apart from the times it does not grow with the age of the history. It is bucketed by
-key, so of all that a cycle reads only the recent days are shuffled.
+key, so of all that is read only the recent days are shuffled.
 
 The summary is only ever a short cut. It notes the fingerprints of the days that it stands for, and once any job has
 changed one of them, readers go to the whole history until the next cycle has made it anew.
@@ -12,14 +12,14 @@ changed one of them, readers go to the whole history until the next cycle has ma
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, StructType
 
 from tankledger.functions.days import DAY, Period
 from tankledger.operators.joins import union_all
 from tankledger.operators.snapshots import condensed
 from tankledger.schemas import HISTORIES, LONG, PLAYERS, Table, longs
-from tankledger.sources.tables import empty_table
+from tankledger.sources.tables import Folder, empty_table, on_wall_clock, zone_of
 from tankledger.sources.warehouse import Warehouse
 
 SETTLED = "settled"
@@ -55,27 +55,32 @@ class Extent:
 class Settled:
     """A history as its summary and its recent days."""
 
-    warehouse: Warehouse
+    folder: Folder
     table: Table
     extent: Extent
 
     @classmethod
-    def of(cls, warehouse: Warehouse, table: Table, as_of: int, cutoff: int | None = None) -> "Settled | None":
-        """None unless there is a summary that is still true, ends before the day `as_of`, and reaches the cutoff."""
-        if not (noted := warehouse.note(f"{SETTLED}_{table.name}")):
+    def of(
+        cls, tables: Warehouse | Folder, table: Table, as_of: int | None = None, cutoff: int | None = None
+    ) -> "Settled | None":
+        """None unless there is a summary that is still true, ends before the day `as_of`, and reaches the cutoff.
+
+        It lies beside the history, so a warehouse that reads that from its source gets the source's summary.
+        """
+        folder = tables.home(table) if isinstance(tables, Warehouse) else tables
+        if table not in SUMMARIES or not (noted := folder.note(f"{SETTLED}_{table.name}")):
             return None
         extent = Extent(**noted)
-        fits = extent.until <= as_of and (cutoff is None or extent.cutoff <= cutoff)
-        is_true = fits and extent.days == _days_before(warehouse, table, extent.until)
-        return cls(warehouse, table, extent) if is_true else None
+        fits = (as_of is None or extent.until <= as_of) and (cutoff is None or extent.cutoff <= cutoff)
+        is_true = fits and folder.is_laid_out(table) and extent.days == _days_before(folder, table, extent.until)
+        return cls(folder, table, extent) if is_true else None
 
     def summary(self) -> DataFrame:
-        return self.warehouse.annex(SETTLED).read_buckets(SUMMARIES[self.table], self.extent.slot, self.extent.buckets)
+        return self.folder.annex(SETTLED).read_buckets(SUMMARIES[self.table], self.extent.slot, self.extent.buckets)
 
     def recent(self) -> DataFrame:
         """The rows of the days since."""
-        days = [day for day in self.warehouse.days(self.table) if day >= self.extent.until]
-        return self.warehouse.read(self.table, days)
+        return self.folder.read(self.table, [day for day in self.folder.days(self.table) if day >= self.extent.until])
 
     def with_recent(self, settled_rows: DataFrame) -> DataFrame:
         """Add the recent rows to rows made from the summary. They are dealt out like its buckets, which stay put."""
@@ -87,21 +92,32 @@ class Settled:
         return self.with_recent(self.summary().selectExpr(*self.table.ids, "inline(snapshots)"))
 
 
-def _days_before(warehouse: Warehouse, table: Table, until: int) -> dict[str, str]:
-    return {day: digest for day, digest in warehouse.fingerprints(table).items() if int(day) < until}
+def _days_before(folder: Folder, table: Table, until: int) -> dict[str, str]:
+    return {day: digest for day, digest in folder.fingerprints(table).items() if int(day) < until}
 
 
-def rows_for_results(warehouse: Warehouse, table: Table, as_of: int, periods: Sequence[Period] = ()) -> DataFrame:
-    """Enough of the history's rows for the lifetime results of the day, and for those of the periods that end on it."""
-    settled = Settled.of(warehouse, table, as_of, min((period.cutoff for period in periods), default=None))
-    return settled.rows() if settled else warehouse.read(table)
+def rows_for_results(
+    tables: Warehouse | Folder, table: Table, as_of: int | None = None, periods: Sequence[Period] = ()
+) -> DataFrame:
+    """Enough of the history's rows for each key's newest, both now and on the day `as_of`, and for the periods."""
+    days = [day for day in (as_of, *(period.as_of for period in periods)) if day is not None]
+    cutoffs = [period.cutoff for period in periods]
+    settled = Settled.of(tables, table, min(days, default=None), min(cutoffs, default=None))
+    return settled.rows() if settled else tables.read(table)
 
 
-def rows_for_judging(warehouse: Warehouse, table: Table, as_of: int) -> DataFrame:
+def read_current(spark: SparkSession, path: str, *tables: Table, periods: Sequence[Period] = ()) -> list[DataFrame]:
+    """Like `read_tables`, for analyses that ask a history only for each key's newest row and for these periods."""
+    folder = Folder(spark, path)
+    zone = zone_of([folder])
+    return [on_wall_clock(rows_for_results(folder, table, periods=periods), table, zone) for table in tables]
+
+
+def rows_for_judging(tables: Warehouse | Folder, table: Table, as_of: int | None = None) -> DataFrame:
     """Keys, days and battle times against which the day's answers fare as they would against the whole history."""
     columns = [*table.key, "last_battle_time"]
-    if not (settled := Settled.of(warehouse, table, as_of)):
-        return warehouse.read(table).select(columns)
+    if not (settled := Settled.of(tables, table, as_of)):
+        return tables.read(table).select(columns)
     time_to_beat = "greatest_time" if table is PLAYERS else "newest_time"
     return settled.with_recent(settled.summary().select(*table.ids, "newest_date", time_to_beat).toDF(*columns))
 
@@ -123,7 +139,7 @@ def settle(warehouse: Warehouse, table: Table, longest: Period) -> None:
     slot = 1 - noted["slot"] if (noted := warehouse.note(name)) else 0
     buckets = int(warehouse.spark.conf.get("spark.sql.shuffle.partitions"))
     warehouse.annex(SETTLED).replace_buckets(SUMMARIES[table], summary, slot, buckets)
-    extent = Extent(as_of, longest.cutoff, _days_before(warehouse, table, as_of), slot, buckets)
+    extent = Extent(as_of, longest.cutoff, _days_before(warehouse.home(table), table, as_of), slot, buckets)
     warehouse.write_note(name, asdict(extent))
 
 

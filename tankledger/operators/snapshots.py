@@ -43,11 +43,12 @@ def latest_where(history: DataFrame, keys: list[str], columns: Sequence[str], **
     """One row per key with a struct for each named SQL condition: the newest row that meets it, if any.
 
     Any number of conditions share one scan and one shuffle. The rows are shuffled as they are, because a day's file
-    holds each key once and a partial result, with a row per condition, would only be wider.
+    holds each key once and a partial result, with a row per condition, would only be wider. They go by player or
+    pair alone, as stored buckets do; a further key, such as the tier, follows from those.
     """
     picks = [f"max_by(snapshot, collected_date) FILTER (WHERE {sql}) AS {name}" for name, sql in conditions.items()]
     packed = history.withColumn("snapshot", F.expr(f"struct({', '.join(columns)})"))
-    return packed.repartition(*keys).groupBy(*keys).agg(*map(F.expr, picks))
+    return packed.repartition(*[key for key in keys if key in PAIR]).groupBy(*keys).agg(*map(F.expr, picks))
 
 
 def latest_fetched(decoded: DataFrame, keys: list[str], order: Sequence[str] = tuple(FETCH_ORDER)) -> DataFrame:

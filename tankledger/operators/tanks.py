@@ -73,9 +73,14 @@ def tier_rollup(history: DataFrame, tanks: DataFrame, blacklist: DataFrame) -> D
     )
 
 
+def trend_periods(as_of: int) -> list[Period]:
+    """The periods that `tank_trends` compares."""
+    return [Period(as_of, 30), Period(as_of, 90)]
+
+
 def tank_trends(history: DataFrame, tanks: DataFrame, as_of: int) -> DataFrame:
     """Each tank's share of its tier's battles and its win rate: the last 30 days against the last 90."""
-    totals = tank_period_totals(history, [Period(as_of, 30), Period(as_of, 90)], ["battles", "wins"])
+    totals = tank_period_totals(history, trend_periods(as_of), ["battles", "wins"])
     measures = {"battles": "coalesce(sum(battles) {}, 0)", "winrate": "max(wins / battles * 100) {}"}
     side_by_side = totals.groupBy("tank_id").agg(
         *[

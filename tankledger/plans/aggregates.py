@@ -5,9 +5,10 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tankledger.functions.days import Period, midnight
+from tankledger.functions.days import Period
 from tankledger.jobs import aggregates
 from tankledger.jobs.run import Run
+from tankledger.jobs.settled import rows_for_results
 from tankledger.operators import periods, profile
 from tankledger.operators.joins import union_all
 from tankledger.operators.snapshots import with_tier
@@ -25,7 +26,7 @@ from tankledger.schemas import (
     player_period_table,
     tank_period_table,
 )
-from tankledger.sources.tables import read_stored, stored_zone
+from tankledger.sources.tables import Folder, zone_of
 from tankledger.sources.warehouse import Warehouse
 
 
@@ -79,7 +80,7 @@ def restate_tank_period_stats(
     warehouse, table = Warehouse(spark, out_dir, data_dir), tank_period_table(days)
     runs = [Period.ending(day, days, warehouse.zone) for day in (run_day - timedelta(1), run_day)]
     if missing := [run for run in runs if warehouse.read(table, [run.as_of]).isEmpty()]:
-        totals = tank_period_totals(warehouse.read(TANK_HISTORY), missing)
+        totals = tank_period_totals(rows_for_results(warehouse, TANK_HISTORY, periods=missing), missing)
         warehouse.upsert(table, totals, [run.as_of for run in missing])
     aggregates.restate_without_blacklist(warehouse, runs[-1])
     return warehouse.read(table)
@@ -105,8 +106,10 @@ def pair_period_deltas(
     spark: SparkSession, data_dir: str, run_day: date = RUN_DAY, period_days: Sequence[int] = PERIOD_DAYS
 ) -> DataFrame:
     """Each player's results on each tank over each period."""
-    wanted = [Period.ending(run_day, days, stored_zone(spark, data_dir)) for days in period_days]
-    return periods.pair_deltas_strict(read_stored(spark, data_dir, TANK_HISTORY), wanted).drop("calculated_date")
+    folder = Folder(spark, data_dir)
+    wanted = [Period.ending(run_day, days, zone_of([folder])) for days in period_days]
+    history = rows_for_results(folder, TANK_HISTORY, periods=wanted)
+    return periods.pair_deltas_strict(history, wanted).drop("calculated_date")
 
 
 def pair_deltas_from_zero(
@@ -117,9 +120,10 @@ def pair_deltas_from_zero(
     tiers: Sequence[int] = REPORT_TIERS,
 ) -> DataFrame:
     """Each player's period results on high-tier tanks, counting a tank without a baseline from zero."""
-    history, tanks = (read_stored(spark, data_dir, table) for table in (TANK_HISTORY, TANKS))
-    period = Period.ending(run_day, days, stored_zone(spark, data_dir))
-    return periods.pair_deltas_from_zero(history, tanks, period, tiers)
+    folder = Folder(spark, data_dir)
+    period = Period.ending(run_day, days, zone_of([folder]))
+    history = rows_for_results(folder, TANK_HISTORY, periods=[period])
+    return periods.pair_deltas_from_zero(history, folder.read(TANKS), period, tiers)
 
 
 def player_tank_features(
@@ -153,9 +157,11 @@ def top_tanks(
 
     With `stored_profile` they are read from what `tank_profile` last stored, whatever its day and tiers were.
     """
+    folder = Folder(spark, data_dir)
     if stored_profile:
-        return profile.top_tanks(read_stored(spark, data_dir, TANK_PROFILE), count)
-    players, history, tanks = (read_stored(spark, data_dir, table) for table in (PLAYERS, TANK_HISTORY, TANKS))
-    zone, high_tiers = stored_zone(spark, data_dir), with_tier(history, tanks, min_tier=min_tier)
-    features = profile.player_tank_features(players, high_tiers, midnight(run_day, zone), zone)
+        return profile.top_tanks(folder.read(TANK_PROFILE), count)
+    period, tanks = Period.ending(run_day, profile.FEATURE_DAYS, zone_of([folder])), folder.read(TANKS)
+    players = rows_for_results(folder, PLAYERS, period.as_of)
+    high_tiers = with_tier(rows_for_results(folder, TANK_HISTORY, periods=[period]), tanks, min_tier=min_tier)
+    features = profile.player_tank_features(players, high_tiers, period.as_of, period.zone)
     return profile.top_tanks(profile.tank_profile(features, tanks, min_tier), count)

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tankledger.functions.days import Period, midnight
+from tankledger.jobs.settled import read_current
 from tankledger.operators import clans
 from tankledger.plans.defaults import REPORT_DAYS, RUN_DAY
 from tankledger.schemas import CLAN_MEMBERS, CLANS, PLAYERS, TANK_HISTORY, TANKS
@@ -15,8 +16,9 @@ def clan_leaderboard(
     spark: SparkSession, data_dir: str, run_day: date = RUN_DAY, days: int = REPORT_DAYS, min_battles: int = 100
 ) -> DataFrame:
     """Clans ranked by their current members' recent win rate."""
-    tables = read_tables(spark, data_dir, PLAYERS, CLAN_MEMBERS, CLANS)
-    return clans.clan_leaderboard(*tables, Period(midnight(run_day), days), min_battles)
+    period = Period(midnight(run_day), days)
+    tables = read_current(spark, data_dir, PLAYERS, CLAN_MEMBERS, CLANS, periods=[period])
+    return clans.clan_leaderboard(*tables, period, min_battles)
 
 
 def clan_membership_history(spark: SparkSession, data_dir: str) -> DataFrame:

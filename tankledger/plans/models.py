@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tankledger.functions.days import midnight
+from tankledger.jobs.settled import read_current
 from tankledger.models import boosting, churn, playstyles, recommendations, winrate
 from tankledger.plans.defaults import SPLIT_DAY
 from tankledger.schemas import PLAYERS, TANK_HISTORY, TANKS
@@ -57,7 +58,7 @@ def forecast_pair_winrate(
 
 def playstyle_clusters(spark: SparkSession, data_dir: str, out_dir: str | None = None, styles: int = 4) -> DataFrame:
     """Players grouped by how they shoot, scout and survive."""
-    clusters = playstyles.playstyle_clusters(read_table(spark, data_dir, PLAYERS), styles)
+    clusters = playstyles.playstyle_clusters(*read_current(spark, data_dir, PLAYERS), styles)
     _publish(playstyles.describe_styles(clusters), out_dir, "playstyles")
     return clusters
 

@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tankledger.functions.days import midnight
+from tankledger.jobs.settled import read_current
 from tankledger.operators import players, similarity
 from tankledger.plans.defaults import REPORT_DAYS, REPORT_TIERS, RUN_DAY, TIME_ZONE
 from tankledger.schemas import BLACKLIST, PERIOD_DAYS, PLAYERS, RUN_DAYS, TANK_HISTORY, TANKS
@@ -14,12 +15,12 @@ from tankledger.sources.tables import read_table, read_tables
 
 def compare_all_players_by_tier(spark: SparkSession, data_dir: str, tiers: Sequence[int] = REPORT_TIERS) -> DataFrame:
     """The lifetime comparison by tier for every player at once, with their percentile in the tier."""
-    return players.compare_all_players_by_tier(*read_tables(spark, data_dir, TANK_HISTORY, TANKS), tiers)
+    return players.compare_all_players_by_tier(*read_current(spark, data_dir, TANK_HISTORY, TANKS), tiers)
 
 
 def player_performance_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every player rated against what all players achieve on the same mix of tanks."""
-    return players.performance_index(*read_tables(spark, data_dir, TANK_HISTORY, BLACKLIST))
+    return players.performance_index(*read_current(spark, data_dir, TANK_HISTORY, BLACKLIST))
 
 
 def rating_ladder(spark: SparkSession, data_dir: str, run_day: date = RUN_DAY, days: int = REPORT_DAYS) -> DataFrame:
@@ -49,4 +50,4 @@ def nickname_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_players(spark: SparkSession, data_dir: str, min_tanks: int = 10, threshold: float = 0.7) -> DataFrame:
     """Players with nearly the same tanks: peers for comparison, or second accounts."""
-    return similarity.similar_players(read_table(spark, data_dir, TANK_HISTORY), min_tanks, threshold)
+    return similarity.similar_players(*read_current(spark, data_dir, TANK_HISTORY), min_tanks, threshold)

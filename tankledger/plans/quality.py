@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tankledger.jobs.settled import read_current
 from tankledger.operators import monitoring, quality
 from tankledger.operators.joins import union_all
 from tankledger.schemas import CLAN_MEMBERS, CLANS, FOREIGN_KEYS, INPUT_TABLES, PAIR, PLAYERS, RUN_DAYS, TANK_HISTORY
@@ -76,7 +77,7 @@ def counter_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def account_tank_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's battles against the sum over its tanks, to find incomplete collection."""
-    return quality.account_tank_reconciliation(*read_tables(spark, data_dir, PLAYERS, TANK_HISTORY))
+    return quality.account_tank_reconciliation(*read_current(spark, data_dir, PLAYERS, TANK_HISTORY))
 
 
 def roster_consistency(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tankledger.functions.days import midnight
 from tankledger.jobs.run import Run
+from tankledger.jobs.settled import read_current, rows_for_judging
 from tankledger.operators import changes, crawl, membership, monitoring
 from tankledger.plans.defaults import RUN_DAY
 from tankledger.schemas import CLAN_MEMBERS, CLANS, ERROR_LOG, PLAYERS, RESPONSES, TANK_HISTORY
@@ -68,14 +69,16 @@ def payload_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def changed_players(spark: SparkSession, data_dir: str, run_day: date = RUN_DAY) -> DataFrame:
     """A preview of the player snapshots that the day's update would store."""
-    incoming = changes.incoming_players(_fetched_on(spark, data_dir, run_day), read_stored(spark, data_dir, PLAYERS))
+    run = Run(Warehouse(spark, source=data_dir), run_day)
+    incoming = changes.incoming_players(run.answers, rows_for_judging(run.warehouse, PLAYERS))
     return incoming.where("changed").drop("changed")
 
 
 def changed_tank_stats(spark: SparkSession, data_dir: str, run_day: date = RUN_DAY) -> DataFrame:
     """A preview of the tank snapshots that the day's update would store."""
-    histories = [read_stored(spark, data_dir, table) for table in (PLAYERS, TANK_HISTORY)]
-    return changes.incoming_tanks(_fetched_on(spark, data_dir, run_day), *histories).where("changed").drop("changed")
+    run = Run(Warehouse(spark, source=data_dir), run_day)
+    active, known = run.warehouse.read(PLAYERS, [run.as_of]), rows_for_judging(run.warehouse, TANK_HISTORY, run.as_of)
+    return changes.incoming_tanks(run.answers, active, known).where("changed").drop("changed")
 
 
 def departed_members(spark: SparkSession, data_dir: str, run_day: date = RUN_DAY) -> DataFrame:
@@ -92,7 +95,7 @@ def ingest_summary(spark: SparkSession, data_dir: str, run_day: date = RUN_DAY)
 
 def crawl_worklists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every clan and player to request next, including those known only through membership."""
-    clans, members, players = read_tables(spark, data_dir, CLANS, CLAN_MEMBERS, PLAYERS)
+    clans, members, players = read_current(spark, data_dir, CLANS, CLAN_MEMBERS, PLAYERS)
     clan_ids = crawl.clan_worklist(clans, members).selectExpr("'clan' AS kind", "*")
     return clan_ids.union(crawl.player_worklist(players, members).selectExpr("'player' AS kind", "*"))
 

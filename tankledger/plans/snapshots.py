@@ -5,10 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tankledger.functions.days import Period, midnight
+from tankledger.jobs.settled import read_current, rows_for_judging
 from tankledger.operators import changes, periods, players, snapshots
 from tankledger.plans.defaults import MIN_TIER, REPORT_DAYS, RUN_DAY
 from tankledger.schemas import BLACKLIST, PAIR, PLAYERS, REPORT_COUNTERS, TANK_HISTORY, TANKS
-from tankledger.sources.tables import read_table, read_tables
+from tankledger.sources.tables import Folder, read_table, read_tables
 
 
 def current_players(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,31 +19,31 @@ def current_players(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def current_player_tanks(spark: SparkSession, data_dir: str, min_tier: int = MIN_TIER) -> DataFrame:
     """Each player's current lifetime rates on every high-tier tank."""
-    return players.current_player_tanks(*read_tables(spark, data_dir, TANK_HISTORY, TANKS), min_tier)
+    return players.current_player_tanks(*read_current(spark, data_dir, TANK_HISTORY, TANKS), min_tier)
 
 
 def player_high_water(spark: SparkSession, data_dir: str) -> DataFrame:
     """The battle time that each player's next answer has to beat in order to be stored."""
-    return changes.player_high_water(read_table(spark, data_dir, PLAYERS))
+    return changes.player_high_water(rows_for_judging(Folder(spark, data_dir), PLAYERS))
 
 
 def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pair's newest tank snapshot, whole."""
-    return snapshots.latest_snapshot(read_table(spark, data_dir, TANK_HISTORY), PAIR)
+    return snapshots.latest_snapshot(*read_current(spark, data_dir, TANK_HISTORY), PAIR)
 
 
 def latest_in_period(spark: SparkSession, data_dir: str, run_day: date = RUN_DAY, days: int = REPORT_DAYS) -> DataFrame:
     """The tank snapshot that each pair's period result ends with."""
-    history = read_table(spark, data_dir, TANK_HISTORY)
-    return periods.latest_in_period(history, PAIR, Period(midnight(run_day), days))
+    period = Period(midnight(run_day), days)
+    return periods.latest_in_period(*read_current(spark, data_dir, TANK_HISTORY, periods=[period]), PAIR, period)
 
 
 def latest_before_period(
     spark: SparkSession, data_dir: str, run_day: date = RUN_DAY, days: int = REPORT_DAYS
 ) -> DataFrame:
     """The tank snapshot that each pair's period result is counted from."""
-    history = read_table(spark, data_dir, TANK_HISTORY)
-    return periods.latest_before_period(history, PAIR, Period(midnight(run_day), days))
+    period = Period(midnight(run_day), days)
+    return periods.latest_before_period(*read_current(spark, data_dir, TANK_HISTORY, periods=[period]), PAIR, period)
 
 
 def latest_partition(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tankledger.functions.days import midnight
+from tankledger.jobs.settled import read_current
 from tankledger.operators import similarity, tanks
 from tankledger.plans.defaults import RUN_DAY
 from tankledger.schemas import AUDIENCE_SKETCHES, BLACKLIST, PLAYERS, TANK_HISTORY, TANKS
@@ -20,17 +21,18 @@ def daily_tank_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tier_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lifetime players, battles and win rate per tank, per tier and overall."""
-    return tanks.tier_rollup(*read_tables(spark, data_dir, TANK_HISTORY, TANKS, BLACKLIST))
+    return tanks.tier_rollup(*read_current(spark, data_dir, TANK_HISTORY, TANKS, BLACKLIST))
 
 
 def tank_trends(spark: SparkSession, data_dir: str, run_day: date = RUN_DAY) -> DataFrame:
     """Which tanks are gaining or losing play and win rate: the last 30 days against the last 90."""
-    return tanks.tank_trends(*read_tables(spark, data_dir, TANK_HISTORY, TANKS), midnight(run_day))
+    tables = read_current(spark, data_dir, TANK_HISTORY, TANKS, periods=tanks.trend_periods(midnight(run_day)))
+    return tanks.tank_trends(*tables, midnight(run_day))
 
 
 def tank_winrate_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tank's win rate among the players of each skill band."""
-    return tanks.tank_winrate_curves(*read_tables(spark, data_dir, TANK_HISTORY, PLAYERS))
+    return tanks.tank_winrate_curves(*read_current(spark, data_dir, TANK_HISTORY, PLAYERS))
 
 
 def tank_learning_curves(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,22 +42,22 @@ def tank_learning_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mastery_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each tank's players hold each mastery badge, and their median number of battles."""
-    return tanks.mastery_profile(read_table(spark, data_dir, TANK_HISTORY))
+    return tanks.mastery_profile(*read_current(spark, data_dir, TANK_HISTORY))
 
 
 def tank_leaderboards(spark: SparkSession, data_dir: str, count: int = 10, min_battles: int = 100) -> DataFrame:
     """The best players on every tank by damage per battle."""
-    return tanks.tank_leaderboards(*read_tables(spark, data_dir, TANK_HISTORY, PLAYERS, BLACKLIST), count, min_battles)
+    return tanks.tank_leaderboards(*read_current(spark, data_dir, TANK_HISTORY, PLAYERS, BLACKLIST), count, min_battles)
 
 
 def tank_co_play(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """For every tank, the other tanks whose players overlap most with its own."""
-    return similarity.tank_co_play(read_table(spark, data_dir, TANK_HISTORY), count)
+    return similarity.tank_co_play(*read_current(spark, data_dir, TANK_HISTORY), count)
 
 
 def blacklist_candidates(spark: SparkSession, data_dir: str, min_battles: int = 50, limit: float = 3.0) -> DataFrame:
     """Pairs whose win rate is so far from the tank's other players that they may belong on the blacklist."""
-    return tanks.blacklist_candidates(*read_tables(spark, data_dir, TANK_HISTORY, BLACKLIST), min_battles, limit)
+    return tanks.blacklist_candidates(*read_current(spark, data_dir, TANK_HISTORY, BLACKLIST), min_battles, limit)
 
 
 def detect_balance_changes(spark: SparkSession, data_dir: str, min_battles: int = 100) -> DataFrame:
@@ -65,7 +67,7 @@ def detect_balance_changes(spark: SparkSession, data_dir: str, min_battles: int
 
 def skill_adjusted_tank_strength(spark: SparkSession, data_dir: str, iterations: int = 10) -> DataFrame:
     """Each tank's own effect on winning, apart from the skill of the players who choose it."""
-    return tanks.skill_adjusted_strength(*read_tables(spark, data_dir, TANK_HISTORY, BLACKLIST), iterations)
+    return tanks.skill_adjusted_strength(*read_current(spark, data_dir, TANK_HISTORY, BLACKLIST), iterations)
 
 
 def approx_tank_audience(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -79,4 +81,4 @@ def approx_tank_damage_quantiles(
     spark: SparkSession, data_dir: str, percentiles: Sequence[int] = (10, 50, 75, 90, 99)
 ) -> DataFrame:
     """The estimated damage per battle that puts a player at given percentiles on each tank."""
-    return tanks.damage_quantiles(*read_tables(spark, data_dir, TANK_HISTORY, BLACKLIST), percentiles)
+    return tanks.damage_quantiles(*read_current(spark, data_dir, TANK_HISTORY, BLACKLIST), percentiles)

@@ -5,10 +5,12 @@ writes it. Or else it is part of the folder's versions. So every query runs on a
 exports.
 """
 
+import hashlib
 import re
+from collections import defaultdict
 from collections.abc import Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from posixpath import basename
+from posixpath import basename, dirname
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +18,7 @@ from pyspark.sql import functions as F
 from tankledger.functions.days import among_days, to_wall_clock
 from tankledger.operators.signed import changes_between
 from tankledger.schemas import DAY_COLUMNS, UNVERSIONED, Table
+from tankledger.sources.buckets import read_buckets
 from tankledger.sources.files import Files
 from tankledger.sources.versions import Versions
 
@@ -57,6 +60,11 @@ def in_partitions(partitions: Collection[int] | None, folder: str) -> bool:
     return partitions is None or partition_of(folder) in map(str, partitions)
 
 
+def digest(file_names: Collection[str]) -> str:
+    """Stands for a set of data files. Every write gives its files new names."""
+    return hashlib.sha256("/".join(sorted(file_names)).encode()).hexdigest()[:16]
+
+
 class Folder:
     """The tables and notes of a folder. If it keeps versions, they are those of the one it had when it was opened."""
 
@@ -65,6 +73,10 @@ class Folder:
         self.versions = versions or Versions.at(spark, path)
         self.path = self.versions.root if self.versions and not versions else str(path).rstrip("/")
 
+    def annex(self, name: str) -> "Folder":
+        """The place within the folder, and within its version, where a job keeps its own tables."""
+        return Folder(self.spark, f"{self.path}/_{name}", self.versions)
+
     def note(self, name: str) -> object:
         location = note_path(self.path, name)
         return self.versions.note(location) if self.versions else self._files.read_note(location)
@@ -83,6 +95,11 @@ class Folder:
         path = table_path(self.path, table)
         return path in self.versions.locations() if self.is_versioned(table) else self._files.exists(path)
 
+    def is_laid_out(self, table: Table) -> bool:
+        """Whether the table has no files outside its partitions."""
+        path = table_path(self.path, table)
+        return not (self._files.is_file(path) or any(self._files.glob(f"{path}/*.parquet")))
+
     def partition_folders(self, table: Table, partitions: Collection[int] | None = None) -> list[str]:
         """The folders of those partitions that exist."""
         if not self.is_versioned(table):
@@ -98,6 +115,22 @@ class Folder:
         listed = {tuple(folder.split("/")[-2:]) for folder in self.partition_folders(table)}
         return [path for path in files if tuple(path.split("/")[-3:-1]) in listed]
 
+    def days(self, table: Table) -> list[int]:
+        """The days for which the table has a partition folder, in order."""
+        return sorted({int(partition_of(folder)) for folder in self.partition_folders(table)})
+
+    def digests(self, table: Table, partitions: Collection[int] | None = None) -> dict[str, str]:
+        """The `digest` of each partition's files."""
+        names = defaultdict(list)
+        for path in self.data_files(table, partitions):
+            names[partition_of(dirname(path))].append(basename(path))
+        return {partition: digest(files) for partition, files in names.items()}
+
+    def fingerprints(self, table: Table, partitions: Collection[int] | None = None) -> dict[str, str]:
+        """The `digests`, except that a partition whose rows were only rearranged keeps its earlier one."""
+        earlier = self.note(f"rearranged_{table.name}") or {}
+        return {partition: earlier.get(now, now) for partition, now in self.digests(table, partitions).items()}
+
     def read(self, table: Table, partitions: Collection[int] | None = None) -> DataFrame:
         """The table, or some of its partitions without opening the others. Files outside any partition count too."""
         path = table_path(self.path, table)
@@ -123,6 +156,10 @@ class Folder:
         with _quick_listing(self.spark):
             return reader.parquet(*parts).selectExpr(*table.columns)
 
+    def read_buckets(self, table: Table, partition: int, buckets: int) -> DataFrame:
+        """A partition that was stored in this many buckets, already partitioned by the key."""
+        return read_buckets(self.spark, table, buckets, *self.partition_folders(table, [partition]))
+
     def _base(self, table: Table) -> str:
         path = table_path(self.path, table)
         return self.versions.data_path(path) if self.is_versioned(table) else path
@@ -181,13 +218,17 @@ def stored_period_days(spark: SparkSession, *folders: str | None) -> list[int]:
     return sorted({int(days) for path in paths for days in re.findall(r"/(?:tanks|players)_stats_(\d+)d\.\w+$", path)})
 
 
-def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """The table as the analyses take it: with each day as the UTC midnight of its date, whatever the folder's zone."""
-    rows, zone = read_stored(spark, folder, table), stored_zone(spark, folder)
+def on_wall_clock(rows: DataFrame, table: Table, zone: str) -> DataFrame:
+    """The table's rows with each of the zone's days as the UTC midnight of its date."""
     days = {name: to_wall_clock(F.col(name), zone) for name in DAY_COLUMNS if name in table.types}
     return rows if zone == "UTC" else rows.withColumns(days)
 
 
+def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
+    """The table as the analyses take it: `on_wall_clock`, whatever the folder's zone."""
+    return on_wall_clock(read_stored(spark, folder, table), table, stored_zone(spark, folder))
+
+
 def read_tables(spark: SparkSession, folder: str, *tables: Table) -> list[DataFrame]:
     """Several tables of one folder, in the order given and all from one version."""
     folder = pinned(spark, folder)

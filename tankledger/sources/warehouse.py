@@ -8,7 +8,6 @@ rows, and untouched days cost nothing. A table without a partition column is kep
 A warehouse that keeps versions overwrites nothing, and publishes the writes of a `transaction` together.
 """
 
-import hashlib
 import uuid
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
@@ -26,13 +25,14 @@ from tankledger.operators.signed import changes_between, retractions
 from tankledger.operators.snapshots import distinct_days
 from tankledger.parallel import together
 from tankledger.schemas import CHANGE_FEEDS, HISTORIES, PLAYER, REQUIRED_TABLES, Table
-from tankledger.sources.buckets import read_buckets, write_buckets
+from tankledger.sources.buckets import write_buckets
 from tankledger.sources.files import Files
 from tankledger.sources.scratch import checkpoint, checkpoint_with, scratch_folder
 from tankledger.sources.tables import (
     ALL,
     PART,
     Folder,
+    digest,
     empty_table,
     in_partitions,
     note_path,
@@ -90,7 +90,7 @@ class Warehouse:
 
     def annex(self, name: str) -> "Warehouse":
         """A place within the warehouse, and within its versions, for a job's own tables."""
-        return Warehouse(self.spark, f"{self.root}/_{name}", versions=self.versions)
+        return Warehouse(self.spark, self._own.annex(name).path, versions=self.versions)
 
     def note(self, name: str) -> Any:
         """What a job last noted under this name, or None."""
@@ -108,6 +108,10 @@ class Warehouse:
         """Whether the table is stored here."""
         return self._own.has(table)
 
+    def home(self, table: Table) -> Folder:
+        """The folder that the table is read from, or if it is nowhere, the warehouse's own."""
+        return next((home for home in self._homes if home.has(table)), self._own)
+
     def read(self, table: Table, partitions: Sequence[int] | None = None) -> DataFrame:
         """The table, or some of its partitions without opening the others. Files outside any partition count too."""
         for home in self._homes:
@@ -140,7 +144,7 @@ class Warehouse:
 
     def days(self, table: Table) -> list[int]:
         """The days for which the warehouse itself has a folder of the table, in order."""
-        return sorted({int(partition_of(folder)) for folder in self._own.partition_folders(table)})
+        return self._own.days(table)
 
     def file_sizes(self, table: Table, partitions: Sequence[int] | None = None) -> dict[str, dict[str, int]]:
         """For each partition that the warehouse itself has, the bytes of each data file by its name."""
@@ -150,12 +154,12 @@ class Warehouse:
         return dict(sizes)
 
     def fingerprints(self, table: Table, partitions: Sequence[int] | None = None) -> dict[str, str]:
-        """For each partition of the table, a digest that changes whenever its rows may have."""
-        names = defaultdict(list)
-        for path in next((home.data_files(table, partitions) for home in self._homes if home.has(table)), ()):
-            names[partition_of(dirname(path))].append(basename(path))
-        earlier = self.note(f"rearranged_{table.name}") or {}
-        return {partition: earlier.get(digest(files), digest(files)) for partition, files in names.items()}
+        """For each partition of the table, a digest that changes whenever its rows may have.
+
+        In the source it also changes with compaction, since whoever follows the files there would see the rows again.
+        """
+        home = self.home(table)
+        return home.fingerprints(table, partitions) if home is self._own else home.digests(table, partitions)
 
     def create(self, table: Table, rows: DataFrame, balanced: bool = True) -> None:
         """Write a new table. It gets its name only once it is complete, so half a copy is never taken for it."""
@@ -170,8 +174,7 @@ class Warehouse:
 
     def is_laid_out(self, table: Table) -> bool:
         """Whether the table has no files here outside its partitions, whose rows no write could replace."""
-        path = table_path(self.root, table)
-        return not (self._files.is_file(path) or any(self._files.glob(f"{path}/*.parquet")))
+        return self._own.is_laid_out(table)
 
     def check_layout(self, table: Table) -> None:
         """Refuse a table unless it `is_laid_out`."""
@@ -258,10 +261,6 @@ class Warehouse:
         else:
             save(table_path(self.root, table))
 
-    def read_buckets(self, table: Table, partition: int, buckets: int) -> DataFrame:
-        """What `replace_buckets` stored, already partitioned by the key."""
-        return read_buckets(self.spark, table, buckets, *self._own.partition_folders(table, [partition]))
-
     def start_change_feed(self, history: Table) -> None:
         """From now on, list what every write does to the history in its table of `CHANGE_FEEDS`.
 
@@ -328,11 +327,6 @@ def _covering_ranges(players: DataFrame, least: int, greatest: int) -> str:
     return " OR ".join(f"player_id >= {first}L AND player_id <= {last}L" for _, first, last in ranges)
 
 
-def digest(file_names: Sequence[str]) -> str:
-    """Stands for a set of data files. Every write gives its files new names."""
-    return hashlib.sha256("/".join(sorted(file_names)).encode()).hexdigest()[:16]
-
-
 def _writer(table: Table, rows: DataFrame, balanced: bool = False) -> DataFrameWriter:
     """Write the table's own columns in its `order`, which lets readers skip pages.
 
