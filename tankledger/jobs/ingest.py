@@ -4,14 +4,16 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tankledger.functions.days import among_days
 from tankledger.jobs.counts import StepCounts
 from tankledger.jobs.errors import log_problems
 from tankledger.jobs.run import Run
 from tankledger.jobs.settled import Settled, rows_for_judging
 from tankledger.operators.changes import incoming_players, incoming_tanks
 from tankledger.operators.crawl import missing_run_days
-from tankledger.operators.joins import broadcast_if_small, narrowed, union_all
+from tankledger.operators.joins import broadcast_groups, broadcast_if_small, narrowed, union_all
 from tankledger.operators.membership import reconcile_members, refreshed_clans
 from tankledger.operators.snapshots import repeated_snapshots
 from tankledger.parallel import together
@@ -134,15 +136,32 @@ def _new_repeats(warehouse: Warehouse, table: Table) -> DataFrame:
     return repeated_snapshots(of_these_keys(warehouse.read(table)), table.ids)
 
 
+def _take_out(warehouse: Warehouse, table: Table, keys: DataFrame) -> None:
+    """Rewrite the days of these keys without their rows.
+
+    The other rows lie by day already, so they are not shuffled: the keys go to them, for as many days at a time as a
+    broadcast can hold. Only a day that has more keys than that by itself is joined through a shuffle.
+    """
+    counts = dict(keys.dropna().groupBy(table.partition).count().collect())
+    groups = broadcast_groups(counts)
+    for days in groups:
+        outgoing = F.broadcast(keys.where(among_days(table.partition, days)))
+        warehouse.splice(table, outgoing, partitions=days, balanced=False)
+    if crowded := sorted(set(counts).difference(*groups)):
+        warehouse.splice(table, keys.where(among_days(table.partition, crowded)), partitions=crowded)
+
+
 def clean_history(warehouse: Warehouse, table: Table, record: Callable[[DataFrame], None] | None = None) -> StepCounts:
     """Take out snapshots that repeat an earlier one's battle time, after `record` has seen their keys and times.
 
     They are found from those columns alone, and only the days that hold one are rewritten.
     """
-    repeats, removed, days = checkpoint_with(_new_repeats(warehouse, table), "count(*)", "collect_set(collected_date)")
+    repeats, removed = checkpoint_with(_new_repeats(warehouse, table), "count(*)")
     if removed and record:
         record(repeats)
-    if removed or not warehouse.owns(table):
-        warehouse.splice(table, broadcast_if_small(repeats.select(table.key), removed), partitions=days)
+    if not warehouse.owns(table):
+        warehouse.splice(table, broadcast_if_small(repeats.select(table.key), removed))
+    elif removed:
+        _take_out(warehouse, table, repeats.select(table.key))
     warehouse.write_note(f"clean_{table.name}", warehouse.fingerprints(table))
     return StepCounts(removed=removed)

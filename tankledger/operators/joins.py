@@ -19,6 +19,19 @@ def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
     return F.broadcast(rows) if row_count <= BROADCAST_ROWS else rows
 
 
+def broadcast_groups(row_counts: dict[int, int]) -> list[list[int]]:
+    """Group partitions so that each group's counted rows can be broadcast. One that has too many alone is in none."""
+    groups, room = [], 0
+    for partition, count in sorted(row_counts.items()):
+        if count <= BROADCAST_ROWS:
+            if count > room:
+                groups.append([])
+                room = BROADCAST_ROWS
+            groups[-1].append(partition)
+            room -= count
+    return groups
+
+
 def lookup_side(rows: DataFrame) -> DataFrame:
     """Prepare the narrow, one-row-per-key side of a join whose other side may have hot keys.
 

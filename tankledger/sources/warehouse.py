@@ -217,12 +217,14 @@ class Warehouse:
         outgoing: DataFrame,
         incoming: DataFrame | None = None,
         partitions: Sequence[int] | None = None,
+        balanced: bool = True,
     ) -> None:
         """Take out the rows that match `outgoing` on its columns, and add `incoming`, within the given partitions."""
         # A table that has yet to be copied in is changed on the way.
         partitions = partitions if self.owns(table) else None
         kept = self.read(table, partitions).join(outgoing, outgoing.columns, "left_anti")
-        self.replace(table, kept if incoming is None else kept.unionByName(incoming.select(kept.columns)), partitions)
+        rows = kept if incoming is None else kept.unionByName(incoming.select(kept.columns))
+        self.replace(table, rows, partitions, balanced)
 
     def replace(
         self, table: Table, rows: DataFrame, partitions: Sequence[int] | None = None, balanced: bool = True
