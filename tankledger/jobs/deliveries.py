@@ -45,10 +45,12 @@ def _judge(warehouse: Warehouse, table: Table, delivery: DataFrame) -> _Merge:
     filed, partitions, keyless = checkpoint_with(
         filed.select(*latest.columns, "filed_in"), "collect_set(filed_in)", f"count_if({has_null(table.key)})"
     )
-    outcomes, changed = checkpoint_with(
-        merge_outcomes(filed, stored_once(warehouse, table, partitions), table.key),
-        "collect_set(if(outcome IN ('inserted', 'updated'), filed_in, NULL))",
-    )
+    outcomes, changed = merge_outcomes(filed, stored_once(warehouse, table, partitions), table.key), partitions
+    # Without a stored table, the outcomes follow from the delivery alone and need no copy of their own.
+    if warehouse.has(table):
+        outcomes, changed = checkpoint_with(
+            outcomes, "collect_set(if(outcome IN ('inserted', 'updated'), filed_in, NULL))"
+        )
     if table in LOOSELY_KEYED:
         typed = typed.unionByName(warehouse.read(table, changed if partition else None), allowMissingColumns=True)
     elif not keyless:

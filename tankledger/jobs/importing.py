@@ -32,6 +32,7 @@ from tankledger.schemas import (
     Table,
     daily_aggregates,
 )
+from tankledger.sources.buckets import bucketed
 from tankledger.sources.exports import dataset_reader
 from tankledger.sources.files import Files
 from tankledger.sources.tables import empty_table, stored_period_days
@@ -150,8 +151,12 @@ def adopt_aggregates(dump: Dump, warehouse: Warehouse, expected_days: Collection
         raise FileNotFoundError(f"{dump.folder} holds no aggregate table as <name>.{dump.file_format}.")
 
     def cleaned(table: Table) -> DataFrame:
-        rows = warehouse.read(table)
-        return rows.join(lookup_side(repeated_snapshots(rows, table.ids)), table.key, "left_anti")
+        rows = bucketed(warehouse.read(table), table)
+        repeats = repeated_snapshots(rows, table.ids).selectExpr(*[f"{name} AS repeat_{name}" for name in table.key])
+        # Matched as an equality, the day would be part of the join's key, and the rows would leave their buckets.
+        same_day = F.col("collected_date").between(F.col("repeat_collected_date"), F.col("repeat_collected_date"))
+        same_ids = [F.col(name) == F.col(f"repeat_{name}") for name in table.ids]
+        return rows.join(lookup_side(repeats), [*same_ids, same_day], "left_anti")
 
     adopt = partial(merge_deliveries, warehouse, {table: dump.read(table, zone) for table in tables})
     players, history, outcomes = together(spark, *[partial(cleaned, table) for table in HISTORIES], adopt)

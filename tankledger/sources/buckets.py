@@ -7,11 +7,13 @@ takes no metastore, and dropping the entry leaves the files alone.
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tankledger.schemas import Table
 from tankledger.sources.files import Files
+from tankledger.sources.scratch import scratch_folder
 
 
 @contextmanager
@@ -28,12 +30,12 @@ def _stored_key(table: Table) -> dict[str, str]:
     return {name: f"key_{name}" for name in table.key}
 
 
-def write_buckets(rows: DataFrame, table: Table, buckets: int, folder: str) -> None:
+def write_buckets(rows: DataFrame, table: Table, buckets: int, folder: str, **options: str) -> None:
     """Make the rows the folder's content. If they are partitioned by the key already, each bucket is one file."""
     key = _stored_key(table)
     writer = rows.to(table.schema).withColumnsRenamed(key).write.bucketBy(buckets, *key.values()).sortBy(*key.values())
     with _entry(rows.sparkSession) as name:
-        writer.saveAsTable(name, "parquet", "overwrite", path=Files(rows.sparkSession).qualified(folder))
+        writer.saveAsTable(name, "parquet", "overwrite", path=Files(rows.sparkSession).qualified(folder), **options)
 
 
 def read_buckets(spark: SparkSession, table: Table, buckets: int, folder: str) -> DataFrame:
@@ -44,3 +46,11 @@ def read_buckets(spark: SparkSession, table: Table, buckets: int, folder: str) -
     with _entry(spark) as name:
         spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {layout} LOCATION '{location}'")
         return spark.table(name).toDF(*table.columns)
+
+
+def bucketed(rows: DataFrame, history: Table) -> DataFrame:
+    """A history's rows from a scratch copy in buckets, so that all passes by player or pair share one shuffle."""
+    spark, series = rows.sparkSession, replace(history, key=history.ids, partition=None)
+    buckets, folder = int(spark.conf.get("spark.sql.shuffle.partitions")), scratch_folder(spark)
+    write_buckets(rows.repartition(buckets, *series.key), series, buckets, folder, compression="zstd")
+    return read_buckets(spark, series, buckets, folder)

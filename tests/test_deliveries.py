@@ -96,3 +96,18 @@ def test_adoption_stores_a_key_once_and_scans_as_often_for_thirty_days_as_for_tw
     ]
     source = write_tables(tmp_path / "in", player_tanks_stats=history)
     assert 2 * history_scans_so_far([0, 15]) == history_scans_so_far(range(30)) > 0
+
+
+@pytest.mark.parametrize("joins", ["salted"], indirect=True)
+def test_adoption_leaves_out_repeats_from_one_scan_of_the_history(spark, tmp_path, joins, plans_run):
+    history = [
+        dict(player_id=player, tank_id=7, collected_date=day(-n), last_battle_time=time, battles=battles)
+        for player in (1, 2)
+        for n, time, battles in [(3, 5, 1), (2, 6, 2), (1, 6, 9)]
+    ]
+    dumped = frame(spark, TANK_LIFETIME_STATS, [dict(tank_id=7, calculated_date=TODAY, players_count=2, battles=4)])
+    export_dataset(dumped, str(tmp_path / "dump" / "tanks_stats.parquet"))
+    warehouse = Warehouse(spark, source=write_tables(tmp_path / "in", player_tanks_stats=history))
+    counts = adopt_aggregates(Dump(spark, str(tmp_path / "dump")), warehouse)
+    assert values(counts) == [("tanks_stats", TODAY, 1, 0, 0, 0)]
+    assert len(re.findall(r"ReadSchema: struct<player_id:bigint,tank_id:bigint,collected_date", plans_run())) == 1
