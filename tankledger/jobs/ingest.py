@@ -162,6 +162,7 @@ def clean_history(warehouse: Warehouse, table: Table, record: Callable[[DataFram
     if not warehouse.owns(table):
         warehouse.splice(table, broadcast_if_small(repeats.select(table.key), removed))
     elif removed:
-        _take_out(warehouse, table, repeats.select(table.key))
+        with warehouse.taking_out(table, keys := repeats.select(table.key), removed):
+            _take_out(warehouse, table, keys)
     warehouse.write_note(f"clean_{table.name}", warehouse.fingerprints(table))
     return StepCounts(removed=removed)

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tankledger.functions.days import among_days, to_wall_clock
+from tankledger.operators.joins import narrowed
 from tankledger.operators.signed import changes_between
 from tankledger.schemas import DAY_COLUMNS, UNVERSIONED, Table
 from tankledger.sources.buckets import read_buckets
@@ -24,6 +25,8 @@ from tankledger.sources.versions import Versions
 
 # The only partition of a table that has no partition column.
 PART, ALL = "part", "all"
+# The annex, and the start of the notes, in which a version tells which keys were last taken out of a table.
+TAKEN_OUT = "taken_out"
 
 
 def table_path(folder: str, table: Table) -> str:
@@ -31,6 +34,11 @@ def table_path(folder: str, table: Table) -> str:
     return f"{str(folder).rstrip('/')}/{table.name}.parquet"
 
 
+def keys_of(table: Table) -> Table:
+    """A list of some of the table's keys, as it is stored."""
+    return Table(table.name, {name: table.types[name] for name in table.key}, table.key)
+
+
 def note_path(folder: str, name: str) -> str:
     """Where the folder keeps a small fact about its tables."""
     return f"{str(folder).rstrip('/')}/_notes/{name}"
@@ -131,6 +139,13 @@ class Folder:
         earlier = self.note(f"rearranged_{table.name}") or {}
         return {partition: earlier.get(now, now) for partition, now in self.digests(table, partitions).items()}
 
+    def writes(self, table: Table) -> dict[str, str]:
+        """For each partition of a versioned table, the `digest` of the writes that it consists of."""
+        names = defaultdict(list)
+        for folder in self.partition_folders(table):
+            names[partition_of(folder)].append(basename(dirname(folder)))
+        return {partition: digest(writes) for partition, writes in names.items()}
+
     def read(self, table: Table, partitions: Collection[int] | None = None) -> DataFrame:
         """The table, or some of its partitions without opening the others. Files outside any partition count too."""
         path = table_path(self.path, table)
@@ -178,11 +193,32 @@ def pinned(spark: SparkSession, folder: str) -> str:
     return versions.pinned() if versions else folder
 
 
+def _thinned(full: Folder, thin: Folder, table: Table) -> set[str]:
+    """The partitions that the one version has as the other does, less the rows of the keys that it has `TAKEN_OUT`."""
+    noted = thin.note(f"{TAKEN_OUT}_{table.name}") or {"partitions": {}}
+    before, after = full.writes(table), thin.writes(table)
+    return {name for name, writes in noted["partitions"].items() if writes == [before.get(name), after.get(name)]}
+
+
+def _rows_to_compare(side: Folder, other: Folder, table: Table) -> DataFrame:
+    """One version's rows, without those that the other is known to share."""
+    own = sorted(set(side.partition_folders(table)) - set(other.partition_folders(table)))
+    thinned_there, thinned_here = _thinned(side, other, table), _thinned(other, side, table)
+    rows = side.read_parts(table, [path for path in own if partition_of(path) not in thinned_there | thinned_here])
+    if not thinned_there:
+        return rows
+    keys, count = other.annex(TAKEN_OUT).read(keys_of(table)), other.note(f"{TAKEN_OUT}_{table.name}")["keys"]
+    full = side.read_parts(table, [path for path in own if partition_of(path) in thinned_there])
+    return rows.unionByName(narrowed(full, keys, count).join(keys, table.key, "left_semi"))
+
+
 def read_changes(spark: SparkSession, versions: Versions, table: Table, older: int, newer: int) -> DataFrame:
-    """The signed rows that turn one version's table into another's. Folders that they share are not opened."""
-    sides = [Folder(spark, versions.pinned(number)) for number in (older, newer)]
-    before, after = (set(side.partition_folders(table)) for side in sides)
-    return changes_between(*[sides[0].read_parts(table, sorted(own)) for own in (before - after, after - before)])
+    """The signed rows that turn one version's table into another's. Folders that they share are not opened.
+
+    Where a partition only lost the rows of noted keys, those are looked up, and the rows that stayed are not compared.
+    """
+    before, after = (Folder(spark, versions.pinned(number)) for number in (older, newer))
+    return changes_between(_rows_to_compare(before, after, table), _rows_to_compare(after, before, table))
 
 
 def read_stored(spark: SparkSession, folder: str, table: Table) -> DataFrame:

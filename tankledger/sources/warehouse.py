@@ -31,10 +31,12 @@ from tankledger.sources.scratch import checkpoint, checkpoint_with, scratch_fold
 from tankledger.sources.tables import (
     ALL,
     PART,
+    TAKEN_OUT,
     Folder,
     digest,
     empty_table,
     in_partitions,
+    keys_of,
     note_path,
     partition_of,
     table_path,
@@ -240,6 +242,23 @@ class Warehouse:
         with self._announcing(table, lambda: changes_between(self.read(table, partitions), rows.to(table.schema))):
             self._overwrite(table, rows, partitions, balanced)
 
+    @contextmanager
+    def taking_out(self, table: Table, keys: DataFrame, count: int) -> Iterator[None]:
+        """Around writes that do nothing but take out all rows of these counted keys.
+
+        A warehouse that keeps versions stores the keys, which spares a comparison of its versions the rows that stay.
+        """
+        if not self._own.is_versioned(table):
+            yield
+            return
+        with self.transaction(f"take rows out of {table.name}"):
+            before = self._own.writes(table)
+            yield
+            after = self._own.writes(table)
+            changed = {name: [writes, after.get(name)] for name, writes in before.items() if writes != after.get(name)}
+            self.annex(TAKEN_OUT).replace(keys_of(table), keys)
+            self.write_note(f"{TAKEN_OUT}_{table.name}", {"keys": count, "partitions": changed})
+
     def rearrange(self, table: Table, layouts: Sequence[tuple[Sequence[int] | None, Callable]]) -> None:
         """Write each group of partitions anew, as its function repartitions their rows.
 
