@@ -15,7 +15,7 @@ from tankledger.operators.changes import incoming_players, incoming_tanks
 from tankledger.operators.crawl import missing_run_days
 from tankledger.operators.joins import broadcast_groups, broadcast_if_small, narrowed, union_all
 from tankledger.operators.membership import reconcile_members, refreshed_clans
-from tankledger.operators.snapshots import repeated_snapshots
+from tankledger.operators.snapshots import battle_times, repeated_snapshots
 from tankledger.parallel import together
 from tankledger.schemas import CLAN_MEMBERS, CLANS, PLAYER, PLAYERS, RUN_DAYS, TANK_HISTORY, Table
 from tankledger.sources.responses import ACCOUNT_INFO, CLAN_INFO, CLAN_LOOKUP, TANK_STATS
@@ -132,7 +132,8 @@ def _new_repeats(warehouse: Warehouse, table: Table) -> DataFrame:
     keys = warehouse.read(table, written).select(table.ids)
     of_these_keys = partial(narrowed, keys=keys, key_count=keys.count())
     if settled := Settled.of(warehouse, table, min(written)):
-        return repeated_snapshots(of_these_keys(settled.recent()), table.ids, of_these_keys(settled.summary()))
+        earlier = battle_times(of_these_keys(settled.summary()), table.ids)
+        return repeated_snapshots(of_these_keys(settled.recent()), table.ids, earlier)
     return repeated_snapshots(of_these_keys(warehouse.read(table)), table.ids)
 
 

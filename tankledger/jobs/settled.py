@@ -1,9 +1,9 @@
 """A summary of each history's settled days, so that neither a daily cycle nor a report need open them again.
 
-It has one row per key: the day and battle time of its newest snapshot, its greatest and all its other battle times,
-and those snapshots that a result can still be made from. That is everything that judging an answer, cleaning and the
-aggregates ask of the past, and apart from the times it does not grow with the age of the history. It is bucketed by
-key, so of all that is read only the recent days are shuffled.
+It has those snapshots that a result can still be made from, each key's newest marked, and of all the others only the
+battle time. That is everything that judging an answer, cleaning and the aggregates ask of the past, and apart from the
+times it does not grow with the age of the history. Its rows are flat, since gathering each key's into a list is slower.
+It is bucketed by key, so of all that is read only the recent days are shuffled.
 
 The summary is only ever a short cut. It notes the fingerprints of the days that it stands for, and once any job has
 changed one of them, readers go to the whole history until the next cycle has made it anew.
@@ -13,28 +13,22 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import BooleanType
 
 from tankledger.functions.days import DAY, Period
-from tankledger.operators.joins import union_all
 from tankledger.operators.snapshots import condensed
-from tankledger.schemas import HISTORIES, LONG, PLAYERS, Table, longs
+from tankledger.schemas import HISTORIES, LONG, PLAYERS, Table
 from tankledger.sources.tables import Folder, empty_table, on_wall_clock, zone_of
 from tankledger.sources.warehouse import Warehouse
 
 SETTLED = "settled"
 # Writing the summary costs about as much as reading it a few times, so it takes in the latest days only this often.
 SETTLE_EVERY = 7 * DAY
+# Numbers the form of the summary's rows. One in another form is not read, and the next cycle makes it anew.
+FORM = 2
 
-
-def _summary_table(history: Table) -> Table:
-    snapshot = StructType([field for field in history.schema if field.name not in history.ids])
-    facts = longs([*history.ids, "newest_date", "newest_time", "greatest_time"])
-    lists = {"times": ArrayType(LONG), "snapshots": ArrayType(snapshot)}
-    return Table(history.name, facts | lists, history.ids, partition="slot")
-
-
-SUMMARIES = {history: _summary_table(history) for history in HISTORIES}
+_MARKS = {"is_newest": BooleanType(), "greatest_time": LONG}
+SUMMARIES = {history: Table(history.name, history.types | _MARKS, history.ids, "slot") for history in HISTORIES}
 
 
 @dataclass(frozen=True)
@@ -49,6 +43,7 @@ class Extent:
     days: dict[str, str]
     slot: int
     buckets: int
+    form: int = 1
 
 
 @dataclass(frozen=True)
@@ -72,7 +67,8 @@ class Settled:
             return None
         extent = Extent(**noted)
         fits = (as_of is None or extent.until <= as_of) and (cutoff is None or extent.cutoff <= cutoff)
-        is_true = fits and folder.is_laid_out(table) and extent.days == _days_before(folder, table, extent.until)
+        is_readable = extent.form == FORM and folder.is_laid_out(table)
+        is_true = fits and is_readable and extent.days == _days_before(folder, table, extent.until)
         return cls(folder, table, extent) if is_true else None
 
     def summary(self) -> DataFrame:
@@ -89,7 +85,7 @@ class Settled:
 
     def rows(self) -> DataFrame:
         """The recent rows, and the settled ones that are still needed."""
-        return self.with_recent(self.summary().selectExpr(*self.table.ids, "inline(snapshots)"))
+        return self.with_recent(self.summary().where("collected_date IS NOT NULL").select(self.table.columns))
 
 
 def _days_before(folder: Folder, table: Table, until: int) -> dict[str, str]:
@@ -118,8 +114,8 @@ def rows_for_judging(tables: Warehouse | Folder, table: Table, as_of: int | None
     columns = [*table.key, "last_battle_time"]
     if not (settled := Settled.of(tables, table, as_of)):
         return tables.read(table).select(columns)
-    time_to_beat = "greatest_time" if table is PLAYERS else "newest_time"
-    return settled.with_recent(settled.summary().select(*table.ids, "newest_date", time_to_beat).toDF(*columns))
+    time_to_beat = "greatest_time" if table is PLAYERS else "last_battle_time"
+    return settled.with_recent(settled.summary().where("is_newest").select(*table.key, time_to_beat).toDF(*columns))
 
 
 def settle(warehouse: Warehouse, table: Table, longest: Period) -> None:
@@ -131,15 +127,14 @@ def settle(warehouse: Warehouse, table: Table, longest: Period) -> None:
     earlier = Settled.of(warehouse, table, as_of, longest.cutoff)
     if earlier and as_of - earlier.extent.until < SETTLE_EVERY:
         return
-    rows = (earlier.rows() if earlier else warehouse.read(table)).where(f"collected_date < {as_of}")
-    parts = [rows.selectExpr("*", "array(last_battle_time) AS times")]
+    rows = (earlier.recent() if earlier else warehouse.read(table)).where(f"collected_date < {as_of}")
     if earlier:
-        parts.append(earlier.summary().select(*table.ids, "times"))
-    summary = condensed(union_all(parts).select(*table.columns, "times"), table.ids, longest.cutoff)
+        rows = rows.unionByName(earlier.summary().select(table.columns))
+    summary = condensed(rows, table.ids, longest.cutoff)
     slot = 1 - noted["slot"] if (noted := warehouse.note(name)) else 0
     buckets = int(warehouse.spark.conf.get("spark.sql.shuffle.partitions"))
     warehouse.annex(SETTLED).replace_buckets(SUMMARIES[table], summary, slot, buckets)
-    extent = Extent(as_of, longest.cutoff, _days_before(warehouse.home(table), table, as_of), slot, buckets)
+    extent = Extent(as_of, longest.cutoff, _days_before(warehouse.home(table), table, as_of), slot, buckets, FORM)
     warehouse.write_note(name, asdict(extent))
 
 

@@ -93,25 +93,30 @@ def repeated_snapshots(history: DataFrame, keys: list[str], earlier: DataFrame |
 
 
 def condensed(history: DataFrame, keys: list[str], cutoff: int) -> DataFrame:
-    """One row per key with what later runs can still ask of its rows, if their periods begin at the cutoff or after it.
+    """The rows with only what later runs can still ask of them, if their periods begin at the cutoff or after it.
 
-    That is the `newest_date` and `newest_time`, the `greatest_time`, the distinct members of the rows' `times`, and as
-    `snapshots` the newest row, the baseline, and the rows played since the cutoff, which will be baselines in turn. A
-    row without a day only adds its `times`.
+    A key's newest row, its baseline, and the rows played since the cutoff, which will be baselines in turn, stay whole.
+    The others keep only their key and battle time, and can be condensed again with later rows. The row that `is_newest`
+    also has the key's `greatest_time`.
     """
-    snapshot = f"struct({', '.join(name for name in history.columns if name not in [*keys, 'times'])})"
-    facts = [
-        f"collect_list({snapshot}) FILTER (WHERE collected_date IS NOT NULL) AS snapshots",
-        "max(collected_date) AS newest_date",
-        "max_by(last_battle_time, collected_date) AS newest_time",
-        f"max(collected_date) FILTER (WHERE last_battle_time < {cutoff}) AS baseline_date",
-        "sort_array(array_distinct(flatten(collect_list(times)))) AS times",
-    ]
-    is_needed = f"row.last_battle_time >= {cutoff} OR row.collected_date IN (newest_date, baseline_date)"
-    series = history.repartition(*keys).groupBy(*keys).agg(*map(F.expr, facts))
-    return series.withColumns(
-        {"greatest_time": F.array_max("times"), "snapshots": F.expr(f"filter(snapshots, row -> {is_needed})")}
-    ).drop("baseline_date")
+    series, always_kept = f"OVER (PARTITION BY {', '.join(keys)})", [*keys, "last_battle_time"]
+    marked = history.repartition(*keys).selectExpr(
+        "*",
+        f"collected_date = max(collected_date) {series} AS is_newest",
+        f"collected_date = max(if(last_battle_time < {cutoff}, collected_date, NULL)) {series} AS is_baseline",
+        f"max(last_battle_time) {series} AS greatest_time",
+    )
+    is_needed = f"is_newest OR is_baseline OR last_battle_time >= {cutoff}"
+    return marked.selectExpr(
+        *[name if name in always_kept else f"if({is_needed}, {name}, NULL) AS {name}" for name in history.columns],
+        "is_newest",
+        "if(is_newest, greatest_time, NULL) AS greatest_time",
+    )
+
+
+def battle_times(history: DataFrame, keys: list[str]) -> DataFrame:
+    """Each key's `times`: the battle times of its rows, a null one included."""
+    return history.groupBy(*keys).agg(F.expr("collect_list(struct(last_battle_time)).last_battle_time AS times"))
 
 
 def superseded_snapshots(history: DataFrame, keys: list[str], period: Period) -> DataFrame:
