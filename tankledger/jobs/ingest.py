@@ -74,18 +74,22 @@ def reconcile_clan_members(run: Run) -> StepCounts:
     return StepCounts(*counts)
 
 
-def _store_changed(run: Run, table: Table, incoming: DataFrame, count: int) -> None:
-    changed = incoming.where("changed")
+def _keep_changed(incoming: DataFrame) -> tuple[DataFrame, int, int]:
+    """The rows that show a change, their number, and that of the others. Those are most, and are only counted."""
+    return checkpoint_with(incoming, *_CHANGED_AND_NOT, only="changed")
+
+
+def _store_changed(run: Run, table: Table, changed: DataFrame, count: int) -> None:
     outgoing = broadcast_if_small(changed.select(table.key), count)
     run.warehouse.splice(table, outgoing, changed, table.partition and [run.as_of])
 
 
 def _judged_players(run: Run) -> tuple[DataFrame, int, int]:
-    """The day's account rows, and how many of them show a change and how many do not."""
+    """The day's account rows that show a change, and how many do and how many do not."""
     entries = run.answers.keep(ACCOUNT_INFO, CLAN_LOOKUP)
     known = rows_for_judging(run.warehouse, PLAYERS, run.as_of)
     known = narrowed(known, run.answers.players().select(PLAYER), entries)
-    return checkpoint_with(incoming_players(run.answers, known), *_CHANGED_AND_NOT)
+    return _keep_changed(incoming_players(run.answers, known))
 
 
 def apply_player_membership(run: Run) -> None:
@@ -113,10 +117,7 @@ def update_player_tanks(run: Run, *also_known: DataFrame) -> StepCounts:
     active = run.warehouse.read(PLAYERS, [run.as_of])
     history = union_all([rows_for_judging(run.warehouse, TANK_HISTORY, run.as_of), *also_known])
     (incoming, saved, unchanged), failed = _judge(
-        run,
-        TANK_HISTORY,
-        [TANK_STATS],
-        lambda: checkpoint_with(incoming_tanks(run.answers, active, history), *_CHANGED_AND_NOT),
+        run, TANK_HISTORY, [TANK_STATS], lambda: _keep_changed(incoming_tanks(run.answers, active, history))
     )
     _store_changed(run, TANK_HISTORY, incoming, saved)
     return StepCounts(saved, unchanged, failed)

@@ -30,10 +30,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def checkpoint_with(rows: DataFrame, *aggregates: str) -> tuple:
-    """Checkpoint `rows`, and return them followed by SQL aggregates over them, which are taken in the same pass."""
+def checkpoint_with(rows: DataFrame, *aggregates: str, only: str | None = None) -> tuple:
+    """Checkpoint `rows`, and return them followed by SQL aggregates over them, which are taken in the same pass.
+
+    Given a condition, `only` the rows that meet it are kept, while the aggregates still cover all.
+    """
     observation = Observation()
-    rows = checkpoint(rows.observe(observation, *[F.expr(f"{sql} AS value_{n}") for n, sql in enumerate(aggregates)]))
+    rows = rows.observe(observation, *[F.expr(f"{sql} AS value_{n}") for n, sql in enumerate(aggregates)])
+    rows = checkpoint(rows.where(only) if only else rows)
     return rows, *(observation.get[f"value_{n}"] for n in range(len(aggregates)))
 
 
